@@ -2,6 +2,7 @@
 
 Arithmetic is done on "clock micros", the microseconds since 1970-01-01 00:00 on that clock. They are
 plain integers, so neither daylight saving nor the session time zone can reach a result.
+A `str` argument is a column name or a SQL expression.
 """
 
 from pyspark.sql import Column
@@ -13,48 +14,62 @@ HOUR_MICROS = 3_600_000_000
 
 # Readable time text: a date, a time, then optionally a fraction, a zone and the word UTC.
 TIME_PATTERN = r"\A\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z| ?[+-]\d\d:?\d\d)?(?: UTC)?\z"
-FIRST_YEAR, LAST_YEAR = "1678", "2261"
-
+FIRST_YEAR, LAST_YEAR = 1678, 2261
+# Name fragments that suggest a time column, and the share of readable values that it must exceed.
+TIME_NAME_PATTERN = "(?i)date|time|dt_iso"
+MIN_READABLE_SHARE = 0.5
+
+# The usual ways to end a whole second in UTC. They spare Spark's zone lookup, the slowest part of parsing.
+_UTC_ENDINGS = ("+00:00", " +0000 UTC", "Z", ".000Z")
+_WALL_CLOCK_LENGTH = len("yyyy-MM-dd HH:mm:ss")
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
-def to_micros(wall_clock: Column) -> Column:
-    """Clock micros of a `timestamp_ntz`."""
-    return F.call_function("div", wall_clock - F.expr(_EPOCH), F.expr(_MICROSECOND))
+def _to_micros_sql(wall_clock: str) -> str:
+    return f"(({wall_clock} - {_EPOCH}) div {_MICROSECOND})"
+
+
+def to_micros(wall_clock: str, shift_hours: int = 0) -> Column:
+    """Clock micros of a `timestamp_ntz`, moved on by `shift_hours`."""
+    return F.expr(f"{_to_micros_sql(wall_clock)} + {shift_hours * HOUR_MICROS}")
 
 
-def from_micros(micros: Column) -> Column:
+def from_micros(micros: str) -> Column:
     """The `timestamp_ntz` at the given clock micros."""
-    return F.expr(_EPOCH) + F.expr(_MICROSECOND) * micros
+    return F.expr(f"{_EPOCH} + {_MICROSECOND} * ({micros})")
 
 
-def instant_micros(instant: Column, offset_hours: int = UTC_OFFSET_HOURS) -> Column:
+def instant_micros(instant: str, offset_hours: int = UTC_OFFSET_HOURS) -> Column:
     """Clock micros of a zoned `timestamp`."""
-    return F.unix_micros(instant) + offset_hours * HOUR_MICROS
+    return F.expr(f"unix_micros({instant}) + {offset_hours * HOUR_MICROS}")
 
 
-def parse_micros(text: Column, offset_hours: int = UTC_OFFSET_HOURS, naive_is_local: bool = False) -> Column:
+def parse_micros(text: str, offset_hours: int = UTC_OFFSET_HOURS, naive_is_local: bool = False) -> Column:
     """Clock micros of time text, or null if the text is unreadable.
 
     Text that names no zone is UTC, or with `naive_is_local` already on the fixed clock. The pattern
     is checked first because Spark's own cast is lenient and would read "1017" as a year.
     """
-    text = F.trim(text)
-    assumed_zone = F.lit("Z")
-    if naive_is_local:
-        assumed_zone = F.when(text.endswith(" UTC"), "Z").otherwise(f"{offset_hours:+03d}:00")
-    added_zone = F.when(F.substring(text, 20, 9).rlike("[Z+-]"), "").otherwise(assumed_zone)
-    instant = F.concat(F.substring_index(text, " UTC", 1), added_zone).try_cast("timestamp")
-    well_formed = text.rlike(TIME_PATTERN) & F.substring(text, 1, 4).between(FIRST_YEAR, LAST_YEAR)
-    return F.when(well_formed, instant_micros(instant, offset_hours))
+    text = f"trim({text})"
+    ending = f"substring({text}, {_WALL_CLOCK_LENGTH + 1})"
+    utc_endings = _UTC_ENDINGS if naive_is_local else (*_UTC_ENDINGS, "")
+    as_utc = _to_micros_sql(f"try_cast(left({text}, {_WALL_CLOCK_LENGTH}) AS timestamp_ntz)")
+
+    assumed_zone = f"if(endswith({text}, ' UTC'), 'Z', '{offset_hours:+03d}:00')" if naive_is_local else "'Z'"
+    zoned = f"concat(substring_index({text}, ' UTC', 1), if({ending} RLIKE '[Z+-]', '', {assumed_zone}))"
+    as_zoned = f"unix_micros(try_cast({zoned} AS timestamp_ltz))"
+
+    well_formed = f"{text} >= '{FIRST_YEAR}' AND {text} < '{LAST_YEAR + 1}' AND {text} RLIKE r'{TIME_PATTERN}'"
+    instant = f"if({ending} IN {utc_endings}, {as_utc}, {as_zoned})"
+    return F.expr(f"if({well_formed}, {instant} + {offset_hours * HOUR_MICROS}, NULL)")
 
 
 def nearest_hour(micros: str) -> Column:
     """The hour nearest to a column of clock micros, as `timestamp_ntz`. Exact halves go to the even hour."""
     past_even_hour = f"pmod({micros}, {2 * HOUR_MICROS})"
     hours_on = f"int({past_even_hour} > {HOUR_MICROS // 2}) + int({past_even_hour} >= {3 * HOUR_MICROS // 2})"
-    return from_micros(F.expr(f"{micros} - {past_even_hour} + ({hours_on}) * {HOUR_MICROS}"))
+    return from_micros(f"{micros} - {past_even_hour} + ({hours_on}) * {HOUR_MICROS}")
 
 
 def hours_between(start: str, end: str) -> Column:

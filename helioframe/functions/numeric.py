@@ -28,9 +28,8 @@ def clip(value: str, low: float, high: float = float("inf")) -> Column:
 
 
 def parse_decimal(text: str) -> Column:
-    """The finite decimal number that the text spells, or null."""
-    number = f"if({text} RLIKE r'{DECIMAL_PATTERN}', double({text}), NULL)"
-    return finite(number)
+    """The decimal number that the text spells, or null. One too large for a double is infinite."""
+    return F.expr(f"if({text} RLIKE r'{DECIMAL_PATTERN}', double({text}), NULL)")
 
 
 def vector(values: Iterable[str], element_type: str = "double") -> Column:

@@ -86,21 +86,33 @@ def feed_accounting(weather: DataFrame, output: DataFrame) -> DataFrame:
     hour_key = ["site_id", "feed", "ts"]
     stamped = stamp_feeds(weather, output, keep_unreadable=True).where("site_id IS NOT NULL")
     readings = stamped.groupBy(*hour_key, "reading_id").agg(F.count("*").alias("copies"))
-    later_hours = Window.partitionBy("site_id", "feed").orderBy(F.desc("ts")).rowsBetween(Window.unboundedPreceding, -1)
+    latest_first = Window.partitionBy("site_id", "feed").orderBy(F.desc("ts"))
+    later_hours = latest_first.rowsBetween(Window.unboundedPreceding, -1)
+    all_hours = latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Only hours with a late reading go back to the readings, and the latest hour, which brings the hour count.
     hours = (
         readings.groupBy(*hour_key)
-        .agg(F.min("reading_id").alias("first_id"))
-        .withColumn("first_later_id", F.min("first_id").over(later_hours))
+        .agg(
+            F.min("reading_id").alias("first_id"),
+            F.max("reading_id").alias("last_id"),
+            F.expr("sum(copies) FILTER (WHERE ts IS NOT NULL) AS n_readable"),
+        )
+        .select(
+            "*",
+            F.min("first_id").over(later_hours).alias("first_later_id"),
+            F.count("n_readable").over(all_hours).alias("n_hours"),
+        )
+        .where("last_id > first_later_id OR first_later_id IS NULL")
     )
     return (
-        readings.join(hours.hint("merge"), hour_key, "left")
+        readings.join(hours, hour_key, "left")
         .groupBy("site_id", "feed")
         .agg(
             F.expr("sum(copies) AS n_rows"),
             F.expr("sum(copies - 1) AS n_repeats"),
-            F.expr("count_if(ts IS NULL) AS n_unreadable"),
-            F.expr("count_if(reading_id > first_id) AS n_superseded"),
-            F.expr("count_if(reading_id = first_id) AS n_hours"),
+            F.expr("count(1) - count(ts) AS n_unreadable"),
+            F.expr("count(ts) - coalesce(max(n_hours), 0) AS n_superseded"),
+            F.expr("coalesce(max(n_hours), 0) AS n_hours"),
             F.expr("count_if(reading_id > first_later_id) AS n_late"),
         )
     )

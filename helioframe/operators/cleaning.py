@@ -15,14 +15,14 @@ MISSING_MEANS = {"rain_1h": 0.0}
 
 
 def _clock_micros(readings: DataFrame, time_column: str, offset_hours: int, naive_is_local: bool) -> Column:
-    time = F.col(time_column)
+    time = f"`{time_column}`"
     time_type = dict(readings.dtypes)[time_column]
     if time_type == "string":
         return clock.parse_micros(time, offset_hours, naive_is_local)
     if time_type == "timestamp":
         return clock.instant_micros(time, offset_hours)
     if time_type == "timestamp_ntz":
-        return clock.to_micros(time) if naive_is_local else clock.to_micros(time) + offset_hours * clock.HOUR_MICROS
+        return clock.to_micros(time, 0 if naive_is_local else offset_hours)
     raise TypeError(f"{time_column} must hold text or timestamps, not {time_type}")
 
 
@@ -35,7 +35,7 @@ def _stamp(
     # parse into every null check on ts, and each row would be parsed several times.
     stamped = timed.select(
         "*",
-        clock.from_micros(F.col("micros")).alias("local_time"),
+        clock.from_micros("micros").alias("local_time"),
         F.explode(F.array(clock.nearest_hour("micros"))).alias("ts"),
     ).drop("micros")
     return stamped if keep_unreadable else stamped.where("ts IS NOT NULL")

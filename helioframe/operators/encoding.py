@@ -26,6 +26,7 @@ RARE_CLASSES = (
     "thunderstorm with rain",
 )
 OTHER_CLASS = "other"
+MAX_FLAG_COLUMNS = 500
 
 
 def add_weather_class(rows: DataFrame, rare: Sequence[str] = RARE_CLASSES) -> DataFrame:
@@ -52,6 +53,21 @@ def apply_vocabulary(rows: DataFrame, vocabulary: DataFrame, keys: Sequence[str]
     )
 
 
+def apply_vocabulary_as_columns(
+    rows: DataFrame, vocabulary: DataFrame, keys: Sequence[str] = FOLD_KEY, max_columns: int = MAX_FLAG_COLUMNS
+) -> DataFrame:
+    """Add a 0/1 column `weather_<class>` per class of any vocabulary, for tools that want flat tables.
+
+    A column stays 0 wherever its class is not in the row's own vocabulary. With more than `max_columns`
+    classes this raises; `apply_vocabulary` takes any number.
+    """
+    names = sorted(row[0] for row in vocabulary.select("column_name").distinct().take(max_columns + 1))
+    if len(names) > max_columns:
+        raise ValueError(f"the vocabularies have more than {max_columns} classes; use apply_vocabulary")
+    matched = rows.join(vocabulary.select(*keys, "weather_class", "column_name"), [*keys, "weather_class"], "left")
+    return matched.select(*rows.columns, *(F.col("column_name").eqNullSafe(name).cast("int").alias(name) for name in names))
+
+
 def index_classes(numbered: DataFrame) -> DataFrame:
     """Prepare numbered hours with a `weather_class` for `add_class_flags`, before they are copied into folds.
 

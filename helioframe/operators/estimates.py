@@ -12,12 +12,15 @@ from helioframe.operators.distributions import QUARTILES, timed_output
 
 TAIL_PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
-# The rank of a quantile estimate is off by at most 1/accuracy of the values.
+# The rank of a quartile is off by at most 1/500 of the values.
 QUARTILE_ACCURACY = 500
-TAIL_ACCURACY = 5000
+# A KLL sketch of this size puts 99 in 100 percentiles within 0.02% of their rank.
+TAIL_SKETCH_SIZE = 16_384
 # Distinct counts use 2**14 registers, for a standard error of 0.8%.
 DISTINCT_COUNT_BITS = 14
 
+_MERGE_LANES = 512
+
 
 def hour_of_day_quartiles(output: DataFrame, accuracy: int = QUARTILE_ACCURACY) -> DataFrame:
     """Estimated quartiles of raw output per site and hour of the day, with the exact number of values."""
@@ -31,20 +34,22 @@ def hour_of_day_quartiles(output: DataFrame, accuracy: int = QUARTILE_ACCURACY)
 
 
 def fleet_percentiles(
-    rows: DataFrame,
-    columns: Sequence[str] = MEASURES,
-    percentiles: Sequence[int] = TAIL_PERCENTILES,
-    accuracy: int = TAIL_ACCURACY,
+    rows: DataFrame, columns: Sequence[str] = MEASURES, percentiles: Sequence[int] = TAIL_PERCENTILES
 ) -> DataFrame:
     """Estimated percentiles of each column's finite values over all sites."""
-    estimates = F.percentile_approx("value", [pct / 100 for pct in percentiles], accuracy)
+    sketch = f"kll_merge_agg_double(sketch, {TAIL_SKETCH_SIZE})"
+    ranks = ", ".join(f"{pct / 100}D" for pct in percentiles)
+    # Sketches are merged in two steps, so that no task has to merge one from every task before it.
     return (
-        rows.select(F.posexplode(vector(columns)).alias("column_no", "value"))
+        rows.select(F.posexplode_outer(vector(columns)).alias("column_no", "value"))
         .where(is_finite("value"))
+        .withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+        .groupBy("column_no", "lane")
+        .agg(F.count("*").alias("n"), F.kll_sketch_agg_double("value", TAIL_SKETCH_SIZE).alias("sketch"))
         .groupBy("column_no")
-        .agg(F.count("*").alias("n_values"), estimates.alias("estimate"), F.lit(list(percentiles)).alias("pct"))
-        .select(name_at(columns, "column_no").alias("measure"), "n_values", F.inline(F.arrays_zip("pct", "estimate")))
-        .select("measure", "pct", "n_values", "estimate")
+        .agg(F.sum("n").alias("n_values"), F.expr(f"kll_sketch_get_quantile_double({sketch}, array({ranks})) AS found"))
+        .select("*", F.posexplode(F.lit(list(percentiles))).alias("i", "pct"))
+        .select(name_at(columns, "column_no").alias("measure"), "pct", "n_values", F.expr("found[i] AS estimate"))
     )
 
 

@@ -1,7 +1,8 @@
 """Standard and min-max scaling, fitted on training rows only.
 
 Either mode maps x to (x - centre) / span. Attaching a scaler, freshly fitted or saved, adds the columns
-`<name>_centre` and `<name>_span`, which `scale` and `unscaled` then read. Nothing is clipped.
+`<name>_centre`, `<name>_span` and `<name>_divisor`, the span made safe to divide by, which `scale` and
+`unscaled` then read. Nothing is clipped.
 """
 
 from collections.abc import Sequence
@@ -17,11 +18,22 @@ from helioframe.settings import require_scaling_mode
 # Added to a standard deviation, and used in place of a zero range, so that a constant column scales to 0.
 EPSILON = 1e-8
 
+# By mode: the two aggregates that are fitted, of which the first is the centre, and the span that follows.
+_FITTED_FIGURES = {
+    "standard": ("avg", "stddev_pop", f"{{0}}_stddev_pop + {EPSILON}"),
+    "minmax": ("min", "max", "{0}_max - {0}_min"),
+}
+
 IS_USABLE_SCALER = """CASE scaling_mode
     WHEN 'standard' THEN abs(mean_value) < double('inf') AND abs(std_value) < double('inf')
     WHEN 'minmax' THEN abs(min_value) < double('inf') AND abs(max_value) < double('inf') END"""
 
 
+def _attached(name: str, centre: str, span: str) -> list[str]:
+    divisor = f"if({span} = 0, {EPSILON}, {span})"
+    return [f"{centre} AS {name}_centre", f"{span} AS {name}_span", f"{divisor} AS {name}_divisor"]
+
+
 def training_statistics(folded: DataFrame, columns: Sequence[str], keys: Sequence[str] = FOLD_KEY) -> DataFrame:
     """Per `keys` and `feature`, the statistics of both scaling modes over the non-null training values."""
     statistics = {
@@ -42,17 +54,21 @@ def attach_fitted(
     Folded rows are already partitioned by site, so this needs neither a second scan nor a join.
     """
     require_scaling_mode(mode)
-    same_fold = f"OVER (PARTITION BY {', '.join(keys)})"
-    centre, span = {
-        "standard": (f"avg({{x}}) {same_fold}", f"stddev_pop({{x}}) {same_fold} + {EPSILON}"),
-        "minmax": (f"min({{x}}) {same_fold}", f"max({{x}}) {same_fold} - min({{x}}) {same_fold}"),
-        None: ("0D", "1D"),
-    }[mode]
-    fitted = []
-    for name in columns:
-        training_value = f"if(pos < train_end, double({name}), NULL)"
-        fitted += [f"{centre.format(x=training_value)} AS {name}_centre", f"{span.format(x=training_value)} AS {name}_span"]
-    return folded.selectExpr("*", *fitted)
+    if mode is None:
+        return folded.selectExpr("*", *(part for name in columns for part in _attached(name, "0D", "1D")))
+    first, second, span = _FITTED_FIGURES[mode]
+    figures = folded.selectExpr(
+        "*", *(f"if(pos < train_end, double({name}), NULL) AS {name}_in_training" for name in columns)
+    ).selectExpr(
+        "*",
+        *(
+            f"{figure}({name}_in_training) OVER (PARTITION BY {', '.join(keys)}) AS {name}_{figure}"
+            for name in columns
+            for figure in (first, second)
+        ),
+    )
+    attached = (part for name in columns for part in _attached(name, f"{name}_{first}", span.format(name)))
+    return figures.selectExpr(*(f"`{name}`" for name in folded.columns), *attached)
 
 
 def first_row_scalers(columns: Sequence[str]) -> Column:
@@ -91,14 +107,18 @@ def attach_saved(rows: DataFrame, scalers: DataFrame, columns: Sequence[str], ke
         "if(scaling_mode = 'standard', mean_value, min_value) AS centre",
         "if(scaling_mode = 'standard', std_value, max_value - min_value) AS span",
     )
-    parts = [(name, part, identity) for name in columns for part, identity in (("centre", "0D"), ("span", "1D"))]
-    wide = usable.groupBy(*keys).agg(
-        *(F.expr(f"max(if(feature = '{name}', {part}, NULL)) AS {name}_{part}") for name, part, _ in parts)
+    by_feature = (
+        F.expr(f"max(if(feature = '{name}', {part}, NULL)) AS saved_{name}_{part}")
+        for name in columns
+        for part in ("centre", "span")
     )
-    return rows.join(wide, list(keys), "left").selectExpr(
-        *(f"`{name}`" for name in rows.columns),
-        *(f"coalesce({name}_{part}, {identity}) AS {name}_{part}" for name, part, identity in parts),
+    attached = (
+        part
+        for name in columns
+        for part in _attached(name, f"coalesce(saved_{name}_centre, 0D)", f"coalesce(saved_{name}_span, 1D)")
     )
+    joined = rows.join(usable.groupBy(*keys).agg(*by_feature), list(keys), "left")
+    return joined.selectExpr(*(f"`{name}`" for name in rows.columns), *attached)
 
 
 def scaled(value: str, like: str = TARGET) -> Column:
@@ -117,4 +137,4 @@ def scale(attached: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _scaled_sql(value: str, like: str) -> str:
-    return f"({value} - {like}_centre) / if({like}_span = 0, {EPSILON}, {like}_span)"
+    return f"({value} - {like}_centre) / {like}_divisor"

@@ -39,6 +39,22 @@ def match_actuals(forecasts: DataFrame, output_hours: DataFrame) -> DataFrame:
     return steps.join(actuals.hint("merge"), list(HOUR_KEY)).selectExpr("*", "y_pred - y_true AS pred_error")
 
 
+def cut_by_day(forecasts: DataFrame) -> DataFrame:
+    """Each forecast that starts on a full hour, cut at midnight: `local_date`, `first_hour_of_day` and `y_pred`."""
+    on_the_hour = "minute(first_hour) = 0 AND extract(SECOND FROM first_hour) = 0"
+    return (
+        forecasts.where(f"{on_the_hour} AND size(y_pred) > 0")
+        .selectExpr("*", "explode(sequence(0, int((hour(first_hour) + size(y_pred) - 1) div 24))) AS day")
+        .selectExpr("*", "greatest(24 * day - hour(first_hour), 0) AS skipped")
+        .selectExpr(
+            *RUN_KEY,
+            "date(first_hour) + day AS local_date",
+            "if(day = 0, hour(first_hour), 0) AS first_hour_of_day",
+            "slice(y_pred, skipped + 1, 24 - first_hour_of_day) AS y_pred",
+        )
+    )
+
+
 def pooled_errors(cells: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
     """Per group, any further `figures`, then `n_cells`, `bias`, `mae`, `mse` and `rmse` with all cells weighing the same."""
     return cells.groupBy(*keys).agg(

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 2_000_000
 MAX_SALTED_KEYS = 10_000
+# Salts are hashed to tasks, so each task needs several for the load to even out.
+SALTS_PER_TASK = 8
 SLICES_PER_DOUBLING = 64
 
 
@@ -15,11 +17,12 @@ def running_total(
 ) -> DataFrame:
     """Add `before`, the summed weight of the group's earlier rows, and `total`, that of the whole group.
 
-    `slice_by` must never fall as `order` rises. Each slice of a group is sorted by its own task, and
-    only the slice totals meet in one window.
+    `slice_by` must never fall as `order` rises, and neither it nor a key may be null. Each slice of a group
+    is sorted by its own task, and only the slice totals meet in one window.
     """
-    sliced = rows.withColumn("slice", slice_by)
     slice_key = [*keys, "slice"]
+    # Stating the join's null checks up front keeps both readers of `rows` alike, so they share its shuffle.
+    sliced = rows.withColumn("slice", slice_by).where(" AND ".join(f"{name} IS NOT NULL" for name in slice_key))
     across = Window.partitionBy(*keys).orderBy("slice")
     earlier = (Window.unboundedPreceding, -1)
     everything = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -66,10 +69,12 @@ def salted_join(
     `summary` has one row per group, whose column `size` says how many rows the group has. Only the
     list of the largest groups is broadcast; a group that is not on it still joins, on salt 0.
     """
-    n_salts = F.expr(f"greatest(ceil({size} / {rows_per_task}), 1)")
+    n_salts = F.expr(f"if({size} > {rows_per_task}, ceil({size} / {rows_per_task} * {SALTS_PER_TASK}), 1)")
     largest = summary.where(n_salts > 1).orderBy(F.desc(size), *keys).limit(MAX_SALTED_KEYS)
+    # The values spread distinct rows and the input partition spreads copies. Both are the same on a retry.
+    draw = F.xxhash64(F.spark_partition_id(), *rows.columns)
     salted = rows.join(F.broadcast(largest.select(*keys, n_salts.alias("n_salts"))), list(keys), "left").withColumn(
-        "salt", F.expr("pmod(spark_partition_id(), coalesce(n_salts, 1))")
+        "salt", F.when(F.col("n_salts").isNull(), 0).otherwise(F.pmod(draw, "n_salts"))
     )
     copies = summary.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copies, [*keys, "salt"]).drop("salt", "n_salts")

@@ -1,5 +1,6 @@
 """Per-column summaries of raw rows. Each is one aggregation that shrinks its input before the shuffle."""
 
+import re
 from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from helioframe.columns import COORDINATES, MEASURES, SITE_KEY
+from helioframe.functions import clock
 from helioframe.operators.cleaning import null_non_finite
 
 # Columns that identify, place or date a row instead of describing its weather.
@@ -37,7 +39,27 @@ def summarize_columns(
         return f"struct({column!r} AS {label}, {', '.join(figures)})"
 
     summaries = F.expr(f"array({', '.join(map(summary, columns))}) AS summaries")
-    return rows.groupBy(*keys).agg(summaries).selectExpr(*keys, "inline(summaries)")
+    return rows.groupBy(*keys).agg(summaries).selectExpr(*keys, "inline_outer(summaries)")
+
+
+def find_time_column(rows: DataFrame) -> str | None:
+    """The column of any table that most often holds a readable time, the leftmost on ties, or None.
+
+    Candidates are timestamps and text named like a time; failing those, all text columns.
+    """
+    text = [name for name, kind in rows.dtypes if kind == "string"]
+    likely = [
+        name
+        for name, kind in rows.dtypes
+        if kind.startswith("timestamp") or (name in text and re.search(clock.TIME_NAME_PATTERN, name))
+    ]
+    candidates = likely or text
+    if not candidates:
+        return None
+    times = (clock.parse_micros(f"`{name}`") if name in text else F.col(f"`{name}`") for name in candidates)
+    shares = rows.agg(*(F.zeroifnull(F.avg(time.isNotNull().cast("int"))) for time in times)).first()
+    name, share = max(zip(candidates, shares), key=lambda candidate: candidate[1])
+    return name if share > clock.MIN_READABLE_SHARE else None
 
 
 def first_arrivals(readings: DataFrame, n_rows: int = PREVIEW_ROWS, keys: Sequence[str] = SITE_KEY) -> DataFrame:

@@ -1,10 +1,13 @@
 """The structure of each site's output over time, as a guide to the model and to its history length."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helioframe.columns import HOUR_KEY, TARGET
 from helioframe.operators import cleaning, distributions, series, spectrum
+from helioframe.settings import SEASON_ROWS
 from helioframe.sources.storage import job_folder, materialize, run_together, save_table
 from helioframe.sources.tables import OUTPUT, WEATHER
 
@@ -74,15 +77,26 @@ def temporal_report(spark: SparkSession, tables_dir: str, out_dir: str | None =
         lambda: save_table(distributions.hour_of_day_quartiles(output), f"{folder}/daily"),
         lambda: save_table(spectrum.periodogram(values), f"{folder}/spectrum"),
     )
-    figures = [
-        acf.where("lag_rows = 24").selectExpr("site_id", "acf AS acf_24"),
-        acf.where("lag_rows = 168").selectExpr("site_id", "acf AS acf_168"),
-        pacf.where("lag_rows = 24").selectExpr("site_id", "pacf AS pacf_24"),
-        decomposed.groupBy("site_id").agg(F.expr("max(seasonal) - min(seasonal) AS seasonal_range")),
-        daily.groupBy("site_id").agg(F.expr("max_by(hour_of_day, struct(round(q50, 9), -hour_of_day)) AS peak_hour")),
-        spectrum.strongest_periods(power, top=1).selectExpr("site_id", "period_hours AS main_period_hours"),
+    # Each source gives its figures in columns of its own, so one aggregation lines them up without any join.
+    sources = [
+        values.where("pos = 0").select("site_id", "n_hours"),
+        acf.where("lag_rows IN (24, 168)").select("site_id", "lag_rows", "acf"),
+        pacf.where("lag_rows = 24").select("site_id", "pacf"),
+        decomposed.where(f"pos < {SEASON_ROWS}").select("site_id", "seasonal"),
+        daily.selectExpr("site_id", "hour_of_day", "struct(round(q50, 9), -hour_of_day) AS height"),
+        spectrum.strongest_periods(power, top=1).select("site_id", "period_hours"),
     ]
-    summary = values.where("pos = 0").select("site_id", "n_hours")
-    for figure in figures:
-        summary = summary.join(figure, "site_id", "left")
-    return summary
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sources)
+        .groupBy("site_id")
+        .agg(
+            F.expr("max(n_hours) AS n_hours"),
+            F.expr("max(acf) FILTER (WHERE lag_rows = 24) AS acf_24"),
+            F.expr("max(acf) FILTER (WHERE lag_rows = 168) AS acf_168"),
+            F.expr("max(pacf) AS pacf_24"),
+            F.expr("max(seasonal) - min(seasonal) AS seasonal_range"),
+            F.expr("max_by(hour_of_day, height) AS peak_hour"),
+            F.expr("max(period_hours) AS main_period_hours"),
+        )
+        .where("n_hours IS NOT NULL")
+    )

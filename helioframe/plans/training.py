@@ -31,6 +31,10 @@ def _target_blocks(spark: SparkSession, tables_dir: str, split: SplitSettings, w
     return linear.target_blocks(aligned_hours(spark, tables_dir), split, window)
 
 
+def _trainable_rows(located: DataFrame, split: SplitSettings) -> DataFrame:
+    return model_input.scale_folds(linear.trainable(model_input.enrich_folds(naive.add_naive_error(located), split)))
+
+
 def _save_fleet_model(packed: DataFrame, runs: Sequence[fleet.FoldRun], folder: str) -> DataFrame:
     """Save `history`, and with a folder per fold the kept `weights` and each site's target `scalers`."""
     spark = packed.sparkSession
@@ -110,13 +114,28 @@ def train_conv_forecaster(
 
     Saves `history`, each fold's best `weights`, the sites' target `scalers` and the `classes` that have a channel.
     """
+    model = conv.build_network(window, network)
     folder = job_folder(spark, "conv-models", out_dir)
     hours = materialize(located_hours(spark, tables_dir), "located-hours")
     classified = splits.split_hours(encoding.add_weather_class(hours), split)
     classes = save_table(conv.fleet_classes(classified), f"{folder}/classes")
-    prepared = model_input.scale_folds(linear.trainable(model_input.enrich_folds(naive.add_naive_error(hours), split)))
-    encoded = materialize(conv.encode_blocks(prepared, classes, window), "encoded-blocks")
-    return _save_fleet_model(encoded, conv.train(encoded, window, training, network), folder)
+    encoded = materialize(conv.encode_blocks(_trainable_rows(hours, split), classes, window), "encoded-blocks")
+    return _save_fleet_model(encoded, conv.train(encoded, model, window, training), folder)
+
+
+def score_conv_forecaster(
+    spark: SparkSession,
+    tables_dir: str,
+    model_dir: str,
+    window: WindowSettings = HOURLY_WINDOWS,
+    split: SplitSettings = CROSS_VALIDATION,
+    network: ConvSettings = conv.DEFAULT_NETWORK,
+) -> DataFrame:
+    """Score the networks that `train_conv_forecaster` saved in `model_dir`, per site and fold and in real units."""
+    classes, weights = (spark.read.parquet(f"{model_dir}/{name}") for name in ("classes", "weights"))
+    validation = _trainable_rows(located_hours(spark, tables_dir), split).where("split = 'val'")
+    encoded = conv.encode_blocks(validation, classes, window)
+    return user.score_forecasts(conv.forecast(encoded, conv.build_network(window, network), weights, window))
 
 
 def train_site_forecasters(

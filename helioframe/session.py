@@ -8,11 +8,32 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+_JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+
+# No result depends on these. They suit jobs that run many stages of wide generated code.
+RECOMMENDED_SETTINGS = {
+    "spark.driver.defaultJavaOptions": _JVM_OPTIONS,
+    "spark.executor.defaultJavaOptions": _JVM_OPTIONS,
+    # Jobs share their first stages, and a class that is generated again must also be compiled again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # A megabyte of Parquet holds about 100,000 readings, which is worth a task.
+    "spark.sql.files.openCostInBytes": "1m",
+    # Windows keep a site's hours in a plain buffer up to about seven years, and spill only beyond.
+    "spark.sql.windowExec.buffer.in.memory.threshold": "65536",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _PACKAGE = Path(__file__).parent
 _SHIPPED: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
 _SHIPPING = threading.Lock()
 
 
+def session_builder(app_name: str = "helioframe") -> SparkSession.Builder:
+    """A session builder with the `RECOMMENDED_SETTINGS`. The jobs also run on any other session."""
+    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Have Spark send this package's source to the executors, once, so that they need no installed copy."""
     context = spark.sparkContext

@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from helioframe.sources.storage import parquet_writer
+
 FOLD_FOLDERS = ("fold", "split")
 
 
 def replace_folds(rows: DataFrame, path: str) -> None:
     """Store the folds and splits that occur in `rows`; all others already in the store stay as they are."""
-    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", list(FOLD_FOLDERS))
+    parquet_writer(rows).option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", list(FOLD_FOLDERS))
 
 
-def load_fold(spark: SparkSession, path: str, fold: int, split: str, schema: StructType | None = None) -> DataFrame:
+def load_fold(spark: SparkSession, path: str, fold: int, split: str, schema: StructType | str | None = None) -> DataFrame:
     """One fold and split of a store. The files of the others are not opened."""
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(path).where((F.col("fold") == fold) & (F.col("split") == split))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helioframe.sources.folder import Folder
+from helioframe.sources.storage import parquet_writer
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -57,16 +58,12 @@ class MergedTable:
         part = F.expr(f"{self._partitioning} AS part")
         index = self._current_index()
         version = max(self._numbers("version=*"), default=0) + 1
-        changes.persist()
-        try:
-            touched = {row.part for row in changes.select(part).distinct().collect()}
-            if not touched:
-                return
-            stored = changes.sparkSession.read.schema(self._schema).parquet(*self._folders(index, touched))
-            merged = combine(stored, changes).select("*", part).hint("rebalance", "part")
-            merged.write.parquet(f"{self._folder.path}/version={version}", partitionBy="part")
-        finally:
-            changes.unpersist()
+        touched = {row.part for row in changes.select(part).distinct().collect()}
+        if not touched:
+            return
+        stored = changes.sparkSession.read.schema(self._schema).parquet(*self._folders(index, touched))
+        merged = combine(stored, changes).select("*", part).hint("rebalance", "part")
+        parquet_writer(merged).save(f"{self._folder.path}/version={version}", partitionBy="part")
         index = {number: held_in for number, held_in in index.items() if number not in touched}
         index |= dict.fromkeys(self._numbers(f"version={version}/part=*"), version)
         self._folder.publish(f"index={version}", json.dumps({"partitioning": self._partitioning, "versions": index}))

@@ -9,15 +9,12 @@ from pyspark.sql import functions as F
 
 from helioframe.columns import COORDINATES, MEASURES, SKY_MEASURES
 from helioframe.functions import clock
-from helioframe.functions.numeric import parse_decimal
+from helioframe.functions.numeric import finite, parse_decimal
 from helioframe.settings import UTC_OFFSET_HOURS
 from helioframe.sources.storage import materialize
 
 # Weather columns that sheets spell differently from the tables.
 SHEET_SPELLINGS = {"temp_k": "temp", "dhi": "Dhi", "dni": "Dni", "ghi": "Ghi"}
-# Header fragments that suggest a time column.
-TIME_NAME_PATTERN = "(?i)date|time|dt_iso"
-MIN_READABLE_SHARE = 0.5
 OUTPUT_SHEET_WIDTH = 2
 # Statuses of files from which no hour can be loaded.
 REJECTED_STATUSES = ("empty", "unknown_feed", "wrong_width", "no_time_column")
@@ -94,40 +91,41 @@ def weather_lines(files: DataFrame) -> DataFrame:
     """
     numbers = (*COORDINATES, *MEASURES)
     columns = ("dt_iso", *numbers, "weather_description")
-    places = [f"int(array_position(header, '{SHEET_SPELLINGS.get(name, name)}')) - 1 AS {name}_at" for name in columns]
-    sheets = _with_header(files.where("feed = 'wx'")).selectExpr("*", *places)
-    cells = _well_formed_lines(sheets).selectExpr(
-        *_LINE_KEY, *(f"nullif(trim(get(cells, {name}_at)), '') AS {name}" for name in columns)
+    spellings = F.lit([SHEET_SPELLINGS.get(name, name) for name in columns])
+    places = F.transform(spellings, lambda name: F.array_position("header", name).cast("int") - 1)
+    lines = _well_formed_lines(_with_header(files.where("feed = 'wx'")).withColumn("places", places))
+    cells = lines.selectExpr(*_LINE_KEY, *(f"trim(get(cells, get(places, {i}))) AS {name}" for i, name in enumerate(columns)))
+    typed = cells.withColumns(
+        {name: parse_decimal(name) if name in numbers else F.expr(f"nullif({name}, '')") for name in columns}
     )
-    return cells.withColumns({name: parse_decimal(name) for name in numbers})
+    return typed.withColumns({name: finite(name) for name in numbers})
 
 
 def output_lines(files: DataFrame, offset_hours: int = UTC_OFFSET_HOURS) -> DataFrame:
     """The well-formed lines of all two-column output sheets as `date_time` and `kwp`, whatever the header says."""
     sheets = _with_header(files.where("feed = 'pv'"))
     lines = _well_formed_lines(sheets).where(F.size("cells") == OUTPUT_SHEET_WIDTH)
-    micros = clock.parse_micros(F.get("cells", 0), offset_hours, naive_is_local=True)
-    return lines.select(
-        *_LINE_KEY, clock.from_micros(micros).alias("date_time"), parse_decimal("trim(get(cells, 1))").alias("kwp")
-    )
+    micros = clock.parse_micros("get(cells, 0)", offset_hours, naive_is_local=True)
+    parsed = lines.withColumns({"micros": micros, "kwp": parse_decimal("trim(get(cells, 1))")})
+    return parsed.select(*_LINE_KEY, clock.from_micros("micros").alias("date_time"), finite("kwp").alias("kwp"))
 
 
 def _own_time_columns(files: DataFrame) -> DataFrame:
     """For each file that has one, the candidate column whose cells are most often readable as times."""
     all_columns = "sequence(1, size(header))"
-    named_like_time = f"filter({all_columns}, i -> element_at(header, i) RLIKE '{TIME_NAME_PATTERN}')"
+    named_like_time = f"filter({all_columns}, i -> element_at(header, i) RLIKE '{clock.TIME_NAME_PATTERN}')"
     sheets = _with_header(files).withColumn(
         "candidates", F.expr(f"if(size({named_like_time}) > 0, {named_like_time}, {all_columns})")
     )
     cells = _well_formed_lines(sheets).withColumn("column_no", F.explode_outer("candidates"))
-    readable = clock.parse_micros(F.expr("element_at(cells, column_no)")).isNotNull()
+    readable = clock.parse_micros("element_at(cells, column_no)").isNotNull()
     file_key = ("file_id", "site_id", "feed", "sheet_name")
     shares = cells.groupBy(*file_key, "column_no", F.expr("element_at(header, column_no) AS column_name")).agg(
         F.avg(readable.cast("double")).alias("valid_ratio")
     )
     winner = "struct(file_id AS source_file_id, column_no, column_name, valid_ratio)"
     return (
-        shares.where(F.col("valid_ratio") > MIN_READABLE_SHARE)
+        shares.where(F.col("valid_ratio") > clock.MIN_READABLE_SHARE)
         .groupBy(*file_key)
         .agg(F.expr(f"max_by({winner}, struct(valid_ratio, -column_no)) AS own"))
     )

@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 logger = logging.getLogger("helioframe")
@@ -37,9 +37,15 @@ def job_folder(spark: SparkSession, job: str, out_dir: str | None = None) -> str
     return f"{shared_root(spark)}/helioframe/{job}-{uuid.uuid4().hex}"
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that builds no dictionaries for floating-point columns, where they cost much and rarely last."""
+    floating = (name for name, kind in rows.dtypes if kind in ("float", "double"))
+    return rows.write.format("parquet").options(**{f"parquet.enable.dictionary#{name}": False for name in floating})
+
+
 def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table, replacing an earlier one, and return it as read from storage."""
-    rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
+    parquet_writer(rows).option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
     logger.info("saved %s", path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.selectExpr(*(f"`{name}`" for name in rows.columns)) if partition_by else stored

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from helioframe.sources.folder import Folder
+from helioframe.sources.storage import parquet_writer
 from helioframe.sources.tables import Table
 
 DELIVERIES = 3
@@ -10,9 +11,9 @@ _FILES_PER_DELIVERY = 4
 
 
 class Backfill:
-    """A table's rows, unchanged, grouped by file into at least `DELIVERIES` deliveries.
+    """A feed's rows, unchanged, grouped by file into at least `DELIVERIES` deliveries.
 
-    A table with enough files is read where it lies. A smaller one is copied into more files in the job's
+    A feed with enough files is read where it lies. A smaller one is copied into more files in the job's
     `folder`, once, so that a resumed stream finds the files that it already knows.
     """
 
@@ -25,7 +26,8 @@ class Backfill:
             inbox, receipt = Folder(spark, f"{folder}/deliveries"), f"{table.name}.copied"
             self._path = table.path(inbox.path)
             if not inbox.names(receipt):
-                rows.repartition(DELIVERIES * _FILES_PER_DELIVERY).write.parquet(self._path, "overwrite")
+                dealt = rows.repartition(DELIVERIES * _FILES_PER_DELIVERY, "reading_id")
+                parquet_writer(dealt).save(self._path, mode="overwrite")
                 inbox.publish(receipt, table.path(tables_dir))
             self._files = spark.read.schema(self._schema).parquet(self._path).inputFiles()
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from helioframe.columns import HOUR_KEY, TARGET
+from helioframe.functions.numeric import finite
 from helioframe.operators import cleaning, scoring
 from helioframe.settings import HOURLY_WINDOWS
 from helioframe.sources.merged_table import MergedTable, by_period, by_site_bucket
@@ -72,12 +73,16 @@ def start_daily_errors(
         .agg(F.expr(f"array({', '.join(first_readings)}) AS measured"))
     )
 
+    predicted = scoring.cut_by_day(forecasts)
+
     def score_days(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        hours = changed.selectExpr(*_DAY_KEY, f"posexplode(measured) AS (hour_of_day, {TARGET})").selectExpr(
-            "site_id", "CAST(local_date AS timestamp_ntz) + INTERVAL 1 HOUR * hour_of_day AS ts", TARGET
+        cells = (
+            predicted.join(changed.hint("merge"), list(_DAY_KEY))
+            .selectExpr("*", "posexplode(y_pred) AS (i, predicted)")
+            .withColumn("pred_error", finite("predicted") - F.expr("measured[first_hour_of_day + i]"))
+            .where("pred_error IS NOT NULL")
         )
-        cells = scoring.match_actuals(forecasts, hours).withColumn("local_date", F.expr("date(ts)"))
         errors = scoring.pooled_errors(cells, [*_DAY_KEY, "model_name"])
         return stored.join(changed, list(_DAY_KEY), "anti").unionByName(errors.select(stored.columns))
 
-    return runner.merge(days, table, score_days)
+    return runner.merge_updates(days, table, score_days)

@@ -32,10 +32,22 @@ class StreamRunner:
         """Append a stream to a Parquet table, exactly once."""
         return self._start(rows, rows.writeStream.format("parquet").option("path", path))
 
-    def merge(self, changes: DataFrame, table: MergedTable, combine: Combine) -> StreamingQuery:
-        """Merge each batch of new or updated rows into `table`. `combine` must tolerate seeing a batch twice."""
-        writer = changes.writeStream.outputMode("update").foreachBatch(lambda batch, _: table.merge(batch, combine))
-        return self._start(changes, writer)
+    def merge(self, rows: DataFrame, table: MergedTable, combine: Combine) -> StreamingQuery:
+        """Merge each batch of a stream without state into `table`. `combine` must tolerate a repeated batch."""
+        return self._start(rows, rows.writeStream.foreachBatch(lambda batch, _: table.merge(batch, combine)))
+
+    def merge_updates(self, aggregated: DataFrame, table: MergedTable, combine: Combine) -> StreamingQuery:
+        """Merge the groups that each batch updates into `table`. `combine` must tolerate a repeated batch."""
+
+        def merge_batch(updates: DataFrame, _: int) -> None:
+            # A merge reads its changes several times, and each read would otherwise run the state update again.
+            updates.persist()
+            try:
+                table.merge(updates, combine)
+            finally:
+                updates.unpersist()
+
+        return self._start(aggregated, aggregated.writeStream.outputMode("update").foreachBatch(merge_batch))
 
     def _start(self, rows: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

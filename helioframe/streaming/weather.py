@@ -33,4 +33,5 @@ def _replace_sites(stored: DataFrame, updated: DataFrame) -> DataFrame:
 
 def start_statistics(weather: DataFrame, table: MergedTable, runner: StreamRunner) -> StreamingQuery:
     """Keep every site's counts, means, spreads and ranges current. The state is one row of moments per site."""
-    return runner.merge(summaries.measure_statistics(weather.select("site_id", *MEASURES)), table, _replace_sites)
+    statistics = summaries.measure_statistics(weather.select("site_id", *MEASURES))
+    return runner.merge_updates(statistics, table, _replace_sites)

@@ -1,25 +1,32 @@
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
+from helioframe.session import session_builder
 from tests.awkward_tables import awkward_tables
 from tests.building import write_tables
 
+# Tests run many tiny jobs, for which the optimising compiler of the JVM never pays off.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -Xms2g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session in a time zone with daylight saving, which no result may depend on."""
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", _QUICK_START)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -27,12 +34,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def sample_dir() -> str:
-    """A small, realistic fleet."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-
-
 @pytest.fixture(scope="session")
 def fleet_dir() -> str:
     """A fleet large enough to judge a model's accuracy on."""
@@ -44,6 +45,14 @@ def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def mixed_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A small realistic fleet with the awkward sites beside it."""
+    sample = Path(os.environ["TEST_DATA_DIR"], "sf0.001")
+    tables = {name: pq.read_table(sample / f"{name}.parquet").to_pylist() + rows for name, rows in awkward_tables().items()}
+    return write_tables(tmp_path_factory.mktemp("mixed"), tables)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
