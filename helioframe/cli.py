@@ -67,9 +67,8 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: object, defaul
     elif default is inspect.Parameter.empty:
         parser.add_argument(flag, dest=name, required=True)
     elif kind in _SIMPLE_TYPES:
-        parser.add_argument(
-            flag, dest=name, type=_SIMPLE_TYPES[kind], choices=_CHOICES.get(name), default=default, help=f"default: {default}"
-        )
+        accepted = {"type": _SIMPLE_TYPES[kind], "choices": _CHOICES.get(name)}
+        parser.add_argument(flag, dest=name, default=default, help=f"default: {default}", **accepted)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -85,12 +84,12 @@ def _parser() -> argparse.ArgumentParser:
         )
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter.name, parameter.annotation, parameter.default)
-        command.add_argument("--save-as", help="write the result to this new Parquet folder instead of showing a few rows")
+        command.add_argument("--save-as", help="a new Parquet folder for the result; by default a few rows are shown")
     return parser
 
 
 def parse_command(arguments: Sequence[str] | None = None) -> tuple[Callable[[SparkSession], DataFrame], str | None]:
-    """The chosen job with its settings bound, and where to save its result. Bad settings fail here, before Spark starts."""
+    """The chosen job with its settings bound, and where to save its result. Spark is not started yet."""
     parser = _parser()
     options = vars(parser.parse_args(arguments))
     job, save_as = jobs()[options.pop("job")], options.pop("save_as")

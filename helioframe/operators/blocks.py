@@ -46,7 +46,8 @@ def pack(
     index `b * block_rows` on, or as many as are left. Nulls keep their place.
     """
     member_of = f"sequence(greatest({index} - {overlap}, 0) div {block_rows}, ({index}) div {block_rows})"
-    members = rows.selectExpr(*keys, f"explode({member_of}) AS block_no", f"struct(pos, {', '.join(columns)}) AS member")
+    member = f"struct(pos, {', '.join(columns)})"
+    members = rows.selectExpr(*keys, f"explode({member_of}) AS block_no", f"{member} AS member")
     packed = members.groupBy(*keys, "block_no").agg(F.expr("sort_array(collect_list(member)) AS members"))
     return packed.selectExpr(
         *keys, "members[0].pos AS first_pos", "size(members) AS n_rows", *(f"members.{name}" for name in columns)

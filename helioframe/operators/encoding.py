@@ -65,7 +65,8 @@ def apply_vocabulary_as_columns(
     if len(names) > max_columns:
         raise ValueError(f"the vocabularies have more than {max_columns} classes; use apply_vocabulary")
     matched = rows.join(vocabulary.select(*keys, "weather_class", "column_name"), [*keys, "weather_class"], "left")
-    return matched.select(*rows.columns, *(F.col("column_name").eqNullSafe(name).cast("int").alias(name) for name in names))
+    flags = (F.col("column_name").eqNullSafe(name).cast("int").alias(name) for name in names)
+    return matched.select(*rows.columns, *flags)
 
 
 def index_classes(numbered: DataFrame) -> DataFrame:
@@ -75,10 +76,10 @@ def index_classes(numbered: DataFrame) -> DataFrame:
     come first, so a fold's vocabulary is the classes that debut before `train_end`: one list of numbers
     per site serves every fold, and no class text is copied from row to row.
     """
-    in_class_order = "PARTITION BY site_id ORDER BY weather_class ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    debut = "if(pos = class_debut AND weather_class IS NOT NULL, pos, NULL)"
-    return numbered.selectExpr("*", "min(pos) OVER (PARTITION BY site_id, weather_class) AS class_debut").selectExpr(
-        "*", f"collect_list({debut}) OVER ({in_class_order}) AS class_debuts"
+    by_class = Window.partitionBy("site_id").orderBy("weather_class")
+    debuts = F.expr("collect_list(if(pos = class_debut AND weather_class IS NOT NULL, pos, NULL))")
+    return numbered.selectExpr("*", "min(pos) OVER (PARTITION BY site_id, weather_class) AS class_debut").withColumn(
+        "class_debuts", debuts.over(by_class.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     )
 
 

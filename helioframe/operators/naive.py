@@ -15,7 +15,8 @@ TRAINING_ERROR = "if(pos < train_end, naive_error, NULL)"
 def add_naive_error(hours: DataFrame, season: int = SEASON_ROWS) -> DataFrame:
     """Add `naive_error`: how far the output is from that `season` rows earlier; null if either is null."""
     require_positive(season=season)
-    return hours.selectExpr("*", f"abs(double({TARGET}) - lag({TARGET}, {season}) OVER ({IN_TIME_ORDER})) AS naive_error")
+    earlier = f"lag({TARGET}, {season}) OVER ({IN_TIME_ORDER})"
+    return hours.selectExpr("*", f"abs(double({TARGET}) - {earlier}) AS naive_error")
 
 
 def add_naive_mae_so_far(hours: DataFrame) -> DataFrame:

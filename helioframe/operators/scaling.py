@@ -77,7 +77,7 @@ def first_row_scalers(columns: Sequence[str]) -> Column:
     return F.when(F.expr("pos = 0"), figures).alias("scalers")
 
 
-def scaler_table(rows: DataFrame, columns: Sequence[str], mode: str | None, keys: Sequence[str] = FOLD_KEY) -> DataFrame:
+def scaler_table(rows: DataFrame, columns: Sequence[str], mode: str | None) -> DataFrame:
     """The `first_row_scalers` of `rows` as a table that `attach_saved` takes; empty for mode None."""
     centre, span, standard = "scalers[2 * i]", "scalers[2 * i + 1]", "scaling_mode = 'standard'"
     return (
@@ -85,7 +85,7 @@ def scaler_table(rows: DataFrame, columns: Sequence[str], mode: str | None, keys
         .where("split = 'train' AND pos = 0 AND scaling_mode IS NOT NULL")
         .select("*", F.posexplode(F.lit(list(columns))).alias("i", "feature"))
         .selectExpr(
-            *keys,
+            *FOLD_KEY,
             "feature",
             "scaling_mode",
             f"if({standard}, {centre}, NULL) AS mean_value",

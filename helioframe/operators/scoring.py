@@ -56,7 +56,7 @@ def cut_by_day(forecasts: DataFrame) -> DataFrame:
 
 
 def pooled_errors(cells: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
-    """Per group, any further `figures`, then `n_cells`, `bias`, `mae`, `mse` and `rmse` with all cells weighing the same."""
+    """Per group, any further `figures`, then `n_cells`, `bias`, `mae`, `mse` and `rmse` over all its cells."""
     return cells.groupBy(*keys).agg(
         *figures, F.count("*").alias("n_cells"), F.avg("pred_error").alias("bias"), *error_aggregates("pred_error")
     )
@@ -113,7 +113,7 @@ def batched_errors(cells: DataFrame, batch_size: int = BATCH_SIZE, loss: Loss =
         F.expr("sum(pred_error * pred_error) AS squared"),
         F.expr("sum(abs(pred_error)) AS absolute"),
     )
-    ranked = skew.running_total(materialize(per_forecast, "forecast-errors"), RUN_KEY, order, F.expr("date(first_hour)"))
+    ranked = skew.running_total(materialize(per_forecast, "errors"), RUN_KEY, order, F.expr("date(first_hour)"))
     batches = ranked.groupBy(*RUN_KEY, F.expr(f"before div {batch_size}")).agg(
         F.count("*").alias("weight"), *(F.sum(name).alias(name) for name in ("n_cells", "lost", "squared", "absolute"))
     )

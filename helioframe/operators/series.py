@@ -22,10 +22,16 @@ Z_95 = 1.96
 
 
 def output_series(output_hours: DataFrame) -> DataFrame:
-    """Each site's non-null hourly output with `pos`, `n_hours`, its `deviation` from the mean and whether it `varies`."""
+    """Each site's non-null hourly output, numbered, with its `deviation` from the mean and whether it `varies`."""
     figures = {"mean": f"avg({TARGET})", "lowest": f"min({TARGET})", "highest": f"max({TARGET})"}
     return splits.number_hours(output_hours.where(f"{TARGET} IS NOT NULL"), figures).selectExpr(
-        "site_id", "ts", "pos", "n_hours", TARGET, "lowest < highest AS varies", f"if(varies, {TARGET} - mean, 0D) AS deviation"
+        "site_id",
+        "ts",
+        "pos",
+        "n_hours",
+        TARGET,
+        "lowest < highest AS varies",
+        f"if(varies, {TARGET} - mean, 0D) AS deviation",
     )
 
 
@@ -43,8 +49,9 @@ def autocorrelation(series: DataFrame, max_lag: int = MAX_ACF_LAG, block_rows: i
             yield block | {"products": np.correlate(reach, own)[: block["n_hours"]]}
 
     packed = blocks.pack(series.where("varies"), ["site_id", "n_hours"], ["deviation"], max_lag, block_rows)
+    schema = "site_id bigint, n_hours bigint, products array<double>"
     sums = (
-        blocks.map_records(blocks.spread(packed), lagged_products, "site_id bigint, n_hours bigint, products array<double>")
+        blocks.map_records(blocks.spread(packed), lagged_products, schema)
         .repartition("site_id")
         .selectExpr("site_id", "n_hours", "posexplode(products) AS (lag_rows, product)")
         .groupBy("site_id", "n_hours", "lag_rows")
@@ -52,9 +59,8 @@ def autocorrelation(series: DataFrame, max_lag: int = MAX_ACF_LAG, block_rows: i
     )
     by_lag = "PARTITION BY site_id ORDER BY lag_rows"
     shorter = f"sum(if(lag_rows > 0, acf * acf, 0)) OVER ({by_lag} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    return sums.selectExpr("* EXCEPT (product)", f"try_divide(product, first(product) OVER ({by_lag})) AS acf").selectExpr(
-        "*", f"if(lag_rows = 0, 0D, {Z_95}D * sqrt((1 + 2 * {shorter}) / n_hours)) AS band"
-    )
+    acf = sums.selectExpr("* EXCEPT (product)", f"try_divide(product, first(product) OVER ({by_lag})) AS acf")
+    return acf.selectExpr("*", f"if(lag_rows = 0, 0D, {Z_95}D * sqrt((1 + 2 * {shorter}) / n_hours)) AS band")
 
 
 def _durbin_levinson(acf: np.ndarray) -> np.ndarray:

@@ -17,8 +17,8 @@ from helioframe.settings import BATCH_SIZE, HOURLY_WINDOWS, WindowSettings, requ
 
 def starts_window(window: WindowSettings = HOURLY_WINDOWS) -> Column:
     """Whether a window starts at a folded row."""
-    offset = "(pos - split_start)"
-    return F.expr(f"{offset} >= {window.min_start} AND {offset} % {window.stride} = 0 AND pos + {window.length} <= split_end")
+    on_stride = f"pos - split_start >= {window.min_start} AND (pos - split_start) % {window.stride} = 0"
+    return F.expr(f"{on_stride} AND pos + {window.length} <= split_end")
 
 
 def window_times(folded: DataFrame, window: WindowSettings = HOURLY_WINDOWS) -> DataFrame:
@@ -47,16 +47,16 @@ def batch_windows(
     require_positive(batch_size=batch_size)
     draw = F.expr(f"if(split = 'train', xxhash64({seed}L, site_id, fold, pos), 0L)")
     turn = F.row_number().over(Window.partitionBy(*SPLIT_KEY).orderBy(draw, "pos")) - 1
-    return (
-        folded.where(starts_window(window))
-        .withColumn("turn", turn)
-        .selectExpr(*SPLIT_KEY, "pos AS start_pos", f"turn div {batch_size} AS batch_no", f"turn % {batch_size} AS slot")
+    numbered = folded.where(starts_window(window)).withColumn("turn", turn)
+    return numbered.selectExpr(
+        *SPLIT_KEY, "pos AS start_pos", f"turn div {batch_size} AS batch_no", f"turn % {batch_size} AS slot"
     )
 
 
 def count_starts(first: str | int, last: str, stride: str | int) -> Column:
     """How many multiples of `stride` lie from `first`, which is not negative, to `last`."""
-    return F.expr(f"if({last} < {first}, 0L, ({last}) div {stride} - (bigint({first}) + {stride} - 1) div {stride} + 1)")
+    lowest, highest = f"(bigint({first}) + {stride} - 1) div {stride}", f"({last}) div {stride}"
+    return F.expr(f"if({last} < {first}, 0L, {highest} - {lowest} + 1)")
 
 
 def count_batches(batch_size: str | int) -> Column:

@@ -136,6 +136,12 @@ def forecast_windows(spark: SparkSession, tables_dir: str, window: WindowSetting
     return windows.build_samples(_folded(spark, tables_dir, HOLDOUT), irradiance, window).drop("fold")
 
 
+def context_windows(spark: SparkSession, tables_dir: str, window: WindowSettings = DAILY_WINDOWS) -> DataFrame:
+    """Day-ahead validation samples whose history may reach back into training, so no early hour goes unforecast."""
+    extended = splits.validation_context(_folded(spark, tables_dir, HOLDOUT), window.history)
+    return windows.build_samples(extended, vector(MEASURES, "float"), window).drop("fold", "split")
+
+
 def future_covariate_windows(spark: SparkSession, tables_dir: str, window: WindowSettings = DAILY_WINDOWS) -> DataFrame:
     """Day-ahead samples for models that know the coming weather but not the past output."""
     folded, measures = _folded(spark, tables_dir, HOLDOUT), vector(MEASURES, "float")

@@ -98,6 +98,13 @@ def _samples(rows: str, entry: str, stride: int) -> str:
 
 FORECAST_WINDOWS = f"SELECT * EXCLUDE (x_future) FROM ({_samples(HOLDOUT_ROWS, '[dhi, dni, ghi, kwp]', 1)})"
 
+EXTENDED_VALIDATION = f"""
+SELECT * REPLACE ('val' AS split) FROM ({HOLDOUT_ROWS}) SEMI JOIN ({VALIDATION_WITH_CONTEXT}) USING (site_id, ts)"""
+
+_MEASURES_AND_OUTPUT = f"[{each('{0}', MEASURES_AND_TARGET)}]"
+
+CONTEXT_WINDOWS = f"SELECT * EXCLUDE (split, x_future) FROM ({_samples(EXTENDED_VALIDATION, _MEASURES_AND_OUTPUT, 24)})"
+
 FUTURE_COVARIATE_WINDOWS = _samples(HOLDOUT_ROWS, f"[{each('{0}', MEASURES)}]", 24)
 
 _ALL_CHANNELS = f"[{each('{0}', (*MEASURES, *CYCLICAL))}] || class_flags::FLOAT[] || [{each('{0}', PHYSICAL)}, kwp]"

@@ -20,7 +20,8 @@ def local_time(text: str, naive_offset_minutes: int = 0) -> str:
     """Time text on the UTC+10 clock, or null. Text without a zone is `naive_offset_minutes` ahead of UTC."""
     text = f"trim({text}, ' ')"
     sign, hours, minutes = (rf"regexp_extract({text}[20:], '([+-])(\d\d):?(\d\d)', {group})" for group in (1, 2, 3))
-    offset = f"""CASE WHEN {sign} != '' THEN try_cast({sign} || {hours} AS INT) * 60 + try_cast({sign} || {minutes} AS INT)
+    offset = f"""CASE
+        WHEN {sign} != '' THEN try_cast({sign} || {hours} AS INT) * 60 + try_cast({sign} || {minutes} AS INT)
         WHEN regexp_matches({text}, 'Z|UTC') THEN 0 ELSE {naive_offset_minutes} END"""
     return rf"""CASE WHEN regexp_full_match({text}, '{_READABLE}') AND {text}[:4] BETWEEN '1678' AND '2261'
         THEN try_cast(regexp_extract({text}, '^.{{19}}(\.\d+)?') AS TIMESTAMP) + to_minutes(600 - {offset}) END"""

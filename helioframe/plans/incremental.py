@@ -44,9 +44,10 @@ def stream_aligned_hours(spark: SparkSession, tables_dir: str, out_dir: str | No
 def stream_irradiance_features(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Enrich each weather reading with sun position and irradiance indices as it arrives, once per reading."""
     folder = job_folder(spark, "stream-irradiance", out_dir)
-    enriched = weather.enrich_readings(Backfill(spark, WEATHER, tables_dir, folder).stream())
-    StreamRunner(f"{folder}/progress").append(enriched, f"{folder}/readings").awaitTermination()
-    return spark.read.schema(enriched.schema).parquet(f"{folder}/readings")
+    table = weather.open_enriched(spark, f"{folder}/readings", _PERIOD)
+    readings = Backfill(spark, WEATHER, tables_dir, folder).stream()
+    weather.start_enriching(readings, table, StreamRunner(f"{folder}/progress")).awaitTermination()
+    return table.read()
 
 
 def stream_measure_stats(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,13 +1,16 @@
-"""Getting a Spark session ready for this library."""
+"""Getting a Spark session ready for these jobs."""
 
-import tempfile
+import io
 import threading
 import weakref
 import zipfile
 from pathlib import Path
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+from helioframe.sources.storage import scratch_folder
+
 _JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
 
 # No result depends on these. They suit jobs that run many stages of wide generated code.
@@ -25,7 +28,8 @@ RECOMMENDED_SETTINGS = {
 }
 
 _PACKAGE = Path(__file__).parent
-_SHIPPED: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+_ARCHIVE = "helioframe-tasks.zip"
+_SHIPPED: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 _SHIPPING = threading.Lock()
 
 
@@ -35,15 +39,16 @@ def session_builder(app_name: str = "helioframe") -> SparkSession.Builder:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Have Spark send this package's source to the executors, once, so that they need no installed copy."""
-    context = spark.sparkContext
+    """Have Spark send this package's source to the executors, once, so that they need no installed copy.
+
+    A package that was imported from an archive came with `--py-files`, and is already on its way.
+    """
     with _SHIPPING:
-        if context in _SHIPPED:
+        if spark.sparkContext in _SHIPPED or not _PACKAGE.is_dir():
             return
-        # Spark serves the archive from here to every executor that joins, so it must last as long as the context.
-        _SHIPPED[context] = tempfile.TemporaryDirectory(prefix="helioframe-")
-        archive = Path(_SHIPPED[context].name) / "helioframe-tasks.zip"
-        with zipfile.ZipFile(archive, "w") as sources:
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
             for source in _PACKAGE.rglob("*.py"):
-                sources.write(source, source.relative_to(_PACKAGE.parent))
-        context.addPyFile(str(archive))
+                archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
+        spark.sparkContext.addPyFile(scratch_folder(spark, "package").publish(_ARCHIVE, content.getvalue()))
+        _SHIPPED.add(spark.sparkContext)

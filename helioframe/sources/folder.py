@@ -1,5 +1,7 @@
 """Small files and listings in a folder, on any file system that Spark can write to."""
 
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -12,6 +14,14 @@ class Folder:
         self._hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    @classmethod
+    def temporary(cls, spark: SparkSession, parent: str, name: str) -> "Folder":
+        """Make a new, uniquely named folder in `parent` that is removed again when the application ends."""
+        folder = cls(spark, f"{parent}/{name}-{uuid.uuid4().hex}")
+        folder._files.mkdirs(folder._hadoop_path(folder.path))
+        folder._files.deleteOnExit(folder._hadoop_path(folder.path))
+        return folder
+
     def _entry(self, name: str) -> JavaObject:
         return self._hadoop_path(f"{self.path}/{name}")
 
@@ -19,20 +29,21 @@ class Folder:
         """The last path segments of the entries that match a glob pattern."""
         return [match.getPath().getName() for match in self._files.globStatus(self._entry(pattern)) or []]
 
-    def read(self, name: str) -> str:
+    def read(self, name: str) -> bytes:
         stream = self._files.open(self._entry(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def publish(self, name: str, text: str) -> None:
-        """Write a new file under a draft name and then rename it, so that nobody sees it half written."""
-        draft = self._entry(f"_draft-{name}")
+    def publish(self, name: str, content: bytes) -> str:
+        """Write a new file and return its URI. It is renamed from a draft, so nobody sees it half written."""
+        draft, final = self._entry(f"_draft-{name}"), self._entry(name)
         stream = self._files.create(draft)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        if not self._files.rename(draft, self._entry(name)):
+        if not self._files.rename(draft, final):
             raise OSError(f"could not publish {self.path}/{name}")
+        return self._files.makeQualified(final).toUri().toString()

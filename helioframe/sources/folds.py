@@ -14,7 +14,9 @@ def replace_folds(rows: DataFrame, path: str) -> None:
     parquet_writer(rows).option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", list(FOLD_FOLDERS))
 
 
-def load_fold(spark: SparkSession, path: str, fold: int, split: str, schema: StructType | str | None = None) -> DataFrame:
+def load_fold(
+    spark: SparkSession, path: str, fold: int, split: str, schema: StructType | str | None = None
+) -> DataFrame:
     """One fold and split of a store. The files of the others are not opened."""
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(path).where((F.col("fold") == fold) & (F.col("split") == split))

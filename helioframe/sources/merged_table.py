@@ -1,7 +1,7 @@
 """A Parquet table that takes merges safely.
 
 A merge rewrites only the partitions that it touches, into a new version folder, and then publishes a
-small index that names the current version of every partition. Readers follow the newest index, so a
+small index that says where every partition now lies. Readers follow the newest index, so a
 merge that stops half way is never seen. One job at a time may write to a table.
 """
 
@@ -15,6 +15,8 @@ from helioframe.sources.folder import Folder
 from helioframe.sources.storage import parquet_writer
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
+# By partition number, the versions that hold its current rows.
+Index = dict[int, list[int]]
 
 _PERIOD_NUMBERS = {
     "day": "year({0}) * 10000 + month({0}) * 100 + day({0})",
@@ -55,30 +57,41 @@ class MergedTable:
 
     def merge(self, changes: DataFrame, combine: Combine) -> None:
         """Replace the partitions that `changes` falls in by `combine(their stored rows, changes)`."""
+        self._commit(changes, combine, replace=True)
+
+    def append(self, changes: DataFrame, choose: Combine) -> None:
+        """Extend the partitions that `changes` falls in by `choose(their stored rows, changes)`."""
+        self._commit(changes, choose, replace=False)
+
+    def _commit(self, changes: DataFrame, combine: Combine, replace: bool) -> None:
         part = F.expr(f"{self._partitioning} AS part")
-        index = self._current_index()
-        version = max(self._numbers("version=*"), default=0) + 1
         touched = {row.part for row in changes.select(part).distinct().collect()}
         if not touched:
             return
+        index = self._current_index()
+        version = max(self._numbers("version=*"), default=0) + 1
         stored = changes.sparkSession.read.schema(self._schema).parquet(*self._folders(index, touched))
-        merged = combine(stored, changes).select("*", part).hint("rebalance", "part")
-        parquet_writer(merged).save(f"{self._folder.path}/version={version}", partitionBy="part")
-        index = {number: held_in for number, held_in in index.items() if number not in touched}
-        index |= dict.fromkeys(self._numbers(f"version={version}/part=*"), version)
-        self._folder.publish(f"index={version}", json.dumps({"partitioning": self._partitioning, "versions": index}))
-
-    def _folders(self, index: dict[int, int], parts: Collection[int]) -> list[str]:
-        return [f"{self._folder.path}/version={index[part]}/part={part}" for part in parts if part in index]
+        rows = combine(stored, changes).select("*", part).hint("rebalance", "part")
+        parquet_writer(rows).save(f"{self._folder.path}/version={version}", partitionBy="part")
+        if replace:
+            index = {number: versions for number, versions in index.items() if number not in touched}
+        for number in self._numbers(f"version={version}/part=*"):
+            index.setdefault(number, []).append(version)
+        published = {"partitioning": self._partitioning, "versions": index}
+        self._folder.publish(f"index={version}", json.dumps(published).encode())
+
+    def _folders(self, index: Index, parts: Collection[int]) -> list[str]:
+        path = self._folder.path
+        return [f"{path}/version={version}/part={part}" for part in parts for version in index.get(part, [])]
 
     def _numbers(self, pattern: str) -> list[int]:
         return [int(name.partition("=")[2]) for name in self._folder.names(pattern)]
 
-    def _current_index(self) -> dict[int, int]:
+    def _current_index(self) -> Index:
         published = self._numbers("index=*")
         if not published:
             return {}
         index = json.loads(self._folder.read(f"index={max(published)}"))
         if index["partitioning"] != self._partitioning:
             raise ValueError(f"{self._folder.path} is partitioned by {index['partitioning']}, not {self._partitioning}")
-        return {int(part): version for part, version in index["versions"].items()}
+        return {int(part): versions for part, versions in index["versions"].items()}

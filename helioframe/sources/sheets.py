@@ -94,8 +94,8 @@ def weather_lines(files: DataFrame) -> DataFrame:
     spellings = F.lit([SHEET_SPELLINGS.get(name, name) for name in columns])
     places = F.transform(spellings, lambda name: F.array_position("header", name).cast("int") - 1)
     lines = _well_formed_lines(_with_header(files.where("feed = 'wx'")).withColumn("places", places))
-    cells = lines.selectExpr(*_LINE_KEY, *(f"trim(get(cells, get(places, {i}))) AS {name}" for i, name in enumerate(columns)))
-    typed = cells.withColumns(
+    cells = (f"trim(get(cells, get(places, {i}))) AS {name}" for i, name in enumerate(columns))
+    typed = lines.selectExpr(*_LINE_KEY, *cells).withColumns(
         {name: parse_decimal(name) if name in numbers else F.expr(f"nullif({name}, '')") for name in columns}
     )
     return typed.withColumns({name: finite(name) for name in numbers})

@@ -11,6 +11,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from helioframe.sources.folder import Folder
+
 logger = logging.getLogger("helioframe")
 
 
@@ -37,6 +39,11 @@ def job_folder(spark: SparkSession, job: str, out_dir: str | None = None) -> str
     return f"{shared_root(spark)}/helioframe/{job}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, name: str) -> Folder:
+    """A new folder in the shared one, which is removed when the application ends."""
+    return Folder.temporary(spark, f"{shared_root(spark)}/helioframe/scratch", name)
+
+
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that builds no dictionaries for floating-point columns, where they cost much and rarely last."""
     floating = (name for name, kind in rows.dtypes if kind in ("float", "double"))
@@ -51,9 +58,9 @@ def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return stored.selectExpr(*(f"`{name}`" for name in rows.columns)) if partition_by else stored
 
 
-def materialize(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute `rows` once into the shared folder, for several readers. The result outlives any executor."""
-    return save_table(rows, job_folder(rows.sparkSession, f"scratch/{name}"), partition_by)
+def materialize(rows: DataFrame, name: str) -> DataFrame:
+    """Compute `rows` once, for several readers, into a scratch table that outlives any executor."""
+    return save_table(rows, scratch_folder(rows.sparkSession, name).path)
 
 
 def save_report(rows: DataFrame, path: str, totals: Sequence[str] = ()) -> DataFrame:

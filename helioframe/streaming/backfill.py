@@ -28,7 +28,7 @@ class Backfill:
             if not inbox.names(receipt):
                 dealt = rows.repartition(DELIVERIES * _FILES_PER_DELIVERY, "reading_id")
                 parquet_writer(dealt).save(self._path, mode="overwrite")
-                inbox.publish(receipt, table.path(tables_dir))
+                inbox.publish(receipt, table.path(tables_dir).encode())
             self._files = spark.read.schema(self._schema).parquet(self._path).inputFiles()
 
     def stream(self) -> DataFrame:

@@ -50,7 +50,7 @@ def apply_delivery(table: MergedTable, weather: DataFrame, output: DataFrame) ->
 
 def start(weather: DataFrame, output: DataFrame, table: MergedTable, runner: StreamRunner) -> StreamingQuery:
     """Merge two streams of raw readings into the table as they arrive."""
-    return runner.merge(_delivered_hours(weather, output), table, _keep_first_readings)
+    return runner.start(_delivered_hours(weather, output), lambda batch: table.merge(batch, _keep_first_readings))
 
 
 def aligned(table: MergedTable) -> DataFrame:

@@ -37,7 +37,7 @@ def start_histories(
         hours = cleaning.first_per_hour(stored.selectExpr("site_id", "inline(hours)").unionByName(delivered))
         return hours.withColumn("age", age).where(f"age <= {history}").groupBy("site_id").agg(in_order)
 
-    return runner.merge(_stamped(output), table, keep_latest)
+    return runner.start(_stamped(output), lambda batch: table.merge(batch, keep_latest))
 
 
 def forecast_inputs(table: MergedTable, history: int = HOURLY_WINDOWS.history) -> DataFrame:
@@ -85,4 +85,4 @@ def start_daily_errors(
         errors = scoring.pooled_errors(cells, [*_DAY_KEY, "model_name"])
         return stored.join(changed, list(_DAY_KEY), "anti").unionByName(errors.select(stored.columns))
 
-    return runner.merge_updates(days, table, score_days)
+    return runner.start_aggregation(days, lambda changed: table.merge(changed, score_days))

@@ -1,12 +1,13 @@
 """Starting a stream: its progress folder, trigger and state store."""
 
 import threading
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from helioframe.sources.merged_table import Combine, MergedTable
+BatchAction = Callable[[DataFrame], None]
 
 # State without a watermark only grows, so it belongs on disk and not on the executors' heap.
 _STATE_SETTINGS = {
@@ -28,26 +29,22 @@ class StreamRunner:
     progress_dir: str
     interval: str | None = None
 
-    def append(self, rows: DataFrame, path: str) -> StreamingQuery:
-        """Append a stream to a Parquet table, exactly once."""
-        return self._start(rows, rows.writeStream.format("parquet").option("path", path))
+    def start(self, rows: DataFrame, store: BatchAction) -> StreamingQuery:
+        """Pass each batch of a stream without state to `store`, which must tolerate a repeated batch."""
+        return self._start(rows, rows.writeStream.foreachBatch(lambda batch, _: store(batch)))
 
-    def merge(self, rows: DataFrame, table: MergedTable, combine: Combine) -> StreamingQuery:
-        """Merge each batch of a stream without state into `table`. `combine` must tolerate a repeated batch."""
-        return self._start(rows, rows.writeStream.foreachBatch(lambda batch, _: table.merge(batch, combine)))
+    def start_aggregation(self, aggregated: DataFrame, store: BatchAction) -> StreamingQuery:
+        """Pass the groups that each batch updates to `store`, which must tolerate a repeated batch."""
 
-    def merge_updates(self, aggregated: DataFrame, table: MergedTable, combine: Combine) -> StreamingQuery:
-        """Merge the groups that each batch updates into `table`. `combine` must tolerate a repeated batch."""
-
-        def merge_batch(updates: DataFrame, _: int) -> None:
+        def store_once(updates: DataFrame, _: int) -> None:
             # A merge reads its changes several times, and each read would otherwise run the state update again.
             updates.persist()
             try:
-                table.merge(updates, combine)
+                store(updates)
             finally:
                 updates.unpersist()
 
-        return self._start(aggregated, aggregated.writeStream.outputMode("update").foreachBatch(merge_batch))
+        return self._start(aggregated, aggregated.writeStream.outputMode("update").foreachBatch(store_once))
 
     def _start(self, rows: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

@@ -3,23 +3,36 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from helioframe.columns import HOUR_KEY, IRRADIANCE_INDICES, MEASURES, SKY_MEASURES, SUN_POSITION
+from helioframe.columns import HOUR_KEY, MEASURES, SKY_MEASURES
 from helioframe.operators import cleaning, features, summaries
-from helioframe.sources.merged_table import MergedTable, by_site_bucket
+from helioframe.sources.merged_table import MergedTable, by_period, by_site_bucket
 from helioframe.streaming.runner import StreamRunner
 
+ENRICHED_SCHEMA = """reading_id bigint, site_id bigint, ts timestamp_ntz, solar_zenith float, solar_azimuth float,
+    clearness_index float, effective_irradiance float, direct_fraction float, clear_sky_index float,
+    cloud_effect float"""
 STATISTICS_SCHEMA = """site_id bigint, measure string, n_values bigint, n_missing bigint,
     mean_value double, std_value double, min_value double, max_value double"""
 
 
-def enrich_readings(weather: DataFrame) -> DataFrame:
-    """Each distinct readable reading with sun position and irradiance indices at its own latitude.
+def open_enriched(spark: SparkSession, path: str, period: str = "day") -> MergedTable:
+    """The table of enriched readings at `path`, partitioned by `period`: one row per reading."""
+    return MergedTable(spark, path, ENRICHED_SCHEMA, by_period("ts", period))
 
-    Rows with one `reading_id` are copies, so on a stream the ids are all the state there is.
+
+def _enrich_unseen(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    unseen = delivered.dropDuplicates(["reading_id"]).join(stored, "reading_id", "anti")
+    return features.add_sky_features(unseen, latitude="lat").selectExpr(*stored.columns)
+
+
+def start_enriching(weather: DataFrame, table: MergedTable, runner: StreamRunner) -> StreamingQuery:
+    """Append each readable reading once, with sun position and irradiance indices at its own latitude.
+
+    Copies of a reading share its hour, so looking up the stored ids of that period finds them however late
+    they come. That spares a state store with every id ever seen.
     """
     stamped = cleaning.stamp_weather(weather).select("reading_id", *HOUR_KEY, "lat", *SKY_MEASURES)
-    enriched = features.add_sky_features(cleaning.null_non_finite(stamped).dropDuplicates(["reading_id"]), "lat")
-    return enriched.select("reading_id", *HOUR_KEY, *SUN_POSITION, *IRRADIANCE_INDICES)
+    return runner.start(cleaning.null_non_finite(stamped), lambda batch: table.append(batch, _enrich_unseen))
 
 
 def open_statistics(spark: SparkSession, path: str, n_buckets: int = 64) -> MergedTable:
@@ -34,4 +47,4 @@ def _replace_sites(stored: DataFrame, updated: DataFrame) -> DataFrame:
 def start_statistics(weather: DataFrame, table: MergedTable, runner: StreamRunner) -> StreamingQuery:
     """Keep every site's counts, means, spreads and ranges current. The state is one row of moments per site."""
     statistics = summaries.measure_statistics(weather.select("site_id", *MEASURES))
-    return runner.merge_updates(statistics, table, _replace_sites)
+    return runner.start_aggregation(statistics, lambda updated: table.merge(updated, _replace_sites))

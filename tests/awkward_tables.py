@@ -45,7 +45,9 @@ TIME_TEXTS = (
     "",
     None,
 )
-CLASS_TEXTS = ("fog", "FOG", "mist ", "", None, "other", "(none)", "小雨", "ｆog", "\U0001f327", ' a,"b"\r\nc\\ ', "x" * 5000)
+CLASS_TEXTS = (
+    "fog", "FOG", "mist ", "", None, "other", "(none)", "小雨", "ｆog", "\U0001f327", ' a,"b"\r\nc\\ ', "x" * 5000
+)
 COMMON_CLASSES = ("sky is clear", "light rain", "few clouds", "haze")
 
 
@@ -146,12 +148,15 @@ def _sheet_files() -> list[dict]:
     numbers = ("1", " 2.5 ", "-.5", "+3.", "1e3", "1E-2", "1e999", "NaN", "Infinity", "0x10", "1f", "1 2", "", "٣", ".")
     lines = [f"2024-01-01 {i:02d}:00:00,-35,151,{cell},,10,1,2,3, fog " for i, cell in enumerate(numbers)]
     meter = [f"2024-01-01 {i + 9:02d}:30:00,{cell}" for i, cell in enumerate(numbers)]
+    reordered = [
+        "Ghi,dt_iso,Ghi,extra,lat,lon", "5,2024-01-01T00:00:00Z,6,x,1,2", "7,junk,8,y,1,2", "9,2024-01-02 00:00:00,,,,"
+    ]
     sheets = [
         (1, "wx", "a", "\r\n".join(["", header, *lines, "", "too,few", header, f"{lines[0]},more", "end\r"])),
         (1, "pv", "a", "\n".join(["when,how much", *meter, "lonely", ",", " "])),
         (1, "pv", "b", "\n".join(["t,v", *(f"{text},7" for text in TIME_TEXTS)])),
         (1, "wx", "a", "\n".join([header, *lines[::-1]])),
-        (2, "wx", "a", "Ghi,dt_iso,Ghi,extra,lat,lon\n5,2024-01-01T00:00:00Z,6,x,1,2\n7,junk,8,y,1,2\n9,2024-01-02 00:00:00,,,,"),
+        (2, "wx", "a", "\n".join(reordered)),
         (2, "pv", "a", "datetime,kwp\n45107.25,1\n2024-01-01 10:00:00,2"),
         (2, "pv", "b", "kwp\n1\n2"),
         (2, "pv", "c", ",x,y\n2024-01-01 10:00:00,2024-01-01 10:00:00,3"),
@@ -173,7 +178,9 @@ def _forecasts() -> list[dict]:
         return [draw.uniform(-0.5, 8) for _ in range(length)]
 
     issued = [(BUSY, "alpha", 0, START + (100 + 3 * i) * HOUR, values(24)) for i in range(150)]
-    issued += [(BUSY, name, i % 2, START + (100 + 6 * i) * HOUR, values(24)) for i in range(20) for name in ("Alpha", "β")]
+    issued += [
+        (BUSY, name, i % 2, START + (100 + 6 * i) * HOUR, values(24)) for i in range(20) for name in ("Alpha", "β")
+    ]
     issued += [
         (BUSY, "alpha", 1, START + 100 * HOUR, None),
         (BUSY, "alpha", 1, START + 106 * HOUR, [1.0, None, NAN, INF, 2.0]),

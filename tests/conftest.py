@@ -49,7 +49,9 @@ def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -
 def mixed_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     """A small realistic fleet with the awkward sites beside it."""
     sample = Path(os.environ["TEST_DATA_DIR"], "sf0.001")
-    tables = {name: pq.read_table(sample / f"{name}.parquet").to_pylist() + rows for name, rows in awkward_tables().items()}
+    tables = {
+        name: pq.read_table(sample / f"{name}.parquet").to_pylist() + rows for name, rows in awkward_tables().items()
+    }
     return write_tables(tmp_path_factory.mktemp("mixed"), tables)
 
 

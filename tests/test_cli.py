@@ -16,7 +16,9 @@ def test_options_become_settings():
     assert job.keywords["scaling_mode"] is None
 
 
-@pytest.mark.parametrize("options", [["--split-mode", "random"], ["--split-train-ratio", "0.5"], ["--window-stride", "0"]])
+@pytest.mark.parametrize(
+    "options", [["--split-mode", "random"], ["--split-train-ratio", "0.5"], ["--window-stride", "0"]]
+)
 def test_bad_settings_stop_before_spark_starts(options):
     with pytest.raises(SystemExit):
         cli.parse_command([*PREPARE, *options])

@@ -51,7 +51,9 @@ def test_fleet_training_equals_adam_on_explicit_samples(spark, mixed_dir, settin
 
 def test_without_validation_samples_the_last_epoch_is_kept(spark, awkward_dir):
     history = training.train_forecaster(spark, awkward_dir, training=TrainingSettings(2), window=WindowSettings(150, 2))
-    assert values(history, "epoch_no", "val_loss", "val_mase", "is_best") == [(1, None, None, False), (2, None, None, True)]
+    assert values(history, "epoch_no", "val_loss", "val_mase", "is_best") == [
+        (1, None, None, False), (2, None, None, True)
+    ]
 
 
 def test_without_training_samples_there_is_no_history(spark, empty_dir):
@@ -97,7 +99,9 @@ def test_history_search_averages_the_folds(spark, mixed_dir):
     losses = {}
     for fold in varying_folds(mixed_dir, FOLD_ROWS):
         if fold.has_both_kinds_of_sample:
-            losses.setdefault(fold.site_id, []).append([np.mean(plain_ridge_errors(fold, h) ** 2) for h in (24, 48, 72)])
+            losses.setdefault(fold.site_id, []).append(
+                [np.mean(plain_ridge_errors(fold, h) ** 2) for h in (24, 48, 72)]
+            )
     expected = []
     for site, by_fold in losses.items():
         means, spreads = np.mean(by_fold, axis=0), np.std(by_fold, axis=0)
@@ -109,7 +113,9 @@ def test_history_search_averages_the_folds(spark, mixed_dir):
 
 def test_results_do_not_depend_on_the_block_size(spark, awkward_dir):
     hours = feeds.aligned_hours(spark, awkward_dir)
-    models = stored.load_models(*(table.read(spark, awkward_dir) for table in (SAVED_MODELS, SAVED_SCALERS, MODEL_WEIGHTS)))
+    models = stored.load_models(
+        *(table.read(spark, awkward_dir) for table in (SAVED_MODELS, SAVED_SCALERS, MODEL_WEIGHTS))
+    )
 
     def results(block_rows):
         packed = linear.target_blocks(hours, block_rows=block_rows)
@@ -156,7 +162,9 @@ def test_weather_estimates_are_finite_and_ignore_validation_output(spark, awkwar
     def estimates(rows):
         return values(same_hour.estimate(rows, same_hour.fit(rows)), "site_id", "ts", "y_pred")
 
-    rows = same_hour.add_terms(features.add_solar_geometry(splits.split_hours(enrichment.located_hours(spark, awkward_dir))))
+    rows = same_hour.add_terms(
+        features.add_solar_geometry(splits.split_hours(enrichment.located_hours(spark, awkward_dir)))
+    )
     original = estimates(rows)
     assert np.isfinite([y_pred for _, _, y_pred in original]).all()
     assert estimates(rows.withColumn("kwp", F.expr("if(split = 'val', float(99), kwp)"))) == original

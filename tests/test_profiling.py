@@ -29,12 +29,16 @@ def test_histograms_put_edge_values_where_numpy_does(spark):
 def test_box_statistics(spark):
     counts = frame(spark, "key int, value double, n bigint", [(0, value, 1) for value in (1.0, 2.0, 3.0, 10.0)])
     box = distributions.box_statistics(counts, ["key"])
-    assert values(box, "q25", "q50", "q75", "whisker_low", "whisker_high", "n_outliers") == [(1.75, 2.5, 4.75, 1, 4.75, 1)]
+    assert values(box, "q25", "q50", "q75", "whisker_low", "whisker_high", "n_outliers") == [
+        (1.75, 2.5, 4.75, 1, 4.75, 1)
+    ]
 
 
 def test_features_that_do_not_vary_get_no_score(spark):
     rows = [(1, hour(i), -2.0 * i, 3, "aabb"[i], "a", i + 1.0) for i in range(4)]
-    hours = frame(spark, "site_id bigint, ts timestamp_ntz, falls double, flat int, two string, one string, kwp double", rows)
+    hours = frame(
+        spark, "site_id bigint, ts timestamp_ntz, falls double, flat int, two string, one string, kwp double", rows
+    )
     scores = correlation.score_features(hours, *summaries.feature_columns(hours.drop("kwp")))
     assert values(correlation.rank_features(scores), "place", "feature", "kind", "score") == [
         (1, "falls", "numeric", pytest.approx(-1)),
@@ -57,7 +61,9 @@ def test_estimated_quartiles_stay_within_their_bound(spark):
     draws = np.random.default_rng(5).lognormal(size=30_000)
     rows = [(i % 2, hour(3.99), value) for i, value in enumerate([*draws, float("nan"), None])]
     output = frame(spark, "site_id bigint, date_time timestamp_ntz, kwp double", rows).repartition(7)
-    found = values(estimates.hour_of_day_quartiles(output), "site_id", "hour_of_day", "n_values", *distributions.QUARTILES)
+    found = values(
+        estimates.hour_of_day_quartiles(output), "site_id", "hour_of_day", "n_values", *distributions.QUARTILES
+    )
     assert [row[:3] for row in found] == [(0, 3, 15_000), (1, 3, 15_000)]
     for site, _, _, *quartiles in found:
         for level, estimate in zip(distributions.QUARTILES.values(), quartiles):
@@ -66,7 +72,9 @@ def test_estimated_quartiles_stay_within_their_bound(spark):
 
 def test_estimated_daily_profile_counts_exactly(spark, mixed_dir):
     key = ("site_id", "hour_of_day", "n_values")
-    assert values(profile.daily_profile_approx(spark, mixed_dir), *key) == values(profile.daily_profile(spark, mixed_dir), *key)
+    assert values(profile.daily_profile_approx(spark, mixed_dir), *key) == values(
+        profile.daily_profile(spark, mixed_dir), *key
+    )
 
 
 def test_fleet_percentiles_stay_within_their_bound(spark, fleet_dir):

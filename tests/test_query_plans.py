@@ -61,7 +61,12 @@ def test_a_split_reads_only_the_columns_it_needs_and_parses_times_once(plan_of):
 
 @pytest.mark.parametrize(
     ("job", "n_tables"),
-    [(feeds.label_series, 1), (profile.daily_profile, 1), (feeds.feed_quality_report, 2), (temporal.informative_lags, 1)],
+    [
+        (feeds.label_series, 1),
+        (profile.daily_profile, 1),
+        (feeds.feed_quality_report, 2),
+        (temporal.informative_lags, 1),
+    ],
 )
 def test_a_job_that_uses_its_rows_twice_scans_them_once(plan_of, job, n_tables):
     assert plan_of(job).count("FileScan") == n_tables

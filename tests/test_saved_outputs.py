@@ -30,13 +30,17 @@ def test_preparation_saves_what_evaluation_needs_and_a_rerun_replaces_it(spark,
     assert all(names(tmp_path / table) == {"fold=0"} for table in ("folds", "scalers", "vocabulary", "targets"))
 
     hours, scalers, sizes = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("hours", "scalers", "sizes"))
-    attached = scaling.attach_saved(splits.split_hours(hours).where("split = 'val'"), scalers, MEASURES_AND_TARGET, FOLD_KEY)
+    attached = scaling.attach_saved(
+        splits.split_hours(hours).where("split = 'val'"), scalers, MEASURES_AND_TARGET, FOLD_KEY
+    )
     columns = ("site_id", "ts", *MEASURES_AND_TARGET)
     assert_same_table(
         scaling.scale(attached, MEASURES_AND_TARGET).select(*columns).toArrow(),
         load_fold(spark, f"{tmp_path}/folds", 0, "val").select(*columns).toArrow(),
     )
-    targets = read_csv(spark, f"{tmp_path}/targets", "site_id bigint, ts timestamp_ntz, kwp float, fold int, split string")
+    targets = read_csv(
+        spark, f"{tmp_path}/targets", "site_id bigint, ts timestamp_ntz, kwp float, fold int, split string"
+    )
     assert values(targets, *targets.columns) == values(prepared, *targets.columns)
     assert values(sizes.where("site_id = 1"), "split", "n_rows", "n_windows", "n_batches") == [
         ("train", 594, 499, 8),
@@ -50,7 +54,9 @@ def test_preprocessing_exports_both_tables_and_reports_coverage(spark, awkward_d
         n_hours = feeds.preprocess_hours(spark, awkward_dir, str(tmp_path)).count()
     assert f"'n_matched': {n_hours}," in caplog.text
     for export in ("weather", "output"):
-        assert spark.read.csv(f"{tmp_path}/{export}", header=True, multiLine=True, escape='"').select("ts").count() == n_hours
+        assert spark.read.csv(f"{tmp_path}/{export}", header=True, multiLine=True, escape='"').select(
+            "ts"
+        ).count() == n_hours
 
 
 def test_evaluation_says_why_a_fold_was_skipped(spark, awkward_dir, tmp_path):
@@ -86,10 +92,14 @@ def test_sheet_jobs_set_aside_what_they_cannot_load(spark, awkward_dir, tmp_path
     uploads.load_weather_sheets(spark, awkward_dir, f"{tmp_path}/wx")
     uploads.load_pv_sheets(spark, awkward_dir, f"{tmp_path}/pv")
     uploads.sheets_to_hours(spark, awkward_dir, f"{tmp_path}/hours")
-    assert values(spark.read.parquet(f"{tmp_path}/wx/malformed_lines"), "file_id", "line_no") == [(10, 16), (10, 18), (10, 19)]
+    assert values(spark.read.parquet(f"{tmp_path}/wx/malformed_lines"), "file_id", "line_no") == [
+        (10, 16), (10, 18), (10, 19)
+    ]
     assert values(spark.read.parquet(f"{tmp_path}/pv/rejected_files"), "file_id") == [16, 17]
     account = spark.read.parquet(f"{tmp_path}/hours/files").where("file_id IN (10, 13, 16)")
-    assert values(account, "file_id", "rejected", "n_lines", "n_dropped") == [(10, 0, 19, 4), (13, 0, 15, 15), (16, 1, 2, 2)]
+    assert values(account, "file_id", "rejected", "n_lines", "n_dropped") == [
+        (10, 0, 19, 4), (13, 0, 15, 15), (16, 1, 2, 2)
+    ]
 
 
 def test_parts_of_the_profile_can_be_switched_off(spark, awkward_dir, tmp_path):

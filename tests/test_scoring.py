@@ -12,7 +12,9 @@ INF = float("inf")
 
 
 def test_batch_figures_differ_from_pooled_ones_only_in_the_root(spark):
-    forecasts = frame(spark, FORECASTS.schema, [(i, 0, "m", 0, hour(i), [error]) for i, error in enumerate([0, 0, 3.0])])
+    forecasts = frame(
+        spark, FORECASTS.schema, [(i, 0, "m", 0, hour(i), [error]) for i, error in enumerate([0, 0, 3.0])]
+    )
     cells = scoring.match_actuals(forecasts, hourly(spark, [0.0] * 3))
     (found,) = values(scoring.batched_errors(cells, 2), "n_batches", "loss", "batch_rmse", "batch_mae", "pooled_rmse")
     assert found == pytest.approx((2, 3, 1, 1, 3**0.5))

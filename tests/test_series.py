@@ -18,7 +18,9 @@ def noisy_days(length):
 def test_correlations_of_a_ramp(spark):
     acf = series.autocorrelation(series.output_series(hourly(spark, [1.0, 2.0, None, 3.0, 4.0, 5.0], [0.1] * 9)))
     assert column(acf, "lag_rows", "acf") == pytest.approx([1, 0.4, -0.1, -0.4, -0.4])
-    assert column(series.partial_autocorrelation(acf), "lag_rows", "pacf") == pytest.approx([1, 0.4, -0.309524], abs=1e-6)
+    assert column(series.partial_autocorrelation(acf), "lag_rows", "pacf") == pytest.approx(
+        [1, 0.4, -0.309524], abs=1e-6
+    )
 
 
 def test_correlations_do_not_depend_on_the_blocks(spark):

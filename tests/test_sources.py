@@ -15,7 +15,26 @@ from tests.building import frame, hour, values
 from tests.comparison import assert_same_table
 
 # Text chosen to break a CSV reader, made up for the test.
-HARD_TEXTS = [None, "", " ", '"', '""', ",", "\n", "\r", "\r\n", "a\rb", "\\", '\\"', "#", "null", "﻿", "\x00", "a\x00b", "\t"]
+HARD_TEXTS = [
+    None,
+    "",
+    " ",
+    '"',
+    '""',
+    ",",
+    "\n",
+    "\r",
+    "\r\n",
+    "a\rb",
+    "\\",
+    '\\"',
+    "#",
+    "null",
+    "\ufeff",
+    "\x00",
+    "a\x00b",
+    "\t",
+]
 
 
 def test_an_absent_required_column_fails_and_an_optional_one_is_null(spark, awkward_dir, tmp_path):
@@ -40,7 +59,9 @@ def test_csv_loses_nothing(spark, tmp_path_factory, cells):
 
 def test_parts_stack_by_name_and_keep_their_order(spark):
     parts = [frame(spark, "a int, b int", [(1, 2), (1, 2)]), frame(spark, "c int, a int", [(3, 4)])]
-    assert values(files.stack_parts(parts), "part_no", "a", "b", "c") == [(0, 1, 2, None), (0, 1, 2, None), (1, 4, None, 3)]
+    assert values(files.stack_parts(parts), "part_no", "a", "b", "c") == [
+        (0, 1, 2, None), (0, 1, 2, None), (1, 4, None, 3)
+    ]
 
 
 def test_a_folder_of_sheets_loads_like_the_table(spark, awkward_dir, tmp_path):
