@@ -15,7 +15,8 @@ SELECT model_id, feature, min_value, max_value - min_value FROM saved_scalers
 WHERE scaling_mode = 'minmax' AND isfinite(min_value) AND isfinite(max_value)"""
 
 COMPLETE_MODELS = f"""
-SELECT model_id, site_id, split_mode, fold, centre, span FROM saved_models JOIN ({USABLE_SCALERS}) USING (model_id)
+SELECT model_id, site_id, split_mode, if(split_mode = 'train_val', 0, fold) AS fold, centre, span
+FROM saved_models JOIN ({USABLE_SCALERS}) USING (model_id)
 WHERE channel = 'kwp' AND model_id IN (SELECT model_id FROM model_weights)"""
 
 SCALED_CHANNELS = f"""
@@ -92,19 +93,19 @@ NEXT_DAY_FORECAST = f"""
 SELECT model_id, site_id, step, last_ts + to_hours(step) AS ts, y_pred FROM ({_predictions(LATEST_STARTS)})"""
 
 
-def _scores(split_mode: str, folded: str) -> str:
+def _scores(split_mode: str, folded: str, keys: str) -> str:
     return f"""
-    SELECT model_id, site_id, fold, count(*) AS n_cells,
+    SELECT {keys}, count(*) AS n_cells,
         avg((pred_scaled - (y_true - centre) / if(span = 0, 1e-8, span)) ** 2) AS mse_scaled,
         sqrt(mse_scaled) AS rmse_scaled, avg(abs(y_pred - y_true)) AS mae, avg((y_pred - y_true) ** 2) AS mse,
         sqrt(mse) AS rmse, {mase("mae", "naive_mae")} AS mase
     FROM ({SAVED_MODEL_PREDICTIONS}) JOIN ({COMPLETE_MODELS}) USING (model_id, site_id)
     JOIN ({naive_scale(folded)}) USING (site_id, fold)
-    WHERE split_mode = '{split_mode}' AND y_true IS NOT NULL GROUP BY model_id, site_id, fold, naive_mae"""
+    WHERE split_mode = '{split_mode}' AND y_true IS NOT NULL GROUP BY {keys}, naive_mae"""
 
 
-HOLDOUT_SCORES = f"SELECT * EXCLUDE (fold) FROM ({_scores('train_val', HOLDOUT_ROWS)})"
+HOLDOUT_SCORES = _scores("train_val", HOLDOUT_ROWS, "model_id, site_id")
 
 FOLD_SCORES = f"""
 SELECT site_id, coalesce(fold, -1) AS fold, count(*)::INT AS n_folds, {each("avg({0}) AS {0}", METRICS)}
-FROM ({_scores("cv", FOLD_ROWS)}) GROUP BY GROUPING SETS ((site_id, fold), (site_id))"""
+FROM ({_scores("cv", FOLD_ROWS, "site_id, fold")}) GROUP BY GROUPING SETS ((site_id, fold), (site_id))"""

@@ -199,8 +199,8 @@ def _forecasts() -> list[dict]:
 def _model_tables() -> dict[str, list[dict]]:
     draw = random.Random(13)
     places = [(BUSY, "train_val", 0), *((BUSY, "cv", fold) for fold in range(5)), (BUSY, "CV", 0), (BUSY, "", 0)]
-    places += [(STUCK, "train_val", 0), (STUCK, "cv", 1), (ANCIENT, "train_val", 0), (ANCIENT, "cv", 0)]
-    places += [(TINY, "train_val", 0), (404, "train_val", 0), (POLAR, "train_val", 0)]
+    places += [(STUCK, "train_val", 7), (STUCK, "cv", 1), (ANCIENT, "train_val", 0), (ANCIENT, "cv", 0)]
+    places += [(TINY, "train_val", 0), (404, "train_val", 0), (BUSY, "cv", 3), (POLAR, "train_val", 0)]
     models = [
         {"model_id": i, "site_id": site, "split_mode": mode, "fold": fold, "saved_at": START}
         | {"keep_best": (True, None, False)[i % 3]}
@@ -224,7 +224,9 @@ def _model_tables() -> dict[str, list[dict]]:
     terms = [(step, "kwp", 47 + step) for step in range(1, 24)] + [(step, "bias", 0) for step in range(1, 24, 2)]
     terms += [(1, "ghi", 0), (2, "humidity", 40), (3, "temp_k", 71), (4, "snow", 71), (5, "kwp", 72), (6, "kwp", -1)]
     terms += [(0, "kwp", 71), (25, "kwp", 71), (2, "bias", 99)]
-    weighted = [(model, *term, draw.uniform(-1, 1)) for model in [0, 1, 2, *range(4, 11), 12, 13, 99] for term in terms]
+    weighted = [
+        (model, *term, draw.uniform(-1, 1)) for model in [0, 1, 2, *range(4, 11), 12, 13, 14, 99] for term in terms
+    ]
     weighted += [(0, 7, "dni", 70, NAN), (0, 8, "dni", 70, INF), (11, 1, "snow", 1, 1.0)]
     losses = ([3, 1, 1, 2], [NAN, INF, None], [1, 2, 3], [-INF, 5, 4, NAN], [2])
     log = [
