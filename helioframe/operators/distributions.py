@@ -17,8 +17,6 @@ HISTOGRAM_BINS = 30
 WHISKER_REACH = 1.5
 FENCE_TOLERANCE = 1e-9
 
-_COPIES_PER_TASK = 100_000
-
 
 def timed_output(output: DataFrame) -> DataFrame:
     """The raw meter rows that have both a time and a finite value."""
@@ -27,17 +25,10 @@ def timed_output(output: DataFrame) -> DataFrame:
 
 
 def ordered_readings(output: DataFrame) -> DataFrame:
-    """Every usable raw meter row with `pos`, its rank in its site by time and then arrival.
-
-    Each day is sorted on its own. Copies of a row are ranked as one and dealt out again afterwards.
-    """
-    distinct = timed_output(output).groupBy("site_id", "date_time", "reading_id", TARGET).agg(F.count("*").alias("n"))
-    ranked = skew.running_total(distinct, SITE_KEY, ["date_time", "reading_id"], F.expr("date(date_time)"), weight="n")
-    runs = ranked.selectExpr("*", f"explode(sequence(before, before + n - 1, {_COPIES_PER_TASK})) AS run_start")
-    positions = f"sequence(run_start, least(run_start + {_COPIES_PER_TASK}, before + n) - 1)"
-    return runs.repartition("site_id", F.expr(f"run_start div {_COPIES_PER_TASK}")).selectExpr(
-        "site_id", f"explode({positions}) AS pos", "reading_id", "date_time", TARGET
-    )
+    """Every usable raw meter row with `pos`, its rank in its site by time and then arrival."""
+    readings = timed_output(output).select("site_id", "reading_id", "date_time", TARGET)
+    numbered = skew.number_rows(readings, SITE_KEY, ["date_time", "reading_id"])
+    return numbered.select("site_id", "pos", "reading_id", "date_time", TARGET)
 
 
 def _bin_search(first: int, last: int) -> str:
@@ -90,14 +81,16 @@ def histograms(
 def hour_of_day_quartiles(output: DataFrame) -> DataFrame:
     """Each site's typical day: exact quartiles of raw output for every hour of the day."""
     values = timed_output(output).selectExpr("site_id", "hour(date_time) AS hour_of_day", f"{TARGET} AS value")
-    counts = values.groupBy("site_id", "hour_of_day", "value").agg(F.count("*").alias("n"))
-    return skew.exact_quantiles(counts, ["site_id", "hour_of_day"], QUARTILES)
+    keys = ["site_id", "hour_of_day"]
+    counts = values.groupBy(*keys, "value").agg(F.count("*").alias("n"))
+    return skew.exact_quantiles(skew.sort_into_slices(counts, [*keys, "value"]), keys, QUARTILES)
 
 
 def output_counts_by_class(weather: DataFrame, output: DataFrame) -> DataFrame:
     """How often each output `value` coincides with each class, over all pairs of raw rows of one site and hour.
 
     Both feeds are counted before they meet and the counts are multiplied, so no pair of rows is ever formed.
+    Adaptive execution splits an hour that has very many distinct values.
     """
     classes = cleaning.stamp_weather(weather.where("weather_description IS NOT NULL"))
     values = cleaning.stamp_output(timed_output(output))
@@ -112,7 +105,7 @@ def output_counts_by_class(weather: DataFrame, output: DataFrame) -> DataFrame:
 
 def box_statistics(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Quartiles, whiskers and the number of outliers per group, from distinct values and their counts."""
-    counts = materialize(counts, "value-counts")
+    counts = skew.sort_into_slices(counts, [*keys, "value"])
     quartiles = materialize(skew.exact_quantiles(counts, keys, QUARTILES), "quartiles")
     reach = f"{WHISKER_REACH}D * (q75 - q25)"
     inside = f"value BETWEEN q25 - {reach} - {FENCE_TOLERANCE} AND q75 + {reach} + {FENCE_TOLERANCE}"

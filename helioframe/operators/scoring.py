@@ -11,50 +11,68 @@ from pyspark.sql import functions as F
 
 from helioframe.columns import HOUR_KEY, TARGET
 from helioframe.functions.metrics import error_aggregates, mase, squared_loss
-from helioframe.functions.numeric import is_finite
+from helioframe.functions.numeric import finite
 from helioframe.operators import encoding, naive, skew
 from helioframe.settings import BATCH_SIZE, SEASON_ROWS, require_positive
-from helioframe.sources.storage import materialize
 
 RUN_KEY = ("site_id", "model_name", "fold")
+DAY_KEY = ("site_id", "local_date")
 NO_CLASS = "(none)"
 
 Loss = Callable[[Column, Column], Column]
 
 
-def match_actuals(forecasts: DataFrame, output_hours: DataFrame) -> DataFrame:
-    """The cells of `forecasts`, each with `step`, `ts`, `y_pred`, `y_true` and `pred_error`."""
-    steps = (
-        forecasts.selectExpr("* EXCEPT (y_pred)", "posexplode(y_pred) AS (ahead, predicted)")
-        .where(is_finite("predicted"))
-        .selectExpr(
-            "* EXCEPT (ahead, predicted)",
-            "ahead + 1 AS step",
-            "first_hour + INTERVAL 1 HOUR * ahead AS ts",
-            "double(predicted) AS y_pred",
-        )
-    )
-    actuals = output_hours.where(f"{TARGET} IS NOT NULL").selectExpr(*HOUR_KEY, f"{TARGET} AS y_true")
-    # Spark's size estimates ignore explode, so without the hint it might broadcast the far larger steps.
-    return steps.join(actuals.hint("merge"), list(HOUR_KEY)).selectExpr("*", "y_pred - y_true AS pred_error")
+def measured_days(output_hours: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per site and `local_date`, whose list `measured` has each `hour_of_day` with `y_true` and `carry`."""
+    entry = ", ".join(["hour(ts) AS hour_of_day", f"{TARGET} AS y_true", *carry])
+    by_day = output_hours.repartition("site_id").groupBy("site_id", F.expr("date(ts) AS local_date"))
+    return by_day.agg(F.expr(f"collect_list(struct({entry})) AS measured"))
+
 
+def match_days(forecasts: DataFrame, days: DataFrame, lists: Sequence[str] = ("y_pred",)) -> DataFrame:
+    """The cells of `forecasts` on `measured_days`, each with `step`, `ts`, `y_pred`, `y_true` and `pred_error`.
 
-def cut_by_day(forecasts: DataFrame) -> DataFrame:
-    """Each forecast that starts on a full hour, cut at midnight: `local_date`, `first_hour_of_day` and `y_pred`."""
+    Forecasts are cut at midnight and joined day by day, so their values become rows only after the shuffle, and
+    adaptive execution splits a day with very many of them. A cell needs a finite value in each of `lists`.
+    """
     on_the_hour = "minute(first_hour) = 0 AND extract(SECOND FROM first_hour) = 0"
-    return (
+    pieces = (
         forecasts.where(f"{on_the_hour} AND size(y_pred) > 0")
         .selectExpr("*", "explode(sequence(0, int((hour(first_hour) + size(y_pred) - 1) div 24))) AS day")
-        .selectExpr("*", "greatest(24 * day - hour(first_hour), 0) AS skipped")
         .selectExpr(
-            *RUN_KEY,
+            "*",
             "date(first_hour) + day AS local_date",
-            "if(day = 0, hour(first_hour), 0) AS first_hour_of_day",
-            "slice(y_pred, skipped + 1, 24 - first_hour_of_day) AS y_pred",
+            "if(day = 0, hour(first_hour), 0) AS opening_hour",
+            "greatest(24 * day - hour(first_hour), 0) AS earlier_steps",
+        )
+        .withColumns({name: F.expr(f"slice({name}, earlier_steps + 1, 24 - opening_hour)") for name in lists})
+    )
+    return (
+        pieces.join(days.hint("merge"), list(DAY_KEY))
+        .selectExpr("* EXCEPT (measured)", "inline_outer(measured)")
+        .withColumns({name: finite(f"double(get({name}, hour_of_day - opening_hour))") for name in lists})
+        .dropna(subset=[*lists, "y_true"])
+        .selectExpr(
+            "* EXCEPT (day, opening_hour, earlier_steps, hour_of_day)",
+            "earlier_steps + hour_of_day - opening_hour + 1 AS step",
+            "first_hour + INTERVAL 1 HOUR * (step - 1) AS ts",
+            "y_pred - y_true AS pred_error",
         )
     )
 
 
+def match_actuals(forecasts: DataFrame, output_hours: DataFrame) -> DataFrame:
+    """The cells of `forecasts` against a table of hourly output."""
+    return match_days(forecasts, measured_days(output_hours))
+
+
+def match_with_weather(forecasts: DataFrame, output_hours: DataFrame, weather_hours: DataFrame) -> DataFrame:
+    """The cells of `forecasts` with the `weather_class` of their hour, `(none)` where it is unknown."""
+    classes = encoding.add_weather_class(weather_hours).select(*HOUR_KEY, "weather_class")
+    hours = output_hours.join(classes.hint("merge"), list(HOUR_KEY), "left").fillna({"weather_class": NO_CLASS})
+    return match_days(forecasts, measured_days(hours, carry=["weather_class"]))
+
+
 def pooled_errors(cells: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
     """Per group, any further `figures`, then `n_cells`, `bias`, `mae`, `mse` and `rmse` over all its cells."""
     return cells.groupBy(*keys).agg(
@@ -62,12 +80,6 @@ def pooled_errors(cells: DataFrame, keys: Sequence[str], *figures: Column) -> Da
     )
 
 
-def add_cell_weather(cells: DataFrame, weather_hours: DataFrame) -> DataFrame:
-    """Add the `weather_class` of each cell's hour, `(none)` where it is unknown."""
-    classes = encoding.add_weather_class(weather_hours).select(*HOUR_KEY, "weather_class")
-    return cells.join(classes.hint("merge"), list(HOUR_KEY), "left").fillna({"weather_class": NO_CLASS})
-
-
 def naive_error_before(forecasts: DataFrame, output_hours: DataFrame, season: int = SEASON_ROWS) -> DataFrame:
     """Per run, `naive_mae`: the naive forecast's mean error over the site's hours before the run's first.
 
@@ -87,8 +99,10 @@ def naive_error_before(forecasts: DataFrame, output_hours: DataFrame, season: in
 
 def run_errors(forecasts: DataFrame, output_hours: DataFrame, season: int = SEASON_ROWS) -> DataFrame:
     """Per run with a cell, its pooled errors, `naive_mae` and `mase`."""
-    errors = pooled_errors(match_actuals(forecasts, output_hours), RUN_KEY)
-    return errors.join(naive_error_before(forecasts, output_hours, season), list(RUN_KEY)).withColumn("mase", mase())
+    # With the day join's null check stated up front, both readers of the hours are alike and share one shuffle.
+    by_site = output_hours.where("date(ts) IS NOT NULL").repartition("site_id")
+    errors = pooled_errors(match_actuals(forecasts, by_site), RUN_KEY)
+    return errors.join(naive_error_before(forecasts, by_site, season), list(RUN_KEY)).withColumn("mase", mase())
 
 
 def summarize_folds(runs: DataFrame) -> DataFrame:
@@ -113,8 +127,8 @@ def batched_errors(cells: DataFrame, batch_size: int = BATCH_SIZE, loss: Loss =
         F.expr("sum(pred_error * pred_error) AS squared"),
         F.expr("sum(abs(pred_error)) AS absolute"),
     )
-    ranked = skew.running_total(materialize(per_forecast, "errors"), RUN_KEY, order, F.expr("date(first_hour)"))
-    batches = ranked.groupBy(*RUN_KEY, F.expr(f"before div {batch_size}")).agg(
+    ranked = skew.number_rows(per_forecast, RUN_KEY, order)
+    batches = ranked.groupBy(*RUN_KEY, F.expr(f"pos div {batch_size}")).agg(
         F.count("*").alias("weight"), *(F.sum(name).alias(name) for name in ("n_cells", "lost", "squared", "absolute"))
     )
     return batches.groupBy(*RUN_KEY).agg(
@@ -132,22 +146,20 @@ def latest_issues(forecasts: DataFrame) -> DataFrame:
     return forecasts.withColumn("issue", F.row_number().over(newest_first)).where("issue = 1").drop("issue")
 
 
-def head_to_head(cells: DataFrame) -> DataFrame:
-    """Per site and two models, the errors of each on the cells that both have. Expects cells of `latest_issues`.
+def head_to_head(forecasts: DataFrame, output_hours: DataFrame) -> DataFrame:
+    """Per site and two models, the errors of each on the cells that their `latest_issues` share.
 
-    A model then has one cell per hour and step, so only as many rows meet as the site has models.
+    Reissues are gone before forecasts are paired, so a site and first hour has just one row per model.
     """
-    entries = cells.groupBy(*HOUR_KEY, "step").agg(
-        F.expr("sort_array(collect_list(struct(model_name, pred_error))) AS entries")
-    )
+    latest = latest_issues(forecasts).select("site_id", "first_hour", "model_name", "y_pred")
+    rivals = latest.withColumnsRenamed({"model_name": "model_b", "y_pred": "rival_pred"})
+    pairs = latest.withColumnRenamed("model_name", "model_a").join(rivals, ["site_id", "first_hour"])
     return (
-        entries.selectExpr("site_id", "entries", "posexplode(entries) AS (i, a)")
-        .selectExpr("site_id", "a", "explode(slice(entries, i + 2, size(entries))) AS b")
-        .groupBy("site_id", F.expr("a.model_name AS model_a"), F.expr("b.model_name AS model_b"))
+        match_days(pairs.where("model_a < model_b"), measured_days(output_hours), ["y_pred", "rival_pred"])
+        .withColumn("rival_error", F.expr("rival_pred - y_true"))
+        .groupBy("site_id", "model_a", "model_b")
         .agg(
-            F.count("*").alias("n_cells"),
-            *error_aggregates("a.pred_error", "_a"),
-            *error_aggregates("b.pred_error", "_b"),
+            F.count("*").alias("n_cells"), *error_aggregates("pred_error", "_a"), *error_aggregates("rival_error", "_b")
         )
         .select("site_id", "model_a", "model_b", "n_cells", "mae_a", "mae_b", "rmse_a", "rmse_b")
     )

@@ -2,56 +2,64 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from helioframe.sources.storage import materialize
+
 ROWS_PER_TASK = 2_000_000
 MAX_SALTED_KEYS = 10_000
 # Salts are hashed to tasks, so each task needs several for the load to even out.
 SALTS_PER_TASK = 8
-SLICES_PER_DOUBLING = 64
 
 
-def running_total(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: Column, weight: str = "1"
-) -> DataFrame:
-    """Add `before`, the summed weight of the group's earlier rows, and `total`, that of the whole group.
+def sort_into_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort `rows` into numbered slices of about equal size, wherever their values happen to crowd.
 
-    `slice_by` must never fall as `order` rises, and neither it nor a key may be null. Each slice of a group
-    is sorted by its own task, and only the slice totals meet in one window.
+    Adds `slice`, and `turn`, which rises by 1 from row to row of a slice. Spark draws the bounds from a sample,
+    so the result is stored for all readers to see the same slices.
     """
-    slice_key = [*keys, "slice"]
-    # Stating the join's null checks up front keeps both readers of `rows` alike, so they share its shuffle.
-    sliced = rows.withColumn("slice", slice_by).where(" AND ".join(f"{name} IS NOT NULL" for name in slice_key))
-    across = Window.partitionBy(*keys).orderBy("slice")
-    earlier = (Window.unboundedPreceding, -1)
-    everything = (Window.unboundedPreceding, Window.unboundedFollowing)
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbered = ordered.selectExpr("*", "spark_partition_id() AS slice", "monotonically_increasing_id() AS turn")
+    return materialize(numbered, "slices")
+
+
+def _join_slice_offsets(sliced: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
+    """Add a group's `total` weight, its weight `in_earlier_slices`, and its `first_turn` in the row's slice."""
+    by_slice = f"PARTITION BY {', '.join(keys)} ORDER BY slice ROWS BETWEEN UNBOUNDED PRECEDING AND"
     offsets = (
-        sliced.groupBy(*slice_key)
-        .agg(F.expr(f"sum({weight}) AS in_slice"))
-        .select(
-            *slice_key,
-            F.sum("in_slice").over(across.rowsBetween(*earlier)).alias("in_earlier_slices"),
-            F.sum("in_slice").over(across.rowsBetween(*everything)).alias("total"),
+        sliced.groupBy(*keys, "slice")
+        .agg(F.expr(f"sum({weight}) AS in_slice"), F.min("turn").alias("first_turn"))
+        .selectExpr(
+            "* EXCEPT (in_slice)",
+            f"sum(in_slice) OVER ({by_slice} CURRENT ROW) - in_slice AS in_earlier_slices",
+            f"sum(in_slice) OVER ({by_slice} UNBOUNDED FOLLOWING) AS total",
         )
     )
-    within = F.expr(f"sum({weight})").over(Window.partitionBy(*slice_key).orderBy(*order).rowsBetween(*earlier))
-    return (
-        sliced.join(offsets, slice_key)
-        .withColumn("before", F.zeroifnull("in_earlier_slices") + F.zeroifnull(within))
-        .drop("slice", "in_earlier_slices")
-    )
+    return sliced.join(offsets, [*keys, "slice"])
 
 
-def exact_quantiles(counts: DataFrame, keys: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add `pos`, each row's rank from 0 within its group, like `row_number` but with no group in one task.
+
+    Rows that tie in `order` take consecutive numbers. They are told apart by the partition that they came
+    from, so that even a flood of copies is split. Keys must not be null.
+    """
+    sliced = sort_into_slices(rows.withColumn("origin", F.spark_partition_id()), [*keys, *order, "origin"])
+    numbered = _join_slice_offsets(sliced, keys, weight="1")
+    return numbered.selectExpr(*rows.columns, "in_earlier_slices + turn - first_turn AS pos")
+
+
+def exact_quantiles(sliced_counts: DataFrame, keys: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
     """Per group, its `n_values` and one linearly interpolated quantile for each named level.
 
-    `counts` has one row per group and distinct finite `value`, with its multiplicity `n`. Spark's
-    `percentile` would hold all of a group's distinct values in one task's memory; this ranks them in
-    slices of similar magnitude instead.
+    Takes one row per group and distinct finite `value` with its multiplicity `n`, sorted into slices by group
+    and value. Spark's `percentile` would hold all of a group's distinct values in one task's memory.
     """
-    magnitude = F.expr(f"if(value = 0, 0, bigint(signum(value) * (1075 + log2(abs(value))) * {SLICES_PER_DOUBLING}))")
-    ranked = running_total(counts, keys, ["value"], magnitude, weight="n")
+    so_far = f"sum(n) OVER (PARTITION BY {', '.join(keys)}, slice ORDER BY turn ROWS UNBOUNDED PRECEDING)"
+    ranked = _join_slice_offsets(sliced_counts, keys, "n").selectExpr(
+        "*", f"in_earlier_slices + {so_far} - n AS before"
+    )
 
     def quantile(name: str, level: float) -> Column:
         below = f"max(if(before <= floor({level}D * (total - 1)), value, NULL))"

@@ -61,14 +61,13 @@ def error_by_step(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def error_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Under which weather each outside model errs most, over the whole fleet."""
-    cells = scoring.add_cell_weather(_cells(spark, tables_dir), hourly_weather(spark, tables_dir))
+    cells = scoring.match_with_weather(*_inputs(spark, tables_dir), hourly_weather(spark, tables_dir))
     return scoring.pooled_errors(cells, ["model_name", "weather_class"]).drop("mse")
 
 
 def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outside models head to head at each site, on just the predictions that both made."""
-    forecasts, output = _inputs(spark, tables_dir)
-    return scoring.head_to_head(scoring.match_actuals(scoring.latest_issues(forecasts), output))
+    return scoring.head_to_head(*_inputs(spark, tables_dir))
 
 
 def naive_scale(spark: SparkSession, tables_dir: str, split: SplitSettings = CROSS_VALIDATION) -> DataFrame:

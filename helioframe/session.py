@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     # Jobs share their first stages, and a class that is generated again must also be compiled again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # Split a skewed join even where the step after it then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A megabyte of Parquet holds about 100,000 readings, which is worth a task.
     "spark.sql.files.openCostInBytes": "1m",
     # Windows keep a site's hours in a plain buffer up to about seven years, and spill only beyond.

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from helioframe.columns import HOUR_KEY, TARGET
-from helioframe.functions.numeric import finite
 from helioframe.operators import cleaning, scoring
+from helioframe.operators.scoring import DAY_KEY
 from helioframe.settings import HOURLY_WINDOWS
 from helioframe.sources.merged_table import MergedTable, by_period, by_site_bucket
 from helioframe.streaming.runner import StreamRunner
@@ -14,8 +14,6 @@ from helioframe.streaming.runner import StreamRunner
 HISTORY_SCHEMA = "site_id bigint, hours array<struct<ts: timestamp_ntz, reading_id: bigint, kwp: double>>"
 ERRORS_SCHEMA = "site_id bigint, model_name string, local_date date, n_cells bigint, mae double, rmse double"
 
-_DAY_KEY = ("site_id", "local_date")
-
 
 def _stamped(output: DataFrame) -> DataFrame:
     return cleaning.null_non_finite(cleaning.stamp_output(output).select(*HOUR_KEY, "reading_id", TARGET))
@@ -65,24 +63,19 @@ def start_daily_errors(
     The state is one row per site and day with the first reading of each of its hours. A batch scores
     again exactly the days that it touches, so a corrected hour can also take a row away.
     """
-    first_readings = (f"min_by({TARGET}, if(hour_of_day = {hour}, reading_id, NULL))" for hour in range(24))
+    first_readings = (
+        f"struct({hour} AS hour_of_day, min_by({TARGET}, if(hour = {hour}, reading_id, NULL)) AS y_true)"
+        for hour in range(24)
+    )
     days = (
         _stamped(output)
-        .selectExpr("*", "date(ts) AS local_date", "hour(ts) AS hour_of_day")
-        .groupBy(*_DAY_KEY)
+        .selectExpr("*", "date(ts) AS local_date", "hour(ts) AS hour")
+        .groupBy(*DAY_KEY)
         .agg(F.expr(f"array({', '.join(first_readings)}) AS measured"))
     )
 
-    predicted = scoring.cut_by_day(forecasts)
-
     def score_days(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        cells = (
-            predicted.join(changed.hint("merge"), list(_DAY_KEY))
-            .selectExpr("*", "posexplode(y_pred) AS (i, predicted)")
-            .withColumn("pred_error", finite("predicted") - F.expr("measured[first_hour_of_day + i]"))
-            .where("pred_error IS NOT NULL")
-        )
-        errors = scoring.pooled_errors(cells, [*_DAY_KEY, "model_name"])
-        return stored.join(changed, list(_DAY_KEY), "anti").unionByName(errors.select(stored.columns))
+        errors = scoring.pooled_errors(scoring.match_days(forecasts, changed), [*DAY_KEY, "model_name"])
+        return stored.join(changed, list(DAY_KEY), "anti").unionByName(errors.select(stored.columns))
 
     return runner.start_aggregation(days, lambda changed: table.merge(changed, score_days))

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from helioframe.plans import backtests, datasets, enrichment, feeds, profile, temporal
+from helioframe.plans import backtests, datasets, enrichment, evaluation, feeds, profile, temporal
 
 JVM_ONLY_JOBS = [
     feeds.aligned_hours,
@@ -60,16 +60,12 @@ def test_a_split_reads_only_the_columns_it_needs_and_parses_times_once(plan_of):
 
 
 @pytest.mark.parametrize(
-    ("job", "n_tables"),
-    [
-        (feeds.label_series, 1),
-        (profile.daily_profile, 1),
-        (feeds.feed_quality_report, 2),
-        (temporal.informative_lags, 1),
-    ],
+    "job", [
+        feeds.feed_quality_report, temporal.informative_lags, backtests.forecast_mase, evaluation.predict_saved_models
+    ]
 )
-def test_a_job_that_uses_its_rows_twice_scans_them_once(plan_of, job, n_tables):
-    assert plan_of(job).count("FileScan") == n_tables
+def test_a_job_that_uses_the_meter_rows_twice_scans_them_once(plan_of, job):
+    assert len(re.findall(r"FileScan parquet \[[^]]*date_time", plan_of(job))) == 1
 
 
 def test_the_widest_rows_still_get_compiled_code(large_scale, awkward_dir, capsys):
