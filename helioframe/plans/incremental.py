@@ -1,7 +1,7 @@
 """Backfills: each runs an incremental job over the stored feeds in several deliveries, and returns its table.
 
-With the same `out_dir`, a run that was stopped carries on where it was. For live feeds, start the same
-jobs from `helioframe.streaming` on your own streams.
+A run that was stopped can be started again with the same `out_dir`, and ends with the same table. For live
+feeds, start the same jobs from `helioframe.streaming` on your own streams.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from helioframe.sources.storage import job_folder, run_together
 from helioframe.sources.tables import FORECASTS, OUTPUT, WEATHER
 from helioframe.streaming import hours, output, weather
-from helioframe.streaming.backfill import Backfill
+from helioframe.streaming.backfill import DELIVERIES, Backfill
 from helioframe.streaming.runner import StreamRunner
 
 # A backfill delivery spans years and all sites, so finer partitions would only make more files.
@@ -27,8 +27,9 @@ def upsert_hours(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     """Keep a stored hourly table current by merging deliveries of new, late and repeated readings into it."""
     folder = job_folder(spark, "upsert-hours", out_dir)
     table = hours.open_table(spark, f"{folder}/hours", _PERIOD)
-    for delivery in zip(*(feed.deliveries() for feed in _both_feeds(spark, tables_dir, folder))):
-        hours.apply_delivery(table, *delivery)
+    feeds = _both_feeds(spark, tables_dir, folder)
+    for number in range(DELIVERIES):
+        hours.apply_delivery(table, *(feed.delivery(number) for feed in feeds))
     return table.read()
 
 

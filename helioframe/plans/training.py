@@ -119,8 +119,9 @@ def train_conv_forecaster(
     hours = materialize(located_hours(spark, tables_dir), "located-hours")
     classified = splits.split_hours(encoding.add_weather_class(hours), split)
     classes = save_table(conv.fleet_classes(classified), f"{folder}/classes")
-    encoded = materialize(conv.encode_blocks(_trainable_rows(hours, split), classes, window), "encoded-blocks")
-    return _save_fleet_model(encoded, conv.train(encoded, model, window, training), folder)
+    encoded = conv.encode_blocks(_trainable_rows(hours, split), classes, window)
+    dealt = materialize(conv.deal(encoded, hours.count(), split.n_folds), "encoded-blocks")
+    return _save_fleet_model(dealt, conv.train(dealt, model, window, training), folder)
 
 
 def score_conv_forecaster(

@@ -29,6 +29,10 @@ class Folder:
         """The last path segments of the entries that match a glob pattern."""
         return [match.getPath().getName() for match in self._files.globStatus(self._entry(pattern)) or []]
 
+    def changed_at(self, name: str) -> int:
+        """When an entry was last changed, in milliseconds since 1970."""
+        return self._files.getFileStatus(self._entry(name)).getModificationTime()
+
     def read(self, name: str) -> bytes:
         stream = self._files.open(self._entry(name))
         try:

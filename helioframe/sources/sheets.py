@@ -6,6 +6,7 @@ comma, without quoting. A data line is malformed if it has another cell count th
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from helioframe.columns import COORDINATES, MEASURES, SKY_MEASURES
 from helioframe.functions import clock
@@ -13,6 +14,11 @@ from helioframe.functions.numeric import finite, parse_decimal
 from helioframe.settings import UTC_OFFSET_HOURS
 from helioframe.sources.storage import materialize
 
+WEATHER_LINES_SCHEMA = """file_id bigint, line_no bigint, site_id bigint, dt_iso string, lat double, lon double,
+    temp_k double, dew_point double, pressure double, humidity double, wind_speed double, wind_deg double,
+    rain_1h double, clouds_all double, dhi double, dni double, ghi double, weather_description string"""
+OUTPUT_LINES_SCHEMA = "file_id bigint, line_no bigint, site_id bigint, date_time timestamp_ntz, kwp double"
+
 # Weather columns that sheets spell differently from the tables.
 SHEET_SPELLINGS = {"temp_k": "temp", "dhi": "Dhi", "dni": "Dni", "ghi": "Ghi"}
 OUTPUT_SHEET_WIDTH = 2
@@ -98,7 +104,7 @@ def weather_lines(files: DataFrame) -> DataFrame:
     typed = lines.selectExpr(*_LINE_KEY, *cells).withColumns(
         {name: parse_decimal(name) if name in numbers else F.expr(f"nullif({name}, '')") for name in columns}
     )
-    return typed.withColumns({name: finite(name) for name in numbers})
+    return typed.withColumns({name: finite(name) for name in numbers}).to(StructType.fromDDL(WEATHER_LINES_SCHEMA))
 
 
 def output_lines(files: DataFrame, offset_hours: int = UTC_OFFSET_HOURS) -> DataFrame:
@@ -107,7 +113,8 @@ def output_lines(files: DataFrame, offset_hours: int = UTC_OFFSET_HOURS) -> Data
     lines = _well_formed_lines(sheets).where(F.size("cells") == OUTPUT_SHEET_WIDTH)
     micros = clock.parse_micros("get(cells, 0)", offset_hours, naive_is_local=True)
     parsed = lines.withColumns({"micros": micros, "kwp": parse_decimal("trim(get(cells, 1))")})
-    return parsed.select(*_LINE_KEY, clock.from_micros("micros").alias("date_time"), finite("kwp").alias("kwp"))
+    typed = parsed.withColumns({"date_time": clock.from_micros("micros"), "kwp": finite("kwp")})
+    return typed.to(StructType.fromDDL(OUTPUT_LINES_SCHEMA))
 
 
 def _own_time_columns(files: DataFrame) -> DataFrame:

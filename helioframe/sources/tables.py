@@ -18,8 +18,12 @@ class Table:
     schema: str
     optional: tuple[str, ...] = ()
 
+    @property
+    def file_name(self) -> str:
+        return f"{self.name}.parquet"
+
     def path(self, tables_dir: str) -> str:
-        return f"{tables_dir}/{self.name}.parquet"
+        return f"{tables_dir}/{self.file_name}"
 
     def read(self, spark: SparkSession, tables_dir: str) -> DataFrame:
         """Read the table from a folder of tables."""

@@ -10,6 +10,18 @@ DELIVERIES = 3
 _FILES_PER_DELIVERY = 4
 
 
+def _copy_once(rows: DataFrame, table: Table, tables: Folder, inbox: Folder) -> str:
+    """Copy a feed into `inbox` as more files, unless an earlier run has copied it and it has not changed since."""
+    source = f"{table.path(tables.path)} {tables.changed_at(table.file_name)}".encode()
+    receipt, path = f"{table.name}.copied", table.path(inbox.path)
+    if not inbox.names(receipt):
+        parquet_writer(rows.repartition(DELIVERIES * _FILES_PER_DELIVERY, "reading_id")).save(path, mode="overwrite")
+        inbox.publish(receipt, source)
+    elif inbox.read(receipt) != source:
+        raise ValueError(f"{inbox.path} holds a backfill of other {table.name}; use a new folder")
+    return path
+
+
 class Backfill:
     """A feed's rows, unchanged, grouped by file into at least `DELIVERIES` deliveries.
 
@@ -23,12 +35,7 @@ class Backfill:
         rows = table.read_path(spark, self._path)
         self._files = rows.inputFiles()
         if len(self._files) < DELIVERIES:
-            inbox, receipt = Folder(spark, f"{folder}/deliveries"), f"{table.name}.copied"
-            self._path = table.path(inbox.path)
-            if not inbox.names(receipt):
-                dealt = rows.repartition(DELIVERIES * _FILES_PER_DELIVERY, "reading_id")
-                parquet_writer(dealt).save(self._path, mode="overwrite")
-                inbox.publish(receipt, table.path(tables_dir).encode())
+            self._path = _copy_once(rows, table, Folder(spark, tables_dir), Folder(spark, f"{folder}/deliveries"))
             self._files = spark.read.schema(self._schema).parquet(self._path).inputFiles()
 
     def stream(self) -> DataFrame:
@@ -36,7 +43,7 @@ class Backfill:
         per_batch = max(len(self._files) // DELIVERIES, 1)
         return self._spark.readStream.schema(self._schema).option("maxFilesPerTrigger", per_batch).parquet(self._path)
 
-    def deliveries(self) -> list[DataFrame]:
-        """The rows as one DataFrame per delivery; each reads only its own files."""
+    def delivery(self, number: int) -> DataFrame:
+        """One of the `DELIVERIES`, from 0. It reads only its own files."""
         reader = self._spark.read.schema(self._schema).option("basePath", self._path)
-        return [reader.parquet(*sorted(self._files)[first::DELIVERIES]) for first in range(DELIVERIES)]
+        return reader.parquet(*sorted(self._files)[number::DELIVERIES])
