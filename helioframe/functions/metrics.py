@@ -1,8 +1,13 @@
 """Forecast error measures and losses."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The loss of one predicted value, given it and the actual one.
+Loss = Callable[[Column, Column], Column]
+
 
 def error_aggregates(error: str, suffix: str = "") -> list[Column]:
     """The aggregates `mae`, `mse` and `rmse` of an error column; null errors are skipped."""

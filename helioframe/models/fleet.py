@@ -7,50 +7,17 @@ however many samples there are.
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from helioframe.models import linear
-from helioframe.models.optimizer import Adam, kept_epoch
+from helioframe.models.history import Epoch, FoldRun, scaled_error
+from helioframe.models.optimizer import Adam
 from helioframe.operators import blocks
 from helioframe.operators.blocks import Record
 from helioframe.settings import DEFAULT_TRAINING, HOURLY_WINDOWS, TrainingSettings, WindowSettings
 
-HISTORY_SCHEMA = """fold int, epoch_no int, n_train bigint, n_val bigint,
-    train_loss double, val_loss double, val_rmse double, val_mase double, is_best boolean"""
-
-
-@dataclass
-class Epoch:
-    """A fold's weights after an epoch. Validation figures are None if they were not measured."""
-
-    weights: np.ndarray
-    train_loss: float
-    val_loss: float | None = None
-    val_mase: float | None = None
-
-
-@dataclass
-class FoldRun:
-    """The training run of one fold's model."""
-
-    fold: int
-    n_train: int
-    n_val: int
-    epochs: list[Epoch]
-    keep_best: bool = True
-
-    @property
-    def best_epoch_no(self) -> int:
-        return kept_epoch([epoch.val_loss for epoch in self.epochs], self.keep_best)
-
-
-def scaled_error(mae: float, naive_mae: float) -> float:
-    """Mean absolute scaled error; infinite where the naive forecast makes no error."""
-    return mae / naive_mae if naive_mae else float("inf")
-
 
 def _gram_matrices(packed: DataFrame, window: WindowSettings) -> dict[int, np.ndarray]:
     """Per fold, the Gram matrices of its training samples and of its validation samples."""
@@ -117,32 +84,3 @@ def measure_mase(packed: DataFrame, runs: Sequence[FoldRun], window: WindowSetti
     for run in validated:
         for epoch, total in zip(run.epochs, totals[run.fold].tolist()):
             epoch.val_mase = scaled_error(total / (run.n_val * window.horizon), naive_mae[run.fold])
-
-
-def history_table(spark: SparkSession, runs: Sequence[FoldRun]) -> DataFrame:
-    """One row per fold and epoch with its losses; `is_best` marks the epoch whose weights are kept."""
-    rows = [
-        {
-            "fold": run.fold,
-            "epoch_no": epoch_no,
-            "n_train": run.n_train,
-            "n_val": run.n_val,
-            "train_loss": epoch.train_loss,
-            "val_loss": epoch.val_loss,
-            "val_rmse": None if epoch.val_loss is None else epoch.val_loss**0.5,
-            "val_mase": epoch.val_mase,
-            "is_best": epoch_no == run.best_epoch_no,
-        }
-        for run in runs
-        for epoch_no, epoch in enumerate(run.epochs, 1)
-    ]
-    return blocks.from_records(spark, rows, HISTORY_SCHEMA)
-
-
-def weights_table(spark: SparkSession, runs: Sequence[FoldRun]) -> DataFrame:
-    """One row per fold with its kept epoch and that epoch's flattened `weights`."""
-    rows = [
-        {"fold": run.fold, "epoch_no": run.best_epoch_no, "weights": run.epochs[run.best_epoch_no - 1].weights.ravel()}
-        for run in runs
-    ]
-    return blocks.from_records(spark, rows, "fold int, epoch_no int, weights array<double>")

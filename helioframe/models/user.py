@@ -13,11 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from helioframe.columns import FOLD_KEY, TARGET
-from helioframe.functions.metrics import error_aggregates, squared_loss
+from helioframe.functions.metrics import Loss, error_aggregates, squared_loss
 from helioframe.models.per_site import same_hour_weights
 from helioframe.operators import blocks, model_input, windows
 from helioframe.operators.blocks import Record
-from helioframe.operators.scoring import Loss
 from helioframe.settings import BATCH_SIZE, HOURLY_WINDOWS, WindowSettings, require_positive
 
 Predict = Callable[[np.ndarray], np.ndarray]

@@ -4,13 +4,13 @@ A cell is one finite predicted value whose hour has a measured output. Overlappi
 forecasts each keep their cells. A run is the forecasts of one site, model and fold.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from helioframe.columns import HOUR_KEY, TARGET
-from helioframe.functions.metrics import error_aggregates, mase, squared_loss
+from helioframe.functions.metrics import Loss, error_aggregates, mase, squared_loss
 from helioframe.functions.numeric import finite
 from helioframe.operators import encoding, naive, skew
 from helioframe.settings import BATCH_SIZE, SEASON_ROWS, require_positive
@@ -19,8 +19,6 @@ RUN_KEY = ("site_id", "model_name", "fold")
 DAY_KEY = ("site_id", "local_date")
 NO_CLASS = "(none)"
 
-Loss = Callable[[Column, Column], Column]
-
 
 def measured_days(output_hours: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per site and `local_date`, whose list `measured` has each `hour_of_day` with `y_true` and `carry`."""

@@ -1,5 +1,6 @@
 """Exploring the raw feeds. Every chart of an exploratory report is a table here, and nothing is imputed."""
 
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,15 +14,36 @@ from helioframe.sources.tables import OUTPUT, WEATHER, read_feeds
 _WEATHER_DATA = ("dt_iso", *COORDINATES, *MEASURES, "weather_description")
 _OUTPUT_DATA = ("date_time", TARGET)
 
-# The report's headline figures: by saved table, its section, the item's name, its metrics and the rows to take.
-_HEADLINES = {
-    "missing": ("missing", "concat(feed, '.', column_name)", ["n_missing"], "true"),
-    "statistics": ("stats", "measure", ["mean_value", "std_value"], "true"),
-    "correlations": ("correlation", "var_a", ["r"], f"var_b = '{TARGET}' AND var_a != var_b"),
-    "classes": ("classes", "weather_description", ["pct"], "true"),
-    "boxes": ("box", "weather_description", ["q50"], "true"),
-    "daily": ("daily", "lpad(string(hour_of_day), 2, '0')", ["q50"], "true"),
-}
+
+@dataclass(frozen=True)
+class _Section:
+    """A section of the report: the `metrics` of the `wanted` rows of a saved `table`, each named by `item`."""
+
+    name: str
+    table: str
+    item: str
+    metrics: tuple[str, ...]
+    wanted: str = "true"
+
+    def figures(self, rows: DataFrame) -> DataFrame:
+        named = rows.where(self.wanted).selectExpr(
+            "site_id", f"'{self.name}' AS section", f"{self.item} AS item", *(
+                f"double({m}) AS {m}" for m in self.metrics
+            )
+        )
+        return named.unpivot(["site_id", "section", "item"], list(self.metrics), "metric", "amount")
+
+
+_SECTIONS = (
+    _Section("missing", table="missing", item="concat(feed, '.', column_name)", metrics=("n_missing",)),
+    _Section("stats", table="statistics", item="measure", metrics=("mean_value", "std_value")),
+    _Section(
+        "correlation", table="correlations", item="var_a", metrics=("r",), wanted="var_b = 'kwp' AND var_a != 'kwp'"
+    ),
+    _Section("classes", table="classes", item="weather_description", metrics=("pct",)),
+    _Section("box", table="boxes", item="weather_description", metrics=("q50",)),
+    _Section("daily", table="daily", item="lpad(string(hour_of_day), 2, '0')", metrics=("q50",)),
+)
 
 
 def _preview(weather: DataFrame, output: DataFrame) -> DataFrame:
@@ -121,12 +143,6 @@ def coverage_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return estimates.monthly_coverage(*read_feeds(spark, tables_dir))
 
 
-def _headline(table: DataFrame, section: str, item: str, metrics: list[str], wanted: str) -> DataFrame:
-    figures = ", ".join(f"'{metric}', double({metric})" for metric in metrics)
-    stacked = f"stack({len(metrics)}, {figures}) AS (metric, amount)"
-    return table.where(wanted).selectExpr("site_id", f"'{section}' AS section", f"{item} AS item", stacked)
-
-
 def profile_feeds(
     weather: DataFrame, output: DataFrame, folder: str, with_distributions: bool = True, with_daily: bool = True
 ) -> DataFrame:
@@ -155,7 +171,7 @@ def profile_feeds(
         "statistics": lambda: _save_statistics(weather, folder),
     }
     saved = dict(zip(steps, run_together(weather.sparkSession, *steps.values())))
-    sections = (_headline(saved[name], *headline) for name, headline in _HEADLINES.items() if name in saved)
+    sections = (section.figures(saved[section.table]) for section in _SECTIONS if section.table in saved)
     return reduce(DataFrame.unionByName, sections).where("amount IS NOT NULL")
 
 

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from helioframe.columns import FOLD_KEY, HOUR_KEY, TARGET
-from helioframe.functions.metrics import huber_loss
+from helioframe.functions.metrics import Loss, huber_loss
 from helioframe.models import conv, fleet, linear, per_site, same_hour, user
 from helioframe.models.conv_network import ConvSettings
+from helioframe.models.history import FoldRun, history_table, weights_table
 from helioframe.operators import encoding, features, model_input, naive, splits
-from helioframe.operators.scoring import Loss
 from helioframe.plans.enrichment import located_hours
 from helioframe.plans.feeds import aligned_hours
 from helioframe.settings import (
@@ -35,10 +35,10 @@ def _trainable_rows(located: DataFrame, split: SplitSettings) -> DataFrame:
     return model_input.scale_folds(linear.trainable(model_input.enrich_folds(naive.add_naive_error(located), split)))
 
 
-def _save_fleet_model(packed: DataFrame, runs: Sequence[fleet.FoldRun], folder: str) -> DataFrame:
+def _save_fleet_model(packed: DataFrame, runs: Sequence[FoldRun], folder: str) -> DataFrame:
     """Save `history`, and with a folder per fold the kept `weights` and each site's target `scalers`."""
     spark = packed.sparkSession
-    history, weights = fleet.history_table(spark, runs), fleet.weights_table(spark, runs)
+    history, weights = history_table(spark, runs), weights_table(spark, runs)
     scalers = packed.select(*FOLD_KEY, "kwp_centre", "kwp_span").distinct()
     stored_history, _, _ = run_together(
         spark,

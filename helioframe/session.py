@@ -2,6 +2,7 @@
 
 import io
 import threading
+import uuid
 import weakref
 import zipfile
 from pathlib import Path
@@ -30,7 +31,6 @@ RECOMMENDED_SETTINGS = {
 }
 
 _PACKAGE = Path(__file__).parent
-_ARCHIVE = "helioframe-tasks.zip"
 _SHIPPED: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 _SHIPPING = threading.Lock()
 
@@ -52,5 +52,6 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for source in _PACKAGE.rglob("*.py"):
                 archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-        spark.sparkContext.addPyFile(scratch_folder(spark, "package").publish(_ARCHIVE, content.getvalue()))
+        uri = scratch_folder(spark, "package").publish(f"helioframe-{uuid.uuid4().hex}.zip", content.getvalue())
+        spark.sparkContext.addPyFile(uri)
         _SHIPPED.add(spark.sparkContext)
