@@ -67,8 +67,9 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: object, defaul
     elif default is inspect.Parameter.empty:
         parser.add_argument(flag, dest=name, required=True)
     elif kind in _SIMPLE_TYPES:
-        accepted = {"type": _SIMPLE_TYPES[kind], "choices": _CHOICES.get(name)}
-        parser.add_argument(flag, dest=name, default=default, help=f"default: {default}", **accepted)
+        parse = _SIMPLE_TYPES[kind]
+        shown = {"choices": _CHOICES[name]} if name in _CHOICES else {"metavar": parse.__name__.upper()}
+        parser.add_argument(flag, dest=name, type=parse, default=default, help=f"default: {default}", **shown)
 
 
 def _parser() -> argparse.ArgumentParser:

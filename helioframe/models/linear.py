@@ -22,12 +22,12 @@ FIT_SCHEMA = "site_id bigint, fold int, kwp_centre double, kwp_span double, weig
 
 def trainable(folded: DataFrame) -> DataFrame:
     """Keep the folds whose training output varies, and add their `naive_mae` and `naive_pairs`."""
-    same_fold, training_output = "OVER (PARTITION BY site_id, fold)", f"if(pos < train_end, {TARGET}, NULL)"
+    training_output = f"if(pos < train_end, {TARGET}, NULL)"
     return folded.selectExpr(
         "*",
-        f"min({training_output}) {same_fold} < max({training_output}) {same_fold} AS varies",
-        f"coalesce(avg({naive.TRAINING_ERROR}) {same_fold}, 0D) AS naive_mae",
-        f"count({naive.TRAINING_ERROR}) {same_fold} AS naive_pairs",
+        f"min({training_output}) {splits.SAME_FOLD} < max({training_output}) {splits.SAME_FOLD} AS varies",
+        f"coalesce(avg({naive.TRAINING_ERROR}) {splits.SAME_FOLD}, 0D) AS naive_mae",
+        f"count({naive.TRAINING_ERROR}) {splits.SAME_FOLD} AS naive_pairs",
     ).where("varies")
 
 

@@ -3,6 +3,7 @@
 Sites and folds train side by side, each in the task that its blocks stream through.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -101,7 +102,7 @@ def same_hour_weights(window: WindowSettings, season: int = SEASON_ROWS) -> np.n
 
 
 class _SampleSet:
-    """The complete samples of one split, kept as the series and their starts and cut out a batch at a time."""
+    """The complete samples of one split, kept as the series and their starts and cut out as they are needed."""
 
     def __init__(self, split_blocks: Sequence[Record], window: WindowSettings) -> None:
         self._window = window
@@ -112,8 +113,10 @@ class _SampleSet:
         self.n_cells = len(self.starts) * window.horizon
 
     def batches(self, starts: np.ndarray, size: int) -> Iterator[np.ndarray]:
-        for first in range(0, len(starts), size):
-            yield linear.cut_samples(self._series, starts[first : first + size], self._window)
+        at_once = size * math.ceil(blocks.BLOCK_ROWS / size)
+        for first in range(0, len(starts), at_once):
+            samples = linear.cut_samples(self._series, starts[first : first + at_once], self._window)
+            yield from (samples[row : row + size] for row in range(0, len(samples), size))
 
 
 def _train_site(site_blocks: list[Record], window: WindowSettings, training: TrainingSettings) -> Iterator[Record]:

@@ -12,18 +12,13 @@ from pyspark.sql import functions as F
 
 from helioframe.columns import FOLD_KEY, TARGET
 from helioframe.functions.numeric import vector
+from helioframe.operators.splits import SAME_FOLD
 from helioframe.operators.summaries import summarize_columns
 from helioframe.settings import require_scaling_mode
 
 # Added to a standard deviation, and used in place of a zero range, so that a constant column scales to 0.
 EPSILON = 1e-8
 
-# By mode: the two aggregates that are fitted, of which the first is the centre, and the span that follows.
-_FITTED_FIGURES = {
-    "standard": ("avg", "stddev_pop", f"{{0}}_stddev_pop + {EPSILON}"),
-    "minmax": ("min", "max", "{0}_max - {0}_min"),
-}
-
 IS_USABLE_SCALER = """CASE scaling_mode
     WHEN 'standard' THEN abs(mean_value) < double('inf') AND abs(std_value) < double('inf')
     WHEN 'minmax' THEN abs(min_value) < double('inf') AND abs(max_value) < double('inf') END"""
@@ -46,29 +41,25 @@ def training_statistics(folded: DataFrame, columns: Sequence[str], keys: Sequenc
     return summarize_columns(folded.where("split = 'train'"), keys, columns, "feature", statistics)
 
 
-def attach_fitted(
-    folded: DataFrame, columns: Sequence[str], mode: str | None = "standard", keys: Sequence[str] = FOLD_KEY
-) -> DataFrame:
+def attach_fitted(folded: DataFrame, columns: Sequence[str], mode: str | None = "standard") -> DataFrame:
     """Fit a scaler for each of `columns` and attach it in the same pass. Mode None attaches the identity.
 
     Folded rows are already partitioned by site, so this needs neither a second scan nor a join.
     """
     require_scaling_mode(mode)
-    if mode is None:
-        return folded.selectExpr("*", *(part for name in columns for part in _attached(name, "0D", "1D")))
-    first, second, span = _FITTED_FIGURES[mode]
-    figures = folded.selectExpr(
-        "*", *(f"if(pos < train_end, double({name}), NULL) AS {name}_in_training" for name in columns)
-    ).selectExpr(
-        "*",
-        *(
-            f"{figure}({name}_in_training) OVER (PARTITION BY {', '.join(keys)}) AS {name}_{figure}"
-            for name in columns
-            for figure in (first, second)
-        ),
-    )
-    attached = (part for name in columns for part in _attached(name, f"{name}_{first}", span.format(name)))
-    return figures.selectExpr(*(f"`{name}`" for name in folded.columns), *attached)
+    training_values, figures, attached = [], [], []
+    for name in columns:
+        if mode == "standard":
+            aggregates, centre, span = ("avg", "stddev_pop"), f"{name}_avg", f"{name}_stddev_pop + {EPSILON}"
+        elif mode == "minmax":
+            aggregates, centre, span = ("min", "max"), f"{name}_min", f"{name}_max - {name}_min"
+        else:
+            aggregates, centre, span = (), "0D", "1D"
+        training_values.append(f"if(pos < train_end, double({name}), NULL) AS {name}_in_training")
+        figures += [f"{figure}({name}_in_training) {SAME_FOLD} AS {name}_{figure}" for figure in aggregates]
+        attached += _attached(name, centre, span)
+    fitted = folded.selectExpr("*", *training_values).selectExpr("*", *figures)
+    return fitted.selectExpr(*(f"`{name}`" for name in folded.columns), *attached)
 
 
 def first_row_scalers(columns: Sequence[str]) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from helioframe.settings import HOLDOUT, HOURLY_WINDOWS, SplitSettings
 
 IN_TIME_ORDER = "PARTITION BY site_id ORDER BY ts"
+SAME_FOLD = "OVER (PARTITION BY site_id, fold)"
 _WHOLE_SERIES = f"{IN_TIME_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
@@ -15,6 +16,9 @@ def number_hours(hours: DataFrame, series_figures: Mapping[str, str] | None = No
     """Add `pos`, the time rank of each hourly row from 0, and `n_hours`, the length of its site's series.
 
     `series_figures` names further aggregates of the whole series to add in the same pass.
+
+    This takes one row per site and hour, so the calendar bounds each window: 8,784 rows a year, however many
+    readings the site sent. Raw rows have no such bound and are numbered by `skew.number_rows`.
     """
     figures = {"n_hours": "count(1)", **(series_figures or {})}
     return hours.selectExpr(
@@ -72,6 +76,6 @@ def validation_context(folded: DataFrame, history: int = HOURLY_WINDOWS.history)
         "is_context": F.expr("pos < train_end"),
         "split": F.lit("val"),
         "split_start": F.expr(f"greatest(train_end - {history}, 0L)"),
-        "split_end": F.expr("max(split_end) OVER (PARTITION BY site_id, fold)"),
+        "split_end": F.expr(f"max(split_end) {SAME_FOLD}"),
     }
     return folded.where(f"pos >= train_end - {history}").withColumns(extended)

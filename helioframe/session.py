@@ -12,12 +12,8 @@ from pyspark.sql import SparkSession
 
 from helioframe.sources.storage import scratch_folder
 
-_JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
-
 # No result depends on these. They suit jobs that run many stages of wide generated code.
 RECOMMENDED_SETTINGS = {
-    "spark.driver.defaultJavaOptions": _JVM_OPTIONS,
-    "spark.executor.defaultJavaOptions": _JVM_OPTIONS,
     # Jobs share their first stages, and a class that is generated again must also be compiled again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

@@ -1,8 +1,8 @@
 """A Parquet table that takes merges safely.
 
 A merge rewrites only the partitions that it touches, into a new version folder, and then publishes a
-small index that says where every partition now lies. Readers follow the newest index, so a
-merge that stops half way is never seen. One job at a time may write to a table.
+small index that says where every partition now lies. Readers follow the newest index, so a merge that
+stops half way is never seen. One job at a time may write to a table.
 """
 
 import json
@@ -45,6 +45,7 @@ class MergedTable:
         self._folder = Folder(spark, path)
         self._schema = schema
         self._partitioning = partitioning
+        self._last_seen: dict[str, int] = {}
 
     def read(self) -> DataFrame:
         """The table as of the last finished merge."""
@@ -69,7 +70,7 @@ class MergedTable:
         if not touched:
             return
         index = self._current_index()
-        version = max(self._numbers("version=*"), default=0) + 1
+        version = self._newest("version") + 1
         stored = changes.sparkSession.read.schema(self._schema).parquet(*self._folders(index, touched))
         rows = combine(stored, changes).select("*", part).hint("rebalance", "part")
         parquet_writer(rows).save(f"{self._folder.path}/version={version}", partitionBy="part")
@@ -78,7 +79,7 @@ class MergedTable:
         for number in self._numbers(f"version={version}/part=*"):
             index.setdefault(number, []).append(version)
         published = {"partitioning": self._partitioning, "versions": index}
-        self._folder.publish(f"index={version}", json.dumps(published).encode())
+        self._folder.publish(f"index={self._newest('index') + 1}", json.dumps(published).encode())
 
     def _folders(self, index: Index, parts: Collection[int]) -> list[str]:
         path = self._folder.path
@@ -87,11 +88,19 @@ class MergedTable:
     def _numbers(self, pattern: str) -> list[int]:
         return [int(name.partition("=")[2]) for name in self._folder.names(pattern)]
 
+    def _newest(self, kind: str) -> int:
+        """The highest number among the entries `<kind>=1`, `<kind>=2` and so on. They are listed only once."""
+        if kind not in self._last_seen:
+            self._last_seen[kind] = max(self._numbers(f"{kind}=*"), default=0)
+        while self._numbers(f"{kind}={self._last_seen[kind] + 1}"):
+            self._last_seen[kind] += 1
+        return self._last_seen[kind]
+
     def _current_index(self) -> Index:
-        published = self._numbers("index=*")
-        if not published:
+        newest = self._newest("index")
+        if not newest:
             return {}
-        index = json.loads(self._folder.read(f"index={max(published)}"))
+        index = json.loads(self._folder.read(f"index={newest}"))
         if index["partitioning"] != self._partitioning:
             raise ValueError(f"{self._folder.path} is partitioned by {index['partitioning']}, not {self._partitioning}")
         return {int(part): versions for part, versions in index["versions"].items()}

@@ -75,7 +75,9 @@ def start_daily_errors(
     )
 
     def score_days(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        errors = scoring.pooled_errors(scoring.match_days(forecasts, changed), [*DAY_KEY, "model_name"])
+        first, last = changed.selectExpr("min(unix_date(local_date))", "max(unix_date(local_date))").first()
+        in_reach = forecasts.where(f"unix_date(date(first_hour)) BETWEEN {first} - ceil(size(y_pred) / 24) AND {last}")
+        errors = scoring.pooled_errors(scoring.match_days(in_reach, changed), [*DAY_KEY, "model_name"])
         return stored.join(changed, list(DAY_KEY), "anti").unionByName(errors.select(stored.columns))
 
     return runner.start_aggregation(days, lambda changed: table.merge(changed, score_days))

@@ -11,7 +11,7 @@ from tests.awkward_tables import awkward_tables
 from tests.building import write_tables
 
 # Tests run many tiny jobs, for which the optimising compiler of the JVM never pays off.
-_QUICK_START = "-XX:TieredStopAtLevel=1 -Xms2g"
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseTransparentHugePages"
 
 
 @pytest.fixture(scope="session")

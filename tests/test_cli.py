@@ -6,7 +6,7 @@ from helioframe import cli
 from helioframe.plans import preparation
 from helioframe.settings import SplitSettings
 
-PREPARE = ["prepare", "--weather-path", "w", "--output-path", "o"]
+PREPARE = ["prepare", "--weather-path", "w", "--pv-path", "o"]
 
 
 def test_options_become_settings():
