@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from helioframe.settings import HOLDOUT, HOURLY_WINDOWS, SplitSettings
 
+SPLIT_BOUNDS = ("train_end", "split_start", "split_end")
 IN_TIME_ORDER = "PARTITION BY site_id ORDER BY ts"
 SAME_FOLD = "OVER (PARTITION BY site_id, fold)"
 _WHOLE_SERIES = f"{IN_TIME_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"

@@ -6,6 +6,7 @@ from helioframe.plans.enrichment_sql import with_physical_features
 from helioframe.plans.feeds_sql import PROCESSED_HOURS, WEATHER_CLASS
 from helioframe.plans.fragments_sql import each
 from helioframe.plans.profile_sql import long_form
+from helioframe.plans.uploads_sql import OUTPUT_SHEET_LINES, WEATHER_SHEET_LINES
 
 NUMBERED_HOURS = f"""
 SELECT *, {WEATHER_CLASS} AS weather_class, row_number() OVER (PARTITION BY site_id ORDER BY ts) - 1 AS pos,
@@ -44,6 +45,11 @@ PREPARED_HOLDOUT = f"SELECT * EXCLUDE (fold) FROM ({_prepared(HOLDOUT_ROWS)})"
 
 PREPARED_FOLDS = _prepared(FOLD_ROWS)
 
+PREPARED_SHEETS = f"""
+WITH weather_readings AS (SELECT *, struct_pack(file_id, line_no) AS reading_id FROM ({WEATHER_SHEET_LINES})),
+    pv_readings AS (SELECT *, struct_pack(file_id, line_no) AS reading_id FROM ({OUTPUT_SHEET_LINES}))
+SELECT * FROM ({_prepared(HOLDOUT_ROWS)})"""
+
 ENGINEERED_FEATURE_RANKING = f"""
 SELECT site_id, feature,
     CASE WHEN feature IN {MEASURES} THEN 'measure' WHEN feature IN {CYCLICAL} THEN 'cyclical' ELSE 'physical' END

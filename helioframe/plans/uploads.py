@@ -11,24 +11,16 @@ from helioframe.columns import COORDINATES, HOUR_KEY, MEASURES, TARGET
 from helioframe.operators import alignment, cleaning
 from helioframe.sources import sheets
 from helioframe.sources.storage import job_folder, materialize, run_together, save_report, save_table
-from helioframe.sources.tables import SHEET_FILES
-
-_STACKING_ORDER = ("file_id", "line_no")
-_LINE_COLUMNS = ("wx_file_id", "wx_line_no", "pv_file_id", "pv_line_no")
-
-
-def _read_files(spark: SparkSession, tables_dir: str, sheet_dir: str | None) -> DataFrame:
-    return SHEET_FILES.read(spark, tables_dir) if sheet_dir is None else sheets.read_sheet_folder(spark, sheet_dir)
 
 
 def validate_sheets(spark: SparkSession, tables_dir: str, sheet_dir: str | None = None) -> DataFrame:
     """Check every sheet for the shape and columns that the jobs need, and count its malformed lines."""
-    return sheets.check_sheets(_read_files(spark, tables_dir, sheet_dir))
+    return sheets.check_sheets(sheets.read_sheets(spark, tables_dir, sheet_dir))
 
 
 def detect_time_column(spark: SparkSession, tables_dir: str, sheet_dir: str | None = None) -> DataFrame:
     """Find each sheet's time column, from its header names and from how many of its cells read as times."""
-    return sheets.find_time_columns(_read_files(spark, tables_dir, sheet_dir))
+    return sheets.find_time_columns(sheets.read_sheets(spark, tables_dir, sheet_dir))
 
 
 def load_weather_sheets(
@@ -36,7 +28,7 @@ def load_weather_sheets(
 ) -> DataFrame:
     """All weather sheets as one typed table, with columns matched by name. Saves `malformed_lines`."""
     folder = job_folder(spark, "weather-sheets", out_dir)
-    files = _read_files(spark, tables_dir, sheet_dir).where("feed = 'wx'")
+    files = sheets.read_sheets(spark, tables_dir, sheet_dir).where("feed = 'wx'")
     save_report(sheets.malformed_lines(files), f"{folder}/malformed_lines")
     return sheets.weather_lines(files)
 
@@ -46,7 +38,7 @@ def load_pv_sheets(
 ) -> DataFrame:
     """All two-column output sheets as one typed table. Saves `rejected_files` and `malformed_lines`."""
     folder = job_folder(spark, "output-sheets", out_dir)
-    files = _read_files(spark, tables_dir, sheet_dir).where("feed = 'pv'")
+    files = sheets.read_sheets(spark, tables_dir, sheet_dir).where("feed = 'pv'")
     run_together(
         spark,
         lambda: save_report(sheets.check_sheets(files).where("status = 'wrong_width'"), f"{folder}/rejected_files"),
@@ -55,15 +47,10 @@ def load_pv_sheets(
     return sheets.output_lines(files)
 
 
-def _first_lines(stamped: DataFrame, feed: str) -> DataFrame:
-    first = cleaning.first_per_hour(stamped.drop("local_time", "dt_iso", "date_time"), _STACKING_ORDER)
-    return first.withColumnsRenamed({name: f"{feed}_{name}" for name in _STACKING_ORDER})
-
-
 def _line_account(files: DataFrame, paired: DataFrame) -> DataFrame:
     """Per file, whether it was rejected and how many of its lines did not become an hour of its feed."""
     checked = sheets.check_sheets(files)
-    kept = paired.selectExpr("explode(array(wx_file_id, pv_file_id)) AS file_id").groupBy("file_id").count()
+    kept = paired.selectExpr("inline(array(wx_reading_id, pv_reading_id))").groupBy("file_id").count()
     return checked.join(kept, "file_id", "left").select(
         *checked.columns,
         F.col("status").isin(*sheets.REJECTED_STATUSES).cast("int").alias("rejected"),
@@ -79,12 +66,11 @@ def sheets_to_hours(
     Saves `hours`, `files` (rejected files and dropped lines) and `coverage` (matched and lost hours).
     """
     folder = job_folder(spark, "sheet-hours", out_dir)
-    files = _read_files(spark, tables_dir, sheet_dir)
-    weather = _first_lines(cleaning.stamp_weather(sheets.weather_lines(files)), "wx")
-    output = _first_lines(cleaning.stamp_output(sheets.output_lines(files)), "pv")
-    paired = materialize(alignment.pair_hours(weather, output, how="full"), "paired-lines")
+    files = sheets.read_sheets(spark, tables_dir, sheet_dir)
+    paired = materialize(alignment.pair_feeds(*sheets.as_feeds(files), how="full"), "paired-lines")
     matched = cleaning.to_float32(cleaning.fill_missing(paired.where("in_weather AND in_output")))
-    hours = matched.selectExpr(*HOUR_KEY, *_LINE_COLUMNS, *COORDINATES, *MEASURES, "weather_description", TARGET)
+    origins = (f"{feed}_reading_id.{name} AS {feed}_{name}" for feed in ("wx", "pv") for name in ("file_id", "line_no"))
+    hours = matched.selectExpr(*HOUR_KEY, *origins, *COORDINATES, *MEASURES, "weather_description", TARGET)
     stored, _, _ = run_together(
         spark,
         lambda: save_table(hours, f"{folder}/hours"),

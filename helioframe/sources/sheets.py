@@ -13,6 +13,7 @@ from helioframe.functions import clock
 from helioframe.functions.numeric import finite, parse_decimal
 from helioframe.settings import UTC_OFFSET_HOURS
 from helioframe.sources.storage import materialize
+from helioframe.sources.tables import SHEET_FILES
 
 WEATHER_LINES_SCHEMA = """file_id bigint, line_no bigint, site_id bigint, dt_iso string, lat double, lon double,
     temp_k double, dew_point double, pressure double, humidity double, wind_speed double, wind_deg double,
@@ -42,6 +43,11 @@ def read_sheet_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def read_sheets(spark: SparkSession, tables_dir: str, sheet_dir: str | None = None) -> DataFrame:
+    """The sheets in the folder `sheet_dir` if one is given, else those in the table `sheet_files`."""
+    return SHEET_FILES.read(spark, tables_dir) if sheet_dir is None else read_sheet_folder(spark, sheet_dir)
+
+
 def _with_header(files: DataFrame) -> DataFrame:
     lines = files.withColumn("lines", F.array_remove(F.split("csv_text", "\r?\n"), ""))
     return lines.withColumn("header", F.split(F.get("lines", 0), ","))
@@ -117,6 +123,12 @@ def output_lines(files: DataFrame, offset_hours: int = UTC_OFFSET_HOURS) -> Data
     return typed.to(StructType.fromDDL(OUTPUT_LINES_SCHEMA))
 
 
+def as_feeds(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sheets as a raw weather and a raw output feed. A line's `reading_id` is its file and line number."""
+    stacking_order = ("* EXCEPT (file_id, line_no)", "struct(file_id, line_no) AS reading_id")
+    return weather_lines(files).selectExpr(*stacking_order), output_lines(files).selectExpr(*stacking_order)
+
+
 def _own_time_columns(files: DataFrame) -> DataFrame:
     """For each file that has one, the candidate column whose cells are most often readable as times."""
     all_columns = "sequence(1, size(header))"

@@ -5,7 +5,7 @@ import logging
 import pytest
 
 from helioframe.columns import FOLD_KEY, MEASURES_AND_TARGET
-from helioframe.operators import scaling, splits
+from helioframe.operators import model_input, scaling, splits, windows
 from helioframe.plans import datasets, evaluation, feeds, preparation, profile, temporal, uploads
 from helioframe.settings import CROSS_VALIDATION
 from helioframe.sources.files import read_csv
@@ -46,6 +46,8 @@ def test_preparation_saves_what_evaluation_needs_and_a_rerun_replaces_it(spark,
         ("train", 594, 499, 8),
         ("val", 149, 54, 1),
     ]
+    samples = windows.build_samples(load_fold(spark, f"{tmp_path}/folds", 0, "val"), model_input.covariate_channels())
+    assert values(samples.where("site_id = 1"), "start_pos") == list(range(594, 594 + 54))
 
 
 def test_preprocessing_exports_both_tables_and_reports_coverage(spark, awkward_dir, tmp_path, caplog):
