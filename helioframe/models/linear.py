@@ -10,7 +10,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from helioframe.columns import HOUR_KEY, TARGET
+from helioframe.columns import FOLD_KEY, HOUR_KEY, TARGET
 from helioframe.operators import blocks, naive, scaling, splits, windows
 from helioframe.operators.blocks import Record
 from helioframe.settings import HOLDOUT, HOURLY_WINDOWS, SplitSettings, WindowSettings
@@ -20,15 +20,22 @@ FOLD_FIGURES = ("kwp_centre", "kwp_span", "naive_mae", "naive_pairs")
 FIT_SCHEMA = "site_id bigint, fold int, kwp_centre double, kwp_span double, weights array<double>"
 
 
-def trainable(folded: DataFrame) -> DataFrame:
-    """Keep the folds whose training output varies, and add their `naive_mae` and `naive_pairs`."""
-    training_output = f"if(pos < train_end, {TARGET}, NULL)"
-    return folded.selectExpr(
-        "*",
-        f"min({training_output}) {splits.SAME_FOLD} < max({training_output}) {splits.SAME_FOLD} AS varies",
-        f"coalesce(avg({naive.TRAINING_ERROR}) {splits.SAME_FOLD}, 0D) AS naive_mae",
-        f"count({naive.TRAINING_ERROR}) {splits.SAME_FOLD} AS naive_pairs",
-    ).where("varies")
+def fold_figures(numbered: DataFrame, split: SplitSettings = HOLDOUT) -> DataFrame:
+    """The `FOLD_FIGURES` of every site and fold that can be trained on: those whose training output varies."""
+    return (
+        splits.assign_folds(naive.add_naive_error(numbered), split)
+        .where("split = 'train'")
+        .groupBy(*FOLD_KEY)
+        .agg(
+            F.expr(f"min({TARGET}) < max({TARGET}) AS varies"),
+            F.expr(f"avg({TARGET}) AS kwp_centre"),
+            F.expr(f"stddev_pop({TARGET}) + {scaling.EPSILON} AS kwp_span"),
+            F.expr("coalesce(avg(naive_error), 0D) AS naive_mae"),
+            F.expr("count(naive_error) AS naive_pairs"),
+        )
+        .where("varies")
+        .drop("varies")
+    )
 
 
 def target_blocks(
@@ -38,9 +45,9 @@ def target_blocks(
     block_rows: int = blocks.BLOCK_ROWS,
 ) -> DataFrame:
     """The real output of every trainable fold as window blocks, each with its `FOLD_FIGURES`."""
-    numbered = naive.add_naive_error(splits.number_hours(hours.select(*HOUR_KEY, TARGET)))
-    folded = trainable(scaling.attach_fitted(splits.assign_folds(numbered, split), [TARGET]))
-    return windows.window_blocks(folded, [TARGET], window, FOLD_FIGURES, block_rows)
+    numbered = splits.number_hours(hours.select(*HOUR_KEY, TARGET))
+    packed = windows.window_blocks(splits.assign_folds(numbered, split), [TARGET], window, block_rows=block_rows)
+    return packed.join(fold_figures(numbered, split), list(FOLD_KEY))
 
 
 def pooled_naive_mae(packed: DataFrame) -> dict[int, float]:

@@ -55,7 +55,7 @@ def scaled_cells(packed: DataFrame, add_forecast: blocks.Kernel, window: WindowS
     """Forecast blocks of scaled rows: a row per window and step, with `pred_scaled`, `true_scaled` and the scaler."""
     schema = f"""site_id bigint, fold int, kwp_centre double, kwp_span double,
         first_pos bigint, {TARGET} array<float>, forecast array<double>"""
-    cells = windows.forecast_cells(blocks.map_records(blocks.spread(packed), add_forecast, schema), window)
+    cells = windows.forecast_cells(blocks.map_records(packed, add_forecast, schema), window)
     truth = f"double({TARGET}[row_no]) AS true_scaled"
     return cells.selectExpr(*FOLD_KEY, "start_pos", "step", "pred_scaled", truth, "kwp_centre", "kwp_span")
 
@@ -63,7 +63,7 @@ def scaled_cells(packed: DataFrame, add_forecast: blocks.Kernel, window: WindowS
 def forecast_windows(
     prepared: DataFrame, load_model: ModelLoader, window: WindowSettings = HOURLY_WINDOWS, batch_size: int = BATCH_SIZE
 ) -> DataFrame:
-    """Run a model over every window of `model_input.scale_folds` rows, giving `scaled_cells`.
+    """Run a model over every window of `model_input.prepare_folds` rows, giving `scaled_cells`.
 
     Windows are cut from blocks inside the task, one batch at a time.
     """

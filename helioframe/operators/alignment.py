@@ -1,10 +1,10 @@
 """Pairing the two feeds hour by hour, and accounting for what is lost on the way."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from helioframe.columns import COORDINATES, CYCLICAL, HOUR_KEY, MEASURES, TARGET
-from helioframe.operators import cleaning, features
+from helioframe.operators import cleaning, features, segments
 from helioframe.settings import UTC_OFFSET_HOURS
 
 ALIGNED_COLUMNS = (*HOUR_KEY, *COORDINATES, *MEASURES, "weather_description", *CYCLICAL, TARGET)
@@ -68,10 +68,9 @@ def unmatched_runs(coverage: DataFrame) -> DataFrame:
         *HOUR_KEY, "if(in_weather, 'weather_only', 'output_only') AS side"
     )
     # Hour and rank rise together along a run, so their difference names the run.
-    run = F.expr("ts - INTERVAL 1 HOUR * row_number() OVER (PARTITION BY site_id, side ORDER BY ts)")
     return (
-        unmatched.withColumn("run", run)
-        .groupBy("site_id", "side", "run")
+        segments.accumulate(unmatched, {"rank": segments.COUNT}, keys=["site_id", "side"])
+        .groupBy("site_id", "side", F.expr("ts - INTERVAL 1 HOUR * rank AS run"))
         .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("n_hours"))
         .drop("run")
     )
@@ -84,26 +83,18 @@ def feed_accounting(weather: DataFrame, output: DataFrame) -> DataFrame:
     each hour, so only hours are put in order, never a site's raw readings.
     """
     hour_key = ["site_id", "feed", "ts"]
-    stamped = stamp_feeds(weather, output, keep_unreadable=True).where("site_id IS NOT NULL")
-    readings = stamped.groupBy(*hour_key, "reading_id").agg(F.count("*").alias("copies"))
-    latest_first = Window.partitionBy("site_id", "feed").orderBy(F.desc("ts"))
-    later_hours = latest_first.rowsBetween(Window.unboundedPreceding, -1)
-    all_hours = latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # Only hours with a late reading go back to the readings, and the latest hour, which brings the hour count.
-    hours = (
-        readings.groupBy(*hour_key)
-        .agg(
-            F.min("reading_id").alias("first_id"),
-            F.max("reading_id").alias("last_id"),
-            F.expr("sum(copies) FILTER (WHERE ts IS NOT NULL) AS n_readable"),
-        )
-        .select(
-            "*",
-            F.min("first_id").over(later_hours).alias("first_later_id"),
-            F.count("n_readable").over(all_hours).alias("n_hours"),
-        )
-        .where("last_id > first_later_id OR first_later_id IS NULL")
+    stamped = stamp_feeds(weather, output, keep_unreadable=True)
+    readings = segments.shared(stamped.groupBy(*hour_key, "reading_id").agg(F.count("*").alias("copies")))
+    ids = [F.min("reading_id").alias("first_id"), F.max("reading_id").alias("last_id")]
+    hours = segments.accumulate(
+        readings.where("ts IS NOT NULL").groupBy(*hour_key).agg(*ids),
+        earlier={"first_later_id": ("min", "first_id")},
+        overall={"n_hours": segments.COUNT},
+        keys=["site_id", "feed"],
+        backwards=True,
     )
+    # Only hours with a late reading go back to the readings, and the latest hour, which brings the hour count.
+    hours = hours.where("last_id > first_later_id OR first_later_id IS NULL")
     return (
         readings.join(hours, hour_key, "left")
         .groupBy("site_id", "feed")

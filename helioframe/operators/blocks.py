@@ -43,19 +43,21 @@ def pack(
     """One row per series and block: `keys`, `first_pos`, `n_rows` and an array for each of `columns`.
 
     `index` numbers a series' rows from 0 in `pos` order. Block b holds `block_rows + overlap` rows from
-    index `b * block_rows` on, or as many as are left. Nulls keep their place.
+    index `b * block_rows` on, or as many as are left. Nulls keep their place. The blocks come out spread
+    evenly over the cluster.
     """
     member_of = f"sequence(greatest({index} - {overlap}, 0) div {block_rows}, ({index}) div {block_rows})"
     member = f"struct(pos, {', '.join(columns)})"
     members = rows.selectExpr(*keys, f"explode({member_of}) AS block_no", f"{member} AS member")
-    packed = members.groupBy(*keys, "block_no").agg(F.expr("sort_array(collect_list(member)) AS members"))
+    dealt = members.repartition(task_count(rows.sparkSession), *keys, "block_no")
+    packed = dealt.groupBy(*keys, "block_no").agg(F.expr("sort_array(collect_list(member)) AS members"))
     return packed.selectExpr(
         *keys, "members[0].pos AS first_pos", "size(members) AS n_rows", *(f"members.{name}" for name in columns)
     )
 
 
 def spread(blocks: DataFrame) -> DataFrame:
-    """Deal blocks evenly over the cluster, whichever site they belong to."""
+    """Deal blocks evenly over the cluster again, after they were stored or joined."""
     return blocks.repartition(task_count(blocks.sparkSession), "site_id", "first_pos")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from helioframe.columns import FOLD_KEY
+from helioframe.operators import segments
 
 # Weather classes too rare to learn from one by one.
 RARE_CLASSES = (
@@ -43,14 +44,16 @@ def fit_vocabulary(folded: DataFrame, keys: Sequence[str] = FOLD_KEY) -> DataFra
 
 
 def apply_vocabulary(rows: DataFrame, vocabulary: DataFrame, keys: Sequence[str] = FOLD_KEY) -> DataFrame:
-    """Add `class_flags` by a saved vocabulary, to encode rows that arrive after training."""
-    sizes = vocabulary.groupBy(*keys).agg(F.expr("int(count(1)) AS n_classes"))
-    flags = "transform(array_repeat(0, coalesce(n_classes, 0)), (zero, i) -> int(i <=> class_no))"
-    return (
-        rows.join(vocabulary.select(*keys, "weather_class", "class_no"), [*keys, "weather_class"], "left")
-        .join(sizes, list(keys), "left")
-        .select(*rows.columns, F.expr(flags).alias("class_flags"))
+    """Add `class_flags`: one 0 or 1 for each class of the row's vocabulary, freshly fitted or saved."""
+    lists = vocabulary.groupBy(*keys, *(name for name in segments.EXTENT if name in vocabulary.columns)).agg(
+        F.expr("sort_array(collect_list(weather_class)) AS classes")
     )
+    # The generator keeps the lookup at the join, so that the vocabulary's texts are never copied into a row.
+    class_no, n_classes = "array_position(classes, weather_class) - 1", "coalesce(array_size(classes), 0)"
+    lookup = f"struct({class_no} AS class_no, {n_classes} AS n_classes)"
+    found = segments.attach(rows, lists, keys).selectExpr("* EXCEPT (classes)", f"inline(array({lookup}))")
+    flags = "transform(array_repeat(0, n_classes), (zero, i) -> int(i <=> class_no))"
+    return found.selectExpr("* EXCEPT (class_no, n_classes)", f"{flags} AS class_flags")
 
 
 def apply_vocabulary_as_columns(
@@ -67,26 +70,3 @@ def apply_vocabulary_as_columns(
     matched = rows.join(vocabulary.select(*keys, "weather_class", "column_name"), [*keys, "weather_class"], "left")
     flags = (F.col("column_name").eqNullSafe(name).cast("int").alias(name) for name in names)
     return matched.select(*rows.columns, *flags)
-
-
-def index_classes(numbered: DataFrame) -> DataFrame:
-    """Prepare numbered hours with a `weather_class` for `add_class_flags`, before they are copied into folds.
-
-    A class is known by its debut, the position at which the site first has it. Training rows always
-    come first, so a fold's vocabulary is the classes that debut before `train_end`: one list of numbers
-    per site serves every fold, and no class text is copied from row to row.
-    """
-    by_class = Window.partitionBy("site_id").orderBy("weather_class")
-    debuts = F.expr("collect_list(if(pos = class_debut AND weather_class IS NOT NULL, pos, NULL))")
-    return numbered.selectExpr("*", "min(pos) OVER (PARTITION BY site_id, weather_class) AS class_debut").withColumn(
-        "class_debuts", debuts.over(by_class.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    )
-
-
-def add_class_flags(folded: DataFrame) -> DataFrame:
-    """Add `class_flags`, one 0 or 1 per class of the fold's vocabulary, to folded rows of `index_classes`."""
-    vocabulary = "filter(class_debuts, debut -> debut < train_end)"
-    return folded.selectExpr(
-        "* EXCEPT (class_debut, class_debuts)",
-        f"transform({vocabulary}, debut -> int(debut = class_debut)) AS class_flags",
-    )

@@ -40,9 +40,9 @@ def add_cyclical_time(hours: DataFrame) -> DataFrame:
     )
 
 
-def add_site_latitude(hours: DataFrame, weather: DataFrame) -> DataFrame:
-    """Add `site_lat`, the latitude of the site's first raw weather reading."""
-    return hours.join(cleaning.site_coordinates(weather).selectExpr("site_id", "lat AS site_lat"), "site_id", "left")
+def site_latitudes(weather: DataFrame) -> DataFrame:
+    """Each site's `site_lat`, the latitude of its first raw weather reading."""
+    return cleaning.site_coordinates(weather).selectExpr("site_id", "lat AS site_lat")
 
 
 def add_solar_geometry(hours: DataFrame, latitude: str = "site_lat") -> DataFrame:

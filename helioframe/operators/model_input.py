@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from helioframe.columns import CYCLICAL, MEASURES, PHYSICAL, SPLIT_KEY, TARGET
+from helioframe.columns import CYCLICAL, HOUR_KEY, MEASURES, PHYSICAL, SPLIT_KEY, TARGET
 from helioframe.functions.numeric import vector
-from helioframe.operators import encoding, features, scaling, splits
+from helioframe.operators import alignment, encoding, features, scaling, splits
 from helioframe.settings import HOLDOUT, SplitSettings
 
 FEATURE_FAMILIES = {"measure": MEASURES, "cyclical": CYCLICAL, "physical": PHYSICAL}
@@ -14,20 +14,33 @@ SCALED_COLUMNS = (*FEATURES, TARGET)
 PREPARED_COLUMNS = (*SPLIT_KEY, "ts", "pos", *MEASURES, *CYCLICAL, "class_flags", *PHYSICAL, TARGET)
 
 
-def enrich_folds(located: DataFrame, split: SplitSettings = HOLDOUT) -> DataFrame:
-    """Split aligned hours that have a `site_lat`, and add `class_flags` and the nine physical features.
+def number_inputs(hours: DataFrame, latitudes: DataFrame) -> DataFrame:
+    """What models use of the aligned hours, numbered, with `weather_class` and the `site_lat` of `latitudes`."""
+    used = encoding.add_weather_class(hours).selectExpr(*HOUR_KEY, "weather_class", *MEASURES, TARGET)
+    return splits.number_hours(used, latitudes)
+
+
+def from_feeds(weather: DataFrame, output: DataFrame) -> DataFrame:
+    """`number_inputs` rows straight from the raw feeds."""
+    return number_inputs(alignment.aligned_hours(weather, output), features.site_latitudes(weather))
+
+
+def enrich_folds(numbered: DataFrame, split: SplitSettings = HOLDOUT) -> DataFrame:
+    """Split `number_inputs` rows, and add the cyclical columns and the nine physical features.
 
     What depends on one row only is computed before the rows are copied into folds. Sunrise and sunset
     are found within each split, so that no training row looks at a validation hour.
     """
-    indexed = encoding.index_classes(splits.number_hours(encoding.add_weather_class(located)))
-    folded = splits.assign_folds(features.add_sky_features(indexed), split)
-    return features.add_daylight_timing(encoding.add_class_flags(folded), SPLIT_KEY)
+    folded = splits.assign_folds(features.add_sky_features(features.add_cyclical_time(numbered)), split)
+    return features.add_daylight_timing(folded, [*SPLIT_KEY, "segment"])
 
 
-def scale_folds(enriched: DataFrame, mode: str | None = "standard") -> DataFrame:
-    """Scale every feature and the target by its fold's training rows. The scalers stay attached."""
-    return scaling.scale(scaling.attach_fitted(enriched, SCALED_COLUMNS, mode), SCALED_COLUMNS)
+def prepare_folds(numbered: DataFrame, split: SplitSettings = HOLDOUT, mode: str | None = "standard") -> DataFrame:
+    """`enrich_folds` rows with `class_flags`, scaled by their fold's training rows. The scalers stay attached."""
+    enriched = enrich_folds(numbered, split)
+    attached = scaling.attach(enriched, scaling.fit(enriched, SCALED_COLUMNS, mode), SCALED_COLUMNS)
+    encoded = encoding.apply_vocabulary(attached, encoding.fit_vocabulary(enriched, splits.FITTED_KEY))
+    return scaling.scale(encoded, SCALED_COLUMNS)
 
 
 def covariate_channels() -> Column:

@@ -3,29 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from helioframe.columns import FOLD_KEY, TARGET
+from helioframe.columns import FOLD_KEY, HOUR_KEY, TARGET
 from helioframe.functions.metrics import mase
-from helioframe.operators import windows
-from helioframe.operators.splits import IN_TIME_ORDER
+from helioframe.operators import segments, windows
 from helioframe.settings import HOURLY_WINDOWS, SEASON_ROWS, WindowSettings, require_positive
 
-TRAINING_ERROR = "if(pos < train_end, naive_error, NULL)"
 
-
-def add_naive_error(hours: DataFrame, season: int = SEASON_ROWS) -> DataFrame:
-    """Add `naive_error`: how far the output is from that `season` rows earlier; null if either is null."""
+def add_naive_error(numbered: DataFrame, season: int = SEASON_ROWS) -> DataFrame:
+    """The numbered output with `naive_error`: how far it is from that `season` rows earlier; null if either is null."""
     require_positive(season=season)
-    earlier = f"lag({TARGET}, {season}) OVER ({IN_TIME_ORDER})"
-    return hours.selectExpr("*", f"abs(double({TARGET}) - {earlier}) AS naive_error")
-
-
-def add_naive_mae_so_far(hours: DataFrame) -> DataFrame:
-    """Add `naive_mae`, the mean `naive_error` of all earlier rows.
-
-    On a fold's first validation row that is the fold's in-sample error, found without a second scan.
-    """
-    earlier = f"{IN_TIME_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return hours.selectExpr("*", f"avg(naive_error) OVER ({earlier}) AS naive_mae")
+    error = f"abs(double({TARGET}) - lag({TARGET}, {season}) OVER ({{series}}))"
+    return segments.sliding(numbered.select(*HOUR_KEY, "pos", "n_hours", TARGET), {"naive_error": error}, before=season)
 
 
 def in_sample_error(folded: DataFrame) -> DataFrame:
@@ -67,7 +55,7 @@ def backtest(folded: DataFrame, window: WindowSettings = HOURLY_WINDOWS) -> Data
             F.sum("weight").alias("n_cells"),
             F.expr("try_divide(sum(weight * naive_error), sum(weight)) AS mae"),
             F.expr("try_divide(sum(weight * naive_error * naive_error), sum(weight)) AS mse"),
-            F.expr(f"avg({TRAINING_ERROR}) AS naive_mae"),
+            F.expr("avg(naive_error) FILTER (WHERE split = 'train') AS naive_mae"),
         )
         .where("n_cells > 0")
         .withColumns({"rmse": F.sqrt("mse"), "mase": mase()})

@@ -1,8 +1,8 @@
 """Standard and min-max scaling, fitted on training rows only.
 
-Either mode maps x to (x - centre) / span. Attaching a scaler, freshly fitted or saved, adds the columns
-`<name>_centre`, `<name>_span` and `<name>_divisor`, the span made safe to divide by, which `scale` and
-`unscaled` then read. Nothing is clipped.
+A scaler is a table with a row per group and `feature`: its `scaling_mode`, `mean_value`, `std_value`,
+`min_value` and `max_value`. Either mode maps x to (x - centre) / span. Attaching a scaler, freshly fitted or
+saved, adds the lists `centres`, `spans` and `divisors`, the spans made safe to divide by. Nothing is clipped.
 """
 
 from collections.abc import Sequence
@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from helioframe.columns import FOLD_KEY, TARGET
-from helioframe.functions.numeric import vector
-from helioframe.operators.splits import SAME_FOLD
-from helioframe.operators.summaries import summarize_columns
+from helioframe.functions.numeric import name_at, vector
+from helioframe.operators import segments
+from helioframe.operators.splits import FITTED_KEY
 from helioframe.settings import require_scaling_mode
 
 # Added to a standard deviation, and used in place of a zero range, so that a constant column scales to 0.
@@ -24,53 +24,65 @@ IS_USABLE_SCALER = """CASE scaling_mode
     WHEN 'minmax' THEN abs(min_value) < double('inf') AND abs(max_value) < double('inf') END"""
 
 
-def _attached(name: str, centre: str, span: str) -> list[str]:
-    divisor = f"if({span} = 0, {EPSILON}, {span})"
-    return [f"{centre} AS {name}_centre", f"{span} AS {name}_span", f"{divisor} AS {name}_divisor"]
-
-
 def training_statistics(folded: DataFrame, columns: Sequence[str], keys: Sequence[str] = FOLD_KEY) -> DataFrame:
     """Per `keys` and `feature`, the statistics of both scaling modes over the non-null training values."""
-    statistics = {
-        "n_values": "count({x})",
-        "mean_value": "avg({x})",
-        "std_value": f"if(min({{x}}) = max({{x}}), 0, stddev_pop({{x}})) + {EPSILON}",
-        "min_value": "double(min({x}))",
-        "max_value": "double(max({x}))",
-    }
-    return summarize_columns(folded.where("split = 'train'"), keys, columns, "feature", statistics)
+    return (
+        folded.where("split = 'train'")
+        .select(*keys, F.posexplode(vector(columns)).alias("feature", "x"))
+        .groupBy(*keys, "feature")
+        .agg(
+            F.expr("count(x) AS n_values"),
+            F.expr("avg(x) AS mean_value"),
+            F.expr(f"if(min(x) = max(x), 0, stddev_pop(x)) + {EPSILON} AS std_value"),
+            F.expr("min(x) AS min_value"),
+            F.expr("max(x) AS max_value"),
+        )
+        .withColumn("feature", name_at(columns, "feature"))
+    )
+
+
+def fit(folded: DataFrame, columns: Sequence[str], mode: str | None = "standard") -> DataFrame:
+    """The scaler of each site and fold. Mode None fits nothing, and its empty scaler changes nothing."""
+    require_scaling_mode(mode)
+    scalers = training_statistics(folded, columns, FITTED_KEY).withColumn("scaling_mode", F.lit(mode).cast("string"))
+    return scalers.where("scaling_mode IS NOT NULL")
 
 
-def attach_fitted(folded: DataFrame, columns: Sequence[str], mode: str | None = "standard") -> DataFrame:
-    """Fit a scaler for each of `columns` and attach it in the same pass. Mode None attaches the identity.
+def attach(rows: DataFrame, scalers: DataFrame, columns: Sequence[str], keys: Sequence[str] = FOLD_KEY) -> DataFrame:
+    """Attach the `scalers` of `columns` by `keys`; that of the target also as `kwp_centre`, `_span` and `_divisor`.
 
-    Folded rows are already partitioned by site, so this needs neither a second scan nor a join.
+    A column without a scaler row gets the identity. One whose statistics are null scales to null.
     """
-    require_scaling_mode(mode)
-    training_values, figures, attached = [], [], []
-    for name in columns:
-        if mode == "standard":
-            aggregates, centre, span = ("avg", "stddev_pop"), f"{name}_avg", f"{name}_stddev_pop + {EPSILON}"
-        elif mode == "minmax":
-            aggregates, centre, span = ("min", "max"), f"{name}_min", f"{name}_max - {name}_min"
-        else:
-            aggregates, centre, span = (), "0D", "1D"
-        training_values.append(f"if(pos < train_end, double({name}), NULL) AS {name}_in_training")
-        figures += [f"{figure}({name}_in_training) {SAME_FOLD} AS {name}_{figure}" for figure in aggregates]
-        attached += _attached(name, centre, span)
-    fitted = folded.selectExpr("*", *training_values).selectExpr("*", *figures)
-    return fitted.selectExpr(*(f"`{name}`" for name in folded.columns), *attached)
-
-
-def first_row_scalers(columns: Sequence[str]) -> Column:
-    """The column `scalers`: the attached centres and spans on a fold's first row, and null on all others."""
-    figures = vector(f"{name}_{part}" for name in columns for part in ("centre", "span"))
-    return F.when(F.expr("pos = 0"), figures).alias("scalers")
+    figures = """if(scaling_mode = 'standard', struct(mean_value AS centre, std_value AS span),
+        struct(min_value AS centre, max_value - min_value AS span))"""
+    names = f"array({', '.join(map(repr, columns))})"
+    in_order = f"transform({names}, name -> coalesce(by_feature[name], struct(0D AS centre, 1D AS span)))"
+    lists = (
+        scalers.groupBy(*keys, *(name for name in segments.EXTENT if name in scalers.columns))
+        .agg(F.expr(f"map_from_entries(collect_list(struct(feature, {figures}))) AS by_feature"))
+        .selectExpr("* EXCEPT (by_feature)", f"{in_order}.centre AS centres", f"{in_order}.span AS spans")
+        .selectExpr("*", f"transform(spans, span -> if(span = 0, {EPSILON}, span)) AS divisors")
+    )
+    identity = {"centres": "0D", "spans": "1D", "divisors": "1D"}
+    attached = segments.attach(rows, lists, keys).withColumns(
+        {name: F.expr(f"coalesce({name}, array_repeat({value}, {len(columns)}))") for name, value in identity.items()}
+    )
+    if TARGET not in columns:
+        return attached
+    place = list(columns).index(TARGET)
+    return attached.selectExpr(
+        "*", *(f"get({name}, {place}) AS {TARGET}_{name.removesuffix('s')}" for name in identity)
+    )
+
+
+def first_row_scalers() -> Column:
+    """The column `scalers`: the attached centres and then the spans on a fold's first row; null on all others."""
+    return F.expr("if(pos = 0, concat(centres, spans), NULL) AS scalers")
 
 
 def scaler_table(rows: DataFrame, columns: Sequence[str], mode: str | None) -> DataFrame:
-    """The `first_row_scalers` of `rows` as a table that `attach_saved` takes; empty for mode None."""
-    centre, span, standard = "scalers[2 * i]", "scalers[2 * i + 1]", "scaling_mode = 'standard'"
+    """The `first_row_scalers` of `rows` as a scaler again."""
+    centre, span, standard = "scalers[i]", f"scalers[{len(columns)} + i]", "scaling_mode = 'standard'"
     return (
         rows.withColumn("scaling_mode", F.lit(mode).cast("string"))
         .where("split = 'train' AND pos = 0 AND scaling_mode IS NOT NULL")
@@ -87,45 +99,18 @@ def scaler_table(rows: DataFrame, columns: Sequence[str], mode: str | None) -> D
     )
 
 
-def attach_saved(rows: DataFrame, scalers: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """Attach saved scalers by `keys`. A column without a usable scaler gets the identity.
-
-    `scalers` has one row per `keys` and `feature`, with `scaling_mode` and the four statistics.
-    """
-    usable = scalers.where(IS_USABLE_SCALER).selectExpr(
-        *keys,
-        "feature",
-        "if(scaling_mode = 'standard', mean_value, min_value) AS centre",
-        "if(scaling_mode = 'standard', std_value, max_value - min_value) AS span",
-    )
-    by_feature = (
-        F.expr(f"max(if(feature = '{name}', {part}, NULL)) AS saved_{name}_{part}")
-        for name in columns
-        for part in ("centre", "span")
-    )
-    attached = (
-        part
-        for name in columns
-        for part in _attached(name, f"coalesce(saved_{name}_centre, 0D)", f"coalesce(saved_{name}_span, 1D)")
+def scale(attached: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace the `columns` that were given to `attach` by their scaled values, as 32-bit floats."""
+    return attached.withColumns(
+        {name: F.expr(f"float(({name} - get(centres, {i})) / get(divisors, {i}))") for i, name in enumerate(columns)}
     )
-    joined = rows.join(usable.groupBy(*keys).agg(*by_feature), list(keys), "left")
-    return joined.selectExpr(*(f"`{name}`" for name in rows.columns), *attached)
-
-
-def scaled(value: str, like: str = TARGET) -> Column:
-    """`value` on the scale attached for the column `like`, in double precision."""
-    return F.expr(_scaled_sql(value, like))
 
 
-def unscaled(value: str, like: str = TARGET) -> Column:
-    """A scaled `value` back in the real units of the column `like`."""
-    return F.expr(f"{value} * {like}_span + {like}_centre")
-
-
-def scale(attached: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace each of `columns` by its scaled value, as a 32-bit float."""
-    return attached.withColumns({name: F.expr(f"float({_scaled_sql(name, name)})") for name in columns})
+def scaled(output: str) -> Column:
+    """Real `output` on the attached scale of the target, in double precision."""
+    return F.expr(f"({output} - {TARGET}_centre) / {TARGET}_divisor")
 
 
-def _scaled_sql(value: str, like: str) -> str:
-    return f"({value} - {like}_centre) / {like}_divisor"
+def unscaled(output: str) -> Column:
+    """Scaled `output` back in real units."""
+    return F.expr(f"{output} * {TARGET}_span + {TARGET}_centre")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from helioframe.columns import HOUR_KEY, TARGET
 from helioframe.functions.metrics import Loss, error_aggregates, mase, squared_loss
 from helioframe.functions.numeric import finite
-from helioframe.operators import encoding, naive, skew
+from helioframe.operators import encoding, naive, segments, skew, splits
 from helioframe.settings import BATCH_SIZE, SEASON_ROWS, require_positive
 
 RUN_KEY = ("site_id", "model_name", "fold")
@@ -23,8 +23,8 @@ NO_CLASS = "(none)"
 def measured_days(output_hours: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per site and `local_date`, whose list `measured` has each `hour_of_day` with `y_true` and `carry`."""
     entry = ", ".join(["hour(ts) AS hour_of_day", f"{TARGET} AS y_true", *carry])
-    by_day = output_hours.repartition("site_id").groupBy("site_id", F.expr("date(ts) AS local_date"))
-    return by_day.agg(F.expr(f"collect_list(struct({entry})) AS measured"))
+    dated = output_hours.selectExpr("*", "year(ts) AS year", "date(ts) AS local_date").repartition("site_id", "year")
+    return dated.groupBy("year", *DAY_KEY).agg(F.expr(f"collect_list(struct({entry})) AS measured")).drop("year")
 
 
 def match_days(forecasts: DataFrame, days: DataFrame, lists: Sequence[str] = ("y_pred",)) -> DataFrame:
@@ -84,23 +84,22 @@ def naive_error_before(forecasts: DataFrame, output_hours: DataFrame, season: in
     Each run's first hour is slotted into the site's series and reads a running mean there, so the series
     is scanned once however many runs the site has.
     """
-    starts = forecasts.groupBy(*RUN_KEY).agg(F.min("first_hour").alias("ts"), F.lit(True).alias("is_run"))
-    errors = naive.add_naive_error(output_hours, season).selectExpr(*HOUR_KEY, "naive_error", "false AS is_run")
-    so_far = Window.partitionBy("site_id").orderBy("ts", F.desc("is_run")).rowsBetween(Window.unboundedPreceding, 0)
+    starts = forecasts.groupBy(*RUN_KEY).agg(F.min("first_hour").alias("ts"), F.lit(False).alias("is_hour"))
+    errors = naive.add_naive_error(splits.number_hours(output_hours.select(*HOUR_KEY, TARGET)), season)
+    both = errors.selectExpr(*HOUR_KEY, "naive_error", "true AS is_hour").unionByName(starts, allowMissingColumns=True)
+    so_far = {"total": ("sum", "naive_error"), "n_pairs": ("sum", "int(naive_error IS NOT NULL)")}
     return (
-        errors.unionByName(starts, allowMissingColumns=True)
-        .withColumn("naive_mae", F.avg("naive_error").over(so_far))
-        .where("is_run")
-        .selectExpr(*RUN_KEY, "coalesce(naive_mae, 0D) AS naive_mae")
+        segments.accumulate(both, so_far, order=["ts", "is_hour"])
+        .where("NOT is_hour")
+        .selectExpr(*RUN_KEY, "coalesce(try_divide(total, n_pairs), 0D) AS naive_mae")
     )
 
 
 def run_errors(forecasts: DataFrame, output_hours: DataFrame, season: int = SEASON_ROWS) -> DataFrame:
     """Per run with a cell, its pooled errors, `naive_mae` and `mase`."""
-    # With the day join's null check stated up front, both readers of the hours are alike and share one shuffle.
-    by_site = output_hours.where("date(ts) IS NOT NULL").repartition("site_id")
-    errors = pooled_errors(match_actuals(forecasts, by_site), RUN_KEY)
-    return errors.join(naive_error_before(forecasts, by_site, season), list(RUN_KEY)).withColumn("mase", mase())
+    output_hours = segments.shared(output_hours.select(*HOUR_KEY, TARGET))
+    errors = pooled_errors(match_actuals(forecasts, output_hours), RUN_KEY)
+    return errors.join(naive_error_before(forecasts, output_hours, season), list(RUN_KEY)).withColumn("mase", mase())
 
 
 def summarize_folds(runs: DataFrame) -> DataFrame:

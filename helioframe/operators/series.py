@@ -9,8 +9,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from helioframe.columns import TARGET
-from helioframe.operators import blocks, splits
+from helioframe.columns import HOUR_KEY, SITE_KEY, TARGET
+from helioframe.operators import blocks, segments
 from helioframe.operators.blocks import Record
 from helioframe.settings import SEASON_ROWS, require_positive
 
@@ -23,15 +23,11 @@ Z_95 = 1.96
 
 def output_series(output_hours: DataFrame) -> DataFrame:
     """Each site's non-null hourly output, numbered, with its `deviation` from the mean and whether it `varies`."""
-    figures = {"mean": f"avg({TARGET})", "lowest": f"min({TARGET})", "highest": f"max({TARGET})"}
-    return splits.number_hours(output_hours.where(f"{TARGET} IS NOT NULL"), figures).selectExpr(
-        "site_id",
-        "ts",
-        "pos",
-        "n_hours",
-        TARGET,
-        "lowest < highest AS varies",
-        f"if(varies, {TARGET} - mean, 0D) AS deviation",
+    overall = {"n_hours": segments.COUNT, "total": ("sum", TARGET), "low": ("min", TARGET), "high": ("max", TARGET)}
+    present = output_hours.where(f"{TARGET} IS NOT NULL").select(*HOUR_KEY, TARGET)
+    deviation = f"if(low < high, {TARGET} - total / n_hours, 0D) AS deviation"
+    return segments.accumulate(present, {"pos": segments.COUNT}, overall).selectExpr(
+        *HOUR_KEY, "pos", "n_hours", TARGET, "low < high AS varies", deviation
     )
 
 
@@ -51,7 +47,7 @@ def autocorrelation(series: DataFrame, max_lag: int = MAX_ACF_LAG, block_rows: i
     packed = blocks.pack(series.where("varies"), ["site_id", "n_hours"], ["deviation"], max_lag, block_rows)
     schema = "site_id bigint, n_hours bigint, products array<double>"
     sums = (
-        blocks.map_records(blocks.spread(packed), lagged_products, schema)
+        blocks.map_records(packed, lagged_products, schema)
         .repartition("site_id")
         .selectExpr("site_id", "n_hours", "posexplode(products) AS (lag_rows, product)")
         .groupBy("site_id", "n_hours", "lag_rows")
@@ -112,16 +108,22 @@ def decompose(series: DataFrame, period: int = SEASON_ROWS) -> DataFrame:
     The trend is a centred moving average over one period, so it and the residual are null at both ends.
     """
     require_positive(period=period)
-    half, in_order = period // 2, splits.IN_TIME_ORDER
-    total = f"sum({TARGET}) OVER ({in_order} ROWS BETWEEN {half} PRECEDING AND {half} FOLLOWING)"
+    half = period // 2
+    total = f"sum({TARGET}) OVER ({{series}} ROWS BETWEEN {half} PRECEDING AND {half} FOLLOWING)"
     if period % 2 == 0:
-        total += f" - (lag({TARGET}, {half}) OVER ({in_order}) + lead({TARGET}, {half}) OVER ({in_order})) / 2"
-    mean_of_phases = f"avg(if(pos < {period}, phase_mean, NULL)) OVER (PARTITION BY site_id)"
+        total += f" - (lag({TARGET}, {half}) OVER ({{series}}) + lead({TARGET}, {half}) OVER ({{series}})) / 2"
+    trend = f"if(pos >= {half} AND pos < n_hours - {half}, ({total}) / {period}, NULL)"
+    long_enough = series.where(f"n_hours >= {2 * period}").select(*HOUR_KEY, "pos", "n_hours", TARGET)
+    trended = segments.sliding(long_enough, {"trend": trend}, before=half, after=half)
+    cycles = (
+        trended.groupBy("site_id", *segments.EXTENT, F.expr(f"pos % {period} AS phase"))
+        .agg(F.expr(f"avg({TARGET} - trend) AS mean"))
+        .groupBy("site_id", *segments.EXTENT)
+        .agg(F.expr("sort_array(collect_list(struct(phase, mean))).mean AS cycle"), F.expr("avg(mean) AS cycle_mean"))
+    )
     return (
-        series.where(f"n_hours >= {2 * period}")
-        .selectExpr("*", f"if(pos >= {half} AND pos < n_hours - {half}, ({total}) / {period}, NULL) AS trend")
-        .selectExpr("*", f"avg({TARGET} - trend) OVER (PARTITION BY site_id, pos % {period}) AS phase_mean")
-        .selectExpr("site_id", "ts", "pos", TARGET, "trend", f"phase_mean - {mean_of_phases} AS seasonal")
+        segments.attach(trended, cycles, SITE_KEY)
+        .selectExpr(*HOUR_KEY, "pos", TARGET, "trend", f"cycle[int(pos % {period})] - cycle_mean AS seasonal")
         .selectExpr("*", f"{TARGET} - trend - seasonal AS residual")
     )
 

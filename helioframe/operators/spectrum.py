@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from helioframe.operators import blocks
+from helioframe.operators import blocks, segments
 from helioframe.operators.blocks import Record
 
 TILE_SIZE = 65_536
@@ -44,12 +44,11 @@ def periodogram(series: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
             yield tile | {"re": share.real.copy(), "im": share.imag.copy()}
 
     packed = blocks.pack(series, ["site_id", "n_hours"], ["deviation"], block_rows=tile_size)
-    tiles = blocks.spread(packed).selectExpr("*", f"explode(sequence(0, n_hours div 2, {tile_size})) AS first_bin")
+    tiles = packed.selectExpr("*", f"explode(sequence(0, n_hours div 2, {tile_size})) AS first_bin")
     schema = "site_id bigint, n_hours bigint, first_bin bigint, re array<double>, im array<double>"
+    shares = segments.shared(blocks.map_records(tiles, transform, schema).repartition("site_id", "first_bin"))
     return (
-        blocks.map_records(tiles, transform, schema)
-        .repartition("site_id", "first_bin")
-        .selectExpr("site_id", "n_hours", "first_bin", "im", "posexplode(re) AS (i, re)")
+        shares.selectExpr("site_id", "n_hours", "first_bin", "im", "posexplode(re) AS (i, re)")
         .groupBy("site_id", "n_hours", "first_bin", "i")
         .agg(F.expr("(sum(re) * sum(re) + sum(im[i]) * sum(im[i])) / n_hours AS spectral_power"))
         .selectExpr("site_id", "n_hours", "first_bin + i AS bin_no", "bin_no / n_hours AS frequency", "spectral_power")
@@ -58,13 +57,13 @@ def periodogram(series: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
 
 def strongest_periods(spectrum: DataFrame, top: int = TOP_PERIODS) -> DataFrame:
     """Each site's `top` bins of a `periodogram` by their share of its power. A constant series has none."""
-    site = Window.partitionBy("site_id")
-    share = F.try_divide("spectral_power", F.sum("spectral_power").over(site))
-    place = F.row_number().over(site.orderBy(F.expr("round(power_share, 9)").desc(), "bin_no"))
+    bins = spectrum.where("bin_no > 0")
+    totals = bins.groupBy("site_id").agg(F.sum("spectral_power").alias("total_power")).where("total_power > 0")
+    strongest_first = Window.partitionBy("site_id").orderBy(F.expr("round(power_share, 9)").desc(), "bin_no")
     return (
-        spectrum.where("bin_no > 0")
-        .withColumn("power_share", share)
-        .withColumn("place", place)
-        .where(f"place <= {top} AND power_share IS NOT NULL")
+        bins.join(totals, "site_id")
+        .selectExpr("*", "try_divide(spectral_power, total_power) AS power_share")
+        .withColumn("place", F.row_number().over(strongest_first))
+        .where(f"place <= {top}")
         .selectExpr("site_id", "place", "bin_no", "n_hours / bin_no AS period_hours", "spectral_power", "power_share")
     )

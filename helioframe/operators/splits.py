@@ -1,32 +1,24 @@
 """Splits by time. They count rows, not clock hours, and every site is split on its own."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from helioframe.columns import FOLD_KEY
+from helioframe.operators import segments
 from helioframe.settings import HOLDOUT, HOURLY_WINDOWS, SplitSettings
 
-SPLIT_BOUNDS = ("train_end", "split_start", "split_end")
-IN_TIME_ORDER = "PARTITION BY site_id ORDER BY ts"
-SAME_FOLD = "OVER (PARTITION BY site_id, fold)"
-_WHOLE_SERIES = f"{IN_TIME_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+SPLIT_BOUNDS = ("train_end", "val_end", "split_start", "split_end")
+# What to group folded rows by when the result is to be attached to them again.
+FITTED_KEY = (*FOLD_KEY, *segments.EXTENT)
 
 
-def number_hours(hours: DataFrame, series_figures: Mapping[str, str] | None = None) -> DataFrame:
+def number_hours(hours: DataFrame, sites: DataFrame | None = None) -> DataFrame:
     """Add `pos`, the time rank of each hourly row from 0, and `n_hours`, the length of its site's series.
 
-    `series_figures` names further aggregates of the whole series to add in the same pass.
-
-    This takes one row per site and hour, so the calendar bounds each window: 8,784 rows a year, however many
-    readings the site sent. Raw rows have no such bound and are numbered by `skew.number_rows`.
+    The columns of `sites`, a table with a row per site, are added on the way. The rows come out in segments,
+    with all their columns (see `segments.accumulate`).
     """
-    figures = {"n_hours": "count(1)", **(series_figures or {})}
-    return hours.selectExpr(
-        "*",
-        f"row_number() OVER ({IN_TIME_ORDER}) - 1L AS pos",
-        *(f"{aggregate} OVER ({_WHOLE_SERIES}) AS {name}" for name, aggregate in figures.items()),
-    )
+    return segments.accumulate(hours, {"pos": segments.COUNT}, {"n_hours": segments.COUNT}, sites=sites)
 
 
 def _holdout_fold(numbered: DataFrame, split: SplitSettings) -> DataFrame:
@@ -49,13 +41,13 @@ def _expanding_folds(numbered: DataFrame, split: SplitSettings) -> DataFrame:
 def assign_folds(numbered: DataFrame, split: SplitSettings = HOLDOUT) -> DataFrame:
     """One row per numbered hour and fold that uses it; a holdout is the single fold 0.
 
-    Adds `fold`, `split` (`train` or `val`), `train_end`, the first position after the training rows, and
-    `split_start` and `split_end`, which bound the positions of the row's own split. A site too short
-    for a fold gives no rows for it.
+    Adds `fold`, `split` (`train` or `val`), `train_end` and `val_end`, the first positions after either split,
+    and `split_start` and `split_end`, which bound the positions of the row's own split. A site too short for a
+    fold gives no rows for it.
     """
     folds = _holdout_fold(numbered, split) if split.mode == "train_val" else _expanding_folds(numbered, split)
     return folds.selectExpr(
-        "* EXCEPT (val_end)",
+        "*",
         "if(pos < train_end, 'train', 'val') AS split",
         "if(pos < train_end, 0L, train_end) AS split_start",
         "if(pos < train_end, train_end, val_end) AS split_end",
@@ -77,6 +69,6 @@ def validation_context(folded: DataFrame, history: int = HOURLY_WINDOWS.history)
         "is_context": F.expr("pos < train_end"),
         "split": F.lit("val"),
         "split_start": F.expr(f"greatest(train_end - {history}, 0L)"),
-        "split_end": F.expr(f"max(split_end) {SAME_FOLD}"),
+        "split_end": F.col("val_end"),
     }
     return folded.where(f"pos >= train_end - {history}").withColumns(extended)

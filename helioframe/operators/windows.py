@@ -6,12 +6,12 @@ Windows count rows, so they span gaps in time.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from helioframe.columns import SPLIT_KEY, TARGET
 from helioframe.functions import clock
-from helioframe.operators import blocks
+from helioframe.operators import blocks, skew
 from helioframe.settings import BATCH_SIZE, HOURLY_WINDOWS, WindowSettings, require_positive
 
 
@@ -23,18 +23,14 @@ def starts_window(window: WindowSettings = HOURLY_WINDOWS) -> Column:
 
 def window_times(folded: DataFrame, window: WindowSettings = HOURLY_WINDOWS) -> DataFrame:
     """Every window's `start_pos`, its first, first forecast and last hour, and how many hours it skips."""
-    in_order = f"OVER (PARTITION BY {', '.join(SPLIT_KEY)} ORDER BY pos)"
-    timed = folded.selectExpr(
-        "*",
-        "pos AS start_pos",
-        "ts AS first_ts",
-        f"lead(ts, {window.history}) {in_order} AS origin_ts",
-        f"lead(ts, {window.length - 1}) {in_order} AS last_ts",
-    )
-    missing = clock.hours_between("first_ts", "last_ts") - (window.length - 1)
-    return timed.where(starts_window(window)).select(
-        *SPLIT_KEY, "start_pos", "first_ts", "origin_ts", "last_ts", missing.alias("missing_hours")
+    timed = _each_window(window_blocks(folded, ["ts"], window), window).selectExpr(
+        *SPLIT_KEY,
+        "first_pos + start AS start_pos",
+        "ts[start] AS first_ts",
+        f"ts[start + {window.history}] AS origin_ts",
+        f"ts[start + {window.length - 1}] AS last_ts",
     )
+    return timed.withColumn("missing_hours", clock.hours_between("first_ts", "last_ts") - (window.length - 1))
 
 
 def batch_windows(
@@ -45,11 +41,10 @@ def batch_windows(
     The shuffle is a hash of the window and `seed`, so a retried task deals the same batches.
     """
     require_positive(batch_size=batch_size)
-    draw = F.expr(f"if(split = 'train', xxhash64({seed}L, site_id, fold, pos), 0L)")
-    turn = F.row_number().over(Window.partitionBy(*SPLIT_KEY).orderBy(draw, "pos")) - 1
-    numbered = folded.where(starts_window(window)).withColumn("turn", turn)
-    return numbered.selectExpr(
-        *SPLIT_KEY, "pos AS start_pos", f"turn div {batch_size} AS batch_no", f"turn % {batch_size} AS slot"
+    draw = f"if(split = 'train', xxhash64({seed}L, site_id, fold, pos), 0L) AS draw"
+    starts = folded.where(starts_window(window)).selectExpr(*SPLIT_KEY, "pos AS start_pos", draw)
+    return skew.number_rows(starts, SPLIT_KEY, ["draw", "start_pos"]).selectExpr(
+        *SPLIT_KEY, "start_pos", f"pos div {batch_size} AS batch_no", f"int(pos % {batch_size}) AS slot"
     )
 
 
@@ -95,6 +90,12 @@ def window_blocks(
     return packed.withColumn("n_windows", count_starts(0, f"n_rows - {window.length}", window.stride).cast("int"))
 
 
+def _each_window(packed: DataFrame, window: WindowSettings) -> DataFrame:
+    """A row per window of `window_blocks`, with the `start` at which it lies in its block's arrays."""
+    starts = f"sequence(0, (n_windows - 1) * {window.stride}, {window.stride})"
+    return packed.where("n_windows > 0").selectExpr("*", f"explode({starts}) AS start")
+
+
 def build_samples(
     folded: DataFrame,
     covariates: Column,
@@ -113,12 +114,9 @@ def build_samples(
     if future_covariates and past_target:
         entries["future"] = covariates
     packed = window_blocks(folded.withColumns(entries), ["ts", TARGET, *entries], window, block_rows=block_rows)
-    starts = blocks.spread(packed.where("n_windows > 0")).selectExpr(
-        "*", f"explode(sequence(0, (n_windows - 1) * {window.stride}, {window.stride})) AS start"
-    )
     horizon = f"start + {window.history + 1}, {window.horizon}"
     x_future = [f"slice({'future' if past_target else 'past'}, {horizon}) AS x_future"] if future_covariates else []
-    return starts.selectExpr(
+    return _each_window(packed, window).selectExpr(
         *SPLIT_KEY,
         "first_pos + start AS start_pos",
         f"ts[start + {window.history}] AS origin_ts",

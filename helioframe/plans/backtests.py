@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from helioframe.columns import HOUR_KEY, TARGET
 from helioframe.functions.metrics import mase
 from helioframe.operators import naive, scoring, splits
 from helioframe.operators.scoring import RUN_KEY
@@ -20,7 +21,8 @@ def _cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _naive_folds(spark: SparkSession, tables_dir: str, split: SplitSettings) -> DataFrame:
-    return splits.split_hours(naive.add_naive_error(aligned_hours(spark, tables_dir)), split)
+    numbered = splits.number_hours(aligned_hours(spark, tables_dir).select(*HOUR_KEY, TARGET))
+    return splits.assign_folds(naive.add_naive_error(numbered), split)
 
 
 def forecast_vs_actual(spark: SparkSession, tables_dir: str) -> DataFrame:

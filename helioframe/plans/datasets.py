@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from helioframe.columns import HOUR_KEY, MEASURES, MEASURES_AND_TARGET, SPLIT_KEY, TARGET
 from helioframe.functions.numeric import vector
 from helioframe.operators import alignment, encoding, experiments, model_input, scaling, splits, windows
-from helioframe.plans.enrichment import located_hours
 from helioframe.plans.feeds import aligned_hours
 from helioframe.settings import (
     BATCH_SIZE,
@@ -24,14 +23,20 @@ from helioframe.sources.storage import job_folder, save_report, save_table
 from helioframe.sources.tables import EXPERIMENTS, read_feeds
 
 
-def _folded(spark: SparkSession, tables_dir: str, split: SplitSettings) -> DataFrame:
-    return splits.split_hours(aligned_hours(spark, tables_dir), split)
+def _folded(spark: SparkSession, tables_dir: str, split: SplitSettings, *columns: str) -> DataFrame:
+    hours = encoding.add_weather_class(aligned_hours(spark, tables_dir))
+    return splits.split_hours(hours.selectExpr(*HOUR_KEY, *columns), split)
+
+
+def _with_fitted_scalers(spark: SparkSession, tables_dir: str, split: SplitSettings, mode: str) -> DataFrame:
+    folded = _folded(spark, tables_dir, split, *MEASURES_AND_TARGET)
+    return scaling.attach(folded, scaling.fit(folded, MEASURES_AND_TARGET, mode), MEASURES_AND_TARGET)
 
 
 def holdout_split(spark: SparkSession, tables_dir: str, train_ratio: float = 0.8, val_ratio: float = 0.2) -> DataFrame:
     """Each site's aligned hours split by time into training and validation."""
     split = SplitSettings(train_ratio=train_ratio, val_ratio=val_ratio)
-    return _folded(spark, tables_dir, split).select(*HOUR_KEY, "pos", "split", TARGET)
+    return _folded(spark, tables_dir, split, TARGET).select(*HOUR_KEY, "pos", "split", TARGET)
 
 
 def expanding_cv_split(
@@ -39,7 +44,7 @@ def expanding_cv_split(
 ) -> DataFrame:
     """Each site's aligned hours cut into cross-validation folds with growing training ranges."""
     split = SplitSettings(mode="cv", n_splits=n_splits, val_size=val_size)
-    return _folded(spark, tables_dir, split).select("site_id", "fold", "ts", "pos", "split", TARGET)
+    return _folded(spark, tables_dir, split, TARGET).select("site_id", "fold", "ts", "pos", "split", TARGET)
 
 
 def validation_with_context(spark: SparkSession, tables_dir: str, window: WindowSettings = HOURLY_WINDOWS) -> DataFrame:
@@ -47,7 +52,7 @@ def validation_with_context(spark: SparkSession, tables_dir: str, window: Window
 
     `fits_window` allows a window to draw its history from that context; `starts_window` does not.
     """
-    return splits.validation_context(_folded(spark, tables_dir, HOLDOUT), window.history).select(
+    return splits.validation_context(_folded(spark, tables_dir, HOLDOUT, TARGET), window.history).select(
         *HOUR_KEY,
         F.expr("pos - split_start AS ctx_pos"),
         "is_context",
@@ -80,14 +85,13 @@ def plan_experiments(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 def class_vocabulary(spark: SparkSession, tables_dir: str, split: SplitSettings = CROSS_VALIDATION) -> DataFrame:
     """The one-hot vocabulary of weather classes for each site and fold, from training rows only."""
-    classified = encoding.add_weather_class(aligned_hours(spark, tables_dir))
-    return encoding.fit_vocabulary(splits.split_hours(classified, split))
+    return encoding.fit_vocabulary(_folded(spark, tables_dir, split, "weather_class"))
 
 
 def one_hot_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The weather class of every aligned hour as 0/1 flags over its site's holdout training vocabulary."""
-    numbered = splits.number_hours(encoding.add_weather_class(aligned_hours(spark, tables_dir)))
-    flagged = encoding.add_class_flags(splits.assign_folds(encoding.index_classes(numbered)))
+    folded = _folded(spark, tables_dir, HOLDOUT, "weather_class")
+    flagged = encoding.apply_vocabulary(folded, encoding.fit_vocabulary(folded, splits.FITTED_KEY))
     return flagged.select(*HOUR_KEY, "split", "weather_class", "class_flags")
 
 
@@ -95,13 +99,15 @@ def fit_scalers(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, split: SplitSettings = CROSS_VALIDATION
 ) -> DataFrame:
     """Standard and min-max statistics per site, fold and feature. Saves `scalers`, with a folder per fold."""
-    statistics = scaling.training_statistics(_folded(spark, tables_dir, split), MEASURES_AND_TARGET)
+    statistics = scaling.training_statistics(
+        _folded(spark, tables_dir, split, *MEASURES_AND_TARGET), MEASURES_AND_TARGET
+    )
     return save_table(statistics, f"{job_folder(spark, 'scalers', out_dir)}/scalers", ["fold"])
 
 
 def scale_minmax(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures and output scaled to each site's holdout training range, and the output mapped back to real units."""
-    attached = scaling.attach_fitted(_folded(spark, tables_dir, HOLDOUT), MEASURES_AND_TARGET, "minmax")
+    attached = _with_fitted_scalers(spark, tables_dir, HOLDOUT, "minmax")
     restored = attached.withColumn("unrounded", scaling.scaled(TARGET)).withColumn(
         "kwp_restored", scaling.unscaled("unrounded")
     )
@@ -114,7 +120,7 @@ def fold_store(
 ) -> DataFrame:
     """Store every fold's scaled measures and output as `folds`, and reload the last fold's validation rows alone."""
     path = f"{job_folder(spark, 'fold-store', out_dir)}/folds"
-    attached = scaling.attach_fitted(_folded(spark, tables_dir, split), MEASURES_AND_TARGET)
+    attached = _with_fitted_scalers(spark, tables_dir, split, "standard")
     rows = scaling.scale(attached, MEASURES_AND_TARGET).selectExpr(*SPLIT_KEY, "ts", "pos", *MEASURES_AND_TARGET)
     folds.replace_folds(rows, path)
     return folds.load_fold(spark, path, split.n_folds - 1, "val", rows.schema).selectExpr(*rows.columns)
@@ -132,25 +138,26 @@ def assign_batches(spark: SparkSession, tables_dir: str, batch_size: int = BATCH
 
 def forecast_windows(spark: SparkSession, tables_dir: str, window: WindowSettings = HOURLY_WINDOWS) -> DataFrame:
     """Every holdout sample of past irradiance and output, unscaled, with the coming output as target."""
-    irradiance = vector(["dhi", "dni", "ghi"], "float")
-    return windows.build_samples(_folded(spark, tables_dir, HOLDOUT), irradiance, window).drop("fold")
+    irradiance = ("dhi", "dni", "ghi")
+    folded = _folded(spark, tables_dir, HOLDOUT, *irradiance, TARGET)
+    return windows.build_samples(folded, vector(irradiance, "float"), window).drop("fold")
 
 
 def context_windows(spark: SparkSession, tables_dir: str, window: WindowSettings = DAILY_WINDOWS) -> DataFrame:
     """Day-ahead validation samples whose history may reach back into training, so no early hour goes unforecast."""
-    extended = splits.validation_context(_folded(spark, tables_dir, HOLDOUT), window.history)
+    extended = splits.validation_context(_folded(spark, tables_dir, HOLDOUT, *MEASURES_AND_TARGET), window.history)
     return windows.build_samples(extended, vector(MEASURES, "float"), window).drop("fold", "split")
 
 
 def future_covariate_windows(spark: SparkSession, tables_dir: str, window: WindowSettings = DAILY_WINDOWS) -> DataFrame:
     """Day-ahead samples for models that know the coming weather but not the past output."""
-    folded, measures = _folded(spark, tables_dir, HOLDOUT), vector(MEASURES, "float")
+    folded, measures = _folded(spark, tables_dir, HOLDOUT, *MEASURES_AND_TARGET), vector(MEASURES, "float")
     return windows.build_samples(folded, measures, window, past_target=False, future_covariates=True).drop("fold")
 
 
 def training_samples(spark: SparkSession, tables_dir: str, window: WindowSettings = DAILY_WINDOWS) -> DataFrame:
     """Model-ready holdout samples with every scaled channel in model order, by default one per 24 hours."""
-    prepared = model_input.scale_folds(model_input.enrich_folds(located_hours(spark, tables_dir)))
+    prepared = model_input.prepare_folds(model_input.from_feeds(*read_feeds(spark, tables_dir)))
     return windows.build_samples(prepared, model_input.covariate_channels(), window).selectExpr(
         "site_id", "split", "start_pos", "size(x_hist[0]) AS n_channels", "x_hist", "y_future"
     )

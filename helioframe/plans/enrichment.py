@@ -14,13 +14,13 @@ _NOISE_RANGE = 1e-6
 
 def _weather_geometry(spark: SparkSession, tables_dir: str) -> DataFrame:
     weather = WEATHER.read(spark, tables_dir)
-    return features.add_solar_geometry(features.add_site_latitude(cleaning.weather_hours(weather), weather))
+    located = cleaning.weather_hours(weather).join(features.site_latitudes(weather), "site_id", "left")
+    return features.add_solar_geometry(located)
 
 
-def located_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The aligned hours with their site's latitude, ready for the physical features."""
+def _located_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     weather, output = read_feeds(spark, tables_dir)
-    return features.add_site_latitude(alignment.aligned_hours(weather, output), weather)
+    return alignment.aligned_hours(weather, output).join(features.site_latitudes(weather), "site_id", "left")
 
 
 def solar_geometry(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,12 +37,12 @@ def irradiance_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sun_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each site's daily sunrise and sunset, estimated from its aligned daylight hours."""
-    return features.daily_sun_times(features.add_solar_geometry(located_hours(spark, tables_dir)))
+    return features.daily_sun_times(features.add_solar_geometry(_located_hours(spark, tables_dir)))
 
 
 def feature_block(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every aligned hour with its nine physical features and its output. Saves the CSV export `features`."""
-    enriched = features.add_daylight_timing(features.add_sky_features(located_hours(spark, tables_dir)))
+    enriched = features.add_daylight_timing(features.add_sky_features(_located_hours(spark, tables_dir)))
     table = materialize(enriched.selectExpr(*HOUR_KEY, *PHYSICAL, TARGET), "features")
     write_csv(table, f"{job_folder(spark, 'features', out_dir)}/features")
     return table
@@ -50,7 +50,7 @@ def feature_block(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
 def engineered_feature_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether the cyclical and physical features track output better than the raw measures, on training rows."""
-    training = model_input.enrich_folds(located_hours(spark, tables_dir)).where("split = 'train'")
+    training = model_input.enrich_folds(model_input.from_feeds(*read_feeds(spark, tables_dir))).where("split = 'train'")
     scores = correlation.score_features(training, model_input.FEATURES, min_range=_NOISE_RANGE)
     families = (f"WHEN feature IN {names} THEN '{family}'" for family, names in model_input.FEATURE_FAMILIES.items())
     return correlation.rank_features(scores, top=None).selectExpr(

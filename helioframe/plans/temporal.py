@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helioframe.columns import HOUR_KEY, TARGET
-from helioframe.operators import cleaning, distributions, series, spectrum
+from helioframe.operators import cleaning, distributions, segments, series, spectrum
 from helioframe.settings import SEASON_ROWS
 from helioframe.sources.storage import job_folder, materialize, run_together, save_table
 from helioframe.sources.tables import OUTPUT, WEATHER
@@ -29,7 +29,7 @@ def output_pacf(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def informative_lags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which lags of each site's output carry information."""
-    acf = series.autocorrelation(_series(OUTPUT.read(spark, tables_dir))).where("site_id IS NOT NULL")
+    acf = segments.shared(series.autocorrelation(_series(OUTPUT.read(spark, tables_dir))))
     return series.significant_lags(acf, series.partial_autocorrelation(acf))
 
 

@@ -4,13 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from helioframe.columns import FOLD_KEY, HOUR_KEY, TARGET
+from helioframe.columns import CYCLICAL, FOLD_KEY, HOUR_KEY, TARGET
 from helioframe.functions.metrics import Loss, huber_loss
 from helioframe.models import conv, fleet, linear, per_site, same_hour, user
 from helioframe.models.conv_network import ConvSettings
 from helioframe.models.history import FoldRun, history_table, weights_table
-from helioframe.operators import encoding, features, model_input, naive, splits
-from helioframe.plans.enrichment import located_hours
+from helioframe.operators import alignment, encoding, features, model_input, scaling, splits
 from helioframe.plans.feeds import aligned_hours
 from helioframe.settings import (
     CROSS_VALIDATION,
@@ -22,7 +21,7 @@ from helioframe.settings import (
     WindowSettings,
 )
 from helioframe.sources.storage import job_folder, materialize, run_together, save_table
-from helioframe.sources.tables import MODEL_WEIGHTS, SAVED_MODELS, SAVED_SCALERS
+from helioframe.sources.tables import MODEL_WEIGHTS, SAVED_MODELS, SAVED_SCALERS, read_feeds
 
 HISTORY_LENGTHS = (24, 48, 72)
 
@@ -31,8 +30,10 @@ def _target_blocks(spark: SparkSession, tables_dir: str, split: SplitSettings, w
     return linear.target_blocks(aligned_hours(spark, tables_dir), split, window)
 
 
-def _trainable_rows(located: DataFrame, split: SplitSettings) -> DataFrame:
-    return model_input.scale_folds(linear.trainable(model_input.enrich_folds(naive.add_naive_error(located), split)))
+def _network_inputs(numbered: DataFrame, classes: DataFrame, split: SplitSettings, window: WindowSettings) -> DataFrame:
+    enriched = model_input.enrich_folds(numbered, split)
+    encoded = conv.encode_blocks(enriched, scaling.fit(enriched, model_input.SCALED_COLUMNS), classes, window)
+    return conv.trainable(encoded, linear.fold_figures(numbered, split))
 
 
 def _save_fleet_model(packed: DataFrame, runs: Sequence[FoldRun], folder: str) -> DataFrame:
@@ -116,10 +117,12 @@ def train_conv_forecaster(
     """
     model = conv.build_network(window, network)
     folder = job_folder(spark, "conv-models", out_dir)
-    hours = materialize(located_hours(spark, tables_dir), "located-hours")
-    classified = splits.split_hours(encoding.add_weather_class(hours), split)
+    weather, output = read_feeds(spark, tables_dir)
+    hours = materialize(alignment.aligned_hours(weather, output).drop(*CYCLICAL), "aligned-hours")
+    classified = splits.split_hours(encoding.add_weather_class(hours).select(*HOUR_KEY, "weather_class"), split)
     classes = save_table(conv.fleet_classes(classified), f"{folder}/classes")
-    encoded = conv.encode_blocks(_trainable_rows(hours, split), classes, window)
+    numbered = model_input.number_inputs(hours, features.site_latitudes(weather))
+    encoded = _network_inputs(numbered, classes, split, window)
     dealt = materialize(conv.deal(encoded, hours.count(), split.n_folds), "encoded-blocks")
     return _save_fleet_model(dealt, conv.train(dealt, model, window, training), folder)
 
@@ -134,8 +137,8 @@ def score_conv_forecaster(
 ) -> DataFrame:
     """Score the networks that `train_conv_forecaster` saved in `model_dir`, per site and fold and in real units."""
     classes, weights = (spark.read.parquet(f"{model_dir}/{name}") for name in ("classes", "weights"))
-    validation = _trainable_rows(located_hours(spark, tables_dir), split).where("split = 'val'")
-    encoded = conv.encode_blocks(validation, classes, window)
+    numbered = model_input.from_feeds(*read_feeds(spark, tables_dir))
+    encoded = _network_inputs(numbered, classes, split, window).where("split = 'val'")
     return user.score_forecasts(conv.forecast(encoded, conv.build_network(window, network), weights, window))
 
 
@@ -181,7 +184,8 @@ def history_length_search(
 
 def weather_to_output_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn each plant's output from the same hour's weather, and estimate it for the holdout. Saves `fits`."""
-    folded = same_hour.add_terms(features.add_solar_geometry(splits.split_hours(located_hours(spark, tables_dir))))
+    folded = splits.assign_folds(model_input.from_feeds(*read_feeds(spark, tables_dir)))
+    folded = same_hour.add_terms(features.add_solar_geometry(features.add_cyclical_time(folded)))
     rows = materialize(folded.select(*HOUR_KEY, "pos", "split", "terms", TARGET), "weather-terms")
     fitted = save_table(same_hour.fit(rows), f"{job_folder(spark, 'weather-models', out_dir)}/fits")
     estimated = same_hour.estimate(rows.where("split = 'val'"), fitted)
@@ -200,6 +204,6 @@ def score_user_model(
 
     `helioframe.models.user` describes the model's interface. Without a model, the same-hour mean is scored.
     """
-    prepared = model_input.scale_folds(model_input.enrich_folds(located_hours(spark, tables_dir), split))
+    prepared = model_input.prepare_folds(model_input.from_feeds(*read_feeds(spark, tables_dir)), split)
     load_model = load_model or user.same_hour_mean_model(window)
     return user.score_forecasts(user.forecast_windows(prepared.where("split = 'val'"), load_model, window), loss)
