@@ -1,7 +1,6 @@
 """DataFrame operators, each over all sites at once.
 
-A site may send any number of raw readings, so operators on raw rows never gather a site in one task:
-they aggregate before they shuffle, or split large groups (see `skew`). Once readings are reduced to one
-row per hour, a site has at most 8,784 rows a year and can be ordered by an ordinary window. Work that
-is heavy per row is spread again in blocks of fixed size (see `blocks`).
+One site may hold a large share of all rows, so none of these gathers a site's readings or hours in one task.
+Raw rows are aggregated before they are shuffled, or split into slices and salts (see `skew`). Windows over a
+site's hours run in segments (see `segments`), and work that is heavy per row in blocks (see `blocks`).
 """

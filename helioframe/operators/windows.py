@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from helioframe.columns import SPLIT_KEY, TARGET
 from helioframe.functions import clock
-from helioframe.operators import blocks, skew
-from helioframe.settings import BATCH_SIZE, HOURLY_WINDOWS, WindowSettings, require_positive
+from helioframe.operators import blocks, segments, skew, splits
+from helioframe.settings import BATCH_SIZE, HOURLY_WINDOWS, SplitSettings, WindowSettings, require_positive
 
 
 def starts_window(window: WindowSettings = HOURLY_WINDOWS) -> Column:
@@ -21,15 +21,15 @@ def starts_window(window: WindowSettings = HOURLY_WINDOWS) -> Column:
     return F.expr(f"{on_stride} AND pos + {window.length} <= split_end")
 
 
-def window_times(folded: DataFrame, window: WindowSettings = HOURLY_WINDOWS) -> DataFrame:
-    """Every window's `start_pos`, its first, first forecast and last hour, and how many hours it skips."""
-    timed = _each_window(window_blocks(folded, ["ts"], window), window).selectExpr(
-        *SPLIT_KEY,
-        "first_pos + start AS start_pos",
-        "ts[start] AS first_ts",
-        f"ts[start + {window.history}] AS origin_ts",
-        f"ts[start + {window.length - 1}] AS last_ts",
-    )
+def window_times(numbered: DataFrame, split: SplitSettings, window: WindowSettings = HOURLY_WINDOWS) -> DataFrame:
+    """Every window's `start_pos`, its first, first forecast and last hour, and how many hours it skips.
+
+    Takes numbered hours, so that the times are looked up once and not for each fold.
+    """
+    ahead = {"origin_ts": window.history, "last_ts": window.length - 1}
+    times = {name: f"lead(ts, {rows}) OVER ({{series}})" for name, rows in ahead.items()}
+    folded = splits.assign_folds(segments.sliding(numbered, times, after=window.length - 1), split)
+    timed = folded.where(starts_window(window)).selectExpr(*SPLIT_KEY, "pos AS start_pos", "ts AS first_ts", *times)
     return timed.withColumn("missing_hours", clock.hours_between("first_ts", "last_ts") - (window.length - 1))
 
 
@@ -90,12 +90,6 @@ def window_blocks(
     return packed.withColumn("n_windows", count_starts(0, f"n_rows - {window.length}", window.stride).cast("int"))
 
 
-def _each_window(packed: DataFrame, window: WindowSettings) -> DataFrame:
-    """A row per window of `window_blocks`, with the `start` at which it lies in its block's arrays."""
-    starts = f"sequence(0, (n_windows - 1) * {window.stride}, {window.stride})"
-    return packed.where("n_windows > 0").selectExpr("*", f"explode({starts}) AS start")
-
-
 def build_samples(
     folded: DataFrame,
     covariates: Column,
@@ -114,9 +108,11 @@ def build_samples(
     if future_covariates and past_target:
         entries["future"] = covariates
     packed = window_blocks(folded.withColumns(entries), ["ts", TARGET, *entries], window, block_rows=block_rows)
+    starts = f"sequence(0, (n_windows - 1) * {window.stride}, {window.stride})"
+    each_window = packed.where("n_windows > 0").selectExpr("*", f"explode({starts}) AS start")
     horizon = f"start + {window.history + 1}, {window.horizon}"
     x_future = [f"slice({'future' if past_target else 'past'}, {horizon}) AS x_future"] if future_covariates else []
-    return _each_window(packed, window).selectExpr(
+    return each_window.selectExpr(
         *SPLIT_KEY,
         "first_pos + start AS start_pos",
         f"ts[start + {window.history}] AS origin_ts",

@@ -128,7 +128,8 @@ def fold_store(
 
 def window_index(spark: SparkSession, tables_dir: str, window: WindowSettings = HOURLY_WINDOWS) -> DataFrame:
     """Every window of every cross-validation fold with its time range, showing which ones span gaps."""
-    return windows.window_times(_folded(spark, tables_dir, CROSS_VALIDATION), window)
+    numbered = splits.number_hours(aligned_hours(spark, tables_dir).select(*HOUR_KEY))
+    return windows.window_times(numbered, CROSS_VALIDATION, window)
 
 
 def assign_batches(spark: SparkSession, tables_dir: str, batch_size: int = BATCH_SIZE, seed: int = 0) -> DataFrame:

@@ -8,7 +8,8 @@ NAN, INF = float("nan"), float("inf")
 HOUR = timedelta(hours=1)
 START = datetime(2024, 2, 25, 5)
 
-BUSY, STUCK, POLAR, ANCIENT, CHATTY, SINGLE, TINY, WEATHER_ONLY, OUTPUT_ONLY, SPELLINGS = (1, 2, 3, -4, *range(5, 11))
+BUSY, STUCK, POLAR, ANCIENT = 1, 2, 3, -4
+CHATTY, SINGLE, TINY, WEATHER_ONLY, OUTPUT_ONLY, SPELLINGS, PATCHY = range(5, 12)
 
 # Deliberately corrupted or unusual time text, made up for the tests.
 TIME_TEXTS = (
@@ -129,6 +130,11 @@ def _feeds() -> _Feeds:
     for i in range(60):
         feeds.add_hour(POLAR, datetime(2023, 12, 20) + i * HOUR, lat=78.0, kwp=0.0)
         feeds.add_hour(CHATTY, datetime(2023, 3, 21) + i * HOUR, weather_description=f"note {i % 31}")
+    for year, n_hours in ((2011, 190), (2012, 3), (2013, 1), (2015, 230), (2016, 10), (2017, 130)):
+        for i in range(n_hours):
+            feeds.add_hour(PATCHY, datetime(year, 5, 1, 9) + i * HOUR)
+    for i in range(6):
+        feeds.add_weather(PATCHY, datetime(2012, 12, 31, 21) + i * HOUR)
     feeds.add_hour(SINGLE, START, lat=INF)
     for i in range(4):
         feeds.add_hour(TINY, START + (i + 4) * HOUR)
@@ -190,6 +196,9 @@ def _forecasts() -> list[dict]:
         (BUSY, "", -1, START, values(40)),
         (STUCK, "alpha", 0, START + 200 * HOUR, values(24)),
         (STUCK, "alpha", 1, START + 505 * HOUR, values(24)),
+        (PATCHY, "alpha", 0, datetime(2014, 1, 1), None),
+        (PATCHY, "alpha", 0, datetime(2015, 5, 2), values(24)),
+        (PATCHY, "alpha", 1, datetime(2017, 5, 2), values(24)),
         (404, "alpha", 0, START, values(24)),
     ]
     names = ("site_id", "model_name", "fold", "first_hour", "y_pred")
@@ -200,7 +209,7 @@ def _model_tables() -> dict[str, list[dict]]:
     draw = random.Random(13)
     places = [(BUSY, "train_val", 0), *((BUSY, "cv", fold) for fold in range(5)), (BUSY, "CV", 0), (BUSY, "", 0)]
     places += [(STUCK, "train_val", 7), (STUCK, "cv", 1), (ANCIENT, "train_val", 0), (ANCIENT, "cv", 0)]
-    places += [(TINY, "train_val", 0), (404, "train_val", 0), (BUSY, "cv", 3), (POLAR, "train_val", 0)]
+    places += [(PATCHY, "train_val", 0), (404, "train_val", 0), (BUSY, "cv", 3), (POLAR, "train_val", 0)]
     models = [
         {"model_id": i, "site_id": site, "split_mode": mode, "fold": fold, "saved_at": START}
         | {"keep_best": (True, None, False)[i % 3]}

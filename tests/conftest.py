@@ -34,6 +34,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def uncoalesced(spark: SparkSession) -> SparkSession:
+    """A session that keeps its eight tasks however small the data, as it would for large tables."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
 @pytest.fixture(scope="session")
 def fleet_dir() -> str:
     """A fleet large enough to judge a model's accuracy on."""

@@ -33,4 +33,4 @@ def test_help_lists_every_job(capsys):
 
 def test_a_result_can_be_saved(spark, awkward_dir, tmp_path):
     cli.main(["site_coords", "--tables-dir", awkward_dir, "--save-as", f"{tmp_path}/sites"])
-    assert spark.read.parquet(f"{tmp_path}/sites").count() == 9
+    assert spark.read.parquet(f"{tmp_path}/sites").count() == 10

@@ -3,16 +3,19 @@
 import pytest
 from pyspark.sql import functions as F
 
-from helioframe.columns import FOLD_KEY
-from helioframe.operators import encoding, model_input, scaling, splits
-from helioframe.plans import enrichment
+from helioframe.operators import alignment, encoding, features, model_input, scaling, splits
 from helioframe.settings import SplitSettings
+from helioframe.sources.tables import read_feeds
 from tests.building import frame, hour, hourly, values
 from tests.comparison import assert_same_table
 
 HALVES = SplitSettings(train_ratio=0.5, val_ratio=0.5)
 
 
+def with_scaler(folded, mode):
+    return scaling.attach(folded, scaling.fit(folded, ["kwp"], mode), ["kwp"])
+
+
 @pytest.mark.parametrize(
     ("mode", "rising", "constant"),
     [
@@ -23,9 +26,9 @@ HALVES = SplitSettings(train_ratio=0.5, val_ratio=0.5)
 )
 def test_scaling_modes(spark, mode, rising, constant):
     folded = splits.split_hours(hourly(spark, [1.0, 2.0, 3.0, 5.0], [7.0, 7.0, None, 8.0]))
-    attached = scaling.attach_fitted(folded, ["kwp"], mode)
-    saved = scaling.scaler_table(attached.select("*", scaling.first_row_scalers(["kwp"])), ["kwp"], mode)
-    for rows in (attached, scaling.attach_saved(folded, saved, ["kwp"], FOLD_KEY)):
+    attached = with_scaler(folded, mode)
+    saved = scaling.scaler_table(attached.select("*", scaling.first_row_scalers()), ["kwp"], mode)
+    for rows in (attached, scaling.attach(folded, saved, ["kwp"])):
         scaled = values(scaling.scale(rows, ["kwp"]), "site_id", "pos", "kwp")
         assert [kwp for _, _, kwp in scaled] == pytest.approx(rising + constant)
 
@@ -33,13 +36,13 @@ def test_scaling_modes(spark, mode, rising, constant):
 @pytest.mark.parametrize("mode", ["standard", "minmax", None])
 def test_unscaling_inverts_scaling(spark, mode):
     series = [-3.5, 0.25, 8.0, 19.0, 40.0]
-    scaled = scaling.scale(scaling.attach_fitted(splits.split_hours(hourly(spark, series)), ["kwp"], mode), ["kwp"])
+    scaled = scaling.scale(with_scaler(splits.split_hours(hourly(spark, series)), mode), ["kwp"])
     assert values(scaled.select(scaling.unscaled("kwp").alias("kwp")), "kwp") == pytest.approx(series, abs=1e-5)
 
 
 def test_an_unknown_scaling_mode_is_rejected(spark):
     with pytest.raises(ValueError, match="robust"):
-        scaling.attach_fitted(hourly(spark), ["kwp"], "robust")
+        scaling.fit(hourly(spark), ["kwp"], "robust")
 
 
 @pytest.fixture
@@ -54,8 +57,8 @@ def test_unseen_and_null_classes_are_all_zeros_however_they_are_encoded(classifi
     expected = list(enumerate([[0, 1], [1, 0], [0, 0], [1, 0], [0, 0], [0, 0]]))
     folded = splits.assign_folds(classified, HALVES)
     vocabulary = encoding.fit_vocabulary(folded)
-    in_one_pass = encoding.add_class_flags(splits.assign_folds(encoding.index_classes(classified), HALVES))
-    assert values(in_one_pass, "pos", "class_flags") == expected
+    by_segment = encoding.apply_vocabulary(folded, encoding.fit_vocabulary(folded, splits.FITTED_KEY))
+    assert values(by_segment, "pos", "class_flags") == expected
     assert values(encoding.apply_vocabulary(folded, vocabulary), "pos", "class_flags") == expected
     flat = encoding.apply_vocabulary_as_columns(folded, vocabulary)
     assert values(flat, "pos", "weather_other", "weather_sky is clear") == [(pos, *flags) for pos, flags in expected]
@@ -69,10 +72,11 @@ def test_too_many_flag_columns_are_refused(classified):
 
 def test_validation_hours_and_other_sites_never_reach_a_training_row(spark, awkward_dir):
     def training_rows(hours):
-        prepared = model_input.scale_folds(model_input.enrich_folds(hours))
+        prepared = model_input.prepare_folds(model_input.number_inputs(hours, features.site_latitudes(weather)))
         return prepared.where("site_id = 1 AND split = 'train'").select(*model_input.PREPARED_COLUMNS).toArrow()
 
-    hours = enrichment.located_hours(spark, awkward_dir)
+    weather, output = read_feeds(spark, awkward_dir)
+    hours = alignment.aligned_hours(weather, output)
     original = training_rows(hours)
     elsewhere = F.expr(f"site_id != 1 OR ts > TIMESTAMP_NTZ '{max(original['ts'].to_pylist())}'")
     changes = {"kwp": -F.col("ghi"), "ghi": F.col("pressure"), "weather_description": F.lit("a new class")}

@@ -5,11 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from helioframe.models import linear, per_site, same_hour, stored
-from helioframe.operators import features, splits
-from helioframe.plans import enrichment, evaluation, feeds, training
+from helioframe.operators import features, model_input, splits
+from helioframe.plans import evaluation, feeds, training
 from helioframe.plans.preparation_sql import FOLD_ROWS, HOLDOUT_ROWS
 from helioframe.settings import HOLDOUT, TrainingSettings, WindowSettings
-from helioframe.sources.tables import MODEL_WEIGHTS, SAVED_MODELS, SAVED_SCALERS
+from helioframe.sources.tables import MODEL_WEIGHTS, SAVED_MODELS, SAVED_SCALERS, read_feeds
 from tests.building import values
 from tests.comparison import assert_same_table
 from tests.samples import inputs_and_targets, varying_folds
@@ -119,8 +119,8 @@ def test_results_do_not_depend_on_the_block_size(spark, awkward_dir):
 
     def results(block_rows):
         packed = linear.target_blocks(hours, block_rows=block_rows)
-        cells = stored.forecast_validation(hours, models, [HOLDOUT], block_rows=block_rows)
-        predictions = cells.select("model_id", "start_pos", "step", "ts", "y_pred", "y_true", "naive_mae")
+        cells = stored.forecast_validation(stored.number_channels(hours), models, [HOLDOUT], block_rows=block_rows)
+        predictions = cells.select("model_id", "start_pos", "step", "ts", "y_pred", "y_true")
         return [rows.toArrow() for rows in (per_site.fit_ridge(packed), per_site.fit_minibatch(packed), predictions)]
 
     for small, large in zip(results(17), results(5000)):
@@ -162,9 +162,8 @@ def test_weather_estimates_are_finite_and_ignore_validation_output(spark, awkwar
     def estimates(rows):
         return values(same_hour.estimate(rows, same_hour.fit(rows)), "site_id", "ts", "y_pred")
 
-    rows = same_hour.add_terms(
-        features.add_solar_geometry(splits.split_hours(enrichment.located_hours(spark, awkward_dir)))
-    )
+    folded = splits.assign_folds(model_input.from_feeds(*read_feeds(spark, awkward_dir)))
+    rows = same_hour.add_terms(features.add_solar_geometry(features.add_cyclical_time(folded)))
     original = estimates(rows)
     assert np.isfinite([y_pred for _, _, y_pred in original]).all()
     assert estimates(rows.withColumn("kwp", F.expr("if(split = 'val', float(99), kwp)"))) == original

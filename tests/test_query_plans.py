@@ -56,13 +56,33 @@ def test_a_split_reads_only_the_columns_it_needs_and_parses_times_once(plan_of):
     plan = plan_of(datasets.expanding_cv_split)
     assert "ReadSchema: struct<reading_id:bigint,site_id:bigint,dt_iso:string>" in plan
     assert len([line for line in plan.splitlines() if "RLIKE" in line]) == 1
-    assert plan.count("Exchange") == 3
 
 
 @pytest.mark.parametrize(
-    "job", [
-        feeds.feed_quality_report, temporal.informative_lags, backtests.forecast_mase, evaluation.predict_saved_models
-    ]
+    "job", [datasets.training_samples, datasets.window_index, temporal.seasonal_decompose, backtests.cv_summary]
+)
+def test_no_window_orders_a_whole_series(plan_of, job):
+    assert not re.findall(r"windowspecdefinition\(site_id#\w+, (?:ts|pos)#\w+ (?:ASC|DESC)", plan_of(job))
+
+
+def test_numbering_and_scaling_share_one_shuffle_of_the_hours(plan_of):
+    plan = plan_of(datasets.scale_minmax)
+    final_stage, its_input = plan.split("Exchange")[:2]
+    assert final_stage.count("ShuffledHashJoin") == 2
+    assert re.match(r" hashpartitioning\(site_id#\w+, segment#.*REPARTITION_BY_COL", its_input)
+    assert len(re.findall(r"- Exchange .*REPARTITION_BY_COL", plan)) == 1
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        datasets.training_samples,
+        temporal.seasonal_decompose,
+        temporal.informative_lags,
+        feeds.feed_quality_report,
+        backtests.forecast_mase,
+        evaluation.predict_saved_models,
+    ],
 )
 def test_a_job_that_uses_the_meter_rows_twice_scans_them_once(plan_of, job):
     assert len(re.findall(r"FileScan parquet \[[^]]*date_time", plan_of(job))) == 1

@@ -4,7 +4,7 @@ import logging
 
 import pytest
 
-from helioframe.columns import FOLD_KEY, MEASURES_AND_TARGET
+from helioframe.columns import MEASURES_AND_TARGET
 from helioframe.operators import model_input, scaling, splits, windows
 from helioframe.plans import datasets, evaluation, feeds, preparation, profile, temporal, uploads
 from helioframe.settings import CROSS_VALIDATION
@@ -30,9 +30,7 @@ def test_preparation_saves_what_evaluation_needs_and_a_rerun_replaces_it(spark,
     assert all(names(tmp_path / table) == {"fold=0"} for table in ("folds", "scalers", "vocabulary", "targets"))
 
     hours, scalers, sizes = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("hours", "scalers", "sizes"))
-    attached = scaling.attach_saved(
-        splits.split_hours(hours).where("split = 'val'"), scalers, MEASURES_AND_TARGET, FOLD_KEY
-    )
+    attached = scaling.attach(splits.split_hours(hours).where("split = 'val'"), scalers, MEASURES_AND_TARGET)
     columns = ("site_id", "ts", *MEASURES_AND_TARGET)
     assert_same_table(
         scaling.scale(attached, MEASURES_AND_TARGET).select(*columns).toArrow(),

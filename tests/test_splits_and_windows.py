@@ -53,7 +53,8 @@ def test_folds_expand_and_never_overrun(spark, options, ends):
 )
 def test_samples_equal_plain_slices_whatever_the_block_size(spark, window, block_rows):
     series = [None if i % 9 == 4 else float(i) for i in range(50)]
-    folded = splits.split_hours(hourly(spark, series))
+    numbered = splits.number_hours(hourly(spark, series))
+    folded = splits.assign_folds(numbered)
     samples = windows.build_samples(
         folded, vector(["-pos"], "float"), window, future_covariates=True, block_rows=block_rows
     )
@@ -68,7 +69,7 @@ def test_samples_equal_plain_slices_whatever_the_block_size(spark, window, block
         past, future = range(start, start + window.history), range(start + window.history, start + window.length)
         expected.append((start, [[-i, series[i]] for i in past], [[-i] for i in future], [series[i] for i in future]))
     assert values(samples, "start_pos", "x_hist", "x_future", "y_future") == expected
-    assert values(windows.window_times(folded, window), "start_pos") == starts
+    assert values(windows.window_times(numbered, SplitSettings(), window), "start_pos") == starts
     assert sum(values(windows.split_sizes(folded, window), "n_windows")) == len(starts)
 
 
@@ -98,7 +99,7 @@ def test_naive_backtest_weights_equal_real_windows(spark):
     series = np.random.default_rng(1).random(60)
     window = WindowSettings(4, 3, stride=2, min_start=1)
     split = SplitSettings(train_ratio=0.5, val_ratio=0.5)
-    folded = splits.split_hours(naive.add_naive_error(hourly(spark, series.tolist()), season=4), split)
+    folded = splits.assign_folds(naive.add_naive_error(splits.number_hours(hourly(spark, series.tolist())), 4), split)
     starts = range(32, 54, 2)
     errors = np.abs([series[i] - series[i - 4] for start in starts for i in range(start + 4, start + 7)])
     in_sample = np.abs(series[4:30] - series[:26]).mean()
