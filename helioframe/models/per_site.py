@@ -1,6 +1,7 @@
 """A linear forecaster for every site: ridge regression in closed form, or Adam on shuffled mini-batches.
 
-Sites and folds train side by side, each in the task that its blocks stream through.
+Sites and folds train side by side, each in the task that its blocks stream through. The calendar bounds what
+that task sees: 8,784 numbers a year, however many readings the site sent.
 """
 
 import math

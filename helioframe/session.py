@@ -21,8 +21,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A megabyte of Parquet holds about 100,000 readings, which is worth a task.
     "spark.sql.files.openCostInBytes": "1m",
-    # Windows keep a site's hours in a plain buffer up to about seven years, and spill only beyond.
-    "spark.sql.windowExec.buffer.in.memory.threshold": "65536",
+    # A segment of a year's hours then fits a window's plain buffer, and needs no spillable one.
+    "spark.sql.windowExec.buffer.in.memory.threshold": "16384",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
