@@ -42,7 +42,10 @@ def training_statistics(folded: DataFrame, columns: Sequence[str], keys: Sequenc
 
 
 def fit(folded: DataFrame, columns: Sequence[str], mode: str | None = "standard") -> DataFrame:
-    """The scaler of each site and fold. Mode None fits nothing, and its empty scaler changes nothing."""
+    """The scaler of each site and fold. Mode None fits nothing, and its empty scaler changes nothing.
+
+    It has the `segments.EXTENT` of `folded`, for attaching to the same rows. Drop that to use it on others.
+    """
     require_scaling_mode(mode)
     scalers = training_statistics(folded, columns, FITTED_KEY).withColumn("scaling_mode", F.lit(mode).cast("string"))
     return scalers.where("scaling_mode IS NOT NULL")

@@ -106,6 +106,7 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFram
     """Left-join `summary`, which has one row per `keys`, to `rows`.
 
     A summary with the `EXTENT` is copied to each of its site's segments, and segmented rows stay where they are.
+    It must have been made from these same rows; drop the `EXTENT` to attach it to any others.
     """
     if "segment" not in rows.columns or EXTENT[0] not in summary.columns:
         return rows.join(summary.drop(*EXTENT), list(keys), "left")
