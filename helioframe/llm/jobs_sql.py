@@ -1,6 +1,20 @@
 """DuckDB statements of what the exact corpus jobs return, written by brute force."""
 
 _LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_BETWEEN_SPACES = r"[^\x20\x09-\x0D]+"
+_ALPHANUMERIC = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+
+
+def _words(table: str, key: str, pattern: str) -> str:
+    """One row per word of each text, with its `word_no` from 1 and the list of up to ten words `ahead` from it."""
+    return f"""
+    SELECT {key}, word_no,
+        list(word) OVER (PARTITION BY {key} ORDER BY word_no ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
+    FROM (
+        SELECT {key}, unnest(words) AS word, generate_subscripts(words, 1) AS word_no
+        FROM (SELECT {key}, regexp_extract_all({_LOWERED}, '{pattern}') AS words FROM {table})
+    )"""
+
 
 EXACT_COPIES = r"""
 WITH squeezed AS (
@@ -14,13 +28,10 @@ FROM squeezed
 WINDOW ranked AS (PARTITION BY content ORDER BY n_points DESC, doc_id)
 """
 
-NEAR_COPY_COMPONENTS = rf"""
-WITH RECURSIVE worded AS (
-    SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words FROM documents
-), shingles AS (
-    SELECT DISTINCT doc_id,
-        unnest([array_to_string(words[i : i + 2], ' ') FOR i IN range(1, greatest(len(words) - 1, 2))]) AS shingle
-    FROM worded WHERE len(words) > 0
+NEAR_COPY_COMPONENTS = f"""
+WITH RECURSIVE shingles AS (
+    SELECT DISTINCT doc_id, array_to_string(ahead[:3], ' ') AS shingle
+    FROM ({_words("documents", "doc_id", _BETWEEN_SPACES)}) WHERE len(ahead) >= 3 OR word_no = 1
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), shared AS (
@@ -36,26 +47,20 @@ WITH RECURSIVE worded AS (
 SELECT doc_id, n AS n_shingles, min(target) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
 """
 
-BENCHMARK_OVERLAP = rf"""
-WITH texts AS (
-    SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words FROM documents
-), items AS (
-    SELECT item_id, regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words,
-        least(len(words), 10) AS width
-    FROM benchmark
-), item_windows AS (
-    SELECT item_id,
-        unnest([array_to_string(words[i : i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS phrase
-    FROM items WHERE width > 0
+BENCHMARK_OVERLAP = f"""
+WITH words AS ({_words("documents", "doc_id", _ALPHANUMERIC)}), item_windows AS (
+    SELECT item_id, len(ahead) AS width, array_to_string(ahead, ' ') AS phrase
+    FROM ({_words("benchmark", "item_id", _ALPHANUMERIC)}) WHERE len(ahead) = 10 OR word_no = 1
 ), text_windows AS (
-    SELECT doc_id, width, unnest(range(1, len(words) - width + 2)) AS first_word,
-        unnest([array_to_string(words[i : i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS phrase
-    FROM texts, (SELECT DISTINCT width FROM items WHERE width > 0)
+    SELECT doc_id, word_no, array_to_string(ahead[:width], ' ') AS phrase
+    FROM words, (SELECT DISTINCT width FROM item_windows)
 ), hits AS (
-    SELECT doc_id, item_id::VARCHAR AS item, unnest(range(first_word, first_word + width)) AS word_no
+    SELECT doc_id, item_id::VARCHAR AS item, unnest(range(word_no, word_no + width)) AS hit
     FROM text_windows JOIN item_windows USING (phrase)
+), sizes AS (
+    SELECT doc_id, count(word_no) AS n_words FROM documents LEFT JOIN words USING (doc_id) GROUP BY doc_id
 )
-SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT word_no) AS n_hit, count(DISTINCT item) AS n_items,
+SELECT doc_id, n_words, count(DISTINCT hit) AS n_hit, count(DISTINCT item) AS n_items,
     sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256, n_hit > 0 AS contaminated
-FROM texts LEFT JOIN hits USING (doc_id) GROUP BY doc_id
+FROM sizes LEFT JOIN hits USING (doc_id) GROUP BY doc_id, n_words
 """
