@@ -43,9 +43,16 @@ def uncoalesced(spark: SparkSession) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def fleet_dir() -> str:
+def sample_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def fleet_dir(sample_root: Path) -> str:
     """A fleet large enough to judge a model's accuracy on."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return str(sample_root / "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -54,9 +61,9 @@ def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -
 
 
 @pytest.fixture(scope="session")
-def mixed_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+def mixed_dir(spark: SparkSession, sample_root: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
     """A small realistic fleet with the awkward sites beside it."""
-    sample = Path(os.environ["TEST_DATA_DIR"], "sf0.001")
+    sample = sample_root / "sf0.001"
     tables = {
         name: pq.read_table(sample / f"{name}.parquet").to_pylist() + rows for name, rows in awkward_tables().items()
     }
