@@ -1,78 +1,92 @@
 """Backfills: each runs an incremental job over the stored feeds in several deliveries, and returns its table.
 
-A run that was stopped can be started again with the same `out_dir`, and ends with the same table. For live
+A run with the same `out_dir` finishes a stopped one, and adds the files that the feeds have gained. For live
 feeds, start the same jobs from `helioframe.streaming` on your own streams.
 """
 
+from functools import partial
+from itertools import zip_longest
+
 from pyspark.sql import DataFrame, SparkSession
 
 from helioframe.sources.storage import job_folder, run_together
 from helioframe.sources.tables import FORECASTS, OUTPUT, WEATHER
 from helioframe.streaming import hours, output, weather
-from helioframe.streaming.backfill import DELIVERIES, Backfill
+from helioframe.streaming.backfill import DEFAULT_DELIVERIES, Backfill, DeliverySettings
 from helioframe.streaming.runner import StreamRunner
 
-# A backfill delivery spans years and all sites, so finer partitions would only make more files.
-_PERIOD = "year"
-_SITE_BUCKETS = 4
+# Stored feeds hold years of readings, so a delivery from them spans months and not days.
+_PERIOD = "month"
 
 
-def _both_feeds(spark: SparkSession, tables_dir: str, folder: str) -> list[Backfill]:
-    return run_together(
-        spark, lambda: Backfill(spark, WEATHER, tables_dir, folder), lambda: Backfill(spark, OUTPUT, tables_dir, folder)
-    )
+def _both_feeds(spark: SparkSession, tables_dir: str, folder: str, deliveries: DeliverySettings) -> list[Backfill]:
+    feeds = (partial(Backfill, spark, table, tables_dir, folder, deliveries) for table in (WEATHER, OUTPUT))
+    return run_together(spark, *feeds)
 
 
-def upsert_hours(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def upsert_hours(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, deliveries: DeliverySettings = DEFAULT_DELIVERIES
+) -> DataFrame:
     """Keep a stored hourly table current by merging deliveries of new, late and repeated readings into it."""
     folder = job_folder(spark, "upsert-hours", out_dir)
     table = hours.open_table(spark, f"{folder}/hours", _PERIOD)
-    feeds = _both_feeds(spark, tables_dir, folder)
-    for number in range(DELIVERIES):
-        hours.apply_delivery(table, *(feed.delivery(number) for feed in feeds))
+    feeds = _both_feeds(spark, tables_dir, folder, deliveries)
+    for delivered in zip_longest(*(feed.pending() for feed in feeds)):
+        hours.apply_delivery(table, *(feed.nothing() if rows is None else rows for feed, rows in zip(feeds, delivered)))
     return table.read()
 
 
-def stream_aligned_hours(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_aligned_hours(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, deliveries: DeliverySettings = DEFAULT_DELIVERIES
+) -> DataFrame:
     """Align weather and output continuously as both feeds arrive, late and repeated readings included."""
     folder = job_folder(spark, "stream-hours", out_dir)
     table = hours.open_table(spark, f"{folder}/hours", _PERIOD)
-    streams = (feed.stream() for feed in _both_feeds(spark, tables_dir, folder))
+    streams = (feed.stream() for feed in _both_feeds(spark, tables_dir, folder, deliveries))
     hours.start(*streams, table, StreamRunner(f"{folder}/progress")).awaitTermination()
     return hours.aligned(table)
 
 
-def stream_irradiance_features(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_irradiance_features(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, deliveries: DeliverySettings = DEFAULT_DELIVERIES
+) -> DataFrame:
     """Enrich each weather reading with sun position and irradiance indices as it arrives, once per reading."""
     folder = job_folder(spark, "stream-irradiance", out_dir)
     table = weather.open_enriched(spark, f"{folder}/readings", _PERIOD)
-    readings = Backfill(spark, WEATHER, tables_dir, folder).stream()
+    readings = Backfill(spark, WEATHER, tables_dir, folder, deliveries).stream()
     weather.start_enriching(readings, table, StreamRunner(f"{folder}/progress")).awaitTermination()
     return table.read()
 
 
-def stream_measure_stats(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_measure_stats(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, deliveries: DeliverySettings = DEFAULT_DELIVERIES
+) -> DataFrame:
     """Keep running missing counts, means, spreads and ranges of every measure per site as the weather arrives."""
     folder = job_folder(spark, "stream-statistics", out_dir)
-    table = weather.open_statistics(spark, f"{folder}/statistics", _SITE_BUCKETS)
-    readings = Backfill(spark, WEATHER, tables_dir, folder).stream()
+    table = weather.open_statistics(spark, f"{folder}/statistics")
+    readings = Backfill(spark, WEATHER, tables_dir, folder, deliveries).stream()
     weather.start_statistics(readings, table, StreamRunner(f"{folder}/progress")).awaitTermination()
     return table.read()
 
 
-def stream_latest_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_latest_history(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, deliveries: DeliverySettings = DEFAULT_DELIVERIES
+) -> DataFrame:
     """Keep each site's latest 72 hours of output ready as forecast input while meter readings arrive."""
     folder = job_folder(spark, "stream-history", out_dir)
-    table = output.open_histories(spark, f"{folder}/histories", _SITE_BUCKETS)
-    readings = Backfill(spark, OUTPUT, tables_dir, folder).stream()
+    table = output.open_histories(spark, f"{folder}/histories")
+    readings = Backfill(spark, OUTPUT, tables_dir, folder, deliveries).stream()
     output.start_histories(readings, table, StreamRunner(f"{folder}/progress")).awaitTermination()
     return output.forecast_inputs(table)
 
 
-def stream_forecast_errors(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_forecast_errors(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, deliveries: DeliverySettings = DEFAULT_DELIVERIES
+) -> DataFrame:
     """Track each outside model's daily error per site as the measured output arrives."""
     folder = job_folder(spark, "stream-errors", out_dir)
     table = output.open_daily_errors(spark, f"{folder}/errors", _PERIOD)
-    readings, forecasts = Backfill(spark, OUTPUT, tables_dir, folder).stream(), FORECASTS.read(spark, tables_dir)
+    readings = Backfill(spark, OUTPUT, tables_dir, folder, deliveries).stream()
+    forecasts = FORECASTS.read(spark, tables_dir)
     output.start_daily_errors(readings, forecasts, table, StreamRunner(f"{folder}/progress")).awaitTermination()
     return table.read()

@@ -14,14 +14,6 @@ class Folder:
         self._hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    @classmethod
-    def temporary(cls, spark: SparkSession, parent: str, name: str) -> "Folder":
-        """Make a new, uniquely named folder in `parent` that is removed again when the application ends."""
-        folder = cls(spark, f"{parent}/{name}-{uuid.uuid4().hex}")
-        folder._files.mkdirs(folder._hadoop_path(folder.path))
-        folder._files.deleteOnExit(folder._hadoop_path(folder.path))
-        return folder
-
     def _entry(self, name: str) -> JavaObject:
         return self._hadoop_path(f"{self.path}/{name}")
 
@@ -29,9 +21,17 @@ class Folder:
         """The last path segments of the entries that match a glob pattern."""
         return [match.getPath().getName() for match in self._files.globStatus(self._entry(pattern)) or []]
 
-    def changed_at(self, name: str) -> int:
-        """When an entry was last changed, in milliseconds since 1970."""
-        return self._files.getFileStatus(self._entry(name)).getModificationTime()
+    def is_folder(self, name: str) -> bool:
+        return self._files.getFileStatus(self._entry(name)).isDirectory()
+
+    def touch(self, name: str, changed_at: int) -> None:
+        """Set when an entry was last changed, in milliseconds since 1970, where the file system allows that."""
+        self._files.setTimes(self._entry(name), changed_at, -1)
+
+    def finish(self, draft: str, name: str) -> None:
+        """Give a completely written file or folder its final name."""
+        if not self._files.rename(self._entry(draft), self._entry(name)):
+            raise OSError(f"could not publish {self.path}/{name}")
 
     def read(self, name: str) -> bytes:
         stream = self._files.open(self._entry(name))
@@ -42,12 +42,25 @@ class Folder:
 
     def publish(self, name: str, content: bytes) -> str:
         """Write a new file and return its URI. It is renamed from a draft, so nobody sees it half written."""
-        draft, final = self._entry(f"_draft-{name}"), self._entry(name)
-        stream = self._files.create(draft)
+        draft = f"_draft-{name}"
+        stream = self._files.create(self._entry(draft))
         try:
             stream.write(content)
         finally:
             stream.close()
-        if not self._files.rename(draft, final):
-            raise OSError(f"could not publish {self.path}/{name}")
-        return self._files.makeQualified(final).toUri().toString()
+        self.finish(draft, name)
+        return self._files.makeQualified(self._entry(name)).toUri().toString()
+
+
+class ScratchFolder(Folder):
+    """A new, uniquely named folder in `parent`, which is removed again when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, name: str) -> None:
+        super().__init__(spark, f"{parent}/{name}-{uuid.uuid4().hex}")
+        self._made = self._hadoop_path(self.path)
+        self._files.mkdirs(self._made)
+        self._files.deleteOnExit(self._made)
+
+    def discard(self) -> None:
+        """Remove the folder now, once nothing will read it again."""
+        self._files.delete(self._made, True)

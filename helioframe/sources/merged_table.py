@@ -65,6 +65,14 @@ class MergedTable:
         self._commit(changes, choose, replace=False)
 
     def _commit(self, changes: DataFrame, combine: Combine, replace: bool) -> None:
+        # The changes are read more than once, and each read would otherwise parse them or update state again.
+        changes.persist()
+        try:
+            self._write_version(changes, combine, replace)
+        finally:
+            changes.unpersist()
+
+    def _write_version(self, changes: DataFrame, combine: Combine, replace: bool) -> None:
         part = F.expr(f"{self._partitioning} AS part")
         touched = {row.part for row in changes.select(part).distinct().collect()}
         if not touched:

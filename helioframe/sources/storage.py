@@ -11,7 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from helioframe.sources.folder import Folder
+from helioframe.sources.folder import ScratchFolder
 
 logger = logging.getLogger("helioframe")
 
@@ -39,9 +39,9 @@ def job_folder(spark: SparkSession, job: str, out_dir: str | None = None) -> str
     return f"{shared_root(spark)}/helioframe/{job}-{uuid.uuid4().hex}"
 
 
-def scratch_folder(spark: SparkSession, name: str) -> Folder:
+def scratch_folder(spark: SparkSession, name: str) -> ScratchFolder:
     """A new folder in the shared one, which is removed when the application ends."""
-    return Folder.temporary(spark, f"{shared_root(spark)}/helioframe/scratch", name)
+    return ScratchFolder(spark, f"{shared_root(spark)}/helioframe/scratch", name)
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:

@@ -1,49 +1,94 @@
-"""Feeding a stored table to an incremental job in several deliveries, as when the job is first set up."""
+"""Feeding a stored table to an incremental job in deliveries, in the order in which its rows arrived."""
+
+import time
+import uuid
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
+from helioframe.settings import require_positive
 from helioframe.sources.folder import Folder
 from helioframe.sources.storage import parquet_writer
 from helioframe.sources.tables import Table
 
-DELIVERIES = 3
-_FILES_PER_DELIVERY = 4
+
+@dataclass(frozen=True)
+class DeliverySettings:
+    """A feed's files are taken in about `intake_bytes` at a time, and cut into `per_intake` deliveries of `files`."""
+
+    intake_bytes: int = 12 << 30
+    per_intake: int = 3
+    files: int = 4
+
+    def __post_init__(self) -> None:
+        require_positive(intake_bytes=self.intake_bytes, per_intake=self.per_intake, files=self.files)
 
 
-def _copy_once(rows: DataFrame, table: Table, tables: Folder, inbox: Folder) -> str:
-    """Copy a feed into `inbox` as more files, unless an earlier run has copied it and it has not changed since."""
-    source = f"{table.path(tables.path)} {tables.changed_at(table.file_name)}".encode()
-    receipt, path = f"{table.name}.copied", table.path(inbox.path)
-    if not inbox.names(receipt):
-        parquet_writer(rows.repartition(DELIVERIES * _FILES_PER_DELIVERY, "reading_id")).save(path, mode="overwrite")
-        inbox.publish(receipt, source)
-    elif inbox.read(receipt) != source:
-        raise ValueError(f"{inbox.path} holds a backfill of other {table.name}; use a new folder")
-    return path
+DEFAULT_DELIVERIES = DeliverySettings()
 
 
 class Backfill:
-    """A feed's rows, unchanged, grouped by file into at least `DELIVERIES` deliveries.
+    """A feed's rows, unchanged, as deliveries of bounded size in the job's `folder`.
 
-    A feed with enough files is read where it lies. A smaller one is copied into more files in the job's
-    `folder`, once, so that a resumed stream finds the files that it already knows.
+    Each delivery is a stretch of arrival times, so it touches few periods of the table that it goes into.
+    Every file of the feed is taken in once, whether there is one or there are many: a later run adds the
+    files that are new, and does not notice one that was changed in place.
     """
 
-    def __init__(self, spark: SparkSession, table: Table, tables_dir: str, folder: str) -> None:
-        self._spark, self._schema = spark, table.schema
-        self._path = table.path(tables_dir)
-        rows = table.read_path(spark, self._path)
-        self._files = rows.inputFiles()
-        if len(self._files) < DELIVERIES:
-            self._path = _copy_once(rows, table, Folder(spark, tables_dir), Folder(spark, f"{folder}/deliveries"))
-            self._files = spark.read.schema(self._schema).parquet(self._path).inputFiles()
+    def __init__(
+        self,
+        spark: SparkSession,
+        table: Table,
+        tables_dir: str,
+        folder: str,
+        settings: DeliverySettings = DEFAULT_DELIVERIES,
+    ) -> None:
+        self._spark, self._settings = spark, settings
+        self._schema = table.read(spark, tables_dir).schema
+        self._inbox = Folder(spark, f"{folder}/deliveries/{table.name}")
+        self._receipts = Folder(spark, f"{folder}/receipts/{table.name}")
+        path = table.path(tables_dir)
+        if not self._inbox.names("_source"):
+            self._inbox.publish("_source", path.encode())
+        elif self._inbox.read("_source") != path.encode():
+            raise ValueError(f"{folder} holds a backfill of other {table.name}; use a new folder")
+
+        # A stream takes a folder or a pattern, so a lone file is named by a pattern that only it matches.
+        watched = path if Folder(spark, tables_dir).is_folder(table.file_name) else f"{path[:-1]}[{path[-1]}]"
+        reader = spark.readStream.schema(self._schema).option("maxBytesPerTrigger", settings.intake_bytes)
+        intake = reader.option("maxFileAge", "36500d").parquet(watched).writeStream.foreachBatch(self._cut)
+        intake = intake.option("checkpointLocation", f"{folder}/intake/{table.name}").trigger(availableNow=True)
+        intake.start().awaitTermination()
+
+    def _cut(self, rows: DataFrame, intake_no: int) -> None:
+        name, draft = f"intake-{intake_no:08}", f"_draft-{uuid.uuid4().hex}"
+        if self._inbox.names(name):
+            return
+        n_files = self._settings.per_intake * self._settings.files
+        in_arrival_order = rows.repartitionByRange(n_files, "received_at", "reading_id")
+        parquet_writer(in_arrival_order).save(f"{self._inbox.path}/{draft}")
+        # A stream reads files in the order in which they were last changed.
+        for changed_at, file in enumerate(sorted(self._inbox.names(f"{draft}/part-*")), round(time.time() * 1000)):
+            self._inbox.touch(f"{draft}/{file}", changed_at)
+        self._inbox.finish(draft, name)
 
     def stream(self) -> DataFrame:
         """The rows as a stream with a batch per delivery."""
-        per_batch = max(len(self._files) // DELIVERIES, 1)
-        return self._spark.readStream.schema(self._schema).option("maxFilesPerTrigger", per_batch).parquet(self._path)
+        reader = self._spark.readStream.schema(self._schema).option("maxFilesPerTrigger", self._settings.files)
+        return reader.option("recursiveFileLookup", True).parquet(self._inbox.path)
+
+    def pending(self) -> Iterator[DataFrame]:
+        """The deliveries that no run has finished. One counts as finished when the caller asks for the next."""
+        for intake in sorted(self._inbox.names("intake-*")):
+            paths = (f"{self._inbox.path}/{intake}/{file}" for file in sorted(self._inbox.names(f"{intake}/part-*")))
+            for number, delivery in enumerate(batched(paths, self._settings.files)):
+                receipt = f"{intake}-{number}-of-{self._settings.files}-files"
+                if not self._receipts.names(receipt):
+                    yield self._spark.read.schema(self._schema).parquet(*delivery)
+                    self._receipts.publish(receipt, b"")
 
-    def delivery(self, number: int) -> DataFrame:
-        """One of the `DELIVERIES`, from 0. It reads only its own files."""
-        reader = self._spark.read.schema(self._schema).option("basePath", self._path)
-        return reader.parquet(*sorted(self._files)[number::DELIVERIES])
+    def nothing(self) -> DataFrame:
+        """A delivery without rows."""
+        return self._spark.read.schema(self._schema).parquet()

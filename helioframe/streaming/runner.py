@@ -35,16 +35,8 @@ class StreamRunner:
 
     def start_aggregation(self, aggregated: DataFrame, store: BatchAction) -> StreamingQuery:
         """Pass the groups that each batch updates to `store`, which must tolerate a repeated batch."""
-
-        def store_once(updates: DataFrame, _: int) -> None:
-            # A merge reads its changes several times, and each read would otherwise run the state update again.
-            updates.persist()
-            try:
-                store(updates)
-            finally:
-                updates.unpersist()
-
-        return self._start(aggregated, aggregated.writeStream.outputMode("update").foreachBatch(store_once))
+        updates = aggregated.writeStream.outputMode("update")
+        return self._start(aggregated, updates.foreachBatch(lambda batch, _: store(batch)))
 
     def _start(self, rows: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
