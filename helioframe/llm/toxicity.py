@@ -8,6 +8,7 @@ Here every labelled sentence with an identity term is paired with copies that na
 penalises the squared change in log-odds between the two.
 """
 
+import math
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -39,14 +40,14 @@ IDENTITY_TERMS = (
     ("immigrants", "refugees", "foreigners", "citizens"),
     ("blind", "deaf", "disabled", "autistic", "elderly", "young"),
 )
-STEM_LENGTHS = (4, 5, 7)
+STEM_LENGTHS = (3, 4, 5, 6, 7)
 
 _SENTENCE_BREAK = r"(?<=[.!?])\s|\n"
 _WORD = re.compile(r"([^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+)")
-# The log-likelihood ratio that a cue needs. Chance reaches it for about one word in a thousand.
-_LEAST_EVIDENCE = 5.0
-_LASSO = 0.3
-_RIDGE = 0.05
+# The log-likelihood ratio that a cue needs. Chance reaches it for about one word in six thousand.
+_LEAST_EVIDENCE = 6.5
+_LASSO = 0.1
+_RIDGE = 0.1
 _STEPS = 400
 _LEARNING_RATE = 0.2
 
@@ -83,7 +84,7 @@ def _cues_of(texts: pa.Array, known: Sequence[str] | None = None) -> tuple[np.nd
     forms = [lowered]
     for length in STEM_LENGTHS:
         stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(lowered, 0, length), "*", "")
-        forms.append(pc.if_else(pc.greater_equal(pc.utf8_length(lowered), length), stems, None))
+        forms.append(pc.if_else(pc.greater(pc.utf8_length(lowered), length), stems, None))
     spelled = pa.concat_arrays(forms)
     cues = pc.unique(spelled).drop_null() if known is None else pa.array(known, pa.string())
     numbers = pc.index_in(spelled, cues).fill_null(-1).to_numpy().reshape(len(forms), -1)
@@ -109,8 +110,12 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"cue": cues, "toxic": toxic, "clean": clean})
 
 
-def _select_cues(examples: DataFrame, limit: int) -> list[str]:
-    """The cues that toxic documents have most clearly more often than their share of all cues would suggest."""
+def _select_cues(examples: DataFrame, limit: int) -> dict[str, float]:
+    """The cues that toxic documents have most clearly more often than their share of all cues would suggest.
+
+    Each comes with the weight that the fit is drawn to: for a word, a cautious estimate of what it says alone.
+    An insult that the labels only show beside others would otherwise be found redundant, and get no weight.
+    """
     counted = examples.select("text", "label").mapInArrow(_count_cues, "cue string, toxic long, clean long")
     counts = counted.groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     counts = stage(counts, "cue-counts").rows
@@ -122,7 +127,9 @@ def _select_cues(examples: DataFrame, limit: int) -> list[str]:
 
     evidence = surprise("toxic", share) + surprise("clean", 1 - share)
     telling = counts.filter((F.col("toxic") > share * uses) & (evidence >= _LEAST_EVIDENCE))
-    return [row.cue for row in telling.orderBy(evidence.desc(), "cue").select("cue").take(limit)]
+    log_ratio = F.expr("ln((toxic + 0.5D) / (clean + 0.5D)) - sqrt(1 / (toxic + 0.5D) + 1 / (clean + 0.5D))")
+    alone = F.when(F.col("cue").endswith("*"), 0.0).otherwise(log_ratio - math.log(share / (1 - share)))
+    return dict(telling.orderBy(evidence.desc(), "cue").select("cue", alone).take(limit))
 
 
 def counterfactuals(sentence: str, identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS) -> list[str]:
@@ -175,18 +182,20 @@ class _Presence:
         return np.bincount(self._columns, values[self._rows], self._width)
 
 
-def _minimize(examples: pa.Table, changes: pa.Table, width: int, pairing: float) -> np.ndarray:
+def _minimize(examples: pa.Table, changes: pa.Table, priors: np.ndarray, pairing: float) -> np.ndarray:
     """The weights and then the bias, by Adam steps projected onto non-negative weights."""
-    present, lost, gained = (_Presence(lists, width) for lists in (examples["cues"], changes["lost"], changes["gained"]))
+    columns = examples["cues"], changes["lost"], changes["gained"]
+    present, lost, gained = (_Presence(lists, len(priors)) for lists in columns)
     labels, sentences = examples["label"].to_numpy(), changes["sentences"].to_numpy()
     importance = examples["weight"].to_numpy() / examples["weight"].to_numpy().min()
-    solution, momentum, energy = np.zeros((3, width + 1))
+    solution, momentum, energy = np.zeros((3, len(priors) + 1))
     for step in range(1, _STEPS + 1):
         weights, bias = solution[:-1], solution[-1]
         errors = importance * (sigmoid(present.times(weights) + bias) - labels)
         shifts = 2 * pairing * sentences * (lost.times(weights) - gained.times(weights))
         unfairness = lost.transposed_times(shifts) - gained.transposed_times(shifts)
-        gradient = np.append(present.transposed_times(errors) + unfairness + _LASSO + _RIDGE * weights, errors.sum())
+        shrinkage = _LASSO + _RIDGE * (weights - priors)
+        gradient = np.append(present.transposed_times(errors) + unfairness + shrinkage, errors.sum())
         momentum = 0.9 * momentum + 0.1 * gradient
         energy = 0.9 * energy + 0.1 * gradient**2
         solution -= _LEARNING_RATE * (1 - step / _STEPS) * momentum / (np.sqrt(energy * (1 - 0.9**step)) + 1e-8)
@@ -211,9 +220,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicityTraining
     if examples.count == 0:
         return ToxicityModel((), np.zeros(0), -np.inf)
 
-    cues = _select_cues(examples.rows, settings.max_cues)
+    priors = _select_cues(examples.rows, settings.max_cues)
+    cues = list(priors)
     rows = _with_cues(examples.rows, "text", cues, "cues").drop("text").toArrow().sort_by("doc_id")
-    solution = _minimize(rows, _swap_changes(examples.rows, cues, settings), len(cues), settings.pairing)
+    changes = _swap_changes(examples.rows, cues, settings)
+    solution = _minimize(rows, changes, np.array(list(priors.values())), settings.pairing)
     used = np.flatnonzero(solution[:-1])
     return ToxicityModel(tuple(cues[cue] for cue in used), solution[used], float(solution[-1]))
 
