@@ -76,6 +76,14 @@ def weather_hours(weather: DataFrame, offset_hours: int = UTC_OFFSET_HOURS) -> D
     return null_non_finite(first_per_hour(kept))
 
 
+def class_hours(weather: DataFrame, offset_hours: int = UTC_OFFSET_HOURS) -> DataFrame:
+    """Per site, hour and weather class: `n_weather`, its number of raw rows, and the first one's id and measures."""
+    first = (F.min_by(name, "reading_id").alias(name) for name in MEASURES)
+    grouped = stamp_weather(weather, offset_hours).groupBy(*HOUR_KEY, "weather_description")
+    counted = grouped.agg(F.count("*").alias("n_weather"), F.min("reading_id").alias("reading_id"), *first)
+    return null_non_finite(counted)
+
+
 def output_hours(output: DataFrame, offset_hours: int = UTC_OFFSET_HOURS) -> DataFrame:
     """The first meter reading to arrive for each site and hour, even if it has no value."""
     require_columns(output, [TARGET], "the output feed")

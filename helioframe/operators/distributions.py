@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from helioframe.columns import HOUR_KEY, MEASURES, SITE_KEY, TARGET, require_columns
 from helioframe.functions.numeric import is_finite, name_at, vector
-from helioframe.operators import cleaning, skew
-from helioframe.settings import require_positive
+from helioframe.operators import cleaning, skew, summaries
+from helioframe.settings import UTC_OFFSET_HOURS, require_positive
 from helioframe.sources.storage import materialize
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -40,22 +40,30 @@ def _bin_search(first: int, last: int) -> str:
 
 
 def histograms(
-    rows: DataFrame, columns: Sequence[str] = MEASURES, n_bins: int = HISTOGRAM_BINS, keys: Sequence[str] = SITE_KEY
+    rows: DataFrame,
+    columns: Sequence[str] = MEASURES,
+    n_bins: int = HISTOGRAM_BINS,
+    keys: Sequence[str] = SITE_KEY,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """Equal-width bins over the range of each column's finite values, empty bins included.
 
-    The last bin also holds the maximum. A constant column gets a range of 1 around its value.
+    The last bin also holds the maximum. A constant column gets a range of 1 around its value. A stored
+    `summaries.summarize` of the same columns, given as `summary`, saves the pass that finds the ranges.
     """
     require_positive(n_bins=n_bins)
     values = cleaning.null_non_finite(rows.selectExpr(*keys, *columns))
-    margin = "if(min({0}) = max({0}), 0.5D, 0D)".format
-    ranges = values.groupBy(*keys).agg(
-        F.count("*").alias("n_rows"),
-        vector(f"min({name}) - {margin(name)}" for name in columns).alias("lows"),
-        vector(f"max({name}) + {margin(name)}" for name in columns).alias("highs"),
+    if summary is None:
+        summary = materialize(summaries.summarize(rows, measured=columns, keys=keys), "ranges")
+    margin = "if(figures.min_value = figures.max_value, 0.5D, 0D)"
+    ranges = summary.selectExpr(
+        *keys,
+        "n_rows",
+        f"transform(statistics, figures -> figures.min_value - {margin}) AS lows",
+        f"transform(statistics, figures -> figures.max_value + {margin}) AS highs",
     )
     cells = (
-        skew.salted_join(values, materialize(ranges, "ranges"), keys, size="n_rows")
+        skew.salted_join(values, ranges, keys, size="n_rows")
         .select(*keys, "lows", "highs", F.posexplode(vector(columns)).alias("column_no", "value"))
         .where("value IS NOT NULL")
         .selectExpr("*", "lows[column_no] AS low", "highs[column_no] AS high", f"(high - low) / {n_bins} AS width")
@@ -86,15 +94,17 @@ def hour_of_day_quartiles(output: DataFrame) -> DataFrame:
     return skew.exact_quantiles(skew.sort_into_slices(counts, [*keys, "value"]), keys, QUARTILES)
 
 
-def output_counts_by_class(weather: DataFrame, output: DataFrame) -> DataFrame:
+def output_counts_by_class(
+    class_hours: DataFrame, output: DataFrame, offset_hours: int = UTC_OFFSET_HOURS
+) -> DataFrame:
     """How often each output `value` coincides with each class, over all pairs of raw rows of one site and hour.
 
-    Both feeds are counted before they meet and the counts are multiplied, so no pair of rows is ever formed.
-    Adaptive execution splits an hour that has very many distinct values.
+    Takes `cleaning.class_hours` of the weather. Both feeds are counted before they meet and the counts are
+    multiplied, so no pair of rows is ever formed. Adaptive execution splits an hour with very many distinct values.
     """
-    classes = cleaning.stamp_weather(weather.where("weather_description IS NOT NULL"))
-    values = cleaning.stamp_output(timed_output(output))
-    class_counts = classes.groupBy(*HOUR_KEY, "weather_description").agg(F.count("*").alias("n_weather"))
+    classified = class_hours.where("weather_description IS NOT NULL")
+    class_counts = classified.select(*HOUR_KEY, "weather_description", "n_weather")
+    values = cleaning.stamp_output(timed_output(output), offset_hours)
     value_counts = values.groupBy(*HOUR_KEY, F.col(TARGET).alias("value")).agg(F.count("*").alias("n_output"))
     return (
         value_counts.join(class_counts.hint("merge"), list(HOUR_KEY))

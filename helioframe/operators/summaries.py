@@ -1,6 +1,5 @@
 """Per-column summaries of raw rows. Each is one aggregation that shrinks its input before the shuffle."""
 
-import re
 from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -8,8 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from helioframe.columns import COORDINATES, MEASURES, SITE_KEY
-from helioframe.functions import clock
-from helioframe.operators.cleaning import null_non_finite
 
 # Columns that identify, place or date a row instead of describing its weather.
 NOT_FEATURES = ("site_id", "reading_id", "wx_reading_id", "pv_reading_id", *COORDINATES, "dt_iso", "date_time")
@@ -25,41 +22,48 @@ def feature_columns(rows: DataFrame, exclude: Collection[str] = NOT_FEATURES) ->
     return numeric, categorical
 
 
-def summarize_columns(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], label: str, statistics: Mapping[str, str]
-) -> DataFrame:
-    """One row per group and column, named in `label`, with the given statistics.
+def _side_by_side(rows: DataFrame, columns: Sequence[str], label: str, usable: str, figures: Mapping[str, str]) -> str:
+    """An aggregate that lists the `figures` of each column, in which `{x}` stands for the column's values.
 
-    A statistic is a SQL aggregate in which `{x}` stands for the column. All columns are aggregated side
-    by side and only the results are turned into rows, so the input is never multiplied.
+    Floating-point values count only if they are `usable`. Only the results are turned into rows, so the
+    input is never multiplied.
     """
+    floating = [name for name, kind in rows.dtypes if kind in ("float", "double")]
 
-    def summary(column: str) -> str:
-        figures = (f"{aggregate.format(x=f'`{column}`')} AS {name}" for name, aggregate in statistics.items())
-        return f"struct({column!r} AS {label}, {', '.join(figures)})"
+    def summary(name: str) -> str:
+        x = f"if({usable.format(x=f'`{name}`')}, `{name}`, NULL)" if name in floating else f"`{name}`"
+        listed = (f"{aggregate.format(x=x)} AS {figure}" for figure, aggregate in figures.items())
+        return f"struct({name!r} AS {label}, {', '.join(listed)})"
 
-    summaries = F.expr(f"array({', '.join(map(summary, columns))}) AS summaries")
-    return rows.groupBy(*keys).agg(summaries).selectExpr(*keys, "inline_outer(summaries)")
+    return f"array({', '.join(map(summary, columns))})"
 
 
-def find_time_column(rows: DataFrame) -> str | None:
-    """The column of any table that most often holds a readable time, the leftmost on ties, or None.
+def summarize(
+    rows: DataFrame, counted: Sequence[str] = (), measured: Sequence[str] = (), keys: Sequence[str] = SITE_KEY
+) -> DataFrame:
+    """One aggregation per group for the `missing` values of some columns and the `statistics` of others.
 
-    Candidates are timestamps and text named like a time; failing those, all text columns.
+    Both are lists with an entry per column, which `listed` turns into rows. `n_rows` counts the group.
     """
-    text = [name for name, kind in rows.dtypes if kind == "string"]
-    likely = [
-        name
-        for name, kind in rows.dtypes
-        if kind.startswith("timestamp") or (name in text and re.search(clock.TIME_NAME_PATTERN, name))
-    ]
-    candidates = likely or text
-    if not candidates:
-        return None
-    times = (clock.parse_micros(f"`{name}`") if name in text else F.col(f"`{name}`") for name in candidates)
-    shares = rows.agg(*(F.zeroifnull(F.avg(time.isNotNull().cast("int"))) for time in times)).first()
-    name, share = max(zip(candidates, shares), key=lambda candidate: candidate[1])
-    return name if share > clock.MIN_READABLE_SHARE else None
+    missing = {"n_rows": "count(1)", "n_missing": "count(1) - count({x})"}
+    statistics = {
+        "n_values": "count({x})",
+        "n_missing": "count(1) - count({x})",
+        "mean_value": "avg({x})",
+        "std_value": "if(count({x}) > 1 AND min({x}) = max({x}), 0, stddev_samp({x}))",
+        "min_value": "double(min({x}))",
+        "max_value": "double(max({x}))",
+    }
+    return rows.groupBy(*keys).agg(
+        F.count("*").alias("n_rows"),
+        F.expr(_side_by_side(rows, counted, "column_name", "NOT isnan({x})", missing)).alias("missing"),
+        F.expr(_side_by_side(rows, measured, "measure", "abs({x}) < double('inf')", statistics)).alias("statistics"),
+    )
+
+
+def listed(summary: DataFrame, name: str) -> DataFrame:
+    """The list `missing` or `statistics` of `summarize`, as one row per group and column."""
+    return summary.selectExpr("* EXCEPT (n_rows, missing, statistics)", f"inline_outer({name})")
 
 
 def first_arrivals(readings: DataFrame, n_rows: int = PREVIEW_ROWS, keys: Sequence[str] = SITE_KEY) -> DataFrame:
@@ -70,23 +74,12 @@ def first_arrivals(readings: DataFrame, n_rows: int = PREVIEW_ROWS, keys: Sequen
 
 def missing_counts(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = SITE_KEY) -> DataFrame:
     """Per group and column, the number of rows and how many of them are null or NaN."""
-    floating = [name for name, kind in rows.dtypes if name in columns and kind in ("float", "double")]
-    nan_as_null = rows.withColumns({name: F.expr(f"if(isnan({name}), NULL, {name})") for name in floating})
-    statistics = {"n_rows": "count(1)", "n_missing": "count(1) - count({x})"}
-    return summarize_columns(nan_as_null, keys, columns, "column_name", statistics)
+    return listed(summarize(rows, counted=columns, keys=keys), "missing")
 
 
 def measure_statistics(rows: DataFrame, columns: Sequence[str] = MEASURES, keys: Sequence[str] = SITE_KEY) -> DataFrame:
     """Count, mean, sample standard deviation and range of each column's finite values. Also runs on a stream."""
-    statistics = {
-        "n_values": "count({x})",
-        "n_missing": "count(1) - count({x})",
-        "mean_value": "avg({x})",
-        "std_value": "if(count({x}) > 1 AND min({x}) = max({x}), 0, stddev_samp({x}))",
-        "min_value": "double(min({x}))",
-        "max_value": "double(max({x}))",
-    }
-    return summarize_columns(null_non_finite(rows), keys, columns, "measure", statistics)
+    return listed(summarize(rows, measured=columns, keys=keys), "statistics")
 
 
 def category_frequencies(

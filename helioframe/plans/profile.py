@@ -1,14 +1,16 @@
 """Exploring the raw feeds. Every chart of an exploratory report is a table here, and nothing is imputed."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from helioframe.columns import COORDINATES, MEASURES, MEASURES_AND_TARGET, TARGET
 from helioframe.operators import alignment, cleaning, correlation, distributions, estimates, summaries
+from helioframe.settings import UTC_OFFSET_HOURS
 from helioframe.sources.files import write_csv
-from helioframe.sources.storage import job_folder, run_together, save_report, save_table
+from helioframe.sources.storage import job_folder, materialize, run_together, save_report, save_table
 from helioframe.sources.tables import OUTPUT, WEATHER, read_feeds
 
 _WEATHER_DATA = ("dt_iso", *COORDINATES, *MEASURES, "weather_description")
@@ -26,11 +28,8 @@ class _Section:
     wanted: str = "true"
 
     def figures(self, rows: DataFrame) -> DataFrame:
-        named = rows.where(self.wanted).selectExpr(
-            "site_id", f"'{self.name}' AS section", f"{self.item} AS item", *(
-                f"double({m}) AS {m}" for m in self.metrics
-            )
-        )
+        labels = "site_id", f"'{self.name}' AS section", f"{self.item} AS item"
+        named = rows.where(self.wanted).selectExpr(*labels, *(f"double({name}) AS {name}" for name in self.metrics))
         return named.unpivot(["site_id", "section", "item"], list(self.metrics), "metric", "amount")
 
 
@@ -51,13 +50,13 @@ def _preview(weather: DataFrame, output: DataFrame) -> DataFrame:
     return first.selectExpr("site_id", "feed", "row_no", "reading_id", *_WEATHER_DATA, *_OUTPUT_DATA)
 
 
-def _missing(weather: DataFrame, output: DataFrame) -> DataFrame:
-    counts = summaries.missing_counts(weather, _WEATHER_DATA), summaries.missing_counts(output, _OUTPUT_DATA)
+def _missing(weather_summary: DataFrame, output: DataFrame) -> DataFrame:
+    counts = summaries.listed(weather_summary, "missing"), summaries.missing_counts(output, _OUTPUT_DATA)
     return cleaning.tag_feeds(*counts).select("site_id", "feed", "column_name", "n_rows", "n_missing")
 
 
-def _save_statistics(weather: DataFrame, folder: str) -> DataFrame:
-    statistics = summaries.measure_statistics(weather).selectExpr(
+def _save_statistics(weather_summary: DataFrame, folder: str) -> DataFrame:
+    statistics = summaries.listed(weather_summary, "statistics").selectExpr(
         "site_id",
         "measure",
         "n_values",
@@ -71,12 +70,13 @@ def _save_statistics(weather: DataFrame, folder: str) -> DataFrame:
     return stored
 
 
-def _correlations(weather: DataFrame, output: DataFrame) -> DataFrame:
-    return correlation.correlation_pairs(alignment.pair_feeds(weather, output), MEASURES_AND_TARGET)
+def _correlations(class_hours: DataFrame, output: DataFrame, offset_hours: int) -> DataFrame:
+    paired = alignment.pair_hours(cleaning.first_per_hour(class_hours), cleaning.output_hours(output, offset_hours))
+    return correlation.correlation_pairs(paired, MEASURES_AND_TARGET)
 
 
-def _boxes(weather: DataFrame, output: DataFrame) -> DataFrame:
-    counts = distributions.output_counts_by_class(weather, output)
+def _boxes(class_hours: DataFrame, output: DataFrame, offset_hours: int) -> DataFrame:
+    counts = distributions.output_counts_by_class(class_hours, output, offset_hours)
     boxes = distributions.box_statistics(counts, ["site_id", "weather_description"])
     return boxes.withColumnRenamed("n_values", "n_pairs")
 
@@ -88,12 +88,14 @@ def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The number of missing values in every data column of both raw feeds, per site."""
-    return _missing(*read_feeds(spark, tables_dir))
+    weather, output = read_feeds(spark, tables_dir)
+    return _missing(summaries.summarize(weather, counted=_WEATHER_DATA), output)
 
 
 def numeric_stats(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Mean and standard deviation of each raw measure per site. Saves `statistics` and `statistics_csv`."""
-    return _save_statistics(WEATHER.read(spark, tables_dir), job_folder(spark, "statistics", out_dir))
+    summary = summaries.summarize(WEATHER.read(spark, tables_dir), measured=MEASURES)
+    return _save_statistics(summary, job_folder(spark, "statistics", out_dir))
 
 
 def measure_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,14 +108,16 @@ def class_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.category_frequencies(WEATHER.read(spark, tables_dir), "weather_description")
 
 
-def output_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+def output_by_class(spark: SparkSession, tables_dir: str, offset_hours: int = UTC_OFFSET_HOURS) -> DataFrame:
     """Box-plot statistics of each site's output under each weather class."""
-    return _boxes(*read_feeds(spark, tables_dir))
+    weather, output = read_feeds(spark, tables_dir)
+    return _boxes(cleaning.class_hours(weather, offset_hours), output, offset_hours)
 
 
-def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+def correlation_matrix(spark: SparkSession, tables_dir: str, offset_hours: int = UTC_OFFSET_HOURS) -> DataFrame:
     """Each site's correlation matrix of the weather measures and the output."""
-    return _correlations(*read_feeds(spark, tables_dir))
+    paired = alignment.pair_feeds(*read_feeds(spark, tables_dir), offset_hours)
+    return correlation.correlation_pairs(paired, MEASURES_AND_TARGET)
 
 
 def daily_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,10 +125,13 @@ def daily_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distributions.hour_of_day_quartiles(OUTPUT.read(spark, tables_dir))
 
 
-def feature_ranking(spark: SparkSession, tables_dir: str, top: int = correlation.TOP_FEATURES) -> DataFrame:
+def feature_ranking(
+    spark: SparkSession, tables_dir: str, top: int = correlation.TOP_FEATURES, offset_hours: int = UTC_OFFSET_HOURS
+) -> DataFrame:
     """Which weather variables drive each site's output: numeric and categorical ones ranked in one list."""
     weather, output = read_feeds(spark, tables_dir)
-    scores = correlation.score_features(alignment.pair_feeds(weather, output), *summaries.feature_columns(weather))
+    paired = alignment.pair_feeds(weather, output, offset_hours)
+    scores = correlation.score_features(paired, *summaries.feature_columns(weather))
     return correlation.rank_features(scores, top).drop("n_pairs")
 
 
@@ -144,33 +151,51 @@ def coverage_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def profile_feeds(
-    weather: DataFrame, output: DataFrame, folder: str, with_distributions: bool = True, with_daily: bool = True
+    weather: DataFrame,
+    output: DataFrame,
+    folder: str,
+    with_distributions: bool = True,
+    with_daily: bool = True,
+    offset_hours: int = UTC_OFFSET_HOURS,
 ) -> DataFrame:
     """Save the profile of two raw feeds in `folder`, a table per chart, and return its headline figures.
 
     Always saves `preview`, `missing`, `statistics`, `statistics_csv`, `series` and `correlations`.
     `with_distributions` adds `histograms`, `classes` and `boxes`, and `with_daily` adds `daily`.
+    One aggregation gives the weather's missing counts, statistics and ranges, and its times are parsed once.
     """
-    tables = {
-        "correlations": lambda: _correlations(weather, output),
-        "preview": lambda: _preview(weather, output),
-        "series": lambda: distributions.ordered_readings(output),
-    }
-    if with_distributions:
-        tables["boxes"] = lambda: _boxes(weather, output)
-        tables["histograms"] = lambda: distributions.histograms(weather)
-        tables["classes"] = lambda: summaries.category_frequencies(weather, "weather_description")
-    if with_daily:
-        tables["daily"] = lambda: distributions.hour_of_day_quartiles(output)
-
-    def save(name: str) -> DataFrame:
-        return save_table(tables[name](), f"{folder}/{name}")
-
-    steps = {name: partial(save, name) for name in tables} | {
-        "missing": lambda: save_report(_missing(weather, output), f"{folder}/missing", ["n_missing"]),
-        "statistics": lambda: _save_statistics(weather, folder),
-    }
-    saved = dict(zip(steps, run_together(weather.sparkSession, *steps.values())))
+    spark, saved = weather.sparkSession, {}
+    wanted = {"daily": with_daily} | dict.fromkeys(("histograms", "classes", "boxes"), with_distributions)
+
+    def saving(name: str, build: Callable[..., DataFrame], *inputs: object, **options: object) -> Callable[[], None]:
+        def save() -> None:
+            if wanted.get(name, True):
+                saved[name] = save_table(build(*inputs, **options), f"{folder}/{name}")
+
+        return save
+
+    def from_site_summary() -> None:
+        summary = materialize(summaries.summarize(weather, _WEATHER_DATA, MEASURES), "weather-summary")
+        saved["missing"], saved["statistics"], _ = run_together(
+            spark,
+            lambda: save_report(_missing(summary, output), f"{folder}/missing", ["n_missing"]),
+            lambda: _save_statistics(summary, folder),
+            saving("histograms", distributions.histograms, weather, summary=summary),
+        )
+
+    def from_parsed_times() -> None:
+        hourly = materialize(cleaning.class_hours(weather, offset_hours), "class-hours"), output, offset_hours
+        run_together(spark, saving("correlations", _correlations, *hourly), saving("boxes", _boxes, *hourly))
+
+    run_together(
+        spark,
+        from_parsed_times,
+        from_site_summary,
+        saving("preview", _preview, weather, output),
+        saving("series", distributions.ordered_readings, output),
+        saving("classes", summaries.category_frequencies, weather, "weather_description"),
+        saving("daily", distributions.hour_of_day_quartiles, output),
+    )
     sections = (section.figures(saved[section.table]) for section in _SECTIONS if section.table in saved)
     return reduce(DataFrame.unionByName, sections).where("amount IS NOT NULL")
 
@@ -181,7 +206,8 @@ def profile_report(
     out_dir: str | None = None,
     with_distributions: bool = True,
     with_daily: bool = True,
+    offset_hours: int = UTC_OFFSET_HOURS,
 ) -> DataFrame:
     """The exploratory job: run `profile_feeds` on both feeds and return each site's headline figures in long form."""
     folder = job_folder(spark, "profile", out_dir)
-    return profile_feeds(*read_feeds(spark, tables_dir), folder, with_distributions, with_daily)
+    return profile_feeds(*read_feeds(spark, tables_dir), folder, with_distributions, with_daily, offset_hours)

@@ -48,15 +48,6 @@ def test_features_that_do_not_vary_get_no_score(spark):
         correlation.score_features(hours.drop("kwp"), ["falls"])
 
 
-def test_the_time_column_of_a_table(spark):
-    time = "2024-01-01 00:00:00"
-    rows = frame(spark, "n int, seen string, Date string, TIME string", [(1, time, time, time), (2, time, "n/a", time)])
-    assert summaries.find_time_column(rows) == "TIME"
-    assert summaries.find_time_column(rows.drop("TIME")) is None
-    assert summaries.find_time_column(rows.select("n", "seen")) == "seen"
-    assert summaries.find_time_column(rows.select("n")) is None
-
-
 def test_estimated_quartiles_stay_within_their_bound(spark):
     draws = np.random.default_rng(5).lognormal(size=30_000)
     rows = [(i % 2, hour(3.99), value) for i, value in enumerate([*draws, float("nan"), None])]

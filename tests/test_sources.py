@@ -57,17 +57,6 @@ def test_csv_loses_nothing(spark, tmp_path_factory, cells):
     assert values(files.read_csv(spark, path, schema), *rows.columns) == values(rows, *rows.columns)
 
 
-def test_parts_stack_by_name_or_position_and_keep_their_order(spark, tmp_path):
-    (tmp_path / "first.csv").write_text("b,a\n2,1\n2,1\njunk,5\n")
-    frame(spark, "a bigint, extra int", [(3, 4)]).write.parquet(f"{tmp_path}/second")
-    paths, columns = [f"{tmp_path}/first.csv", f"{tmp_path}/second"], ("part_no", "a", "b")
-    by_name, by_position = (files.read_parts(spark, paths, "a int, b int", flag) for flag in (False, True))
-    assert values(by_name, *columns) == [(0, 1, 2), (0, 1, 2), (0, 5, None), (1, 3, None)]
-    assert values(by_position, *columns) == [(0, 2, 1), (0, 2, 1), (0, None, 5), (1, 3, 4)]
-    with pytest.raises(ValueError, match="2 columns, expected 1"):
-        files.read_parts(spark, paths, "a int", by_position=True)
-
-
 def test_a_folder_of_sheets_loads_like_the_table(spark, awkward_dir, tmp_path):
     for sheet in SHEET_FILES.read(spark, awkward_dir).collect():
         folder = tmp_path / f"site_id={sheet.site_id}" / f"feed={sheet.feed}"
