@@ -75,7 +75,7 @@ def accumulate(
         for name, (function, value) in earlier.items()
     )
     merged = {name: F.expr(_MERGE[function].format(name, f"local_{name}")) for name, (function, _) in earlier.items()}
-    joined = rows.selectExpr("*", *local).join(carried.hint("shuffle_hash"), [*keys, "segment"])
+    joined = rows.selectExpr("*", *local).join(carried.hint("merge"), [*keys, "segment"])
     return joined.withColumns(merged).drop(*(f"local_{name}" for name in earlier))
 
 
@@ -117,5 +117,5 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFram
         f"{name} = {other}" if name in ("site_id", "segment") else f"{name} BETWEEN {other} AND {other}"
         for name, other in theirs.items()
     )
-    joined = rows.join(copies.withColumnsRenamed(theirs).hint("shuffle_hash"), F.expr(" AND ".join(matches)), "left")
+    joined = rows.join(copies.withColumnsRenamed(theirs).hint("merge"), F.expr(" AND ".join(matches)), "left")
     return joined.drop(*theirs.values())

@@ -11,6 +11,7 @@ ROWS_PER_TASK = 2_000_000
 MAX_SALTED_KEYS = 10_000
 # Salts are hashed to tasks, so each task needs several for the load to even out.
 SALTS_PER_TASK = 8
+SITE_LANES = 16
 
 
 def sort_into_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -86,3 +87,12 @@ def salted_join(
     )
     copies = summary.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copies, [*keys, "salt"]).drop("salt", "n_salts")
+
+
+def join_in_lanes(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: str = "year(ts)"
+) -> DataFrame:
+    """Join a site's few `summary` rows to its many `rows`, which are dealt into `SITE_LANES` lanes by `spread_by`."""
+    dealt = rows.withColumn("lane", F.expr(f"int(pmod({spread_by}, {SITE_LANES}))"))
+    copies = summary.withColumn("lane", F.expr(f"explode(sequence(0, {SITE_LANES - 1}))"))
+    return dealt.join(copies, [*keys, "lane"], how).drop("lane")

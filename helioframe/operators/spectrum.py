@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from helioframe.operators import blocks, segments
+from helioframe.operators import blocks, segments, skew
 from helioframe.operators.blocks import Record
 
 TILE_SIZE = 65_536
@@ -61,7 +61,7 @@ def strongest_periods(spectrum: DataFrame, top: int = TOP_PERIODS) -> DataFrame:
     totals = bins.groupBy("site_id").agg(F.sum("spectral_power").alias("total_power")).where("total_power > 0")
     strongest_first = Window.partitionBy("site_id").orderBy(F.expr("round(power_share, 9)").desc(), "bin_no")
     return (
-        bins.join(totals, "site_id")
+        skew.join_in_lanes(bins, totals, ["site_id"], spread_by="bin_no")
         .selectExpr("*", "try_divide(spectral_power, total_power) AS power_share")
         .withColumn("place", F.row_number().over(strongest_first))
         .where(f"place <= {top}")

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from helioframe.columns import HOUR_KEY, IRRADIANCE_INDICES, PHYSICAL, TARGET
-from helioframe.operators import alignment, cleaning, correlation, features, model_input
+from helioframe.columns import HOUR_KEY, IRRADIANCE_INDICES, PHYSICAL, SITE_KEY, TARGET
+from helioframe.operators import alignment, cleaning, correlation, features, model_input, skew
 from helioframe.sources.files import write_csv
 from helioframe.sources.storage import job_folder, materialize
 from helioframe.sources.tables import WEATHER, read_feeds
@@ -14,13 +14,14 @@ _NOISE_RANGE = 1e-6
 
 def _weather_geometry(spark: SparkSession, tables_dir: str) -> DataFrame:
     weather = WEATHER.read(spark, tables_dir)
-    located = cleaning.weather_hours(weather).join(features.site_latitudes(weather), "site_id", "left")
+    located = skew.join_in_lanes(cleaning.weather_hours(weather), features.site_latitudes(weather), SITE_KEY, "left")
     return features.add_solar_geometry(located)
 
 
 def _located_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     weather, output = read_feeds(spark, tables_dir)
-    return alignment.aligned_hours(weather, output).join(features.site_latitudes(weather), "site_id", "left")
+    hours = alignment.aligned_hours(weather, output)
+    return skew.join_in_lanes(hours, features.site_latitudes(weather), SITE_KEY, "left")
 
 
 def solar_geometry(spark: SparkSession, tables_dir: str) -> DataFrame:

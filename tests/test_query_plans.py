@@ -68,7 +68,7 @@ def test_no_window_orders_a_whole_series(plan_of, job):
 def test_numbering_and_scaling_share_one_shuffle_of_the_hours(plan_of):
     plan = plan_of(datasets.scale_minmax)
     final_stage, its_input = plan.split("Exchange")[:2]
-    assert final_stage.count("ShuffledHashJoin") == 2
+    assert final_stage.count("SortMergeJoin") == 2
     assert re.match(r" hashpartitioning\(site_id#\w+, segment#.*REPARTITION_BY_COL", its_input)
     assert len(re.findall(r"- Exchange .*REPARTITION_BY_COL", plan)) == 1
 
