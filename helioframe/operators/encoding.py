@@ -27,7 +27,6 @@ RARE_CLASSES = (
     "thunderstorm with rain",
 )
 OTHER_CLASS = "other"
-MAX_FLAG_COLUMNS = 500
 
 
 def add_weather_class(rows: DataFrame, rare: Sequence[str] = RARE_CLASSES) -> DataFrame:
@@ -44,29 +43,13 @@ def fit_vocabulary(folded: DataFrame, keys: Sequence[str] = FOLD_KEY) -> DataFra
 
 
 def apply_vocabulary(rows: DataFrame, vocabulary: DataFrame, keys: Sequence[str] = FOLD_KEY) -> DataFrame:
-    """Add `class_flags`: one 0 or 1 for each class of the row's vocabulary, freshly fitted or saved."""
-    lists = vocabulary.groupBy(*keys, *(name for name in segments.EXTENT if name in vocabulary.columns)).agg(
-        F.expr("sort_array(collect_list(weather_class)) AS classes")
-    )
-    # The generator keeps the lookup at the join, so that the vocabulary's texts are never copied into a row.
-    class_no, n_classes = "array_position(classes, weather_class) - 1", "coalesce(array_size(classes), 0)"
-    lookup = f"struct({class_no} AS class_no, {n_classes} AS n_classes)"
-    found = segments.attach(rows, lists, keys).selectExpr("* EXCEPT (classes)", f"inline(array({lookup}))")
-    flags = "transform(array_repeat(0, n_classes), (zero, i) -> int(i <=> class_no))"
-    return found.selectExpr("* EXCEPT (class_no, n_classes)", f"{flags} AS class_flags")
+    """Add `class_flags`: one 0 or 1 for each class of the row's vocabulary, freshly fitted or saved.
 
-
-def apply_vocabulary_as_columns(
-    rows: DataFrame, vocabulary: DataFrame, keys: Sequence[str] = FOLD_KEY, max_columns: int = MAX_FLAG_COLUMNS
-) -> DataFrame:
-    """Add a 0/1 column `weather_<class>` per class of any vocabulary, for tools that want flat tables.
-
-    A column stays 0 wherever its class is not in the row's own vocabulary. With more than `max_columns`
-    classes this raises; `apply_vocabulary` takes any number.
+    Rows are joined on their class, so a site's class texts are never gathered, however many it has.
     """
-    names = sorted(row[0] for row in vocabulary.select("column_name").distinct().take(max_columns + 1))
-    if len(names) > max_columns:
-        raise ValueError(f"the vocabularies have more than {max_columns} classes; use apply_vocabulary")
-    matched = rows.join(vocabulary.select(*keys, "weather_class", "column_name"), [*keys, "weather_class"], "left")
-    flags = (F.col("column_name").eqNullSafe(name).cast("int").alias(name) for name in names)
-    return matched.select(*rows.columns, *flags)
+    extent = (name for name in segments.EXTENT if name in vocabulary.columns)
+    sizes = vocabulary.groupBy(*keys, *extent).agg(F.expr("max(class_no) + 1 AS n_classes"))
+    numbers = vocabulary.select(*keys, "weather_class", "class_no")
+    found = segments.attach(rows, sizes, keys).join(numbers, [*keys, "weather_class"], "left")
+    flags = "transform(array_repeat(0, zeroifnull(n_classes)), (zero, i) -> int(i <=> class_no))"
+    return found.selectExpr(*(f"`{name}`" for name in rows.columns), f"{flags} AS class_flags")

@@ -1,9 +1,11 @@
 """From aligned hours to what a model reads: split, encoded, enriched and scaled rows, without leakage."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from helioframe.columns import CYCLICAL, HOUR_KEY, MEASURES, PHYSICAL, SPLIT_KEY, TARGET
+from helioframe.columns import CYCLICAL, DAYLIGHT_TIMING, HOUR_KEY, MEASURES, PHYSICAL, SPLIT_KEY, TARGET
 from helioframe.functions.numeric import vector
 from helioframe.operators import alignment, encoding, features, scaling, splits
 from helioframe.settings import HOLDOUT, SplitSettings
@@ -14,9 +16,9 @@ SCALED_COLUMNS = (*FEATURES, TARGET)
 PREPARED_COLUMNS = (*SPLIT_KEY, "ts", "pos", *MEASURES, *CYCLICAL, "class_flags", *PHYSICAL, TARGET)
 
 
-def number_inputs(hours: DataFrame, latitudes: DataFrame) -> DataFrame:
+def number_inputs(hours: DataFrame, latitudes: DataFrame, rare: Sequence[str] = encoding.RARE_CLASSES) -> DataFrame:
     """What models use of the aligned hours, numbered, with `weather_class` and the `site_lat` of `latitudes`."""
-    used = encoding.add_weather_class(hours).selectExpr(*HOUR_KEY, "weather_class", *MEASURES, TARGET)
+    used = encoding.add_weather_class(hours, rare).selectExpr(*HOUR_KEY, "weather_class", *MEASURES, TARGET)
     return splits.number_hours(used, latitudes)
 
 
@@ -32,13 +34,14 @@ def enrich_folds(numbered: DataFrame, split: SplitSettings = HOLDOUT) -> DataFra
     are found within each split, so that no training row looks at a validation hour.
     """
     folded = splits.assign_folds(features.add_sky_features(features.add_cyclical_time(numbered)), split)
-    return features.add_daylight_timing(folded, [*SPLIT_KEY, "segment"])
+    return features.add_daylight_timing(folded, ["site_id", "segment", "fold", "split"])
 
 
 def prepare_folds(numbered: DataFrame, split: SplitSettings = HOLDOUT, mode: str | None = "standard") -> DataFrame:
     """`enrich_folds` rows with `class_flags`, scaled by their fold's training rows. The scalers stay attached."""
     enriched = enrich_folds(numbered, split)
-    attached = scaling.attach(enriched, scaling.fit(enriched, SCALED_COLUMNS, mode), SCALED_COLUMNS)
+    nested = [name for name in SCALED_COLUMNS if name not in DAYLIGHT_TIMING and split.n_folds > 1]
+    attached = scaling.attach(enriched, scaling.fit(enriched, SCALED_COLUMNS, mode, nested), SCALED_COLUMNS)
     encoded = encoding.apply_vocabulary(attached, encoding.fit_vocabulary(enriched, splits.FITTED_KEY))
     return scaling.scale(encoded, SCALED_COLUMNS)
 

@@ -22,6 +22,8 @@ EPSILON = 1e-8
 IS_USABLE_SCALER = """CASE scaling_mode
     WHEN 'standard' THEN abs(mean_value) < double('inf') AND abs(std_value) < double('inf')
     WHEN 'minmax' THEN abs(min_value) < double('inf') AND abs(max_value) < double('inf') END"""
+VARIED_IN_TRAINING = f"""({IS_USABLE_SCALER}
+    AND if(scaling_mode = 'standard', std_value > {EPSILON}, max_value > min_value)) IS TRUE"""
 
 
 def training_statistics(folded: DataFrame, columns: Sequence[str], keys: Sequence[str] = FOLD_KEY) -> DataFrame:
@@ -41,14 +43,55 @@ def training_statistics(folded: DataFrame, columns: Sequence[str], keys: Sequenc
     )
 
 
-def fit(folded: DataFrame, columns: Sequence[str], mode: str | None = "standard") -> DataFrame:
+def _nested_statistics(folded: DataFrame, columns: Sequence[str], nested: Sequence[str]) -> DataFrame:
+    """`training_statistics` of all expanding folds, where the `nested` columns are the same in every fold.
+
+    Their moments are taken once, over the rows that each fold adds to the one before, and are then merged.
+    """
+    own = [name for name in columns if name not in nested]
+    is_new = F.expr("pos >= 2 * train_end - val_end")
+    values = F.when(is_new, vector([*own, *nested])).otherwise(vector(own))
+    moments = ("count(x) AS n", "avg(x) AS mean", "var_pop(x) AS variance", "min(x) AS low", "max(x) AS high")
+    so_far = f"OVER (PARTITION BY site_id, feature, if(feature < {len(own)}, fold, 0) ORDER BY fold)"
+    return (
+        folded.where("split = 'train'")
+        .select(*FITTED_KEY, F.posexplode(values).alias("feature", "x"))
+        .groupBy(*FITTED_KEY, "feature")
+        .agg(*map(F.expr, moments))
+        .repartition("site_id")
+        # Sums of squares are taken about the first mean, where they do not cancel.
+        .selectExpr("*", f"first(mean, true) {so_far} AS origin", f"sum(n) {so_far} AS n_values")
+        .selectExpr(
+            "*",
+            f"try_divide(sum(n * (mean - origin)) {so_far}, n_values) AS drift",
+            f"try_divide(sum(n * (variance + pow(mean - origin, 2))) {so_far}, n_values) AS square",
+            f"min(low) {so_far} AS min_value",
+            f"max(high) {so_far} AS max_value",
+        )
+        .select(
+            *FITTED_KEY,
+            name_at([*own, *nested], "feature").alias("feature"),
+            "n_values",
+            F.expr("origin + drift AS mean_value"),
+            F.expr(f"if(min_value = max_value, 0, sqrt(abs(square - drift * drift))) + {EPSILON} AS std_value"),
+            "min_value",
+            "max_value",
+        )
+    )
+
+
+def fit(
+    folded: DataFrame, columns: Sequence[str], mode: str | None = "standard", nested: Sequence[str] = ()
+) -> DataFrame:
     """The scaler of each site and fold. Mode None fits nothing, and its empty scaler changes nothing.
 
     It has the `segments.EXTENT` of `folded`, for attaching to the same rows. Drop that to use it on others.
+    If `folded` holds all expanding folds, name as `nested` the columns that do not depend on the fold; each
+    of their values is then counted once instead of once per fold.
     """
     require_scaling_mode(mode)
-    scalers = training_statistics(folded, columns, FITTED_KEY).withColumn("scaling_mode", F.lit(mode).cast("string"))
-    return scalers.where("scaling_mode IS NOT NULL")
+    fitted = _nested_statistics(folded, columns, nested) if nested else training_statistics(folded, columns, FITTED_KEY)
+    return fitted.withColumn("scaling_mode", F.lit(mode).cast("string")).where("scaling_mode IS NOT NULL")
 
 
 def attach(rows: DataFrame, scalers: DataFrame, columns: Sequence[str], keys: Sequence[str] = FOLD_KEY) -> DataFrame:
