@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from helioframe.plans import (
     backtests,
+    baselines,
     datasets,
     enrichment,
     evaluation,
     feeds,
     incremental,
+    networks,
     preparation,
     profile,
     temporal,
@@ -37,6 +39,8 @@ _JOB_MODULES = (
     enrichment,
     datasets,
     training,
+    baselines,
+    networks,
     backtests,
     incremental,
 )
@@ -52,7 +56,7 @@ def jobs() -> dict[str, Job]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
-        and {"tables_dir", "weather_path"} & set(inspect.signature(function).parameters)
+        and {"tables_dir", "weather_path", "prepared_dir"} & set(inspect.signature(function).parameters)
     }
 
 
@@ -64,6 +68,8 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: object, defaul
             _add_option(parser, f"{name}.{field.name}", field.type, getattr(default, field.name))
     elif kind is bool:
         parser.add_argument(flag, dest=name, action=argparse.BooleanOptionalAction, default=default)
+    elif kind == tuple[str, ...]:
+        parser.add_argument(flag, dest=name, nargs="*", default=default, metavar="STR")
     elif default is inspect.Parameter.empty:
         parser.add_argument(flag, dest=name, required=True)
     elif kind in _SIMPLE_TYPES:

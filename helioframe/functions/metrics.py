@@ -26,9 +26,3 @@ def mase(mae: str = "mae", naive_mae: str = "naive_mae") -> Column:
 def squared_loss(predicted: Column, actual: Column) -> Column:
     """The loss whose mean is the mean squared error."""
     return (predicted - actual) * (predicted - actual)
-
-
-def huber_loss(predicted: Column, actual: Column, delta: float = 1.0) -> Column:
-    """Quadratic up to `delta` and linear beyond it, so that meter spikes do not dominate."""
-    distance = F.abs(predicted - actual)
-    return F.when(distance <= delta, distance * distance / 2).otherwise(delta * (distance - delta / 2))

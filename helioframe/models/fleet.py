@@ -2,17 +2,18 @@
 
 The squared loss of a linear model and its gradient depend on the samples only through their Gram matrix.
 Spark sums that matrix in one pass, and every epoch is then exact algebra on about ten thousand numbers,
-however many samples there are.
+however many samples there are. Any other loss takes a pass per epoch, in which Spark sums its gradient.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from helioframe.models import linear
+from helioframe.models import linear, losses
 from helioframe.models.history import Epoch, FoldRun, scaled_error
+from helioframe.models.losses import Loss
 from helioframe.models.optimizer import Adam
 from helioframe.operators import blocks
 from helioframe.operators.blocks import Record
@@ -20,17 +21,18 @@ from helioframe.settings import DEFAULT_TRAINING, HOURLY_WINDOWS, TrainingSettin
 
 
 def _gram_matrices(packed: DataFrame, window: WindowSettings) -> dict[int, np.ndarray]:
-    """Per fold, the Gram matrices of its training samples and of its validation samples."""
-    shape = (2, window.length + 1, window.length + 1)
+    """Per fold, the Gram matrix of its training samples."""
+    shape = (window.length + 1, window.length + 1)
 
     def accumulate(records: Iterator[Record]) -> Iterator[Record]:
         grams = defaultdict(lambda: np.zeros(shape))
         for block in records:
             samples = linear.complete_samples(block, window)
-            grams[block["fold"]][int(block["split"] == "val")] += samples.T @ samples
+            grams[block["fold"]] += samples.T @ samples
         return ({"fold": fold, "gram": gram.ravel()} for fold, gram in grams.items())
 
-    partials = blocks.map_records(blocks.spread(packed), accumulate, "fold int, gram array<double>")
+    train_blocks = blocks.spread(packed.where("split = 'train'"))
+    partials = blocks.map_records(train_blocks, accumulate, "fold int, gram array<double>")
     return {fold: gram.reshape(shape) for fold, gram in blocks.collect_sums(partials, "fold", "gram").items()}
 
 
@@ -42,45 +44,100 @@ def _loss_and_gradient(gram: np.ndarray, weights: np.ndarray) -> tuple[float, np
     return max(float(np.sum(to_errors * moments)), 0.0), 2 * moments[:n_inputs]
 
 
-def train(
-    packed: DataFrame, window: WindowSettings = HOURLY_WINDOWS, training: TrainingSettings = DEFAULT_TRAINING
-) -> list[FoldRun]:
-    """Train every fold of `linear.target_blocks` that has training samples, from zero weights.
-
-    An epoch is one update on the whole training loss. Its training loss precedes the update, and its
-    validation loss follows it.
-    """
+def _train_on_gram_matrices(packed: DataFrame, window: WindowSettings, training: TrainingSettings) -> list[FoldRun]:
     runs = []
-    for fold, (train_gram, val_gram) in _gram_matrices(packed, window).items():
-        n_train, n_val = (round(gram[window.history, window.history]) for gram in (train_gram, val_gram))
+    for fold, gram in _gram_matrices(packed, window).items():
+        _require_finite(fold, gram)
+        n_train = round(gram[window.history, window.history])
         if not n_train:
             continue
         weights = np.zeros((window.history + 1, window.horizon))
         optimizer = Adam(weights, training.learning_rate)
         epochs = []
         for _ in range(training.epochs):
-            train_loss, gradient = _loss_and_gradient(train_gram, weights)
+            train_loss, gradient = _loss_and_gradient(gram, weights)
             optimizer.step(gradient)
-            val_loss = _loss_and_gradient(val_gram, weights)[0] if n_val else None
-            epochs.append(Epoch(weights.copy(), train_loss, val_loss))
-        runs.append(FoldRun(fold, n_train, n_val, epochs, training.keep_best))
+            epochs.append(Epoch(weights.copy(), train_loss))
+        runs.append(FoldRun(fold, n_train, 0, epochs, training.keep_best))
     return runs
 
 
-def measure_mase(packed: DataFrame, runs: Sequence[FoldRun], window: WindowSettings = HOURLY_WINDOWS) -> None:
-    """Fill in `val_mase`. Absolute errors need the samples again, so one more pass scores all epochs together."""
-    validated = [run for run in runs if run.n_val]
-    weights = {run.fold: [epoch.weights for epoch in run.epochs] for run in validated}
+def _require_finite(fold: int, sums: np.ndarray) -> None:
+    if not np.isfinite(sums).all():
+        raise FloatingPointError(f"the samples of fold {fold} give sums that are not finite")
+
+
+def _gradient_sums(
+    train_blocks: DataFrame, weights: Mapping[int, np.ndarray], window: WindowSettings, loss: Loss
+) -> dict[int, np.ndarray]:
+    """Per fold: its number of samples, the sum of their losses, and then that sum's flat gradient."""
+    untrained = np.zeros((window.history + 1, window.horizon))
+
+    def accumulate(records: Iterator[Record]) -> Iterator[Record]:
+        sums = defaultdict(float)
+        for block in records:
+            samples = linear.complete_samples(block, window)
+            total, gradient = linear.loss_and_gradient(samples, weights.get(block["fold"], untrained), loss)
+            sums[block["fold"]] += np.append([len(samples), total], gradient)
+        return ({"fold": fold, "sums": each} for fold, each in sums.items())
+
+    partials = blocks.map_records(train_blocks, accumulate, "fold int, sums array<double>")
+    return blocks.collect_sums(partials, "fold", "sums")
+
 
-    def absolute_errors(records: Iterator[Record]) -> Iterator[Record]:
+def _train_on_gradients(
+    packed: DataFrame, window: WindowSettings, training: TrainingSettings, loss: Loss
+) -> list[FoldRun]:
+    train_blocks = packed.where("split = 'train' AND n_windows > 0")
+    optimizers = defaultdict(lambda: Adam(np.zeros((window.history + 1, window.horizon)), training.learning_rate))
+    runs: dict[int, FoldRun] = {}
+    for _ in range(training.epochs):
+        weights = {fold: optimizer.weights for fold, optimizer in optimizers.items()}
+        for fold, sums in _gradient_sums(train_blocks, weights, window, loss).items():
+            _require_finite(fold, sums)
+            if n_train := round(sums[0]):
+                means, optimizer = sums / (n_train * window.horizon), optimizers[fold]
+                optimizer.step(means[2:].reshape(-1, window.horizon))
+                run = runs.setdefault(fold, FoldRun(fold, n_train, 0, [], training.keep_best))
+                run.epochs.append(Epoch(optimizer.weights.copy(), float(means[1])))
+    return list(runs.values())
+
+
+def _validate(packed: DataFrame, runs: Sequence[FoldRun], window: WindowSettings, loss: Loss) -> None:
+    """Fill in the validation figures of all epochs, from one pass over the validation samples."""
+    snapshots = {run.fold: [epoch.weights for epoch in run.epochs] for run in runs}
+
+    def measure(records: Iterator[Record]) -> Iterator[Record]:
         for block in records:
             samples = linear.complete_samples(block, window)
-            totals = [np.abs(linear.sample_errors(samples, matrix)).sum() for matrix in weights.get(block["fold"], [])]
-            yield {"fold": block["fold"], "totals": totals}
+            by_epoch = linear.validation_sums(samples, snapshots.get(block["fold"], []), loss)
+            yield {"fold": block["fold"], "sums": np.append(len(samples), by_epoch)}
 
     validation = blocks.spread(packed.where("split = 'val' AND n_windows > 0"))
-    partials = blocks.map_records(validation, absolute_errors, "fold int, totals array<double>")
-    totals, naive_mae = blocks.collect_sums(partials, "fold", "totals"), linear.pooled_naive_mae(packed)
-    for run in validated:
-        for epoch, total in zip(run.epochs, totals[run.fold].tolist()):
-            epoch.val_mase = scaled_error(total / (run.n_val * window.horizon), naive_mae[run.fold])
+    sums = blocks.collect_sums(blocks.map_records(validation, measure, "fold int, sums array<double>"), "fold", "sums")
+    naive_mae = linear.pooled_naive_mae(packed)
+    for run in runs:
+        run.n_val = round(sums[run.fold][0]) if run.fold in sums else 0
+        if run.n_val:
+            means = sums[run.fold][1:].reshape(-1, 3) / (run.n_val * window.horizon)
+            for epoch, (mean_loss, mse, mae) in zip(run.epochs, means.tolist(), strict=True):
+                epoch.val_loss, epoch.val_mse, epoch.val_mase = mean_loss, mse, scaled_error(mae, naive_mae[run.fold])
+
+
+def train(
+    packed: DataFrame,
+    window: WindowSettings = HOURLY_WINDOWS,
+    training: TrainingSettings = DEFAULT_TRAINING,
+    loss: Loss = losses.squared,
+) -> list[FoldRun]:
+    """Train every fold of stored `linear.target_blocks` that has training samples, from zero weights.
+
+    An epoch is one update on the whole training loss. Its training loss precedes the update, and its
+    validation figures follow it.
+    """
+    if loss is losses.squared:
+        runs = _train_on_gram_matrices(packed, window, training)
+    else:
+        runs = _train_on_gradients(packed, window, training, loss)
+    _validate(packed, runs, window, loss)
+    return runs

@@ -5,25 +5,35 @@ with a row per history row, a last row of biases, and a column per step. A *fit*
 `site_id`, `fold`, the target's scaler (`kwp_centre`, `kwp_span`) and that matrix flattened as `weights`.
 """
 
+from collections.abc import Iterable
+
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from helioframe.columns import FOLD_KEY, HOUR_KEY, TARGET
+from helioframe.functions.numeric import finite
+from helioframe.models import losses
+from helioframe.models.losses import Loss
 from helioframe.operators import blocks, naive, scaling, splits, windows
 from helioframe.operators.blocks import Record
-from helioframe.settings import HOLDOUT, HOURLY_WINDOWS, SplitSettings, WindowSettings
+from helioframe.settings import HOLDOUT, HOURLY_WINDOWS, SEASON_ROWS, SplitSettings, WindowSettings
 
 # What a block carries about its fold: the target's scaler and the in-sample error of the naive forecast.
 FOLD_FIGURES = ("kwp_centre", "kwp_span", "naive_mae", "naive_pairs")
 FIT_SCHEMA = "site_id bigint, fold int, kwp_centre double, kwp_span double, weights array<double>"
 
 
-def fold_figures(numbered: DataFrame, split: SplitSettings = HOLDOUT) -> DataFrame:
+def number_output(hours: DataFrame) -> DataFrame:
+    """The hours' output, numbered. A reading too large for a 32-bit float counts as missing."""
+    return splits.number_hours(hours.select(*HOUR_KEY, finite(TARGET).alias(TARGET)))
+
+
+def fold_figures(numbered: DataFrame, split: SplitSettings = HOLDOUT, season: int = SEASON_ROWS) -> DataFrame:
     """The `FOLD_FIGURES` of every site and fold that can be trained on: those whose training output varies."""
     return (
-        splits.assign_folds(naive.add_naive_error(numbered), split)
+        splits.assign_folds(naive.add_naive_error(numbered, season), split)
         .where("split = 'train'")
         .groupBy(*FOLD_KEY)
         .agg(
@@ -43,11 +53,12 @@ def target_blocks(
     split: SplitSettings = HOLDOUT,
     window: WindowSettings = HOURLY_WINDOWS,
     block_rows: int = blocks.BLOCK_ROWS,
+    season: int = SEASON_ROWS,
 ) -> DataFrame:
     """The real output of every trainable fold as window blocks, each with its `FOLD_FIGURES`."""
-    numbered = splits.number_hours(hours.select(*HOUR_KEY, TARGET))
+    numbered = number_output(hours)
     packed = windows.window_blocks(splits.assign_folds(numbered, split), [TARGET], window, block_rows=block_rows)
-    return packed.join(fold_figures(numbered, split), list(FOLD_KEY))
+    return packed.join(fold_figures(numbered, split, season), list(FOLD_KEY))
 
 
 def pooled_naive_mae(packed: DataFrame) -> dict[int, float]:
@@ -82,10 +93,22 @@ def complete_samples(block: Record, window: WindowSettings) -> np.ndarray:
     return cut_samples(scaled_output(block), complete_starts(block, window), window)
 
 
-def sample_errors(samples: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Prediction minus truth for every sample and step. Weights with fewer rows read only the latest history."""
+def predicted_and_actual(samples: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both for every sample and step. Weights with fewer rows read only the latest history."""
     n_inputs, horizon = weights.shape
-    return samples[:, -horizon - n_inputs : -horizon] @ weights - samples[:, -horizon:]
+    return samples[:, -horizon - n_inputs : -horizon] @ weights, samples[:, -horizon:]
+
+
+def loss_and_gradient(samples: np.ndarray, weights: np.ndarray, loss: Loss) -> tuple[float, np.ndarray]:
+    """The sum of the samples' losses, and its gradient."""
+    predicted, actual = predicted_and_actual(samples, weights)
+    return np.sum(loss(predicted, actual)), samples[:, : len(weights)].T @ losses.slope(loss, predicted, actual)
+
+
+def validation_sums(samples: np.ndarray, snapshots: Iterable[np.ndarray], loss: Loss) -> np.ndarray:
+    """For each set of weights, the sums of the samples' losses, squared errors and absolute errors."""
+    pairs = (predicted_and_actual(samples, weights) for weights in snapshots)
+    return np.array([(np.sum(loss(p, a)), np.square(p - a).sum(), np.abs(p - a).sum()) for p, a in pairs])
 
 
 def as_stored_models(

@@ -1,98 +1,26 @@
-"""A linear forecaster for every site: ridge regression in closed form, or Adam on shuffled mini-batches.
+"""A linear forecaster for every site, trained by Adam on shuffled mini-batches.
 
-Sites and folds train side by side, each in the task that its blocks stream through. The calendar bounds what
-that task sees: 8,784 numbers a year, however many readings the site sent.
+A long series is cut into shards of `SHARD_ROWS` consecutive hours, whatever the cluster. Shards train side by
+side from the same start, and the site's weights after an epoch are the mean of theirs (Zinkevich et al., 2010).
 """
 
 import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from helioframe.columns import FOLD_KEY, TARGET
 from helioframe.functions.metrics import mase
-from helioframe.models import linear
+from helioframe.models import linear, losses
+from helioframe.models.losses import Loss
 from helioframe.models.optimizer import Adam, kept_epoch
 from helioframe.operators import blocks
 from helioframe.operators.blocks import Record
-from helioframe.settings import (
-    DEFAULT_TRAINING,
-    HOURLY_WINDOWS,
-    SEASON_ROWS,
-    TrainingSettings,
-    WindowSettings,
-    require_positive,
-)
+from helioframe.settings import DEFAULT_TRAINING, HOURLY_WINDOWS, SEASON_ROWS, TrainingSettings, WindowSettings
 
-RIDGE_PENALTY = 1.0
-
-_TRAINING_BLOCKS_FIRST = ("split", "first_pos")
-
-
-def _ridge_weights(gram: np.ndarray, history: int, horizon: int, penalty: float) -> np.ndarray:
-    inputs = slice(-horizon - history - 1, -horizon)
-    all_but_the_bias = np.diag([penalty] * history + [0.0])
-    return np.linalg.solve(gram[inputs, inputs] + all_but_the_bias, gram[inputs, -horizon:])
-
-
-def fit_ridge(
-    packed: DataFrame,
-    window: WindowSettings = HOURLY_WINDOWS,
-    histories: Sequence[int] | None = None,
-    penalty: float = RIDGE_PENALTY,
-) -> DataFrame:
-    """Fit and score a ridge regression per site and fold of `linear.target_blocks` that has both kinds of sample.
-
-    Gives a fit, with its validation errors, for each of `histories`: the number of latest history rows that
-    the model may read. All lengths share the same samples and one Gram matrix.
-    """
-    histories = list(histories or [window.history])
-    require_positive(penalty=penalty, history=min(histories))
-    if max(histories) > window.history:
-        raise ValueError(f"a history of {max(histories)} rows does not fit windows with {window.history}")
-
-    def fit(records: Iterator[Record]) -> Iterator[Record]:
-        gram = np.zeros((window.length + 1, window.length + 1))
-        models, error_sums, n_val = [], np.zeros((len(histories), 2)), 0
-        for block in records:
-            samples = linear.complete_samples(block, window)
-            if block["split"] == "train":
-                gram += samples.T @ samples
-            elif gram.any():
-                models = models or [_ridge_weights(gram, history, window.horizon, penalty) for history in histories]
-                errors = (linear.sample_errors(samples, weights) for weights in models)
-                error_sums += [(np.abs(error).sum(), np.square(error).sum()) for error in errors]
-                n_val += len(samples)
-        if not n_val:
-            return
-        counts = {"n_train": round(gram[window.history, window.history]), "n_val": n_val}
-        for history, weights, (mae, mse) in zip(histories, models, error_sums / (n_val * window.horizon)):
-            yield block | counts | {"history_hours": history, "weights": weights.ravel(), "mae": mae, "mse_scaled": mse}
-
-    schema = f"""{linear.FIT_SCHEMA}, history_hours int, n_train bigint, n_val bigint,
-        mse_scaled double, mae double, naive_mae double"""
-    fits = blocks.map_groups(packed.where("n_windows > 0"), FOLD_KEY, _TRAINING_BLOCKS_FIRST, fit, schema)
-    in_real_units = {"mae": F.expr("mae * kwp_span"), "rmse": F.expr("sqrt(mse_scaled) * kwp_span")}
-    return fits.withColumns(in_real_units).withColumn("mase", mase())
-
-
-def compare_histories(ridge_fits: DataFrame) -> DataFrame:
-    """Per site and history length, the mean and spread of scaled validation error over the folds.
-
-    `is_best` marks the lowest mean at 4 decimals, and among equals the shortest history.
-    """
-    best_first = Window.partitionBy("site_id").orderBy(F.round("mean_mse", 4), "history_hours")
-    return (
-        ridge_fits.groupBy("site_id", "history_hours")
-        .agg(
-            F.expr("int(count(1)) AS n_folds"),
-            F.avg("mse_scaled").alias("mean_mse"),
-            F.stddev_pop("mse_scaled").alias("std_mse"),
-        )
-        .withColumn("is_best", F.row_number().over(best_first) == 1)
-    )
+SHARD_ROWS = 8192
 
 
 def same_hour_weights(window: WindowSettings, season: int = SEASON_ROWS) -> np.ndarray:
@@ -103,7 +31,7 @@ def same_hour_weights(window: WindowSettings, season: int = SEASON_ROWS) -> np.n
 
 
 class _SampleSet:
-    """The complete samples of one split, kept as the series and their starts and cut out as they are needed."""
+    """The complete samples of one shard, kept as the series and their starts and cut out as they are needed."""
 
     def __init__(self, split_blocks: Sequence[Record], window: WindowSettings) -> None:
         self._window = window
@@ -120,59 +48,83 @@ class _SampleSet:
             yield from (samples[row : row + size] for row in range(0, len(samples), size))
 
 
-def _train_site(site_blocks: list[Record], window: WindowSettings, training: TrainingSettings) -> Iterator[Record]:
-    train, val = (_SampleSet([b for b in site_blocks if b["split"] == name], window) for name in ("train", "val"))
-    if not (train.n_cells and val.n_cells):
-        return
-    site = site_blocks[0]
-    shuffler = np.random.default_rng([training.seed, site["site_id"] % 2**64, site["fold"]])
-    weights = same_hour_weights(window)
-    optimizer = Adam(weights, training.learning_rate)
-    snapshots = []
-    train_loss, val_loss, val_mae = np.zeros((3, training.epochs))
-    for epoch in range(training.epochs):
-        for batch in train.batches(shuffler.permutation(train.starts), training.batch_size):
-            errors = linear.sample_errors(batch, weights)
-            optimizer.step(batch[:, : len(weights)].T @ errors * (2 / errors.size))
-            train_loss[epoch] += np.square(errors).sum() / train.n_cells
-        for batch in val.batches(val.starts, blocks.BLOCK_ROWS):
-            errors = linear.sample_errors(batch, weights)
-            val_loss[epoch] += np.square(errors).sum() / val.n_cells
-            val_mae[epoch] += np.abs(errors).sum() * site["kwp_span"] / val.n_cells
-        snapshots.append(weights.flatten())
-    best = kept_epoch(val_loss.tolist(), training.keep_best)
-    curves = {"train_loss": train_loss, "val_loss": val_loss, "val_mae": val_mae}
-    yield site | curves | {"best_epoch_no": best, "weights": snapshots[best - 1]}
+def train_shards(packed: DataFrame, window: WindowSettings, training: TrainingSettings, loss: Loss) -> DataFrame:
+    """One row per shard with training samples: `n_cells`, and per epoch its `train_loss` and weight `snapshots`.
+
+    Training starts from `same_hour_weights`, since a site with a few weeks of data gets only some hundred updates.
+    """
+
+    def train(records: Iterator[Record]) -> Iterator[Record]:
+        shard_blocks = list(records)
+        samples, shard = _SampleSet(shard_blocks, window), shard_blocks[0]
+        if not samples.n_cells:
+            return
+        shuffler = np.random.default_rng([training.seed, shard["site_id"] % 2**64, shard["fold"], shard["shard"]])
+        optimizer = Adam(same_hour_weights(window), training.learning_rate)
+        snapshots, train_loss = [], np.zeros(training.epochs)
+        for epoch in range(training.epochs):
+            for batch in samples.batches(shuffler.permutation(samples.starts), training.batch_size):
+                total, gradient = linear.loss_and_gradient(batch, optimizer.weights, loss)
+                optimizer.step(gradient / (len(batch) * window.horizon))
+                train_loss[epoch] += total / samples.n_cells
+            snapshots.append(optimizer.weights.flatten())
+        yield shard | {"n_cells": samples.n_cells, "train_loss": train_loss, "snapshots": np.concatenate(snapshots)}
+
+    sharded = packed.where("split = 'train' AND n_windows > 0").selectExpr("*", f"first_pos div {SHARD_ROWS} AS shard")
+    schema = """site_id bigint, fold int, split string, first_pos bigint,
+        n_cells bigint, train_loss array<double>, snapshots array<double>"""
+    return blocks.map_groups(sharded, [*FOLD_KEY, "shard"], ["first_pos"], train, schema)
 
 
 def fit_minibatch(
-    packed: DataFrame, window: WindowSettings = HOURLY_WINDOWS, training: TrainingSettings = DEFAULT_TRAINING
+    packed: DataFrame,
+    window: WindowSettings = HOURLY_WINDOWS,
+    training: TrainingSettings = DEFAULT_TRAINING,
+    loss: Loss = losses.squared,
 ) -> DataFrame:
     """Train per site and fold of `linear.target_blocks` that has both kinds of sample, and keep the best epoch.
 
-    Gives a fit with `best_epoch_no` and the learning curves. Training starts from `same_hour_weights`,
-    since a site with a few weeks of data gets only some hundred updates. Updates are sequential, so the
-    task holds the site's output series: 8 bytes per hour.
+    Gives a fit with `best_epoch_no` and the learning curves.
     """
-    curves = "train_loss array<double>, val_loss array<double>, val_mae array<double>"
-    return blocks.map_groups(
-        packed.where("n_windows > 0"),
-        FOLD_KEY,
-        _TRAINING_BLOCKS_FIRST,
-        lambda records: _train_site(list(records), window, training),
-        f"{linear.FIT_SCHEMA}, best_epoch_no int, naive_mae double, {curves}",
-    )
+
+    def choose_epoch(records: Iterator[Record]) -> Iterator[Record]:
+        """Takes a site's trained shards and then its validation blocks, one at a time."""
+        n_train = n_val = 0
+        train_loss, val_sums = np.zeros(training.epochs), np.zeros((training.epochs, 3))
+        snapshots = np.zeros((training.epochs, window.history + 1, window.horizon))
+        for record in records:
+            if record["split"] == "train":
+                n_train += record["n_cells"]
+                train_loss += record["n_cells"] * record["train_loss"]
+                snapshots += record["n_cells"] * record["snapshots"].reshape(snapshots.shape)
+            elif n_train:
+                samples = linear.complete_samples(record, window)
+                n_val += len(samples) * window.horizon
+                val_sums += linear.validation_sums(samples, snapshots / n_train, loss)
+        if n_val:
+            val_loss, val_mse, val_mae = val_sums.T / n_val
+            best = kept_epoch(val_loss.tolist(), training.keep_best)
+            curves = {"val_loss": val_loss, "val_mse": val_mse, "val_mae": val_mae * record["kwp_span"]}
+            kept = {"best_epoch_no": best, "weights": snapshots[best - 1].ravel() / n_train}
+            yield record | kept | curves | {"train_loss": train_loss / n_train}
+
+    validation = packed.where("split = 'val' AND n_windows > 0")
+    rows = train_shards(packed, window, training, loss).unionByName(validation, allowMissingColumns=True)
+    curves = ", ".join(f"{name} array<double>" for name in ("train_loss", "val_loss", "val_mse", "val_mae"))
+    schema = f"{linear.FIT_SCHEMA}, best_epoch_no int, naive_mae double, {curves}"
+    return blocks.map_groups(rows, FOLD_KEY, ["split", "first_pos"], choose_epoch, schema)
 
 
 def learning_curves(minibatch_fits: DataFrame) -> DataFrame:
     """One row per site, fold and epoch with its training loss and validation loss, RMSE and MASE."""
-    epochs = minibatch_fits.selectExpr("*", "posexplode(arrays_zip(train_loss, val_loss, val_mae)) AS (i, epoch)")
+    curves = "arrays_zip(train_loss, val_loss, val_mse, val_mae)"
+    epochs = minibatch_fits.selectExpr("*", f"posexplode({curves}) AS (i, epoch)")
     return epochs.select(
         *FOLD_KEY,
         F.expr("i + 1 AS epoch_no"),
         "epoch.train_loss",
         "epoch.val_loss",
-        F.sqrt("epoch.val_loss").alias("val_rmse"),
+        F.sqrt("epoch.val_mse").alias("val_rmse"),
         mase("epoch.val_mae").alias("val_mase"),
     )
 

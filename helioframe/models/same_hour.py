@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from helioframe.columns import SITE_KEY, TARGET
-from helioframe.functions.numeric import vector
-from helioframe.operators import blocks
+from helioframe.functions.numeric import is_finite, vector
+from helioframe.operators import blocks, skew
 from helioframe.operators.blocks import Record
 
 MIN_TRAINING_HOURS = 240
@@ -29,6 +29,7 @@ _CONDITIONS = {
 }
 TERMS = ("1", "light", "light * light", "light * heat", "light * cloud", "light * hour_sin", "direct", "diffuse")
 
+_BLOCK_HOURS = 8192
 _REWEIGHTINGS = 8
 _PENALTY = 1e-3
 # Errors beyond this share of the output's standard deviation count linearly instead of quadratically.
@@ -41,36 +42,49 @@ def add_terms(geometry: DataFrame) -> DataFrame:
     return conditions.withColumn("terms", vector(TERMS, "float")).drop(*_CONDITIONS)
 
 
-def _robust_coefficients(terms: np.ndarray, output: np.ndarray) -> np.ndarray:
-    tolerance = _HUBER_SHARE * output.std()
-    trust = np.ones(len(output))
-    for _ in range(_REWEIGHTINGS):
-        trusted = terms.T * trust
-        coefficients = np.linalg.solve(trusted @ terms + _PENALTY * np.eye(len(TERMS)), trusted @ output)
-        trust = tolerance / np.maximum(np.abs(terms @ coefficients - output), tolerance)
-    return coefficients
+def _solve(equations: np.ndarray) -> np.ndarray:
+    return np.linalg.solve(equations[:, :-1] + _PENALTY * np.eye(len(TERMS)), equations[:, -1])
 
 
-def fit(folded: DataFrame, min_hours: int = MIN_TRAINING_HOURS) -> DataFrame:
-    """The `coefficients` of each site that has `min_hours` training hours with output, not all equal.
+def block_equations(folded: DataFrame) -> DataFrame:
+    """Per block of a site's training hours, the normal `equations` in which each hour counts as far as it is trusted.
 
-    Reweighting reads the rows several times, so a task holds one site's training terms: 72 bytes per hour.
+    A block spans about a year, enough to tell its own outliers. So blocks are reweighted side by side, in one pass.
     """
 
-    def fit_site(records: Iterator[Record]) -> Iterator[Record]:
-        site_blocks = list(records)
-        output = np.concatenate([block[TARGET] for block in site_blocks], dtype=np.float64)
-        terms = np.concatenate([block["terms"] for block in site_blocks], dtype=np.float64).reshape(len(output), -1)
-        if len(output) >= min_hours and output.min() < output.max():
-            yield site_blocks[0] | {"n_hours": len(output), "coefficients": _robust_coefficients(terms, output)}
+    def reweight(records: Iterator[Record]) -> Iterator[Record]:
+        for block in records:
+            rows = np.column_stack([block["terms"].reshape(block["n_rows"], -1), block[TARGET]]).astype(np.float64)
+            terms, output = rows[:, :-1], rows[:, -1]
+            tolerance, equations = _HUBER_SHARE * output.std() or 1.0, terms.T @ rows
+            for _ in range(_REWEIGHTINGS - 1):
+                trust = tolerance / np.maximum(np.abs(terms @ _solve(equations) - output), tolerance)
+                equations = terms.T * trust @ rows
+            yield block | {"low": output.min(), "high": output.max(), "equations": equations.ravel()}
+
+    known = folded.where("split = 'train'").where(is_finite(TARGET))
+    packed = blocks.pack(known, SITE_KEY, ["terms", TARGET], block_rows=_BLOCK_HOURS)
+    schema = "site_id bigint, first_pos bigint, n_rows int, low double, high double, equations array<double>"
+    return blocks.map_records(packed.withColumn("terms", F.flatten("terms")), reweight, schema)
+
+
+def fit(folded: DataFrame, min_hours: int = MIN_TRAINING_HOURS) -> DataFrame:
+    """The `coefficients` of each site that has `min_hours` training hours with output, not all equal."""
+
+    def solve_site(records: Iterator[Record]) -> Iterator[Record]:
+        n_hours, low, high, equations = 0, np.inf, -np.inf, 0.0
+        for block in records:
+            n_hours, equations = n_hours + block["n_rows"], equations + block["equations"]
+            low, high = min(low, block["low"]), max(high, block["high"])
+        if n_hours >= min_hours and low < high:
+            yield block | {"n_hours": n_hours, "coefficients": _solve(equations.reshape(len(TERMS), -1))}
 
-    packed = blocks.pack(folded.where(f"split = 'train' AND {TARGET} IS NOT NULL"), SITE_KEY, ["terms", TARGET])
     schema = "site_id bigint, n_hours bigint, coefficients array<double>"
-    return blocks.map_groups(packed.withColumn("terms", F.flatten("terms")), SITE_KEY, ["first_pos"], fit_site, schema)
+    return blocks.map_groups(block_equations(folded), SITE_KEY, ["first_pos"], solve_site, schema)
 
 
 def estimate(rows: DataFrame, fitted: DataFrame) -> DataFrame:
     """Add `y_pred`, the estimated output, to the rows with `terms` of every fitted site."""
     total = " + ".join(f"terms[{i}] * coefficients[{i}]" for i in range(len(TERMS)))
-    modelled = rows.join(fitted.select("site_id", "coefficients"), "site_id")
+    modelled = skew.join_in_lanes(rows, fitted.select("site_id", "coefficients"), SITE_KEY)
     return modelled.selectExpr("* EXCEPT (coefficients)", f"{total} AS y_pred")

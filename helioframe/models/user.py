@@ -1,105 +1,99 @@
-"""Batch inference with a model that was trained elsewhere.
+"""Scoring models that were trained elsewhere.
 
-A model is given as a loader: a function that each task calls once, and that returns the function to
-predict with. That one takes float32 histories of shape (windows, history, channels), with NaN for null
-and the scaled output as last channel, and returns scaled forecasts of shape (windows, horizon).
+A model names its inputs (see `channels`), so it gets the same width and meaning at every site. It maps float32
+histories of shape (windows, history, channels) to scaled forecasts of shape (windows, horizon).
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import cache, lru_cache
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from helioframe.columns import FOLD_KEY, TARGET
-from helioframe.functions.metrics import Loss, error_aggregates, squared_loss
-from helioframe.models.per_site import same_hour_weights
-from helioframe.operators import blocks, model_input, windows
+from helioframe.columns import MODEL_KEY
+from helioframe.models import channels, losses, scores
+from helioframe.models.losses import Loss
+from helioframe.operators import blocks
 from helioframe.operators.blocks import Record
-from helioframe.settings import BATCH_SIZE, HOURLY_WINDOWS, WindowSettings, require_positive
+from helioframe.settings import WindowSettings
 
 Predict = Callable[[np.ndarray], np.ndarray]
-ModelLoader = Callable[[], Predict]
 
+WINDOWS_PER_CALL = 256
 
-def same_hour_mean_model(window: WindowSettings = HOURLY_WINDOWS) -> ModelLoader:
-    """A model that needs no training: the mean output of the same hour on the days of the history."""
+_SUMS_SCHEMA = f"site_id bigint, split_mode string, fold int, {scores.SUMS_SCHEMA}"
+_ONLY_FATAL_MESSAGES = 4
 
-    def load() -> Predict:
-        weights = same_hour_weights(window)[:-1]
-        return lambda histories: np.nan_to_num(histories[:, :, -1]) @ weights
 
-    return load
+@dataclass(frozen=True)
+class UserModel:
+    """One model for all sites: its `channels`, and a function that each task calls once to `load` it."""
 
+    channels: Sequence[str]
+    load: Callable[[], Predict]
 
-def onnx_model(model_bytes: bytes) -> ModelLoader:
-    """A network exported to ONNX, with one input and one output. Nulls reach it as 0, the training mean.
 
-    The executors need the `onnxruntime` package.
-    """
+def load_onnx(content: bytes) -> Predict:
+    """Load a network exported to ONNX, with one input and one output. The executors need `onnxruntime`."""
+    import onnxruntime
+
+    options = onnxruntime.SessionOptions()
+    options.intra_op_num_threads = 1
+    options.log_severity_level = _ONLY_FATAL_MESSAGES
+    session = onnxruntime.InferenceSession(content, options, providers=["CPUExecutionProvider"])
+    input_name = session.get_inputs()[0].name
+    return lambda histories: session.run(None, {input_name: histories})[0]
 
-    def load() -> Predict:
-        import onnxruntime
 
-        options = onnxruntime.SessionOptions()
-        options.intra_op_num_threads = 1
-        session = onnxruntime.InferenceSession(model_bytes, options)
-        input_name = session.get_inputs()[0].name
-        return lambda histories: session.run(None, {input_name: np.nan_to_num(histories)})[0]
+def _score_block(block: Record, names: Sequence[str], predict: Predict, window: WindowSettings, loss: Loss) -> Record:
+    forecasts = []
+    for batch in channels.history_batches(block, channels.input_rows(block, names), window, WINDOWS_PER_CALL):
+        predicted = np.asarray(predict(batch.copy()), np.float64)
+        if predicted.shape != (len(batch), window.horizon):
+            raise ValueError(f"the model must return {window.horizon} values per window, not {predicted.shape[1:]}")
+        if not np.isfinite(predicted).all():
+            raise ValueError("the model returned a value that is not finite")
+        forecasts.append(predicted)
+    return block | channels.error_sums(block, np.concatenate(forecasts), window, loss)
 
-    return load
 
+def score_shared(packed: DataFrame, model: UserModel, window: WindowSettings, loss: Loss = losses.squared) -> DataFrame:
+    """Pool one model's errors over `channels.input_blocks`, per site and fold. If it fails, so does the job."""
 
-def scaled_cells(packed: DataFrame, add_forecast: blocks.Kernel, window: WindowSettings) -> DataFrame:
-    """Forecast blocks of scaled rows: a row per window and step, with `pred_scaled`, `true_scaled` and the scaler."""
-    schema = f"""site_id bigint, fold int, kwp_centre double, kwp_span double,
-        first_pos bigint, {TARGET} array<float>, forecast array<double>"""
-    cells = windows.forecast_cells(blocks.map_records(packed, add_forecast, schema), window)
-    truth = f"double({TARGET}[row_no]) AS true_scaled"
-    return cells.selectExpr(*FOLD_KEY, "start_pos", "step", "pred_scaled", truth, "kwp_centre", "kwp_span")
+    def score(records: Iterator[Record]) -> Iterator[Record]:
+        loaded = cache(model.load)
+        return (_score_block(block, model.channels, loaded(), window, loss) for block in records)
 
+    return scores.pool(blocks.map_records(packed, score, _SUMS_SCHEMA), MODEL_KEY)
 
-def forecast_windows(
-    prepared: DataFrame, load_model: ModelLoader, window: WindowSettings = HOURLY_WINDOWS, batch_size: int = BATCH_SIZE
+
+def score_uploads(
+    packed: DataFrame, uploads: DataFrame, window: WindowSettings, loss: Loss = losses.squared
 ) -> DataFrame:
-    """Run a model over every window of `model_input.prepare_folds` rows, giving `scaled_cells`.
+    """Run each `user_models` row on the `channels.input_blocks` of its own site and fold.
 
-    Windows are cut from blocks inside the task, one batch at a time.
+    Gives one row per model: its pooled errors, or the `flaw` that kept it from being scored. A flaw in one model
+    never stops the others.
     """
-    require_positive(batch_size=batch_size)
 
-    def forecast(records: Iterator[Record]) -> Iterator[Record]:
-        predict = None
+    def score(records: Iterator[Record]) -> Iterator[Record]:
+        loaded = lru_cache(maxsize=8)(load_onnx)
         for block in records:
-            predict = predict or load_model()
-            rows = block["channels"].reshape(block["n_rows"], -1)
-            histories = sliding_window_view(rows, window.history, axis=0).swapaxes(1, 2)[:: window.stride]
-            batches = np.split(histories[: block["n_windows"]], range(batch_size, block["n_windows"], batch_size))
-            predicted = np.concatenate([predict(batch.copy()) for batch in batches], dtype=np.float64)
-            if predicted.shape != (block["n_windows"], window.horizon):
-                raise ValueError(f"the model must return {window.horizon} values per window, not {predicted.shape}")
-            yield block | {"forecast": predicted.ravel()}
-
-    rows = prepared.withColumn("channels", F.array_append(model_input.covariate_channels(), F.col(TARGET)))
-    packed = windows.window_blocks(rows, ["channels", TARGET], window, carry=["kwp_centre", "kwp_span"])
-    return scaled_cells(packed.where("n_windows > 0").withColumn("channels", F.flatten("channels")), forecast, window)
-
-
-def score_forecasts(cells: DataFrame, loss: Loss = squared_loss) -> DataFrame:
-    """Per site and fold of `scaled_cells`, the mean `loss` on the scaled output and the errors in real units.
-
-    Cells without a truth are not scored. `n_failed` counts those for which the model returned NaN.
-    """
-    scored = F.expr("pred_scaled IS NOT NULL AND true_scaled IS NOT NULL")
-    return (
-        cells.withColumn("error", F.expr("(pred_scaled - true_scaled) * kwp_span"))
-        .groupBy(*FOLD_KEY)
-        .agg(
-            F.expr("count_if(step = 1) AS n_windows"),
-            F.count("error").alias("n_cells"),
-            F.expr("count_if(pred_scaled IS NULL) AS n_failed"),
-            F.avg(F.when(scored, loss(F.col("pred_scaled"), F.col("true_scaled")))).alias("loss"),
-            *error_aggregates("error"),
-        )
-    )
+            try:
+                result = _score_block(block, block["channels"], loaded(block["onnx"]), window, loss) | {"flaw": None}
+            except (ImportError, MemoryError):
+                raise
+            except Exception as error:
+                # The runtime's errors share no narrower base class.
+                result = block | scores.NO_ERRORS | {"flaw": " ".join(str(error).split())}
+            yield result
+
+    runnable = packed.join(uploads.where("channels IS NOT NULL AND onnx IS NOT NULL"), list(MODEL_KEY))
+    sums = blocks.map_records(blocks.spread(runnable), score, f"user_model_id bigint, flaw string, {_SUMS_SCHEMA}")
+    pooled = scores.pool(sums, ["user_model_id"], F.min("flaw").alias("flaw"))
+    absent = "CASE WHEN channels IS NULL THEN 'no channels' WHEN onnx IS NULL THEN 'no file' END AS absent"
+    listed = uploads.selectExpr("user_model_id", *MODEL_KEY, absent).join(pooled, "user_model_id", "left")
+    flaw = "coalesce(absent, flaw, if(n_cells > 0, NULL, 'no prepared validation windows'))"
+    return listed.withColumn("flaw", F.expr(flaw)).drop("absent")

@@ -61,6 +61,11 @@ def spread(blocks: DataFrame) -> DataFrame:
     return blocks.repartition(task_count(blocks.sparkSession), "site_id", "first_pos")
 
 
+def schema_of(rows: DataFrame) -> str:
+    """The columns of `rows` as the schema of a kernel that passes them on."""
+    return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+
+
 def _cells(column: pa.Array) -> list:
     if not (pa.types.is_list(column.type) or pa.types.is_large_list(column.type)):
         return column.to_pylist()
@@ -87,6 +92,11 @@ def from_records(spark: SparkSession, records: Sequence[Record], schema: str) ->
     return spark.createDataFrame(table, result_type).coalesce(1)
 
 
+def collect_records(rows: DataFrame) -> Iterator[Record]:
+    """Fetch a few rows, such as sums of weights, as kernels see them."""
+    return _records(rows.toArrow().to_batches())
+
+
 def map_records(rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
     """Stream each task's rows through `kernel` over Arrow. Returned fields outside `schema` are ignored."""
     ship_package(rows.sparkSession)

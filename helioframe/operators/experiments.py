@@ -1,10 +1,18 @@
-"""Checking a table of run settings, and sizing the runs before any of them starts."""
+"""A table of run settings: checking it, sizing the runs, and cutting out the samples of all of them at once."""
+
+import json
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from helioframe.operators import blocks, windows
+from helioframe.columns import TARGET
+from helioframe.operators import blocks, naive, scaling, windows
 from helioframe.settings import RATIO_TOLERANCE, SCALING_MODES, SPLIT_MODES
+from helioframe.sources.storage import materialize
+
+# The settings travel to every task as part of the query.
+MAX_EXPERIMENTS = 10_000
 
 # What a valid experiment satisfies, by the reason given when it does not.
 RULES = {
@@ -27,23 +35,21 @@ def check_experiments(experiments: DataFrame) -> DataFrame:
     return experiments.withColumn("rejection", F.expr(f"CASE {broken} END"))
 
 
-def _run_at_every_site(experiments: DataFrame, sites: DataFrame) -> DataFrame:
-    """Sites are dealt into lanes and each lane gets the experiments, so neither side has to fit in memory."""
-    n_lanes = blocks.task_count(sites.sparkSession)
-    dealt = sites.withColumn("lane", F.expr(f"pmod(hash(site_id), {n_lanes})"))
-    return dealt.join(experiments.selectExpr("*", f"explode(sequence(0, {n_lanes - 1})) AS lane").hint("merge"), "lane")
-
+def split_sides(valid: DataFrame, site_lengths: DataFrame) -> DataFrame:
+    """One row per valid experiment, site, fold and `split`, from each site's `n_hours`.
 
-def size_experiments(valid: DataFrame, site_lengths: DataFrame) -> DataFrame:
-    """Rows, windows and batches per valid experiment, site, fold and split, from each site's `n_hours`.
-
-    Validation windows are counted on the validation rows with their training context in front, from
-    `history_hours` rows in.
+    Beside the settings it has the fold's `n_train` rows, the split's `n_rows`, the `n_context` training rows
+    in front of it, and `first_start`: how far into those two its windows may start. Every experiment runs at
+    every site, and there are only as many experiments as people type.
     """
     block = "coalesce(val_size, n_hours div (n_splits + 1L))"
     n_folds = f"CASE WHEN split_mode != 'cv' THEN 1 WHEN {block} > 0 THEN least(n_splits, n_hours div {block} - 1) END"
+    settings = [row.asDict() for row in valid.drop("remark").take(MAX_EXPERIMENTS + 1)]
+    if len(settings) > MAX_EXPERIMENTS:
+        raise ValueError(f"there are over {MAX_EXPERIMENTS} valid experiments; run them in several jobs")
+    listed = F.from_json(F.lit(json.dumps(settings)), ArrayType(valid.drop("remark").schema))
     folds = (
-        _run_at_every_site(valid, site_lengths)
+        site_lengths.select("*", F.inline(listed))
         .selectExpr("*", f"explode(if({n_folds} > 0, sequence(0, int({n_folds}) - 1), NULL)) AS fold")
         .selectExpr(
             "*",
@@ -52,14 +58,76 @@ def size_experiments(valid: DataFrame, site_lengths: DataFrame) -> DataFrame:
         )
         .where("n_train > 0 AND n_val > 0")
     )
-    sides = folds.selectExpr(
+    return folds.selectExpr(
         "*",
         """stack(2, 'train', n_train, 0L, 0, 'val', n_val, least(history_hours, n_train), history_hours)
         AS (split, n_rows, n_context, first_start)""",
     )
+
+
+def size_experiments(valid: DataFrame, site_lengths: DataFrame) -> DataFrame:
+    """Rows, windows and batches of each of the `split_sides`."""
+    sides = split_sides(valid, site_lengths)
     last_start = "n_context + n_rows - history_hours - horizon_hours"
     return (
         sides.withColumn("n_windows", windows.count_starts("first_start", last_start, "stride"))
         .withColumn("n_batches", windows.count_batches("batch_size"))
         .select("experiment_id", "site_id", "fold", "split", "n_rows", "n_windows", "n_batches")
     )
+
+
+def _training_figures(site_blocks: DataFrame, sides: DataFrame) -> DataFrame:
+    """The statistics of the output in each site's first `n_train` hours, once for all folds that train on them."""
+    reached = site_blocks.join(sides.select("site_id", "n_train").distinct(), "site_id").where("first_pos < n_train")
+    own_hours = f"slice(arrays_zip({TARGET}, naive_error), 1, int(least({blocks.BLOCK_ROWS}, n_train - first_pos)))"
+    return (
+        reached.selectExpr("site_id", "n_train", f"inline({own_hours})")
+        .groupBy("site_id", "n_train")
+        .agg(
+            F.expr(f"avg({TARGET}) AS mean"),
+            F.expr(f"stddev_pop({TARGET}) + {scaling.EPSILON} AS deviation"),
+            F.expr(f"double(min({TARGET})) AS low"),
+            F.expr(f"double(max({TARGET})) AS high"),
+            F.expr("coalesce(avg(naive_error), 0D) AS naive_mae"),
+        )
+    )
+
+
+def target_blocks(valid: DataFrame, numbered_output: DataFrame, season: int) -> DataFrame:
+    """Window blocks of real output for every experiment, site and fold whose training output varies.
+
+    The hours are packed once, with enough overlap for the longest window, and each run slices its blocks from
+    those. A block carries its window's shape, its fold's target scaler and the naive error.
+    """
+    longest = valid.agg(F.expr("max(bigint(history_hours) + horizon_hours)")).first()[0] or 1
+    hours = naive.add_naive_error(numbered_output, season)
+    packed = blocks.pack(hours, ["site_id", "n_hours"], [TARGET, "naive_error"], longest - 1, blocks.BLOCK_ROWS)
+    packed = materialize(packed, "site-blocks")
+    sides = split_sides(valid, packed.where("first_pos = 0").select("site_id", "n_hours"))
+    sides = sides.join(_training_figures(packed, sides).where("low < high"), ["site_id", "n_train"]).selectExpr(
+        "* EXCEPT (n_rows, n_train)",
+        "if(split = 'val', n_train, 0L) - n_context AS origin",
+        "origin + n_context + n_rows - history_hours - horizon_hours AS last_start",
+    )
+    ahead = "greatest(first_pos - origin, first_start)"
+    bounded = sides.join(packed.select("site_id", "first_pos", TARGET), "site_id").selectExpr(
+        "*",
+        f"origin + ({ahead} + stride - 1) div stride * stride AS first_here",
+        f"least(last_start, first_pos + {blocks.BLOCK_ROWS - 1}) AS last_here",
+    )
+    return bounded.where("first_here <= last_here").selectExpr(
+        "experiment_id",
+        "site_id",
+        "fold",
+        "split",
+        "history_hours AS history",
+        "horizon_hours AS horizon",
+        "stride",
+        "int((last_here - first_here) div stride + 1) AS n_windows",
+        "(n_windows - 1) * stride + history + horizon AS n_rows",
+        f"slice({TARGET}, int(first_here - first_pos) + 1, n_rows) AS {TARGET}",
+        "first_here AS first_pos",
+        "CASE scaling_mode WHEN 'standard' THEN mean WHEN 'minmax' THEN low ELSE 0D END AS kwp_centre",
+        "CASE scaling_mode WHEN 'standard' THEN deviation WHEN 'minmax' THEN high - low ELSE 1D END AS kwp_span",
+        "naive_mae",
+    )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from helioframe.columns import FOLD_KEY, HOUR_KEY, TARGET
 from helioframe.functions.metrics import mase
+from helioframe.functions.numeric import finite
 from helioframe.operators import segments, windows
 from helioframe.settings import HOURLY_WINDOWS, SEASON_ROWS, WindowSettings, require_positive
 
@@ -29,6 +30,15 @@ def in_sample_error(folded: DataFrame) -> DataFrame:
     )
 
 
+def stored_in_sample_error(folded: DataFrame, season: int = SEASON_ROWS) -> DataFrame:
+    """`in_sample_error` of stored folds, in the units that they hold. Each hour is joined to its earlier one."""
+    require_positive(season=season)
+    rows = folded.where("split = 'train'").select(*FOLD_KEY, "split", "pos", finite(TARGET).alias(TARGET))
+    earlier = rows.selectExpr(*FOLD_KEY, f"pos + {season} AS pos", f"{TARGET} AS earlier")
+    paired = rows.join(earlier, [*FOLD_KEY, "pos"], "left")
+    return in_sample_error(paired.withColumn("naive_error", F.expr(f"abs(double({TARGET}) - earlier)")))
+
+
 def backtest(folded: DataFrame, window: WindowSettings = HOURLY_WINDOWS) -> DataFrame:
     """Errors of the naive forecast over each fold's validation windows, from rows with a `naive_error`.
 

@@ -9,6 +9,7 @@ from helioframe.columns import HOUR_KEY, MEASURES, MEASURES_AND_TARGET, SPLIT_KE
 from helioframe.functions.numeric import vector
 from helioframe.operators import alignment, encoding, experiments, model_input, scaling, splits, windows
 from helioframe.plans.feeds import aligned_hours
+from helioframe.plans.source import RAW_FEEDS, Source
 from helioframe.settings import (
     BATCH_SIZE,
     CROSS_VALIDATION,
@@ -73,14 +74,19 @@ def split_summary(
     return windows.split_sizes(_folded(spark, tables_dir, split), window, batch_size)
 
 
+def accept_experiments(listed: DataFrame, folder: str) -> DataFrame:
+    """The valid experiments. The others are saved as `rejected`, with reasons."""
+    checked = experiments.check_experiments(listed)
+    save_report(checked.where("rejection IS NOT NULL").select("experiment_id", "rejection"), f"{folder}/rejected")
+    return checked.where("rejection IS NULL")
+
+
 def plan_experiments(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The rows, windows and batches that every valid experiment would have. Saves `rejected`, with reasons."""
-    checked = experiments.check_experiments(EXPERIMENTS.read(spark, tables_dir))
-    rejected = checked.where("rejection IS NOT NULL").select("experiment_id", "rejection")
-    save_report(rejected, f"{job_folder(spark, 'experiments', out_dir)}/rejected")
+    valid = accept_experiments(EXPERIMENTS.read(spark, tables_dir), job_folder(spark, "experiments", out_dir))
     coverage = alignment.coverage_counts(alignment.hour_coverage(*read_feeds(spark, tables_dir)))
     site_lengths = coverage.selectExpr("site_id", "n_matched AS n_hours")
-    return experiments.size_experiments(checked.where("rejection IS NULL"), site_lengths)
+    return experiments.size_experiments(valid, site_lengths)
 
 
 def class_vocabulary(spark: SparkSession, tables_dir: str, split: SplitSettings = CROSS_VALIDATION) -> DataFrame:
@@ -156,9 +162,19 @@ def future_covariate_windows(spark: SparkSession, tables_dir: str, window: Windo
     return windows.build_samples(folded, measures, window, past_target=False, future_covariates=True).drop("fold")
 
 
-def training_samples(spark: SparkSession, tables_dir: str, window: WindowSettings = DAILY_WINDOWS) -> DataFrame:
-    """Model-ready holdout samples with every scaled channel in model order, by default one per 24 hours."""
-    prepared = model_input.prepare_folds(model_input.from_feeds(*read_feeds(spark, tables_dir)))
-    return windows.build_samples(prepared, model_input.covariate_channels(), window).selectExpr(
-        "site_id", "split", "start_pos", "size(x_hist[0]) AS n_channels", "x_hist", "y_future"
-    )
+def training_samples(
+    spark: SparkSession,
+    tables_dir: str,
+    window: WindowSettings = DAILY_WINDOWS,
+    past_target: bool = True,
+    future_covariates: bool = False,
+    source: Source = RAW_FEEDS,
+) -> DataFrame:
+    """Model-ready holdout samples with every scaled channel in model order, by default one per 24 hours.
+
+    `past_target` makes the output the last channel of `x_hist`, and `future_covariates` adds `x_future`.
+    """
+    prepared = model_input.prepare_folds(source.numbered_inputs(spark, tables_dir))
+    samples = windows.build_samples(prepared, model_input.covariate_channels(), window, past_target, future_covariates)
+    tensors = (name for name in ("x_hist", "x_future", "y_future") if name in samples.columns)
+    return samples.selectExpr("site_id", "split", "start_pos", "size(x_hist[0]) AS n_channels", *tensors)

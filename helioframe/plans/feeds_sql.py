@@ -1,10 +1,13 @@
 """What the jobs in `feeds` return, stated in DuckDB SQL."""
 
 from helioframe.columns import COORDINATES, MEASURES
-from helioframe.operators.encoding import RARE_CLASSES
 from helioframe.plans.fragments_sql import each, finite, local_time, nearest_hour
 
-WEATHER_CLASS = f"CASE WHEN weather_description IN {RARE_CLASSES} THEN 'other' ELSE weather_description END"
+# The twelve rare weather classes are spelled out again, so that a slip in the library's list shows.
+WEATHER_CLASS = """CASE WHEN weather_description IN (
+    'drizzle', 'fog', 'haze', 'heavy intensity rain', 'light intensity drizzle', 'light intensity shower rain',
+    'mist', 'proximity squalls', 'shower rain', 'smoke', 'thunderstorm', 'thunderstorm with rain'
+) THEN 'other' ELSE weather_description END"""
 
 STAMPED_WEATHER = f"""
 SELECT *, {nearest_hour("local_time")} AS ts

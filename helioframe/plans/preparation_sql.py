@@ -50,6 +50,21 @@ WITH weather_readings AS (SELECT *, struct_pack(file_id, line_no) AS reading_id
     pv_readings AS (SELECT *, struct_pack(file_id, line_no) AS reading_id FROM ({OUTPUT_SHEET_LINES}))
 SELECT * FROM ({_prepared(HOLDOUT_ROWS)})"""
 
+_SAVED_SCALER = "[scaler FOR scaler IN scalers IF scaler.feature = '{0}'][1] AS {0}_scaler"
+_ON_SAVED_SCALE = """if(isfinite({0}_scaler.centre) AND isfinite({0}_scaler.span),
+    ({0} - {0}_scaler.centre) / if({0}_scaler.span = 0, 1e-8, {0}_scaler.span), {0})::FLOAT AS {0}"""
+
+VALIDATION_ROWS = f"""
+SELECT *, 'train_val' AS split_mode FROM ({HOLDOUT_ROWS}) WHERE split = 'val'
+UNION ALL BY NAME SELECT *, 'cv' AS split_mode FROM ({FOLD_ROWS}) WHERE split = 'val'"""
+
+PREPARED_FROM_SAVED_STATE = f"""
+SELECT site_id, split_mode, fold, ts, pos, {each(_ON_SAVED_SCALE, (*MEASURES, *CYCLICAL))},
+    [coalesce(known = weather_class, false)::INT FOR known IN coalesce(vocabulary, [])] AS class_flags,
+    {each(_ON_SAVED_SCALE, (*PHYSICAL, "kwp"))}
+FROM ({with_physical_features(VALIDATION_ROWS, "site_id, split_mode, fold")})
+JOIN (SELECT *, {each(_SAVED_SCALER, (*FEATURES, "kwp"))} FROM saved_preparations) USING (site_id, split_mode, fold)"""
+
 ENGINEERED_FEATURE_RANKING = f"""
 SELECT site_id, feature,
     CASE WHEN feature IN {MEASURES} THEN 'measure' WHEN feature IN {CYCLICAL} THEN 'cyclical' ELSE 'physical' END

@@ -1,16 +1,15 @@
-"""Training jobs: fleet-wide and per-site forecasters, baselines, and scoring a model from elsewhere."""
+"""Training linear forecasters for the whole fleet or for each site, and a model of output from the weather."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from helioframe.columns import CYCLICAL, FOLD_KEY, HOUR_KEY, TARGET
-from helioframe.functions.metrics import Loss, huber_loss
-from helioframe.models import conv, fleet, linear, per_site, same_hour, user
-from helioframe.models.conv_network import ConvSettings
+from helioframe.columns import FOLD_KEY, HOUR_KEY, TARGET
+from helioframe.models import fleet, linear, losses, per_site, same_hour
 from helioframe.models.history import FoldRun, history_table, weights_table
-from helioframe.operators import alignment, encoding, features, model_input, scaling, splits
-from helioframe.plans.feeds import aligned_hours
+from helioframe.models.losses import Loss
+from helioframe.operators import features, splits
+from helioframe.plans.source import RAW_FEEDS, Source
 from helioframe.settings import (
     CROSS_VALIDATION,
     DEFAULT_TRAINING,
@@ -21,19 +20,11 @@ from helioframe.settings import (
     WindowSettings,
 )
 from helioframe.sources.storage import job_folder, materialize, run_together, save_table
-from helioframe.sources.tables import MODEL_WEIGHTS, SAVED_MODELS, SAVED_SCALERS, read_feeds
+from helioframe.sources.tables import MODEL_WEIGHTS, SAVED_MODELS, SAVED_SCALERS
 
-HISTORY_LENGTHS = (24, 48, 72)
 
-
-def _target_blocks(spark: SparkSession, tables_dir: str, split: SplitSettings, window: WindowSettings) -> DataFrame:
-    return linear.target_blocks(aligned_hours(spark, tables_dir), split, window)
-
-
-def _network_inputs(numbered: DataFrame, classes: DataFrame, split: SplitSettings, window: WindowSettings) -> DataFrame:
-    enriched = model_input.enrich_folds(numbered, split)
-    encoded = conv.encode_blocks(enriched, scaling.fit(enriched, model_input.SCALED_COLUMNS), classes, window)
-    return conv.trainable(encoded, linear.fold_figures(numbered, split))
+def _stored_blocks(hours: DataFrame, split: SplitSettings, window: WindowSettings, season: int) -> DataFrame:
+    return materialize(linear.target_blocks(hours, split, window, season=season), "target-blocks")
 
 
 def _save_fleet_model(packed: DataFrame, runs: Sequence[FoldRun], folder: str) -> DataFrame:
@@ -69,77 +60,53 @@ def train_forecaster(
     out_dir: str | None = None,
     training: TrainingSettings = DEFAULT_TRAINING,
     window: WindowSettings = HOURLY_WINDOWS,
+    loss: Loss = losses.squared,
+    source: Source = RAW_FEEDS,
 ) -> DataFrame:
     """Fit one linear forecaster to the holdout of the whole fleet, and return its errors by epoch.
 
+    `loss` is any function of predicted and actual values (see `helioframe.models.losses`).
     Saves `history`, the best epoch's `weights` and the sites' `scalers` (see `load_fleet_fits`).
     """
-    packed = materialize(_target_blocks(spark, tables_dir, HOLDOUT, window), "target-blocks")
-    runs = fleet.train(packed, window, training)
-    fleet.measure_mase(packed, runs, window)
+    packed = _stored_blocks(source.hours(spark, tables_dir), HOLDOUT, window, training.season)
+    runs = fleet.train(packed, window, training, loss)
     return _save_fleet_model(packed, runs, job_folder(spark, "fleet-model", out_dir)).drop("fold", "n_train", "n_val")
 
 
-def train_cv_forecasters(
+def train_with_user_loss(
     spark: SparkSession,
     tables_dir: str,
     out_dir: str | None = None,
     training: TrainingSettings = DEFAULT_TRAINING,
-    window: WindowSettings = HOURLY_WINDOWS,
-    split: SplitSettings = CROSS_VALIDATION,
+    source: Source = RAW_FEEDS,
 ) -> DataFrame:
-    """Fit a fleet-wide linear forecaster per fold; return each one's validation error, their mean and their spread.
-
-    Saves the same tables as `train_forecaster`.
-    """
-    folder = job_folder(spark, "fold-models", out_dir)
-    packed = materialize(_target_blocks(spark, tables_dir, split, window), "target-blocks")
-    best = _save_fleet_model(packed, fleet.train(packed, window, training), folder).where("is_best AND n_val > 0")
-    return best.selectExpr(
-        "collect_list(struct(fold, n_train, n_val, epoch_no AS best_epoch_no, val_loss AS val_mse)) AS folds",
-        "avg(val_loss) AS mean_val_mse",
-        "stddev_pop(val_loss) AS std_val_mse",
-    ).selectExpr("inline(folds)", "mean_val_mse", "std_val_mse")
+    """Run `train_forecaster` with the Huber loss as its `loss`, so that meter spikes steer neither fit nor choice."""
+    return train_forecaster(spark, tables_dir, out_dir, training, loss=losses.huber, source=source)
 
 
-def train_conv_forecaster(
+def train_cv_forecasters(
     spark: SparkSession,
     tables_dir: str,
     out_dir: str | None = None,
-    training: TrainingSettings = conv.DEFAULT_CONV_TRAINING,
+    training: TrainingSettings = DEFAULT_TRAINING,
     window: WindowSettings = HOURLY_WINDOWS,
     split: SplitSettings = CROSS_VALIDATION,
-    network: ConvSettings = conv.DEFAULT_NETWORK,
+    loss: Loss = losses.squared,
+    source: Source = RAW_FEEDS,
 ) -> DataFrame:
-    """Train a fleet-wide convolutional forecaster per fold on all prepared channels; return its errors by epoch.
+    """Fit a fleet-wide linear forecaster per fold; return each one's validation error, their mean and their spread.
 
-    Saves `history`, each fold's best `weights`, the sites' target `scalers` and the `classes` that have a channel.
+    Saves the same tables as `train_forecaster`.
     """
-    model = conv.build_network(window, network)
-    folder = job_folder(spark, "conv-models", out_dir)
-    weather, output = read_feeds(spark, tables_dir)
-    hours = materialize(alignment.aligned_hours(weather, output).drop(*CYCLICAL), "aligned-hours")
-    classified = splits.split_hours(encoding.add_weather_class(hours).select(*HOUR_KEY, "weather_class"), split)
-    classes = save_table(conv.fleet_classes(classified), f"{folder}/classes")
-    numbered = model_input.number_inputs(hours, features.site_latitudes(weather))
-    encoded = _network_inputs(numbered, classes, split, window)
-    dealt = materialize(conv.deal(encoded, hours.count(), split.n_folds), "encoded-blocks")
-    return _save_fleet_model(dealt, conv.train(dealt, model, window, training), folder)
-
-
-def score_conv_forecaster(
-    spark: SparkSession,
-    tables_dir: str,
-    model_dir: str,
-    window: WindowSettings = HOURLY_WINDOWS,
-    split: SplitSettings = CROSS_VALIDATION,
-    network: ConvSettings = conv.DEFAULT_NETWORK,
-) -> DataFrame:
-    """Score the networks that `train_conv_forecaster` saved in `model_dir`, per site and fold and in real units."""
-    classes, weights = (spark.read.parquet(f"{model_dir}/{name}") for name in ("classes", "weights"))
-    numbered = model_input.from_feeds(*read_feeds(spark, tables_dir))
-    encoded = _network_inputs(numbered, classes, split, window).where("split = 'val'")
-    return user.score_forecasts(conv.forecast(encoded, conv.build_network(window, network), weights, window))
+    packed = _stored_blocks(source.hours(spark, tables_dir), split, window, training.season)
+    runs = fleet.train(packed, window, training, loss)
+    best = _save_fleet_model(packed, runs, job_folder(spark, "fold-models", out_dir)).where("is_best AND n_val > 0")
+    together = best.selectExpr("*", "val_rmse * val_rmse AS val_mse").selectExpr(
+        "collect_list(struct(fold, n_train, n_val, epoch_no AS best_epoch_no, val_mse)) AS folds",
+        "avg(val_mse) AS mean_val_mse",
+        "stddev_pop(val_mse) AS std_val_mse",
+    )
+    return together.selectExpr("inline(folds)", "mean_val_mse", "std_val_mse")
 
 
 def train_site_forecasters(
@@ -148,62 +115,27 @@ def train_site_forecasters(
     out_dir: str | None = None,
     training: TrainingSettings = DEFAULT_TRAINING,
     window: WindowSettings = HOURLY_WINDOWS,
+    loss: Loss = losses.squared,
+    source: Source = RAW_FEEDS,
 ) -> DataFrame:
     """Train a forecaster for every site on shuffled mini-batches, and forecast its validation windows.
 
     Saves `fits`, each site's scaler and best weights, which the forecasts are made from, and `history`.
     """
     folder = job_folder(spark, "site-models", out_dir)
-    packed = materialize(_target_blocks(spark, tables_dir, HOLDOUT, window), "target-blocks")
-    fits = save_table(per_site.fit_minibatch(packed, window, training), f"{folder}/fits")
+    packed = _stored_blocks(source.hours(spark, tables_dir), HOLDOUT, window, training.season)
+    fits = save_table(per_site.fit_minibatch(packed, window, training, loss), f"{folder}/fits")
     save_table(per_site.learning_curves(fits), f"{folder}/history")
     return per_site.forecast_validation(packed, fits, window).drop("fold")
 
 
-def ridge_baseline(
-    spark: SparkSession,
-    tables_dir: str,
-    out_dir: str | None = None,
-    penalty: float = per_site.RIDGE_PENALTY,
-    window: WindowSettings = HOURLY_WINDOWS,
+def weather_to_output_model(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, source: Source = RAW_FEEDS
 ) -> DataFrame:
-    """Fit a ridge regression per site on its past output, and score it on the holdout. Saves `fits`."""
-    fits = per_site.fit_ridge(_target_blocks(spark, tables_dir, HOLDOUT, window), window, penalty=penalty)
-    stored = save_table(fits, f"{job_folder(spark, 'ridge-models', out_dir)}/fits")
-    return stored.select("site_id", "n_train", "n_val", "mse_scaled", "mae", "rmse", "mase")
-
-
-def history_length_search(
-    spark: SparkSession, tables_dir: str, histories: Sequence[int] = HISTORY_LENGTHS
-) -> DataFrame:
-    """Choose each site's history length by cross-validating the ridge baseline on the same samples."""
-    window = WindowSettings(history=max(histories))
-    packed = _target_blocks(spark, tables_dir, CROSS_VALIDATION, window)
-    return per_site.compare_histories(per_site.fit_ridge(packed, window, histories))
-
-
-def weather_to_output_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn each plant's output from the same hour's weather, and estimate it for the holdout. Saves `fits`."""
-    folded = splits.assign_folds(model_input.from_feeds(*read_feeds(spark, tables_dir)))
+    folded = splits.assign_folds(source.numbered_inputs(spark, tables_dir))
     folded = same_hour.add_terms(features.add_solar_geometry(features.add_cyclical_time(folded)))
     rows = materialize(folded.select(*HOUR_KEY, "pos", "split", "terms", TARGET), "weather-terms")
     fitted = save_table(same_hour.fit(rows), f"{job_folder(spark, 'weather-models', out_dir)}/fits")
     estimated = same_hour.estimate(rows.where("split = 'val'"), fitted)
     return estimated.selectExpr(*HOUR_KEY, f"{TARGET} AS y_true", "y_pred")
-
-
-def score_user_model(
-    spark: SparkSession,
-    tables_dir: str,
-    load_model: user.ModelLoader | None = None,
-    loss: Loss = huber_loss,
-    split: SplitSettings = HOLDOUT,
-    window: WindowSettings = HOURLY_WINDOWS,
-) -> DataFrame:
-    """Run your own model over all prepared validation windows, and score it per site with your own loss.
-
-    `helioframe.models.user` describes the model's interface. Without a model, the same-hour mean is scored.
-    """
-    prepared = model_input.prepare_folds(model_input.from_feeds(*read_feeds(spark, tables_dir)), split)
-    load_model = load_model or user.same_hour_mean_model(window)
-    return user.score_forecasts(user.forecast_windows(prepared.where("split = 'val'"), load_model, window), loss)

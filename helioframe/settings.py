@@ -84,16 +84,21 @@ class WindowSettings:
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """Optimiser settings. With `keep_best` off, the last epoch is kept whatever its validation loss."""
+    """Optimiser settings. With `keep_best` off, the last epoch is kept whatever its validation loss.
+
+    `season` is how many rows back the naive forecast looks that scaled errors are measured against.
+    """
 
     epochs: int = 10
     learning_rate: float = 1e-3
     batch_size: int = BATCH_SIZE
     keep_best: bool = True
     seed: int = 0
+    season: int = SEASON_ROWS
 
     def __post_init__(self) -> None:
         require_positive(epochs=self.epochs, learning_rate=self.learning_rate, batch_size=self.batch_size)
+        require_positive(season=self.season)
 
 
 HOLDOUT = SplitSettings()

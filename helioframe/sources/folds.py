@@ -1,10 +1,15 @@
 """Prepared rows stored with a folder per fold and split, so that each can be loaded or replaced alone."""
 
+import json
+from dataclasses import asdict, dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from helioframe.sources.storage import parquet_writer
+from helioframe.columns import CYCLICAL, MEASURES, PHYSICAL, TARGET
+from helioframe.settings import SplitSettings
+from helioframe.sources.storage import parquet_writer, run_together, save_report, save_table
 
 FOLD_FOLDERS = ("fold", "split")
 
@@ -20,3 +25,52 @@ def load_fold(
     """One fold and split of a store. The files of the others are not opened."""
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(path).where((F.col("fold") == fold) & (F.col("split") == split))
+
+
+@dataclass(frozen=True)
+class PreparedStore:
+    """The tables that the preparation job saved in the folder at `path`."""
+
+    spark: SparkSession
+    path: str
+
+    def _read(self, name: str, schema: str | None = None) -> DataFrame:
+        """A partitioned table without rows has no file to take its columns from, so those declare a schema."""
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(f"{self.path}/{name}")
+
+    def hours(self) -> DataFrame:
+        return self._read("hours")
+
+    def sites(self) -> DataFrame:
+        return self._read("sites")
+
+    def sizes(self) -> DataFrame:
+        return self._read("sizes")
+
+    def rows(self) -> DataFrame:
+        scaled = ", ".join(f"{name} float" for name in (*MEASURES, *CYCLICAL, *PHYSICAL, TARGET))
+        placing = "site_id bigint, ts timestamp_ntz, pos bigint, split_start bigint, split_end bigint"
+        return self._read("folds", f"{placing}, {scaled}, class_flags array<int>, fold int, split string")
+
+    def scalers(self) -> DataFrame:
+        figures = "mean_value double, std_value double, min_value double, max_value double"
+        return self._read("scalers", f"site_id bigint, feature string, scaling_mode string, {figures}, fold int")
+
+    def vocabulary(self) -> DataFrame:
+        return self._read("vocabulary", "site_id bigint, weather_class string, class_no int, fold int")
+
+    def split(self) -> SplitSettings:
+        """How the hours were cut into the stored folds."""
+        return SplitSettings(**json.loads(self._read("settings", "split string").first().split))
+
+    def save_fitted(self, scalers: DataFrame, vocabulary: DataFrame, sizes: DataFrame, split: SplitSettings) -> None:
+        """Save what is needed to prepare further hours in the same way, replacing what was there."""
+        settings = self.spark.range(0, 1, 1, 1).select(F.lit(json.dumps(asdict(split))).alias("split"))
+        run_together(
+            self.spark,
+            lambda: save_table(scalers, f"{self.path}/scalers", ["fold"]),
+            lambda: save_table(vocabulary, f"{self.path}/vocabulary", ["fold"]),
+            lambda: save_report(sizes, f"{self.path}/sizes", ["n_rows", "n_windows", "n_batches"]),
+            lambda: save_table(settings, f"{self.path}/settings"),
+        )

@@ -123,10 +123,11 @@ def output_lines(files: DataFrame, offset_hours: int = UTC_OFFSET_HOURS) -> Data
     return typed.to(StructType.fromDDL(OUTPUT_LINES_SCHEMA))
 
 
-def as_feeds(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+def as_feeds(files: DataFrame, offset_hours: int = UTC_OFFSET_HOURS) -> tuple[DataFrame, DataFrame]:
     """The sheets as a raw weather and a raw output feed. A line's `reading_id` is its file and line number."""
     stacking_order = ("* EXCEPT (file_id, line_no)", "struct(file_id, line_no) AS reading_id")
-    return weather_lines(files).selectExpr(*stacking_order), output_lines(files).selectExpr(*stacking_order)
+    weather, output = weather_lines(files), output_lines(files, offset_hours)
+    return weather.selectExpr(*stacking_order), output.selectExpr(*stacking_order)
 
 
 def _own_time_columns(files: DataFrame) -> DataFrame:

@@ -79,6 +79,22 @@ EXPERIMENTS = Table(
     history_hours int, horizon_hours int, stride int, batch_size int, scaling_mode string, remark string""",
     optional=("val_size", "remark"),
 )
+SAVED_PREPARATIONS = Table(
+    "saved_preparations",
+    """site_id bigint, split_mode string, fold int, vocabulary array<string>,
+    scalers array<struct<feature: string, centre: double, span: double>>""",
+)
+CONV_NETWORKS = Table(
+    "conv_networks",
+    """run_id bigint, split_mode string, fold int, channels array<string>,
+    blocks array<struct<w1: array<float>, b1: array<float>, w2: array<float>, b2: array<float>, skip: array<float>>>,
+    head_w array<float>, head_b array<float>, kernel_size int""",
+    optional=("kernel_size",),
+)
+USER_MODELS = Table(
+    "user_models",
+    "user_model_id bigint, site_id bigint, split_mode string, fold int, channels array<string>, onnx binary",
+)
 
 
 def read_feeds(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -277,6 +277,59 @@ def _experiments() -> list[dict]:
     return [{"experiment_id": i} | usual | change for i, change in enumerate(changes)]
 
 
+def _preparations() -> list[dict]:
+    def saved(site: int, mode: str, fold: int, vocabulary: list | None, *scalers: tuple) -> dict:
+        listed = [dict(zip(("feature", "centre", "span"), scaler)) for scaler in scalers] or None
+        return {"site_id": site, "split_mode": mode, "fold": fold, "vocabulary": vocabulary, "scalers": listed}
+
+    target = ("kwp", 2.0, 3.0)
+    odd = [("ghi", NAN, 1.0), ("ghi", 0.0, 500.0), ("dni", 100.0, 300.0), ("rain_1h", 0.0, 0.0), ("KWP", 9.0, 9.0)]
+    return [
+        saved(BUSY, "train_val", 0, ["other", None, "few clouds", "never seen", "other", ""], *odd, target),
+        saved(BUSY, "train_val", 1, [], target),
+        saved(BUSY, "cv", 0, None),
+        saved(BUSY, "cv", 1, ["light rain"], ("kwp", 2.0, 0.0), ("dni", None, 2.0)),
+        saved(BUSY, "cv", 2, ["light rain"], ("kwp", INF, 1.0), target),
+        saved(BUSY, "CV", 3, [], target),
+        saved(STUCK, "train_val", 0, ["light rain", "sky is clear", "few clouds"], target, ("dni", 0.0, 800.0)),
+        saved(404, "train_val", 0, [], target),
+    ]
+
+
+def _conv_networks() -> list[dict]:
+    draw = random.Random(11)
+    channels = ["kwp", "weather_other", "dni", "weather_light rain", None, "unknown"]
+
+    def weights(count: int) -> list[float]:
+        return [draw.uniform(-0.5, 0.7) for _ in range(count)]
+
+    def network(run_id: int, mode: str, fold: int, widths: list[int], **changes: object) -> dict:
+        blocks = [
+            {"w1": weights(9 * n_in), "b1": weights(3), "w2": weights(9 * n_out), "b2": weights(n_out)}
+            | {"skip": weights(n_in * n_out) if n_in != n_out else []}
+            for n_in, n_out in zip([len(channels), *widths], widths)
+        ]
+        blocks[0] |= changes
+        head = {"head_w": weights(24 * widths[-1]), "head_b": weights(24)}
+        return {"run_id": run_id, "split_mode": mode, "fold": fold, "channels": channels, "blocks": blocks} | head
+
+    return [
+        network(1, "train_val", 0, [4, 4, 2, 2, 5, 5]),
+        network(1, "cv", 0, [6]),
+        network(1, "cv", 1, [6, 2]),
+        network(1, "cv", 3, [6]),
+        network(2, "train_val", 0, [4], b1=[0.0, NAN, 0.0]),
+        network(2, "cv", 0, [4], skip=[]),
+        network(2, "cv", 1, [4], w2=None),
+    ]
+
+
+def _user_models() -> list[dict]:
+    uploads = [(None, b"x"), (["kwp"], None), (["kwp"], b"deliberately not a model")]
+    placed = {"site_id": BUSY, "split_mode": "train_val", "fold": 0}
+    return [placed | {"user_model_id": i, "channels": names, "onnx": file} for i, (names, file) in enumerate(uploads)]
+
+
 def awkward_tables() -> dict[str, list[dict]]:
     """The rows of every input table, by table name."""
     feeds = _feeds()
@@ -286,4 +339,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         "sheet_files": _sheet_files(),
         "forecasts": _forecasts(),
         "experiments": _experiments(),
+        "saved_preparations": _preparations(),
+        "conv_networks": _conv_networks(),
+        "user_models": _user_models(),
     }

@@ -4,30 +4,34 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from helioframe.models import linear, per_site, same_hour, stored
-from helioframe.operators import features, model_input, splits
-from helioframe.plans import evaluation, feeds, training
-from helioframe.plans.preparation_sql import FOLD_ROWS, HOLDOUT_ROWS
-from helioframe.settings import HOLDOUT, TrainingSettings, WindowSettings
+from helioframe.functions.numeric import vector
+from helioframe.models import linear, losses, per_site, ridge, same_hour, stored
+from helioframe.operators import blocks, features, model_input, splits
+from helioframe.plans import baselines, evaluation, feeds, training
+from helioframe.plans.datasets_sql import EXPERIMENT_SIZES
+from helioframe.plans.preparation_sql import FOLD_ROWS, HOLDOUT_ROWS, NUMBERED_HOURS
+from helioframe.settings import HOLDOUT, HOURLY_WINDOWS, TrainingSettings, WindowSettings
+from helioframe.sources.storage import materialize
 from helioframe.sources.tables import MODEL_WEIGHTS, SAVED_MODELS, SAVED_SCALERS, read_feeds
 from tests.building import values
-from tests.comparison import assert_same_table
+from tests.comparison import assert_same_table, run_sql
 from tests.samples import inputs_and_targets, varying_folds
 
 
-def plain_adam(folds, epochs=10, rate=1e-3):
-    """Training loss, validation loss and validation MAE of each epoch."""
+def plain_adam(folds, epochs=10, rate=1e-3, loss=np.square, slope=lambda errors: 2 * errors):
+    """Training loss, and validation loss, MAE and RMSE, of each epoch."""
     x, y = inputs_and_targets(np.vstack([fold.samples("train") for fold in folds]))
     val_x, val_y = inputs_and_targets(np.vstack([fold.samples("val") for fold in folds]))
     weights, first, second = np.zeros((3, 73, 24))
     history = []
     for step in range(1, epochs + 1):
         errors = x @ weights - y
-        gradient = 2 * x.T @ errors / errors.size
+        gradient = x.T @ slope(errors) / errors.size
         first, second = 0.9 * first + 0.1 * gradient, 0.999 * second + 0.001 * gradient**2
         weights = weights - rate * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
         val_errors = val_x @ weights - val_y
-        history.append((np.mean(errors**2), np.mean(val_errors**2), np.abs(val_errors).mean()))
+        val_figures = loss(val_errors).mean(), np.abs(val_errors).mean(), np.sqrt(np.mean(val_errors**2))
+        history.append((loss(errors).mean(), *val_figures))
     return np.array(history)
 
 
@@ -44,8 +48,19 @@ def test_fleet_training_equals_adam_on_explicit_samples(spark, mixed_dir, settin
     expected = plain_adam(folds, settings.epochs, settings.learning_rate)
     expected[:, 2] /= np.concatenate([fold.naive_errors / fold.span for fold in folds]).mean()
     history = training.train_forecaster(spark, mixed_dir, training=settings).toPandas().sort_values("epoch_no")
-    np.testing.assert_allclose(history[["train_loss", "val_loss", "val_mase"]], expected, rtol=1e-8)
-    np.testing.assert_allclose(history.val_rmse, np.sqrt(expected[:, 1]), rtol=1e-8)
+    np.testing.assert_allclose(history[["train_loss", "val_loss", "val_mase", "val_rmse"]], expected, rtol=1e-8)
+    assert history.epoch_no[history.is_best].tolist() == [expected[:, 1].argmin() + 1]
+
+
+def test_training_follows_the_users_loss_and_season(spark, mixed_dir):
+    def huber(errors):
+        return np.where(np.abs(errors) <= 1, errors**2 / 2, np.abs(errors) - 0.5)
+
+    folds, settings = varying_folds(mixed_dir, HOLDOUT_ROWS), TrainingSettings(epochs=4, learning_rate=0.03, season=5)
+    expected = plain_adam(folds, 4, 0.03, huber, lambda errors: errors.clip(-1, 1))
+    expected[:, 2] /= np.nanmean(np.concatenate([np.abs(fold.train[5:] - fold.train[:-5]) / fold.span for fold in folds]))
+    history = training.train_with_user_loss(spark, mixed_dir, training=settings).toPandas().sort_values("epoch_no")
+    np.testing.assert_allclose(history[["train_loss", "val_loss", "val_mase", "val_rmse"]], expected, rtol=1e-8)
     assert history.epoch_no[history.is_best].tolist() == [expected[:, 1].argmin() + 1]
 
 
@@ -85,7 +100,7 @@ def test_ridge_equals_penalised_least_squares_and_survives_publishing(spark, mix
             mse, mae = np.mean(errors**2), np.abs(errors).mean() * fold.span
             counts = len(fold.samples("train")), len(errors)
             expected.append((fold.site_id, *counts, mse, mae, mse**0.5 * fold.span, mae / fold.naive_errors.mean()))
-    scores = training.ridge_baseline(spark, mixed_dir, str(tmp_path))
+    scores = baselines.ridge_baseline(spark, mixed_dir, str(tmp_path))
     assert values(scores, *scores.columns) == [pytest.approx(row) for row in expected]
 
     training.publish_fits(spark.read.parquet(f"{tmp_path}/fits"), f"{tmp_path}/models")
@@ -107,10 +122,77 @@ def test_history_search_averages_the_folds(spark, mixed_dir):
         means, spreads = np.mean(by_fold, axis=0), np.std(by_fold, axis=0)
         best = means.round(4).argmin()
         expected += [(site, 24 * (i + 1), len(by_fold), means[i], spreads[i], bool(i == best)) for i in range(3)]
-    found = training.history_length_search(spark, mixed_dir)
+    found = baselines.history_length_search(spark, mixed_dir)
     assert values(found, *found.columns) == [pytest.approx(row) for row in expected]
 
 
+def plain_experiment(kwp, run, n_train, n_val, penalty, season):
+    """The sample counts and six metrics of one fold, or None if it cannot be scored."""
+    history, length, train = run.history_hours, run.history_hours + run.horizon_hours, kwp[:n_train]
+    if len(set(train[~np.isnan(train)])) < 2:
+        return None
+    centre, span = {
+        "standard": (np.nanmean(train), np.nanstd(train) + 1e-8),
+        "minmax": (np.nanmin(train), np.nanmax(train) - np.nanmin(train)),
+        None: (0, 1),
+    }[run.scaling_mode]
+
+    def samples(series, first):
+        starts = [start for start in range(0, len(series) - length + 1, run.stride) if start >= first]
+        cut = (np.reshape([series[start : start + length] for start in starts], (-1, length)) - centre) / span
+        cut = cut[~np.isnan(cut).any(axis=1)]
+        return np.c_[cut[:, :history], np.ones(len(cut))], cut[:, history:]
+
+    (x, y), (val_x, val_y) = samples(train, 0), samples(kwp[max(n_train - history, 0) : n_train + n_val], history)
+    if not len(x) or not len(val_x):
+        return None
+    errors = val_x @ np.linalg.solve(x.T @ x + np.diag([penalty] * history + [0]), x.T @ y) - val_y
+    mse, mae, naive = np.mean(errors**2), np.abs(errors).mean() * span, np.abs(train[season:] - train[:-season])
+    mase = mae / np.nanmean(naive) if np.nansum(naive) else np.inf
+    return len(x), len(val_x), mse, mse**0.5, mae, mse * span**2, mse**0.5 * span, mase
+
+
+def test_every_experiment_equals_ridge_on_its_own_samples(spark, mixed_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 100)
+    hours = run_sql(mixed_dir, f"SELECT site_id, kwp::DOUBLE AS kwp FROM ({NUMBERED_HOURS}) ORDER BY pos").to_pandas()
+    series = {site: rows.kwp.to_numpy() for site, rows in hours.groupby("site_id")}
+    folds = f"""SELECT * FROM (PIVOT ({EXPERIMENT_SIZES}) ON split IN ('train', 'val') USING first(n_rows)
+        GROUP BY experiment_id, site_id, fold) JOIN experiments USING (experiment_id)"""
+    expected = []
+    for key, runs in run_sql(mixed_dir, folds).to_pandas().groupby(["experiment_id", "site_id"]):
+        results = (plain_experiment(series[key[1]], run, run.train, run.val, 2.5, 7) for run in runs.itertuples())
+        if len(scored := np.array([each for each in results if each])):
+            expected.append((*key, len(scored), *scored[:, :2].sum(axis=0), *scored[:, 2:].mean(axis=0)))
+    found = baselines.run_experiments(spark, mixed_dir, str(tmp_path), penalty=2.5, season=7)
+    np.testing.assert_allclose(values(found, *found.columns), expected, rtol=1e-7)
+    assert spark.read.parquet(f"{tmp_path}/fold_scores").count() == sum(row[2] for row in expected)
+    assert spark.read.parquet(f"{tmp_path}/rejected").count() > 0
+
+
+def test_a_site_of_twenty_years_is_fitted_in_many_tasks(spark):
+    hours = spark.range(190_000).selectExpr(
+        "1L AS site_id",
+        "TIMESTAMP_NTZ '2003-01-01' + INTERVAL 1 HOUR * id AS ts",
+        "greatest(sin((id % 24 - 6) * pi() / 12), 0) * (1.5 + sin(id / 50)) AS light",
+        "float(3 * light + if(id % 1000 = 0, 50, 0)) AS kwp",
+    )
+    packed = ridge.shaped(materialize(linear.target_blocks(hours), "blocks"), HOURLY_WINDOWS)
+    terms = materialize(splits.split_hours(hours.withColumn("terms", vector(["1", "light", *"000000"], "float"))), "terms")
+    settings = TrainingSettings(epochs=2)
+    for heavy_step in (
+        ridge.condense(packed.where("split = 'train'")).where("size(gram) > 0"),
+        per_site.train_shards(packed, HOURLY_WINDOWS, settings, losses.huber),
+        same_hour.block_equations(terms),
+    ):
+        per_task = values(heavy_step.groupBy(F.spark_partition_id()).count(), "count")
+        assert len(per_task) >= 6 and max(per_task) <= sum(per_task) / 3
+
+    assert values(ridge.score(packed, ridge.fit(packed)), "n_train", "n_val") == [(152_000 - 95, 38_000 - 95)]
+    assert same_hour.fit(terms).first().coefficients[:2] == pytest.approx([0, 3], abs=0.01)
+    (fitted,) = per_site.fit_minibatch(packed, training=settings, loss=losses.huber).collect()
+    assert fitted.val_loss[1] < fitted.val_loss[0] < fitted.val_mse[0] / 2
+
+
 def test_results_do_not_depend_on_the_block_size(spark, awkward_dir):
     hours = feeds.aligned_hours(spark, awkward_dir)
     models = stored.load_models(
@@ -118,10 +200,12 @@ def test_results_do_not_depend_on_the_block_size(spark, awkward_dir):
     )
 
     def results(block_rows):
-        packed = linear.target_blocks(hours, block_rows=block_rows)
+        packed = materialize(linear.target_blocks(hours, block_rows=block_rows), "blocks")
         cells = stored.forecast_validation(stored.number_channels(hours), models, [HOLDOUT], block_rows=block_rows)
         predictions = cells.select("model_id", "start_pos", "step", "ts", "y_pred", "y_true")
-        return [rows.toArrow() for rows in (per_site.fit_ridge(packed), per_site.fit_minibatch(packed), predictions)]
+        shaped = ridge.shaped(packed, HOURLY_WINDOWS)
+        fits = materialize(ridge.fit(shaped), "fits")
+        return [rows.toArrow() for rows in (fits, ridge.score(shaped, fits), per_site.fit_minibatch(packed), predictions)]
 
     for small, large in zip(results(17), results(5000)):
         assert_same_table(small, large)

@@ -11,6 +11,7 @@ from helioframe.settings import CROSS_VALIDATION
 from helioframe.sources.files import read_csv
 from helioframe.sources.folds import load_fold
 from helioframe.sources.tables import OUTPUT, WEATHER
+from tests.awkward_tables import WEATHER_ONLY
 from tests.building import values
 from tests.comparison import assert_same_table
 
@@ -25,7 +26,8 @@ def test_preparation_saves_what_evaluation_needs_and_a_rerun_replaces_it(spark,
     assert names(tmp_path / "scalers") == {f"fold={fold}" for fold in range(4)}
 
     prepared = preparation.prepare(spark, *paths, scaling_mode="minmax", profile_first=True)
-    assert names(tmp_path) == {"hours", "folds", "scalers", "vocabulary", "targets", "sizes", "profile"}
+    fitted = {"scalers", "vocabulary", "settings"}
+    assert names(tmp_path) == {"hours", "sites", "folds", "targets", "sizes", "profile"} | fitted
     assert {"histograms", "classes", "boxes", "daily"} < names(tmp_path / "profile")
     assert all(names(tmp_path / table) == {"fold=0"} for table in ("folds", "scalers", "vocabulary", "targets"))
 
@@ -70,7 +72,8 @@ def test_evaluation_says_why_a_fold_was_skipped(spark, awkward_dir, tmp_path):
         (2, 3, "model"),
     ]
     unscored = set(values(spark.read.parquet(f"{tmp_path}/unscored_sites"), "site_id"))
-    assert unscored == set(values(OUTPUT.read(spark, awkward_dir), "site_id")) - scored
+    sites = {site for feed in (WEATHER, OUTPUT) for site in values(feed.read(spark, awkward_dir), "site_id")}
+    assert WEATHER_ONLY in unscored and unscored == sites - scored
 
 
 def test_rejected_experiments_come_with_a_reason(spark, awkward_dir, tmp_path):
