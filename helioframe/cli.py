@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields, is_dataclass, replace
 from functools import partial
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,11 +49,11 @@ _SIMPLE_TYPES = {str: str, str | None: str, int: int, int | None: int, float: fl
 _CHOICES = {"split.mode": SPLIT_MODES, "scaling_mode": (*SCALING_MODES, "none")}
 
 
-def jobs() -> dict[str, Job]:
-    """Every ready-made job by name: the functions in `helioframe.plans` that start from stored tables."""
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Job]:
+    """Every ready-made job by name: the functions in `modules` that start from stored tables."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
@@ -78,10 +79,10 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: object, defaul
         parser.add_argument(flag, dest=name, type=parse, default=default, help=f"default: {default}", **shown)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="helioframe", description="Jobs for hourly weather and solar output.")
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="helioframe", description="Run a ready-made job on stored tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -95,11 +96,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def parse_command(arguments: Sequence[str] | None = None) -> tuple[Callable[[SparkSession], DataFrame], str | None]:
+def parse_command(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES
+) -> tuple[Callable[[SparkSession], DataFrame], str | None]:
     """The chosen job with its settings bound, and where to save its result. Spark is not started yet."""
-    parser = _parser()
+    parser = _parser(modules)
     options = vars(parser.parse_args(arguments))
-    job, save_as = jobs()[options.pop("job")], options.pop("save_as")
+    job, save_as = jobs(modules)[options.pop("job")], options.pop("save_as")
     if options.get("scaling_mode") == "none":
         options["scaling_mode"] = None
     for name, parameter in inspect.signature(job).parameters.items():
@@ -112,8 +115,8 @@ def parse_command(arguments: Sequence[str] | None = None) -> tuple[Callable[[Spa
     return partial(job, **options), save_as
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    job, save_as = parse_command(arguments)
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
+    job, save_as = parse_command(arguments, modules)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("helioframe").setLevel(logging.INFO)
     result = job(SparkSession.getActiveSession() or session_builder().getOrCreate())

@@ -36,9 +36,9 @@ def hourly(spark: SparkSession, *series: Sequence[float | None], kind: str = "do
 def feeds_of(kwp: Sequence[float | None], site_id: int = 1, offset_hours: int = 10, **weather: Sequence) -> dict:
     """Both raw feeds of one site, with a reading for every hour from midnight on and the given weather columns."""
     placed = [{"reading_id": site_id * 10**6 + i, "site_id": site_id, "received_at": hour(i)} for i in range(len(kwp))]
-    observed = [{name: cells[i] for name, cells in weather.items()} for i in range(len(kwp))]
+    weather["dt_iso"] = [str(hour(i - offset_hours)) for i in range(len(kwp))]
     return {
-        "weather_readings": [row | {"dt_iso": f"{hour(i - offset_hours)}"} | observed[i] for i, row in enumerate(placed)],
+        "weather_readings": [row | {name: cells[i] for name, cells in weather.items()} for i, row in enumerate(placed)],
         "pv_readings": [row | {"date_time": hour(i), "kwp": kwp[i]} for i, row in enumerate(placed)],
     }
 

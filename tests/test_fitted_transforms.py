@@ -64,7 +64,8 @@ def test_unseen_and_null_classes_are_all_zeros_however_they_are_encoded(classifi
 
 def test_thousands_of_long_notes_at_one_site_are_never_gathered(spark, capsys):
     note = "concat(lpad(id % 2500, 4, '0'), repeat('a long note ', 400)) AS weather_class"
-    hours = spark.range(4000).selectExpr("1L AS site_id", "TIMESTAMP_NTZ '2023-12-01' + INTERVAL 1 HOUR * id AS ts", note)
+    ts = "TIMESTAMP_NTZ '2023-12-01' + INTERVAL 1 HOUR * id AS ts"
+    hours = spark.range(4000).selectExpr("1L AS site_id", ts, note)
     folded = splits.split_hours(hours, HALVES)
     flagged = encoding.apply_vocabulary(folded, encoding.fit_vocabulary(folded, splits.FITTED_KEY))
     found = flagged.selectExpr("pos", "size(class_flags) AS width", "array_position(class_flags, 1) - 1 AS class_no")
@@ -79,7 +80,8 @@ def test_merged_moments_equal_those_of_each_fold_alone(spark, val_size):
     series = [[None] * 7 + [1e9 + (i * 7) % 5 for i in range(23)], [4.0] * 17 + [None, 5.0, 6.0]]
     folded = splits.split_hours(hourly(spark, *series), SplitSettings(mode="cv", n_splits=5, val_size=val_size))
     folded, columns = folded.withColumn("by_fold", F.expr("pos * fold")), ["kwp", "by_fold"]
-    assert_same_table(scaling.fit(folded, columns, nested=["kwp"]).toArrow(), scaling.fit(folded, columns).toArrow(), 1e-6)
+    merged, direct = (scaling.fit(folded, columns, nested=nested).toArrow() for nested in (["kwp"], []))
+    assert_same_table(merged, direct, 1e-6)
 
 
 def test_validation_hours_and_other_sites_never_reach_a_training_row(spark, awkward_dir):

@@ -58,7 +58,8 @@ def test_training_follows_the_users_loss_and_season(spark, mixed_dir):
 
     folds, settings = varying_folds(mixed_dir, HOLDOUT_ROWS), TrainingSettings(epochs=4, learning_rate=0.03, season=5)
     expected = plain_adam(folds, 4, 0.03, huber, lambda errors: errors.clip(-1, 1))
-    expected[:, 2] /= np.nanmean(np.concatenate([np.abs(fold.train[5:] - fold.train[:-5]) / fold.span for fold in folds]))
+    naive_errors = [np.abs(fold.train[5:] - fold.train[:-5]) / fold.span for fold in folds]
+    expected[:, 2] /= np.nanmean(np.concatenate(naive_errors))
     history = training.train_with_user_loss(spark, mixed_dir, training=settings).toPandas().sort_values("epoch_no")
     np.testing.assert_allclose(history[["train_loss", "val_loss", "val_mase", "val_rmse"]], expected, rtol=1e-8)
     assert history.epoch_no[history.is_best].tolist() == [expected[:, 1].argmin() + 1]
@@ -177,7 +178,8 @@ def test_a_site_of_twenty_years_is_fitted_in_many_tasks(spark):
         "float(3 * light + if(id % 1000 = 0, 50, 0)) AS kwp",
     )
     packed = ridge.shaped(materialize(linear.target_blocks(hours), "blocks"), HOURLY_WINDOWS)
-    terms = materialize(splits.split_hours(hours.withColumn("terms", vector(["1", "light", *"000000"], "float"))), "terms")
+    only_light = vector(["1", "light"] + ["0"] * (len(same_hour.TERMS) - 2), "float")
+    terms = materialize(splits.split_hours(hours.withColumn("terms", only_light)), "terms")
     settings = TrainingSettings(epochs=2)
     for heavy_step in (
         ridge.condense(packed.where("split = 'train'")).where("size(gram) > 0"),
@@ -205,7 +207,8 @@ def test_results_do_not_depend_on_the_block_size(spark, awkward_dir):
         predictions = cells.select("model_id", "start_pos", "step", "ts", "y_pred", "y_true")
         shaped = ridge.shaped(packed, HOURLY_WINDOWS)
         fits = materialize(ridge.fit(shaped), "fits")
-        return [rows.toArrow() for rows in (fits, ridge.score(shaped, fits), per_site.fit_minibatch(packed), predictions)]
+        tables = fits, ridge.score(shaped, fits), per_site.fit_minibatch(packed), predictions
+        return [rows.toArrow() for rows in tables]
 
     for small, large in zip(results(17), results(5000)):
         assert_same_table(small, large)

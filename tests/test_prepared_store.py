@@ -28,7 +28,7 @@ def eastern_european_dir(tmp_path_factory):
         tables[name] += rows
     instants = [f"{hour(i) - timedelta(hours=2)}Z" for i in range(600)]
     lines = {
-        "wx": ["dt_iso,lat,lon,Dhi,Dni,Ghi,clouds_all", *(f"{at},45,25,0,0,{g},0" for at, g in zip(instants, SUNLIGHT))],
+        "wx": ["dt_iso,lat,lon,Dhi,Dni,Ghi,clouds_all", *(f"{t},45,25,0,0,{g},0" for t, g in zip(instants, SUNLIGHT))],
         "pv": ["time,output", *(f"{at},{kwp}" for at, kwp in zip(instants, KWP))],
     }
     tables["sheet_files"] = [
@@ -50,7 +50,8 @@ def test_feeds_and_uploads_go_from_raw_data_to_scores_through_saved_stages(
     assert values(scores, "source", "site_id", *RIDGE_FIGURES) == [
         pytest.approx((source, 1, *expected), abs=1e-6) for source in ("feed", "sheets")
     ]
-    assert values(spark.read.parquet(f"{tmp_path}/prepared/feed/vocabulary"), "weather_class") == ["fog", "other", "sun"]
+    vocabulary = spark.read.parquet(f"{tmp_path}/prepared/feed/vocabulary")
+    assert values(vocabulary, "weather_class") == ["fog", "other", "sun"]
     unscored = spark.read.parquet(f"{tmp_path}/evaluation/feed/unscored")
     assert values(unscored, "site_id", "reason") == [(2, "no varying, finite training output")]
 
@@ -65,7 +66,7 @@ def test_feeds_and_uploads_go_from_raw_data_to_scores_through_saved_stages(
     assert values(scored, "mse_scaled", "mase") == [pytest.approx(*values(history, "val_loss", "val_mase"), rel=1e-4)]
 
 
-@pytest.mark.parametrize(("split", "mode"), [(SplitSettings(mode="cv", n_splits=3), "standard"), (SplitSettings(), None)])
+@pytest.mark.parametrize(("split", "mode"), [(SplitSettings("cv", n_splits=3), "standard"), (SplitSettings(), None)])
 def test_saved_state_gives_the_validation_rows_of_its_preparation_again(spark, awkward_dir, tmp_path, split, mode):
     paths, rare = (WEATHER.path(awkward_dir), OUTPUT.path(awkward_dir), str(tmp_path)), ("few clouds",)
     prepared = preparation.prepare(spark, *paths, split, mode, offset_hours=9, rare_classes=rare)

@@ -115,7 +115,7 @@ def test_a_spike_ties_with_the_same_hour_a_day_before_as_the_worst_residual(run)
 
 def test_errors_by_step_by_class_and_head_to_head(run):
     measured = feeds_of([10.0, 20.0, None, 40.0], weather_description=["fog", None, "sun", "mist"])
-    issued = forecasts(("a", 0, 0, [13.0, 20.0]), ("a", 1, 0, [6.0, 22.0, 1.0, 41.0]), ("B", 0, 0, [11.0, NAN, 1.0, 47.0]))
+    issued = forecasts(("a", 0, 0, [13, 20]), ("a", 1, 0, [6, 22, 1, 41]), ("B", 0, 0, [11, NAN, 1, 47]))
     by_step = run(backtests.error_by_step, measured | issued).where("model_name = 'a'")
     assert values(by_step, "step", "n_sites", "n_cells", "bias", "mae", "rmse") == [
         approx((1, 1, 2, -0.5, 3.5, 12.5**0.5)), approx((2, 1, 2, 1, 1, 2**0.5)), approx((4, 1, 1, 1, 1, 1))
@@ -131,7 +131,7 @@ def test_errors_by_step_by_class_and_head_to_head(run):
 def test_fold_means_ignore_fold_sizes(run):
     """Output rises by 1 an hour, so the naive error is 24 in every fold."""
     rising = feeds_of([float(i) for i in range(480)])
-    summary = run(backtests.cv_summary, rising | forecasts(("a", 0, 100, [101.0, 100.0, 103.0]), ("a", 1, 200, [203.0])))
+    summary = run(backtests.cv_summary, rising | forecasts(("a", 0, 100, [101, 100, 103]), ("a", 1, 200, [203])))
     assert values(summary, *summary.columns[2:]) == [approx((2, 2, 5, 2, 2 / 24, 4))]
 
     models = {1: (0, 2.0), 2: (3, 6.0)}
@@ -144,14 +144,16 @@ def test_fold_means_ignore_fold_sizes(run):
     )
     scores = run(evaluation.evaluate_cv, rising | stored)
     assert values(scores, *scores.columns[1:]) == [
-        approx((-1, 2, 5, 2, 4, 20, 4, 4 / 24)), approx((0, 1, 1, 1, 2, 4, 2, 2 / 24)), approx((3, 1, 9, 3, 6, 36, 6, 0.25))
+        approx((-1, 2, 5, 2, 4, 20, 4, 4 / 24)),
+        approx((0, 1, 1, 1, 2, 4, 2, 2 / 24)),
+        approx((3, 1, 9, 3, 6, 36, 6, 6 / 24)),
     ]
 
 
 def test_a_stored_model_scales_forecasts_and_is_packed(run):
     tables = feeds_of([float(i) for i in range(73)], ghi=[300] * 73, dni=[7] * 73) | stored_models(
         [(1, 1, "train_val", 0), (2, 1, "cv", 0)],
-        [(1, "kwp", "standard", 2.0, 10.0), (1, "ghi", "minmax", None, None, 100.0, 200.0), (1, "dni", "robust", 1.0, 1.0)],
+        [(1, "kwp", "standard", 2, 10), (1, "ghi", "minmax", None, None, 100, 200), (1, "dni", "robust", 1, 1)],
         [(1, 2, "ghi", 0, -1.0), (1, 1, "kwp", 71, 0.5), (1, 1, "bias", 99, 1.0), (9, 1, "kwp", 0, 1.0)],
     )
     assert values(run(evaluation.apply_saved_scalers, tables), "ts", "kwp", "ghi", "dni")[-1] == (hour(72), 7, 2, 7)
@@ -182,7 +184,8 @@ def test_a_sheet_gets_the_first_status_that_applies(run):
 def test_the_time_column_is_the_best_named_one_and_an_output_sheet_may_borrow_it(run):
     half_readable = ("wx", f"date,x\n{NOON},1\nn/a,2")
     named = ("wx", f"seen,Date,TIME\n{NOON},{NOON},{NOON}\n{NOON},n/a,{NOON}\n{NOON},{NOON},{NOON}")
-    found = run(uploads.detect_time_column, sheets(half_readable, named, ("pv", "a,b\n1017,2"), ("pv", f"a,b\n2,{NOON}")))
+    timeless, unnamed = ("pv", "a,b\n1017,2"), ("pv", f"a,b\n2,{NOON}")
+    found = run(uploads.detect_time_column, sheets(half_readable, named, timeless, unnamed))
     assert values(found, *found.columns) == [
         (0, None, None, None, None), (1, 1, 3, "TIME", 1), (2, 1, 3, "TIME", 1), (3, 3, 2, "b", 1)
     ]
