@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from helioframe.columns import FOLD_KEY, HOUR_KEY, TARGET
 from helioframe.models import fleet, linear, losses, per_site, same_hour
@@ -43,7 +44,8 @@ def _save_fleet_model(packed: DataFrame, runs: Sequence[FoldRun], folder: str) -
 
 def load_fleet_fits(spark: SparkSession, folder: str) -> DataFrame:
     """The linear model that a fleet job saved in `folder`, as one fit per site and fold."""
-    return spark.read.parquet(f"{folder}/scalers").join(spark.read.parquet(f"{folder}/weights"), "fold")
+    one_row_per_fold = F.broadcast(spark.read.parquet(f"{folder}/weights"))
+    return spark.read.parquet(f"{folder}/scalers").join(one_row_per_fold, "fold")
 
 
 def publish_fits(

@@ -2,9 +2,11 @@
 
 import logging
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,21 +17,26 @@ from helioframe.sources.folder import ScratchFolder
 
 logger = logging.getLogger("helioframe")
 
+_ROOT_LOCK = threading.Lock()
+
+
+@cache
+def _temporary_root() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="helioframe-", ignore_cleanup_errors=True)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach: `spark.checkpoint.dir`.
 
-    Only a session on a single machine may leave it unset, and then gets a temporary folder.
+    Only a session on a single machine may leave it unset, and then gets a folder that lasts as long as Python runs.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="helioframe-"))
-    return context.getCheckpointDir()
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    with _ROOT_LOCK:
+        return _temporary_root().name
 
 
 def job_folder(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
