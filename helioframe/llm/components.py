@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +43,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK,
     runs = edges.rows.repartitionByRange(tasks, anchor, "a", "b") if tasks > 1 else edges.rows.coalesce(1)
     roots = stage(runs.mapInArrow(_local_roots, "node long, root long"), "roots")
     if tasks <= 1:
-        return Staged(roots.rows.withColumnRenamed("root", "component"), roots.count, roots.size)
+        return replace(roots, rows=roots.rows.withColumnRenamed("root", "component"))
 
     parents = stage(roots.rows.groupBy("node").agg(F.min("root").alias("parent")), "parents")
     bridges = roots.rows.join(parents.lookup, "node").filter("root != parent").selectExpr("root AS a", "parent AS b")

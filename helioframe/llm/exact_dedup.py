@@ -6,18 +6,18 @@ no digest is involved.
 
 Digits widen from level to level, so the depth grows with the logarithm of the longest shared prefix. A level
 is one aggregation, combined before the shuffle, and one join, so a huge group of copies never meets in a task.
-Most documents are alone after the first level, and only the others are written to storage.
+Most documents are alone after the first level, and only the others go further.
 """
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from helioframe.columns import require_columns
-from helioframe.llm.staging import stage
+from helioframe.llm.staging import Staged, stage
 
 FIRST_DIGIT_BYTES = 128
 DIGIT_GROWTH = 8
@@ -31,34 +31,41 @@ def without_whitespace(text: Column) -> Column:
     return reduce(lambda rest, space: F.replace(rest, F.lit(space)), string.whitespace, F.coalesce(text, F.lit("")))
 
 
-def _shared_branches(rows: DataFrame, *figures: Column) -> DataFrame:
-    """The branches (`node`, `digit`) that hold several rows, each with a new node number, `child`."""
+def _descend(rows: DataFrame, figures: Sequence[Column], columns: Sequence[Column | str]) -> Staged:
+    """Split rows by (`node`, `digit`), and store `columns` of them.
+
+    A row in a branch of several gains that branch's `group_size`, its `figures` and a new node number, `child`.
+    """
     branches = rows.groupBy("node", "digit").agg(F.count("*").alias("group_size"), *figures).filter("group_size > 1")
-    return stage(branches.withColumn("child", F.monotonically_increasing_id()), "branches", F.length("digit")).lookup
+    branches = stage(branches.withColumn("child", F.monotonically_increasing_id()), "branches")
+    # Branches grow with the corpus and hold text, so they are never broadcast.
+    level = stage(rows.join(branches.rows.hint("merge"), ["node", "digit"], "left").select(*columns), "radix-level")
+    branches.folder.discard()
+    return level
 
 
-def _split_until_settled(members: DataFrame, width: int) -> DataFrame:
+def _split_until_settled(members: DataFrame, width: int) -> Staged:
     """Give a verdict on every row of (`node`, `rank`, `rest`). The lowest `rank` of a group stays."""
-    settled = []
-    while True:
+    levels: list[Staged] = []
+    while not levels or not members.isEmpty():
         width = min(width * DIGIT_GROWTH, WIDEST_DIGIT_BYTES)
         cut = members.withColumns({"digit": F.substring("rest", 1, width), "rest": F.substr("rest", F.lit(width + 1))})
-        placed = cut.join(_shared_branches(cut, F.min("rank").alias("best")), ["node", "digit"], "left")
         goes_on = F.col("child").isNotNull() & (F.length("digit") == width)
-        level = placed.select(
+        columns = (
             F.when(goes_on, F.col("child")).alias("node"),
             "rank",
             F.when(goes_on, F.col("rest")).alias("rest"),
             F.coalesce("best", "rank").alias("best"),
             F.coalesce("group_size", F.lit(1)).alias("group_size"),
         )
-        level = stage(level, "radix-level").rows
-        settled.append(level.filter("node IS NULL"))
-        members = level.filter("node IS NOT NULL").select("node", "rank", "rest")
-        if members.isEmpty():
-            return reduce(DataFrame.union, settled).selectExpr(
-                "rank.row_no", "best.doc_id AS keep_id", "group_size", "rank.row_no = best.row_no AS kept"
-            )
+        levels.append(_descend(cut, [F.min("rank").alias("best")], columns))
+        members = levels[-1].rows.filter("node IS NOT NULL").select("node", "rank", "rest")
+    settled = reduce(DataFrame.union, (level.rows.filter("node IS NULL") for level in levels))
+    named = "rank.row_no", "best.doc_id AS keep_id", "group_size", "rank.row_no = best.row_no AS kept"
+    verdicts = stage(settled.selectExpr(*named), "copy-verdicts")
+    for level in levels:
+        level.folder.discard()
+    return verdicts
 
 
 def mark_copies(
@@ -77,21 +84,18 @@ def mark_copies(
     key = normalize(text).cast("binary")
     rooted = docs.select(F.struct("*").alias("doc"), F.lit(0).alias("node"))
     rooted = rooted.withColumn("digit", F.substring(key, 1, first_digit_bytes))
-    branches = _shared_branches(rooted)
-
     rank = F.struct(
         (-F.length(text)).alias("brevity"),
         doc_id.isNull().alias("unnamed"),
         doc_id.alias("doc_id"),
         F.monotonically_increasing_id().alias("row_no"),
     )
-    rest = F.substr(key, F.lit(first_digit_bytes + 1))
-    shared = rooted.join(branches, ["node", "digit"])
-    shared = shared.select("doc", F.col("child").alias("node"), rank.alias("rank"), rest.alias("rest"))
-    shared = stage(shared, "shared-prefixes").rows
-    verdicts = stage(_split_until_settled(shared.drop("doc"), first_digit_bytes), "copy-verdicts").lookup
-
-    decided = shared.select("doc", "rank.row_no").join(verdicts, "row_no").select("doc", *_VERDICT)
-    alone = rooted.join(branches, ["node", "digit"], "left_anti").select("doc", doc_id, F.lit(1), F.lit(True))
+    first_level = _descend(rooted, [], ["doc", F.col("child").alias("node"), rank.alias("rank")]).rows
+    shared = first_level.filter("node IS NOT NULL")
+    rest = F.substr(key, F.lit(first_digit_bytes + 1)).alias("rest")
+    verdicts = _split_until_settled(shared.select("node", "rank", rest), first_digit_bytes)
+
+    decided = shared.select("doc", "rank.row_no").join(verdicts.lookup, "row_no").select("doc", *_VERDICT)
+    alone = first_level.filter("node IS NULL").select("doc", doc_id, F.lit(1), F.lit(True))
     passed = [F.col("doc")[name].alias(name) for name in docs.columns if name.lower() not in _VERDICT]
     return decided.union(alone).select(*passed, *_VERDICT)

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from helioframe.sources.folder import ScratchFolder
 from helioframe.sources.storage import scratch_folder
 
 BROADCAST_BYTES = 16 << 20
@@ -25,6 +26,7 @@ class Staged:
     rows: DataFrame
     count: int
     size: int
+    folder: ScratchFolder
 
     @property
     def lookup(self) -> DataFrame:
@@ -53,14 +55,15 @@ def stage(rows: DataFrame, name: str, wide_bytes: Column | None = None) -> Stage
     `wide_bytes` gives the bytes that a row holds in texts and arrays, beside a few fixed-width columns.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, name).path
+    folder = scratch_folder(spark, name)
     measured = Observation()
     wide = F.sum(F.lit(0) if wide_bytes is None else wide_bytes)
     with _dropping_shuffle_files(spark):
         observed = rows.observe(measured, F.count("*").alias("count"), wide.alias("wide"))
-        observed.write.parquet(path, mode="append", compression="zstd")
+        observed.write.parquet(folder.path, mode="append", compression="zstd")
     count, wide_total = measured.get["count"], measured.get["wide"] or 0
-    return Staged(spark.read.schema(rows.schema).parquet(path), count, count * _NARROW_ROW_BYTES + wide_total)
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    return Staged(stored, count, count * _NARROW_ROW_BYTES + wide_total, folder)
 
 
 def task_count(spark: SparkSession, size: int) -> int:
