@@ -49,8 +49,9 @@ def _members() -> Column:
 
 
 def _neighbour_tiles(sets: DataFrame, pack_shingles: int) -> DataFrame:
-    """Each pack by itself, and with the next pack of its family."""
-    packs = _sliced(sets, pack_shingles).groupBy("family", "slice", "slices").agg(_members())
+    """Each pack by itself, and with the next pack of its family. A document is in a pack of each of its families."""
+    in_families = sets.withColumn("family", F.explode("families"))
+    packs = _sliced(in_families, pack_shingles).groupBy("family", "slice", "slices").agg(_members())
     own, before, after = (F.pmod(F.col("slice") + step, "slices") for step in (0, -1, 1))
     ends = [F.array(F.col("family"), F.least(own, other), F.greatest(own, other)) for other in (own, before, after)]
     crowded = packs.filter("slices > 1 OR size(members) > 1")
@@ -90,7 +91,7 @@ def _remaining_tiles(sets: DataFrame, threshold: Fraction, pack_shingles: int) -
     """The tiles that can still hold a link. Large components get packs of their own, which need not meet."""
     weights = sets.groupBy("component").agg(_weight().alias("weight")).filter(F.col("weight") > pack_shingles / 2)
     marked = sets.join(stage(weights, "large-components").lookup, "component", "left")
-    family = F.when(F.col("weight").isNull(), F.col("family")).otherwise(F.xxhash64("component"))
+    family = F.when(F.col("weight").isNull(), F.col("families")[0]).otherwise(F.xxhash64("component"))
     packed = _sliced(marked.withColumn("family", family), pack_shingles)
     packed = packed.withColumn("pack", F.xxhash64("family", "slice"))
     sides = stage(_open_pack_pairs(packed, threshold).withColumn("pack", F.explode("tile")), "tiles").lookup
@@ -146,7 +147,7 @@ def similar_components(
     ratio = Fraction(threshold).limit_denominator(1_000_000)
     signed = stage(shingle_prefixes(docs, width, ratio, block_bytes), "prefixes").rows
     linkable = signed.filter("fingerprint IS NOT NULL")
-    first = F.min(F.struct("doc_id", "size", "family", "prefix", "text")).alias("first")
+    first = F.min(F.struct("doc_id", "size", "families", "prefix", "text")).alias("first")
     distinct = linkable.groupBy("fingerprint").agg(first).select("fingerprint", "first.*")
     distinct = stage(distinct, "distinct-sets", F.octet_length("text"))
     tasks = task_count(docs.sparkSession, distinct.size)

@@ -30,6 +30,7 @@ SHINGLE_BYTES = 8
 _BLOCKS_PER_BUCKET = 4
 _ROW_BYTES = 64
 _LEVELS_PER_DOUBLING = 8
+_FAMILIES = 2
 
 
 @dataclass(frozen=True)
@@ -92,15 +93,16 @@ def _cut_prefixes(docs: pa.Table, answers: pa.Table, width: int, threshold: Frac
     prefixes = block.hashes[rarest_first[ranges(bounds[:-1] + unshared, lengths)]]
     fingerprints, families = [None] * len(docs), [None] * len(docs)
     for row in np.flatnonzero(linkable):
-        shingles = block.hashes[block.ids[bounds[row] : bounds[row + 1]]].view(np.int64)
-        fingerprints[row], families[row] = xxhash.xxh3_128_digest(shingles), shingles[0]
+        own = slice(bounds[row], bounds[row + 1])
+        shingles = block.hashes[block.ids[own]].view(np.int64)
+        fingerprints[row], families[row] = xxhash.xxh3_128_digest(shingles), shingles[levels[own] > 0][:_FAMILIES]
     return pa.table(
         {
             "doc_id": docs["doc_id"],
             "size": sizes,
             "prefix": cut_bytes(prefixes, bounds_of(lengths)),
             "fingerprint": pa.array(fingerprints, pa.binary()),
-            "family": pa.array(families, pa.int64()),
+            "families": pa.array(families, pa.list_(pa.int64())),
             "text": pc.if_else(linkable, docs["text"], None),
         }
     )
@@ -110,8 +112,8 @@ def shingle_prefixes(docs: DataFrame, width: int, threshold: Fraction, block_byt
     """One row per document, with `doc_id`, the `size` of its shingle set, and its `prefix` as packed hashes.
 
     Shingles that no other document has come first in a prefix and can match nothing, so they are left out. A
-    document with anything left also has its `text`, a `fingerprint` of its set, and a `family`: its smallest
-    hash, which similar documents mostly share.
+    document with anything left also has its `text`, a `fingerprint` of its set, and `families`: its two
+    smallest shared hashes. Similar documents mostly have the same, and one that lacks either still has the other.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -130,5 +132,5 @@ def shingle_prefixes(docs: DataFrame, width: int, threshold: Fraction, block_byt
     answers = by_bucket.applyInArrow(_rate_bucket, "block long, bucket long, levels binary")
     return by_block.cogroup(answers.repartition(tasks, "block").groupBy("block")).applyInArrow(
         lambda block, rated: _cut_prefixes(block, rated, width, threshold),
-        "doc_id long, size long, prefix binary, fingerprint binary, family long, text string",
+        "doc_id long, size long, prefix binary, fingerprint binary, families array<long>, text string",
     )
