@@ -3,7 +3,6 @@
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +17,12 @@ class Member(NamedTuple):
     text: str
 
 
+class Link(NamedTuple):
+    a: int
+    b: int
+    similarity: float
+
+
 def _group_pairs(groups: Sequence[tuple[int, bytes]], threshold: Fraction) -> np.ndarray:
     """Which pairs of (size, prefix) groups pass the prefix, length and position filters.
 
@@ -49,34 +54,50 @@ def _bit_set(text: str, width: int, numbering: dict[tuple[bytes, ...], int]) ->
     return int.from_bytes(np.packbits(bits, bitorder="little"), "little")
 
 
-def tile_links(packs: Sequence[Sequence[Member]], width: int, threshold: Fraction) -> Iterator[tuple[int, int]]:
-    """Pairs of components that similar members connect, within one pack or between two.
+class Tile:
+    """The join within one pack, or between two.
 
-    Members with the same size and prefix form a group, and the filters run once per pair of groups. The members
-    of the pairs that pass are then verified exactly, unless they are connected already.
+    Members with the same size and prefix form a group, and the filters run once per pair of groups. Only the
+    members of the pairs that pass are expanded and verified.
     """
-    members = [member for pack in packs for member in pack]
-    groups: dict[tuple[int, bytes], int] = {}
-    group = np.array([groups.setdefault((member.size, member.prefix), len(groups)) for member in members])
-    passes = _group_pairs(list(groups), threshold)
-    component = np.array([member.component for member in members])
-    numbering: dict[tuple[bytes, ...], int] = {}
-    over, under = threshold.numerator, threshold.denominator
 
-    @cache
-    def shingles(row: int) -> int:
-        return _bit_set(members[row].text, width, numbering)
-
-    def similar(row: int, other: int) -> bool:
-        ours, theirs = shingles(row), shingles(other)
-        return under * (ours & theirs).bit_count() >= over * (ours | theirs).bit_count()
-
-    first_pack = len(packs[0])
-    for row in range(len(members) - len(packs[-1]), len(members)):
-        earlier = slice(min(row, first_pack))
-        candidates = passes[group[row], group[earlier]] & (component[earlier] != component[row])
-        for other in np.flatnonzero(candidates).tolist():
-            if component[other] != component[row] and similar(row, other):
-                low, high = sorted((int(component[row]), int(component[other])))
-                component[component == high] = low
-                yield low, high
+    def __init__(self, packs: Sequence[Sequence[Member]], width: int, threshold: Fraction) -> None:
+        self._packs, self._width, self._threshold = packs, width, threshold
+        self._members = [member for pack in packs for member in pack]
+        self._numbering: dict[tuple[bytes, ...], int] = {}
+        self._bit_sets: dict[int, int] = {}
+
+    def _candidates(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Each member of the last pack, with the earlier members of the first pack that pass the filters."""
+        groups: dict[tuple[int, bytes], int] = {}
+        group = np.array([groups.setdefault((member.size, member.prefix), len(groups)) for member in self._members])
+        passes = _group_pairs(list(groups), self._threshold)
+        for row in range(len(group) - len(self._packs[-1]), len(group)):
+            yield row, np.flatnonzero(passes[group[row], group[: min(row, len(self._packs[0]))]])
+
+    def _shingles(self, row: int) -> int:
+        if row not in self._bit_sets:
+            self._bit_sets[row] = _bit_set(self._members[row].text, self._width, self._numbering)
+        return self._bit_sets[row]
+
+    def _verify(self, row: int, other: int) -> float | None:
+        """The similarity of two members, if it reaches the threshold."""
+        ours, theirs = self._shingles(row), self._shingles(other)
+        shared, union = (ours & theirs).bit_count(), (ours | theirs).bit_count()
+        return shared / union if self._threshold.denominator * shared >= self._threshold.numerator * union else None
+
+    def all_links(self) -> Iterator[Link]:
+        for row, candidates in self._candidates():
+            for other in candidates.tolist():
+                if similarity := self._verify(row, other):
+                    yield Link(*sorted((self._members[row].component, self._members[other].component)), similarity)
+
+    def spanning_links(self) -> Iterator[Link]:
+        """Enough links to connect what `all_links` would. Members that are connected already are not verified."""
+        component = np.array([member.component for member in self._members])
+        for row, candidates in self._candidates():
+            for other in candidates[component[candidates] != component[row]].tolist():
+                if component[other] != component[row] and (similarity := self._verify(row, other)):
+                    link = Link(*sorted((int(component[row]), int(component[other]))), similarity)
+                    component[component == link.b] = link.a
+                    yield link

@@ -1,17 +1,17 @@
-"""Exact Jaccard self-join of word shingles by grouped prefix filtering, reduced to connected components.
+"""Exact Jaccard self-join of word shingles by grouped prefix filtering, as connected components or as pairs.
 
 The method is GroupJoin (Bouros, Ge and Mamoulis, 2012): documents with the same size and prefix form a group,
 the filters run on pairs of groups, and only the pairs that pass are expanded and verified.
 
-No step lists the pairs of a large cluster. Documents with equal sets are replaced by one. The rest travel in
-packs of bounded size, and a task joins one pack with itself or with one other. A first sweep joins the packs
-of each family in a ring, at linear cost, and connects nearly all of a cluster. The second is complete: it joins
-every two packs with groups that pass the filters and are not connected yet.
+Documents with equal sets are replaced by one. The rest travel in packs of bounded size, and a task joins one
+pack with itself or with one other. Components are found without listing the pairs of a large cluster. A first
+sweep joins the packs of each family in a ring, at linear cost, and connects nearly all of a cluster. The second
+is complete: it joins every two packs with groups that pass the filters and are not connected yet.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -21,15 +21,14 @@ from pyspark.sql import functions as F
 from helioframe.columns import require_columns
 from helioframe.llm.batches import PIECE_BYTES
 from helioframe.llm.components import connected_components
-from helioframe.llm.group_join import Member, tile_links
+from helioframe.llm.group_join import Link, Member, Tile
 from helioframe.llm.prefixes import SHINGLE_BYTES, shingle_prefixes
-from helioframe.llm.staging import stage, task_count
+from helioframe.llm.staging import Staged, stage, task_count
 
 PACK_SHINGLES = 1 << 17
 
 # What a member weighs in a pack beside its shingles. It bounds the members of a pack of short texts.
 _MEMBER_SHINGLES = 256
-_LINKS = pa.schema({"a": pa.int64(), "b": pa.int64()})
 _LINKS_PER_BATCH = 50_000
 
 
@@ -99,21 +98,46 @@ def _remaining_tiles(sets: DataFrame, threshold: Fraction, pack_shingles: int) -
     return packs.join(sides, "pack").select("tile", "members")
 
 
-def _join_tiles(tiles: DataFrame, width: int, threshold: Fraction, tasks: int) -> DataFrame:
-    """The links between components that rows of (`tile`, `members`) hold."""
+def _join_tiles(
+    tiles: DataFrame, find: Callable[[Tile], Iterator[Link]], width: int, threshold: Fraction, tasks: int
+) -> DataFrame:
+    """The links that `find` gives for rows of (`tile`, `members`)."""
 
-    def links_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def each_link(batches: Iterator[pa.RecordBatch]) -> Iterator[Link]:
         rows = (row for batch in batches for row in zip(batch["tile"].to_pylist(), batch["members"], strict=True))
-        links = []
         for _, sides in groupby(rows, itemgetter(0)):
             packs = [[Member(**member) for member in members.as_py()] for _, members in sides]
-            links += ({"a": a, "b": b} for a, b in tile_links(packs, width, threshold))
-            if len(links) >= _LINKS_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(links, _LINKS)
-                links = []
-        yield pa.RecordBatch.from_pylist(links, _LINKS)
+            yield from find(Tile(packs, width, threshold))
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for links in batched(each_link(batches), _LINKS_PER_BATCH):
+            yield pa.record_batch(list(zip(*links, strict=True)), Link._fields)
+
+    in_order = tiles.repartition(tasks, "tile").sortWithinPartitions("tile")
+    return in_order.mapInArrow(in_batches, "a long, b long, similarity double")
+
+
+def _exact_threshold(docs: DataFrame, width: int, threshold: float) -> Fraction:
+    require_columns(docs, ("doc_id", "text"), "documents")
+    if width < 1 or not 0 < threshold <= 1:
+        raise ValueError("width must be at least 1, and threshold above 0 and at most 1")
+    return Fraction(threshold).limit_denominator(1_000_000)
+
+
+def _distinct_sets(signed: DataFrame) -> Staged:
+    """Of the `shingle_prefixes` rows that may link, the first with each set, as a `component` of its own."""
+    first = F.min(F.struct("doc_id", "size", "families", "prefix", "text")).alias("first")
+    firsts = signed.filter("fingerprint IS NOT NULL").groupBy("fingerprint").agg(first)
+    sets = firsts.selectExpr("fingerprint", "first.*", "first.doc_id AS component")
+    return stage(sets, "distinct-sets", F.octet_length("text"))
 
-    return tiles.repartition(tasks, "tile").sortWithinPartitions("tile").mapInArrow(links_of, "a long, b long")
+
+def _membership(signed: DataFrame, sets: DataFrame, name: str) -> DataFrame:
+    """Every document with the `component` of its set as `name`, or with its own id if it can link with nothing."""
+    components = stage(sets.select("fingerprint", "component"), "set-components").lookup
+    linked = signed.join(components, "fingerprint").select("doc_id", "size", "component")
+    alone = signed.filter("fingerprint IS NULL").select("doc_id", "size", "doc_id")
+    return linked.union(alone).toDF("doc_id", "n_shingles", name)
 
 
 def _merged(sets: DataFrame, links: DataFrame) -> DataFrame:
@@ -141,25 +165,30 @@ def similar_components(
     component is null. Linked rows that share an id count as one document. Other columns are ignored, and no
     rows give no rows. `pack_shingles` and `block_bytes` size the units of work and do not change the result.
     """
-    require_columns(docs, ("doc_id", "text"), "documents")
-    if width < 1 or not 0 < threshold <= 1:
-        raise ValueError("width must be at least 1, and threshold above 0 and at most 1")
-    ratio = Fraction(threshold).limit_denominator(1_000_000)
+    ratio = _exact_threshold(docs, width, threshold)
     signed = stage(shingle_prefixes(docs, width, ratio, block_bytes), "prefixes").rows
-    linkable = signed.filter("fingerprint IS NOT NULL")
-    first = F.min(F.struct("doc_id", "size", "families", "prefix", "text")).alias("first")
-    distinct = linkable.groupBy("fingerprint").agg(first).select("fingerprint", "first.*")
-    distinct = stage(distinct, "distinct-sets", F.octet_length("text"))
-    tasks = task_count(docs.sparkSession, distinct.size)
+    distinct = _distinct_sets(signed)
+    settings = Tile.spanning_links, width, ratio, task_count(docs.sparkSession, distinct.size)
+    sets = _merged(distinct.rows, _join_tiles(_neighbour_tiles(distinct.rows, pack_shingles), *settings))
+    sets = _merged(sets, _join_tiles(_remaining_tiles(sets, ratio, pack_shingles), *settings))
+    return _membership(signed, sets, "component_id")
 
-    sets = distinct.rows.withColumn("component", F.col("doc_id"))
-    sets = _merged(sets, _join_tiles(_neighbour_tiles(sets, pack_shingles), width, ratio, tasks))
-    sets = _merged(sets, _join_tiles(_remaining_tiles(sets, ratio, pack_shingles), width, ratio, tasks))
 
-    components = stage(sets.select("fingerprint", "component"), "set-components").lookup
-    linked = linkable.join(components, "fingerprint").select("doc_id", "size", "component")
-    alone = signed.filter("fingerprint IS NULL").select("doc_id", "size", "doc_id")
-    return linked.union(alone).toDF("doc_id", "n_shingles", "component_id")
+def similar_pairs(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, pack_shingles: int = PACK_SHINGLES
+) -> tuple[DataFrame, DataFrame]:
+    """Every link of `similar_components`, as pairs of representatives and the documents that each stands for.
+
+    The first table has `a`, `b` and `similarity` once for each linked pair of different sets, named by their
+    smallest ids with `a` below `b`. The second has `doc_id`, `n_shingles` and that `representative` for every row.
+    A cluster of n different near copies has about n * n / 2 links, so ask for components where they will do.
+    """
+    ratio = _exact_threshold(docs, width, threshold)
+    signed = stage(shingle_prefixes(docs, width, ratio), "prefixes").rows
+    sets = _distinct_sets(signed)
+    tiles = _remaining_tiles(sets.rows, ratio, pack_shingles)
+    pairs = _join_tiles(tiles, Tile.all_links, width, ratio, task_count(docs.sparkSession, sets.size))
+    return pairs, _membership(signed, sets.rows, "representative")
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 
 from helioframe.llm import jaccard, staging
 from helioframe.llm.components import connected_components
-from helioframe.llm.jaccard import drop_near_copies, similar_components
+from helioframe.llm.jaccard import drop_near_copies, similar_components, similar_pairs
 from tests.building import frame, values
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -29,12 +29,17 @@ def smallest_reachable(nodes, links):
     return label
 
 
-def brute_force(texts, width, threshold):
+def sets_and_links(texts, width, threshold):
     words = [(text or "").encode().lower().split() for text in texts]
     sets = [{tuple(own[i : i + width]) for i in range(max(len(own) - width + 1, bool(own)))} for own in words]
     least = Fraction(str(threshold))
     pairs = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(range(len(sets)), 2))
     links = [(a, b) for a, b, shared in pairs if shared and shared >= least * (len(sets[a]) + len(sets[b]) - shared)]
+    return sets, links
+
+
+def brute_force(texts, width, threshold):
+    sets, links = sets_and_links(texts, width, threshold)
     label = smallest_reachable(range(len(sets)), links)
     return [(doc_id, len(own), label[doc_id]) for doc_id, own in enumerate(sets)]
 
@@ -65,6 +70,17 @@ def test_components_equal_those_of_all_pairs(spark, width, threshold, sizes):
     assert values(found, *found.columns) == brute_force(texts, width, threshold)
 
 
+def test_pairs_of_representatives_lose_no_link(spark):
+    texts = borderline_corpus()
+    sets, links = sets_and_links(texts, 2, 0.75)
+    first = [sets.index(own) if own else row for row, own in enumerate(sets)]
+    pairs, members = similar_pairs(documents(spark, texts), 2, 0.75, pack_shingles=3000)
+    assert values(members, "doc_id", "representative") == list(enumerate(first))
+    assert values(pairs, *pairs.columns) == [
+        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in links if (first[a], first[b]) == (a, b)
+    ]
+
+
 def test_the_result_is_the_same_when_nothing_may_be_broadcast(uncoalesced, monkeypatch):
     monkeypatch.setattr(staging, "BROADCAST_BYTES", -1)
     uncoalesced.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
