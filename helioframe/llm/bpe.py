@@ -10,7 +10,6 @@ import os
 import re
 from collections.abc import Callable, Sequence
 from functools import lru_cache
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -156,7 +155,7 @@ def _codec(definition: str, match_special: bool) -> BpeCodec:
     return BpeCodec(definition, match_special)
 
 
-def _shared_codec(rows: DataFrame, path: str, match_special: bool = True) -> Callable[[], BpeCodec]:
+def shared_codec(rows: DataFrame, path: str, match_special: bool = True) -> Callable[[], BpeCodec]:
     """Check the file and broadcast it. Each worker builds its codec once, and needs no copy of the file."""
     definition = Path(path).read_text(encoding="utf-8")
     _codec(definition, match_special)
@@ -172,7 +171,7 @@ def encode(docs: DataFrame, tokenizer_path: str, match_special: bool = True, wit
     repeated, and no rows give no rows.
     """
     require_columns(docs, ("text",), "documents")
-    codec = _shared_codec(docs, tokenizer_path, match_special)
+    codec = shared_codec(docs, tokenizer_path, match_special)
 
     def encode_piece(texts: pa.Array) -> list:
         ids = codec().encode(texts)
@@ -188,5 +187,5 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     list gives the empty text, and bytes that are not UTF-8 become U+FFFD.
     """
     require_columns(encoded, ("ids",), "encoded documents")
-    codec = _shared_codec(encoded, tokenizer_path)
+    codec = shared_codec(encoded, tokenizer_path)
     return annotate(encoded, F.coalesce("ids", F.array()), lambda ids: [codec().decode(ids)], "decoded string")

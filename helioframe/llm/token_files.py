@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from helioframe.columns import require_columns
-from helioframe.llm.batches import annotate, cut_bytes, offsets_of, unused_name
+from helioframe.llm.batches import annotate, cut_bytes, offsets_of, unused_name, whole_text
+from helioframe.llm.bpe import shared_codec
 from helioframe.llm.staging import stage, task_count
 from helioframe.session import ship_package
 
@@ -42,27 +43,44 @@ class TokenFormat:
         return f"<u{self.token_bytes}"
 
 
+def _pack(ids: pa.Array, layout: TokenFormat) -> list[pa.Array]:
+    flat = ids.flatten().fill_null(-1).to_numpy()
+    narrow = flat.astype(layout.dtype)
+    if (narrow != flat).any() or (narrow == layout.separator).any():
+        raise ValueError(f"a document holds an id that cannot be stored as {layout}")
+    offsets = offsets_of(ids)
+    return [cut_bytes(narrow, offsets - offsets[0])]
+
+
+def _write_packed(rows: DataFrame, name: str, path: str, layout: TokenFormat, partition_by: Sequence[str]) -> None:
+    # The text writer copies bytes as they are, so the separator can be its line end. It also commits atomically.
+    line_end = layout.separator.to_bytes(layout.token_bytes, "little").decode("latin-1")
+    writer = rows.select(F.col(name).cast("string"), *partition_by).write.partitionBy(*partition_by)
+    writer.option("encoding", "ISO-8859-1").text(path, compression="none", lineSep=line_end)
+
+
 def write_token_files(encoded: DataFrame, path: str, layout: TokenFormat, partition_by: Sequence[str] = ()) -> None:
-    """Write the column `ids` to a new folder of flat token files, one per task, in row order.
+    """Write the column `ids` to a new folder of flat token files, one per task.
 
     A null list is an empty document. An id that is null, does not fit or is the separator fails the job.
     """
     require_columns(encoded, ("ids", *partition_by), "encoded documents")
+    name = unused_name(encoded, "packed")
+    packed = annotate(encoded, F.coalesce("ids", F.array()), lambda ids: _pack(ids, layout), f"{name} binary")
+    _write_packed(packed, name, path, layout, partition_by)
 
-    def pack(ids: pa.Array) -> list[pa.Array]:
-        flat = ids.flatten().fill_null(-1).to_numpy()
-        narrow = flat.astype(layout.dtype)
-        if (narrow != flat).any() or (narrow == layout.separator).any():
-            raise ValueError(f"a document holds an id that cannot be stored as {layout}")
-        offsets = offsets_of(ids)
-        return [cut_bytes(narrow, offsets - offsets[0])]
 
-    name = unused_name(encoded, "packed")
-    packed = annotate(encoded, F.coalesce("ids", F.array()), pack, f"{name} binary")
-    # The text writer copies bytes as they are, so the separator can be its line end. It also commits atomically.
-    line_end = layout.separator.to_bytes(layout.token_bytes, "little").decode("latin-1")
-    writer = packed.select(F.col(name).cast("string"), *partition_by).write.partitionBy(*partition_by)
-    writer.option("encoding", "ISO-8859-1").text(path, compression="none", lineSep=line_end)
+def encode_to_token_files(
+    docs: DataFrame, tokenizer_path: str, path: str, layout: TokenFormat, partition_by: Sequence[str] = ()
+) -> None:
+    """Encode documents straight into a new folder of flat token files, each in order of `doc_id`.
+
+    A null text is an empty document. The strings of special tokens are ordinary text, so none ends a document.
+    """
+    require_columns(docs, ("doc_id", "text", *partition_by), "documents")
+    name, codec = unused_name(docs, "packed"), shared_codec(docs, tokenizer_path, match_special=False)
+    packed = annotate(docs, whole_text(), lambda texts: _pack(codec().encode(texts), layout), f"{name} binary")
+    _write_packed(packed.sortWithinPartitions(*partition_by, "doc_id"), name, path, layout, partition_by)
 
 
 def _read_range(uri: str, start: int, length: int) -> bytes:
