@@ -22,7 +22,7 @@ from helioframe.session import ship_package
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
 HASH_BUCKETS = 1 << 17
-# Languages times buckets. It bounds what a task counts, the driver collects and the executors are sent.
+# Languages times buckets. It bounds what a task counts, and the model that is collected and broadcast.
 MAX_MODEL_CELLS = 1 << 25
 
 
