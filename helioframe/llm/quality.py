@@ -119,7 +119,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, settings: CoTraining = CoTra
     known = labels.filter("quality IN (0, 1)").groupBy("doc_id").agg(F.max("quality").cast("int").alias("label"))
     name = unused_name(docs, "views")
     examples = _with_views(docs, settings.metadata, name).select("doc_id", f"{name}.*")
-    examples = stage(examples.join(stage(known, "labels").lookup, "doc_id", "left"), "quality-views").rows
+    examples = stage(examples.join(known.hint("merge"), "doc_id", "left"), "quality-views").rows
     labelled = training_sample(examples.filter("label IS NOT NULL"), ["label"], settings.max_per_label).toArrow()
     labelled = labelled.sort_by([("label", "ascending"), ("doc_id", "ascending")])
     truth = labelled["label"].to_numpy()

@@ -4,8 +4,9 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from helioframe.sources.folder import ScratchFolder
@@ -71,15 +72,17 @@ def task_count(spark: SparkSession, size: int) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / TASK_BYTES))
 
 
-def training_sample(rows: DataFrame, strata: list[str], limit: int, seed: int = 0) -> DataFrame:
+def training_sample(rows: DataFrame, strata: list[str], limit: int) -> DataFrame:
     """At most `limit` rows of each of a few strata, drawn by a hash of `doc_id`.
 
     Adds `weight`, the number of rows that each one stands for. A first filter leaves about twice the limit, so
     the exact cut sorts few rows however large the table is.
     """
-    totals = rows.groupBy(*strata).agg(F.count("*").alias("total"))
-    share = F.least(limit / F.col("total"), F.lit(1.0))
-    draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(_DRAWS)) / _DRAWS
-    likely = rows.join(stage(totals, "strata").lookup, strata).filter(draw < 2 * share)
-    placed = likely.withColumn("place", F.row_number().over(Window.partitionBy(*strata).orderBy(draw, "doc_id")))
-    return placed.filter(F.col("place") <= limit).withColumn("weight", 1 / share).drop("place", "total")
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(_DRAWS)) / _DRAWS
+    members, weight = [], F.lit(1.0)
+    for *key, total in rows.groupBy(*strata).count().collect():
+        members.append(F.struct(*strata) == F.struct(*map(F.lit, key)))
+        weight = F.when(members[-1], max(total / limit, 1.0)).otherwise(weight)
+    likely = stage(rows.withColumn("weight", weight).filter(draw * F.col("weight") < 2), "sample").rows
+    cuts = (likely.filter(is_member).orderBy(draw, "doc_id").limit(limit) for is_member in members)
+    return reduce(DataFrame.union, cuts, likely.limit(0))
