@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from helioframe.llm.batches import PIECE_BYTES, cut_bytes, flat_bytes, whole_text
 from helioframe.llm.ragged import bounds_of, distinct_pairs, ranges, run_heads
-from helioframe.llm.staging import task_count
+from helioframe.llm.staging import task_count, tell_apart
 from helioframe.llm.words import BETWEEN_SPACES, split_words
 from helioframe.session import ship_package
 
@@ -123,8 +123,8 @@ def shingle_prefixes(docs: DataFrame, width: int, threshold: Fraction, block_byt
     buckets = math.ceil(blocks / _BLOCKS_PER_BUCKET)
     tasks = task_count(spark, size)
 
-    dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
-    by_block = dealt.repartition(tasks, "block").groupBy("block")
+    dealt = tell_apart(texts, "repeat").withColumn("block", F.pmod(F.xxhash64("doc_id", "repeat"), F.lit(blocks)))
+    by_block = dealt.drop("repeat").repartition(tasks, "block").groupBy("block")
     requests = by_block.applyInArrow(
         lambda block: _count_block(block, width, buckets), "block long, bucket long, keys binary, counts binary"
     )

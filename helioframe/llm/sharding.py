@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from helioframe.columns import require_columns
 from helioframe.llm.batches import unused_name
-from helioframe.llm.staging import stage
+from helioframe.llm.staging import stage, tell_apart
 from helioframe.session import ship_package
 
 GROUPS_PER_BUCKET = 16_384
@@ -26,6 +26,7 @@ GROUPS_PER_BUCKET = 16_384
 # A bucket can offset a group of up to this share of one of its lanes.
 _LIGHT_SHARE = 0.25
 _ROWS_PER_SLOT_RUN = 1024
+_REPEATS_PER_LOT = 16_384
 
 
 def stored_size() -> Column:
@@ -101,7 +102,7 @@ def _first_slots(members: DataFrame, runs: int) -> DataFrame:
     def earlier_copies(window: Window) -> Column:
         return F.sum("copies").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("copies")
 
-    members = members.withColumn("run", F.pmod(F.xxhash64("member"), F.lit(runs)))
+    members = members.withColumn("run", F.pmod(F.xxhash64("member.doc_id", "member.group"), F.lit(runs)))
     totals = members.groupBy("shard", "run").agg(F.sum("copies").alias("copies"))
     starts = totals.select("shard", "run", earlier_copies(Window.partitionBy("shard").orderBy("run")).alias("start"))
     within = earlier_copies(Window.partitionBy("shard", "run").orderBy("member"))
@@ -116,7 +117,7 @@ def assign_shards(
     Rows that are equal in the column `group_by` share a shard; null equals the empty string there. Shards are
     as equal in `stored_size` as those groups allow, and the result does not depend on partitioning. Repeated
     rows and null ids get slots like any other. Columns named `shard` or `slot` are replaced, and no rows give
-    no rows. The texts are shuffled at most once, and never by group.
+    no rows. Texts are never shuffled by group, and the repeats of a row travel in lots of bounded size.
     """
     require_columns(docs, ("doc_id", "text", group_by), "documents")
     if shards < 1:
@@ -125,20 +126,22 @@ def assign_shards(
     # Buckets this large leave at most half of the groups heavy, so the recursion ends.
     groups_per_bucket = max(groups_per_bucket, math.ceil(4 * shards / _LIGHT_SHARE))
     group = F.unhex(F.sha2(F.coalesce(F.col(group_by).cast("string"), F.lit("")), 256))
-    member = F.struct(F.col("doc_id"), group.alias("group"))
+    repeat, key, place = (unused_name(docs, name) for name in ("repeat", "member", "place"))
+    lot = F.expr(f"{repeat} DIV {_REPEATS_PER_LOT}")
+    member = F.struct(F.col("doc_id"), group.alias("group"), lot.alias("lot"))
+    keyed = tell_apart(docs, repeat).withColumn(key, member).drop(repeat)
 
-    sizes = docs.select(member.alias("member"), stored_size().alias("size"))
+    sizes = keyed.select(F.col(key).alias("member"), stored_size().alias("size"))
     members = stage(sizes.groupBy("member").agg(F.sum("size").alias("size"), F.count("*").alias("copies")), "members")
     grouped = members.rows.withColumn("group", F.col("member.group"))
     groups = stage(grouped.groupBy("group").agg(F.sum("size").alias("size")), "groups").rows
     placed = grouped.drop("size").join(_place_groups(groups, shards, groups_per_bucket), "group")
     slotted = _first_slots(placed, members.count // (shards * _ROWS_PER_SLOT_RUN) + 1)
 
-    key, place = unused_name(docs, "member"), unused_name(docs, "place")
     places = slotted.select(F.col("member").alias(key), F.struct("shard", "first_slot").alias(place))
     copy_no = F.row_number().over(Window.partitionBy(key).orderBy(key)) - 1
     added = {"shard": F.col(place)["shard"], "slot": F.col(place)["first_slot"] + copy_no}
-    return docs.withColumn(key, member).join(stage(places, "places").rows, key).withColumns(added).drop(key, place)
+    return keyed.join(stage(places, "places").rows, key).withColumns(added).drop(key, place)
 
 
 def write_shards(docs: DataFrame, path: str, shards: int, group_by: str = "text") -> DataFrame:

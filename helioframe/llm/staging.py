@@ -67,6 +67,22 @@ def stage(rows: DataFrame, name: str, wide_bytes: Column | None = None) -> Stage
     return Staged(stored, count, count * _NARROW_ROW_BYTES + wide_total, folder)
 
 
+def tell_apart(docs: DataFrame, name: str) -> DataFrame:
+    """Add the number `name`, which differs between rows that share a `doc_id`, null included, and is 0 on the rest.
+
+    No hash of a row can spread its exact repeats over tasks; this number can. Only rows that share an id are
+    stored, so that a task that runs again sees the same numbers.
+    """
+    counts = docs.groupBy("doc_id").count()
+    shared = stage(counts.filter("count > 1").select(F.col("doc_id").alias(name)), "shared-ids")
+    zero = F.lit(0).cast("long")
+    if shared.count == 0:
+        return docs.withColumn(name, zero)
+    is_shared = F.col("doc_id").eqNullSafe(F.col(name))
+    sharing = docs.join(shared.lookup, is_shared, "left_semi").withColumn(name, F.monotonically_increasing_id())
+    return docs.join(shared.lookup, is_shared, "left_anti").withColumn(name, zero).union(stage(sharing, "repeats").rows)
+
+
 def task_count(spark: SparkSession, size: int) -> int:
     """Partitions for heavy work on `size` bytes: the session's number, or more where tasks would be too large."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / TASK_BYTES))

@@ -3,10 +3,12 @@ from fractions import Fraction
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from helioframe.llm import jaccard, staging
 from helioframe.llm.components import connected_components
 from helioframe.llm.jaccard import drop_near_copies, similar_components, similar_pairs
+from helioframe.llm.prefixes import shingle_prefixes
 from tests.building import frame, values
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -124,6 +126,15 @@ def test_repeated_rows_and_null_ids(spark):
     assert_own_columns_survive(kept)
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_the_repeats_of_one_row_are_spread_over_tasks(uncoalesced, doc_id):
+    docs = numbered(uncoalesced, [(doc_id, "the same words again")] * 2000 + [(8, "three other words")])
+    signed = shingle_prefixes(docs, 2, Fraction(4, 5), block_bytes=2000).withColumn("task", F.spark_partition_id())
+    rows = signed.toPandas()
+    assert rows["size"].value_counts().to_dict() == {3: 2000, 2: 1}
+    assert rows.task.value_counts().max() < len(rows) / 3
+
+
 def test_chains_and_hubs_are_connected_across_tasks(spark):
     draw = random.Random(1)
     links = [(node, node + 1) for node in range(150)] + [(999, leaf) for leaf in range(300, 400)]
