@@ -42,14 +42,25 @@ def fit_vocabulary(folded: DataFrame, keys: Sequence[str] = FOLD_KEY) -> DataFra
     return classes.withColumns({"class_no": class_no, "column_name": F.expr("concat('weather_', weather_class)")})
 
 
-def apply_vocabulary(rows: DataFrame, vocabulary: DataFrame, keys: Sequence[str] = FOLD_KEY) -> DataFrame:
-    """Add `class_flags`: one 0 or 1 for each class of the row's vocabulary, freshly fitted or saved.
+def number_classes(rows: DataFrame, vocabulary: DataFrame, keys: Sequence[str] = FOLD_KEY) -> DataFrame:
+    """Add `n_classes`, the size of the row's vocabulary, and `class_no`, the place of its class there or null.
 
-    Rows are joined on their class, so a site's class texts are never gathered, however many it has.
+    Rows are joined on their class, so a site's class texts are never gathered, however many it has. If the
+    vocabulary has the `segments.EXTENT`, segmented rows stay where they are: each is compared with its site's
+    classes, which is work in proportion to its flags.
     """
-    extent = (name for name in segments.EXTENT if name in vocabulary.columns)
+    extent = [name for name in segments.EXTENT if name in vocabulary.columns]
     sizes = vocabulary.groupBy(*keys, *extent).agg(F.expr("max(class_no) + 1 AS n_classes"))
-    numbers = vocabulary.select(*keys, "weather_class", "class_no")
-    found = segments.attach(rows, sizes, keys).join(numbers, [*keys, "weather_class"], "left")
+    numbers = vocabulary.select(*keys, *extent, "weather_class", "class_no")
+    return segments.attach(segments.attach(rows, sizes, keys), numbers, [*keys, "weather_class"])
+
+
+def flag_classes(numbered: DataFrame) -> DataFrame:
+    """Replace the columns that `number_classes` added by `class_flags`."""
     flags = "transform(array_repeat(0, zeroifnull(n_classes)), (zero, i) -> int(i <=> class_no))"
-    return found.selectExpr(*(f"`{name}`" for name in rows.columns), f"{flags} AS class_flags")
+    return numbered.withColumn("class_flags", F.expr(flags)).drop("n_classes", "class_no")
+
+
+def apply_vocabulary(rows: DataFrame, vocabulary: DataFrame, keys: Sequence[str] = FOLD_KEY) -> DataFrame:
+    """Add `class_flags`: one 0 or 1 for each class of the row's vocabulary, freshly fitted or saved."""
+    return flag_classes(number_classes(rows, vocabulary, keys))

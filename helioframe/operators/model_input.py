@@ -41,9 +41,10 @@ def prepare_folds(numbered: DataFrame, split: SplitSettings = HOLDOUT, mode: str
     """`enrich_folds` rows with `class_flags`, scaled by their fold's training rows. The scalers stay attached."""
     enriched = enrich_folds(numbered, split)
     nested = [name for name in SCALED_COLUMNS if name not in DAYLIGHT_TIMING and split.n_folds > 1]
-    attached = scaling.attach(enriched, scaling.fit(enriched, SCALED_COLUMNS, mode, nested), SCALED_COLUMNS)
-    encoded = encoding.apply_vocabulary(attached, encoding.fit_vocabulary(enriched, splits.FITTED_KEY))
-    return scaling.scale(encoded, SCALED_COLUMNS)
+    classed = encoding.number_classes(enriched, encoding.fit_vocabulary(enriched, splits.FITTED_KEY))
+    attached = scaling.attach(classed, scaling.fit(enriched, SCALED_COLUMNS, mode, nested), SCALED_COLUMNS)
+    # With the flags last, Spark splits this projection. Fused with the join, it is too long for the JVM to compile.
+    return encoding.flag_classes(scaling.scale(attached, SCALED_COLUMNS))
 
 
 def covariate_channels() -> Column:

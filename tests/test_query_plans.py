@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from helioframe.operators import model_input
 from helioframe.plans import backtests, datasets, enrichment, evaluation, feeds, profile, temporal
+from helioframe.settings import CROSS_VALIDATION
+from helioframe.sources.tables import read_feeds
 
 JVM_ONLY_JOBS = [
     feeds.aligned_hours,
@@ -23,6 +26,11 @@ JVM_ONLY_JOBS = [
 LARGEST_COMPILED_METHOD = 8000
 
 
+def prepared_folds(spark, tables_dir):
+    numbered = model_input.from_feeds(*read_feeds(spark, tables_dir))
+    return model_input.prepare_folds(numbered, CROSS_VALIDATION).select(*model_input.PREPARED_COLUMNS)
+
+
 @pytest.fixture
 def large_scale(spark):
     """A session that plans as for large tables, where nothing is small enough to broadcast."""
@@ -73,6 +81,12 @@ def test_numbering_and_scaling_share_one_shuffle_of_the_hours(plan_of):
     assert len(re.findall(r"- Exchange .*REPARTITION_BY_COL", plan)) == 1
 
 
+def test_encoding_and_scaling_leave_the_prepared_rows_in_their_segments(plan_of):
+    final_stage, its_input = plan_of(prepared_folds).split("Exchange")[:2]
+    assert final_stage.count("SortMergeJoin") == 4
+    assert re.match(r" hashpartitioning\(site_id#\w+, segment#.*REPARTITION_BY_COL", its_input)
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -88,6 +102,7 @@ def test_a_job_that_uses_the_meter_rows_twice_scans_them_once(plan_of, job):
     assert len(re.findall(r"FileScan parquet \[[^]]*date_time", plan_of(job))) == 1
 
 
-def test_the_widest_rows_still_get_compiled_code(large_scale, awkward_dir, capsys):
-    datasets.training_samples(large_scale, awkward_dir).explain("codegen")
+@pytest.mark.parametrize("job", [datasets.training_samples, prepared_folds])
+def test_the_widest_rows_still_get_compiled_code(large_scale, awkward_dir, capsys, job):
+    job(large_scale, awkward_dir).explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < LARGEST_COMPILED_METHOD
