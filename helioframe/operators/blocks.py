@@ -18,8 +18,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from helioframe.session import ship_package
+from helioframe.sources.storage import stored_bytes
 
 BLOCK_ROWS = 2048
+STORED_BYTES_PER_TASK = 128 << 20
 _RECORDS_PER_BATCH = 32
 
 # A row as a kernel sees and returns it. Array columns are NumPy arrays in which NaN stands for null.
@@ -27,9 +29,14 @@ Record = dict[str, Any]
 Kernel = Callable[[Iterator[Record]], Iterable[Record]]
 
 
-def task_count(spark: SparkSession) -> int:
-    """Tasks for a stage that is heavy per byte, which adaptive execution would otherwise shrink."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def task_count(rows: DataFrame) -> int:
+    """Tasks for a stage that is heavy per byte, which adaptive execution would otherwise shrink.
+
+    There is at least one per core, and more as the tables behind `rows` grow.
+    """
+    spark = rows.sparkSession
+    least = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(least, stored_bytes(rows) // STORED_BYTES_PER_TASK)
 
 
 def pack(
@@ -49,7 +56,7 @@ def pack(
     member_of = f"sequence(greatest({index} - {overlap}, 0) div {block_rows}, ({index}) div {block_rows})"
     member = f"struct(pos, {', '.join(columns)})"
     members = rows.selectExpr(*keys, f"explode({member_of}) AS block_no", f"{member} AS member")
-    dealt = members.repartition(task_count(rows.sparkSession), *keys, "block_no")
+    dealt = members.repartition(task_count(rows), *keys, "block_no")
     packed = dealt.groupBy(*keys, "block_no").agg(F.expr("sort_array(collect_list(member)) AS members"))
     return packed.selectExpr(
         *keys, "members[0].pos AS first_pos", "size(members) AS n_rows", *(f"members.{name}" for name in columns)
@@ -58,7 +65,7 @@ def pack(
 
 def spread(blocks: DataFrame) -> DataFrame:
     """Deal blocks evenly over the cluster again, after they were stored or joined."""
-    return blocks.repartition(task_count(blocks.sparkSession), "site_id", "first_pos")
+    return blocks.repartition(task_count(blocks), "site_id", "first_pos")
 
 
 def schema_of(rows: DataFrame) -> str:
@@ -119,7 +126,7 @@ def map_groups(blocks: DataFrame, keys: Sequence[str], order: Sequence[str], ker
         for _, group in groupby(records, group_of):
             yield from kernel(group)
 
-    ordered = blocks.repartition(task_count(blocks.sparkSession), *keys).sortWithinPartitions(*keys, *order)
+    ordered = blocks.repartition(task_count(blocks), *keys).sortWithinPartitions(*keys, *order)
     return map_records(ordered, each_group, schema)
 
 

@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from helioframe.sources.folder import ScratchFolder
 logger = logging.getLogger("helioframe")
 
 _ROOT_LOCK = threading.Lock()
+_STORED_TABLE = "LogicalRelation"
 
 
 @cache
@@ -51,6 +53,17 @@ def scratch_folder(spark: SparkSession, name: str) -> ScratchFolder:
     return ScratchFolder(spark, f"{shared_root(spark)}/helioframe/scratch", name)
 
 
+def _holds_files(table: JavaObject) -> bool:
+    return table.getClass().getSimpleName() == "HadoopFsRelation"
+
+
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of the tables that `rows` are computed from, each counted once. No file is opened."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    tables = (leaf.relation() for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == _STORED_TABLE)
+    return sum({table.hashCode(): table.sizeInBytes() for table in tables if _holds_files(table)}.values())
+
+
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that builds no dictionaries for floating-point columns, where they cost much and rarely last."""
     floating = (name for name, kind in rows.dtypes if kind in ("float", "double"))

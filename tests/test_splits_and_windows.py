@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from helioframe.functions.numeric import vector
-from helioframe.operators import naive, splits, windows
+from helioframe.operators import blocks, naive, splits, windows
 from helioframe.plans import datasets
 from helioframe.settings import SplitSettings, TrainingSettings, WindowSettings
 from tests.building import hourly, values
@@ -105,3 +105,13 @@ def test_naive_backtest_weights_equal_real_windows(spark):
     in_sample = np.abs(series[4:30] - series[:26]).mean()
     (found,) = values(naive.backtest(folded, window), "n_windows", "n_cells", "mae", "mase")
     assert found == pytest.approx((len(starts), len(errors), errors.mean(), errors.mean() / in_sample))
+
+
+def test_blocks_get_more_tasks_as_their_table_grows(spark, tmp_path, monkeypatch):
+    in_memory = spark.range(500).selectExpr("id % 5 AS site_id", "id div 5 AS pos", "float(id) AS kwp")
+    in_memory.write.parquet(str(tmp_path / "hours"))
+    stored = spark.read.parquet(str(tmp_path / "hours"))
+    size = sum(part.stat().st_size for part in tmp_path.glob("hours/*.parquet"))
+    monkeypatch.setattr(blocks, "STORED_BYTES_PER_TASK", 10)
+    assert blocks.task_count(stored) == blocks.task_count(stored.join(stored, "pos")) == size // 10
+    assert blocks.task_count(in_memory) < size // 10
