@@ -174,8 +174,11 @@ def remove_contamination(docs: DataFrame, benchmark: DataFrame, width: int = WIN
     """The documents with the spans of `find_contamination` cut out of `text`, and all other columns as they were.
 
     A document without spans is unchanged, a null or empty one included. One that is left without a word goes.
+    A cut makes neighbours of the words around it, so the texts that were cut are searched again, and a document
+    that now quotes the benchmark anew goes too. No window is therefore left in the result.
     """
     found = find_contamination(docs.select(F.struct("*").alias("doc"), "text"), benchmark, width)
-    text = F.when(F.col("n_hit") > 0, _text_outside_spans()).otherwise(F.col("text"))
-    staying = found.filter("n_hit = 0 OR n_hit < n_words")
-    return staying.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
+    remainder = F.when(F.col("n_hit") > 0, _text_outside_spans()).alias("text")
+    cut = found.filter("n_hit = 0 OR n_hit < n_words").select("doc", remainder)
+    staying = find_contamination(cut, benchmark, width).filter("n_hit = 0")
+    return staying.select(F.col("doc").withField("text", F.coalesce("text", "doc.text")).alias("doc")).select("doc.*")

@@ -84,6 +84,13 @@ def test_removal_cuts_only_the_passages(spark):
     assert_own_columns_survive(cleaned)
 
 
+def test_a_document_goes_if_cutting_one_passage_closes_up_another(spark):
+    items = frame(spark, BENCHMARK.schema, [(0, "one two three four"), (1, "inner item")])
+    docs = documents(spark, ["So one two inner item three four.", "So one two inner item four.", "one two three"])
+    cleaned = remove_contamination(docs, items)
+    assert values(cleaned, "doc_id", "text") == [(1, "So one two  four."), (2, "one two three")]
+
+
 def test_an_empty_benchmark_finds_nothing(spark):
     docs = with_clashing_columns(documents(spark, ["some words"]), "spans", "n_words")
     (row,) = by_id(find_contamination(docs, frame(spark, BENCHMARK.schema, [])))
