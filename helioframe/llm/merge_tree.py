@@ -4,7 +4,8 @@ Each word has a tree whose leaf `i` holds the rank of the pair that starts at sy
 low bits, and whose inner nodes hold minima. The root is therefore the leftmost pair of lowest rank. A merge
 changes three leaves and their paths to the root, so a word of n symbols costs O(n log n).
 
-Words with trees of the same height lie side by side in one array per level, and make their merges in step.
+Words with trees of the same height lie side by side in one array per level, and make their merges in step. The
+last few go on one by one, so that a lone huge word does not pay for a round of array operations per merge.
 """
 
 from collections.abc import Mapping
@@ -16,6 +17,7 @@ from helioframe.llm.ragged import bounds_of, ranges
 ABSENT = -1
 
 _NO_PAIR = np.iinfo(np.int64).max
+_FEWEST_IN_STEP = 16
 
 
 class MergeRules:
@@ -28,12 +30,34 @@ class MergeRules:
         self._ranks = np.append(ranks, 0)
         self._merged = np.zeros(ranks.max(initial=0) + 1, np.int64)
         self._merged[ranks] = merged
+        self._merges = merges
 
     def _leaves(self, left: np.ndarray, right: np.ndarray, places: np.ndarray) -> np.ndarray:
         pairs = left << 32 | right
         found = np.searchsorted(self._pairs, pairs)
         return np.where(self._pairs[found] == pairs, self._ranks[found] << 32 | places, _NO_PAIR)
 
+    def _merge_alone(self, word: int, *forest: np.ndarray) -> None:
+        """Make the remaining merges of one word of a forest. An update stops at the first node that it leaves as is."""
+        symbols, previous, following, *levels, roots = map(memoryview, forest)
+        while roots[word] != _NO_PAIR:
+            left = roots[word] & 0xFFFFFFFF
+            right = following[left]
+            symbols[left], symbols[right] = self._merges[symbols[left], symbols[right]][1], ABSENT
+            following[left] = following[right]
+            previous[following[right]] = left
+
+            for node in (previous[left], right, left):
+                rule = self._merges.get((symbols[node], symbols[following[node]]))
+                least = rule[0] << 32 | node if rule else _NO_PAIR
+                for level in levels:
+                    if level[node] == least:
+                        break
+                    level[node] = least
+                    least, node = min(least, level[node ^ 1]), node >> 1
+                else:
+                    roots[node] = least
+
     def _merge_forest(self, symbols: np.ndarray, height: int) -> None:
         """Merge, in place, words that are padded with `ABSENT` on both sides to `2 ** height` symbols."""
         places = np.arange(len(symbols))
@@ -45,7 +69,7 @@ class MergeRules:
             levels.append(np.minimum(levels[-1][0::2], levels[-1][1::2]))
 
         words = np.flatnonzero(levels[-1] != _NO_PAIR)
-        while len(words):
+        while len(words) >= _FEWEST_IN_STEP:
             best = levels[-1][words]
             left = best & 0xFFFFFFFF
             right = following[left]
@@ -60,6 +84,8 @@ class MergeRules:
                 nodes >>= 1
                 above[nodes] = least
             words = words[levels[-1][words] != _NO_PAIR]
+        for word in words.tolist():
+            self._merge_alone(word, symbols, previous, following, *levels)
 
     def apply(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Merge words of the given lengths, stored end to end. A symbol merged into its left one becomes `ABSENT`."""

@@ -47,6 +47,12 @@ def test_any_text_gets_the_ids_and_decoding_of_the_tokenizers_library(codec, lib
     assert codec.decode(ids) == library.decode_batch(expected, skip_special_tokens=False)
 
 
+def test_words_merge_alike_in_step_and_alone(codec, library):
+    crowd = " ".join(prose(seed, 30 + seed).replace(" ", "") for seed in range(60))
+    texts = [crowd, "a" * 50_001, prose(0, 20_000).replace(" ", "")]
+    assert codec.encode(pa.array(texts)).to_pylist() == [library.encode(text).ids for text in texts]
+
+
 def test_a_full_cache_changes_nothing(codec, library, monkeypatch):
     monkeypatch.setattr(bpe, "CACHED_CHUNKS", 50)
     for text in (prose(seed, 200) for seed in range(3)):
