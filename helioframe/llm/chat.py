@@ -40,19 +40,26 @@ def unescape(text: Column) -> Column:
     return reduce(lambda done, pair: F.replace(done, F.lit(pair[1]), F.lit(pair[0])), reversed(ROLE_ESCAPES), text)
 
 
+def _section(turns_per_section: int) -> Column:
+    return F.struct("conv_id", F.expr(f"turn DIV {turns_per_section}").alias("part"))
+
+
 def _earlier_messages() -> Window:
     in_order = Window.partitionBy("section").orderBy(F.asc_nulls_last("turn"), "message_id")
     return in_order.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def events_of_turns(turns: DataFrame) -> DataFrame:
+def events_of_turns(turns: DataFrame, turns_per_section: int = TURNS_PER_SECTION) -> DataFrame:
     """A finished table of (`conv_id`, `turn`, `role`, `text`) as a log with one `message` event per row.
 
-    Rows that share a turn, repeated ones included, stay separate messages, ordered by role and then text.
+    Rows that share a turn, repeated ones included, stay separate messages, ordered by role and then text. The log
+    comes out partitioned by section, so `fold_events` with the same `turns_per_section` moves no text again.
     """
     require_columns(turns, ("conv_id", "turn", "role", "text"), "conversations")
-    same_turn = Window.partitionBy("conv_id", "turn").orderBy("role", "text")
-    numbered = turns.select("conv_id", "turn", "role", "text").withColumn("message_id", F.row_number().over(same_turn))
+    section = _section(turns_per_section)
+    same_turn = Window.partitionBy(section, "turn").orderBy("role", "text")
+    by_section = turns.select("conv_id", "turn", "role", "text").repartition(section)
+    numbered = by_section.withColumn("message_id", F.row_number().over(same_turn))
     seq = F.struct(F.col("turn").isNull().alias("unplaced"), "turn", "message_id")
     return numbered.withColumns({"seq": seq, "kind": F.lit("message")}).select(*EVENT_COLUMNS)
 
@@ -66,7 +73,7 @@ def fold_events(events: DataFrame, turns_per_section: int = TURNS_PER_SECTION) -
     null turn comes last. Other columns are ignored, and no events give no rows.
     """
     require_columns(events, EVENT_COLUMNS, "chat events")
-    section = F.struct("conv_id", F.expr(f"turn DIV {turns_per_section}").alias("part")).alias("section")
+    section = _section(turns_per_section).alias("section")
     log = events.filter(F.col("kind").isin(*EVENT_KINDS)).select(section, *EVENT_COLUMNS[1:])
     rewound_at = F.max(F.when(F.col("kind") == "regenerate", F.col("seq"))).alias("rewound_at")
 

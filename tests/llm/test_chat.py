@@ -88,5 +88,15 @@ def test_a_null_sequence_comes_first_and_ties_go_by_text(spark):
     assert values(chat.fold_events(frame(spark, EVENTS, events)), "text") == ["zbc"]
 
 
+def test_numbering_folding_and_rendering_share_one_shuffle_of_the_texts(spark, sample_root, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    turns = CONVERSATIONS.read(session, str(sample_root / "sf0.001"))
+    chat.render(chat.fold_events(chat.events_of_turns(turns))).explain()
+    plan = capsys.readouterr().out
+    above_texts, _ = plan.split("text:string>")
+    assert above_texts.count("FileScan") == above_texts.count("Exchange") == 1
+
+
 def test_no_events_give_no_rows(spark):
     assert chat.render(chat.fold_events(frame(spark, EVENTS, []))).collect() == []
