@@ -55,6 +55,33 @@ def number_classes(rows: DataFrame, vocabulary: DataFrame, keys: Sequence[str] =
     return segments.attach(segments.attach(rows, sizes, keys), numbers, [*keys, "weather_class"])
 
 
+def number_classes_by_fold(numbered: DataFrame, train_ends: Sequence[str]) -> DataFrame:
+    """Fit and apply the vocabularies of all folds at once, on hours that are not yet copied into folds.
+
+    Adds `n_classes` and `class_no` as lists with an entry per fold, from which `own_fold_numbers` later picks.
+    Every fold trains on the start of the series, up to its entry of `train_ends`, so it knows a class exactly
+    if the class first occurs before then.
+    """
+    site = ("site_id", *segments.EXTENT)
+    # A null class has a key too, because its hours need the number of classes like any other.
+    key = "coalesce(concat('=', weather_class), '') AS class_key"
+    in_order = "PARTITION BY site_id ORDER BY weather_class ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    known = [f"weather_class IS NOT NULL AND first_pos < {end}" for end in train_ends]
+    sizes = (f"int(count_if({is_known}) OVER ({in_order} UNBOUNDED FOLLOWING))" for is_known in known)
+    places = (f"if({is_known}, int(count_if({is_known}) OVER ({in_order} 1 PRECEDING)), NULL)" for is_known in known)
+    numbers = (
+        numbered.groupBy(*site, "n_hours", "weather_class")
+        .agg(F.min("pos").alias("first_pos"))
+        .selectExpr(*site, key, f"array({', '.join(sizes)}) AS n_classes", f"array({', '.join(places)}) AS class_no")
+    )
+    return segments.attach(numbered.selectExpr("*", key), numbers, ["site_id", "class_key"]).drop("class_key")
+
+
+def own_fold_numbers(folded: DataFrame) -> DataFrame:
+    """Reduce the lists of `number_classes_by_fold` to the entries of each row's `fold`."""
+    return folded.withColumns({name: F.get(name, "fold") for name in ("n_classes", "class_no")})
+
+
 def flag_classes(numbered: DataFrame) -> DataFrame:
     """Replace the columns that `number_classes` added by `class_flags`."""
     flags = "transform(array_repeat(0, zeroifnull(n_classes)), (zero, i) -> int(i <=> class_no))"

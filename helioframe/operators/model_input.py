@@ -39,10 +39,10 @@ def enrich_folds(numbered: DataFrame, split: SplitSettings = HOLDOUT) -> DataFra
 
 def prepare_folds(numbered: DataFrame, split: SplitSettings = HOLDOUT, mode: str | None = "standard") -> DataFrame:
     """`enrich_folds` rows with `class_flags`, scaled by their fold's training rows. The scalers stay attached."""
-    enriched = enrich_folds(numbered, split)
     nested = [name for name in SCALED_COLUMNS if name not in DAYLIGHT_TIMING and split.n_folds > 1]
-    classed = encoding.number_classes(enriched, encoding.fit_vocabulary(enriched, splits.FITTED_KEY))
-    attached = scaling.attach(classed, scaling.fit(enriched, SCALED_COLUMNS, mode, nested), SCALED_COLUMNS)
+    scalers = scaling.fit(enrich_folds(numbered, split), SCALED_COLUMNS, mode, nested)
+    classed = encoding.number_classes_by_fold(numbered, splits.training_ends(split))
+    attached = scaling.attach(encoding.own_fold_numbers(enrich_folds(classed, split)), scalers, SCALED_COLUMNS)
     # With the flags last, Spark splits this projection. Fused with the join, it is too long for the JVM to compile.
     return encoding.flag_classes(scaling.scale(attached, SCALED_COLUMNS))
 

@@ -21,14 +21,25 @@ def number_hours(hours: DataFrame, sites: DataFrame | None = None) -> DataFrame:
     return segments.accumulate(hours, {"pos": segments.COUNT}, {"n_hours": segments.COUNT}, sites=sites)
 
 
+def _block_size(split: SplitSettings) -> str:
+    return f"{split.val_size}L" if split.val_size else f"nullif(n_hours div {split.n_splits + 1}, 0)"
+
+
+def training_ends(split: SplitSettings) -> list[str]:
+    """The `train_end` of each fold in order, as SQL over a site's `n_hours`."""
+    if split.mode == "train_val":
+        return [f"floor(n_hours * double('{split.train_ratio}'))"]
+    return [f"{_block_size(split)} * {fold + 1}" for fold in range(split.n_splits)]
+
+
 def _holdout_fold(numbered: DataFrame, split: SplitSettings) -> DataFrame:
-    train_end = f"floor(n_hours * double('{split.train_ratio}'))"
+    (train_end,) = training_ends(split)
     bounded = numbered.selectExpr("*", "0 AS fold", f"{train_end} AS train_end", "n_hours AS val_end")
     return bounded.where("train_end > 0 AND train_end < val_end")
 
 
 def _expanding_folds(numbered: DataFrame, split: SplitSettings) -> DataFrame:
-    size = f"{split.val_size}L" if split.val_size else f"nullif(n_hours div {split.n_splits + 1}, 0)"
+    size = _block_size(split)
     first_fold = f"int(greatest(pos div {size} - 1, 0))"
     last_fold = f"int(least(n_hours div {size} - 1, {split.n_splits}) - 1)"
     return (

@@ -62,6 +62,19 @@ def test_unseen_and_null_classes_are_all_zeros_however_they_are_encoded(classifi
     assert values(encoding.apply_vocabulary(folded, vocabulary), "pos", "class_flags") == expected
 
 
+@pytest.mark.parametrize("split", [HALVES, SplitSettings(mode="cv"), SplitSettings(mode="cv", n_splits=9, val_size=4)])
+def test_numbering_classes_before_the_folds_equals_a_vocabulary_per_fold(spark, split):
+    sites = [[None] * 7 + list("zz=") + ["", None, *"yézbAyabzzqcab"], [None] * 10, ["a"], list("edcbaabcde")]
+    rows = [(site, hour(1000 * i), name) for site, names in enumerate(sites) for i, name in enumerate(names)]
+    numbered = splits.number_hours(frame(spark, "site_id bigint, ts timestamp_ntz, weather_class string", rows))
+    folded = splits.assign_folds(numbered, split)
+    early = splits.assign_folds(encoding.number_classes_by_fold(numbered, splits.training_ends(split)), split)
+    found = encoding.flag_classes(encoding.own_fold_numbers(early))
+    expected = encoding.apply_vocabulary(folded, encoding.fit_vocabulary(folded))
+    columns = "site_id", "fold", "pos", "class_flags"
+    assert values(found, *columns) == values(expected, *columns) != []
+
+
 def test_thousands_of_long_notes_at_one_site_are_never_gathered(spark, capsys):
     note = "concat(lpad(id % 2500, 4, '0'), repeat('a long note ', 400)) AS weather_class"
     ts = "TIMESTAMP_NTZ '2023-12-01' + INTERVAL 1 HOUR * id AS ts"

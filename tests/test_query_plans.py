@@ -83,7 +83,7 @@ def test_numbering_and_scaling_share_one_shuffle_of_the_hours(plan_of):
 
 def test_encoding_and_scaling_leave_the_prepared_rows_in_their_segments(plan_of):
     final_stage, its_input = plan_of(prepared_folds).split("Exchange")[:2]
-    assert final_stage.count("SortMergeJoin") == 4
+    assert final_stage.count("SortMergeJoin") == 3
     assert re.match(r" hashpartitioning\(site_id#\w+, segment#.*REPARTITION_BY_COL", its_input)
 
 
