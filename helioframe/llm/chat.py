@@ -17,9 +17,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from helioframe.columns import require_columns
+from helioframe.llm.staging import stage
 
 EVENT_COLUMNS = ("conv_id", "seq", "turn", "message_id", "kind", "role", "text")
 EVENT_KINDS = ("message", "delta", "edit", "regenerate", "delete")
+TURN_COLUMNS = ("conv_id", "turn", "role", "text")
 TURNS_PER_SECTION = 256
 
 # A turn is rendered as "### role\ntext</turn>\n".
@@ -49,16 +51,38 @@ def _earlier_messages() -> Window:
     return in_order.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _renumbered(turns: DataFrame, lot_rows: int) -> DataFrame:
+    """The rows in their order, each with a `turn` of its own. The repeats of a row are sorted in lots."""
+    counted = turns.groupBy(*TURN_COLUMNS).agg(F.count("*").alias("copies"))
+    lots = counted.withColumn("lot", F.explode(F.expr(f"sequence(0L, copies - 1, {lot_rows})")))
+    in_order = lots.orderBy("conv_id", F.asc_nulls_last("turn"), "role", "text", "lot")
+    rows = in_order.withColumn("copy", F.explode(F.expr(f"sequence(1L, least(copies - lot, {lot_rows}))")))
+    return stage(rows.withColumn("turn", F.monotonically_increasing_id()).select(*TURN_COLUMNS), "renumbered").rows
+
+
+def _without_crowded_sections(turns: DataFrame, turns_per_section: int) -> DataFrame:
+    """The turns, with those conversations renumbered in which ties give a section too many rows."""
+    sizes = turns.groupBy(_section(turns_per_section).alias("section")).count()
+    overfull = sizes.filter(F.col("count") > turns_per_section).selectExpr("section.conv_id AS crowded_id")
+    crowded, is_crowded = stage(overfull.distinct(), "crowded-conversations"), F.expr("conv_id <=> crowded_id")
+    if crowded.count == 0:
+        return turns
+    renumbered = _renumbered(turns.join(crowded.lookup, is_crowded, "left_semi"), turns_per_section)
+    return turns.join(crowded.lookup, is_crowded, "left_anti").union(renumbered)
+
+
 def events_of_turns(turns: DataFrame, turns_per_section: int = TURNS_PER_SECTION) -> DataFrame:
     """A finished table of (`conv_id`, `turn`, `role`, `text`) as a log with one `message` event per row.
 
-    Rows that share a turn, repeated ones included, stay separate messages, ordered by role and then text. The log
-    comes out partitioned by section, so `fold_events` with the same `turns_per_section` moves no text again.
+    Rows that share a turn, repeated ones included, stay separate messages, ordered by role and then text. Where
+    equal or null turns would overfill a section, the conversation gets new turn numbers in that same order, so no
+    section has over `turns_per_section` messages. The log comes out partitioned by section, and `fold_events`
+    with the same setting moves no text again.
     """
-    require_columns(turns, ("conv_id", "turn", "role", "text"), "conversations")
+    require_columns(turns, TURN_COLUMNS, "conversations")
     section = _section(turns_per_section)
     same_turn = Window.partitionBy(section, "turn").orderBy("role", "text")
-    by_section = turns.select("conv_id", "turn", "role", "text").repartition(section)
+    by_section = _without_crowded_sections(turns.select(*TURN_COLUMNS), turns_per_section).repartition(section)
     numbered = by_section.withColumn("message_id", F.row_number().over(same_turn))
     seq = F.struct(F.col("turn").isNull().alias("unplaced"), "turn", "message_id")
     return numbered.withColumns({"seq": seq, "kind": F.lit("message")}).select(*EVENT_COLUMNS)

@@ -83,6 +83,18 @@ def test_tied_repeated_and_null_turns_all_stay(spark):
     assert ([text for _, text in turns], trained) == (["a", "a", "b", "last"], [])
 
 
+def test_thousands_of_tied_turns_are_split_into_bounded_sections_in_order(uncoalesced):
+    tied = [(3, "assistant", f"{number:04}") for number in range(900)] + [(3, "user", "same")] * 2500
+    ordered = [(-1, None, "first"), *tied, (700, "user", "later"), *[(None, "user", "unplaced")] * 300]
+    rows = [(1, 0, "user", "other"), *((None, *turn) for turn in ordered)]
+    random.Random(2).shuffle(rows)
+    messages = chat.fold_events(chat.events_of_turns(frame(uncoalesced, CONVERSATIONS.schema, rows)))
+    assert read_back(messages)[0] == [*((role or "", text) for _, role, text in ordered), ("user", "other")]
+    assert max(values(messages.groupBy("section").count(), "count")) == chat.TURNS_PER_SECTION
+    tasks = messages.filter("text = 'same'").select(F.spark_partition_id().alias("task"))
+    assert len(set(values(tasks, "task"))) > 2
+
+
 def test_a_null_sequence_comes_first_and_ties_go_by_text(spark):
     events = [(1, seq, 0, 0, "delta", "user", text) for seq, text in [(5, "c"), (5, "b"), (None, "z")]]
     assert values(chat.fold_events(frame(spark, EVENTS, events)), "text") == ["zbc"]
