@@ -30,7 +30,7 @@ _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 # The bytes that a byte-level vocabulary writes as themselves. The others take the code points from 256 on.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
-_BYTE_OF_CHARACTER = {chr(byte): byte for byte in _PRINTABLE_BYTES} | {
+BYTE_OF_CHARACTER = {chr(byte): byte for byte in _PRINTABLE_BYTES} | {
     chr(code): byte for code, byte in enumerate(sorted(set(range(256)) - set(_PRINTABLE_BYTES)), 256)
 }
 _PROBE = "It's 12 caf\u00e9s,\n\n  so\tgo! \r\nOn."
@@ -77,8 +77,8 @@ class BpeCodec:
         self._rules = MergeRules(
             {(vocabulary[a], vocabulary[b]): (rank, vocabulary[a + b]) for rank, (a, b) in enumerate(pairs)}
         )
-        self._symbols = np.zeros((2, ord(max(_BYTE_OF_CHARACTER)) + 1), np.int64)
-        for character in _BYTE_OF_CHARACTER:
+        self._symbols = np.zeros((2, ord(max(BYTE_OF_CHARACTER)) + 1), np.int64)
+        for character in BYTE_OF_CHARACTER:
             self._symbols[:, ord(character)] = vocabulary[character], vocabulary[character + suffix]
 
         cutters = Tokenizer.from_str(json.dumps(spec | {"model": model | {"vocab": {}, "merges": []}}))
@@ -98,8 +98,8 @@ class BpeCodec:
         self._cache: dict[bytes, bytes] = {}
 
     def _token_bytes(self, token: str) -> bytes:
-        if self._joins_bytes and all(character in _BYTE_OF_CHARACTER for character in token):
-            return bytes(map(_BYTE_OF_CHARACTER.get, token))
+        if self._joins_bytes and all(character in BYTE_OF_CHARACTER for character in token):
+            return bytes(map(BYTE_OF_CHARACTER.get, token))
         return token.encode()
 
     def _words(self, chunk: str) -> list[str | int]:

@@ -1,13 +1,29 @@
 """Ready-made corpus jobs. Each applies one operator to whole stored tables and reports on every document."""
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from helioframe.llm import bpe, decontamination, exact_dedup, jaccard, language, quality, sharding, toxicity
-from helioframe.llm.tables import BENCHMARK, DOCUMENTS, LABELS, is_held_out
+from helioframe.llm import (
+    bpe,
+    decontamination,
+    exact_dedup,
+    jaccard,
+    language,
+    quality,
+    sharding,
+    token_alignment,
+    toxicity,
+    vector_codes,
+    warc,
+)
+from helioframe.llm.staging import join_staged, stage
+from helioframe.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES, is_held_out
 from helioframe.sources.storage import job_folder
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
+ALIGNED_VOCABULARIES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def _sha256(text: Column | str) -> Column:
@@ -88,3 +104,49 @@ def find_benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
         _sha256(F.array_join("item_ids", ",")).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def compress_embeddings(
+    spark: SparkSession, tables_dir: str, codes: vector_codes.CodeSettings = vector_codes.CodeSettings()
+) -> DataFrame:
+    """Compress every finite embedding to a short code, with its error, that of its label and the codebooks' digest."""
+    coded, codebooks = vector_codes.train_and_compress(EMBEDDINGS.read(spark, tables_dir), codes)
+    # Inside a struct, null labels are equal to each other.
+    coded = stage(coded.withColumn("label", F.struct("label")), "vector-codes").rows
+    by_label = stage(coded.groupBy("label").agg(F.sum("error").alias("label_error")), "label-errors")
+    digest = hashlib.sha256(",".join(map(str, codebooks.entries.ravel().tolist())).encode()).hexdigest()
+    return join_staged(coded, by_label, "label", "vec_id").selectExpr(
+        "vec_id", "lower(hex(code)) AS code", "error", "label_error", f"'{digest}' AS codebooks_sha256"
+    )
+
+
+def align_tokenizers(
+    spark: SparkSession, tables_dir: str, a_path: str | None = None, b_path: str | None = None
+) -> DataFrame:
+    """Align every document's tokens under two tokenizers, and tell how usual its links are in the whole corpus."""
+    paths = (path or bpe.tokenizer_file(name) for path, name in zip((a_path, b_path), ALIGNED_VOCABULARIES))
+    sizes = "n_a", "n_b", "n_groups", "n_links"
+    aligned = token_alignment.align_tokens(DOCUMENTS.read(spark, tables_dir), *paths, [*sizes, "groups", "id_pairs"])
+    digest = F.when(F.col("n_links") > 0, _sha256("groups")).otherwise("").alias("groups_sha256")
+    supported = token_alignment.add_link_support(aligned.select("doc_id", *sizes, "id_pairs", digest))
+    return supported.select("doc_id", *sizes, "n_best", "count_sum", "groups_sha256")
+
+
+def archive_pages(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, revisit_bytes: int = warc.REVISIT_BYTES
+) -> DataFrame:
+    """Write the pages as web archives that store each large payload once, and list the captures as read back."""
+    path = f"{job_folder(spark, 'archive_pages', out_dir)}/archives"
+    warc.write_archives(PAGES.read(spark, tables_dir), path, revisit_bytes)
+    linking = "record_id", "record_type", "concurrent_to", "refers_to"
+    records = warc.read_records(spark, path).selectExpr(
+        *linking, "payload_bytes", "payload_sha1", "if(record_type = 'metadata', payload, NULL) AS payload"
+    )
+    stored_in = F.coalesce("original.capture", "capture")
+    return warc.assemble_captures(records).select(
+        warc.metadata_field("metadata", "page-id").cast("long").alias("page_id"),
+        stored_in["payload_bytes"].alias("payload_bytes"),
+        stored_in["payload_sha1"].alias("payload_digest"),
+        "capture.record_type",
+        warc.metadata_field("original.metadata", "page-id").cast("long").alias("refers_to"),
+    )

@@ -64,3 +64,55 @@ SELECT doc_id, n_words, count(DISTINCT hit) AS n_hit, count(DISTINCT item) AS n_
     sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256, n_hit > 0 AS contaminated
 FROM sizes LEFT JOIN hits USING (doc_id) GROUP BY doc_id, n_words
 """
+
+ARCHIVED_PAGES = """
+WITH placed AS (
+    SELECT page_id, coalesce(html, '') AS payload,
+        if(strlen(html) >= 1000, nullif(max(page_id) OVER (PARTITION BY html), page_id), NULL) AS refers_to
+    FROM pages
+)
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+    if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+FROM placed
+"""
+
+
+def _nearest_entries(step: int) -> str:
+    return f"""nearest_{step} AS MATERIALIZED (
+    SELECT vec_id, part, entry, sum((x - centre) * (x - centre))::BIGINT AS distance
+    FROM components JOIN codebooks_{step} USING (part, place) GROUP BY vec_id, part, entry
+    QUALIFY row_number() OVER (PARTITION BY vec_id, part ORDER BY distance, entry) = 1
+)"""
+
+
+def _moved_entries(step: int) -> str:
+    return f"""codebooks_{step + 1} AS MATERIALIZED (
+    SELECT part, entry, place, coalesce((total - (total % n + n) % n) // n, centre)::BIGINT AS centre
+    FROM codebooks_{step} LEFT JOIN (
+        SELECT part, entry, place, sum(x) AS total, count(*) AS n
+        FROM components JOIN nearest_{step} USING (vec_id, part) GROUP BY ALL
+    ) USING (part, entry, place)
+)"""
+
+
+EMBEDDING_CODES = f"""
+WITH kept AS (
+    SELECT * FROM embeddings WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), components AS MATERIALIZED (
+    SELECT vec_id, (place - 1) * 8 // width AS part, place, floor(4096 * component::DOUBLE)::BIGINT AS x
+    FROM (
+        SELECT vec_id, len(embedding) AS width, unnest(embedding) AS component,
+            generate_subscripts(embedding, 1) AS place
+        FROM kept
+    )
+), codebooks_0 AS MATERIALIZED (
+    SELECT part, dense_rank() OVER (ORDER BY vec_id) - 1 AS entry, place, x AS centre FROM components QUALIFY entry < 16
+), {", ".join(f"{_nearest_entries(step)}, {_moved_entries(step)}" for step in range(6))}, {_nearest_entries(6)},
+coded AS (
+    SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code, sum(distance)::BIGINT AS error
+    FROM nearest_6 GROUP BY vec_id
+)
+SELECT vec_id, code, error, (sum(error) OVER (PARTITION BY label))::BIGINT AS label_error,
+    (SELECT sha256(string_agg(centre::VARCHAR, ',' ORDER BY part, entry, place)) FROM codebooks_6) AS codebooks_sha256
+FROM coded JOIN kept USING (vec_id)
+"""

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from helioframe.llm.batches import unused_name
 from helioframe.sources.folder import ScratchFolder
 from helioframe.sources.storage import scratch_folder
 
@@ -18,6 +19,7 @@ TASK_BYTES = 256 << 20
 _NARROW_ROW_BYTES = 64
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _DRAWS = 1 << 53
+_LANES = 4096
 
 
 @dataclass(frozen=True)
@@ -83,6 +85,24 @@ def tell_apart(docs: DataFrame, name: str) -> DataFrame:
     return docs.join(shared.lookup, is_shared, "left_anti").withColumn(name, zero).union(stage(sharing, "repeats").rows)
 
 
+def join_hot_keys(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left-join `lookup`, which has a row per `key`, to `rows` of which any share may have the same key or none.
+
+    Each key's rows are salted into lanes by their `spread_by`, and its lookup row goes to the lanes in use.
+    """
+    lane = unused_name(rows, "lane")
+    salted = rows.withColumn(lane, F.pmod(F.xxhash64(spread_by), F.lit(_LANES)))
+    answers = salted.select(key, lane).distinct().join(lookup, key)
+    return salted.join(answers, [key, lane], "left").drop(lane)
+
+
+def join_staged(rows: DataFrame, lookup: Staged, key: str, spread_by: str) -> DataFrame:
+    """`join_hot_keys`, except that a `lookup` of at most `BROADCAST_BYTES` is broadcast and no row moves."""
+    if lookup.size <= BROADCAST_BYTES:
+        return rows.join(lookup.lookup, key, "left")
+    return join_hot_keys(rows, lookup.rows, key, spread_by)
+
+
 def task_count(spark: SparkSession, size: int) -> int:
     """Partitions for heavy work on `size` bytes: the session's number, or more where tasks would be too large."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / TASK_BYTES))

@@ -13,6 +13,8 @@ DOCUMENTS = Table(
 LABELS = Table("labels", "doc_id bigint, quality int, toxic int", optional=("quality", "toxic"))
 BENCHMARK = Table("benchmark", "item_id bigint, text string")
 CONVERSATIONS = Table("conversations", "conv_id bigint, turn bigint, role string, text string")
+EMBEDDINGS = Table("embeddings", "vec_id bigint, embedding array<float>, label int", optional=("label",))
+PAGES = Table("pages", "page_id bigint, url string, html string")
 
 
 def is_held_out() -> Column:

@@ -6,18 +6,22 @@ import pytest
 
 from tests.llm.corpora import ODD_TEXTS, prose
 
-_TABLES = ("documents", "labels", "benchmark")
+_TABLES = ("documents", "labels", "benchmark", "embeddings", "pages")
 
 
 @pytest.fixture(scope="session")
 def corpus_dir(sample_root: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
-    """The sample corpus, with odd texts, a very long one and odd labels and benchmark items beside it."""
+    """The sample corpus, with odd texts, a very long one and odd rows of the other tables beside it."""
     folder = tmp_path_factory.mktemp("corpus")
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(0, 30_000)]
+    vectors = [None, *([odd] + [-0.3] * 63 for odd in (None, float("nan"), float("-inf"), 0.0, 0.0, -1e-9))]
+    pages = [*["é" * 500] * 3, *["x" * 999] * 2]
     extra = {
         "documents": [{"doc_id": -1 - place, "text": text} for place, text in enumerate(texts)],
         "labels": [{"doc_id": -1}, {"doc_id": -2, "quality": 0, "toxic": 0}, {"doc_id": -99, "quality": 1, "toxic": 1}],
         "benchmark": [{"item_id": 100, "text": "two, words"}, {"item_id": 101}, {"item_id": 102, "text": "?"}],
+        "embeddings": [{"vec_id": -1 - place, "embedding": vector} for place, vector in enumerate(vectors)],
+        "pages": [{"page_id": -1 - place, "url": text, "html": text} for place, text in enumerate([*texts, *pages])],
     }
     for name in _TABLES:
         sample = pq.read_table(sample_root / "sf0.01" / f"{name}.parquet")

@@ -26,7 +26,7 @@ ODD_TEXTS = (
 # Names that the operators use for their own intermediate columns, and one that needs quoting.
 WORKING_NAMES = (
     "doc", "node", "digit", "rank", "member", "place", "group", "size", "result", "views", "earlier", "packed",
-    "repeat", "a.b",
+    "repeat", "row", "vector", "sums", "row_no", "pair", "lane", "page", "copy", "content", "original", "a.b",
 )
 
 

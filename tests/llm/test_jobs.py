@@ -16,9 +16,16 @@ STATED_IN_SQL = [
     (jobs.find_exact_copies, jobs_sql.EXACT_COPIES),
     (jobs.link_near_copies, jobs_sql.NEAR_COPY_COMPONENTS),
     (jobs.find_benchmark_overlap, jobs_sql.BENCHMARK_OVERLAP),
+    (jobs.compress_embeddings, jobs_sql.EMBEDDING_CODES),
+    (jobs.archive_pages, jobs_sql.ARCHIVED_PAGES),
 ]
 OTHER_JOBS = [
-    jobs.shard_documents, jobs.rate_toxicity, jobs.rate_quality, jobs.tokenize_documents, jobs.detect_languages
+    jobs.shard_documents,
+    jobs.rate_toxicity,
+    jobs.rate_quality,
+    jobs.tokenize_documents,
+    jobs.detect_languages,
+    jobs.align_tokenizers,
 ]
 
 
