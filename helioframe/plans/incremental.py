@@ -9,6 +9,7 @@ from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 
+from helioframe.sources.merged_table import DEFAULT_UPKEEP, MergedTable, Upkeep
 from helioframe.sources.storage import job_folder, run_together
 from helioframe.sources.tables import FORECASTS, OUTPUT, WEATHER
 from helioframe.streaming import hours, output, weather
@@ -24,15 +25,38 @@ def _both_feeds(spark: SparkSession, tables_dir: str, folder: str, deliveries: D
     return run_together(spark, *feeds)
 
 
-def upsert_hours(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, deliveries: DeliverySettings = DEFAULT_DELIVERIES
-) -> DataFrame:
-    """Keep a stored hourly table current by merging deliveries of new, late and repeated readings into it."""
+def _merged_hours(
+    spark: SparkSession, tables_dir: str, out_dir: str | None, deliveries: DeliverySettings, upkeep: Upkeep
+) -> MergedTable:
     folder = job_folder(spark, "upsert-hours", out_dir)
-    table = hours.open_table(spark, f"{folder}/hours", _PERIOD)
+    table = hours.open_table(spark, f"{folder}/hours", _PERIOD, upkeep)
     feeds = _both_feeds(spark, tables_dir, folder, deliveries)
     for delivered in zip_longest(*(feed.pending() for feed in feeds)):
         hours.apply_delivery(table, *(feed.nothing() if rows is None else rows for feed, rows in zip(feeds, delivered)))
+    return table
+
+
+def upsert_hours(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    deliveries: DeliverySettings = DEFAULT_DELIVERIES,
+    upkeep: Upkeep = DEFAULT_UPKEEP,
+) -> DataFrame:
+    """Keep a stored hourly table current by merging deliveries of new, late and repeated readings into it."""
+    return _merged_hours(spark, tables_dir, out_dir, deliveries, upkeep).read()
+
+
+def compact_hours(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    deliveries: DeliverySettings = DEFAULT_DELIVERIES,
+    upkeep: Upkeep = DEFAULT_UPKEEP,
+) -> DataFrame:
+    """Bring the table of `upsert_hours` up to date and compact it, so that reading it is a plain scan."""
+    table = _merged_hours(spark, tables_dir, out_dir, deliveries, upkeep)
+    table.compact()
     return table.read()
 
 
@@ -89,4 +113,4 @@ def stream_forecast_errors(
     readings = Backfill(spark, OUTPUT, tables_dir, folder, deliveries).stream()
     forecasts = FORECASTS.read(spark, tables_dir)
     output.start_daily_errors(readings, forecasts, table, StreamRunner(f"{folder}/progress")).awaitTermination()
-    return table.read()
+    return output.daily_errors(table)

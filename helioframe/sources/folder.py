@@ -1,10 +1,14 @@
 """Small files and listings in a folder, on any file system that Spark can write to."""
 
 import uuid
+from collections import Counter
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The bytes that cross from Python to the JVM, or back, in one call.
+_CHUNK_BYTES = 4 << 20
+
 
 class Folder:
     """The folder at `path`, which need not exist yet."""
@@ -21,6 +25,13 @@ class Folder:
         """The last path segments of the entries that match a glob pattern."""
         return [match.getPath().getName() for match in self._files.globStatus(self._entry(pattern)) or []]
 
+    def bytes_by_folder(self, pattern: str) -> Counter[str]:
+        """The total size of the files that match a glob pattern, by the name of the folder that they lie in."""
+        sizes: Counter[str] = Counter()
+        for match in self._files.globStatus(self._entry(pattern)) or []:
+            sizes[match.getPath().getParent().getName()] += match.getLen()
+        return sizes
+
     def is_folder(self, name: str) -> bool:
         return self._files.getFileStatus(self._entry(name)).isDirectory()
 
@@ -36,7 +47,7 @@ class Folder:
     def read(self, name: str) -> bytes:
         stream = self._files.open(self._entry(name))
         try:
-            return bytes(stream.readAllBytes())
+            return b"".join(iter(lambda: stream.readNBytes(_CHUNK_BYTES), b""))
         finally:
             stream.close()
 
@@ -45,13 +56,35 @@ class Folder:
         draft = f"_draft-{name}"
         stream = self._files.create(self._entry(draft))
         try:
-            stream.write(content)
+            for start in range(0, len(content), _CHUNK_BYTES):
+                stream.write(content[start : start + _CHUNK_BYTES])
         finally:
             stream.close()
         self.finish(draft, name)
         return self._files.makeQualified(self._entry(name)).toUri().toString()
 
 
+class TidyFolder(Folder):
+    """A folder from which this object can remove the entries that it made itself, and no others."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        self._claimed: set[str] = set()
+
+    def claim(self, name: str) -> str:
+        """Take an unused `name` for an entry that is about to be written."""
+        if self._files.exists(self._entry(name)):
+            raise FileExistsError(f"{self.path}/{name}")
+        self._claimed.add(name)
+        return name
+
+    def discard(self, name: str) -> None:
+        """Remove an entry if it is, or lies within, one that was claimed here. Any other is left alone."""
+        if name.partition("/")[0] in self._claimed:
+            self._files.delete(self._entry(name), True)
+            self._claimed.discard(name)
+
+
 class ScratchFolder(Folder):
     """A new, uniquely named folder in `parent`, which is removed again when the application ends."""
 

@@ -1,22 +1,26 @@
-"""A Parquet table that takes merges safely.
+"""A Parquet table that takes merges at the cost of what they deliver (merge on read).
 
-A merge rewrites only the partitions that it touches, into a new version folder, and then publishes a
-small index that says where every partition now lies. Readers follow the newest index, so a merge that
-stops half way is never seen. One job at a time may write to a table.
+A merge never reads stored rows. It writes its own into a new version folder, and then publishes a small index
+of the versions that each partition has. Readers follow the newest index, so a merge that stops half way is never
+seen, and Spark resolves the partitions with several versions as it reads them. One job at a time may write.
 """
 
 import json
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from helioframe.sources.folder import Folder
+from helioframe.settings import require_positive
+from helioframe.sources.folder import TidyFolder
 from helioframe.sources.storage import parquet_writer
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
-# By partition number, the versions that hold its current rows.
-Index = dict[int, list[int]]
+# Reduces rows of several versions, each with its `version`, to the current ones. Resolving the newest
+# versions first must not change the result.
+Resolve = Callable[[DataFrame], DataFrame]
+# By partition number, the bytes of each version that holds rows of it, oldest first.
+Index = dict[int, dict[int, int]]
 
 _PERIOD_NUMBERS = {
     "day": "year({0}) * 10000 + month({0}) * 100 + day({0})",
@@ -37,78 +41,134 @@ def by_site_bucket(n_buckets: int) -> str:
     return f"pmod(xxhash64(site_id), {n_buckets})"
 
 
+def newest_per(*keys: str) -> Resolve:
+    """The rule that a version's rows replace all older ones with the same `keys`."""
+    age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("version")))
+    return lambda rows: rows.withColumn("age", age).where("age = 1")
+
+
+@dataclass(frozen=True)
+class Upkeep:
+    """A compaction joins at least `fan_in` versions. Readers of the last `kept_indexes` indexes find their files."""
+
+    fan_in: int = 4
+    kept_indexes: int = 4
+
+    def __post_init__(self) -> None:
+        require_positive(kept_indexes=self.kept_indexes)
+        if self.fan_in < 2:
+            raise ValueError(f"fan_in must be at least 2, got {self.fan_in}")
+
+    def due(self, sizes: Sequence[int]) -> int:
+        """How many of a partition's newest versions to compact, given the bytes of all from the oldest on.
+
+        A version is rewritten only once the newer ones together are as large. So the number of versions, and
+        of times that a row is rewritten, both grow with the logarithm of the number of merges.
+        """
+        outgrown = (first for first in range(len(sizes) - self.fan_in + 1) if sizes[first] <= sum(sizes[first + 1 :]))
+        return len(sizes) - next(outgrown, len(sizes))
+
+
+DEFAULT_UPKEEP = Upkeep()
+
+
+def _folders(index: Index) -> list[str]:
+    return [f"version={version}/part={part}" for part, versions in index.items() for version in versions]
+
+
+def _number(name: str) -> int:
+    return int(name.rpartition("=")[2])
+
+
 class MergedTable:
-    """A table at `path` with the given schema, partitioned by an integer SQL expression over its columns."""
+    """A table at `path` with the given schema, partitioned by an integer SQL expression over its key columns."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partitioning: str) -> None:
-        self._spark = spark
-        self._folder = Folder(spark, path)
-        self._schema = schema
-        self._partitioning = partitioning
-        self._last_seen: dict[str, int] = {}
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partitioning: str, resolve: Resolve, upkeep: Upkeep
+    ) -> None:
+        self._spark, self._folder = spark, TidyFolder(spark, path)
+        self._schema, self._columns = schema, spark.read.schema(schema).parquet().columns
+        self._partitioning, self._resolve, self._upkeep = partitioning, resolve, upkeep
 
     def read(self) -> DataFrame:
-        """The table as of the last finished merge."""
-        return self._spark.read.schema(self._schema).parquet(*self.current_folders())
-
-    def current_folders(self) -> list[str]:
-        """The folders that hold current rows. A retention job may clear all other partition folders."""
-        index = self._current_index()
-        return self._folders(index, index)
-
-    def merge(self, changes: DataFrame, combine: Combine) -> None:
-        """Replace the partitions that `changes` falls in by `combine(their stored rows, changes)`."""
-        self._commit(changes, combine, replace=True)
-
-    def append(self, changes: DataFrame, choose: Combine) -> None:
-        """Extend the partitions that `changes` falls in by `choose(their stored rows, changes)`."""
-        self._commit(changes, choose, replace=False)
-
-    def _commit(self, changes: DataFrame, combine: Combine, replace: bool) -> None:
-        # The changes are read more than once, and each read would otherwise parse them or update state again.
-        changes.persist()
-        try:
-            self._write_version(changes, combine, replace)
-        finally:
-            changes.unpersist()
-
-    def _write_version(self, changes: DataFrame, combine: Combine, replace: bool) -> None:
-        part = F.expr(f"{self._partitioning} AS part")
-        touched = {row.part for row in changes.select(part).distinct().collect()}
-        if not touched:
+        """The table as of the last finished merge. Partitions with a single version are read without a shuffle."""
+        index = self._indexes(1)[-1]
+        layered = {part: versions for part, versions in index.items() if len(versions) > 1}
+        settled = self._scan({part: index[part] for part in index.keys() - layered.keys()}).select(self._columns)
+        return settled.union(self._resolve(self._scan(layered)).select(self._columns)) if layered else settled
+
+    def merge(self, changes: DataFrame) -> None:
+        """Store `changes` as a new version, and compact the partitions that are then due."""
+        self._store(changes.withColumn("version", F.lit(0)), replacing={})
+        self._compact(self._upkeep.due)
+
+    def compact(self) -> None:
+        """Bring every partition down to one version, for example before a time of heavy reading."""
+        self._compact(len)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that no kept index names. This object removes those that it wrote; any job may clear the rest."""
+        in_use = {folder for index in self._indexes(self._upkeep.kept_indexes) for folder in _folders(index)}
+        versions = sorted(self._folder.names("version=*"), key=_number)
+        stored = (f"{version}/{part}" for version in versions for part in self._folder.names(f"{version}/part=*"))
+        return [f"{self._folder.path}/{folder}" for folder in stored if folder not in in_use]
+
+    def _scan(self, index: Index) -> DataFrame:
+        reader = self._spark.read.schema(f"{self._schema}, version int, part int")
+        paths = (f"{self._folder.path}/{folder}" for folder in _folders(index))
+        return reader.option("basePath", self._folder.path).parquet(*paths) if index else reader.parquet()
+
+    def _compact(self, how_many: Callable[[Sequence[int]], int]) -> None:
+        due = {
+            part: dict(list(versions.items())[-count:])
+            for part, versions in self._indexes(1)[-1].items()
+            if (count := how_many(list(versions.values()))) > 1
+        }
+        if due:
+            self._store(self._scan(due), replacing=due)
+
+    def _store(self, rows: DataFrame, replacing: Index) -> None:
+        name = self._claim_next("version")
+        resolved = self._resolve(rows).selectExpr(*self._columns, f"{self._partitioning} AS part")
+        parquet_writer(resolved.hint("rebalance", "part")).save(f"{self._folder.path}/{name}", partitionBy="part")
+        written = self._folder.bytes_by_folder(f"{name}/part=*/*.parquet")
+        if not written:
+            self._folder.discard(name)
             return
-        index = self._current_index()
-        version = self._newest("version") + 1
-        stored = changes.sparkSession.read.schema(self._schema).parquet(*self._folders(index, touched))
-        rows = combine(stored, changes).select("*", part).hint("rebalance", "part")
-        parquet_writer(rows).save(f"{self._folder.path}/version={version}", partitionBy="part")
-        if replace:
-            index = {number: versions for number, versions in index.items() if number not in touched}
-        for number in self._numbers(f"version={version}/part=*"):
-            index.setdefault(number, []).append(version)
+        index = self._indexes(1)[-1]
+        for part, versions in replacing.items():
+            index[part] = {version: size for version, size in index[part].items() if version not in versions}
+        for part, size in written.items():
+            index.setdefault(_number(part), {})[_number(name)] = size
         published = {"partitioning": self._partitioning, "versions": index}
-        self._folder.publish(f"index={self._newest('index') + 1}", json.dumps(published).encode())
-
-    def _folders(self, index: Index, parts: Collection[int]) -> list[str]:
-        path = self._folder.path
-        return [f"{path}/version={version}/part={part}" for part in parts for version in index.get(part, [])]
-
-    def _numbers(self, pattern: str) -> list[int]:
-        return [int(name.partition("=")[2]) for name in self._folder.names(pattern)]
-
-    def _newest(self, kind: str) -> int:
-        """The highest number among the entries `<kind>=1`, `<kind>=2` and so on. They are listed only once."""
-        if kind not in self._last_seen:
-            self._last_seen[kind] = max(self._numbers(f"{kind}=*"), default=0)
-        while self._numbers(f"{kind}={self._last_seen[kind] + 1}"):
-            self._last_seen[kind] += 1
-        return self._last_seen[kind]
-
-    def _current_index(self) -> Index:
-        newest = self._newest("index")
-        if not newest:
-            return {}
-        index = json.loads(self._folder.read(f"index={newest}"))
-        if index["partitioning"] != self._partitioning:
-            raise ValueError(f"{self._folder.path} is partitioned by {index['partitioning']}, not {self._partitioning}")
-        return {int(part): versions for part, versions in index["versions"].items()}
+        self._folder.publish(self._claim_next("index"), json.dumps(published).encode())
+        self._discard_expired()
+
+    def _discard_expired(self) -> None:
+        """Let go of the index that has just left the kept ones, and of the folders that only it still named."""
+        names, n_kept = self._names("index"), self._upkeep.kept_indexes
+        if len(names) <= n_kept:
+            return
+        expired, *kept = (set(_folders(index)) for index in self._indexes(n_kept + 1))
+        self._folder.discard(names[-n_kept - 1])
+        versions_in_use = {folder.partition("/")[0] for folders in kept for folder in folders}
+        for folder in expired.difference(*kept):
+            version = folder.partition("/")[0]
+            self._folder.discard(folder if version in versions_in_use else version)
+
+    def _names(self, kind: str) -> list[str]:
+        return sorted(self._folder.names(f"{kind}=*"), key=_number)
+
+    def _claim_next(self, kind: str) -> str:
+        return self._folder.claim(f"{kind}={max(map(_number, self._names(kind)), default=0) + 1}")
+
+    def _indexes(self, count: int) -> list[Index]:
+        """The newest `count` indexes, oldest first. A new table has an empty one."""
+        found = []
+        for name in self._names("index")[-count:]:
+            published = json.loads(self._folder.read(name))
+            if (theirs := published["partitioning"]) != self._partitioning:
+                raise ValueError(f"{self._folder.path} is partitioned by {theirs}, not {self._partitioning}")
+            parts = published["versions"].items()
+            found.append({int(part): {int(version): own[version] for version in own} for part, own in parts})
+        return found or [{}]

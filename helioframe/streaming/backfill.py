@@ -1,5 +1,6 @@
 """Feeding a stored table to an incremental job in deliveries, in the order in which its rows arrived."""
 
+import math
 import time
 import uuid
 from collections.abc import Iterator
@@ -13,17 +14,24 @@ from helioframe.sources.folder import Folder
 from helioframe.sources.storage import parquet_writer
 from helioframe.sources.tables import Table
 
+# With Spark's usual splits, three deliveries of four tasks for every core.
+INTAKE_BYTES_PER_CORE = 3 * 4 * 128 << 20
+
 
 @dataclass(frozen=True)
 class DeliverySettings:
-    """A feed's files are taken in about `intake_bytes` at a time, and cut into `per_intake` deliveries of `files`."""
+    """A feed's files are taken in about `intake_bytes` at a time, and cut into `per_intake` deliveries.
+
+    By default, an intake grows with the number of cores.
+    """
 
-    intake_bytes: int = 12 << 30
+    intake_bytes: int | None = None
     per_intake: int = 3
-    files: int = 4
 
     def __post_init__(self) -> None:
-        require_positive(intake_bytes=self.intake_bytes, per_intake=self.per_intake, files=self.files)
+        require_positive(per_intake=self.per_intake)
+        if self.intake_bytes is not None:
+            require_positive(intake_bytes=self.intake_bytes)
 
 
 DEFAULT_DELIVERIES = DeliverySettings()
@@ -57,7 +65,8 @@ class Backfill:
 
         # A stream takes a folder or a pattern, so a lone file is named by a pattern that only it matches.
         watched = path if Folder(spark, tables_dir).is_folder(table.file_name) else f"{path[:-1]}[{path[-1]}]"
-        reader = spark.readStream.schema(self._schema).option("maxBytesPerTrigger", settings.intake_bytes)
+        intake_bytes = settings.intake_bytes or INTAKE_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        reader = spark.readStream.schema(self._schema).option("maxBytesPerTrigger", intake_bytes)
         intake = reader.option("maxFileAge", "36500d").parquet(watched).writeStream.foreachBatch(self._cut)
         intake = intake.option("checkpointLocation", f"{folder}/intake/{table.name}").trigger(availableNow=True)
         intake.start().awaitTermination()
@@ -66,7 +75,8 @@ class Backfill:
         name, draft = f"intake-{intake_no:08}", f"_draft-{uuid.uuid4().hex}"
         if self._inbox.names(name):
             return
-        n_files = self._settings.per_intake * self._settings.files
+        # Spark has split the intake by its bytes, and each split becomes about one task and one file.
+        n_files = math.ceil(rows.rdd.getNumPartitions() / self._settings.per_intake or 1) * self._settings.per_intake
         in_arrival_order = rows.repartitionByRange(n_files, "received_at", "reading_id")
         parquet_writer(in_arrival_order).save(f"{self._inbox.path}/{draft}")
         # A stream reads files in the order in which they were last changed.
@@ -74,20 +84,28 @@ class Backfill:
             self._inbox.touch(f"{draft}/{file}", changed_at)
         self._inbox.finish(draft, name)
 
+    def _deliveries(self) -> dict[str, tuple[str, ...]]:
+        """The files of every delivery in order, by a name that tells it from any other way to cut its intake."""
+        deliveries = {}
+        for intake in sorted(self._inbox.names("intake-*")):
+            paths = [f"{self._inbox.path}/{intake}/{file}" for file in sorted(self._inbox.names(f"{intake}/part-*"))]
+            n_files = math.ceil(len(paths) / self._settings.per_intake)
+            for number, files in enumerate(batched(paths, n_files)):
+                deliveries[f"{intake}-{number}-of-{n_files}-files"] = files
+        return deliveries
+
     def stream(self) -> DataFrame:
-        """The rows as a stream with a batch per delivery."""
-        reader = self._spark.readStream.schema(self._schema).option("maxFilesPerTrigger", self._settings.files)
+        """The rows as a stream whose batches have as many files as the largest delivery."""
+        n_files = max(map(len, self._deliveries().values()), default=1)
+        reader = self._spark.readStream.schema(self._schema).option("maxFilesPerTrigger", n_files)
         return reader.option("recursiveFileLookup", True).parquet(self._inbox.path)
 
     def pending(self) -> Iterator[DataFrame]:
         """The deliveries that no run has finished. One counts as finished when the caller asks for the next."""
-        for intake in sorted(self._inbox.names("intake-*")):
-            paths = (f"{self._inbox.path}/{intake}/{file}" for file in sorted(self._inbox.names(f"{intake}/part-*")))
-            for number, delivery in enumerate(batched(paths, self._settings.files)):
-                receipt = f"{intake}-{number}-of-{self._settings.files}-files"
-                if not self._receipts.names(receipt):
-                    yield self._spark.read.schema(self._schema).parquet(*delivery)
-                    self._receipts.publish(receipt, b"")
+        for receipt, files in self._deliveries().items():
+            if not self._receipts.names(receipt):
+                yield self._spark.read.schema(self._schema).parquet(*files)
+                self._receipts.publish(receipt, b"")
 
     def nothing(self) -> DataFrame:
         """A delivery without rows."""

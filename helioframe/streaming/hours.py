@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from helioframe.columns import HOUR_KEY, MEASURES, TARGET
 from helioframe.operators import cleaning
-from helioframe.sources.merged_table import MergedTable, by_period
+from helioframe.sources.merged_table import DEFAULT_UPKEEP, MergedTable, Upkeep, by_period
 from helioframe.streaming.runner import StreamRunner
 
 SCHEMA = """site_id bigint, ts timestamp_ntz, wx_reading_id bigint, temp_k double, dew_point double, pressure bigint,
@@ -20,21 +20,15 @@ SCHEMA = """site_id bigint, ts timestamp_ntz, wx_reading_id bigint, temp_k doubl
 _WEATHER_VALUES = (*MEASURES, "weather_description")
 
 
-def open_table(spark: SparkSession, path: str, period: str = "day") -> MergedTable:
-    """The table of hours at `path`, partitioned by `period`. A side that was never delivered is null."""
-    return MergedTable(spark, path, SCHEMA, by_period("ts", period))
-
-
 def _delivered_hours(weather: DataFrame, output: DataFrame) -> DataFrame:
     weather = cleaning.stamp_weather(weather).selectExpr(*HOUR_KEY, "reading_id AS wx_reading_id", *_WEATHER_VALUES)
     output = cleaning.stamp_output(output).selectExpr(*HOUR_KEY, "reading_id AS pv_reading_id", TARGET)
     return cleaning.null_non_finite(weather.unionByName(output, allowMissingColumns=True))
 
 
-def _keep_first_readings(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+def _keep_first_readings(sides: DataFrame) -> DataFrame:
     return (
-        stored.unionByName(delivered)
-        .groupBy(*HOUR_KEY)
+        sides.groupBy(*HOUR_KEY)
         .agg(
             F.min_by(F.struct("wx_reading_id", *_WEATHER_VALUES), "wx_reading_id").alias("weather"),
             F.min_by(F.struct("pv_reading_id", TARGET), "pv_reading_id").alias("output"),
@@ -43,14 +37,19 @@ def _keep_first_readings(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     )
 
 
+def open_table(spark: SparkSession, path: str, period: str = "day", upkeep: Upkeep = DEFAULT_UPKEEP) -> MergedTable:
+    """The table of hours at `path`, partitioned by `period`. A side that was never delivered is null."""
+    return MergedTable(spark, path, SCHEMA, by_period("ts", period), _keep_first_readings, upkeep)
+
+
 def apply_delivery(table: MergedTable, weather: DataFrame, output: DataFrame) -> None:
-    """Merge one delivery of raw readings. Only the periods that it has readings for are rewritten."""
-    table.merge(_delivered_hours(weather, output), _keep_first_readings)
+    """Merge one delivery of raw readings. It writes one row for each of its own hours, and reads no stored one."""
+    table.merge(_delivered_hours(weather, output))
 
 
 def start(weather: DataFrame, output: DataFrame, table: MergedTable, runner: StreamRunner) -> StreamingQuery:
     """Merge two streams of raw readings into the table as they arrive."""
-    return runner.start(_delivered_hours(weather, output), lambda batch: table.merge(batch, _keep_first_readings))
+    return runner.start(_delivered_hours(weather, output), table.merge)
 
 
 def aligned(table: MergedTable) -> DataFrame:

@@ -8,34 +8,40 @@ from helioframe.columns import HOUR_KEY, TARGET
 from helioframe.operators import cleaning, scoring
 from helioframe.operators.scoring import DAY_KEY
 from helioframe.settings import HOURLY_WINDOWS
-from helioframe.sources.merged_table import MergedTable, by_period, by_site_bucket
+from helioframe.sources.merged_table import DEFAULT_UPKEEP, MergedTable, Upkeep, by_period, by_site_bucket, newest_per
 from helioframe.streaming.runner import StreamRunner
 
 HISTORY_SCHEMA = "site_id bigint, hours array<struct<ts: timestamp_ntz, reading_id: bigint, kwp: double>>"
 ERRORS_SCHEMA = "site_id bigint, model_name string, local_date date, n_cells bigint, mae double, rmse double"
 
+_HOUR = f"struct(ts, reading_id, {TARGET})"
+
 
 def _stamped(output: DataFrame) -> DataFrame:
     return cleaning.null_non_finite(cleaning.stamp_output(output).select(*HOUR_KEY, "reading_id", TARGET))
 
 
-def open_histories(spark: SparkSession, path: str, n_buckets: int = 64) -> MergedTable:
-    """The table of latest histories at `path`: one row per site."""
-    return MergedTable(spark, path, HISTORY_SCHEMA, by_site_bucket(n_buckets))
-
-
-def start_histories(
-    output: DataFrame, table: MergedTable, runner: StreamRunner, history: int = HOURLY_WINDOWS.history
-) -> StreamingQuery:
-    """Keep each site's latest `history` hours. An hour that drops out can never return, so no more is kept."""
+def open_histories(
+    spark: SparkSession,
+    path: str,
+    history: int = HOURLY_WINDOWS.history,
+    n_buckets: int = 64,
+    upkeep: Upkeep = DEFAULT_UPKEEP,
+) -> MergedTable:
+    """The table at `path` of each site's latest `history` hours. An hour that drops out can never return."""
     age = F.row_number().over(Window.partitionBy("site_id").orderBy(F.desc("ts")))
-    in_order = F.expr(f"sort_array(collect_list(struct(ts, reading_id, {TARGET}))) AS hours")
+    in_order = F.expr(f"sort_array(collect_list({_HOUR})) AS hours")
 
-    def keep_latest(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-        hours = cleaning.first_per_hour(stored.selectExpr("site_id", "inline(hours)").unionByName(delivered))
+    def keep_latest(histories: DataFrame) -> DataFrame:
+        hours = cleaning.first_per_hour(histories.selectExpr("site_id", "inline(hours)"))
         return hours.withColumn("age", age).where(f"age <= {history}").groupBy("site_id").agg(in_order)
 
-    return runner.start(_stamped(output), lambda batch: table.merge(batch, keep_latest))
+    return MergedTable(spark, path, HISTORY_SCHEMA, by_site_bucket(n_buckets), keep_latest, upkeep)
+
+
+def start_histories(output: DataFrame, table: MergedTable, runner: StreamRunner) -> StreamingQuery:
+    """Keep each site's latest hours current. A batch stores only its own."""
+    return runner.start(_stamped(output).selectExpr("site_id", f"array({_HOUR}) AS hours"), table.merge)
 
 
 def forecast_inputs(table: MergedTable, history: int = HOURLY_WINDOWS.history) -> DataFrame:
@@ -50,9 +56,16 @@ def forecast_inputs(table: MergedTable, history: int = HOURLY_WINDOWS.history) -
     )
 
 
-def open_daily_errors(spark: SparkSession, path: str, period: str = "day") -> MergedTable:
-    """The table of daily errors at `path`, partitioned by `period`: one row per site, model and date."""
-    return MergedTable(spark, path, ERRORS_SCHEMA, by_period("local_date", period))
+def open_daily_errors(
+    spark: SparkSession, path: str, period: str = "day", upkeep: Upkeep = DEFAULT_UPKEEP
+) -> MergedTable:
+    """The table behind `daily_errors` at `path`. A day without errors has a row of nulls, which hides older ones."""
+    return MergedTable(spark, path, ERRORS_SCHEMA, by_period("local_date", period), newest_per(*DAY_KEY), upkeep)
+
+
+def daily_errors(table: MergedTable) -> DataFrame:
+    """The stored errors: one row per site, model and date."""
+    return table.read().where("n_cells IS NOT NULL")
 
 
 def start_daily_errors(
@@ -74,10 +87,19 @@ def start_daily_errors(
         .agg(F.expr(f"array({', '.join(first_readings)}) AS measured"))
     )
 
-    def score_days(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    def score_days(changed: DataFrame) -> DataFrame:
         first, last = changed.selectExpr("min(unix_date(local_date))", "max(unix_date(local_date))").first()
-        in_reach = forecasts.where(f"unix_date(date(first_hour)) BETWEEN {first} - ceil(size(y_pred) / 24) AND {last}")
+        issued = F.expr("unix_date(date(first_hour))")
+        in_reach = forecasts.where(issued.between(F.lit(first) - F.expr("ceil(size(y_pred) / 24)"), F.lit(last)))
         errors = scoring.pooled_errors(scoring.match_days(in_reach, changed), [*DAY_KEY, "model_name"])
-        return stored.join(changed, list(DAY_KEY), "anti").unionByName(errors.select(stored.columns))
+        return changed.select(*DAY_KEY).join(errors, list(DAY_KEY), "left")
+
+    def store(changed: DataFrame) -> None:
+        # The days are read more than once, and each read would otherwise update the state again.
+        changed.persist()
+        try:
+            table.merge(score_days(changed))
+        finally:
+            changed.unpersist()
 
-    return runner.start_aggregation(days, lambda changed: table.merge(changed, score_days))
+    return runner.start_aggregation(days, store)

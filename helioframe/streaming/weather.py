@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from helioframe.columns import HOUR_KEY, MEASURES, SKY_MEASURES
 from helioframe.operators import cleaning, features, summaries
-from helioframe.sources.merged_table import MergedTable, by_period, by_site_bucket
+from helioframe.sources.merged_table import DEFAULT_UPKEEP, MergedTable, Upkeep, by_period, by_site_bucket, newest_per
 from helioframe.streaming.runner import StreamRunner
 
 ENRICHED_SCHEMA = """reading_id bigint, site_id bigint, ts timestamp_ntz, solar_zenith float, solar_azimuth float,
@@ -15,36 +15,33 @@ STATISTICS_SCHEMA = """site_id bigint, measure string, n_values bigint, n_missin
     mean_value double, std_value double, min_value double, max_value double"""
 
 
-def open_enriched(spark: SparkSession, path: str, period: str = "day") -> MergedTable:
-    """The table of enriched readings at `path`, partitioned by `period`: one row per reading."""
-    return MergedTable(spark, path, ENRICHED_SCHEMA, by_period("ts", period))
+def _once_per_reading(enriched: DataFrame) -> DataFrame:
+    return enriched.dropDuplicates([*HOUR_KEY, "reading_id"])
 
 
-def _enrich_unseen(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    unseen = delivered.dropDuplicates(["reading_id"]).join(stored, "reading_id", "anti")
-    return features.add_sky_features(unseen, latitude="lat").selectExpr(*stored.columns)
+def open_enriched(spark: SparkSession, path: str, period: str = "day", upkeep: Upkeep = DEFAULT_UPKEEP) -> MergedTable:
+    """The table of enriched readings at `path`, partitioned by `period`: one row per reading."""
+    return MergedTable(spark, path, ENRICHED_SCHEMA, by_period("ts", period), _once_per_reading, upkeep)
 
 
 def start_enriching(weather: DataFrame, table: MergedTable, runner: StreamRunner) -> StreamingQuery:
-    """Append each readable reading once, with sun position and irradiance indices at its own latitude.
+    """Add each readable reading once, with sun position and irradiance indices at its own latitude.
 
-    Copies of a reading share its hour, so looking up the stored ids of that period finds them however late
-    they come. That spares a state store with every id ever seen.
+    Copies of a reading share its hour, so they meet in one partition of the table however late they come.
+    That spares a state store with every id ever seen.
     """
     stamped = cleaning.stamp_weather(weather).select("reading_id", *HOUR_KEY, "lat", *SKY_MEASURES)
-    return runner.start(cleaning.null_non_finite(stamped), lambda batch: table.append(batch, _enrich_unseen))
+    return runner.start(features.add_sky_features(cleaning.null_non_finite(stamped), latitude="lat"), table.merge)
 
 
-def open_statistics(spark: SparkSession, path: str, n_buckets: int = 64) -> MergedTable:
+def open_statistics(
+    spark: SparkSession, path: str, n_buckets: int = 64, upkeep: Upkeep = DEFAULT_UPKEEP
+) -> MergedTable:
     """The table of running statistics at `path`: one row per site and measure."""
-    return MergedTable(spark, path, STATISTICS_SCHEMA, by_site_bucket(n_buckets))
-
-
-def _replace_sites(stored: DataFrame, updated: DataFrame) -> DataFrame:
-    return stored.join(updated, "site_id", "anti").unionByName(updated)
+    return MergedTable(spark, path, STATISTICS_SCHEMA, by_site_bucket(n_buckets), newest_per("site_id"), upkeep)
 
 
 def start_statistics(weather: DataFrame, table: MergedTable, runner: StreamRunner) -> StreamingQuery:
     """Keep every site's counts, means, spreads and ranges current. The state is one row of moments per site."""
     statistics = summaries.measure_statistics(weather.select("site_id", *MEASURES))
-    return runner.start_aggregation(statistics, lambda updated: table.merge(updated, _replace_sites))
+    return runner.start_aggregation(statistics, table.merge)
