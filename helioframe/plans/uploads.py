@@ -1,7 +1,7 @@
 """Checking and loading the workbook sheets of sites that have no feed.
 
 Sheets come from the table `sheet_files`, or from a folder of CSV files if `sheet_dir` is given (see
-`sheets.read_sheet_folder` for its layout).
+`sheet_pieces.read_folder` for its layout).
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -1,4 +1,4 @@
-"""Uploaded workbook sheets: one CSV text per row, each with its own header.
+"""Uploaded workbook sheets: CSV texts with a header each, which come as `sheet_pieces`.
 
 Lines end at LF or CRLF and empty ones are ignored. The first is the header. Cells split at every
 comma, without quoting. A data line is malformed if it has another cell count than its header.
@@ -12,6 +12,7 @@ from helioframe.columns import COORDINATES, MEASURES, SKY_MEASURES
 from helioframe.functions import clock
 from helioframe.functions.numeric import finite, parse_decimal
 from helioframe.settings import UTC_OFFSET_HOURS
+from helioframe.sources import sheet_pieces
 from helioframe.sources.storage import materialize
 from helioframe.sources.tables import SHEET_FILES
 
@@ -27,25 +28,13 @@ OUTPUT_SHEET_WIDTH = 2
 REJECTED_STATUSES = ("empty", "unknown_feed", "wrong_width", "no_time_column")
 
 _LINE_KEY = ("file_id", "line_no", "site_id")
-_FILE_NAME_PATTERN = r"\A(\d+)_(.*)\.csv\z"
-
-
-def read_sheet_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Sheets kept as `site_id=<site>/feed=<wx|pv>/<file_id>_<sheet_name>.csv`, in the shape of `sheet_files`."""
-    reader = spark.read.schema("csv_text string, site_id bigint, feed string")
-    files = reader.text(folder, wholetext=True, pathGlobFilter="*.csv")
-    name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
-    misnamed = F.raise_error(F.concat(F.lit("expected <file_id>_<sheet_name>.csv, got "), name))
-    file_id = F.when(name.rlike(_FILE_NAME_PATTERN), F.regexp_extract(name, _FILE_NAME_PATTERN, 1)).otherwise(misnamed)
-    sheet_name = F.regexp_extract(name, _FILE_NAME_PATTERN, 2)
-    return files.select(
-        file_id.cast("bigint").alias("file_id"), "site_id", "feed", sheet_name.alias("sheet_name"), "csv_text"
-    )
 
 
 def read_sheets(spark: SparkSession, tables_dir: str, sheet_dir: str | None = None) -> DataFrame:
-    """The sheets in the folder `sheet_dir` if one is given, else those in the table `sheet_files`."""
-    return SHEET_FILES.read(spark, tables_dir) if sheet_dir is None else read_sheet_folder(spark, sheet_dir)
+    """The pieces of the sheets in the folder `sheet_dir` if one is given, else of those in the table `sheet_files`."""
+    if sheet_dir is not None:
+        return sheet_pieces.read_folder(spark, sheet_dir)
+    return sheet_pieces.whole(SHEET_FILES.read(spark, tables_dir))
 
 
 def _with_header(files: DataFrame) -> DataFrame:
@@ -56,7 +45,7 @@ def _with_header(files: DataFrame) -> DataFrame:
 def _data_lines(sheets: DataFrame) -> DataFrame:
     """One row per data line of `_with_header` rows, with `line_no`, `line` and `cells`."""
     lines = sheets.select("*", F.posexplode_outer("lines").alias("line_no", "line")).where("line_no > 0")
-    return lines.withColumns({"line_no": F.col("line_no").cast("bigint"), "cells": F.split("line", ",")})
+    return lines.withColumns({"line_no": F.expr("lines_before + line_no"), "cells": F.split("line", ",")})
 
 
 def _well_formed_lines(sheets: DataFrame) -> DataFrame:
@@ -80,14 +69,15 @@ def check_sheets(files: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     malformed = "filter(lines, line -> size(split(line, ',')) != size(header))"
-    return _with_header(files).select(
-        "file_id",
-        "site_id",
-        "feed",
-        status.alias("status"),
-        F.expr("if(header IS NULL, 0, size(header)) AS n_columns"),
-        F.expr("if(header IS NULL, 0L, size(lines) - 1) AS n_lines"),
-        F.expr(f"if(header IS NULL, 0L, size({malformed})) AS n_malformed"),
+    described = "file_id", "site_id", "feed", "status", "n_columns"
+    return (
+        _with_header(files)
+        .withColumns({"status": status, "n_columns": F.expr("if(header IS NULL, 0, size(header))")})
+        .groupBy(*described)
+        .agg(
+            F.expr("sum(if(header IS NULL, 0, size(lines) - 1)) AS n_lines"),
+            F.expr(f"sum(if(header IS NULL, 0, size({malformed}))) AS n_malformed"),
+        )
     )
 
 
@@ -99,7 +89,7 @@ def malformed_lines(files: DataFrame) -> DataFrame:
 def weather_lines(files: DataFrame) -> DataFrame:
     """The well-formed lines of all weather sheets as typed rows.
 
-    Columns are found by header name, once per file. Absent columns and unreadable numbers are null.
+    Columns are found by header name, once per piece. Absent columns and unreadable numbers are null.
     """
     numbers = (*COORDINATES, *MEASURES)
     columns = ("dt_iso", *numbers, "weather_description")
@@ -158,7 +148,8 @@ def find_time_columns(files: DataFrame) -> DataFrame:
         winners.where("feed = 'wx'").groupBy("site_id", "sheet_name").agg(F.min_by("own", "file_id").alias("borrowed"))
     )
     return (
-        files.join(winners.select("file_id", "own"), "file_id", "left")
+        files.where("is_first")
+        .join(winners.select("file_id", "own"), "file_id", "left")
         .join(from_weather, ["site_id", "sheet_name"], "left")
         .selectExpr("file_id", "coalesce(own, if(feed = 'pv', borrowed, NULL)) AS found")
         .select("file_id", "found.*")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from helioframe.columns import MissingColumnsError
 from helioframe.plans import uploads
-from helioframe.sources import files, folds, storage
+from helioframe.sources import files, folds, sheet_pieces, sheets, storage
 from helioframe.sources.tables import SHEET_FILES, WEATHER
 from tests.building import frame, hour, values
 from tests.comparison import assert_same_table
@@ -66,6 +66,27 @@ def test_a_folder_of_sheets_loads_like_the_table(spark, awkward_dir, tmp_path):
         assert_same_table(job(spark, "", sheet_dir=str(tmp_path)).toArrow(), job(spark, awkward_dir).toArrow())
 
 
+def test_large_sheets_load_in_many_tasks_with_the_same_line_numbers(uncoalesced, tmp_path):
+    uncoalesced.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    # Made up for the test: empty, short and overlong lines, repeated headers and both line ends.
+    faults = {3: "", 5: "1,2,3,4", 7: "Ghi,dt_iso,lat", 11: "é" * 1500}
+    lines = [faults.get(i % 60, f"{i},{hour(i)},45") + ("\n", "\r\n")[i % 2] for i in range(600)]
+    texts = {
+        ("wx", "1_a.csv"): "\r\n" * 3000 + "Ghi,dt_iso,lat\r\n" + "".join(lines) + "1,cut",
+        ("pv", "2_a.csv"): "\ufeffat,kw\n" + "".join(f"junk,{i}\n" for i in range(900)),
+        ("pv", "3_b.csv"): "\n" * 5000,
+    }
+    for (feed, name), text in texts.items():
+        (tmp_path / f"site_id=1/feed={feed}").mkdir(parents=True, exist_ok=True)
+        (tmp_path / f"site_id=1/feed={feed}/{name}").write_bytes(text.encode())
+    split, whole = (sheet_pieces.read_folder(uncoalesced, str(tmp_path), size, 50) for size in (1000, 10**9))
+    assert whole.count() == 3 and split.where("lines_before > 0").count() > 30
+    assert sheets.weather_lines(split).select(F.spark_partition_id()).distinct().count() >= 8
+    loaders = sheets.weather_lines, sheets.output_lines, sheets.malformed_lines
+    for load in (*loaders, sheets.check_sheets, sheets.find_time_columns):
+        assert_same_table(load(split).toArrow(), load(whole).toArrow())
+
+
 def test_one_fold_is_replaced_and_loaded_alone(spark, tmp_path):
     schema, path = "kwp int, fold int, split string", str(tmp_path / "folds")
     folds.replace_folds(frame(spark, schema, [(1, 0, "train"), (2, 0, "val"), (3, 1, "val")]), path)
