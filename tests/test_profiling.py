@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from helioframe.columns import MissingColumnsError
-from helioframe.operators import correlation, distributions, estimates, summaries
+from helioframe.operators import co_moments, correlation, distributions, estimates, summaries
 from helioframe.plans import feeds_sql, profile, profile_sql
 from tests.building import frame, hour, values
 from tests.comparison import run_sql
@@ -15,6 +15,23 @@ def assert_rank_is_close(sample, estimate, level, error):
     assert (sample <= estimate).sum() >= (level - error) * len(sample) - 1
 
 
+def test_co_moments_of_years_merge_into_each_pairs_own_correlation(spark):
+    draw = np.random.default_rng(0)
+    table = draw.normal(size=(400, 5)).cumsum(axis=1) + [1e7, 0, 0, 0, 0]
+    table[:, :3][draw.random((400, 3)) < 0.2] = np.nan
+    # A spike that only some pairs see, a column that is constant beside another, and years without a column.
+    table[7, 1:3], table[:250, 4], table[250:, 3] = (1e30, np.nan), np.nan, 0.1
+    rows = [(1, hour(100 * i), *(None if np.isnan(x) else x for x in row)) for i, row in enumerate(table)]
+    hours = frame(spark, f"site_id bigint, ts timestamp_ntz, {', '.join(f'{name} double' for name in 'vwxyz')}", rows)
+    assert co_moments.by_site_year(hours, "vwxyz").count() == 5 * 15
+    expected = []
+    for a, b in np.ndindex(5, 5):
+        both = table[:, [a, b]][~np.isnan(table[:, [a, b]]).any(axis=1)]
+        expected.append((len(both), pytest.approx(np.corrcoef(both.T)[0, 1]) if np.ptp(both, axis=0).all() else None))
+    found = values(correlation.correlation_pairs(hours, "vwxyz"), "var_a", "var_b", "n_pairs", "r")
+    assert [row[2:] for row in found] == expected
+
+
 def test_histograms_put_edge_values_where_numpy_does(spark):
     samples = [[5.0] * 3, [round(0.1 * i, 1) for i in range(1, 32)]]
     rows = frame(spark, "site_id int, x double", [(site, x) for site, sample in enumerate(samples) for x in sample])
