@@ -9,9 +9,12 @@ HOUR_KEY = ("site_id", "ts")
 FOLD_KEY = ("site_id", "fold")
 SPLIT_KEY = ("site_id", "fold", "split")
 MODEL_KEY = ("site_id", "split_mode", "fold")
+SPLIT_BOUNDS = ("train_end", "val_end", "split_start", "split_end")
 
 TARGET = "kwp"
 COORDINATES = ("lat", "lon")
+# Put before a weather class, this names the class's column or channel.
+CLASS_PREFIX = "weather_"
 
 # The weather measures, in the order in which models read them.
 MEASURES = (
@@ -37,6 +40,11 @@ DAYLIGHT_TIMING = ("minutes_since_sunrise", "minutes_until_sunset")
 PHYSICAL = (*SUN_POSITION, *IRRADIANCE_INDICES, *DAYLIGHT_TIMING)
 
 
+def quoted(name: str) -> str:
+    """A column name of any characters as SQL."""
+    return f"`{name.replace('`', '``')}`"
+
+
 class MissingColumnsError(ValueError):
     """A table lacks columns that a job needs."""
 

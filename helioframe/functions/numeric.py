@@ -37,6 +37,11 @@ def vector(values: Iterable[str], element_type: str = "double") -> Column:
     return F.expr(f"array({', '.join(f'{element_type}({value})' for value in values)})")
 
 
+def one_hot(place: str, width: str) -> Column:
+    """A list of `width` zeros, with a 1 at the 0-based `place` unless that is null."""
+    return F.expr(f"transform(array_repeat(0, zeroifnull({width})), (zero, i) -> int(i <=> {place}))")
+
+
 def name_at(names: Iterable[str], index: str) -> Column:
     """The name at a 0-based index. Lets a job group by small integers and label its results last."""
     return F.expr(f"array({', '.join(repr(name) for name in names)})[{index}]")

@@ -4,7 +4,7 @@ A model names its inputs (see `channels`), so it gets the same width and meaning
 histories of shape (windows, history, channels) to scaled forecasts of shape (windows, horizon).
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache, lru_cache
 
@@ -59,14 +59,23 @@ def _score_block(block: Record, names: Sequence[str], predict: Predict, window:
     return block | channels.error_sums(block, np.concatenate(forecasts), window, loss)
 
 
-def score_shared(packed: DataFrame, model: UserModel, window: WindowSettings, loss: Loss = losses.squared) -> DataFrame:
-    """Pool one model's errors over `channels.input_blocks`, per site and fold. If it fails, so does the job."""
+def score_shared(
+    packed: DataFrame, model: UserModel | Mapping[int, UserModel], window: WindowSettings, loss: Loss = losses.squared
+) -> DataFrame:
+    """Pool the errors of one model, or of one per fold, over `channels.input_blocks`, per site and fold.
+
+    If a model fails, so does the job.
+    """
+    serves_all = isinstance(model, UserModel)
 
     def score(records: Iterator[Record]) -> Iterator[Record]:
-        loaded = cache(model.load)
-        return (_score_block(block, model.channels, loaded(), window, loss) for block in records)
+        loaded = cache(lambda load: load())
+        for block in records:
+            own = model if serves_all else model[block["fold"]]
+            yield _score_block(block, own.channels, loaded(own.load), window, loss)
 
-    return scores.pool(blocks.map_records(packed, score, _SUMS_SCHEMA), MODEL_KEY)
+    served = packed if serves_all else packed.where(F.col("fold").isin(*model))
+    return scores.pool(blocks.map_records(served, score, _SUMS_SCHEMA), MODEL_KEY)
 
 
 def score_uploads(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from helioframe.columns import COORDINATES, CYCLICAL, HOUR_KEY, MEASURES, TARGET
+from helioframe.measures import further_measures
 from helioframe.operators import cleaning, features, segments
 from helioframe.settings import UTC_OFFSET_HOURS
 
@@ -31,7 +32,8 @@ def pair_feeds(
 
 def finish_hours(paired: DataFrame) -> DataFrame:
     """Paired hours as models take them: rain filled, 32-bit numbers and cyclical time columns."""
-    return features.add_cyclical_time(cleaning.to_float32(cleaning.fill_missing(paired))).selectExpr(*ALIGNED_COLUMNS)
+    finished = features.add_cyclical_time(cleaning.to_float32(cleaning.fill_missing(paired)))
+    return finished.selectExpr(*ALIGNED_COLUMNS, *(f"float({name}) AS {name}" for name in further_measures(paired)))
 
 
 def aligned_hours(weather: DataFrame, output: DataFrame, offset_hours: int = UTC_OFFSET_HOURS) -> DataFrame:

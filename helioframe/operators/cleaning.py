@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from helioframe.columns import COORDINATES, HOUR_KEY, MEASURES, TARGET, require_columns
 from helioframe.functions import clock
 from helioframe.functions.numeric import finite
+from helioframe.measures import further_measures
 from helioframe.settings import UTC_OFFSET_HOURS
 
 # What an absent value means: the weather feed leaves rain out when it is dry.
@@ -71,8 +72,8 @@ def null_non_finite(rows: DataFrame) -> DataFrame:
 
 def weather_hours(weather: DataFrame, offset_hours: int = UTC_OFFSET_HOURS) -> DataFrame:
     """The first weather reading to arrive for each site and hour. Nothing is filled."""
-    stamped = stamp_weather(weather, offset_hours)
-    kept = stamped.selectExpr(*HOUR_KEY, "reading_id", *COORDINATES, *MEASURES, "weather_description")
+    stamped, measures = stamp_weather(weather, offset_hours), (*MEASURES, *further_measures(weather))
+    kept = stamped.selectExpr(*HOUR_KEY, "reading_id", *COORDINATES, *measures, "weather_description")
     return null_non_finite(first_per_hour(kept))
 
 

@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from helioframe.columns import FOLD_KEY
+from helioframe.columns import CLASS_PREFIX, FOLD_KEY
+from helioframe.functions.numeric import one_hot
 from helioframe.operators import segments
 
 # Weather classes too rare to learn from one by one.
@@ -39,20 +40,21 @@ def fit_vocabulary(folded: DataFrame, keys: Sequence[str] = FOLD_KEY) -> DataFra
     """The distinct training values of `weather_class` per `keys`, each with its `class_no` and `column_name`."""
     classes = folded.where("split = 'train' AND weather_class IS NOT NULL").select(*keys, "weather_class").distinct()
     class_no = F.row_number().over(Window.partitionBy(*keys).orderBy("weather_class")) - 1
-    return classes.withColumns({"class_no": class_no, "column_name": F.expr("concat('weather_', weather_class)")})
+    return classes.withColumns({"class_no": class_no, "column_name": F.concat(F.lit(CLASS_PREFIX), "weather_class")})
 
 
 def number_classes(rows: DataFrame, vocabulary: DataFrame, keys: Sequence[str] = FOLD_KEY) -> DataFrame:
     """Add `n_classes`, the size of the row's vocabulary, and `class_no`, the place of its class there or null.
 
-    Rows are joined on their class, so a site's class texts are never gathered, however many it has. If the
-    vocabulary has the `segments.EXTENT`, segmented rows stay where they are: each is compared with its site's
-    classes, which is work in proportion to its flags.
+    Rows are joined by equality of their class, so a site's class texts are never gathered or searched, however
+    many it has. If the vocabulary has the `segments.EXTENT`, each segment of a site joins on its own.
     """
     extent = [name for name in segments.EXTENT if name in vocabulary.columns]
     sizes = vocabulary.groupBy(*keys, *extent).agg(F.expr("max(class_no) + 1 AS n_classes"))
-    numbers = vocabulary.select(*keys, *extent, "weather_class", "class_no")
-    return segments.attach(segments.attach(rows, sizes, keys), numbers, [*keys, "weather_class"])
+    numbers, matching = vocabulary.select(*keys, *extent, "weather_class", "class_no"), [*keys, "weather_class"]
+    if extent and "segment" in rows.columns:
+        numbers, matching = segments.per_segment(numbers), [*matching, "segment"]
+    return segments.attach(rows, sizes, keys).join(numbers.drop(*extent), matching, "left")
 
 
 def number_classes_by_fold(numbered: DataFrame, train_ends: Sequence[str]) -> DataFrame:
@@ -61,20 +63,27 @@ def number_classes_by_fold(numbered: DataFrame, train_ends: Sequence[str]) -> Da
     Adds `n_classes` and `class_no` as lists with an entry per fold, from which `own_fold_numbers` later picks.
     Every fold trains on the start of the series, up to its entry of `train_ends`, so it knows a class exactly
     if the class first occurs before then.
+
+    The hours stay in their segments. Each segment is joined to the numbers of its own classes, listed in order,
+    and an hour takes the entry at its class's rank.
     """
-    site = ("site_id", *segments.EXTENT)
-    # A null class has a key too, because its hours need the number of classes like any other.
-    key = "coalesce(concat('=', weather_class), '') AS class_key"
-    in_order = "PARTITION BY site_id ORDER BY weather_class ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    in_order = "PARTITION BY site_id ORDER BY weather_class RANGE BETWEEN UNBOUNDED PRECEDING AND"
     known = [f"weather_class IS NOT NULL AND first_pos < {end}" for end in train_ends]
-    sizes = (f"int(count_if({is_known}) OVER ({in_order} UNBOUNDED FOLLOWING))" for is_known in known)
-    places = (f"if({is_known}, int(count_if({is_known}) OVER ({in_order} 1 PRECEDING)), NULL)" for is_known in known)
+    counts = [f"int(count_if({is_known} AND pos = first_pos) OVER ({in_order} {{}}))" for is_known in known]
+    sizes = (count.format("UNBOUNDED FOLLOWING") for count in counts)
+    places = (f"if({is_known}, {count.format('CURRENT ROW')} - 1, NULL)" for is_known, count in zip(known, counts))
     numbers = (
-        numbered.groupBy(*site, "n_hours", "weather_class")
-        .agg(F.min("pos").alias("first_pos"))
-        .selectExpr(*site, key, f"array({', '.join(sizes)}) AS n_classes", f"array({', '.join(places)}) AS class_no")
+        numbered.groupBy("site_id", "segment", "n_hours", "weather_class")
+        .agg(F.min("pos").alias("pos"))
+        .repartition("site_id")
+        .selectExpr("*", "min(pos) OVER (PARTITION BY site_id, weather_class) AS first_pos")
+        .selectExpr("*", f"array({', '.join(sizes)}) AS n_classes", f"array({', '.join(places)}) AS class_no")
+        .groupBy("site_id", "segment", "n_classes")
+        .agg(F.expr("sort_array(collect_list(struct(weather_class, class_no))).class_no AS by_rank"))
     )
-    return segments.attach(numbered.selectExpr("*", key), numbers, ["site_id", "class_key"]).drop("class_key")
+    rank = "dense_rank() OVER (PARTITION BY site_id, segment ORDER BY weather_class) - 1 AS class_rank"
+    joined = numbered.selectExpr("*", rank).join(numbers.hint("merge"), ["site_id", "segment"])
+    return joined.withColumn("class_no", F.get("by_rank", "class_rank")).drop("by_rank", "class_rank")
 
 
 def own_fold_numbers(folded: DataFrame) -> DataFrame:
@@ -83,11 +92,10 @@ def own_fold_numbers(folded: DataFrame) -> DataFrame:
 
 
 def flag_classes(numbered: DataFrame) -> DataFrame:
-    """Replace the columns that `number_classes` added by `class_flags`."""
-    flags = "transform(array_repeat(0, zeroifnull(n_classes)), (zero, i) -> int(i <=> class_no))"
-    return numbered.withColumn("class_flags", F.expr(flags)).drop("n_classes", "class_no")
+    """Add `class_flags`, which spells out the columns that `number_classes` added."""
+    return numbered.withColumn("class_flags", one_hot("class_no", "n_classes"))
 
 
 def apply_vocabulary(rows: DataFrame, vocabulary: DataFrame, keys: Sequence[str] = FOLD_KEY) -> DataFrame:
     """Add `class_flags`: one 0 or 1 for each class of the row's vocabulary, freshly fitted or saved."""
-    return flag_classes(number_classes(rows, vocabulary, keys))
+    return flag_classes(number_classes(rows, vocabulary, keys)).drop("n_classes", "class_no")

@@ -5,20 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from helioframe.columns import CYCLICAL, DAYLIGHT_TIMING, HOUR_KEY, MEASURES, PHYSICAL, SPLIT_KEY, TARGET
+from helioframe.columns import CYCLICAL, DAYLIGHT_TIMING, HOUR_KEY, MEASURES, PHYSICAL, TARGET, quoted
 from helioframe.functions.numeric import vector
+from helioframe.measures import STANDARD_MEASURES, Measures, further_measures
 from helioframe.operators import alignment, encoding, features, scaling, splits
 from helioframe.settings import HOLDOUT, SplitSettings
 
 FEATURE_FAMILIES = {"measure": MEASURES, "cyclical": CYCLICAL, "physical": PHYSICAL}
 FEATURES = (*MEASURES, *CYCLICAL, *PHYSICAL)
-SCALED_COLUMNS = (*FEATURES, TARGET)
-PREPARED_COLUMNS = (*SPLIT_KEY, "ts", "pos", *MEASURES, *CYCLICAL, "class_flags", *PHYSICAL, TARGET)
 
 
 def number_inputs(hours: DataFrame, latitudes: DataFrame, rare: Sequence[str] = encoding.RARE_CLASSES) -> DataFrame:
     """What models use of the aligned hours, numbered, with `weather_class` and the `site_lat` of `latitudes`."""
-    used = encoding.add_weather_class(hours, rare).selectExpr(*HOUR_KEY, "weather_class", *MEASURES, TARGET)
+    values = *MEASURES, *further_measures(hours), TARGET
+    used = encoding.add_weather_class(hours, rare).selectExpr(*HOUR_KEY, "weather_class", *values)
     return splits.number_hours(used, latitudes)
 
 
@@ -37,17 +37,27 @@ def enrich_folds(numbered: DataFrame, split: SplitSettings = HOLDOUT) -> DataFra
     return features.add_daylight_timing(folded, ["site_id", "segment", "fold", "split"])
 
 
-def prepare_folds(numbered: DataFrame, split: SplitSettings = HOLDOUT, mode: str | None = "standard") -> DataFrame:
-    """`enrich_folds` rows with `class_flags`, scaled by their fold's training rows. The scalers stay attached."""
-    nested = [name for name in SCALED_COLUMNS if name not in DAYLIGHT_TIMING and split.n_folds > 1]
-    scalers = scaling.fit(enrich_folds(numbered, split), SCALED_COLUMNS, mode, nested)
+def encode_folds(numbered: DataFrame, split: SplitSettings = HOLDOUT) -> DataFrame:
+    """`enrich_folds` rows with the `n_classes` of their fold's vocabulary, and their `class_no` in it."""
     classed = encoding.number_classes_by_fold(numbered, splits.training_ends(split))
-    attached = scaling.attach(encoding.own_fold_numbers(enrich_folds(classed, split)), scalers, SCALED_COLUMNS)
+    return encoding.own_fold_numbers(enrich_folds(classed, split))
+
+
+def prepare_folds(
+    numbered: DataFrame,
+    split: SplitSettings = HOLDOUT,
+    mode: str | None = "standard",
+    measures: Measures = STANDARD_MEASURES,
+) -> DataFrame:
+    """`encode_folds` rows with `class_flags`, scaled by their fold's training rows. The scalers stay attached."""
+    nested = [name for name in measures.scaled if name not in DAYLIGHT_TIMING and split.n_folds > 1]
+    scalers = scaling.fit(enrich_folds(numbered, split), measures.scaled, mode, nested)
+    attached = scaling.attach(encode_folds(numbered, split), scalers, measures.scaled)
     # With the flags last, Spark splits this projection. Fused with the join, it is too long for the JVM to compile.
-    return encoding.flag_classes(scaling.scale(attached, SCALED_COLUMNS))
+    return encoding.flag_classes(scaling.scale(attached, measures.scaled))
 
 
-def covariate_channels() -> Column:
+def covariate_channels(measures: Measures = STANDARD_MEASURES) -> Column:
     """A prepared row's covariates in model order: measures, cyclical columns, class flags, physical features."""
     flags = F.col("class_flags").cast("array<float>")
-    return F.concat(vector([*MEASURES, *CYCLICAL], "float"), flags, vector(PHYSICAL, "float"))
+    return F.concat(vector([*map(quoted, measures.names), *CYCLICAL], "float"), flags, vector(PHYSICAL, "float"))

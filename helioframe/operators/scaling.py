@@ -122,16 +122,18 @@ def attach(rows: DataFrame, scalers: DataFrame, columns: Sequence[str], keys: Se
 
 
 def first_row_scalers() -> Column:
-    """The column `scalers`: the attached centres and then the spans on a fold's first row; null on all others."""
-    return F.expr("if(pos = 0, concat(centres, spans), NULL) AS scalers")
+    """The column `scalers`: each attached centre with its span on a fold's first row; null on all others."""
+    # Like the class flags, a lambda keeps the scaling projection apart from the join and short enough to compile.
+    return F.expr("if(pos = 0, zip_with(centres, spans, (centre, span) -> struct(centre, span)), NULL) AS scalers")
 
 
 def scaler_table(rows: DataFrame, columns: Sequence[str], mode: str | None) -> DataFrame:
     """The `first_row_scalers` of `rows` as a scaler again."""
-    centre, span, standard = "scalers[i]", f"scalers[{len(columns)} + i]", "scaling_mode = 'standard'"
+    centre, span, standard = "scalers[i].centre", "scalers[i].span", "scaling_mode = 'standard'"
     return (
-        rows.withColumn("scaling_mode", F.lit(mode).cast("string"))
-        .where("split = 'train' AND pos = 0 AND scaling_mode IS NOT NULL")
+        rows.where("split = 'train' AND pos = 0")
+        .select(*FOLD_KEY, "scalers", F.lit(mode).cast("string").alias("scaling_mode"))
+        .where("scaling_mode IS NOT NULL")
         .select("*", F.posexplode(F.lit(list(columns))).alias("i", "feature"))
         .selectExpr(
             *FOLD_KEY,

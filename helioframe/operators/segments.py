@@ -102,20 +102,24 @@ def sliding(
     )
 
 
+def per_segment(summary: DataFrame) -> DataFrame:
+    """A copy of each row for every `segment` of its `EXTENT`."""
+    return summary.selectExpr("*", "explode(sequence(first_segment, last_segment)) AS segment").drop(*EXTENT)
+
+
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join `summary`, which has one row per `keys`, to `rows`.
+    """Left-join `summary`, which has one row per `keys` and a few per site, to `rows`.
 
     A summary with the `EXTENT` is copied to each of its site's segments, and segmented rows stay where they are.
     It must have been made from these same rows; drop the `EXTENT` to attach it to any others.
     """
     if "segment" not in rows.columns or EXTENT[0] not in summary.columns:
         return rows.join(summary.drop(*EXTENT), list(keys), "left")
-    copies = summary.selectExpr("*", "explode(sequence(first_segment, last_segment)) AS segment").drop(*EXTENT)
     theirs = {name: f"summary_{name}" for name in (*keys, "segment")}
     # Written as equalities, further keys would join the partitioning key and force a shuffle of the rows.
     matches = (
         f"{name} = {other}" if name in ("site_id", "segment") else f"{name} BETWEEN {other} AND {other}"
         for name, other in theirs.items()
     )
-    joined = rows.join(copies.withColumnsRenamed(theirs).hint("merge"), F.expr(" AND ".join(matches)), "left")
-    return joined.drop(*theirs.values())
+    copies = per_segment(summary).withColumnsRenamed(theirs)
+    return rows.join(copies.hint("merge"), F.expr(" AND ".join(matches)), "left").drop(*theirs.values())

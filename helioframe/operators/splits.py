@@ -7,7 +7,6 @@ from helioframe.columns import FOLD_KEY
 from helioframe.operators import segments
 from helioframe.settings import HOLDOUT, HOURLY_WINDOWS, SplitSettings
 
-SPLIT_BOUNDS = ("train_end", "val_end", "split_start", "split_end")
 # What to group folded rows by when the result is to be attached to them again.
 FITTED_KEY = (*FOLD_KEY, *segments.EXTENT)
 

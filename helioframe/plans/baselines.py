@@ -87,7 +87,7 @@ def train_prepared(
     window: WindowSettings = HOURLY_WINDOWS,
 ) -> DataFrame:
     """Fit the ridge baseline to each fold that preparation saved, reading nothing else. Saves and returns `fits`."""
-    packed = materialize(_stored_split(PreparedStore(spark, prepared_dir), "train", window), "target-blocks")
+    packed = materialize(_stored_split(PreparedStore.open(spark, prepared_dir), "train", window), "target-blocks")
     return save_table(ridge.fit(packed, penalty=penalty), f"{out_dir}/fits")
 
 
@@ -103,7 +103,7 @@ def score_prepared(
 
     Saves `scores`, and `unscored`: the other prepared folds, each with its `reason`.
     """
-    store, fits = PreparedStore(spark, prepared_dir), spark.read.parquet(f"{models_dir}/fits")
+    store, fits = PreparedStore.open(spark, prepared_dir), spark.read.parquet(f"{models_dir}/fits")
     in_sample = naive.stored_in_sample_error(store.rows(), season).selectExpr(*FOLD_KEY, "naive_mae AS naive_scaled")
     packed = _stored_split(store, "val", window).join(in_sample, list(FOLD_KEY))
     scores = ridge.score(packed.withColumn("naive_mae", F.expr("naive_scaled * kwp_span")), fits)

@@ -174,7 +174,10 @@ def training_samples(
 
     `past_target` makes the output the last channel of `x_hist`, and `future_covariates` adds `x_future`.
     """
-    prepared = model_input.prepare_folds(source.numbered_inputs(spark, tables_dir))
-    samples = windows.build_samples(prepared, model_input.covariate_channels(), window, past_target, future_covariates)
+    measures = source.measures(spark, tables_dir)
+    prepared = model_input.prepare_folds(source.numbered_inputs(spark, tables_dir, measures), measures=measures)
+    named = measures.named(prepared.select(*measures.prepared, "split_start"))
+    covariates = model_input.covariate_channels(measures)
+    samples = windows.build_samples(named, covariates, window, past_target, future_covariates)
     tensors = (name for name in ("x_hist", "x_future", "y_future") if name in samples.columns)
     return samples.selectExpr("site_id", "split", "start_pos", "size(x_hist[0]) AS n_channels", *tensors)

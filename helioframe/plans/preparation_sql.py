@@ -1,5 +1,7 @@
 """What the jobs in `preparation` return, and the splits that they rest on, stated in DuckDB SQL."""
 
+from collections.abc import Sequence
+
 from helioframe.columns import CYCLICAL, MEASURES, PHYSICAL
 from helioframe.operators.model_input import FEATURES
 from helioframe.plans.enrichment_sql import with_physical_features
@@ -31,24 +33,30 @@ def with_class_flags(folded: str) -> str:
     FROM folded LEFT JOIN vocabularies USING (site_id, fold)"""
 
 
-def _prepared(folded: str) -> str:
+def prepared_rows(folded: str, measures: Sequence[str] = MEASURES) -> str:
     scaled = """(({0} - avg({0}::DOUBLE) FILTER (split = 'train') OVER same_fold)
         / (stddev_pop({0}::DOUBLE) FILTER (split = 'train') OVER same_fold + 1e-8))::FLOAT AS {0}"""
     return f"""
-    SELECT site_id, fold, split, ts, pos, {each(scaled, (*MEASURES, *CYCLICAL))}, class_flags,
+    SELECT site_id, fold, split, ts, pos, {each(scaled, (*measures, *CYCLICAL))}, class_flags,
         {each(scaled, (*PHYSICAL, "kwp"))}
     FROM ({with_physical_features(with_class_flags(folded), "site_id, fold, split")})
     WINDOW same_fold AS (PARTITION BY site_id, fold)"""
 
 
-PREPARED_HOLDOUT = f"SELECT * EXCLUDE (fold) FROM ({_prepared(HOLDOUT_ROWS)})"
+PREPARED_HOLDOUT = f"SELECT * EXCLUDE (fold) FROM ({prepared_rows(HOLDOUT_ROWS)})"
 
-PREPARED_FOLDS = _prepared(FOLD_ROWS)
+PREPARED_FOLDS = prepared_rows(FOLD_ROWS)
 
 PREPARED_SHEETS = f"""
 WITH weather_readings AS (SELECT *, struct_pack(file_id, line_no) AS reading_id FROM ({WEATHER_SHEET_LINES})),
     pv_readings AS (SELECT *, struct_pack(file_id, line_no) AS reading_id FROM ({OUTPUT_SHEET_LINES}))
-SELECT * FROM ({_prepared(HOLDOUT_ROWS)})"""
+SELECT * FROM ({prepared_rows(HOLDOUT_ROWS)})"""
+
+FEATURE_TABLES = f"""
+SELECT site_id, split, ts, if(1 IN class_flags, 'weather_' || weather_class, NULL) AS class_column,
+    [{each("{0}::FLOAT", (*MEASURES, *CYCLICAL))}] || class_flags::FLOAT[] || [{each("{0}::FLOAT", PHYSICAL)}]
+        AS features
+FROM ({with_physical_features(with_class_flags(HOLDOUT_ROWS), "site_id, split")})"""
 
 _SAVED_SCALER = "[scaler FOR scaler IN scalers IF scaler.feature = '{0}'][1] AS {0}_scaler"
 _ON_SAVED_SCALE = """if(isfinite({0}_scaler.centre) AND isfinite({0}_scaler.span),

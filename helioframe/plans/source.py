@@ -4,43 +4,69 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from helioframe.columns import require_columns
+from helioframe.measures import STANDARD_MEASURES, Measures
 from helioframe.operators import alignment, features, model_input
 from helioframe.operators.encoding import RARE_CLASSES
 from helioframe.settings import UTC_OFFSET_HOURS
 from helioframe.sources.folds import PreparedStore
-from helioframe.sources.tables import WEATHER, read_feeds
+from helioframe.sources.layout import STANDARD_LAYOUT, FeedLayout, read_feed
+from helioframe.sources.tables import OUTPUT, WEATHER
 
 
 @dataclass(frozen=True)
 class Source:
     """With `prepared_dir`, a job reads the hours that preparation saved there and opens no feed.
 
-    Otherwise it aligns the feeds in its `tables_dir` on a clock `offset_hours` ahead of UTC.
-    `rare_classes` are the weather classes that count as `other`.
+    Otherwise it aligns the feeds in its `tables_dir`, by their columns `weather_time` and `output_time`, on a clock
+    `offset_hours` ahead of UTC. `rare_classes` are the weather classes that count as `other`.
     """
 
     prepared_dir: str | None = None
     offset_hours: int = UTC_OFFSET_HOURS
     rare_classes: tuple[str, ...] = RARE_CLASSES
+    weather_time: str = STANDARD_LAYOUT.weather_time
+    output_time: str = STANDARD_LAYOUT.output_time
 
-    def hours(self, spark: SparkSession, tables_dir: str) -> DataFrame:
-        if self.prepared_dir is not None:
-            return PreparedStore(spark, self.prepared_dir).hours()
-        return alignment.aligned_hours(*read_feeds(spark, tables_dir), self.offset_hours)
+    @property
+    def layout(self) -> FeedLayout:
+        return FeedLayout(self.weather_time, self.output_time)
 
-    def numbered_inputs(self, spark: SparkSession, tables_dir: str) -> DataFrame:
-        """The hours as `model_input.number_inputs` gives them."""
+    def measures(self, spark: SparkSession, tables_dir: str) -> Measures:
+        """All measures that the preparation or the weather feed has."""
         if self.prepared_dir is not None:
-            latitudes = PreparedStore(spark, self.prepared_dir).sites()
-        else:
-            latitudes = features.site_latitudes(WEATHER.read(spark, tables_dir))
-        return model_input.number_inputs(self.hours(spark, tables_dir), latitudes, self.rare_classes)
+            return PreparedStore.open(spark, self.prepared_dir).measures
+        return Measures.of(read_feed(spark, WEATHER.path(tables_dir)))
+
+    def _feeds(self, spark: SparkSession, tables_dir: str, measures: Measures) -> tuple[DataFrame, DataFrame]:
+        return self.layout.conform(*(read_feed(spark, table.path(tables_dir)) for table in (WEATHER, OUTPUT)), measures)
+
+    def _hours_and_latitudes(
+        self, spark: SparkSession, tables_dir: str, measures: Measures
+    ) -> tuple[DataFrame, DataFrame]:
+        if self.prepared_dir is None:
+            weather, output = self._feeds(spark, tables_dir, measures)
+            return alignment.aligned_hours(weather, output, self.offset_hours), features.site_latitudes(weather)
+        store = PreparedStore.open(spark, self.prepared_dir)
+        hours = store.hours().drop(*(store.measures.aliases.keys() - measures.aliases.keys()))
+        require_columns(hours, measures.aliases, f"the preparation in {self.prepared_dir}")
+        return measures.aliased(hours), store.sites()
+
+    def hours(self, spark: SparkSession, tables_dir: str) -> DataFrame:
+        """The aligned hours, with the standard measures."""
+        return self._hours_and_latitudes(spark, tables_dir, STANDARD_MEASURES)[0]
+
+    def numbered_inputs(
+        self, spark: SparkSession, tables_dir: str, measures: Measures = STANDARD_MEASURES
+    ) -> DataFrame:
+        """The hours as `model_input.number_inputs` gives them, with `measures` under their working names."""
+        return model_input.number_inputs(*self._hours_and_latitudes(spark, tables_dir, measures), self.rare_classes)
 
     def sites(self, spark: SparkSession, tables_dir: str) -> DataFrame:
         """Every `site_id` of either feed, or of the preparation, whether or not it has an aligned hour."""
         if self.prepared_dir is not None:
-            return PreparedStore(spark, self.prepared_dir).sites().select("site_id")
-        weather, output = read_feeds(spark, tables_dir)
+            return PreparedStore.open(spark, self.prepared_dir).sites().select("site_id")
+        weather, output = self._feeds(spark, tables_dir, STANDARD_MEASURES)
         return weather.select("site_id").union(output.select("site_id")).distinct()
 
 

@@ -1,14 +1,20 @@
 """Prepared rows stored with a folder per fold and split, so that each can be loaded or replaced alone."""
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from helioframe.columns import CYCLICAL, MEASURES, PHYSICAL, TARGET
+from helioframe.columns import SPLIT_BOUNDS, quoted
+from helioframe.functions.numeric import one_hot
+from helioframe.measures import Measures
 from helioframe.settings import SplitSettings
+from helioframe.sources.runs import Run, RunFolder
 from helioframe.sources.storage import parquet_writer, run_together, save_report, save_table
 
 FOLD_FOLDERS = ("fold", "split")
@@ -29,10 +35,37 @@ def load_fold(
 
 @dataclass(frozen=True)
 class PreparedStore:
-    """The tables that the preparation job saved in the folder at `path`."""
+    """The tables of one run of the preparation job, or the part of them that a training job saved with its model."""
 
     spark: SparkSession
-    path: str
+    run: Run
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "PreparedStore":
+        """The run that last finished in a job's `out_dir`. The store stays with it when a newer one appears."""
+        return cls(spark, RunFolder(spark, folder).current())
+
+    @classmethod
+    @contextmanager
+    def create(
+        cls, spark: SparkSession, folder: str, split: SplitSettings, measures: Measures, **settings: Any
+    ) -> Iterator["PreparedStore"]:
+        """A store to fill. It takes the place of the folder's current one when the block ends, and not before."""
+        with RunFolder(spark, folder).new_run({"split": asdict(split), "measures": measures.names} | settings) as run:
+            yield cls(spark, run)
+
+    @property
+    def path(self) -> str:
+        return self.run.path
+
+    @property
+    def split(self) -> SplitSettings:
+        """How the hours were cut into the stored folds."""
+        return SplitSettings(**self.run.settings["split"])
+
+    @property
+    def measures(self) -> Measures:
+        return Measures(tuple(self.run.settings["measures"]))
 
     def _read(self, name: str, schema: str | None = None) -> DataFrame:
         """A partitioned table without rows has no file to take its columns from, so those declare a schema."""
@@ -49,9 +82,12 @@ class PreparedStore:
         return self._read("sizes")
 
     def rows(self) -> DataFrame:
-        scaled = ", ".join(f"{name} float" for name in (*MEASURES, *CYCLICAL, *PHYSICAL, TARGET))
-        placing = "site_id bigint, ts timestamp_ntz, pos bigint, split_start bigint, split_end bigint"
-        return self._read("folds", f"{placing}, {scaled}, class_flags array<int>, fold int, split string")
+        """The scaled rows. Only the number of a row's class is stored; `class_flags` is built where it is read."""
+        scaled = ", ".join(f"{quoted(name)} float" for name in self.measures.channels)
+        placing = ", ".join(f"{name} bigint" for name in ("site_id", "pos", *SPLIT_BOUNDS))
+        classes = "weather_class string, n_classes int, class_no int"
+        stored = self._read("folds", f"{placing}, ts timestamp_ntz, {scaled}, {classes}, fold int, split string")
+        return stored.withColumn("class_flags", one_hot("class_no", "n_classes"))
 
     def scalers(self) -> DataFrame:
         figures = "mean_value double, std_value double, min_value double, max_value double"
@@ -60,17 +96,17 @@ class PreparedStore:
     def vocabulary(self) -> DataFrame:
         return self._read("vocabulary", "site_id bigint, weather_class string, class_no int, fold int")
 
-    def split(self) -> SplitSettings:
-        """How the hours were cut into the stored folds."""
-        return SplitSettings(**json.loads(self._read("settings", "split string").first().split))
+    def fingerprint(self) -> str:
+        """Equal for runs that prepared the same hours in the same way, however their sums were rounded."""
+        tables = self.hours(), self.sites()
+        hashes = (rows.select(F.xxhash64(*map(quoted, rows.columns)).alias("hash")) for rows in tables)
+        return json.dumps([*DataFrame.union(*hashes).agg(F.count("*"), F.bit_xor("hash")).first(), self.run.settings])
 
-    def save_fitted(self, scalers: DataFrame, vocabulary: DataFrame, sizes: DataFrame, split: SplitSettings) -> None:
-        """Save what is needed to prepare further hours in the same way, replacing what was there."""
-        settings = self.spark.range(0, 1, 1, 1).select(F.lit(json.dumps(asdict(split))).alias("split"))
+    def save_fitted(self, scalers: DataFrame, vocabulary: DataFrame, sizes: DataFrame) -> None:
+        """Save what is needed to prepare further hours in the same way."""
         run_together(
             self.spark,
             lambda: save_table(scalers, f"{self.path}/scalers", ["fold"]),
             lambda: save_table(vocabulary, f"{self.path}/vocabulary", ["fold"]),
             lambda: save_report(sizes, f"{self.path}/sizes", ["n_rows", "n_windows", "n_batches"]),
-            lambda: save_table(settings, f"{self.path}/settings"),
         )

@@ -14,6 +14,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from helioframe.columns import quoted
 from helioframe.sources.folder import ScratchFolder
 
 logger = logging.getLogger("helioframe")
@@ -75,7 +76,7 @@ def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     parquet_writer(rows).option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
     logger.info("saved %s", path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return stored.selectExpr(*(f"`{name}`" for name in rows.columns)) if partition_by else stored
+    return stored.selectExpr(*map(quoted, rows.columns)) if partition_by else stored
 
 
 def materialize(rows: DataFrame, name: str) -> DataFrame:

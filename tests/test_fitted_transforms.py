@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from helioframe.measures import STANDARD_MEASURES
 from helioframe.operators import alignment, encoding, features, model_input, scaling, splits
 from helioframe.settings import SplitSettings
 from helioframe.sources.tables import read_feeds
@@ -100,7 +101,7 @@ def test_merged_moments_equal_those_of_each_fold_alone(spark, val_size):
 def test_validation_hours_and_other_sites_never_reach_a_training_row(spark, awkward_dir):
     def training_rows(hours):
         prepared = model_input.prepare_folds(model_input.number_inputs(hours, features.site_latitudes(weather)))
-        return prepared.where("site_id = 1 AND split = 'train'").select(*model_input.PREPARED_COLUMNS).toArrow()
+        return prepared.where("site_id = 1 AND split = 'train'").select(*STANDARD_MEASURES.prepared).toArrow()
 
     weather, output = read_feeds(spark, awkward_dir)
     hours = alignment.aligned_hours(weather, output)

@@ -11,6 +11,7 @@ from helioframe.operators import scaling
 from helioframe.plans import baselines, datasets, evaluation, networks, preparation, training
 from helioframe.plans.source import Source
 from helioframe.settings import SplitSettings, TrainingSettings
+from helioframe.sources.folds import PreparedStore
 from helioframe.sources.tables import OUTPUT, WEATHER
 from tests.building import feeds_of, hour, values, write_tables
 from tests.comparison import assert_same_table
@@ -50,7 +51,7 @@ def test_feeds_and_uploads_go_from_raw_data_to_scores_through_saved_stages(
     assert values(scores, "source", "site_id", *RIDGE_FIGURES) == [
         pytest.approx((source, 1, *expected), abs=1e-6) for source in ("feed", "sheets")
     ]
-    vocabulary = spark.read.parquet(f"{tmp_path}/prepared/feed/vocabulary")
+    vocabulary = PreparedStore.open(spark, f"{tmp_path}/prepared/feed").vocabulary()
     assert values(vocabulary, "weather_class") == ["fog", "other", "sun"]
     unscored = spark.read.parquet(f"{tmp_path}/evaluation/feed/unscored")
     assert values(unscored, "site_id", "reason") == [(2, "no varying, finite training output")]

@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from helioframe.operators import model_input
+from helioframe.measures import STANDARD_MEASURES
+from helioframe.operators import model_input, scaling
 from helioframe.plans import backtests, datasets, enrichment, evaluation, feeds, profile, temporal
 from helioframe.settings import CROSS_VALIDATION
 from helioframe.sources.tables import read_feeds
@@ -28,7 +29,12 @@ LARGEST_COMPILED_METHOD = 8000
 
 def prepared_folds(spark, tables_dir):
     numbered = model_input.from_feeds(*read_feeds(spark, tables_dir))
-    return model_input.prepare_folds(numbered, CROSS_VALIDATION).select(*model_input.PREPARED_COLUMNS)
+    return model_input.prepare_folds(numbered, CROSS_VALIDATION).select(*STANDARD_MEASURES.prepared)
+
+
+def folds_as_stored(spark, tables_dir):
+    prepared = model_input.prepare_folds(model_input.from_feeds(*read_feeds(spark, tables_dir)), CROSS_VALIDATION)
+    return prepared.select("class_no", *STANDARD_MEASURES.scaled, scaling.first_row_scalers())
 
 
 @pytest.fixture
@@ -87,6 +93,11 @@ def test_encoding_and_scaling_leave_the_prepared_rows_in_their_segments(plan_of)
     assert re.match(r" hashpartitioning\(site_id#\w+, segment#.*REPARTITION_BY_COL", its_input)
 
 
+@pytest.mark.parametrize("job", [prepared_folds, datasets.one_hot_classes])
+def test_no_hour_is_compared_with_every_class_of_its_site(plan_of, job):
+    assert not re.findall(r"Join.*class\w*#\d+ [<>]=", plan_of(job))
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -102,7 +113,7 @@ def test_a_job_that_uses_the_meter_rows_twice_scans_them_once(plan_of, job):
     assert len(re.findall(r"FileScan parquet \[[^]]*date_time", plan_of(job))) == 1
 
 
-@pytest.mark.parametrize("job", [datasets.training_samples, prepared_folds])
+@pytest.mark.parametrize("job", [datasets.training_samples, prepared_folds, folds_as_stored])
 def test_the_widest_rows_still_get_compiled_code(large_scale, awkward_dir, capsys, job):
     job(large_scale, awkward_dir).explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < LARGEST_COMPILED_METHOD

@@ -1,6 +1,7 @@
 """What the end-to-end jobs save and report, and that running them again replaces it."""
 
 import logging
+from pathlib import Path
 
 import pytest
 
@@ -9,7 +10,7 @@ from helioframe.operators import model_input, scaling, splits, windows
 from helioframe.plans import datasets, evaluation, feeds, preparation, profile, temporal, uploads
 from helioframe.settings import CROSS_VALIDATION
 from helioframe.sources.files import read_csv
-from helioframe.sources.folds import load_fold
+from helioframe.sources.folds import PreparedStore, load_fold
 from helioframe.sources.tables import OUTPUT, WEATHER
 from tests.awkward_tables import WEATHER_ONLY
 from tests.building import values
@@ -23,30 +24,29 @@ def names(folder):
 def test_preparation_saves_what_evaluation_needs_and_a_rerun_replaces_it(spark, awkward_dir, tmp_path):
     paths = WEATHER.path(awkward_dir), OUTPUT.path(awkward_dir), str(tmp_path)
     preparation.prepare(spark, *paths, split=CROSS_VALIDATION)
-    assert names(tmp_path / "scalers") == {f"fold={fold}" for fold in range(4)}
+    assert names(Path(PreparedStore.open(spark, str(tmp_path)).path, "scalers")) == {f"fold={fold}" for fold in range(4)}
 
     prepared = preparation.prepare(spark, *paths, scaling_mode="minmax", profile_first=True)
-    fitted = {"scalers", "vocabulary", "settings"}
-    assert names(tmp_path) == {"hours", "sites", "folds", "targets", "sizes", "profile"} | fitted
-    assert {"histograms", "classes", "boxes", "daily"} < names(tmp_path / "profile")
-    assert all(names(tmp_path / table) == {"fold=0"} for table in ("folds", "scalers", "vocabulary", "targets"))
+    store = PreparedStore.open(spark, str(tmp_path))
+    run = Path(store.path)
+    assert names(run) == {"hours", "sites", "folds", "targets", "sizes", "profile", "scalers", "vocabulary"}
+    assert {"histograms", "classes", "boxes", "daily"} < names(run / "profile")
+    assert all(names(run / table) == {"fold=0"} for table in ("folds", "scalers", "vocabulary", "targets"))
 
-    hours, scalers, sizes = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("hours", "scalers", "sizes"))
+    hours, scalers, sizes = store.hours(), store.scalers(), store.sizes()
     attached = scaling.attach(splits.split_hours(hours).where("split = 'val'"), scalers, MEASURES_AND_TARGET)
     columns = ("site_id", "ts", *MEASURES_AND_TARGET)
     assert_same_table(
         scaling.scale(attached, MEASURES_AND_TARGET).select(*columns).toArrow(),
-        load_fold(spark, f"{tmp_path}/folds", 0, "val").select(*columns).toArrow(),
-    )
-    targets = read_csv(
-        spark, f"{tmp_path}/targets", "site_id bigint, ts timestamp_ntz, kwp float, fold int, split string"
+        load_fold(spark, f"{run}/folds", 0, "val").select(*columns).toArrow(),
     )
+    targets = read_csv(spark, f"{run}/targets", "site_id bigint, ts timestamp_ntz, kwp float, fold int, split string")
     assert values(targets, *targets.columns) == values(prepared, *targets.columns)
     assert values(sizes.where("site_id = 1"), "split", "n_rows", "n_windows", "n_batches") == [
         ("train", 594, 499, 8),
         ("val", 149, 54, 1),
     ]
-    samples = windows.build_samples(load_fold(spark, f"{tmp_path}/folds", 0, "val"), model_input.covariate_channels())
+    samples = windows.build_samples(store.rows().where("split = 'val'"), model_input.covariate_channels())
     assert values(samples.where("site_id = 1"), "start_pos") == list(range(594, 594 + 54))
 
 
