@@ -1,7 +1,8 @@
 """A linear forecaster for every site, trained by Adam on shuffled mini-batches.
 
-A long series is cut into shards of `SHARD_ROWS` consecutive hours, whatever the cluster. Shards train side by
-side from the same start, and the site's weights after an epoch are the mean of theirs (Zinkevich et al., 2010).
+A site with more than `SHARD_WINDOWS` training windows has its blocks dealt into shards by hash, so that each shard,
+and each of its batches, mixes all of the site's years. Shards train side by side, and after every epoch all go on
+from the mean of their weights and Adam moments (McDonald et al., 2010). The shards depend on the data only.
 """
 
 import math
@@ -19,8 +20,14 @@ from helioframe.models.optimizer import Adam, kept_epoch
 from helioframe.operators import blocks
 from helioframe.operators.blocks import Record
 from helioframe.settings import DEFAULT_TRAINING, HOURLY_WINDOWS, SEASON_ROWS, TrainingSettings, WindowSettings
+from helioframe.sources.storage import materialize
 
-SHARD_ROWS = 8192
+SHARD_WINDOWS = 1 << 15
+
+# What training has made of a shard or site so far. The last two have an entry for each epoch.
+_TRAINED = ("steps", "state", "train_loss", "snapshots")
+_TRAINED_SCHEMA = """site_id bigint, fold int, n_shards int, n_cells bigint,
+    steps double, state array<double>, train_loss array<double>, snapshots array<double>"""
 
 
 def same_hour_weights(window: WindowSettings, season: int = SEASON_ROWS) -> np.ndarray:
@@ -48,32 +55,65 @@ class _SampleSet:
             yield from (samples[row : row + size] for row in range(0, len(samples), size))
 
 
-def train_shards(packed: DataFrame, window: WindowSettings, training: TrainingSettings, loss: Loss) -> DataFrame:
-    """One row per shard with training samples: `n_cells`, and per epoch its `train_loss` and weight `snapshots`.
+def deal_shards(packed: DataFrame, shard_windows: int = SHARD_WINDOWS) -> DataFrame:
+    """The training blocks, each with its `shard` and its site's `n_shards`."""
+    training = packed.where("split = 'train' AND n_windows > 0")
+    sizes = training.groupBy(*FOLD_KEY).agg(F.expr(f"int(ceil(sum(n_windows) / {shard_windows})) AS n_shards"))
+    return training.join(sizes, list(FOLD_KEY)).selectExpr("*", "int(pmod(xxhash64(first_pos), n_shards)) AS shard")
+
+
+def train_shards(
+    sharded: DataFrame, epochs: range, window: WindowSettings, training: TrainingSettings, loss: Loss
+) -> DataFrame:
+    """Run `epochs` in every shard that has samples. A row without `first_pos` brings what the earlier ones left.
 
     Training starts from `same_hour_weights`, since a site with a few weeks of data gets only some hundred updates.
     """
+    weights = same_hour_weights(window)
+    untrained = {"steps": 0, "state": np.stack([weights, 0 * weights, 0 * weights]), "train_loss": [], "snapshots": []}
 
     def train(records: Iterator[Record]) -> Iterator[Record]:
         shard_blocks = list(records)
-        samples, shard = _SampleSet(shard_blocks, window), shard_blocks[0]
+        earlier = shard_blocks.pop(0) if shard_blocks[0]["first_pos"] is None else untrained
+        samples = _SampleSet(shard_blocks, window)
         if not samples.n_cells:
             return
-        shuffler = np.random.default_rng([training.seed, shard["site_id"] % 2**64, shard["fold"], shard["shard"]])
-        optimizer = Adam(same_hour_weights(window), training.learning_rate)
-        snapshots, train_loss = [], np.zeros(training.epochs)
-        for epoch in range(training.epochs):
-            for batch in samples.batches(shuffler.permutation(samples.starts), training.batch_size):
+        shard, (steps, state, train_loss, snapshots) = shard_blocks[0], (earlier[name] for name in _TRAINED)
+        state = state.reshape(3, *weights.shape).copy()
+        optimizer = Adam.resume(state, steps, training.learning_rate)
+        for epoch in epochs:
+            seed = [training.seed, shard["site_id"] % 2**64, shard["fold"], shard["shard"], epoch]
+            loss_sum = 0.0
+            for batch in samples.batches(np.random.default_rng(seed).permutation(samples.starts), training.batch_size):
                 total, gradient = linear.loss_and_gradient(batch, optimizer.weights, loss)
                 optimizer.step(gradient / (len(batch) * window.horizon))
-                train_loss[epoch] += total / samples.n_cells
-            snapshots.append(optimizer.weights.flatten())
-        yield shard | {"n_cells": samples.n_cells, "train_loss": train_loss, "snapshots": np.concatenate(snapshots)}
+                loss_sum, steps = loss_sum + total, steps + 1
+            train_loss, snapshots = np.append(train_loss, loss_sum / samples.n_cells), np.append(snapshots, state[0])
+        yield shard | {"n_cells": samples.n_cells} | dict(zip(_TRAINED, (steps, state.ravel(), train_loss, snapshots)))
+
+    return blocks.map_groups(sharded, [*FOLD_KEY, "shard"], ["first_pos"], train, f"{_TRAINED_SCHEMA}, shard int")
+
 
-    sharded = packed.where("split = 'train' AND n_windows > 0").selectExpr("*", f"first_pos div {SHARD_ROWS} AS shard")
-    schema = """site_id bigint, fold int, split string, first_pos bigint,
-        n_cells bigint, train_loss array<double>, snapshots array<double>"""
-    return blocks.map_groups(sharded, [*FOLD_KEY, "shard"], ["first_pos"], train, schema)
+def _average_shards(records: Iterator[Record]) -> Iterator[Record]:
+    n_cells, sums = 0, dict.fromkeys(_TRAINED, 0.0)
+    for record in records:
+        n_cells += record["n_cells"]
+        sums = {name: total + record["n_cells"] * record[name] for name, total in sums.items()}
+    yield record | {"n_cells": n_cells} | {name: total / n_cells for name, total in sums.items()}
+
+
+def _train_sites(sharded: DataFrame, window: WindowSettings, training: TrainingSettings, loss: Loss) -> DataFrame:
+    """One row per site. A lone shard has nothing to average, so it runs all its epochs in one task."""
+    whole = train_shards(sharded.where("n_shards = 1"), range(training.epochs), window, training, loss).drop("shard")
+    split = inputs = materialize(sharded.where("n_shards > 1"), "long-sites")
+    if split.isEmpty():
+        return whole
+    for epoch in range(training.epochs):
+        shards = train_shards(inputs, range(epoch, epoch + 1), window, training, loss)
+        means = materialize(blocks.map_groups(shards, FOLD_KEY, ["shard"], _average_shards, _TRAINED_SCHEMA), "epoch")
+        copies = means.selectExpr("*", "explode(sequence(0, n_shards - 1)) AS shard")
+        inputs = split.unionByName(copies, allowMissingColumns=True)
+    return whole.unionByName(means)
 
 
 def fit_minibatch(
@@ -81,38 +121,41 @@ def fit_minibatch(
     window: WindowSettings = HOURLY_WINDOWS,
     training: TrainingSettings = DEFAULT_TRAINING,
     loss: Loss = losses.squared,
+    shard_windows: int = SHARD_WINDOWS,
 ) -> DataFrame:
     """Train per site and fold of `linear.target_blocks` that has both kinds of sample, and keep the best epoch.
 
     Gives a fit with `best_epoch_no` and the learning curves.
     """
 
+    def validate(records: Iterator[Record]) -> Iterator[Record]:
+        for block in records:
+            samples = linear.complete_samples(block, window)
+            sums = linear.validation_sums(samples, block["snapshots"].reshape(training.epochs, -1, window.horizon), loss)
+            yield block | {"n_val": len(samples) * window.horizon, "val_sums": sums.ravel()}
+
     def choose_epoch(records: Iterator[Record]) -> Iterator[Record]:
-        """Takes a site's trained shards and then its validation blocks, one at a time."""
-        n_train = n_val = 0
-        train_loss, val_sums = np.zeros(training.epochs), np.zeros((training.epochs, 3))
-        snapshots = np.zeros((training.epochs, window.history + 1, window.horizon))
+        """Takes a site's training result, and then the sums of each of its validation blocks."""
+        site, n_val, val_sums = next(records), 0, 0.0
         for record in records:
-            if record["split"] == "train":
-                n_train += record["n_cells"]
-                train_loss += record["n_cells"] * record["train_loss"]
-                snapshots += record["n_cells"] * record["snapshots"].reshape(snapshots.shape)
-            elif n_train:
-                samples = linear.complete_samples(record, window)
-                n_val += len(samples) * window.horizon
-                val_sums += linear.validation_sums(samples, snapshots / n_train, loss)
+            n_val, val_sums = n_val + record["n_val"], val_sums + record["val_sums"]
         if n_val:
-            val_loss, val_mse, val_mae = val_sums.T / n_val
+            val_loss, val_mse, val_mae = val_sums.reshape(-1, 3).T / n_val
             best = kept_epoch(val_loss.tolist(), training.keep_best)
             curves = {"val_loss": val_loss, "val_mse": val_mse, "val_mae": val_mae * record["kwp_span"]}
-            kept = {"best_epoch_no": best, "weights": snapshots[best - 1].ravel() / n_train}
-            yield record | kept | curves | {"train_loss": train_loss / n_train}
-
-    validation = packed.where("split = 'val' AND n_windows > 0")
-    rows = train_shards(packed, window, training, loss).unionByName(validation, allowMissingColumns=True)
+            kept = {"best_epoch_no": best, "weights": site["snapshots"].reshape(training.epochs, -1)[best - 1]}
+            yield record | kept | curves | {"train_loss": site["train_loss"]}
+
+    trained = _train_sites(deal_shards(packed, shard_windows), window, training, loss)
+    trained = materialize(trained.select(*FOLD_KEY, "train_loss", "snapshots"), "site-epochs")
+    validation = packed.where("split = 'val' AND n_windows > 0").join(trained, list(FOLD_KEY))
+    sums_schema = """site_id bigint, fold int, first_pos bigint, kwp_centre double, kwp_span double, naive_mae double,
+        n_val bigint, val_sums array<double>"""
+    sums = blocks.map_records(blocks.spread(validation), validate, sums_schema)
+    rows = trained.unionByName(sums, allowMissingColumns=True)
     curves = ", ".join(f"{name} array<double>" for name in ("train_loss", "val_loss", "val_mse", "val_mae"))
     schema = f"{linear.FIT_SCHEMA}, best_epoch_no int, naive_mae double, {curves}"
-    return blocks.map_groups(rows, FOLD_KEY, ["split", "first_pos"], choose_epoch, schema)
+    return blocks.map_groups(rows, FOLD_KEY, ["first_pos"], choose_epoch, schema)
 
 
 def learning_curves(minibatch_fits: DataFrame) -> DataFrame:

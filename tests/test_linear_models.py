@@ -183,7 +183,7 @@ def test_a_site_of_twenty_years_is_fitted_in_many_tasks(spark):
     settings = TrainingSettings(epochs=2)
     for heavy_step in (
         ridge.condense(packed.where("split = 'train'")).where("size(gram) > 0"),
-        per_site.train_shards(packed, HOURLY_WINDOWS, settings, losses.huber),
+        per_site.train_shards(per_site.deal_shards(packed, 8192), range(1), HOURLY_WINDOWS, settings, losses.huber),
         same_hour.block_equations(terms),
     ):
         per_task = values(heavy_step.groupBy(F.spark_partition_id()).count(), "count")
@@ -195,6 +195,31 @@ def test_a_site_of_twenty_years_is_fitted_in_many_tasks(spark):
     assert fitted.val_loss[1] < fitted.val_loss[0] < fitted.val_mse[0] / 2
 
 
+def test_the_shards_of_a_long_site_mix_its_years_and_are_averaged_after_every_epoch(spark):
+    timed = "0L AS site_id", "TIMESTAMP_NTZ '2020-01-01' + INTERVAL 1 HOUR * id AS ts"
+    hours = spark.range(5000).selectExpr(*timed, "float(sin(id / 5) * (1 + id / 2000) + cos(id * id)) AS kwp")
+    packed = materialize(linear.target_blocks(hours, block_rows=100), "blocks")
+    shards = [[], []]
+    for block in blocks.collect_records(per_site.deal_shards(packed, 2000).orderBy("first_pos")):
+        shards[block["shard"]].append(block)
+    assert all({block["first_pos"] // 1000 for block in shard} == {0, 1, 2, 3} for shard in shards)
+
+    # With one batch per shard and epoch, the order of the samples plays no part.
+    samples = [np.vstack([linear.complete_samples(block, HOURLY_WINDOWS) for block in shard]) for shard in shards]
+    state = np.stack([per_site.same_hour_weights(HOURLY_WINDOWS), *np.zeros((2, 73, 24))])
+    for step in (1, 2, 3):
+        moved = []
+        for x, y in map(inputs_and_targets, samples):
+            gradient = 2 * x.T @ (x @ state[0] - y) / y.size
+            first, second = 0.9 * state[1] + 0.1 * gradient, 0.999 * state[2] + 0.001 * gradient**2
+            change = first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
+            moved.append([state[0] - 1e-3 * change, first, second])
+        state = np.average(moved, axis=0, weights=list(map(len, samples)))
+    settings = TrainingSettings(epochs=3, batch_size=5000, keep_best=False)
+    (fitted,) = per_site.fit_minibatch(packed, training=settings, shard_windows=2000).collect()
+    np.testing.assert_allclose(fitted.weights, state[0].ravel(), atol=1e-8)
+
+
 def test_results_do_not_depend_on_the_block_size(spark, awkward_dir):
     hours = feeds.aligned_hours(spark, awkward_dir)
     models = stored.load_models(
