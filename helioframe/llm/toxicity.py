@@ -1,7 +1,8 @@
 """A toxicity classifier regularised by counterfactual logit pairing (Garg et al., 2019).
 
 The model is a sparse logistic regression on cues: the words of a text and their stems. A cue counts once and no
-weight is negative, so abuse is not diluted by the length of the document around it.
+weight is negative, so abuse is not diluted by the length of the document around it. A long text is scored by its
+worst passage, so faint cues that lie far apart do not add up either.
 
 Labelled data often names some groups mostly in abusive texts, and a plain classifier then learns the names.
 Here every labelled sentence with an identity term is paired with copies that name other groups, and the loss
@@ -24,8 +25,9 @@ from helioframe.llm.batches import annotate, piece_ranges, whole_text
 from helioframe.llm.logistic import sigmoid
 from helioframe.llm.ragged import bounds_of, distinct_pairs
 from helioframe.llm.staging import stage, training_sample
-from helioframe.llm.words import ALPHANUMERIC, split_words
+from helioframe.llm.words import ALPHANUMERIC, Words, split_words
 from helioframe.session import ship_package
+from helioframe.settings import require_positive
 
 # Identity terms. Those of one set can stand in for each other without changing whether a sentence is toxic.
 IDENTITY_TERMS = (
@@ -41,6 +43,8 @@ IDENTITY_TERMS = (
     ("blind", "deaf", "disabled", "autistic", "elderly", "young"),
 )
 STEM_LENGTHS = (3, 4, 5, 6, 7)
+# About a page. Passages overlap by half, so any two words within half of this share one.
+PASSAGE_WORDS = 512
 
 _SENTENCE_BREAK = r"(?<=[.!?])\s|\n"
 _WORD = re.compile(r"([^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+)")
@@ -56,30 +60,26 @@ _LEARNING_RATE = 0.2
 class ToxicityTraining:
     """Settings of `fit_toxicity`.
 
-    The model is fitted on at most `max_per_label` whole documents of each label, with at most `max_cues` cues
-    and the `max_changes` commonest ways in which a swap changes a sentence's cues. `pairing` weighs the
-    counterfactual penalty, per sentence; 0 turns it off.
+    The model is fitted on at most `max_per_label` whole documents of each label, and keeps every cue that they give
+    evidence for. `pairing` weighs the counterfactual penalty of all their swaps, per sentence; 0 turns it off.
     """
 
     max_per_label: int = 10_000
-    max_cues: int = 2_048
-    max_changes: int = 100_000
     pairing: float = 1.0
     identity_terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds of a text are `bias` plus the weights of the cues that it has. A stem ends in `*`."""
+    """The log-odds of a passage are `bias` plus the weights of the cues that it has. A stem ends in `*`."""
 
     cues: tuple[str, ...]
     weights: np.ndarray
     bias: float
 
 
-def _cues_of(texts: pa.Array, known: Sequence[str] | None = None) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """The distinct (text, cue) pairs in order, and the cues that they number: those `known`, or else all."""
-    words = split_words(texts, ALPHANUMERIC)
+def _cue_numbers(words: Words, known: Sequence[str] | None) -> tuple[np.ndarray, pa.Array]:
+    """By form and distinct word, the number of its cue or -1, and the cues so numbered: those `known`, or else all."""
     lowered = pc.utf8_lower(words.vocabulary)
     forms = [lowered]
     for length in STEM_LENGTHS:
@@ -87,11 +87,22 @@ def _cues_of(texts: pa.Array, known: Sequence[str] | None = None) -> tuple[np.nd
         forms.append(pc.if_else(pc.greater(pc.utf8_length(lowered), length), stems, None))
     spelled = pa.concat_arrays(forms)
     cues = pc.unique(spelled).drop_null() if known is None else pa.array(known, pa.string())
-    numbers = pc.index_in(spelled, cues).fill_null(-1).to_numpy().reshape(len(forms), -1)
+    return pc.index_in(spelled, cues).fill_null(-1).to_numpy().reshape(len(forms), -1), cues
+
+
+def _distinct_cues(owners: np.ndarray, ids: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct (owner, cue) pairs in order, of words that are given by their owners and ids."""
+    owners, ids = distinct_pairs(owners, ids)
+    owners, found = np.tile(owners, len(numbers)), numbers[:, ids].ravel()
+    return distinct_pairs(owners[found >= 0], found[found >= 0])
+
+
+def _cues_of(texts: pa.Array, known: Sequence[str] | None = None) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The distinct (text, cue) pairs in order, and the cues that they number."""
+    words = split_words(texts, ALPHANUMERIC)
+    numbers, cues = _cue_numbers(words, known)
     telling = np.flatnonzero((numbers >= 0).any(axis=0)[words.ids])
-    owners, ids = distinct_pairs(words.owners[telling], words.ids[telling])
-    owners, found = np.tile(owners, len(forms)), numbers[:, ids].ravel()
-    return *distinct_pairs(owners[found >= 0], found[found >= 0]), cues
+    return *_distinct_cues(words.owners[telling], words.ids[telling], numbers), cues
 
 
 def _with_cues(rows: DataFrame, text: str, cues: Sequence[str], name: str) -> DataFrame:
@@ -110,7 +121,7 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"cue": cues, "toxic": toxic, "clean": clean})
 
 
-def _select_cues(examples: DataFrame, limit: int) -> dict[str, float]:
+def _select_cues(examples: DataFrame) -> dict[str, float]:
     """The cues that toxic documents have most clearly more often than their share of all cues would suggest.
 
     Each comes with the weight that the fit is drawn to: for a word, a cautious estimate of what it says alone.
@@ -129,7 +140,7 @@ def _select_cues(examples: DataFrame, limit: int) -> dict[str, float]:
     telling = counts.filter((F.col("toxic") > share * uses) & (evidence >= _LEAST_EVIDENCE))
     log_ratio = F.expr("ln((toxic + 0.5D) / (clean + 0.5D)) - sqrt(1 / (toxic + 0.5D) + 1 / (clean + 0.5D))")
     alone = F.when(F.col("cue").endswith("*"), 0.0).otherwise(log_ratio - math.log(share / (1 - share)))
-    return dict(telling.orderBy(evidence.desc(), "cue").select("cue", alone).take(limit))
+    return dict(sorted(telling.select("cue", alone).collect()))
 
 
 def counterfactuals(sentence: str, identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS) -> list[str]:
@@ -146,8 +157,11 @@ def counterfactuals(sentence: str, identity_terms: Sequence[Sequence[str]] = IDE
     ]
 
 
-def _swap_changes(examples: DataFrame, cues: Sequence[str], settings: ToxicityTraining) -> pa.Table:
-    """The cues that swaps make sentences lose and gain, with the number of sentences that each change stands for."""
+def _pairing_matrix(examples: DataFrame, cues: Sequence[str], settings: ToxicityTraining) -> pa.Table:
+    """The penalty of all swaps as a quadratic form in the weights: the `amount` of each `row` and `column`.
+
+    Only the cues of identity terms can change, so its size does not depend on the number of sentences.
+    """
     terms = [term for terms in settings.identity_terms for term in terms]
     sentences = examples.select(F.explode(F.split("text", _SENTENCE_BREAK)).alias("sentence"))
 
@@ -163,8 +177,12 @@ def _swap_changes(examples: DataFrame, cues: Sequence[str], settings: ToxicityTr
     changes = pairs.filter("before != after").groupBy(
         F.array_except("before", "after").alias("lost"), F.array_except("after", "before").alias("gained")
     )
-    weighed = changes.agg(F.round(F.sum(1 / F.col("siblings")), 6).alias("sentences"))
-    return weighed.orderBy(F.desc("sentences"), "lost", "gained").limit(settings.max_changes).toArrow()
+    signed = (f"transform({side}, cue -> struct(cue, {sign} AS sign))" for side, sign in (("lost", 1), ("gained", -1)))
+    weighed = changes.agg(F.expr("sum(1 / siblings) AS sentences"), F.expr(f"concat({', '.join(signed)}) AS change"))
+    cells = weighed.withColumn("a", F.explode("change")).withColumn("b", F.explode("change"))
+    summed = cells.groupBy(F.expr("a.cue AS row"), F.expr("b.cue AS column"))
+    matrix = summed.agg(F.expr("round(sum(sentences * a.sign * b.sign), 6) AS amount")).toArrow()
+    return matrix.sort_by([("row", "ascending"), ("column", "ascending")])
 
 
 class _Presence:
@@ -182,18 +200,16 @@ class _Presence:
         return np.bincount(self._columns, values[self._rows], self._width)
 
 
-def _minimize(examples: pa.Table, changes: pa.Table, priors: np.ndarray, pairing: float) -> np.ndarray:
+def _minimize(examples: pa.Table, matrix: pa.Table, priors: np.ndarray, pairing: float) -> np.ndarray:
     """The weights and then the bias, by Adam steps projected onto non-negative weights."""
-    columns = examples["cues"], changes["lost"], changes["gained"]
-    present, lost, gained = (_Presence(lists, len(priors)) for lists in columns)
-    labels, sentences = examples["label"].to_numpy(), changes["sentences"].to_numpy()
+    present, labels = _Presence(examples["cues"], len(priors)), examples["label"].to_numpy()
+    rows, columns, amounts = (column.to_numpy() for column in matrix.columns)
     importance = examples["weight"].to_numpy() / examples["weight"].to_numpy().min()
     solution, momentum, energy = np.zeros((3, len(priors) + 1))
     for step in range(1, _STEPS + 1):
         weights, bias = solution[:-1], solution[-1]
         errors = importance * (sigmoid(present.times(weights) + bias) - labels)
-        shifts = 2 * pairing * sentences * (lost.times(weights) - gained.times(weights))
-        unfairness = lost.transposed_times(shifts) - gained.transposed_times(shifts)
+        unfairness = 2 * pairing * np.bincount(rows, amounts * weights[columns], len(weights))
         shrinkage = _LASSO + _RIDGE * (weights - priors)
         gradient = np.append(present.transposed_times(errors) + unfairness + shrinkage, errors.sum())
         momentum = 0.9 * momentum + 0.1 * gradient
@@ -220,25 +236,34 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicityTraining
     if examples.count == 0:
         return ToxicityModel((), np.zeros(0), -np.inf)
 
-    priors = _select_cues(examples.rows, settings.max_cues)
+    priors = _select_cues(examples.rows)
     cues = list(priors)
     rows = _with_cues(examples.rows, "text", cues, "cues").drop("text").toArrow().sort_by("doc_id")
-    changes = _swap_changes(examples.rows, cues, settings)
-    solution = _minimize(rows, changes, np.array(list(priors.values())), settings.pairing)
+    matrix = _pairing_matrix(examples.rows, cues, settings)
+    solution = _minimize(rows, matrix, np.array(list(priors.values())), settings.pairing)
     used = np.flatnonzero(solution[:-1])
     return ToxicityModel(tuple(cues[cue] for cue in used), solution[used], float(solution[-1]))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel, passage_words: int = PASSAGE_WORDS) -> DataFrame:
     """Add `score`, the probability that the text is toxic, from the whole text and nothing else.
 
+    It is that of the text's worst passage of `passage_words`, so sheer length neither raises nor lowers it.
     A null or empty text has no cue and gets the lowest score. A column named `score` is replaced, repeated rows
     stay repeated, and no rows give no rows.
     """
     require_columns(docs, ("text",), "documents")
+    require_positive(passage_words=passage_words)
+    step = math.ceil(passage_words / 2)
 
     def score(texts: pa.Array) -> list[np.ndarray]:
-        owners, found, _ = _cues_of(texts, model.cues)
-        return [sigmoid(np.bincount(owners, model.weights[found], len(texts)) + model.bias)]
+        words = split_words(texts, ALPHANUMERIC)
+        numbers, _ = _cue_numbers(words, model.cues)
+        telling = np.flatnonzero((numbers >= 0).any(axis=0)[words.ids])
+        owners, first_passages = words.owners[telling], bounds_of(words.counts // step + 2)
+        earlier = first_passages[owners] + (telling - words.bounds[owners]) // step
+        passages, found = _distinct_cues(np.append(earlier, earlier + 1), np.tile(words.ids[telling], 2), numbers)
+        margins = np.bincount(passages, model.weights[found], first_passages[-1])
+        return [sigmoid(np.maximum.reduceat(margins, first_passages[:-1]) + model.bias)]
 
     return annotate(docs, whole_text(), score, "score double")

@@ -1,6 +1,7 @@
 """Language, quality and toxicity. The languages, spam and insults here are made up for the tests."""
 
 import random
+import re
 from collections import Counter
 from dataclasses import replace
 
@@ -127,6 +128,56 @@ def test_pairing_removes_false_alarms_on_a_group_that_labels_are_biased_against(
     assert_scored_like_any_other(scored)
 
 
+def test_every_one_of_many_insults_is_learned(spark):
+    insults = [prose(seed, 4, "bcdfghjvwxyz").replace(" ", "") + "urk" * 2 for seed in range(600)]
+    texts = [f"{prose(n, 6)} {insults[n % 600]}" for n in range(9000)] + [prose(n, 7) for n in range(9000, 18_000)]
+    labels = frame(spark, LABELS.schema, [(n, None, int(n < 9000)) for n in range(len(texts))])
+    model = toxicity.fit_toxicity(documents(spark, texts), labels)
+    probes = documents(spark, [f"{prose(-1, 6)} {insult}" for insult in insults])
+    assert len(model.cues) > 2048 and min(values(toxicity.score_toxicity(probes, model), "score")) > 0.3
+
+
+def plain_cues(text):
+    words = re.findall("[a-z]+", text.lower())
+    return {*words, *(f"{word[:n]}*" for word in words for n in toxicity.STEM_LENGTHS if n < len(word))}
+
+
+def test_a_long_text_gets_the_score_of_its_worst_passage(spark):
+    weights = {"faint": 1.5, "vag*": 1.5, "slight": 1.5, "blurk": 6.0}
+    model, filler = toxicity.ToxicityModel(tuple(weights), np.array(list(weights.values())), -4.0), prose(0, 600)
+    clean = f" {filler} ".join(["faint", "vague", "slight"] * 70)
+    texts = [clean, f"{clean} blurk {clean}", f"{filler} faint vaguely slight {filler}"]
+
+    def worst_passage(words):
+        passages = (plain_cues(" ".join(words[start : start + 512])) for start in range(0, len(words), 256))
+        return 1 / (1 + np.exp(4 - max(sum(weights.get(cue, 0) for cue in cues) for cues in passages)))
+
+    scores = [row["score"] for row in by_id(toxicity.score_toxicity(documents(spark, texts), model))]
+    assert scores == pytest.approx([worst_passage(text.split()) for text in texts])
+    assert [score >= 0.3 for score in scores] == [False, True, True]
+
+
+def test_the_fit_is_the_minimum_of_the_loss_over_every_single_swap(spark):
+    texts = [f"{prose(n, 3)} elves {('blurk', 'grurk')[n % 2]}" for n in range(60)]
+    texts += [f"{prose(n, 3)} {('orcs', 'ents', 'elves')[n % 9 // 4]}" for n in range(60, 150)]
+    labels, terms = np.arange(150) < 60, (("elves", "orcs", "ents"),)
+    stored = frame(spark, LABELS.schema, [(n, None, int(label)) for n, label in enumerate(labels)])
+    settings = toxicity.ToxicityTraining(pairing=0.002, identity_terms=terms)
+    model = toxicity.fit_toxicity(documents(spark, texts), stored, settings)
+
+    def presence(text):
+        return np.isin(model.cues, list(plain_cues(text))).astype(float)
+
+    rows = np.array(list(map(presence, texts)))
+    swaps = np.array([presence(text) - presence(copy) for text in texts for copy in toxicity.counterfactuals(text, terms)])
+    errors = 1 / (1 + np.exp(-rows @ model.weights - model.bias)) - labels
+    pairing = settings.pairing * swaps.T @ swaps @ model.weights
+    # Stems are drawn towards 0, so their slopes can be written without the starting weights of words.
+    stems = np.char.endswith(model.cues, "*")
+    assert pairing[model.cues.index("elv*")] > 0.1 and abs(errors.sum()) < 0.01
+    np.testing.assert_allclose((rows.T @ errors + pairing + 0.1 + 0.1 * model.weights)[stems], 0, atol=0.01)
+
+
 @pytest.mark.parametrize("labels", [[], [(0, None, 0), (1, None, 0)]], ids=["no labels", "only clean ones"])
 def test_without_toxic_examples_nothing_is_toxic(spark, labels):
     docs = documents(spark, ["some words", None])
