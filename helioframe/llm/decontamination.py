@@ -4,16 +4,19 @@ A task cuts its documents into shards of bounded size and indexes the words of e
 backward-searched, its occurrences are located from the sampled suffixes, and those that overlap or touch are
 merged into spans. Words are compared themselves, not by a hash, and the corpus is never shuffled.
 
-The benchmark is broadcast in blocks of bounded size. Most are one block; each further one costs another pass.
+The benchmark is broadcast in blocks of bounded size, which are streamed past each shard's one index. Only a
+benchmark beyond `BLOCKS_PER_PASS` blocks, a quarter of a gigabyte, takes a further pass over the corpus.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched, cycle
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +29,7 @@ from helioframe.llm.words import ALPHANUMERIC, Words, split_words
 
 WINDOW_WORDS = 10
 BENCHMARK_BLOCK_BYTES = 8 << 20
+BLOCKS_PER_PASS = 32
 
 # In an index, 0 ends the shard and 1 ends a document, so that no phrase matches across two.
 _DOCUMENT_END = 1
@@ -34,34 +38,48 @@ _SPANS = "array<struct<first_word: long, end_word: long, start: int, end: int>>"
 
 
 @dataclass(frozen=True)
-class _Windows:
-    """The windows of a benchmark block: runs of `ids` into `vocabulary`, each with the item that it is from."""
+class _Block:
+    """Benchmark items: their words end to end as `ids` into `vocabulary`, and the `counts` of each item's."""
 
     vocabulary: pa.Array
     ids: np.ndarray
-    starts: np.ndarray
-    lengths: np.ndarray
-    items: np.ndarray
+    counts: np.ndarray
     item_ids: pa.Array
 
     @classmethod
-    def of(cls, items: pa.Table, width: int) -> "_Windows":
+    def of(cls, items: pa.Table) -> "_Block":
         words = split_words(items["text"].combine_chunks(), ALPHANUMERIC)
-        lengths = np.minimum(words.counts, width)
-        per_item = (words.counts - lengths + 1) * (lengths > 0)
-        owners = owners_of(per_item)
-        columns = (ranges(words.bounds[:-1], per_item), lengths[owners], owners)
-        narrow = (column.astype(np.int32) for column in columns)
-        return cls(words.vocabulary, words.ids, *narrow, items["item_id"].combine_chunks())
+        return cls(words.vocabulary, words.ids, words.counts, items["item_id"].combine_chunks())
 
+    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each window's start among the words, its length and its item."""
+        lengths = np.minimum(self.counts, width)
+        per_item = (self.counts - lengths + 1) * (lengths > 0)
+        items = owners_of(per_item)
+        return ranges(bounds_of(self.counts)[:-1], per_item), lengths[items], items
 
-def _benchmark_blocks(benchmark: DataFrame, width: int, block_bytes: int) -> Iterator[_Windows]:
+
+def _passes(docs: DataFrame, benchmark: DataFrame, width: int, block_bytes: int) -> list[tuple[DataFrame, ...]]:
+    """For each pass, the items of each of its blocks."""
+    require_columns(docs, ("text",), "documents")
+    require_columns(benchmark, ("item_id", "text"), "benchmark")
+    if width < 1:
+        raise ValueError("width must be at least 1")
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), whole_text().alias("text"))
-    size = items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
-    blocks = math.ceil(size / block_bytes)
-    for block in range(blocks):
-        chosen = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        yield _Windows.of(chosen.distinct().toArrow(), width)
+    n_blocks = math.ceil((items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1) / block_bytes)
+    blocks = (items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == n) for n in range(n_blocks))
+    return list(batched(blocks, BLOCKS_PER_PASS))
+
+
+def _broadcast(blocks: Sequence[DataFrame]) -> list[Broadcast]:
+    return [items.sparkSession.sparkContext.broadcast(_Block.of(items.distinct().toArrow())) for items in blocks]
+
+
+def _stage_and_release(rows: DataFrame, blocks: Sequence[Broadcast]) -> DataFrame:
+    stored = stage(rows, "contamination").rows
+    for block in blocks:
+        block.destroy()
+    return stored
 
 
 def _lists(owners: np.ndarray, values: pa.Array, count: int) -> pa.Array:
@@ -86,32 +104,62 @@ def _merged_spans(texts: pa.Array, words: Words, firsts: np.ndarray, lengths: np
     return _lists(owners, pa.StructArray.from_arrays(columns, ["first_word", "end_word", "start", "end"]), len(texts))
 
 
-def _search_shard(texts: pa.Array, windows: _Windows) -> tuple[np.ndarray, pa.Array, pa.Array]:
-    """Per text: its number of words, its merged spans, and the ids of the items that it quotes."""
-    words = split_words(texts, ALPHANUMERIC)
-    index = FmIndex(np.insert(words.ids + _FIRST_WORD, words.bounds[1:], _DOCUMENT_END))
-    symbols = pc.index_in(windows.vocabulary, words.vocabulary).fill_null(-_FIRST_WORD).to_numpy() + _FIRST_WORD
-    rows, counts = index.search(symbols[windows.ids], windows.starts, windows.lengths)
+def _search_block(words: Words, index: FmIndex, block: _Block, width: int) -> tuple[np.ndarray | pa.Array, ...]:
+    """The first word and the length of every occurrence, and the distinct pairs of a text and an item id."""
+    starts, lengths, items = block.windows(width)
+    symbols = pc.index_in(block.vocabulary, words.vocabulary).fill_null(-_FIRST_WORD).to_numpy() + _FIRST_WORD
+    rows, counts = index.search(symbols[block.ids], starts, lengths)
 
     # Equal windows have the same rows and length. Each such phrase is located once, however many items have it.
     found = np.flatnonzero(counts)
-    _, examples, phrase_of = np.unique(rows[found] << 32 | windows.lengths[found], True, True)
+    _, examples, phrase_of = np.unique(rows[found] << 32 | lengths[found], True, True)
     examples = found[examples]
     phrases = owners_of(counts[examples])
     positions = index.locate(ranges(rows[examples], counts[examples]))
-    owners = np.searchsorted(words.bounds[1:] + np.arange(len(texts)), positions)
-    spans = _merged_spans(texts, words, positions - owners, windows.lengths[examples][phrases])
+    owners = np.searchsorted(words.bounds[1:] + np.arange(len(words.counts)), positions)
 
-    quoting, phrases = distinct_pairs(owners, phrases)
-    item_phrases, items = distinct_pairs(phrase_of, windows.items[found])
+    quoting, quoted_phrases = distinct_pairs(owners, phrases)
+    item_phrases, items = distinct_pairs(phrase_of, items[found])
     per_phrase = np.bincount(item_phrases)
-    quoted = items[ranges(bounds_of(per_phrase)[phrases], per_phrase[phrases])]
-    quoting, quoted = distinct_pairs(np.repeat(quoting, per_phrase[phrases]), quoted)
-    return words.counts, spans, _lists(quoting, windows.item_ids.take(quoted), len(texts))
+    quoted = items[ranges(bounds_of(per_phrase)[quoted_phrases], per_phrase[quoted_phrases])]
+    quoting, quoted = distinct_pairs(np.repeat(quoting, per_phrase[quoted_phrases]), quoted)
+    return positions - owners, lengths[examples][phrases], quoting, block.item_ids.take(quoted)
+
+
+def _search_shard(texts: pa.Array, blocks: Sequence[Broadcast], width: int) -> tuple[np.ndarray, pa.Array, pa.Array]:
+    """Per text: its number of words, its merged spans, and the ids of the items that it quotes."""
+    words = split_words(texts, ALPHANUMERIC)
+    index = FmIndex(np.insert(words.ids + _FIRST_WORD, words.bounds[1:], _DOCUMENT_END))
+    *numbers, item_ids = zip(*(_search_block(words, index, block.value, width) for block in blocks))
+    firsts, lengths, quoting = map(np.concatenate, numbers)
+    quoted = pa.concat_arrays(item_ids).take(np.argsort(quoting))
+    return words.counts, _merged_spans(texts, words, firsts, lengths), _lists(quoting, quoted, len(texts))
+
+
+def _outside(text: str, spans: list[dict]) -> Iterator[str]:
+    start = 0
+    for span in spans:
+        yield text[start : span["start"]]
+        start = span["end"]
+    yield text[start:]
+
+
+def _cut_shard(texts: pa.Array, blocks: Sequence[Broadcast], width: int) -> tuple[list[str | None], np.ndarray]:
+    """Per text: what is left once it has no window, or None if it had none, and whether its last word was cut."""
+    remainders, emptied, rows = [None] * len(texts), np.zeros(len(texts), bool), np.arange(len(texts))
+    while len(rows):
+        n_words, spans, _ = _search_shard(texts, blocks, width)
+        emptied[[row for row in rows[n_words == 0] if remainders[row] is not None]] = True
+        hit = np.flatnonzero(spans.value_lengths())
+        for place in hit:
+            remainders[rows[place]] = "".join(_outside(texts[place].as_py(), spans[place].as_py()))
+        rows = rows[hit]
+        texts = pa.array([remainders[row] for row in rows], pa.string())
+    return remainders, emptied
 
 
 def _united(spans: Column) -> Column:
-    """Spans from several benchmark blocks, with those that overlap or touch merged."""
+    """Spans from several passes, with those that overlap or touch merged."""
 
     def extend(merged: Column, span: Column) -> Column:
         last = F.try_element_at(merged, F.lit(-1))
@@ -123,12 +171,6 @@ def _united(spans: Column) -> Column:
     return F.aggregate(F.sort_array(spans), F.array().cast(_SPANS), extend)
 
 
-def _search_block(docs: DataFrame, windows: _Windows, shard_bytes: int) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(windows)
-    schema = f"n_words long, spans {_SPANS}, item_ids array<string>"
-    return annotate(docs, whole_text(), lambda texts: _search_shard(texts, shared.value), schema, shard_bytes)
-
-
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -147,38 +189,44 @@ def find_contamination(
     marks spans but is not named. Columns with the four names are replaced; no documents give no rows, and no
     items give no spans. `shard_bytes` and `block_bytes` do not change the result.
     """
-    require_columns(docs, ("text",), "documents")
-    require_columns(benchmark, ("item_id", "text"), "benchmark")
-    if width < 1:
-        raise ValueError("width must be at least 1")
-    blocks = _benchmark_blocks(benchmark, width, block_bytes)
-    found = _search_block(docs, next(blocks), shard_bytes)
-    earlier = unused_name(found, "earlier")
-    for windows in blocks:
-        so_far = stage(found.withColumn(earlier, F.struct("spans", "item_ids")), "contamination").rows
+
+    def search(rows: DataFrame, blocks: list[Broadcast]) -> DataFrame:
+        schema = f"n_words long, spans {_SPANS}, item_ids array<string>"
+        return annotate(rows, whole_text(), lambda texts: _search_shard(texts, blocks, width), schema, shard_bytes)
+
+    first, *further = _passes(docs, benchmark, width, block_bytes)
+    found, earlier = search(docs, shared := _broadcast(first)), unused_name(docs, "earlier")
+    for items in further:
+        so_far = _stage_and_release(found.withColumn(earlier, F.struct("spans", "item_ids")), shared)
         both = {name: F.concat(name, F.col(earlier)[name]) for name in ("spans", "item_ids")}
         both["spans"] = _united(both["spans"])
-        found = _search_block(so_far, windows, shard_bytes).withColumns(both).drop(earlier)
+        found = search(so_far, shared := _broadcast(items)).withColumns(both).drop(earlier)
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda hit, span: hit + span["end_word"] - span["first_word"])
     return found.withColumns({"item_ids": F.sort_array(F.array_distinct(F.array_compact("item_ids"))), "n_hit": n_hit})
 
 
-def _text_outside_spans() -> Column:
-    text = whole_text()
-    starts = F.array_prepend(F.col("spans.end"), 0)
-    ends = F.array_append(F.col("spans.start"), F.length(text))
-    return F.array_join(F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start)), "")
-
-
-def remove_contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
+def remove_contamination(
+    docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, block_bytes: int = BENCHMARK_BLOCK_BYTES
+) -> DataFrame:
     """The documents with the spans of `find_contamination` cut out of `text`, and all other columns as they were.
 
-    A document without spans is unchanged, a null or empty one included. One that is left without a word goes.
-    A cut makes neighbours of the words around it, so the texts that were cut are searched again, and a document
-    that now quotes the benchmark anew goes too. No window is therefore left in the result.
+    A document without spans is unchanged, a null or empty one included. Only one that is left without a word goes.
+    A cut makes neighbours of the words around it, so the texts that were cut are searched and cut again until no
+    window is left. Repeated rows stay repeated, and no rows give no rows.
     """
-    found = find_contamination(docs.select(F.struct("*").alias("doc"), "text"), benchmark, width)
-    remainder = F.when(F.col("n_hit") > 0, _text_outside_spans()).alias("text")
-    cut = found.filter("n_hit = 0 OR n_hit < n_words").select("doc", remainder)
-    staying = find_contamination(cut, benchmark, width).filter("n_hit = 0")
-    return staying.select(F.col("doc").withField("text", F.coalesce("text", "doc.text")).alias("doc")).select("doc.*")
+    remainder, emptied = unused_name(docs, "remainder"), unused_name(docs, "emptied")
+
+    def cut(rows: DataFrame, blocks: list[Broadcast]) -> DataFrame:
+        schema = f"{remainder} string, {emptied} boolean"
+        marked = annotate(rows, whole_text(), lambda texts: _cut_shard(texts, blocks, width), schema)
+        return marked.filter(~F.col(emptied)).withColumn("text", F.coalesce(remainder, "text")).drop(emptied)
+
+    passes, n_settled = _passes(docs, benchmark, width, block_bytes), 0
+    if len(passes) == 1:
+        return cut(docs, _broadcast(passes[0])).drop(remainder)
+    for shared in map(_broadcast, cycle(passes)):
+        docs = _stage_and_release(cut(docs, shared), shared)
+        n_settled = n_settled + 1 if docs.filter(F.col(remainder).isNotNull()).isEmpty() else 1
+        if n_settled == len(passes):
+            break
+    return docs.drop(remainder)

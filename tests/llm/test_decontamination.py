@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from helioframe.llm import decontamination
 from helioframe.llm.decontamination import find_contamination, remove_contamination
 from helioframe.llm.fm_index import FmIndex, suffix_array
 from helioframe.llm.tables import BENCHMARK
@@ -53,8 +54,9 @@ def test_the_index_locates_exactly_the_occurrences(text, phrase, sample_rate):
     assert sorted(index.locate(np.arange(first, first + count))) == expected
 
 
-@pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 700, "block_bytes": 250}], ids=["whole", "in blocks"])
-def test_spans_and_items_equal_a_plain_scan(spark, sizes):
+@pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 700, "block_bytes": 150}], ids=["whole", "in blocks"])
+def test_spans_and_items_equal_a_plain_scan(spark, monkeypatch, sizes):
+    monkeypatch.setattr(decontamination, "BLOCKS_PER_PASS", 2)
     draw = random.Random(3)
 
     def babble(n_words):
@@ -84,11 +86,21 @@ def test_removal_cuts_only_the_passages(spark):
     assert_own_columns_survive(cleaned)
 
 
-def test_a_document_goes_if_cutting_one_passage_closes_up_another(spark):
-    items = frame(spark, BENCHMARK.schema, [(0, "one two three four"), (1, "inner item")])
-    docs = documents(spark, ["So one two inner item three four.", "So one two inner item four.", "one two three"])
-    cleaned = remove_contamination(docs, items)
-    assert values(cleaned, "doc_id", "text") == [(1, "So one two  four."), (2, "one two three")]
+@pytest.mark.parametrize("blocks_per_pass", [1, 32])
+def test_a_cut_that_closes_up_another_passage_is_cut_again(spark, monkeypatch, blocks_per_pass):
+    monkeypatch.setattr(decontamination, "BLOCKS_PER_PASS", blocks_per_pass)
+    items, clean = frame(spark, BENCHMARK.schema, [(0, "one two three four"), (1, "inner item")]), prose(0, 5000)
+    nested = "inner one two inner item three four item"
+    docs = documents(spark, [f"{clean} {nested}.", "So one two inner item four.", "one two three", f"{nested}!"])
+    cleaned = remove_contamination(docs, items, block_bytes=10)
+    assert values(cleaned, "doc_id", "text") == [(0, f"{clean} ."), (1, "So one two  four."), (2, "one two three")]
+
+
+def test_a_benchmark_of_several_blocks_copies_no_corpus(spark, monkeypatch):
+    monkeypatch.delattr(decontamination, "stage")
+    items = frame(spark, BENCHMARK.schema, [(number, f"item {number}") for number in range(9)])
+    found = find_contamination(documents(spark, ["item 3 item 8"]), items, block_bytes=20)
+    assert values(found, "n_hit", "item_ids") == [(4, ["3", "8"])]
 
 
 def test_an_empty_benchmark_finds_nothing(spark):
