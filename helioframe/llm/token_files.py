@@ -19,9 +19,14 @@ from helioframe.llm.batches import annotate, cut_bytes, offsets_of, unused_name,
 from helioframe.llm.bpe import shared_codec
 from helioframe.llm.staging import stage, task_count
 from helioframe.session import ship_package
+from helioframe.sources.folder import Folder
 
 BLOCK_TOKENS = 1 << 21
 
+# The two folders that `encode_to_token_files` makes.
+TOKENS_FOLDER, IDS_FOLDER = "content=tokens", "content=ids"
+
+_ROWS_PER_TASK = 1 << 33
 _SCANNED = pa.schema(
     {"file": pa.string(), "first": pa.int64(), "file_tokens": pa.int64(), "separators": pa.list_(pa.int64())}
 )
@@ -70,41 +75,64 @@ def write_token_files(encoded: DataFrame, path: str, layout: TokenFormat, partit
     _write_packed(packed, name, path, layout, partition_by)
 
 
-def encode_to_token_files(
-    docs: DataFrame, tokenizer_path: str, path: str, layout: TokenFormat, partition_by: Sequence[str] = ()
-) -> None:
-    """Encode documents straight into a new folder of flat token files, each in order of `doc_id`.
+def encode_to_token_files(docs: DataFrame, tokenizer_path: str, path: str, layout: TokenFormat) -> None:
+    """Encode documents straight into flat token files in `TOKENS_FOLDER` of the new folder `path`.
 
-    A null text is an empty document. The strings of special tokens are ordinary text, so none ends a document.
+    The task that writes a file also writes one of the same name in `IDS_FOLDER`, with a line `document <doc_no>
+    <doc_id>` for each of its documents. The two are committed together, so they agree however the job was split
+    or retried. A null text is an empty document, a null id stays null, and repeated rows are separate documents.
+    The strings of special tokens are ordinary text, so none ends a document.
     """
-    require_columns(docs, ("doc_id", "text", *partition_by), "documents")
-    name, codec = unused_name(docs, "packed"), shared_codec(docs, tokenizer_path, match_special=False)
-    packed = annotate(docs, whole_text(), lambda texts: _pack(codec().encode(texts), layout), f"{name} binary")
-    _write_packed(packed.sortWithinPartitions(*partition_by, "doc_id"), name, path, layout, partition_by)
+    require_columns(docs, ("doc_id", "text"), "documents")
+    codec, rows = shared_codec(docs, tokenizer_path, match_special=False), docs.select("doc_id", "text")
+    packed = annotate(rows, whole_text(), lambda texts: _pack(codec().encode(texts), layout), "packed binary")
+    numbered = packed.withColumn("doc_no", F.monotonically_increasing_id() % _ROWS_PER_TASK)
+    line = "binary(format_string('\ndocument %s %s\n', doc_no, doc_id))"
+    both = numbered.selectExpr("doc_no", f"stack(2, 'tokens', packed, 'ids', {line}) AS (content, bytes)")
+    _write_packed(both.sortWithinPartitions("content", "doc_no"), "bytes", path, layout, ["content"])
 
 
-def _read_range(uri: str, start: int, length: int) -> bytes:
+def _open(uri: str) -> pa.NativeFile:
     files, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-    with files.open_input_file(path) as stream:
-        return stream.read_at(length, start)
+    return files.open_input_file(path)
+
+
+def _opens_by_range(uri: str) -> bool:
+    try:
+        _open(uri).close()
+    except (pa.ArrowException, OSError):
+        return False
+    return True
 
 
 def _scan_blocks(spark: SparkSession, path: str, layout: TokenFormat, block_tokens: int) -> DataFrame:
     """One row per block: its `first` token, and the places of its `separators` within the file."""
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scanned(file: str, file_tokens: int, first: int, stream: pa.NativeFile) -> pa.RecordBatch:
+        count = min(block_tokens, file_tokens - first)
+        data = stream.read_at(count * layout.token_bytes, first * layout.token_bytes)
+        found = np.flatnonzero(np.frombuffer(data, layout.dtype, count) == layout.separator) + first
+        return pa.record_batch([[file], [first], [file_tokens], [found]], _SCANNED)
+
+    def scan_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (block for batch in batches for block in batch.to_pylist()):
-            count = min(block_tokens, block["file_tokens"] - block["first"])
-            data = _read_range(block["file"], block["first"] * layout.token_bytes, count * layout.token_bytes)
-            found = np.flatnonzero(np.frombuffer(data, layout.dtype, count) == layout.separator) + block["first"]
-            yield pa.RecordBatch.from_pylist([block | {"separators": found}], _SCANNED)
+            with _open(block["file"]) as stream:
+                yield scanned(**block, stream=stream)
 
+    def scan_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file, file_tokens, content in (row.values() for batch in batches for row in batch.to_pylist()):
+            for first in range(0, file_tokens, block_tokens):
+                yield scanned(file, file_tokens, first, pa.BufferReader(content))
+
+    schema = "file string, first long, file_tokens long, separators array<long>"
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    files = listing.selectExpr("_metadata.file_path AS file", f"length DIV {layout.token_bytes} AS file_tokens")
-    files = stage(files.filter("file_tokens > 0"), "token-files", F.col("file_tokens") * layout.token_bytes)
+    sized = "_metadata.file_path AS file", f"length DIV {layout.token_bytes} AS file_tokens"
+    files = listing.selectExpr(*sized).filter("file_tokens > 0")
+    files = stage(files, "token-files", F.col("file_tokens") * layout.token_bytes)
+    if files.count and not _opens_by_range(files.rows.first().file):
+        return listing.selectExpr(*sized, "content").mapInArrow(scan_files, schema)
     blocks = files.rows.withColumn("first", F.explode(F.expr(f"sequence(0L, file_tokens - 1, {block_tokens})")))
-    spread = blocks.repartition(task_count(spark, files.size), "file", "first")
-    return spread.mapInArrow(scan, "file string, first long, file_tokens long, separators array<long>")
+    return blocks.repartition(task_count(spark, files.size), "file", "first").mapInArrow(scan_ranges, schema)
 
 
 def count_tokens(spark: SparkSession, path: str, layout: TokenFormat, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
@@ -113,7 +141,8 @@ def count_tokens(spark: SparkSession, path: str, layout: TokenFormat, block_toke
     `doc_no` and `start` count documents and tokens from 0 in each file, and `n_tokens` leaves out the separator.
     Two separators in a row enclose an empty document. Tokens after a file's last separator are a document that
     is not `terminated`. Bytes that do not fill a last token are ignored; empty files and folders give no rows.
-    Executors read the files through PyArrow, which knows local paths, HDFS, S3 and Google Cloud Storage.
+    Executors read byte ranges through PyArrow. On a store that only Spark can open, a task reads a whole file
+    instead, which Spark allows up to 2 GB.
     """
     if block_tokens < 1:
         raise ValueError("block_tokens must be at least 1")
@@ -142,3 +171,15 @@ def count_tokens(spark: SparkSession, path: str, layout: TokenFormat, block_toke
         "col.ends - col.previous - 1 AS n_tokens",
         "col.ends < file_tokens AS terminated",
     )
+
+
+def count_documents(spark: SparkSession, path: str, layout: TokenFormat) -> DataFrame:
+    """`count_tokens` of what `encode_to_token_files` wrote at `path`, with each document's `doc_id`."""
+    has_documents = bool(Folder(spark, path).names(TOKENS_FOLDER))
+    tokens, ids = (f"{path}/{folder}" if has_documents else path for folder in (TOKENS_FOLDER, IDS_FOLDER))
+    lines = spark.read.text(ids).filter("startswith(value, 'document ')")
+    named = lines.selectExpr("split(value, ' ') AS cells", "_metadata.file_name AS file").selectExpr(
+        "try_cast(cells[2] AS bigint) AS doc_id", "file", "bigint(cells[1]) AS doc_no"
+    )
+    counts = count_tokens(spark, tokens, layout).withColumn("file", F.substring_index("file", "/", -1))
+    return counts.join(named, ["file", "doc_no"]).select("doc_id", "n_tokens", "file", "doc_no", "start", "terminated")

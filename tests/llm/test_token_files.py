@@ -4,9 +4,15 @@ from pyspark.errors import PySparkException
 from tokenizers import Tokenizer
 
 from helioframe.llm.bpe import tokenizer_file
-from helioframe.llm.token_files import TokenFormat, count_tokens, encode_to_token_files, write_token_files
+from helioframe.llm.token_files import (
+    TokenFormat,
+    count_documents,
+    count_tokens,
+    encode_to_token_files,
+    write_token_files,
+)
 from tests.building import frame, values
-from tests.llm.corpora import ODD_TEXTS, documents, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, numbered, with_clashing_columns
 
 LAYOUT = TokenFormat(separator=0x0100)
 
@@ -47,14 +53,24 @@ def test_written_files_are_flat_and_count_back(spark, tmp_path):
     assert values(counts, "doc_no", "n_tokens") == [(place, len(ids or [])) for place, ids in enumerate(lists)]
 
 
-def test_texts_go_straight_into_files_and_cannot_spell_a_separator(spark, tmp_path):
-    texts, layout, vocabulary = [*ODD_TEXTS, "a<|endoftext|>b"], TokenFormat(50256), tokenizer_file("byte_bpe_50k.json")
-    docs = with_clashing_columns(documents(spark, texts)).coalesce(1)
-    encode_to_token_files(docs, vocabulary, str(tmp_path / "tokens"), layout)
+@pytest.mark.parametrize("rows", [[], [*enumerate([*ODD_TEXTS, "a<|endoftext|>b"]), *[(99, "again")] * 2, (None, "x")]])
+def test_texts_go_straight_into_files_and_keep_their_ids_when_the_splits_change(spark, tmp_path, rows):
+    session, layout, vocabulary = spark.newSession(), TokenFormat(50256), tokenizer_file("byte_bpe_50k.json")
+    encode_to_token_files(with_clashing_columns(numbered(session, rows)), vocabulary, f"{tmp_path}/tokens", layout)
+    counts = count_documents(session, f"{tmp_path}/tokens", layout)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "50")
     library = Tokenizer.from_file(vocabulary)
     library.encode_special_tokens = True
-    expected = [(place, len(library.encode(text or ""))) for place, text in enumerate(texts)]
-    assert values(count_tokens(spark, str(tmp_path / "tokens"), layout), "doc_no", "n_tokens") == expected
+    assert values(counts, "doc_id", "n_tokens") == [(doc_id, len(library.encode(text or ""))) for doc_id, text in rows]
+
+
+def test_files_are_counted_on_a_store_that_only_spark_can_open(spark, tmp_path):
+    tokens = [1, LAYOUT.separator, 2, 3, 4, LAYOUT.separator, 5]
+    (tmp_path / "tokens").write_bytes(np.array(tokens, LAYOUT.dtype).tobytes())
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.mounted.link./corpus", tmp_path.as_uri())
+    counts = count_tokens(session, "viewfs://mounted/corpus/tokens", LAYOUT, 2).drop("file")
+    assert values(counts, *counts.columns) == brute_force(tokens, LAYOUT.separator)
 
 
 @pytest.mark.parametrize("ids", [[LAYOUT.separator], [70_000], [None]])
