@@ -1,28 +1,38 @@
 """From raw documents to token ids: quality filter, exact and near deduplication, decontamination, encoding.
 
 Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of tables that also holds the labels and
-the benchmark. All but the last return the columns of the documents.
+the benchmark. All but the last return the columns of the documents. Every stage reads texts whole however long they
+are, drops any further columns, and gives no rows for no rows.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helioframe.llm import bpe, decontamination, exact_dedup, jaccard, quality
 from helioframe.llm.jobs import DEFAULT_VOCABULARY
 from helioframe.llm.tables import BENCHMARK, DOCUMENTS, LABELS
-from helioframe.sources.storage import job_folder
+from helioframe.sources.folder import Folder
+from helioframe.sources.storage import job_folder, stored_bytes
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the co-trained classifier rejects, null and blank texts among them."""
+    """Drop the documents that the co-trained classifier rejects, null and blank texts among them.
+
+    Repeated rows are judged alike, so they stay or go together.
+    """
     model = quality.fit_quality(docs, LABELS.read(spark, sf_dir))
     return quality.score_quality(docs, model).filter("kept").select(*DOCUMENT_COLUMNS)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of those whose texts differ only in white space. Null is empty, and repeated rows are copies."""
+    """Keep one row of those whose texts differ only in white space. Null is empty, and repeated rows are copies.
+
+    The longest text stays, and of equally long ones the smallest id.
+    """
     return exact_dedup.mark_copies(docs.select(*DOCUMENT_COLUMNS)).filter("kept").select(*DOCUMENT_COLUMNS)
 
 
@@ -55,11 +65,22 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the documents. Each is written to a new table in `out_dir`, which the next one reads."""
-    folder = job_folder(spark, "corpus_pipeline", out_dir)
-    docs = DOCUMENTS.read(spark, sf_dir)
+    """Apply the stages to the documents. Each is written to a table in `out_dir`, which the next one reads.
+
+    A table gets its name only once it is whole. A run with the same `out_dir` goes on after the last such table,
+    and refuses a folder that was made from other input.
+    """
+    folder, docs = Folder(spark, job_folder(spark, "corpus_pipeline", out_dir)), DOCUMENTS.read(spark, sf_dir)
+    sizes = [stored_bytes(table.read(spark, sf_dir)) for table in (DOCUMENTS, LABELS, BENCHMARK)]
+    source = f"{sf_dir} {sizes}".encode()
+    if not folder.names("_source"):
+        folder.publish("_source", source)
+    elif folder.read("_source") != source:
+        raise ValueError(f"{folder.path} was made from other tables; use a new folder")
     for name, apply_stage in STAGES:
-        result = apply_stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        if not folder.names(name):
+            draft = f"_draft-{uuid.uuid4().hex}"
+            apply_stage(spark, docs, sf_dir).write.parquet(f"{folder.path}/{draft}")
+            folder.finish(draft, name)
+        docs = spark.read.parquet(f"{folder.path}/{name}")
     return docs
