@@ -53,5 +53,24 @@ def test_every_stage_takes_odd_rows(spark, corpus_dir, stage, staying):
     assert [row["doc_id"] for row in by_id(stage(spark, docs, corpus_dir))] == staying
 
 
+def test_a_stopped_run_finishes_in_the_same_folder(spark, corpus_dir, empty_corpus_dir, tmp_path, monkeypatch):
+    def halve(spark, docs, sf_dir):
+        calls.append(docs.count())
+        return docs.limit(calls[-1] // 2).filter("raise_error('stopped by the test') IS NULL" if stops else "true")
+
+    calls, stops = [], False
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", halve)])
+    corpus_pipeline.run(spark, corpus_dir, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", halve), ("second", halve)])
+    stops = True
+    with pytest.raises(Exception, match="stopped by the test"):
+        corpus_pipeline.run(spark, corpus_dir, str(tmp_path))
+    stops = False
+    assert corpus_pipeline.run(spark, corpus_dir, str(tmp_path)).count() == calls[0] // 4
+    assert calls[1:] == [calls[0] // 2] * 2
+    with pytest.raises(ValueError, match="use a new folder"):
+        corpus_pipeline.run(spark, empty_corpus_dir, str(tmp_path))
+
+
 def test_an_empty_corpus_gives_no_rows(spark, empty_corpus_dir):
     assert corpus_pipeline.run(spark, empty_corpus_dir).collect() == []
