@@ -13,14 +13,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from helioframe.columns import require_columns
+from helioframe.columns import quoted, require_columns
 from helioframe.llm import ball_kmeans
 from helioframe.llm.batches import annotate, cut_bytes, flat_bytes, piece_ranges
 from helioframe.llm.staging import stage
 from helioframe.session import ship_package
 from helioframe.settings import require_positive
 
-_PIECE_COMPONENTS = 1 << 20
+_CODE_BYTES_PER_PIECE = 1 << 14
 _MOST_ENTRIES = 256
 
 
@@ -62,12 +62,18 @@ def _is_finite(vector: Column) -> Column:
     return is_whole & ~F.array_contains(vector, float("inf")) & ~F.array_contains(vector, float("-inf"))
 
 
-def _parts_of(vectors: pa.Array, n_parts: int, scale: int) -> np.ndarray:
-    """Equally long vectors as integers, by part, vector and position within the part."""
+def _fixed_point(vectors: pa.Array, n_parts: int, scale: int) -> pa.Array:
+    """Equally long vectors as packed 32-bit integers, which pass through Spark much faster than lists."""
     whole = np.floor(vectors.flatten().to_numpy().astype(np.float64) * scale).reshape(len(vectors), -1)
     if np.linalg.norm(whole, axis=1).max() >= np.sqrt(2.0**61 / n_parts):
         raise OverflowError(f"at scale {scale}, a vector is too long for its squared distances to fit 64 bits")
-    return np.ascontiguousarray(whole.reshape(len(vectors), n_parts, -1).swapaxes(0, 1), np.int64)
+    return cut_bytes(whole.astype(np.int32).ravel(), np.arange(len(whole) + 1) * whole.shape[1])
+
+
+def _parts_of(packed: pa.Array, n_parts: int) -> np.ndarray:
+    """The components of `_fixed_point` vectors by part, vector and position within the part."""
+    components = flat_bytes(packed)[0].view(np.int32).reshape(len(packed), n_parts, -1)
+    return np.ascontiguousarray(components.swapaxes(0, 1), np.int64)
 
 
 def _assign(parts: np.ndarray, codebooks: Codebooks, codes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -81,21 +87,21 @@ def _assign(parts: np.ndarray, codebooks: Codebooks, codes: pa.Array) -> tuple[n
 
 
 def _sweep(members: DataFrame, codebooks: Codebooks) -> DataFrame:
-    """Give every `vector` its new `code` and `error`. Each task ends with a row that has only its `sums`."""
+    """Give every `packed` vector its new `code` and `error`. Each task ends with a row that has only its `sums`."""
     ship_package(members.sparkSession)
     n_parts, n_entries, width = codebooks.entries.shape
-    rows = members.selectExpr("row", "vector", "code", "bigint(NULL) AS error", "CAST(NULL AS array<bigint>) AS sums")
+    rows = members.selectExpr("row", "packed", "code", "bigint(NULL) AS error", "CAST(NULL AS array<bigint>) AS sums")
 
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals, piece = np.zeros((n_parts, n_entries, 1 + width), np.int64), None
-        for piece in (batch[own] for batch in batches for own in piece_ranges(batch["vector"], _PIECE_COMPONENTS)):
-            parts = _parts_of(piece["vector"], n_parts, codebooks.scale)
+        for piece in (batch[own] for batch in batches for own in piece_ranges(batch["packed"])):
+            parts = _parts_of(piece["packed"], n_parts)
             entries, errors = _assign(parts, codebooks, piece["code"])
             for total, chosen, points in zip(totals, entries, parts):
                 for position, amounts in enumerate((1, *points.T)):
                     np.add.at(total[:, position], chosen, amounts)
             codes = cut_bytes(entries.T.ravel(), np.arange(len(piece) + 1) * n_parts)
-            yield pa.record_batch([piece["row"], piece["vector"], codes, errors, piece["sums"]], piece.schema)
+            yield pa.record_batch([piece["row"], piece["packed"], codes, errors, piece["sums"]], piece.schema)
         if piece is not None:
             yield pa.RecordBatch.from_pylist([{"sums": totals.ravel()}], piece.schema)
 
@@ -110,7 +116,7 @@ def _totals(swept: DataFrame, codebooks: Codebooks) -> np.ndarray:
 def _unassigned(vectors: DataFrame, column: str) -> DataFrame:
     require_columns(vectors, ("vec_id", column), "the vectors")
     others = vectors.drop(column, "code", "error").columns
-    row = F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in others))
+    row = F.struct(*map(quoted, others))
     kept = vectors.filter(_is_finite(F.col(column)))
     return kept.select(row.alias("row"), F.col(column).alias("vector"), F.expr("binary(NULL) AS code"))
 
@@ -119,6 +125,13 @@ def _fits(codebooks: Codebooks) -> Column:
     return F.expr(f"size(vector) = {codebooks.dimension} AND size(vector) > 0")
 
 
+def _members(unassigned: DataFrame, codebooks: Codebooks) -> DataFrame:
+    def pack(vectors: pa.Array) -> list[pa.Array]:
+        return [_fixed_point(vectors, len(codebooks.entries), codebooks.scale)]
+
+    return annotate(unassigned.filter(_fits(codebooks)), F.col("vector"), pack, "packed binary")
+
+
 def _coded(members: DataFrame, unassigned: DataFrame, codebooks: Codebooks) -> DataFrame:
     coded = _sweep(members, codebooks).filter("sums IS NULL").select("row.*", "code", "error")
     return coded.union(unassigned.filter(~_fits(codebooks)).select("row.*", "code", F.lit(None)))
@@ -136,7 +149,7 @@ def _first_codebooks(rows: DataFrame, settings: CodeSettings) -> Codebooks:
         return Codebooks(np.zeros((settings.parts, 0, 0), np.int64), settings.scale)
     if len(seeds.value_lengths().unique()) > 1:
         seeds = first(divisible.filter(F.size("vector") == len(seeds[0])))
-    return Codebooks(_parts_of(seeds, settings.parts, settings.scale), settings.scale)
+    return Codebooks(_parts_of(_fixed_point(seeds, settings.parts, settings.scale), settings.parts), settings.scale)
 
 
 def train_and_compress(
@@ -152,7 +165,7 @@ def train_and_compress(
     """
     rows = _unassigned(vectors, column)
     codebooks = _first_codebooks(rows, settings)
-    members, earlier = rows.filter(_fits(codebooks)), None
+    members, earlier = _members(rows, codebooks), None
     for _ in range(settings.rounds if codebooks.dimension else 0):
         swept = stage(_sweep(members, codebooks), "vector-entries")
         if earlier is not None:
@@ -165,7 +178,7 @@ def train_and_compress(
 def compress(vectors: DataFrame, codebooks: Codebooks, column: str = "embedding") -> DataFrame:
     """Encode further vectors with trained codebooks. Odd rows are treated as in `train_and_compress`."""
     rows = _unassigned(vectors, column)
-    return _coded(rows.filter(_fits(codebooks)), rows, codebooks)
+    return _coded(_members(rows, codebooks), rows, codebooks)
 
 
 def decompress(coded: DataFrame, codebooks: Codebooks, column: str = "embedding") -> DataFrame:
@@ -179,4 +192,4 @@ def decompress(coded: DataFrame, codebooks: Codebooks, column: str = "embedding"
         offsets = bounds // n_parts * codebooks.dimension
         return [pa.ListArray.from_arrays(offsets, values.astype(np.float32), mask=codes.is_null())]
 
-    return annotate(coded, F.col("code"), look_up, f"`{column}` array<float>", _PIECE_COMPONENTS // _MOST_ENTRIES)
+    return annotate(coded, F.col("code"), look_up, f"{quoted(column)} array<float>", _CODE_BYTES_PER_PIECE)
