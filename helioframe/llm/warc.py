@@ -69,11 +69,9 @@ def _transaction(page: dict, payload: bytes, original: dict | None, date: str) -
     def companion(kind: str, content_type: str, block: bytes) -> bytes:
         return record(kind, _record_id(date, page, kind), content_type, block, {"WARC-Concurrent-To": capture_id})
 
-    kind, block, described = "response", _RESPONSE_HEAD % len(payload), {"WARC-Payload-Digest": labelled_digest(payload)}
-    if original is None:
-        block += payload
-    else:
-        kind = "revisit"
+    head, described = _RESPONSE_HEAD % len(payload), {"WARC-Payload-Digest": labelled_digest(payload)}
+    kind, block = ("response", head + payload) if original is None else ("revisit", head)
+    if original is not None:
         described |= {
             "WARC-Profile": _SAME_PAYLOAD,
             "WARC-Refers-To": _record_id(date, original, "capture"),
@@ -208,12 +206,14 @@ def _memberships(records: DataFrame) -> DataFrame:
     """The distinct pairs of a `capture_id` and the `record_id` of a record in its transaction."""
     named = records.selectExpr("record_id", "record_type", "explode(concurrent_to) AS other_id")
     ends = f"if(record_type IN {CAPTURE_TYPES}, array(record_id, other_id), array(other_id, record_id))"
+    capture_ids = records.filter(F.col("record_type").isin(*CAPTURE_TYPES)).selectExpr("record_id AS capture_id")
     direct = named.selectExpr(f"{ends}[0] AS capture_id", f"{ends}[1] AS record_id")
-    notes = named.filter("record_type = 'metadata'").select("record_id", "other_id")
-    requests = named.filter("record_type != 'metadata'").selectExpr(f"{ends}[0] AS capture_id", f"{ends}[1] AS other_id")
+    direct = direct.join(capture_ids, "capture_id", "semi").distinct()
+
     request_ids = records.filter("record_type = 'request'").selectExpr("record_id AS other_id")
-    on_requests = notes.join(request_ids, "other_id", "semi").distinct().join(requests.distinct(), "other_id")
-    return direct.union(on_requests.select(direct.columns)).distinct()
+    on_requests = named.filter("record_type = 'metadata'").join(request_ids, "other_id", "semi").distinct()
+    indirect = on_requests.join(direct.withColumnRenamed("record_id", "other_id"), "other_id")
+    return direct.union(indirect.select(direct.columns)).distinct()
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
