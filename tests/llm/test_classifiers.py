@@ -158,7 +158,7 @@ def test_a_long_text_gets_the_score_of_its_worst_passage(spark):
 
 
 def test_the_fit_is_the_minimum_of_the_loss_over_every_single_swap(spark):
-    texts = [f"{prose(n, 3)} elves {('blurk', 'grurk')[n % 2]}" for n in range(60)]
+    texts = [f"{prose(n, 3)} elves {('blurk', '')[n % 2]}" for n in range(60)]
     texts += [f"{prose(n, 3)} {('orcs', 'ents', 'elves')[n % 9 // 4]}" for n in range(60, 150)]
     labels, terms = np.arange(150) < 60, (("elves", "orcs", "ents"),)
     stored = frame(spark, LABELS.schema, [(n, None, int(label)) for n, label in enumerate(labels)])
@@ -169,7 +169,8 @@ def test_the_fit_is_the_minimum_of_the_loss_over_every_single_swap(spark):
         return np.isin(model.cues, list(plain_cues(text))).astype(float)
 
     rows = np.array(list(map(presence, texts)))
-    swaps = np.array([presence(text) - presence(copy) for text in texts for copy in toxicity.counterfactuals(text, terms)])
+    pairs = [(text, copy) for text in texts for copy in toxicity.counterfactuals(text, terms)]
+    swaps = np.array([presence(text) - presence(copy) for text, copy in pairs])
     errors = 1 / (1 + np.exp(-rows @ model.weights - model.bias)) - labels
     pairing = settings.pairing * swaps.T @ swaps @ model.weights
     # Stems are drawn towards 0, so their slopes can be written without the starting weights of words.
