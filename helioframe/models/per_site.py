@@ -131,7 +131,8 @@ def fit_minibatch(
     def validate(records: Iterator[Record]) -> Iterator[Record]:
         for block in records:
             samples = linear.complete_samples(block, window)
-            sums = linear.validation_sums(samples, block["snapshots"].reshape(training.epochs, -1, window.horizon), loss)
+            snapshots = block["snapshots"].reshape(training.epochs, -1, window.horizon)
+            sums = linear.validation_sums(samples, snapshots, loss)
             yield block | {"n_val": len(samples) * window.horizon, "val_sums": sums.ravel()}
 
     def choose_epoch(records: Iterator[Record]) -> Iterator[Record]:

@@ -46,7 +46,8 @@ class TwoLayerNetwork:
 
     def initial_weights(self) -> np.ndarray:
         """A start that needs no random draw: waves over the numbers of both ends of a weight, and biases of 0."""
-        inputs, units, steps = (np.arange(n) + 1 for n in (self.history * len(self.channels), self.n_units, self.horizon))
+        sizes = self.history * len(self.channels), self.n_units, self.horizon
+        inputs, units, steps = (np.arange(size) + 1 for size in sizes)
         layers = np.sin(np.outer(inputs, units)), 0 * units, np.cos(np.outer(units, steps)), 0 * steps
         return np.concatenate(layers, axis=None) / self.n_units
 

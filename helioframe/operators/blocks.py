@@ -120,14 +120,20 @@ def map_records(rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
 
 def map_groups(blocks: DataFrame, keys: Sequence[str], order: Sequence[str], kernel: Kernel, schema: str) -> DataFrame:
     """Call `kernel` once per group, with the group's blocks streaming in one at a time in `order`."""
+    return map_dealt_groups(blocks.repartition(task_count(blocks), *keys), keys, order, kernel, schema)
+
+
+def map_dealt_groups(
+    dealt: DataFrame, keys: Sequence[str], order: Sequence[str], kernel: Kernel, schema: str
+) -> DataFrame:
+    """`map_groups` for blocks whose groups each lie in one task already."""
     group_of = itemgetter(*keys)
 
     def each_group(records: Iterator[Record]) -> Iterator[Record]:
         for _, group in groupby(records, group_of):
             yield from kernel(group)
 
-    ordered = blocks.repartition(task_count(blocks), *keys).sortWithinPartitions(*keys, *order)
-    return map_records(ordered, each_group, schema)
+    return map_records(dealt.sortWithinPartitions(*keys, *order), each_group, schema)
 
 
 def collect_sums(partials: DataFrame, key: str, column: str) -> dict[Any, np.ndarray]:

@@ -9,8 +9,9 @@ from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 
+from helioframe.operators import blocks
 from helioframe.sources.merged_table import DEFAULT_UPKEEP, MergedTable, Upkeep
-from helioframe.sources.storage import job_folder, run_together
+from helioframe.sources.storage import job_folder, run_together, save_report
 from helioframe.sources.tables import FORECASTS, OUTPUT, WEATHER
 from helioframe.streaming import hours, output, weather
 from helioframe.streaming.backfill import DEFAULT_DELIVERIES, Backfill, DeliverySettings
@@ -26,9 +27,8 @@ def _both_feeds(spark: SparkSession, tables_dir: str, folder: str, deliveries: D
 
 
 def _merged_hours(
-    spark: SparkSession, tables_dir: str, out_dir: str | None, deliveries: DeliverySettings, upkeep: Upkeep
+    spark: SparkSession, tables_dir: str, folder: str, deliveries: DeliverySettings, upkeep: Upkeep
 ) -> MergedTable:
-    folder = job_folder(spark, "upsert-hours", out_dir)
     table = hours.open_table(spark, f"{folder}/hours", _PERIOD, upkeep)
     feeds = _both_feeds(spark, tables_dir, folder, deliveries)
     for delivered in zip_longest(*(feed.pending() for feed in feeds)):
@@ -44,7 +44,7 @@ def upsert_hours(
     upkeep: Upkeep = DEFAULT_UPKEEP,
 ) -> DataFrame:
     """Keep a stored hourly table current by merging deliveries of new, late and repeated readings into it."""
-    return _merged_hours(spark, tables_dir, out_dir, deliveries, upkeep).read()
+    return _merged_hours(spark, tables_dir, job_folder(spark, "upsert-hours", out_dir), deliveries, upkeep).read()
 
 
 def compact_hours(
@@ -54,9 +54,15 @@ def compact_hours(
     deliveries: DeliverySettings = DEFAULT_DELIVERIES,
     upkeep: Upkeep = DEFAULT_UPKEEP,
 ) -> DataFrame:
-    """Bring the table of `upsert_hours` up to date and compact it, so that reading it is a plain scan."""
-    table = _merged_hours(spark, tables_dir, out_dir, deliveries, upkeep)
+    """Bring the table of `upsert_hours` up to date and compact it, so that reading it is a plain scan.
+
+    Saves `superseded`: the folders that earlier runs wrote and no reader needs any more, for your retention job.
+    """
+    folder = job_folder(spark, "compact-hours", out_dir)
+    table = _merged_hours(spark, tables_dir, folder, deliveries, upkeep)
     table.compact()
+    superseded = [{"folder": path} for path in table.superseded_folders()]
+    save_report(blocks.from_records(spark, superseded, "folder string"), f"{folder}/superseded")
     return table.read()
 
 

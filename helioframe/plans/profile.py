@@ -120,6 +120,12 @@ def correlation_matrix(spark: SparkSession, tables_dir: str, offset_hours: int =
     return correlation.correlation_pairs(paired, MEASURES_AND_TARGET)
 
 
+def fleet_correlations(spark: SparkSession, tables_dir: str, offset_hours: int = UTC_OFFSET_HOURS) -> DataFrame:
+    """The whole fleet's correlation matrix of the weather measures per year, which shows inputs that drift apart."""
+    hours = cleaning.weather_hours(WEATHER.read(spark, tables_dir), offset_hours)
+    return correlation.correlation_pairs(hours, MEASURES, ["year"])
+
+
 def daily_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each site's typical day: the median and quartiles of output for every hour of the day."""
     return distributions.hour_of_day_quartiles(OUTPUT.read(spark, tables_dir))

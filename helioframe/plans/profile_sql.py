@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from helioframe.columns import COORDINATES, MEASURES, MEASURES_AND_TARGET
-from helioframe.plans.feeds_sql import PAIRED_HOURS, STAMPED_OUTPUT, STAMPED_WEATHER
+from helioframe.plans.feeds_sql import HOURLY_WEATHER, PAIRED_HOURS, STAMPED_OUTPUT, STAMPED_WEATHER
 from helioframe.plans.fragments_sql import each, finite
 
 _WEATHER_DATA = ("dt_iso", *COORDINATES, *MEASURES, "weather_description")
@@ -78,15 +78,23 @@ SELECT site_id, weather_description, n_pairs, q25, q50, q75, least(q25, min(kwp)
     greatest(q75, max(kwp) FILTER (inside)) AS whisker_high, count(*) FILTER (NOT inside) AS n_outliers
 FROM fenced GROUP BY site_id, weather_description, n_pairs, q25, q50, q75"""
 
-CORRELATION_MATRIX = f"""
-WITH cells AS (
-    SELECT site_id, ts, {long_form(MEASURES_AND_TARGET, "name", "x")} FROM ({PAIRED_HOURS})
-), pairs AS (
-    SELECT site_id, a.name AS var_a, b.name AS var_b, if(b.x IS NULL, NULL, a.x) AS x, if(a.x IS NULL, NULL, b.x) AS y
-    FROM cells a JOIN cells b USING (site_id, ts)
-)
-SELECT site_id, var_a, var_b, count(x) AS n_pairs, if(min(x) < max(x) AND min(y) < max(y), corr(x, y), NULL) AS r
-FROM pairs GROUP BY ALL"""
+
+def _correlations(hours: str, columns: Sequence[str], key: str) -> str:
+    return f"""
+    WITH cells AS (
+        SELECT site_id, ts, {long_form(columns, "name", "x")} FROM ({hours})
+    ), pairs AS (
+        SELECT site_id, ts, a.name AS var_a, b.name AS var_b,
+            if(b.x IS NULL, NULL, a.x) AS x, if(a.x IS NULL, NULL, b.x) AS y
+        FROM cells a JOIN cells b USING (site_id, ts)
+    )
+    SELECT {key}, var_a, var_b, count(x) AS n_pairs, if(min(x) < max(x) AND min(y) < max(y), corr(x, y), NULL) AS r
+    FROM pairs GROUP BY ALL"""
+
+
+CORRELATION_MATRIX = _correlations(PAIRED_HOURS, MEASURES_AND_TARGET, "site_id")
+
+FLEET_CORRELATIONS = _correlations(HOURLY_WEATHER, MEASURES, "year(ts)::INT AS year")
 
 FEATURE_RANKING = f"""
 WITH classed AS (

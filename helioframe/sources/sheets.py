@@ -4,6 +4,8 @@ Lines end at LF or CRLF and empty ones are ignored. The first is the header. Cel
 comma, without quoting. A data line is malformed if it has another cell count than its header.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -86,21 +88,24 @@ def malformed_lines(files: DataFrame) -> DataFrame:
     return _data_lines(_with_header(files)).where("size(cells) != size(header)").select(*_LINE_KEY, "feed", "line")
 
 
-def weather_lines(files: DataFrame) -> DataFrame:
-    """The well-formed lines of all weather sheets as typed rows.
+def weather_lines(files: DataFrame, further_measures: Sequence[str] = ()) -> DataFrame:
+    """The well-formed lines of all weather sheets as typed rows, with any `further_measures` at the end.
 
     Columns are found by header name, once per piece. Absent columns and unreadable numbers are null.
     """
-    numbers = (*COORDINATES, *MEASURES)
+    further = {f"further_{place}": name for place, name in enumerate(further_measures)}
+    numbers = (*COORDINATES, *MEASURES, *further)
     columns = ("dt_iso", *numbers, "weather_description")
-    spellings = F.lit([SHEET_SPELLINGS.get(name, name) for name in columns])
+    spellings = F.lit([(SHEET_SPELLINGS | further).get(name, name) for name in columns])
     places = F.transform(spellings, lambda name: F.array_position("header", name).cast("int") - 1)
     lines = _well_formed_lines(_with_header(files.where("feed = 'wx'")).withColumn("places", places))
     cells = (f"trim(get(cells, get(places, {i}))) AS {name}" for i, name in enumerate(columns))
     typed = lines.selectExpr(*_LINE_KEY, *cells).withColumns(
         {name: parse_decimal(name) if name in numbers else F.expr(f"nullif({name}, '')") for name in columns}
     )
-    return typed.withColumns({name: finite(name) for name in numbers}).to(StructType.fromDDL(WEATHER_LINES_SCHEMA))
+    schema = StructType.fromDDL(", ".join([WEATHER_LINES_SCHEMA, *(f"{name} double" for name in further)]))
+    finished = typed.withColumns({name: finite(name) for name in numbers}).to(schema)
+    return finished.toDF(*map(further.get, schema.names, schema.names))
 
 
 def output_lines(files: DataFrame, offset_hours: int = UTC_OFFSET_HOURS) -> DataFrame:
@@ -113,10 +118,12 @@ def output_lines(files: DataFrame, offset_hours: int = UTC_OFFSET_HOURS) -> Data
     return typed.to(StructType.fromDDL(OUTPUT_LINES_SCHEMA))
 
 
-def as_feeds(files: DataFrame, offset_hours: int = UTC_OFFSET_HOURS) -> tuple[DataFrame, DataFrame]:
+def as_feeds(
+    files: DataFrame, offset_hours: int = UTC_OFFSET_HOURS, further_measures: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
     """The sheets as a raw weather and a raw output feed. A line's `reading_id` is its file and line number."""
     stacking_order = ("* EXCEPT (file_id, line_no)", "struct(file_id, line_no) AS reading_id")
-    weather, output = weather_lines(files), output_lines(files, offset_hours)
+    weather, output = weather_lines(files, further_measures), output_lines(files, offset_hours)
     return weather.selectExpr(*stacking_order), output.selectExpr(*stacking_order)
 
 

@@ -209,7 +209,7 @@ def test_the_shards_of_a_long_site_mix_its_years_and_are_averaged_after_every_ep
     state = np.stack([per_site.same_hour_weights(HOURLY_WINDOWS), *np.zeros((2, 73, 24))])
     for step in (1, 2, 3):
         moved = []
-        for x, y in map(inputs_and_targets, samples):
+        for x, y in (np.hsplit(own, [73]) for own in samples):
             gradient = 2 * x.T @ (x @ state[0] - y) / y.size
             first, second = 0.9 * state[1] + 0.1 * gradient, 0.999 * state[2] + 0.001 * gradient**2
             change = first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)

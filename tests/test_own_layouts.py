@@ -9,18 +9,20 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from helioframe.columns import CYCLICAL, MEASURES, PHYSICAL, MissingColumnsError
+from helioframe.measures import Measures
 from helioframe.models.conv_network import ConvSettings
+from helioframe.models.trainer import Averaging
 from helioframe.operators import model_input, windows
 from helioframe.plans import datasets, networks, preparation
 from helioframe.plans.preparation_sql import PREPARED_HOLDOUT
 from helioframe.plans.source import Source
 from helioframe.settings import DAILY_WINDOWS, TrainingSettings
-from helioframe.sources import site_tables
+from helioframe.sources import sheet_pieces, sheets, site_tables
 from helioframe.sources.folder import Folder
 from helioframe.sources.folds import PreparedStore
 from helioframe.sources.layout import FeedLayout
 from helioframe.sources.runs import RunFolder
-from helioframe.sources.tables import CONV_NETWORKS, OUTPUT, WEATHER, read_feeds
+from helioframe.sources.tables import CONV_NETWORKS, OUTPUT, SHEET_FILES, WEATHER, read_feeds
 from tests.building import feeds_of, frame, hour, values, write_tables
 from tests.comparison import assert_same_table, run_sql
 
@@ -72,11 +74,19 @@ def test_every_measure_is_a_channel_of_the_samples_and_of_the_network(spark, own
         (sample,) = samples.where("site_id = 1 AND start_pos = 0").collect()
         assert sample.x_hist[0] == pytest.approx(np.hstack(row[5:]).tolist())
 
-    networks.train_conv_forecaster(spark, "", str(tmp_path), TrainingSettings(1), network=ConvSettings(1, 2), source=source)
+    small = {"training": TrainingSettings(1), "network": ConvSettings(1, 2), "averaging": Averaging(per_epoch=1)}
+    networks.train_conv_forecaster(spark, "", str(tmp_path), source=source, **small)
     channels = CONV_NETWORKS.read(spark, PreparedStore.open(spark, str(tmp_path)).path).first().channels
     assert tuple(channels[: len(NAMES)]) == NAMES
 
 
+def test_sheets_can_bring_further_measures(spark):
+    uploads = [(1, 1, "wx", "a", "dt_iso,UV index,Ghi\nt,7.5,1\nt,junk,2"), (2, 1, "wx", "b", "Ghi,dt_iso\n3,t")]
+    weather, _ = sheets.as_feeds(sheet_pieces.whole(frame(spark, SHEET_FILES.schema, uploads)), 10, ["UV index"])
+    assert Measures.of(weather).names == (*MEASURES, "UV index")
+    assert values(weather, "ghi", "UV index") == [(1, 7.5), (2, None), (3, None)]
+
+
 def test_unusable_feeds_fail_before_anything_is_written(spark, awkward_dir, tmp_path):
     weather, output = own_feeds(spark, awkward_dir)
     with pytest.raises(MissingColumnsError, match="dt_iso, lon, clouds_all"):

@@ -78,7 +78,7 @@ def test_saved_state_gives_the_validation_rows_of_its_preparation_again(spark, a
 def test_a_fleet_is_profiled_and_evaluated_on_its_own_clock(spark, eastern_european_dir, tmp_path):
     paths = WEATHER.path(eastern_european_dir), OUTPUT.path(eastern_european_dir), f"{tmp_path}/prepared"
     preparation.prepare(spark, *paths, offset_hours=2, profile_first=True)
-    pairs = spark.read.parquet(f"{tmp_path}/prepared/profile/correlations")
+    pairs = spark.read.parquet(f"{PreparedStore.open(spark, paths[2]).path}/profile/correlations")
     assert values(pairs.where("site_id = 1 AND var_a = 'ghi' AND var_b = 'kwp'"), "r") == [pytest.approx(1)]
 
     scaler = {"model_id": 1, "feature": "kwp", "scaling_mode": "standard", "mean_value": 0.0, "std_value": 1.0}

@@ -24,7 +24,8 @@ def names(folder):
 def test_preparation_saves_what_evaluation_needs_and_a_rerun_replaces_it(spark, awkward_dir, tmp_path):
     paths = WEATHER.path(awkward_dir), OUTPUT.path(awkward_dir), str(tmp_path)
     preparation.prepare(spark, *paths, split=CROSS_VALIDATION)
-    assert names(Path(PreparedStore.open(spark, str(tmp_path)).path, "scalers")) == {f"fold={fold}" for fold in range(4)}
+    earlier = Path(PreparedStore.open(spark, str(tmp_path)).path)
+    assert names(earlier / "scalers") == {f"fold={fold}" for fold in range(4)}
 
     prepared = preparation.prepare(spark, *paths, scaling_mode="minmax", profile_first=True)
     store = PreparedStore.open(spark, str(tmp_path))
