@@ -16,12 +16,12 @@ from helioframe.settings import require_positive
 from helioframe.sources.folder import TidyFolder
 from helioframe.sources.storage import parquet_writer
 
-# Reduces rows of several versions, each with its `version`, to the current ones. Resolving the newest
-# versions first must not change the result.
-Resolve = Callable[[DataFrame], DataFrame]
 # By partition number, the bytes of each version that holds rows of it, oldest first.
 Index = dict[int, dict[int, int]]
 
+# Up to this size on disk, the keys of all versions but each partition's oldest are broadcast.
+SMALL_DELTA_BYTES = 8 << 20
+
 _PERIOD_NUMBERS = {
     "day": "year({0}) * 10000 + month({0}) * 100 + day({0})",
     "month": "year({0}) * 100 + month({0})",
@@ -41,10 +41,21 @@ def by_site_bucket(n_buckets: int) -> str:
     return f"pmod(xxhash64(site_id), {n_buckets})"
 
 
-def newest_per(*keys: str) -> Resolve:
+@dataclass(frozen=True)
+class MergeRule:
+    """`resolve` reduces the rows that share `keys`, each with its `version`, to the current ones.
+
+    Resolving the newest versions first must not change the result.
+    """
+
+    keys: tuple[str, ...]
+    resolve: Callable[[DataFrame], DataFrame]
+
+
+def newest_per(*keys: str) -> MergeRule:
     """The rule that a version's rows replace all older ones with the same `keys`."""
     age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("version")))
-    return lambda rows: rows.withColumn("age", age).where("age = 1")
+    return MergeRule(keys, lambda rows: rows.withColumn("age", age).where("age = 1"))
 
 
 @dataclass(frozen=True)
@@ -76,6 +87,10 @@ def _folders(index: Index) -> list[str]:
     return [f"version={version}/part={part}" for part, versions in index.items() for version in versions]
 
 
+def _sliced(index: Index, chosen: slice) -> Index:
+    return {part: dict(list(versions.items())[chosen]) for part, versions in index.items()}
+
+
 def _number(name: str) -> int:
     return int(name.rpartition("=")[2])
 
@@ -84,18 +99,29 @@ class MergedTable:
     """A table at `path` with the given schema, partitioned by an integer SQL expression over its key columns."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partitioning: str, resolve: Resolve, upkeep: Upkeep
+        self, spark: SparkSession, path: str, schema: str, partitioning: str, rule: MergeRule, upkeep: Upkeep
     ) -> None:
         self._spark, self._folder = spark, TidyFolder(spark, path)
         self._schema, self._columns = schema, spark.read.schema(schema).parquet().columns
-        self._partitioning, self._resolve, self._upkeep = partitioning, resolve, upkeep
+        self._partitioning, self._rule, self._upkeep = partitioning, rule, upkeep
 
     def read(self) -> DataFrame:
-        """The table as of the last finished merge. Partitions with a single version are read without a shuffle."""
+        """The table as of the last finished merge.
+
+        Partitions with a single version are read without a shuffle. While the later versions are small, so are
+        all rows that they leave alone.
+        """
         index = self._indexes(1)[-1]
         layered = {part: versions for part, versions in index.items() if len(versions) > 1}
-        settled = self._scan({part: index[part] for part in index.keys() - layered.keys()}).select(self._columns)
-        return settled.union(self._resolve(self._scan(layered)).select(self._columns)) if layered else settled
+        settled = self._scan({part: index[part] for part in index.keys() - layered.keys()})
+        if not layered:
+            return settled.select(self._columns)
+        oldest, later = _sliced(layered, slice(1)), _sliced(layered, slice(1, None))
+        base, deltas = self._scan(oldest), self._scan(later)
+        if sum(sum(sizes.values()) for sizes in later.values()) <= SMALL_DELTA_BYTES:
+            touched, keys = F.broadcast(deltas.select(*self._rule.keys)), list(self._rule.keys)
+            settled, base = settled.unionByName(base.join(touched, keys, "anti")), base.join(touched, keys, "semi")
+        return settled.select(self._columns).union(self._rule.resolve(base.unionByName(deltas)).select(self._columns))
 
     def merge(self, changes: DataFrame) -> None:
         """Store `changes` as a new version, and compact the partitions that are then due."""
@@ -129,8 +155,9 @@ class MergedTable:
 
     def _store(self, rows: DataFrame, replacing: Index) -> None:
         name = self._claim_next("version")
-        resolved = self._resolve(rows).selectExpr(*self._columns, f"{self._partitioning} AS part")
-        parquet_writer(resolved.hint("rebalance", "part")).save(f"{self._folder.path}/{name}", partitionBy="part")
+        resolved = self._rule.resolve(rows).selectExpr(*self._columns, f"{self._partitioning} AS part")
+        clustered = resolved.hint("rebalance", "part").sortWithinPartitions("part", *self._rule.keys)
+        parquet_writer(clustered).save(f"{self._folder.path}/{name}", partitionBy="part")
         written = self._folder.bytes_by_folder(f"{name}/part=*/*.parquet")
         if not written:
             self._folder.discard(name)

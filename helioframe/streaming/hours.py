@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from helioframe.columns import HOUR_KEY, MEASURES, TARGET
 from helioframe.operators import cleaning
-from helioframe.sources.merged_table import DEFAULT_UPKEEP, MergedTable, Upkeep, by_period
+from helioframe.sources.merged_table import DEFAULT_UPKEEP, MergedTable, MergeRule, Upkeep, by_period
 from helioframe.streaming.runner import StreamRunner
 
 SCHEMA = """site_id bigint, ts timestamp_ntz, wx_reading_id bigint, temp_k double, dew_point double, pressure bigint,
@@ -39,7 +39,7 @@ def _keep_first_readings(sides: DataFrame) -> DataFrame:
 
 def open_table(spark: SparkSession, path: str, period: str = "day", upkeep: Upkeep = DEFAULT_UPKEEP) -> MergedTable:
     """The table of hours at `path`, partitioned by `period`. A side that was never delivered is null."""
-    return MergedTable(spark, path, SCHEMA, by_period("ts", period), _keep_first_readings, upkeep)
+    return MergedTable(spark, path, SCHEMA, by_period("ts", period), MergeRule(HOUR_KEY, _keep_first_readings), upkeep)
 
 
 def apply_delivery(table: MergedTable, weather: DataFrame, output: DataFrame) -> None:

@@ -4,11 +4,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from helioframe.columns import HOUR_KEY, TARGET
+from helioframe.columns import HOUR_KEY, SITE_KEY, TARGET
 from helioframe.operators import cleaning, scoring
 from helioframe.operators.scoring import DAY_KEY
 from helioframe.settings import HOURLY_WINDOWS
-from helioframe.sources.merged_table import DEFAULT_UPKEEP, MergedTable, Upkeep, by_period, by_site_bucket, newest_per
+from helioframe.sources.merged_table import (
+    DEFAULT_UPKEEP,
+    MergedTable,
+    MergeRule,
+    Upkeep,
+    by_period,
+    by_site_bucket,
+    newest_per,
+)
 from helioframe.streaming.runner import StreamRunner
 
 HISTORY_SCHEMA = "site_id bigint, hours array<struct<ts: timestamp_ntz, reading_id: bigint, kwp: double>>"
@@ -36,7 +44,7 @@ def open_histories(
         hours = cleaning.first_per_hour(histories.selectExpr("site_id", "inline(hours)"))
         return hours.withColumn("age", age).where(f"age <= {history}").groupBy("site_id").agg(in_order)
 
-    return MergedTable(spark, path, HISTORY_SCHEMA, by_site_bucket(n_buckets), keep_latest, upkeep)
+    return MergedTable(spark, path, HISTORY_SCHEMA, by_site_bucket(n_buckets), MergeRule(SITE_KEY, keep_latest), upkeep)
 
 
 def start_histories(output: DataFrame, table: MergedTable, runner: StreamRunner) -> StreamingQuery:

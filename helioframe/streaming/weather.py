@@ -5,7 +5,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from helioframe.columns import HOUR_KEY, MEASURES, SKY_MEASURES
 from helioframe.operators import cleaning, features, summaries
-from helioframe.sources.merged_table import DEFAULT_UPKEEP, MergedTable, Upkeep, by_period, by_site_bucket, newest_per
+from helioframe.sources.merged_table import (
+    DEFAULT_UPKEEP,
+    MergedTable,
+    MergeRule,
+    Upkeep,
+    by_period,
+    by_site_bucket,
+    newest_per,
+)
 from helioframe.streaming.runner import StreamRunner
 
 ENRICHED_SCHEMA = """reading_id bigint, site_id bigint, ts timestamp_ntz, solar_zenith float, solar_azimuth float,
@@ -14,14 +22,13 @@ ENRICHED_SCHEMA = """reading_id bigint, site_id bigint, ts timestamp_ntz, solar_
 STATISTICS_SCHEMA = """site_id bigint, measure string, n_values bigint, n_missing bigint,
     mean_value double, std_value double, min_value double, max_value double"""
 
-
-def _once_per_reading(enriched: DataFrame) -> DataFrame:
-    return enriched.dropDuplicates([*HOUR_KEY, "reading_id"])
+_READING_KEY = (*HOUR_KEY, "reading_id")
+_ONCE_PER_READING = MergeRule(_READING_KEY, lambda enriched: enriched.dropDuplicates(list(_READING_KEY)))
 
 
 def open_enriched(spark: SparkSession, path: str, period: str = "day", upkeep: Upkeep = DEFAULT_UPKEEP) -> MergedTable:
     """The table of enriched readings at `path`, partitioned by `period`: one row per reading."""
-    return MergedTable(spark, path, ENRICHED_SCHEMA, by_period("ts", period), _once_per_reading, upkeep)
+    return MergedTable(spark, path, ENRICHED_SCHEMA, by_period("ts", period), _ONCE_PER_READING, upkeep)
 
 
 def start_enriching(weather: DataFrame, table: MergedTable, runner: StreamRunner) -> StreamingQuery:
