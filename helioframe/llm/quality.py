@@ -113,6 +113,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, settings: CoTraining = CoTra
 
     Null labels and labels without a document are ignored, and of several for one id the highest counts. Unless
     both labels occur at least once per calibration fold, nothing is learned and the model gives every text 0.5.
+    A null text is an empty one. Each repeat of a row is an example of its own, and may fall into another
+    calibration fold, so remove copies first where they make up much of the labelled rows.
     """
     require_columns(docs, ("doc_id", "text", *settings.metadata), "documents")
     require_columns(labels, ("doc_id", "quality"), "labels")

@@ -6,9 +6,11 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from helioframe.llm import language, quality, toxicity
+from helioframe.llm import language, quality, quality_views, toxicity
+from helioframe.llm.logistic import fit_calibration, fit_logistic, sigmoid
 from helioframe.llm.tables import DOCUMENTS, LABELS
 from tests.building import frame, values
 from tests.llm.corpora import (
@@ -94,6 +96,38 @@ def test_metadata_teaches_the_content_view_a_kind_of_spam_that_no_label_shows(sp
     assert_scored_like_any_other(scored)
 
 
+def test_co_training_equals_a_run_on_one_machine(spark):
+    truth, known = np.arange(240) % 2, np.r_[0:90:2, 1:90:2]
+    pages = [(prose(n, 30), "library") if good else (prose(n, 30).upper(), "farm") for n, good in enumerate(truth)]
+    docs = frame(spark, DOCUMENTS.schema, [(n, text, "aa", source, None) for n, (text, source) in enumerate(pages)])
+    slots = values(docs.withColumn("slots", quality_views.metadata_slots(["source", "lang"])), "doc_id", "slots")
+    views = (
+        np.array(quality_views.content_features(pa.array([text for text, _ in pages])).to_pylist()),
+        np.array([np.bincount(own, minlength=quality_views.METADATA_SLOTS) for _, own in slots], float),
+    )
+
+    def calibrated(features, penalty, teacher):
+        """The log-odds of all rows, and of the labelled ones while each was held out."""
+        taught = np.flatnonzero((np.abs(teacher) >= np.log(0.9 / 0.1)) & (np.arange(240) >= 90))
+
+        def trained_on(rows):
+            labels = np.append(truth[rows], teacher[taught] > 0)
+            return fit_logistic(features[np.append(rows, taught)], labels, penalty).margins(features)[:, None]
+
+        without = [trained_on(np.delete(known, slice(fold, None, 3))) for fold in range(3)]
+        held_out = np.array([without[place % 3][row] for place, row in enumerate(known)])
+        return map(fit_calibration(held_out, truth[known]).margins, (trained_on(known), held_out))
+
+    log_odds = np.zeros((2, 240))
+    for _ in range(3):
+        log_odds, held_out = zip(*map(calibrated, views, (1e-3, 1.0), log_odds[::-1]))
+    expected = sigmoid(fit_calibration(np.transpose(held_out), truth[known]).margins(np.transpose(log_odds)))
+    labels = frame(spark, LABELS.schema, [(n, truth[n], None) for n in known])
+    model = quality.fit_quality(docs, labels, quality.CoTraining(exchanges=2, confidence=0.9))
+    assert model.pseudo_labels == {"content": 150, "metadata": 150}
+    np.testing.assert_allclose([row["score"] for row in by_id(quality.score_quality(docs, model))], expected, 1e-4)
+
+
 def test_without_both_quality_labels_every_text_is_kept(spark):
     docs = with_clashing_columns(numbered(spark, [(0, "some"), (0, "some"), (None, "text")]), "label", "weight")
     model = quality.fit_quality(docs, frame(spark, LABELS.schema, [(0, 1, None), (0, 0, None), (None, 0, None)]))

@@ -83,6 +83,12 @@ def test_held_out_quality_is_recognised(spark, corpus_dir):
     assert rows.kept[rows.quality == 0].mean() <= 0.1
 
 
+def test_with_enough_labels_toxicity_is_caught_in_every_language(spark, sample_root):
+    rows = beside_the_inputs(jobs.rate_toxicity, spark, str(sample_root / "sf0.1")).query("held_out")
+    recall = rows[rows.toxic == 1].groupby("lang").predicted.mean()
+    assert len(recall) == 4 and recall.min() >= 0.85 and rows.predicted[rows.toxic == 0].mean() <= 0.01
+
+
 def test_held_out_toxicity_is_recognised(spark, corpus_dir):
     rows = beside_the_inputs(jobs.rate_toxicity, spark, corpus_dir)
     assert rows.predicted.tolist() == (rows.score >= 0.3).astype(int).tolist()
