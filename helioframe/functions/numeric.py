@@ -39,7 +39,8 @@ def vector(values: Iterable[str], element_type: str = "double") -> Column:
 
 def one_hot(place: str, width: str) -> Column:
     """A list of `width` zeros, with a 1 at the 0-based `place` unless that is null."""
-    return F.expr(f"transform(array_repeat(0, zeroifnull({width})), (zero, i) -> int(i <=> {place}))")
+    flagged = f"concat(array_repeat(0, {place}), array(1), array_repeat(0, {width} - {place} - 1))"
+    return F.expr(f"if({place} IS NULL, array_repeat(0, zeroifnull({width})), {flagged})")
 
 
 def name_at(names: Iterable[str], index: str) -> Column:

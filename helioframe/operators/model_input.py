@@ -53,8 +53,9 @@ def prepare_folds(
     nested = [name for name in measures.scaled if name not in DAYLIGHT_TIMING and split.n_folds > 1]
     scalers = scaling.fit(enrich_folds(numbered, split), measures.scaled, mode, nested)
     attached = scaling.attach(encode_folds(numbered, split), scalers, measures.scaled)
-    # With the flags last, Spark splits this projection. Fused with the join, it is too long for the JVM to compile.
-    return encoding.flag_classes(scaling.scale(attached, measures.scaled))
+    prepared = encoding.flag_classes(scaling.scale(attached, measures.scaled))
+    # A lambda makes Spark split this projection. Fused with the join, it is too long for the JVM to compile.
+    return prepared.withColumn(TARGET, F.expr(f"transform(array({TARGET}), same -> same)[0]"))
 
 
 def covariate_channels(measures: Measures = STANDARD_MEASURES) -> Column:
