@@ -1,41 +1,42 @@
 """Computing a function of byte strings once per distinct argument."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from helioframe.llm.batches import flat_bytes
-
-MEMO_BYTES = 48 << 20
-
-# What Python needs for a dictionary slot and two byte strings, beside their content.
-_ENTRY_BYTES = 120
+MEMO_BYTES = 32 << 20
 
 
 class Memo:
-    """A vectorised function from byte strings to byte strings that remembers about `limit` bytes of results.
+    """A vectorised function from byte strings to byte strings that remembers about `limit` bytes of its calls.
 
-    When it is full, it keeps only what the latest call asked for, which includes everything frequent.
+    When it is full, it forgets the third of its entries that were asked for least recently.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], Sequence[bytes]], limit: int = MEMO_BYTES) -> None:
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], limit: int = MEMO_BYTES) -> None:
         self._compute, self._limit = compute, limit
-        self._known: dict[bytes, bytes] = {}
-        self._size = 0
+        self._keys, self._results = pa.array([], pa.binary()), pa.array([], pa.large_binary())
+        self._ages = np.empty(0, np.int32)
 
     def __call__(self, arguments: pa.Array) -> tuple[pa.Array, pa.Array]:
         """The results for the distinct `arguments`, and for each argument the place of its result."""
-        encoded = arguments.dictionary_encode()
-        keys = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        results = list(map(self._known.get, keys))
-        if unseen := [place for place, result in enumerate(results) if result is None]:
-            asked = encoded.dictionary.take(unseen)
-            computed = self._compute(asked)
-            for place, result in zip(unseen, computed, strict=True):
-                results[place] = self._known[keys[place]] = result
-            self._size += len(unseen) * _ENTRY_BYTES + len(flat_bytes(asked)[0]) + sum(map(len, computed))
-        distinct = pa.array(results, pa.large_binary())
-        if self._size > self._limit:
-            self._known = dict(zip(keys, results, strict=True))
-            self._size = len(keys) * _ENTRY_BYTES + encoded.dictionary.nbytes + distinct.nbytes
-        return distinct, encoded.indices
+        asked = arguments.dictionary_encode()
+        places = pc.index_in(self._keys, asked.dictionary)
+        slots = np.full(len(asked.dictionary), -1)
+        slots[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid().to_numpy(zero_copy_only=False))
+        if len(unseen := np.flatnonzero(slots < 0)):
+            slots[unseen] = len(self._keys) + np.arange(len(unseen))
+            self._remember(asked.dictionary.take(unseen))
+        self._ages += 1
+        self._ages[slots] = 0
+        results = self._results.take(slots)
+        if self._keys.nbytes + self._results.nbytes > self._limit:
+            kept = np.sort(np.argsort(self._ages, kind="stable")[: len(self._ages) * 2 // 3])
+            self._keys, self._results, self._ages = self._keys.take(kept), self._results.take(kept), self._ages[kept]
+        return results, asked.indices
+
+    def _remember(self, keys: pa.Array) -> None:
+        self._results = pa.concat_arrays([self._results, self._compute(keys).cast(pa.large_binary())])
+        self._keys, self._ages = pa.concat_arrays([self._keys, keys]), np.pad(self._ages, (0, len(keys)))

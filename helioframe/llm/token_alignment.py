@@ -40,7 +40,6 @@ ID_PAIR = np.dtype([("b_id", "<i4"), ("a_id", "<i4"), ("n_links", "<i4")])
 BROADCAST_PAIRS = 1 << 21
 
 _KEYED_PAIR = np.dtype([("pair", "<i8"), ("n_links", "<i4")])
-_PIECE_BYTES = 1 << 20
 _TALLY_BYTES = 16 << 20
 # Links are listed in text order. A link's step says on which sides it has moved on to a new token.
 _NEW_A, _NEW_B, _NEW_GROUP = 1, 2, 3
@@ -57,7 +56,7 @@ class Aligner:
         self._sides = a, b
         self._window_alignments = Memo(self._align_windows)
 
-    def _align_windows(self, windows: pa.Array) -> Sequence[bytes]:
+    def _align_windows(self, windows: pa.Array) -> pa.Array:
         """For each window of A ids and then inverted B ids: the steps of its links, and then its groups as text."""
         data, bounds = flat_bytes(windows)
         is_a = data.view(np.int32) >= 0
@@ -77,7 +76,7 @@ class Aligner:
         text, group_bounds = flat_bytes(groups)
         steps = cut_bytes(step_at[link_starts], np.searchsorted(link_starts, window_starts))
         texts = cut_bytes(text, group_bounds[np.searchsorted(group_starts, window_starts)])
-        return pc.binary_join_element_wise(steps, texts, b"\0").to_numpy(zero_copy_only=False)
+        return pc.binary_join_element_wise(steps, texts, b"\0")
 
     def _tokenize(self, texts: pa.Array) -> list[pa.ListArray]:
         """The ids of both sides. A text that either fails to spell back has none on both."""
@@ -164,7 +163,7 @@ def align_tokens(docs: DataFrame, a_path: str, b_path: str, outputs: Sequence[st
         return [aligned[name] for name in outputs]
 
     schema = ", ".join(f"{name} {OUTPUTS[name]}" for name in outputs)
-    return annotate(docs, whole_text(), align_piece, schema, _PIECE_BYTES)
+    return annotate(docs, whole_text(), align_piece, schema)
 
 
 def _unpacked(id_pairs: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -5,7 +5,7 @@ ids of the whole text because no token runs on from a visible character into a s
 """
 
 import json
-from array import array
+import os
 from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
@@ -14,12 +14,12 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from helioframe.llm.batches import cut_bytes, flat_bytes
+from helioframe.llm.batches import cut_bytes, flat_bytes, offsets_of
 from helioframe.llm.bpe import BYTE_OF_CHARACTER
 from helioframe.llm.memo import Memo
 
-_SPACE_MARK = "▁"
-_PROBE = " It's 12 cafés, \n\n  so\tgo! \r\n On  and on. "
+_SPACE_MARK = "\u2581"
+_PROBE = " It's 12 caf\u00e9s, \n\n  so\tgo! \r\n On  and on. "
 
 
 def _words(spaced: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -42,15 +42,16 @@ class Vocabulary:
     """`tokens` holds the bytes of each id. `encode_all` gives the ids of texts that each start with a space."""
 
     def __init__(self, tokens: Sequence[bytes], encode_all: Callable[[list[str]], Iterable[list[int]]]) -> None:
-        def encode_words(words: pa.Array) -> list[bytes]:
+        def encode_words(words: pa.Array) -> pa.Array:
             texts = words.view(pa.string()).to_numpy(zero_copy_only=False).tolist()
-            return [array("i", ids).tobytes() for ids in encode_all(texts)]
+            ids = pa.array(encode_all(texts), pa.list_(pa.int32()))
+            return cut_bytes(ids.values.to_numpy(), offsets_of(ids))
 
         self.tokens = pa.array(tokens, pa.large_binary())
         self.lengths = np.array([len(token) for token in tokens], np.int64)
         self.is_space_marked = np.array([token.startswith(b" ") for token in tokens])
         self._word_ids = Memo(encode_words)
-        runs_on = any(b" " in token.decode(errors="ignore").lstrip().encode() for token in tokens)
+        runs_on = any(" " in token.decode(errors="ignore").lstrip() for token in tokens)
         if runs_on or self.encode(pa.array([_PROBE])).to_pylist() != list(encode_all([_PROBE])):
             raise ValueError("tokenizers whose tokens run on into the next word are not supported")
 
@@ -63,6 +64,8 @@ class Vocabulary:
     def _byte_level(cls, definition: str) -> "Vocabulary":
         if "ByteLevel" not in json.dumps(json.loads(definition)["pre_tokenizer"]):
             raise ValueError("only byte-level JSON vocabularies are supported")
+        # A task has one core, and the library would otherwise start a thread for each that the machine has.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         library = Tokenizer.from_str(definition)
         library.encode_special_tokens = True
         library.no_truncation()

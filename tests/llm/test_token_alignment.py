@@ -8,6 +8,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -101,13 +102,14 @@ def test_a_window_is_aligned_once_across_batches(monkeypatch):
     assert asked == [2, 1]
 
 
-def test_a_full_memo_keeps_only_the_latest_arguments():
+def test_a_full_memo_forgets_what_was_asked_least_recently():
     asked = []
-    memo = Memo(lambda keys: asked.extend(keys.to_pylist()) or [key.upper() for key in keys.to_pylist()], limit=1)
-    for keys in ([b"a", b"b", b"a"], [b"b", b"c"], [b"a", b"c"]):
-        results, places = memo(pa.array(keys))
-        assert results.take(places).to_pylist() == [key.upper() for key in keys]
-    assert asked == [b"a", b"b", b"c", b"a"]
+    memo = Memo(lambda keys: asked.extend(keys.to_pylist()) or pc.binary_reverse(keys), limit=500)
+    for letters in ("aba", "b", "c", "cb", "ac", ""):
+        keys = [letter.encode().ljust(100) for letter in letters]
+        results, places = memo(pa.array(keys, pa.binary()))
+        assert results.take(places).to_pylist() == [key[::-1] for key in keys]
+    assert b"".join(asked).split() == [b"a", b"b", b"c", b"a"]
 
 
 @pytest.mark.parametrize("broadcast_pairs", [0, token_alignment.BROADCAST_PAIRS])
