@@ -61,7 +61,7 @@ def _write_packed(rows: DataFrame, name: str, path: str, layout: TokenFormat, pa
     # The text writer copies bytes as they are, so the separator can be its line end. It also commits atomically.
     line_end = layout.separator.to_bytes(layout.token_bytes, "little").decode("latin-1")
     writer = rows.select(F.col(name).cast("string"), *partition_by).write.partitionBy(*partition_by)
-    writer.option("encoding", "ISO-8859-1").text(path, compression="none", lineSep=line_end)
+    writer.options(encoding="ISO-8859-1", maxRecordsPerFile=0).text(path, compression="none", lineSep=line_end)
 
 
 def write_token_files(encoded: DataFrame, path: str, layout: TokenFormat, partition_by: Sequence[str] = ()) -> None:

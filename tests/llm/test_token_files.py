@@ -56,6 +56,7 @@ def test_written_files_are_flat_and_count_back(spark, tmp_path):
 @pytest.mark.parametrize("rows", [[], [*enumerate([*ODD_TEXTS, "a<|endoftext|>b"]), *[(99, "again")] * 2, (None, "x")]])
 def test_texts_go_straight_into_files_and_keep_their_ids_when_the_splits_change(spark, tmp_path, rows):
     session, layout, vocabulary = spark.newSession(), TokenFormat(50256), tokenizer_file("byte_bpe_50k.json")
+    session.conf.set("spark.sql.files.maxRecordsPerFile", "2")
     encode_to_token_files(with_clashing_columns(numbered(session, rows)), vocabulary, f"{tmp_path}/tokens", layout)
     counts = count_documents(session, f"{tmp_path}/tokens", layout)
     session.conf.set("spark.sql.files.maxPartitionBytes", "50")
