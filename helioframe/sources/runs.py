@@ -42,6 +42,9 @@ class RunFolder:
             raise
         self._folder.publish(f"finished-{self._latest_number() + 1}", record.encode())
 
+    def has_finished_run(self) -> bool:
+        return self._latest_number() > 0
+
     def current(self) -> Run:
         """The run that finished last."""
         if not (number := self._latest_number()):

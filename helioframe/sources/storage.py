@@ -65,6 +65,13 @@ def stored_bytes(rows: DataFrame) -> int:
     return sum({table.hashCode(): table.sizeInBytes() for table in tables if _holds_files(table)}.values())
 
 
+def listing_digest(spark: SparkSession, path: str) -> str:
+    """Changes when a file at or below `path` is added, removed or written again. No file is opened."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    n_files, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{n_files}:{digest}"
+
+
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that builds no dictionaries for floating-point columns, where they cost much and rarely last."""
     floating = (name for name, kind in rows.dtypes if kind in ("float", "double"))
