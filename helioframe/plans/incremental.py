@@ -15,6 +15,7 @@ from helioframe.sources.storage import job_folder, run_together, save_report
 from helioframe.sources.tables import FORECASTS, OUTPUT, WEATHER
 from helioframe.streaming import hours, output, weather
 from helioframe.streaming.backfill import DEFAULT_DELIVERIES, Backfill, DeliverySettings
+from helioframe.streaming.moments import StoredMoments
 from helioframe.streaming.runner import StreamRunner
 
 # Stored feeds hold years of readings, so a delivery from them spans months and not days.
@@ -66,6 +67,25 @@ def compact_hours(
     return table.read()
 
 
+def upsert_correlations(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    deliveries: DeliverySettings = DEFAULT_DELIVERIES,
+    upkeep: Upkeep = DEFAULT_UPKEEP,
+) -> DataFrame:
+    """Keep each site's correlation matrix of the weather measures and the output current, as readings arrive.
+
+    Brings the table of `upsert_hours` up to date, and saves `moments` beside it. A rerun computes those again only
+    for the sites and months that were written since.
+    """
+    folder = job_folder(spark, "upsert-correlations", out_dir)
+    table = _merged_hours(spark, tables_dir, folder, deliveries, upkeep)
+    moments = StoredMoments(spark, f"{folder}/moments", table, upkeep)
+    moments.refresh()
+    return moments.correlations()
+
+
 def stream_aligned_hours(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, deliveries: DeliverySettings = DEFAULT_DELIVERIES
 ) -> DataFrame:

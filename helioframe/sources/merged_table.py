@@ -6,7 +6,7 @@ seen, and Spark resolves the partitions with several versions as it reads them.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,8 +19,10 @@ from helioframe.sources.storage import parquet_writer
 # By partition number, the bytes of each version that holds rows of it, oldest first.
 Index = dict[int, dict[int, int]]
 
-# Up to this size on disk, the keys of all versions but each partition's oldest are broadcast.
+# The keys of all versions but each partition's oldest are broadcast within both limits. The size on disk costs nothing
+# to check, but says little about rows that compress well.
 SMALL_DELTA_BYTES = 8 << 20
+SMALL_DELTA_ROWS = 1 << 19
 
 _PERIOD_NUMBERS = {
     "day": "year({0}) * 10000 + month({0}) * 100 + day({0})",
@@ -111,17 +113,25 @@ class MergedTable:
         Partitions with a single version are read without a shuffle. While the later versions are small, so are
         all rows that they leave alone.
         """
+        return self._resolved(self._indexes(1)[-1])
+
+    def latest_versions(self) -> dict[int, int]:
+        """The newest version of each partition. A job that follows the table keeps these for `read_changed`."""
+        return {part: max(versions, default=0) for part, versions in self._indexes(1)[-1].items()}
+
+    def read_changed(self, seen: Mapping[int, int], keys: Sequence[str]) -> DataFrame:
+        """All current rows, with their `part`, of each partition and `keys` that were written since `seen`.
+
+        Other partitions are not opened. What a compaction has written again counts as changed too.
+        """
         index = self._indexes(1)[-1]
-        layered = {part: versions for part, versions in index.items() if len(versions) > 1}
-        settled = self._scan({part: index[part] for part in index.keys() - layered.keys()})
-        if not layered:
-            return settled.select(self._columns)
-        oldest, later = _sliced(layered, slice(1)), _sliced(layered, slice(1, None))
-        base, deltas = self._scan(oldest), self._scan(later)
-        if sum(sum(sizes.values()) for sizes in later.values()) <= SMALL_DELTA_BYTES:
-            touched, keys = F.broadcast(deltas.select(*self._rule.keys)), list(self._rule.keys)
-            settled, base = settled.unionByName(base.join(touched, keys, "anti")), base.join(touched, keys, "semi")
-        return settled.select(self._columns).union(self._rule.resolve(base.unionByName(deltas)).select(self._columns))
+        unseen = {
+            part: {version: size for version, size in versions.items() if version > seen.get(part, 0)}
+            for part, versions in index.items()
+        }
+        rows = self._resolved({part: versions for part, versions in index.items() if unseen[part]})
+        touched = self._scan(unseen).select("part", *keys).distinct()
+        return rows.withColumn("part", F.expr(self._partitioning)).join(touched, touched.columns, "semi")
 
     def merge(self, changes: DataFrame) -> None:
         """Store `changes` as a new version, and compact the partitions that are then due."""
@@ -139,6 +149,19 @@ class MergedTable:
         stored = (f"{version}/{part}" for version in versions for part in self._folder.names(f"{version}/part=*"))
         return [f"{self._folder.path}/{folder}" for folder in stored if folder not in in_use]
 
+    def _resolved(self, index: Index) -> DataFrame:
+        layered = {part: versions for part, versions in index.items() if len(versions) > 1}
+        settled = self._scan({part: index[part] for part in index.keys() - layered.keys()})
+        if not layered:
+            return settled.select(self._columns)
+        oldest, later = _sliced(layered, slice(1)), _sliced(layered, slice(1, None))
+        base, deltas = self._scan(oldest), self._scan(later)
+        delta_bytes = sum(sum(sizes.values()) for sizes in later.values())
+        if delta_bytes <= SMALL_DELTA_BYTES and deltas.count() <= SMALL_DELTA_ROWS:
+            touched, keys = F.broadcast(deltas.select(*self._rule.keys)), list(self._rule.keys)
+            settled, base = settled.unionByName(base.join(touched, keys, "anti")), base.join(touched, keys, "semi")
+        return settled.select(self._columns).union(self._rule.resolve(base.unionByName(deltas)).select(self._columns))
+
     def _scan(self, index: Index) -> DataFrame:
         reader = self._spark.read.schema(f"{self._schema}, version int, part int")
         paths = (f"{self._folder.path}/{folder}" for folder in _folders(index))

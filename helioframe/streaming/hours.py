@@ -17,6 +17,8 @@ SCHEMA = """site_id bigint, ts timestamp_ntz, wx_reading_id bigint, temp_k doubl
     humidity bigint, wind_speed double, wind_deg bigint, rain_1h double, clouds_all bigint, dhi bigint, dni bigint,
     ghi bigint, weather_description string, pv_reading_id bigint, kwp double"""
 
+IN_BOTH_FEEDS = "wx_reading_id IS NOT NULL AND pv_reading_id IS NOT NULL"
+
 _WEATHER_VALUES = (*MEASURES, "weather_description")
 
 
@@ -54,6 +56,6 @@ def start(weather: DataFrame, output: DataFrame, table: MergedTable, runner: Str
 
 def aligned(table: MergedTable) -> DataFrame:
     """The hours that both feeds have delivered, with rain filled and 32-bit numbers, as the batch job gives them."""
-    matched = table.read().where("wx_reading_id IS NOT NULL AND pv_reading_id IS NOT NULL")
+    matched = table.read().where(IN_BOTH_FEEDS)
     ordered = matched.selectExpr(*HOUR_KEY, "wx_reading_id", "pv_reading_id", *_WEATHER_VALUES, TARGET)
     return cleaning.to_float32(cleaning.fill_missing(ordered))
