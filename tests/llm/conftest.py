@@ -3,6 +3,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.llm.corpora import ODD_TEXTS, prose
 
@@ -30,6 +31,17 @@ def corpus_dir(sample_root: Path, tmp_path_factory: pytest.TempPathFactory) -> s
     return str(folder)
 
 
+@pytest.fixture
+def mostly_copies(uncoalesced: SparkSession) -> DataFrame:
+    """40,000 documents, nine in ten of them equal, in a session whose sizes for skew are scaled down with the data."""
+    uncoalesced.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    uncoalesced.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    uncoalesced.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    uncoalesced.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    text = "if(id % 10 = 0, string(id), 'the same again') AS text"
+    return uncoalesced.range(40_000, numPartitions=8).selectExpr("xxhash64(id) AS doc_id", text)
+
+
 @pytest.fixture(scope="session")
 def empty_corpus_dir(sample_root: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("empty-corpus")

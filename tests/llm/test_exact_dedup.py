@@ -1,7 +1,9 @@
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from helioframe.llm import exact_dedup, staging
 from helioframe.llm.exact_dedup import mark_copies
 from tests.building import values
 from tests.llm.corpora import (
@@ -38,6 +40,20 @@ def test_very_long_texts_are_compared_to_their_last_byte_beside_a_huge_group(spa
     assert values(mark_copies(documents(spark, texts)), "doc_id", "keep_id", "group_size", "kept") == brute_force(texts)
 
 
+def test_a_large_group_of_copies_is_split_over_tasks_at_every_level(mostly_copies, monkeypatch):
+    largest_tasks = []
+
+    def measuring(rows, name):
+        staged = staging.stage(rows, name)
+        if name == "radix-level":
+            largest_tasks.append(max(values(staged.rows.groupBy(F.input_file_name()).count(), "count")))
+        return staged
+
+    monkeypatch.setattr(exact_dedup, "stage", measuring)
+    assert mark_copies(mostly_copies).filter("kept").count() == 4001
+    assert len(largest_tasks) == 2 and max(largest_tasks) < 36_000 / 3
+
+
 def test_one_row_stays_of_repeated_rows_and_a_null_id_comes_last(spark):
     marked = mark_copies(numbered(spark, [(1, "a"), (1, "a"), (None, "a"), (1, "b"), (None, "c")]))
     assert values(marked, "text", "doc_id", "keep_id", "group_size", "kept") == [
