@@ -7,6 +7,7 @@ Documents with equal sets are replaced by one. The rest travel in packs of bound
 pack with itself or with one other. Components are found without listing the pairs of a large cluster. A first
 sweep joins the packs of each family in a ring, at linear cost, and connects nearly all of a cluster. The second
 is complete: it joins every two packs with groups that pass the filters and are not connected yet.
+Tiles are planned without their texts, and dealt to the tasks by their bytes.
 """
 
 from collections.abc import Callable, Iterator
@@ -26,9 +27,11 @@ from helioframe.llm.prefixes import SHINGLE_BYTES, shingle_prefixes
 from helioframe.llm.staging import Staged, stage, task_count
 
 PACK_SHINGLES = 1 << 17
+POSTINGS_PER_CELL = 128
 
 # What a member weighs in a pack beside its shingles. It bounds the members of a pack of short texts.
 _MEMBER_SHINGLES = 256
+_LEAST_PACK_SHINGLES = 1 << 13
 _LINKS_PER_BATCH = 50_000
 
 
@@ -36,11 +39,33 @@ def _weight() -> Column:
     return F.sum(F.col("size") + _MEMBER_SHINGLES)
 
 
-def _sliced(sets: DataFrame, pack_shingles: int) -> DataFrame:
-    """Add `slices`, the number of packs that the row's family needs, and the row's own `slice`."""
+def _packed(sets: DataFrame, pack_shingles: int) -> DataFrame:
+    """Add `slices`, the number of packs that the row's family needs, and the row's own `slice` and `pack`."""
     needs = sets.groupBy("family").agg(F.ceil(_weight() / pack_shingles).alias("slices")).filter("slices > 1")
     sized = sets.join(stage(needs, "large-families").lookup, "family", "left").fillna({"slices": 1})
-    return sized.withColumn("slice", F.pmod(F.xxhash64("doc_id"), "slices"))
+    sliced = sized.withColumn("slice", F.pmod(F.xxhash64("doc_id"), "slices"))
+    return sliced.withColumn("pack", F.xxhash64("family", "slice"))
+
+
+def _pack_size(sets: Staged, at_most: int) -> int:
+    """The shingles of a pack: fewer than `at_most` where packs of that size would leave tasks idle."""
+    fair_share = (sets.rows.agg(_weight()).first()[0] or 0) // task_count(sets.rows.sparkSession, sets.size)
+    return min(at_most, max(fair_share, _LEAST_PACK_SHINGLES))
+
+
+def _dealt(packed: DataFrame, sides: DataFrame) -> DataFrame:
+    """The `members` of each (`tile`, `pack`) in `sides`, in as many tasks as all these copies call for.
+
+    Tiles go to the tasks in turn from the heaviest down. The turns are stored, so a repeated task gets the same.
+    """
+    weighed = sides.join(packed.groupBy("pack").agg(F.sum("bytes").alias("bytes")).hint("merge"), "pack")
+    tiles = weighed.groupBy("tile").agg(F.sum("bytes").alias("bytes")).sortWithinPartitions(F.desc("bytes"), "tile")
+    turn = F.monotonically_increasing_id() + F.pmod(F.xxhash64(F.spark_partition_id()), F.lit(1 << 32))
+    plan = stage(tiles.withColumn("turn", turn), "tile-turns", F.col("bytes"))
+    tasks = task_count(packed.sparkSession, plan.size)
+    turns = plan.rows.selectExpr("explode(tile) AS pack", "turn")
+    filled = packed.groupBy("pack").agg(_members()).join(turns.hint("shuffle_hash"), "pack")
+    return filled.selectExpr("turn AS tile", "members").repartitionById(tasks, F.expr(f"int(tile % {tasks})"))
 
 
 def _members() -> Column:
@@ -49,20 +74,52 @@ def _members() -> Column:
 
 def _neighbour_tiles(sets: DataFrame, pack_shingles: int) -> DataFrame:
     """Each pack by itself, and with the next pack of its family. A document is in a pack of each of its families."""
-    in_families = sets.withColumn("family", F.explode("families"))
-    packs = _sliced(in_families, pack_shingles).groupBy("family", "slice", "slices").agg(_members())
-    own, before, after = (F.pmod(F.col("slice") + step, "slices") for step in (0, -1, 1))
-    ends = [F.array(F.col("family"), F.least(own, other), F.greatest(own, other)) for other in (own, before, after)]
-    crowded = packs.filter("slices > 1 OR size(members) > 1")
-    return crowded.select(F.explode(F.array_distinct(F.array(*ends))).alias("tile"), "members")
+    packed = _packed(sets.withColumn("family", F.explode("families")), pack_shingles)
+    crowded = packed.groupBy("family", "slice", "slices", "pack").count().filter("slices > 1 OR count > 1")
+    following = F.xxhash64("family", F.pmod(F.col("slice") + 1, "slices"))
+    tiles = crowded.select(F.explode(F.array(F.array("pack"), _tile_of("pack", following))).alias("tile")).distinct()
+    return _dealt(packed, tiles.withColumn("pack", F.explode("tile")))
+
+
+def _tile_of(one: Column | str, other: Column | str) -> Column:
+    return F.array_distinct(F.sort_array(F.array(one, other)))
+
+
+def _posting_pairs(postings: Staged) -> DataFrame:
+    """Each posting (`one`) with the `other` postings of its shingle, unless both are known to be connected.
+
+    The pairs of a long list are a grid, whose cells of bounded size go to different tasks. The postings of its
+    commonest component are only in the columns, so a list that is mostly connected has few rows or none.
+    """
+    counted = postings.rows.groupBy("shingle", "component").count()
+    lists = counted.groupBy("shingle").agg(
+        F.expr("sum(count) AS length"), F.expr("max(if(component IS NULL, NULL, struct(count, component))) AS most")
+    )
+    grids = lists.filter(F.col("length") > POSTINGS_PER_CELL).selectExpr(
+        "shingle",
+        "most.component AS commonest",
+        f"ceil((length - zeroifnull(most.count)) / {POSTINGS_PER_CELL}) AS n_rows",
+        f"ceil(length / {POSTINGS_PER_CELL}) AS n_columns",
+    )
+    placed = postings.rows.join(stage(grids, "long-postings").lookup, "shingle", "left")
+    placed = placed.fillna(1, ["n_rows", "n_columns"]).filter("n_rows > 0")
+    in_rows = placed.filter("(component = commonest) IS NOT TRUE").selectExpr(
+        "*", "pmod(pack, n_rows) AS row_no", "explode(sequence(0, n_columns - 1)) AS column_no"
+    )
+    in_columns = placed.selectExpr(
+        "*", "explode(sequence(0, n_rows - 1)) AS row_no", "pmod(pack, n_columns) AS column_no"
+    )
+    cell, tasks = ["shingle", "row_no", "column_no"], task_count(placed.sparkSession, postings.size)
+    one, other = (side.repartition(tasks, *cell) for side in (in_rows, in_columns))
+    pairs = one.alias("one").join(other.alias("other").hint("merge"), cell)
+    return pairs.filter("(one.component = other.component) IS NOT TRUE")
 
 
 def _open_pack_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The `tile`s, of one pack or two, in which groups of different components may pass the filters.
 
     A posting sums up the groups of a pack that have a shingle: their least size, the largest partner that any
-    can reach, and their component if they all have the same. Postings of a shingle's commonest component are
-    never paired with each other.
+    can reach, and their component if they all have the same.
     """
     over, under = threshold.numerator, threshold.denominator
     groups = sets.groupBy("pack", "size", "prefix").agg(
@@ -76,14 +133,8 @@ def _open_pack_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
         F.max(F.expr(f"{left} * {over + under} DIV {over} - size")).alias("reach"),
         F.when(F.min("lowest") == F.max("highest"), F.min("lowest")).alias("component"),
     )
-    postings = stage(postings, "postings").rows
-    commonest = postings.groupBy("shingle").agg(F.mode("component", deterministic=True).alias("commonest"))
-    outsiders = postings.join(commonest, "shingle").filter("(component = commonest) IS NOT TRUE")
-    pairs = outsiders.alias("one").join(postings.alias("other"), "shingle")
-    passing = pairs.filter(
-        "(one.component = other.component) IS NOT TRUE AND one.size <= other.reach AND other.size <= one.reach"
-    )
-    return passing.select(F.array_distinct(F.sort_array(F.array("one.pack", "other.pack"))).alias("tile")).distinct()
+    passing = _posting_pairs(stage(postings, "postings")).filter("one.size <= other.reach AND other.size <= one.reach")
+    return passing.select(_tile_of("one.pack", "other.pack").alias("tile")).distinct()
 
 
 def _remaining_tiles(sets: DataFrame, threshold: Fraction, pack_shingles: int) -> DataFrame:
@@ -91,17 +142,13 @@ def _remaining_tiles(sets: DataFrame, threshold: Fraction, pack_shingles: int) -
     weights = sets.groupBy("component").agg(_weight().alias("weight")).filter(F.col("weight") > pack_shingles / 2)
     marked = sets.join(stage(weights, "large-components").lookup, "component", "left")
     family = F.when(F.col("weight").isNull(), F.col("families")[0]).otherwise(F.xxhash64("component"))
-    packed = _sliced(marked.withColumn("family", family), pack_shingles)
-    packed = packed.withColumn("pack", F.xxhash64("family", "slice"))
-    sides = stage(_open_pack_pairs(packed, threshold).withColumn("pack", F.explode("tile")), "tiles").lookup
-    packs = packed.join(sides, "pack", "left_semi").groupBy("pack").agg(_members())
-    return packs.join(sides, "pack").select("tile", "members")
+    packed = _packed(marked.withColumn("family", family), pack_shingles)
+    sides = stage(_open_pack_pairs(packed, threshold).withColumn("pack", F.explode("tile")), "tiles")
+    return _dealt(packed.join(sides.lookup, "pack", "left_semi"), sides.rows)
 
 
-def _join_tiles(
-    tiles: DataFrame, find: Callable[[Tile], Iterator[Link]], width: int, threshold: Fraction, tasks: int
-) -> DataFrame:
-    """The links that `find` gives for rows of (`tile`, `members`)."""
+def _join_tiles(tiles: DataFrame, find: Callable[[Tile], Iterator[Link]], width: int, threshold: Fraction) -> DataFrame:
+    """The links that `find` gives for `_dealt` tiles."""
 
     def each_link(batches: Iterator[pa.RecordBatch]) -> Iterator[Link]:
         rows = (row for batch in batches for row in zip(batch["tile"].to_pylist(), batch["members"], strict=True))
@@ -113,8 +160,7 @@ def _join_tiles(
         for links in batched(each_link(batches), _LINKS_PER_BATCH):
             yield pa.record_batch(list(zip(*links, strict=True)), Link._fields)
 
-    in_order = tiles.repartition(tasks, "tile").sortWithinPartitions("tile")
-    return in_order.mapInArrow(in_batches, "a long, b long, similarity double")
+    return tiles.sortWithinPartitions("tile").mapInArrow(in_batches, "a long, b long, similarity double")
 
 
 def _exact_threshold(docs: DataFrame, width: int, threshold: float) -> Fraction:
@@ -129,7 +175,8 @@ def _distinct_sets(signed: DataFrame) -> Staged:
     first = F.min(F.struct("doc_id", "size", "families", "prefix", "text")).alias("first")
     firsts = signed.filter("fingerprint IS NOT NULL").groupBy("fingerprint").agg(first)
     sets = firsts.selectExpr("fingerprint", "first.*", "first.doc_id AS component")
-    return stage(sets, "distinct-sets", F.octet_length("text"))
+    weighed = sets.selectExpr("*", "bigint(octet_length(text)) + length(prefix) AS bytes")
+    return stage(weighed, "distinct-sets", F.col("bytes"))
 
 
 def _membership(signed: DataFrame, sets: DataFrame, name: str) -> DataFrame:
@@ -166,12 +213,15 @@ def similar_components(
     rows give no rows. `pack_shingles` and `block_bytes` size the units of work and do not change the result.
     """
     ratio = _exact_threshold(docs, width, threshold)
-    signed = stage(shingle_prefixes(docs, width, ratio, block_bytes), "prefixes").rows
-    distinct = _distinct_sets(signed)
-    settings = Tile.spanning_links, width, ratio, task_count(docs.sparkSession, distinct.size)
+    signed = stage(shingle_prefixes(docs, width, ratio, block_bytes), "prefixes")
+    distinct = _distinct_sets(signed.rows)
+    settings, pack_shingles = (Tile.spanning_links, width, ratio), _pack_size(distinct, pack_shingles)
     sets = _merged(distinct.rows, _join_tiles(_neighbour_tiles(distinct.rows, pack_shingles), *settings))
     sets = _merged(sets, _join_tiles(_remaining_tiles(sets, ratio, pack_shingles), *settings))
-    return _membership(signed, sets, "component_id")
+    found = stage(_membership(signed.rows, sets, "component_id"), "near-copy-components")
+    for with_texts in (signed, distinct):
+        with_texts.folder.discard()
+    return found.rows
 
 
 def similar_pairs(
@@ -186,9 +236,8 @@ def similar_pairs(
     ratio = _exact_threshold(docs, width, threshold)
     signed = stage(shingle_prefixes(docs, width, ratio), "prefixes").rows
     sets = _distinct_sets(signed)
-    tiles = _remaining_tiles(sets.rows, ratio, pack_shingles)
-    pairs = _join_tiles(tiles, Tile.all_links, width, ratio, task_count(docs.sparkSession, sets.size))
-    return pairs, _membership(signed, sets.rows, "representative")
+    tiles = _remaining_tiles(sets.rows, ratio, _pack_size(sets, pack_shingles))
+    return _join_tiles(tiles, Tile.all_links, width, ratio), _membership(signed, sets.rows, "representative")
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:

@@ -6,17 +6,21 @@ sharp: most prefixes hold nothing but shingles that occur once, and such documen
 Documents are dealt into small blocks. Each block counts its shingles and sends them, packed, to the buckets
 that own them. A bucket adds up the counts and answers with one byte per shingle, and the block then orders its
 documents' shingles. A shingle that is everywhere thus costs one entry per block, not one per document.
+
+No block writes to more than `FAN_OUT` places. Where there are more buckets, requests pass through relays, which
+each merge one range of hashes from many blocks and cut it finer. So rows stay packed, and grow with the corpus.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from helioframe.llm.batches import PIECE_BYTES, cut_bytes, flat_bytes, whole_text
@@ -26,11 +30,14 @@ from helioframe.llm.words import BETWEEN_SPACES, split_words
 from helioframe.session import ship_package
 
 SHINGLE_BYTES = 8
+FAN_OUT = 4096
 
 _BLOCKS_PER_BUCKET = 4
 _ROW_BYTES = 64
 _LEVELS_PER_DOUBLING = 8
 _FAMILIES = 2
+_REQUESTS = "block long, bucket long, keys binary, counts binary"
+_ANSWERS = "block long, bucket long, levels binary"
 
 
 @dataclass(frozen=True)
@@ -48,40 +55,105 @@ class _Block:
         return cls(distinct, *distinct_pairs(owners, ids))
 
 
-def _count_block(docs: pa.Table, width: int, buckets: int) -> pa.Table:
-    """One row per bucket, with the block's shingles of that bucket and the number of its documents having each.
+@dataclass(frozen=True)
+class _Hop:
+    """Step `number` of `hops` on the way to the buckets. Each step cuts the ranges of hashes `fan` times finer."""
+
+    fan: int
+    hops: int
+    number: int = 1
 
-    The high half of a hash picks the bucket and only the low half is sent. Where two shingles then collide,
-    both seem more common to every document alike, which costs a little time and no link.
-    """
+    @classmethod
+    def first(cls, buckets: int, fan_out: int) -> "_Hop":
+        hops = next(hops for hops in count(1) if fan_out**hops >= buckets)
+        return cls(min(math.ceil(buckets ** (1 / hops)), fan_out), hops)
+
+    @property
+    def is_last(self) -> bool:
+        return self.number == self.hops
+
+    def requests(self, block: int, hashes: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """One row per bucket, with the ascending `hashes` of that bucket and the number of documents having each.
+
+        The high half of a hash picks the bucket, and the last step sends only the low half. Where two shingles then
+        collide, both seem more common to every document alike, which costs a little time and no link.
+        """
+        bucket = ((hashes >> 32) * np.uint64(self.fan**self.number) >> 32).astype(np.int64)
+        starts = np.flatnonzero(run_heads(bucket))
+        bounds = np.append(starts, len(bucket))
+        return pa.table(
+            {
+                "block": np.full(len(starts), block),
+                "bucket": bucket[starts],
+                "keys": cut_bytes(hashes.astype(np.uint32) if self.is_last else hashes, bounds),
+                "counts": cut_bytes(counts.clip(max=np.iinfo(np.uint16).max).astype(np.uint16), bounds),
+            }
+        )
+
+
+@dataclass(frozen=True)
+class _Inbox:
+    """The requests that one place received: their distinct `keys`, ascending, with the summed `counts`."""
+
+    senders: pa.Table
+    keys: np.ndarray
+    counts: np.ndarray
+    places: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, requests: pa.Table, key_type: type) -> "_Inbox":
+        packed, bounds = flat_bytes(requests["keys"].combine_chunks())
+        keys, places = np.unique(packed.view(key_type), return_inverse=True)
+        counts = np.bincount(places, flat_bytes(requests["counts"].combine_chunks())[0].view(np.uint16))
+        return cls(requests.select(["block", "bucket"]), keys, counts, places, bounds // keys.itemsize)
+
+    def answers(self, levels: np.ndarray) -> pa.Table:
+        """For each request, the `levels` of its own keys."""
+        return self.senders.append_column("levels", cut_bytes(levels[self.places], self.bounds))
+
+
+def _levels(answers: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(answers.sort_by("bucket")["levels"].to_pylist()), np.uint8)
+
+
+def _count_block(docs: pa.Table, width: int, hop: _Hop) -> pa.Table:
     block = _Block.of(docs, width)
-    bucket = ((block.hashes >> 32) * np.uint64(buckets) >> 32).astype(np.int64)
-    starts = np.flatnonzero(run_heads(bucket))
-    bounds = np.append(starts, len(bucket))
-    counts = np.bincount(block.ids).clip(max=np.iinfo(np.uint16).max).astype(np.uint16)
-    return pa.table(
-        {
-            "block": np.full(len(starts), docs["block"][0].as_py()),
-            "bucket": bucket[starts],
-            "keys": cut_bytes(block.hashes.astype(np.uint32), bounds),
-            "counts": cut_bytes(counts, bounds),
-        }
-    )
+    return hop.requests(docs["block"][0].as_py(), block.hashes, np.bincount(block.ids))
 
 
 def _rate_bucket(requests: pa.Table) -> pa.Table:
     """Answer each block with the corpus frequency of its shingles on a log scale, where 0 means one document."""
-    keys, key_bounds = flat_bytes(requests["keys"].combine_chunks())
-    counts, _ = flat_bytes(requests["counts"].combine_chunks())
-    _, shingle = np.unique(keys.view(np.uint32), return_inverse=True)
-    levels = _LEVELS_PER_DOUBLING * np.log2(np.bincount(shingle, counts.view(np.uint16)))
-    answers = cut_bytes(levels.clip(max=255).astype(np.uint8)[shingle], key_bounds // 4)
-    return requests.select(["block", "bucket"]).append_column("levels", answers)
+    inbox = _Inbox.of(requests, np.uint32)
+    return inbox.answers((_LEVELS_PER_DOUBLING * np.log2(inbox.counts)).clip(max=255).astype(np.uint8))
+
+
+def _grouped(rows: DataFrame, tasks: int, *keys: str) -> GroupedData:
+    return rows.repartition(tasks, *keys).groupBy(*keys)
+
+
+def _answer(requests: DataFrame, hop: _Hop, tasks: int) -> DataFrame:
+    """The answers to the requests of a `hop`. To the hop after it, a relay is just another block."""
+    if hop.is_last:
+        return _grouped(requests, tasks, "bucket").applyInArrow(_rate_bucket, _ANSWERS)
+    onward = replace(hop, number=hop.number + 1)
+
+    def pass_on(received: pa.Table) -> pa.Table:
+        inbox = _Inbox.of(received, np.uint64)
+        return onward.requests(received["relay"][0].as_py(), inbox.keys, inbox.counts)
+
+    def hand_back(received: pa.Table, answers: pa.Table) -> pa.Table:
+        return _Inbox.of(received, np.uint64).answers(_levels(answers))
+
+    relays = _grouped(requests.selectExpr("*", f"block DIV {hop.fan} AS relay"), tasks, "relay", "bucket")
+    answered = _answer(relays.applyInArrow(pass_on, _REQUESTS), onward, tasks)
+    returning = answered.selectExpr("*", f"bucket DIV {hop.fan} AS wider_bucket")
+    return relays.cogroup(_grouped(returning, tasks, "block", "wider_bucket")).applyInArrow(hand_back, _ANSWERS)
 
 
 def _cut_prefixes(docs: pa.Table, answers: pa.Table, width: int, threshold: Fraction) -> pa.Table:
     block = _Block.of(docs, width)
-    levels = np.frombuffer(b"".join(answers.sort_by("bucket")["levels"].to_pylist()), np.uint8)[block.ids]
+    levels = _levels(answers)[block.ids]
     sizes = np.bincount(block.owners, minlength=len(docs))
     unshared = np.bincount(block.owners[levels == 0], minlength=len(docs))
     least_overlap = -(-sizes * threshold.numerator // threshold.denominator)
@@ -120,17 +192,13 @@ def shingle_prefixes(docs: DataFrame, width: int, threshold: Fraction, block_byt
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
     size = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
     blocks = math.ceil(size / block_bytes)
-    buckets = math.ceil(blocks / _BLOCKS_PER_BUCKET)
+    hop = _Hop.first(math.ceil(blocks / _BLOCKS_PER_BUCKET), FAN_OUT)
     tasks = task_count(spark, size)
 
     dealt = tell_apart(texts, "repeat").withColumn("block", F.pmod(F.xxhash64("doc_id", "repeat"), F.lit(blocks)))
-    by_block = dealt.drop("repeat").repartition(tasks, "block").groupBy("block")
-    requests = by_block.applyInArrow(
-        lambda block: _count_block(block, width, buckets), "block long, bucket long, keys binary, counts binary"
-    )
-    by_bucket = requests.repartition(tasks, "bucket").groupBy("bucket")
-    answers = by_bucket.applyInArrow(_rate_bucket, "block long, bucket long, levels binary")
-    return by_block.cogroup(answers.repartition(tasks, "block").groupBy("block")).applyInArrow(
+    by_block = _grouped(dealt.drop("repeat"), tasks, "block")
+    answers = _answer(by_block.applyInArrow(lambda block: _count_block(block, width, hop), _REQUESTS), hop, tasks)
+    return by_block.cogroup(_grouped(answers, tasks, "block")).applyInArrow(
         lambda block, rated: _cut_prefixes(block, rated, width, threshold),
         "doc_id long, size long, prefix binary, fingerprint binary, families array<long>, text string",
     )

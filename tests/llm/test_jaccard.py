@@ -5,7 +5,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from helioframe.llm import jaccard, staging
+from helioframe.llm import jaccard, prefixes, staging
 from helioframe.llm.components import connected_components
 from helioframe.llm.jaccard import drop_near_copies, similar_components, similar_pairs
 from helioframe.llm.prefixes import shingle_prefixes
@@ -117,6 +117,57 @@ def test_a_large_cluster_costs_tiles_in_proportion_to_its_packs(spark, monkeypat
     assert sides == [pytest.approx(2 * 3 * packs, rel=0.05), 0]
 
 
+def test_relays_and_small_cells_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(prefixes, "FAN_OUT", 3)
+    monkeypatch.setattr(jaccard, "POSTINGS_PER_CELL", 2)
+    texts = borderline_corpus()
+    found = similar_components(documents(spark, texts), 2, 0.7, pack_shingles=1000, block_bytes=2000)
+    assert values(found, *found.columns) == brute_force(texts, 2, 0.7)
+
+
+def test_requests_grow_with_the_blocks_and_relays_change_no_prefix(spark, monkeypatch):
+    answer, sent = prefixes._answer, []
+
+    def counting(requests, *route):
+        sent.append(requests.count())
+        return answer(requests, *route)
+
+    def signed(n_blocks):
+        texts = [edited(prose(number // 2, 60), number, 1) for number in range(4 * n_blocks)]
+        block_bytes = sum(len(text.encode()) + 64 for text in texts) // n_blocks + 1
+        found = shingle_prefixes(documents(spark, texts), 2, Fraction(1, 2), block_bytes)
+        return values(found, "doc_id", "size", "prefix")
+
+    direct = signed(144)
+    monkeypatch.setattr(prefixes, "FAN_OUT", 6)
+    monkeypatch.setattr(prefixes, "_answer", counting)
+    signed(24)
+    assert signed(144) == direct
+    assert sent == pytest.approx([6 * 24, 6 * 144, 6 * 144], rel=0.1)
+
+
+def test_a_shingle_that_many_unlinked_packs_share_is_spread_over_tasks(uncoalesced, monkeypatch):
+    monkeypatch.setattr(jaccard, "POSTINGS_PER_CELL", 20)
+    component = "CASE WHEN id < 100 THEN 0 WHEN id < 290 THEN id END AS component"
+    postings = uncoalesced.range(300).selectExpr("X'01' AS shingle", "id AS pack", component)
+    pairs = jaccard._posting_pairs(staging.stage(postings, "postings"))
+    met = pairs.selectExpr("one.pack AS a", "other.pack AS b", "spark_partition_id() AS task").toPandas()
+    unconnected = {(a, b) for a, b in combinations(range(300), 2) if b >= 100} | {(a, a) for a in range(290, 300)}
+    assert {(min(pair), max(pair)) for pair in zip(met.a, met.b)} == unconnected
+    assert met.task.value_counts().max() < len(met) / 4
+
+
+def test_tiles_are_dealt_by_the_bytes_of_all_their_copies(spark, monkeypatch):
+    monkeypatch.setattr(staging, "TASK_BYTES", 2_010_000)
+    member = "id AS component", "1L AS size", "X'' AS prefix", "'' AS text"
+    packed = spark.range(400).selectExpr("id AS pack", "if(id < 6, 1000000L, 10L) AS bytes", *member)
+    tiles = [*combinations(range(6), 2), *((pack,) for pack in range(6, 400))]
+    sides = frame(spark, "tile array<long>, pack long", [(tile, pack) for tile in tiles for pack in tile])
+    dealt = jaccard._dealt(packed, sides).selectExpr("members[0].component < 6 AS heavy", "spark_partition_id() task")
+    loads = dealt.toPandas().groupby("task").heavy.sum()
+    assert loads.tolist() == [2] * 15
+
+
 def test_repeated_rows_and_null_ids(spark):
     docs = numbered(spark, [(2, "a b"), (2, "a b"), (5, "A  b"), (None, "a b"), (7, None), (8, None)])
     found = similar_components(docs)
