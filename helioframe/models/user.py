@@ -70,12 +70,13 @@ def score_shared(
 
     def score(records: Iterator[Record]) -> Iterator[Record]:
         loaded = cache(lambda load: load())
-        for block in records:
+        for block in channels.whole_blocks(records):
             own = model if serves_all else model[block["fold"]]
             yield _score_block(block, own.channels, loaded(own.load), window, loss)
 
     served = packed if serves_all else packed.where(F.col("fold").isin(*model))
-    return scores.pool(blocks.map_records(served, score, _SUMS_SCHEMA), MODEL_KEY)
+    in_order = blocks.spread(served).sortWithinPartitions(*channels.PIECE_ORDER)
+    return scores.pool(blocks.map_records(in_order, score, _SUMS_SCHEMA), MODEL_KEY)
 
 
 def score_uploads(
@@ -89,7 +90,7 @@ def score_uploads(
 
     def score(records: Iterator[Record]) -> Iterator[Record]:
         loaded = lru_cache(maxsize=8)(load_onnx)
-        for block in records:
+        for block in channels.whole_blocks(records, "user_model_id"):
             try:
                 result = _score_block(block, block["channels"], loaded(block["onnx"]), window, loss) | {"flaw": None}
             except (ImportError, MemoryError):
@@ -100,7 +101,8 @@ def score_uploads(
             yield result
 
     runnable = packed.join(uploads.where("channels IS NOT NULL AND onnx IS NOT NULL"), list(MODEL_KEY))
-    sums = blocks.map_records(blocks.spread(runnable), score, f"user_model_id bigint, flaw string, {_SUMS_SCHEMA}")
+    in_order = blocks.spread(runnable).sortWithinPartitions("user_model_id", *channels.PIECE_ORDER)
+    sums = blocks.map_records(in_order, score, f"user_model_id bigint, flaw string, {_SUMS_SCHEMA}")
     pooled = scores.pool(sums, ["user_model_id"], F.min("flaw").alias("flaw"))
     absent = "CASE WHEN channels IS NULL THEN 'no channels' WHEN onnx IS NULL THEN 'no file' END AS absent"
     listed = uploads.selectExpr("user_model_id", *MODEL_KEY, absent).join(pooled, "user_model_id", "left")

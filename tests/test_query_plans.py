@@ -5,10 +5,12 @@ import re
 import pytest
 
 from helioframe.measures import STANDARD_MEASURES
+from helioframe.models import channels
 from helioframe.operators import model_input, scaling
+from helioframe.operators.saved_state import SavedState
 from helioframe.plans import backtests, datasets, enrichment, evaluation, feeds, profile, temporal
-from helioframe.settings import CROSS_VALIDATION
-from helioframe.sources.tables import read_feeds
+from helioframe.settings import CROSS_VALIDATION, HOURLY_WINDOWS
+from helioframe.sources.tables import SAVED_PREPARATIONS, read_feeds
 
 JVM_ONLY_JOBS = [
     feeds.aligned_hours,
@@ -37,6 +39,11 @@ def folds_as_stored(spark, tables_dir):
     return prepared.select("class_no", *STANDARD_MEASURES.scaled, scaling.first_row_scalers())
 
 
+def input_blocks(spark, tables_dir):
+    state = SavedState.from_table(SAVED_PREPARATIONS.read(spark, tables_dir), [CROSS_VALIDATION])
+    return channels.input_blocks(state, model_input.from_feeds(*read_feeds(spark, tables_dir)), HOURLY_WINDOWS)
+
+
 @pytest.fixture
 def large_scale(spark):
     """A session that plans as for large tables, where nothing is small enough to broadcast."""
@@ -93,6 +100,12 @@ def test_encoding_and_scaling_leave_the_prepared_rows_in_their_segments(plan_of)
     assert re.match(r" hashpartitioning\(site_id#\w+, segment#.*REPARTITION_BY_COL", its_input)
 
 
+def test_model_input_is_scaled_and_packed_where_its_hours_lie(plan_of):
+    final_stage, its_input = plan_of(input_blocks).split("Exchange")[:2]
+    assert "partial_collect_list" in final_stage and final_stage.count("SortMergeJoin") == 2
+    assert re.match(r" hashpartitioning\(site_id#\w+, segment#.*REPARTITION_BY_COL", its_input)
+
+
 @pytest.mark.parametrize("job", [prepared_folds, datasets.one_hot_classes])
 def test_no_hour_is_compared_with_every_class_of_its_site(plan_of, job):
     assert not re.findall(r"Join.*class\w*#\d+ [<>]=", plan_of(job))

@@ -115,3 +115,14 @@ def test_blocks_get_more_tasks_as_their_table_grows(spark, tmp_path, monkeypatch
     monkeypatch.setattr(blocks, "STORED_BYTES_PER_TASK", 10)
     assert blocks.task_count(stored) == blocks.task_count(stored.join(stored, "pos")) == size // 10
     assert blocks.task_count(in_memory) < size // 10
+
+
+@pytest.mark.parametrize("window", [WindowSettings(), WindowSettings(5, 3, stride=4, min_start=6)])
+def test_blocks_that_span_years_are_the_same_when_put_together_from_pieces(spark, window):
+    timed = "0L AS site_id", "TIMESTAMP_NTZ '2020-01-01' + INTERVAL 7 DAY * id AS ts"
+    folded = splits.split_hours(spark.range(600).selectExpr(*timed, "float(nullif(id % 50, 7)) AS kwp"))
+    whole = windows.window_blocks(folded, ["kwp"], window, block_rows=70).orderBy("first_pos")
+    pieces = windows.window_pieces(folded, ["kwp"], window, block_rows=70).orderBy("first_pos", "segment")
+    expected, found = (list(blocks.collect_records(rows.select(whole.columns))) for rows in (whole, pieces))
+    assert len(found) > len(expected)
+    np.testing.assert_equal(list(blocks.join_pieces(found, ["first_pos"], ["kwp"])), expected)
