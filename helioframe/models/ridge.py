@@ -1,7 +1,8 @@
 """Ridge regression per series, in closed form.
 
-Gram matrices add. Each full block of a long series is therefore reduced to its own, side by side, one task
-sums them and solves, and the weights then go out to the validation blocks.
+Gram matrices add. The stretches of a long series are therefore each reduced to their own, side by side, one task
+sums them and solves, and the weights then meet the validation blocks. Both a Gram matrix and a set of weights are
+larger than a block, so neither is ever shuffled once per block.
 
 Blocks are those of `linear.target_blocks`, with the shape of their windows in the columns `history`, `horizon`
 and `stride` (see `shaped`), so that series with different windows can share a job.
@@ -21,6 +22,7 @@ from helioframe.operators.blocks import Record
 from helioframe.settings import WindowSettings, require_positive
 
 PENALTY = 1.0
+BLOCKS_PER_STRETCH = 8
 
 
 def shaped(packed: DataFrame, window: WindowSettings) -> DataFrame:
@@ -39,16 +41,21 @@ def _gram(block: Record) -> np.ndarray:
     return (samples.T @ samples).ravel()
 
 
-def condense(train_blocks: DataFrame) -> DataFrame:
-    """Replace the output of each full block by its flat `gram`. A short block is smaller than that, and stays."""
+def condense(train_blocks: DataFrame, keys: Sequence[str] = FOLD_KEY) -> DataFrame:
+    """Replace each stretch of a series by one row with its flat `gram`, but for the first, which the solver reads."""
 
-    def reduce_blocks(records: Iterator[Record]) -> Iterator[Record]:
-        return (block | {"gram": _gram(block), TARGET: []} for block in records)
+    def reduce_stretch(records: Iterator[Record]) -> list[Record]:
+        first = next(records)
+        return [first | {"gram": sum(map(_gram, records), _gram(first)), TARGET: []}]
 
     rows = train_blocks.withColumn("gram", F.array().cast("array<double>"))
-    is_full = F.col("n_rows") + F.col("stride") > blocks.BLOCK_ROWS
-    condensed = blocks.map_records(blocks.spread(rows.where(is_full)), reduce_blocks, blocks.schema_of(rows))
-    return condensed.union(rows.where(~is_full))
+    stretch = F.expr(f"int(first_pos div {BLOCKS_PER_STRETCH * blocks.BLOCK_ROWS})")
+    later, n_tasks = rows.where(stretch > 0).withColumn("stretch", stretch), blocks.task_count(rows)
+    dealt = later.repartitionById(n_tasks, F.pmod(F.hash(*keys), F.lit(n_tasks)) + F.col("stretch"))
+    condensed = blocks.map_dealt_groups(
+        dealt, [*keys, "stretch"], ["first_pos"], reduce_stretch, blocks.schema_of(rows)
+    )
+    return condensed.union(rows.where(stretch == 0))
 
 
 def _solve(gram: np.ndarray, history: int, horizon: int, penalty: float) -> np.ndarray:
@@ -80,7 +87,7 @@ def fit(
 
     carried = blocks.schema_of(packed.select(*keys, "kwp_centre", "kwp_span"))
     schema = f"{carried}, history_hours int, n_train bigint, weights array<double>"
-    train_blocks = condense(packed.where("split = 'train' AND n_windows > 0"))
+    train_blocks = condense(packed.where("split = 'train' AND n_windows > 0"), keys)
     return blocks.map_groups(train_blocks, keys, ["first_pos"], solve, schema)
 
 
@@ -98,7 +105,7 @@ def score(packed: DataFrame, fits: DataFrame, keys: Sequence[str] = FOLD_KEY) ->
     carried = (*keys, "history_hours", "n_train", "kwp_span", "naive_mae")
     schema = f"{blocks.schema_of(modelled.select(*carried))}, n_samples bigint, squares double, distances double"
     return (
-        blocks.map_records(blocks.spread(modelled), measure, schema)
+        blocks.map_records(modelled, measure, schema)
         .where("n_samples > 0")
         .groupBy(*carried)
         .agg(

@@ -195,6 +195,17 @@ def test_a_site_of_twenty_years_is_fitted_in_many_tasks(spark):
     assert fitted.val_loss[1] < fitted.val_loss[0] < fitted.val_mse[0] / 2
 
 
+def test_ridge_sends_fewer_numbers_to_its_solver_than_twice_the_series(spark, monkeypatch):
+    timed = "0L AS site_id", "TIMESTAMP_NTZ '2020-01-01' + INTERVAL 1 HOUR * id AS ts"
+    hours = spark.range(50_000).selectExpr(*timed, "float(sin(id / 5) + cos(id * id)) AS kwp")
+    packed = ridge.shaped(materialize(linear.target_blocks(hours), "blocks"), HOURLY_WINDOWS)
+    sent = ridge.condense(packed.where("split = 'train'")).selectExpr("sum(size(gram) + size(kwp))")
+    assert sent.first()[0] < 2 * 40_000
+    from_stretches = ridge.fit(packed).toArrow()
+    monkeypatch.setattr(ridge, "BLOCKS_PER_STRETCH", 100)
+    np.testing.assert_allclose(from_stretches["weights"][0].as_py(), ridge.fit(packed).first().weights, atol=1e-10)
+
+
 def test_the_shards_of_a_long_site_mix_its_years_and_are_averaged_after_every_epoch(spark):
     timed = "0L AS site_id", "TIMESTAMP_NTZ '2020-01-01' + INTERVAL 1 HOUR * id AS ts"
     hours = spark.range(5000).selectExpr(*timed, "float(sin(id / 5) * (1 + id / 2000) + cos(id * id)) AS kwp")
