@@ -166,3 +166,13 @@ def test_a_large_table_is_exported_in_parts_that_each_have_the_header(spark, tmp
     assert [file.read_text().count("\n") for file in tmp_path.glob("*/*/*/part-*")] == [11] * 3
     loaded = site_tables.load_site_table(spark, str(tmp_path), 1, "train")
     assert values(loaded, "ts", "dni", "weather_sun") == [(hour(i), np.float32(i / 7), 1) for i in range(30)]
+
+
+def test_exported_tables_are_read_without_discovering_partitions(spark, tmp_path):
+    root, header = tmp_path / "site_id=5/split=a b", ",".join(f'"{name}"' for name in ("ts", *CYCLICAL, *PHYSICAL))
+    for site, split in ((-3, "train"), (2**40, "val")):
+        (folder := root / f"site_id={site}/split={split}/part=0").mkdir(parents=True)
+        (folder / "part-0.txt").write_text(f"{header}\n{hour(0)}{',1' * 13}\n")
+    rows = site_tables.read_site_tables(spark, str(root))
+    assert values(rows, "site_id", "split", "ts") == [(-3, "train", hour(0)), (2**40, "val", hour(0))]
+    assert rows._jdf.queryExecution().analyzed().collectLeaves().head().relation().partitionSchema().isEmpty()
