@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helioframe.operators import segments, splits
+from helioframe.sources.storage import save_table, stored_bytes
 from tests.building import frame, values
 
 
@@ -64,3 +65,12 @@ def test_a_single_long_series_is_spread_over_the_tasks(uncoalesced):
     numbered = splits.number_hours(hours).select("id", "pos", F.spark_partition_id().alias("task")).toArrow()
     assert numbered["pos"].equals(numbered["id"])
     assert np.bincount(numbered["task"]).max() < len(numbered) / 3
+
+
+def test_the_tasks_that_sort_hours_grow_with_the_stored_tables(spark, tmp_path, monkeypatch):
+    hours = spark.range(600).selectExpr("id % 60 AS site_id", "TIMESTAMP_NTZ '2020-01-01' + INTERVAL 1 DAY * id AS ts")
+    hours, cores = save_table(hours, str(tmp_path)), spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(segments, "HOUR_BYTES_PER_TASK", stored_bytes(hours) // (2 * cores))
+    numbered = segments.accumulate(hours, {"pos": segments.COUNT})
+    assert numbered.rdd.getNumPartitions() >= 2 * cores
+    assert values(numbered, "site_id", "pos") == [(site, pos) for site in range(60) for pos in range(10)]
