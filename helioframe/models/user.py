@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from helioframe.columns import MODEL_KEY
 from helioframe.models import channels, losses, scores
 from helioframe.models.losses import Loss
-from helioframe.operators import blocks
+from helioframe.operators import blocks, segments
 from helioframe.operators.blocks import Record
 from helioframe.settings import WindowSettings
 
@@ -80,12 +80,13 @@ def score_shared(
 
 
 def score_uploads(
-    packed: DataFrame, uploads: DataFrame, window: WindowSettings, loss: Loss = losses.squared
+    packed: DataFrame, numbered: DataFrame, uploads: DataFrame, window: WindowSettings, loss: Loss = losses.squared
 ) -> DataFrame:
     """Run each `user_models` row on the `channels.input_blocks` of its own site and fold.
 
     Gives one row per model: its pooled errors, or the `flaw` that kept it from being scored. A flaw in one model
-    never stops the others.
+    never stops the others. Models go to the segments of the `numbered` hours that the blocks were made from, so
+    only blocks that have a model are shuffled, and those once.
     """
 
     def score(records: Iterator[Record]) -> Iterator[Record]:
@@ -100,7 +101,9 @@ def score_uploads(
                 result = block | scores.NO_ERRORS | {"flaw": " ".join(str(error).split())}
             yield result
 
-    runnable = packed.join(uploads.where("channels IS NOT NULL AND onnx IS NOT NULL"), list(MODEL_KEY))
+    complete = uploads.where("channels IS NOT NULL AND onnx IS NOT NULL")
+    by_segment = numbered.select("site_id", "segment").distinct().join(complete, "site_id")
+    runnable = segments.join_in_place(packed, by_segment, MODEL_KEY)
     in_order = blocks.spread(runnable).sortWithinPartitions("user_model_id", *channels.PIECE_ORDER)
     sums = blocks.map_records(in_order, score, f"user_model_id bigint, flaw string, {_SUMS_SCHEMA}")
     pooled = scores.pool(sums, ["user_model_id"], F.min("flaw").alias("flaw"))

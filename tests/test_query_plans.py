@@ -5,12 +5,12 @@ import re
 import pytest
 
 from helioframe.measures import STANDARD_MEASURES
-from helioframe.models import channels
+from helioframe.models import channels, user
 from helioframe.operators import model_input, scaling
 from helioframe.operators.saved_state import SavedState
 from helioframe.plans import backtests, datasets, enrichment, evaluation, feeds, profile, temporal
 from helioframe.settings import CROSS_VALIDATION, HOURLY_WINDOWS
-from helioframe.sources.tables import SAVED_PREPARATIONS, read_feeds
+from helioframe.sources.tables import SAVED_PREPARATIONS, USER_MODELS, read_feeds
 
 JVM_ONLY_JOBS = [
     feeds.aligned_hours,
@@ -106,6 +106,16 @@ def test_model_input_is_scaled_and_packed_where_its_hours_lie(plan_of):
     assert re.match(r" hashpartitioning\(site_id#\w+, segment#.*REPARTITION_BY_COL", its_input)
 
 
+def test_blocks_are_shuffled_once_on_their_way_to_uploaded_models(plan_of):
+    def scores(spark, tables_dir):
+        numbered, uploads = model_input.from_feeds(*read_feeds(spark, tables_dir)), USER_MODELS.read(spark, tables_dir)
+        return user.score_uploads(input_blocks(spark, tables_dir), numbered, uploads, HOURLY_WINDOWS)
+
+    _, of_blocks, of_hours = plan_of(scores).split("MapInArrow")[1].split("Exchange")[:3]
+    assert re.match(r" hashpartitioning\(site_id#\w+, first_pos#", of_blocks)
+    assert re.match(r" hashpartitioning\(site_id#\w+, segment#.*REPARTITION_BY_COL", of_hours)
+
+
 @pytest.mark.parametrize("job", [prepared_folds, datasets.one_hot_classes])
 def test_no_hour_is_compared_with_every_class_of_its_site(plan_of, job):
     assert not re.findall(r"Join.*class\w*#\d+ [<>]=", plan_of(job))
