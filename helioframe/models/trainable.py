@@ -68,12 +68,14 @@ class TwoLayerNetwork:
 
 
 class UserLearner:
-    """A `TrainableModel` as the trainer sees it, on shares that hold the scaled `columns`.
+    """A `TrainableModel` as the trainer sees it, given the `prepared` scaled columns.
 
+    Its shares need to hold only `columns`: those that the model reads, with the target last.
     The model is tried on two made-up windows first, so that a mistake in it shows before any job runs.
     """
 
-    def __init__(self, model: TrainableModel, columns: Sequence[str], window: WindowSettings) -> None:
+    def __init__(self, model: TrainableModel, prepared: Sequence[str], window: WindowSettings) -> None:
+        self.columns = columns = [name for name in prepared if name in model.channels or name == TARGET]
         flags = list(dict.fromkeys(name for name in model.channels if name not in columns))
         if unknown := [name for name in flags if not name.startswith(CLASS_PREFIX)]:
             raise ValueError(f"the model names channels that were not prepared: {', '.join(unknown)}")
@@ -96,9 +98,11 @@ class UserLearner:
         return Weights(np.array(self._model.initial_weights(), np.float64), np.empty((len(self.classes) + 1, 0)))
 
     def _histories(self, share: Share, starts: np.ndarray) -> np.ndarray:
-        hours = (starts[:, None] + np.arange(share.window.history))[..., None]
-        values = share.values[hours, np.where(self._is_flag, 0, self._places)]
-        return np.where(self._is_flag, share.class_ids[hours] == self._places, values)
+        hours = starts[:, None] + np.arange(share.window.history)
+        values, histories = share.values.take(hours, axis=0), np.empty((*hours.shape, len(self._places)), np.float32)
+        for channel, (is_flag, place) in enumerate(zip(self._is_flag, self._places)):
+            histories[..., channel] = share.class_ids.take(hours) == place if is_flag else values[..., place]
+        return histories
 
     def predict(self, weights: Weights, share: Share) -> np.ndarray:
         batches = np.split(share.starts, range(_WINDOWS_PER_CALL, len(share.starts), _WINDOWS_PER_CALL))
