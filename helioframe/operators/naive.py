@@ -10,11 +10,14 @@ from helioframe.operators import segments, windows
 from helioframe.settings import HOURLY_WINDOWS, SEASON_ROWS, WindowSettings, require_positive
 
 
+def _naive_error(season: int) -> dict[str, str]:
+    require_positive(season=season)
+    return {"naive_error": f"abs(double({TARGET}) - lag({TARGET}, {season}) OVER ({{series}}))"}
+
+
 def add_naive_error(numbered: DataFrame, season: int = SEASON_ROWS) -> DataFrame:
     """The numbered output with `naive_error`: how far it is from that `season` rows earlier; null if either is null."""
-    require_positive(season=season)
-    error = f"abs(double({TARGET}) - lag({TARGET}, {season}) OVER ({{series}}))"
-    return segments.sliding(numbered.select(*HOUR_KEY, "pos", "n_hours", TARGET), {"naive_error": error}, before=season)
+    return segments.sliding(numbered.select(*HOUR_KEY, "pos", "n_hours", TARGET), _naive_error(season), before=season)
 
 
 def in_sample_error(folded: DataFrame) -> DataFrame:
@@ -31,12 +34,10 @@ def in_sample_error(folded: DataFrame) -> DataFrame:
 
 
 def stored_in_sample_error(folded: DataFrame, season: int = SEASON_ROWS) -> DataFrame:
-    """`in_sample_error` of stored folds, in the units that they hold. Each hour is joined to its earlier one."""
-    require_positive(season=season)
-    rows = folded.where("split = 'train'").select(*FOLD_KEY, "split", "pos", finite(TARGET).alias(TARGET))
-    earlier = rows.selectExpr(*FOLD_KEY, f"pos + {season} AS pos", f"{TARGET} AS earlier")
-    paired = rows.join(earlier, [*FOLD_KEY, "pos"], "left")
-    return in_sample_error(paired.withColumn("naive_error", F.expr(f"abs(double({TARGET}) - earlier)")))
+    """`in_sample_error` of stored folds, in the units that they hold."""
+    training = folded.where("split = 'train'").withColumns({TARGET: finite(TARGET), "n_hours": F.col("train_end")})
+    rows = training.select(*FOLD_KEY, "split", "pos", "n_hours", TARGET)
+    return in_sample_error(segments.sliding(rows, _naive_error(season), before=season, keys=FOLD_KEY))
 
 
 def backtest(folded: DataFrame, window: WindowSettings = HOURLY_WINDOWS) -> DataFrame:

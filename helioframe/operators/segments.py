@@ -103,17 +103,18 @@ def sliding(
     before: int = 0,
     after: int = 0,
     segment_rows: int = SLIDING_SEGMENT_ROWS,
+    keys: Sequence[str] = SITE_KEY,
 ) -> DataFrame:
     """Add window `figures` that look at most `before` rows back and `after` rows on, to hours with `pos` and `n_hours`.
 
-    In a figure, `{series}` stands for the partitioning and order of a window over the site's hours. The rows are
-    cut anew by position, and each segment borrows the neighbouring rows that its windows reach.
+    In a figure, `{series}` stands for the partitioning and order of a window over the hours with equal `keys`. The
+    rows are cut anew by position, and each segment borrows the neighbouring rows that its windows reach.
     """
     lent_to = f"sequence(int(greatest(pos - {after}, 0) div {segment_rows}), int((pos + {before}) div {segment_rows}))"
     rows = numbered.drop("segment", *EXTENT).selectExpr("*", f"explode({lent_to}) AS segment")
-    series = "PARTITION BY site_id, segment ORDER BY pos"
+    series = f"PARTITION BY {', '.join(keys)}, segment ORDER BY pos"
     return (
-        shared(rows.repartition("site_id", "segment"))
+        shared(rows.repartition(*keys, "segment"))
         .selectExpr("*", *(f"{figure.format(series=series)} AS {name}" for name, figure in figures.items()))
         .where(f"segment = pos div {segment_rows}")
         .selectExpr("*", "0 AS first_segment", f"int((n_hours - 1) div {segment_rows}) AS last_segment")

@@ -126,3 +126,13 @@ def test_blocks_that_span_years_are_the_same_when_put_together_from_pieces(spark
     expected, found = (list(blocks.collect_records(rows.select(whole.columns))) for rows in (whole, pieces))
     assert len(found) > len(expected)
     np.testing.assert_equal(list(blocks.join_pieces(found, ["first_pos"], ["kwp"])), expected)
+
+
+def test_the_naive_error_of_stored_folds_needs_no_join_of_the_hours(spark, capsys):
+    rows = spark.range(20_000).selectExpr("0L AS site_id", "int(id % 2) AS fold", "id div 2 AS pos", "sin(id) AS kwp")
+    errors = naive.stored_in_sample_error(rows.selectExpr("*", "'train' AS split", "10000L AS train_end"), season=5)
+    by_fold = np.sin(np.arange(20_000)).reshape(-1, 2)
+    expected = [(fold, 9995, mae) for fold, mae in enumerate(np.abs(by_fold[5:] - by_fold[:-5]).mean(axis=0))]
+    np.testing.assert_allclose(values(errors, "fold", "n_pairs", "naive_mae"), expected)
+    errors.explain()
+    assert "Join" not in capsys.readouterr().out
