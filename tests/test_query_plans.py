@@ -136,6 +136,11 @@ def test_a_job_that_uses_the_meter_rows_twice_scans_them_once(plan_of, job):
     assert len(re.findall(r"FileScan parquet \[[^]]*date_time", plan_of(job))) == 1
 
 
+@pytest.mark.parametrize("job", [datasets.training_samples, datasets.forecast_windows])
+def test_samples_are_cut_in_the_tasks_that_their_hours_were_dealt_to(plan_of, job):
+    assert "REPARTITION_BY_NUM" in plan_of(job).split("Exchange")[1].splitlines()[0]
+
+
 @pytest.mark.parametrize("job", [datasets.training_samples, prepared_folds, folds_as_stored])
 def test_the_widest_rows_still_get_compiled_code(large_scale, awkward_dir, capsys, job):
     job(large_scale, awkward_dir).explain("codegen")
