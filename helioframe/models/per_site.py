@@ -102,18 +102,20 @@ def _average_shards(records: Iterator[Record]) -> Iterator[Record]:
     yield record | {"n_cells": n_cells} | {name: total / n_cells for name, total in sums.items()}
 
 
-def _train_sites(sharded: DataFrame, window: WindowSettings, training: TrainingSettings, loss: Loss) -> DataFrame:
-    """One row per site. A lone shard has nothing to average, so it runs all its epochs in one task."""
+def _train_sites(
+    sharded: DataFrame, window: WindowSettings, training: TrainingSettings, loss: Loss
+) -> tuple[DataFrame, DataFrame]:
+    """One row per site: those with a lone shard, which runs all its epochs in one task, and the others, as stored."""
     whole = train_shards(sharded.where("n_shards = 1"), range(training.epochs), window, training, loss).drop("shard")
     split = inputs = materialize(sharded.where("n_shards > 1"), "long-sites")
     if split.isEmpty():
-        return whole
+        return whole, whole.limit(0)
     for epoch in range(training.epochs):
         shards = train_shards(inputs, range(epoch, epoch + 1), window, training, loss)
         means = materialize(blocks.map_groups(shards, FOLD_KEY, ["shard"], _average_shards, _TRAINED_SCHEMA), "epoch")
         copies = means.selectExpr("*", "explode(sequence(0, n_shards - 1)) AS shard")
         inputs = split.unionByName(copies, allowMissingColumns=True)
-    return whole.unionByName(means)
+    return whole, means
 
 
 def fit_minibatch(
@@ -125,21 +127,26 @@ def fit_minibatch(
 ) -> DataFrame:
     """Train per site and fold of `linear.target_blocks` that has both kinds of sample, and keep the best epoch.
 
-    Gives a fit with `best_epoch_no` and the learning curves.
+    Gives a fit with `best_epoch_no` and the learning curves. The weights of all epochs are larger than a short site's
+    series, so they are shuffled once, to meet its validation blocks. A site of several shards sends a copy to each.
     """
 
+    def with_sums(block: Record, snapshots: np.ndarray) -> Record:
+        samples = linear.complete_samples(block, window)
+        sums = linear.validation_sums(samples, snapshots.reshape(training.epochs, -1, window.horizon), loss)
+        return block | {"n_val": len(samples) * window.horizon, "val_sums": sums.ravel()}
+
     def validate(records: Iterator[Record]) -> Iterator[Record]:
-        for block in records:
-            samples = linear.complete_samples(block, window)
-            snapshots = block["snapshots"].reshape(training.epochs, -1, window.horizon)
-            sums = linear.validation_sums(samples, snapshots, loss)
-            yield block | {"n_val": len(samples) * window.horizon, "val_sums": sums.ravel()}
+        return (with_sums(block, block["snapshots"]) for block in records)
 
     def choose_epoch(records: Iterator[Record]) -> Iterator[Record]:
-        """Takes a site's training result, and then the sums of each of its validation blocks."""
+        """Takes a site's training result, if it has one, and then its validation blocks or the sums of each."""
         site, n_val, val_sums = next(records), 0, 0.0
+        if site["first_pos"] is not None:
+            return
         for record in records:
-            n_val, val_sums = n_val + record["n_val"], val_sums + record["val_sums"]
+            summed = with_sums(record, site["snapshots"]) if record["n_val"] is None else record
+            n_val, val_sums = n_val + summed["n_val"], val_sums + summed["val_sums"]
         if n_val:
             val_loss, val_mse, val_mae = val_sums.reshape(-1, 3).T / n_val
             best = kept_epoch(val_loss.tolist(), training.keep_best)
@@ -148,12 +155,13 @@ def fit_minibatch(
             yield record | kept | curves | {"train_loss": site["train_loss"]}
 
     trained = _train_sites(deal_shards(packed, shard_windows), window, training, loss)
-    trained = materialize(trained.select(*FOLD_KEY, "train_loss", "snapshots"), "site-epochs")
-    validation = packed.where("split = 'val' AND n_windows > 0").join(trained, list(FOLD_KEY))
+    short_sites, long_sites = (rows.select(*FOLD_KEY, "train_loss", "snapshots") for rows in trained)
+    validation = packed.where("split = 'val' AND n_windows > 0")
     sums_schema = """site_id bigint, fold int, first_pos bigint, kwp_centre double, kwp_span double, naive_mae double,
         n_val bigint, val_sums array<double>"""
-    sums = blocks.map_records(blocks.spread(validation), validate, sums_schema)
-    rows = trained.unionByName(sums, allowMissingColumns=True)
+    sums = blocks.map_records(blocks.spread(validation.join(long_sites, list(FOLD_KEY))), validate, sums_schema)
+    rows = short_sites.union(long_sites).unionByName(sums, allowMissingColumns=True)
+    rows = rows.unionByName(validation.join(long_sites, list(FOLD_KEY), "anti"), allowMissingColumns=True)
     curves = ", ".join(f"{name} array<double>" for name in ("train_loss", "val_loss", "val_mse", "val_mae"))
     schema = f"{linear.FIT_SCHEMA}, best_epoch_no int, naive_mae double, {curves}"
     return blocks.map_groups(rows, FOLD_KEY, ["first_pos"], choose_epoch, schema)

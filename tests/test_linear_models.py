@@ -13,7 +13,7 @@ from helioframe.plans.preparation_sql import FOLD_ROWS, HOLDOUT_ROWS, NUMBERED_H
 from helioframe.settings import HOLDOUT, HOURLY_WINDOWS, TrainingSettings, WindowSettings
 from helioframe.sources.storage import materialize
 from helioframe.sources.tables import MODEL_WEIGHTS, SAVED_MODELS, SAVED_SCALERS, read_feeds
-from tests.building import values
+from tests.building import hourly, values
 from tests.comparison import assert_same_table, run_sql
 from tests.samples import inputs_and_targets, varying_folds
 
@@ -231,6 +231,20 @@ def test_the_shards_of_a_long_site_mix_its_years_and_are_averaged_after_every_ep
     np.testing.assert_allclose(fitted.weights, state[0].ravel(), atol=1e-8)
 
 
+def test_the_epochs_of_short_sites_are_not_stored_and_a_site_without_training_samples_gets_no_fit(spark, monkeypatch):
+    wave, stored_rows = np.sin(np.arange(600) / 5).tolist(), []
+    broken = [None if i % 50 == 0 and i < 480 else value for i, value in enumerate(wave)]
+    packed = materialize(linear.target_blocks(hourly(spark, wave, broken, kind="float"), block_rows=10), "blocks")
+
+    def counted(rows, name):
+        table = materialize(rows, name)
+        stored_rows.append(table.count())
+        return table
+
+    monkeypatch.setattr(per_site, "materialize", counted)
+    assert values(per_site.fit_minibatch(packed), "site_id") == [0] and not any(stored_rows)
+
+
 def test_results_do_not_depend_on_the_block_size(spark, awkward_dir):
     hours = feeds.aligned_hours(spark, awkward_dir)
     models = stored.load_models(
