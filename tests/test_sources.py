@@ -112,3 +112,10 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_a_failure_among_parallel_actions_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         storage.run_together(spark, lambda: 1, lambda: 1 / 0)
+
+
+def test_one_task_writes_csv_files_of_bounded_length(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "ROWS_PER_FILE", 40)
+    files.write_csv(spark.range(0, 100, 1, 1), str(tmp_path))
+    assert sorted(file.read_text().count("\n") - 1 for file in tmp_path.glob("part-*")) == [20, 40, 40]
+    assert values(files.read_csv(spark, str(tmp_path), "id bigint"), "id") == list(range(100))
