@@ -61,32 +61,39 @@ def aligned_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def preprocess_hours(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, offset_hours: int = UTC_OFFSET_HOURS
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    offset_hours: int = UTC_OFFSET_HOURS,
+    compression: str = "gzip",
 ) -> DataFrame:
     """Clean both feeds onto one hourly clock, align them and add cyclical time columns.
 
     Saves the CSV exports `weather` and `output`, and `coverage`, which counts the matched and lost hours.
+    With `compression="none"` the exports are plain text.
     """
     folder = job_folder(spark, "preprocess", out_dir)
     paired = materialize(alignment.pair_feeds(*read_feeds(spark, tables_dir), offset_hours, how="full"), "paired-hours")
     hours = alignment.finish_hours(paired.where("in_weather AND in_output"))
     run_together(
         spark,
-        lambda: write_csv(hours.drop(TARGET), f"{folder}/weather"),
-        lambda: write_csv(hours.select(*HOUR_KEY, TARGET), f"{folder}/output"),
+        lambda: write_csv(hours.drop(TARGET), f"{folder}/weather", compression=compression),
+        lambda: write_csv(hours.select(*HOUR_KEY, TARGET), f"{folder}/output", compression=compression),
         lambda: save_report(alignment.coverage_counts(paired), f"{folder}/coverage", alignment.COVERAGE_COUNTS),
     )
     return hours
 
 
-def csv_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def csv_roundtrip(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, compression: str = "gzip"
+) -> DataFrame:
     """Export the processed hours as the CSV folders `weather` and `output`, and return them as read back."""
     folder = job_folder(spark, "csv-export", out_dir)
     values = aligned_hours(spark, tables_dir).selectExpr(*HOUR_KEY, *MEASURES, "weather_description", TARGET)
     hours = materialize(values, "aligned-hours")
 
     def export(rows: DataFrame, name: str) -> DataFrame:
-        write_csv(rows, f"{folder}/{name}")
+        write_csv(rows, f"{folder}/{name}", compression=compression)
         return read_csv(spark, f"{folder}/{name}", rows.schema)
 
     weather, output = run_together(

@@ -1,5 +1,6 @@
 """What the end-to-end jobs save and report, and that running them again replaces it."""
 
+import gzip
 import logging
 from pathlib import Path
 
@@ -62,6 +63,16 @@ def test_preprocessing_exports_both_tables_and_reports_coverage(spark, awkward_d
         ).count() == n_hours
 
 
+@pytest.mark.parametrize("job", [feeds.preprocess_hours, feeds.csv_roundtrip])
+def test_hourly_exports_are_compressed_unless_plain_text_is_asked_for(spark, awkward_dir, tmp_path, job):
+    def lines(pattern, decode):
+        return {line for file in tmp_path.glob(pattern) for line in decode(file.read_bytes()).splitlines()}
+
+    job(spark, awkward_dir, f"{tmp_path}/packed")
+    job(spark, awkward_dir, f"{tmp_path}/plain", compression="none")
+    assert lines("packed/*/*.csv.gz", gzip.decompress) == lines("plain/*/*.csv", bytes) != set()
+
+
 def test_evaluation_says_why_a_fold_was_skipped(spark, awkward_dir, tmp_path):
     scored = set(values(evaluation.evaluate_cv(spark, awkward_dir, str(tmp_path)), "site_id"))
     skipped = spark.read.parquet(f"{tmp_path}/skipped_folds").where("site_id IN (1, 2)")
