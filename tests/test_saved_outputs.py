@@ -42,6 +42,7 @@ def test_preparation_saves_what_evaluation_needs_and_a_rerun_replaces_it(spark,
         scaling.scale(attached, MEASURES_AND_TARGET).select(*columns).toArrow(),
         load_fold(spark, f"{run}/folds", 0, "val").select(*columns).toArrow(),
     )
+    assert {file.suffix for file in Path(run).glob("targets/*/*/part-*")} == {".gz"}
     targets = read_csv(spark, f"{run}/targets", "site_id bigint, ts timestamp_ntz, kwp float, fold int, split string")
     assert values(targets, *targets.columns) == values(prepared, *targets.columns)
     assert values(sizes.where("site_id = 1"), "split", "n_rows", "n_windows", "n_batches") == [
