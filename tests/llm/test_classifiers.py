@@ -91,7 +91,7 @@ def test_metadata_teaches_the_content_view_a_kind_of_spam_that_no_label_shows(sp
     assert [row["content_score"] > 0.5 for row in by_id(quality.score_quality(unseen, together))] == [False, True]
     assert together.pseudo_labels["content"] == 200
 
-    scored = by_id(quality.score_quality(odd_rows(spark, "score", "kept", "content"), together))
+    scored = by_id(quality.score_quality(odd_rows(spark, "score", "kept", "content_score"), together))
     assert [(row["score"], row["kept"]) for row in scored[:3]] == [(0, False)] * 3
     assert_scored_like_any_other(scored)
 
