@@ -8,7 +8,7 @@ from helioframe.measures import STANDARD_MEASURES
 from helioframe.models import channels, user
 from helioframe.operators import model_input, scaling
 from helioframe.operators.saved_state import SavedState
-from helioframe.plans import backtests, datasets, enrichment, evaluation, feeds, profile, temporal
+from helioframe.plans import backtests, datasets, enrichment, evaluation, feeds, networks, profile, temporal
 from helioframe.settings import CROSS_VALIDATION, HOURLY_WINDOWS
 from helioframe.sources.tables import SAVED_PREPARATIONS, USER_MODELS, read_feeds
 
@@ -145,3 +145,11 @@ def test_samples_are_cut_in_the_tasks_that_their_hours_were_dealt_to(plan_of, jo
 def test_the_widest_rows_still_get_compiled_code(large_scale, awkward_dir, capsys, job):
     job(large_scale, awkward_dir).explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < LARGEST_COMPILED_METHOD
+
+
+def test_rows_prepared_from_saved_state_are_never_shuffled_once_widened(plan_of):
+    plan = plan_of(networks.prepare_from_saved_state)
+    final_stage, its_input = plan.split("Exchange")[:2]
+    assert "class_flags" in final_stage and final_stage.count("SortMergeJoin") == 2
+    assert re.match(r" hashpartitioning\(site_id#\w+, segment#.*REPARTITION_BY_COL", its_input)
+    assert len(re.findall(r"FileScan parquet \[[^]]*date_time", plan)) == 1
