@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from helioframe.operators import segments, splits
+from helioframe.columns import MODEL_KEY
+from helioframe.operators import naive, segments, splits
+from helioframe.settings import CROSS_VALIDATION, HOLDOUT
 from helioframe.sources.storage import save_table, stored_bytes
 from tests.building import frame, values
 
@@ -74,3 +76,13 @@ def test_the_tasks_that_sort_hours_grow_with_the_stored_tables(spark, tmp_path,
     numbered = segments.accumulate(hours, {"pos": segments.COUNT})
     assert numbered.rdd.getNumPartitions() >= 2 * cores
     assert values(numbered, "site_id", "pos") == [(site, pos) for site in range(60) for pos in range(10)]
+
+
+@pytest.mark.parametrize("season", [1, 4])
+def test_naive_errors_summed_in_place_reach_across_short_and_absent_years(patchy, season):
+    numbered = splits.number_hours(patchy)
+    found = values(naive.in_sample_errors(numbered, [HOLDOUT, CROSS_VALIDATION], season), *MODEL_KEY, "naive_mae")
+    for split in (HOLDOUT, CROSS_VALIDATION):
+        expected = naive.in_sample_error(splits.assign_folds(naive.add_naive_error(numbered, season), split))
+        own = [(site, fold, error) for site, mode, fold, error in found if mode == split.mode]
+        assert own == values(expected, "site_id", "fold", "naive_mae")
