@@ -13,7 +13,7 @@ from helioframe.plans.preparation_sql import FOLD_ROWS, HOLDOUT_ROWS, NUMBERED_H
 from helioframe.settings import HOLDOUT, HOURLY_WINDOWS, TrainingSettings, WindowSettings
 from helioframe.sources.storage import materialize
 from helioframe.sources.tables import MODEL_WEIGHTS, SAVED_MODELS, SAVED_SCALERS, read_feeds
-from tests.building import hourly, values
+from tests.building import frame, hour, hourly, values
 from tests.comparison import assert_same_table, run_sql
 from tests.samples import inputs_and_targets, varying_folds
 
@@ -304,3 +304,16 @@ def test_weather_estimates_are_finite_and_ignore_validation_output(spark, awkwar
     original = estimates(rows)
     assert np.isfinite([y_pred for _, _, y_pred in original]).all()
     assert estimates(rows.withColumn("kwp", F.expr("if(split = 'val', float(99), kwp)"))) == original
+
+
+def test_a_model_that_is_listed_twice_forecasts_twice_across_new_year(spark):
+    output = frame(spark, "site_id bigint, ts timestamp_ntz, kwp float", [(1, hour(i - 450), i) for i in range(500)])
+    hours = output.withColumns({name: F.col("kwp") for name in stored.CHANNELS})
+    models = stored.load_models(
+        frame(spark, SAVED_MODELS.schema, [(7, 1, HOLDOUT.mode, 0, True, hour(0))] * 2),
+        frame(spark, SAVED_SCALERS.schema, [(7, "kwp", "standard", 0.0, 1.0, 0.0, 1.0)]),
+        frame(spark, MODEL_WEIGHTS.schema, [(7, 1, "kwp", 0, 1.0)]),
+    )
+    cells = stored.forecast_validation(stored.number_channels(hours), models, [HOLDOUT]).where("step = 1")
+    expected = [(start, start, start + 72) for start in range(400, 405) for _ in range(2)]
+    assert values(cells, "start_pos", "y_pred", "y_true") == expected

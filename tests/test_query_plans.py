@@ -153,3 +153,9 @@ def test_rows_prepared_from_saved_state_are_never_shuffled_once_widened(plan_of)
     assert "class_flags" in final_stage and final_stage.count("SortMergeJoin") == 2
     assert re.match(r" hashpartitioning\(site_id#\w+, segment#.*REPARTITION_BY_COL", its_input)
     assert len(re.findall(r"FileScan parquet \[[^]]*date_time", plan)) == 1
+
+
+def test_blocks_are_shuffled_once_on_their_way_to_stored_linear_models(plan_of):
+    _, of_blocks, of_hours = plan_of(evaluation.predict_saved_models).split("MapInArrow")[1].split("Exchange")[:3]
+    assert re.match(r" hashpartitioning\(site_id#\w+, first_pos#", of_blocks)
+    assert re.match(r" hashpartitioning\(site_id#\w+, segment#.*REPARTITION_BY_COL", of_hours)
