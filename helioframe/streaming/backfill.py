@@ -1,5 +1,6 @@
 """Feeding a stored table to an incremental job in deliveries, in the order in which its rows arrived."""
 
+import io
 import math
 import time
 import uuid
@@ -7,8 +8,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from helioframe.functions import clock
 from helioframe.settings import require_positive
 from helioframe.sources.folder import Folder
 from helioframe.sources.storage import parquet_writer
@@ -17,6 +22,11 @@ from helioframe.sources.tables import Table
 # With Spark's usual splits, three deliveries of four tasks for every core.
 INTAKE_BYTES_PER_CORE = 3 * 4 * 128 << 20
 
+# About this many arrivals decide where an intake is cut. They affect only how even its deliveries are.
+_SAMPLED_ARRIVALS = 4096
+# A task writes to up to this many deliveries at once, and sorts its rows only for more.
+_OPEN_FILES = 16
+
 
 @dataclass(frozen=True)
 class DeliverySettings:
@@ -37,6 +47,16 @@ class DeliverySettings:
 DEFAULT_DELIVERIES = DeliverySettings()
 
 
+def _delivery_numbers(rows: DataFrame, n_rows: int, n_deliveries: int) -> Column:
+    """Which of `n_deliveries` stretches of arrivals, of about equal size, a row belongs to."""
+    arrival = F.struct(clock.to_micros("received_at").alias("micros"), "reading_id")
+    sample = rows.select(arrival).sample(_SAMPLED_ARRIVALS / max(n_rows, _SAMPLED_ARRIVALS), seed=0)
+    known = sorted({own for (own,) in sample.collect()}, key=lambda own: [(cell is not None, cell) for cell in own])
+    firsts = (known[len(known) * number // n_deliveries] for number in range(1, n_deliveries) if known)
+    bounds = (F.struct(*map(F.lit, first)).cast("struct<micros: bigint, reading_id: bigint>") for first in firsts)
+    return sum(((arrival >= bound).cast("int") for bound in bounds), F.lit(0))
+
+
 class Backfill:
     """A feed's rows, unchanged, as deliveries of bounded size in the job's `folder`.
 
@@ -75,15 +95,38 @@ class Backfill:
         name, draft = f"intake-{intake_no:08}", f"_draft-{uuid.uuid4().hex}"
         if self._inbox.names(name):
             return
-        # Spark has split the intake by its bytes, and each split becomes about one task and one file.
-        n_files = math.ceil(rows.rdd.getNumPartitions() / self._settings.per_intake or 1) * self._settings.per_intake
-        in_arrival_order = rows.repartitionByRange(n_files, "received_at", "reading_id")
-        parquet_writer(in_arrival_order).save(f"{self._inbox.path}/{draft}")
-        # A stream reads files in the order in which they were last changed.
-        for changed_at, file in enumerate(sorted(self._inbox.names(f"{draft}/part-*")), round(time.time() * 1000)):
-            self._inbox.touch(f"{draft}/{file}", changed_at)
+        # Spark has split the intake by its bytes, and no file holds more than an average split.
+        n_rows, per_intake = rows.count(), self._settings.per_intake
+        n_files = math.ceil(rows.rdd.getNumPartitions() / per_intake or 1) * per_intake
+        # This session is the intake stream's own copy, so the caller's keeps its settings.
+        rows.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES)
+        writer = parquet_writer(rows.withColumn("delivery", _delivery_numbers(rows, n_rows, per_intake)))
+        writer = writer.option("maxRecordsPerFile", math.ceil(n_rows / n_files))
+        writer.save(f"{self._inbox.path}/{draft}/_cut", partitionBy="delivery")
+        self._line_up(draft)
         self._inbox.finish(draft, name)
 
+    def _line_up(self, draft: str) -> None:
+        """Number a draft's files by delivery.
+
+        A stream takes a fixed number of files at a time, so deliveries with fewer are filled up with empty ones.
+        Else a batch would reach into the next delivery, and give all of its periods a second version.
+        """
+        folders = (f"{draft}/_cut/delivery={number}" for number in range(self._settings.per_intake))
+        written = [[f"{folder}/{file}" for file in self._inbox.names(f"{folder}/part-*")] for folder in folders]
+        n_files = max(map(len, written))
+        in_order = [file for files in written if files for file in files + [None] * (n_files - len(files))]
+        empty, now = io.BytesIO(), round(time.time() * 1000)
+        pq.write_table(to_arrow_schema(self._schema).empty_table(), empty)
+        for number, file in enumerate(in_order or [None]):
+            name = f"part-{number:08}.parquet"
+            if file is None:
+                Folder(self._spark, f"{self._inbox.path}/{draft}").publish(name, empty.getvalue())
+            else:
+                self._inbox.finish(file, f"{draft}/{name}")
+            # A stream reads files in the order in which they were last changed.
+            self._inbox.touch(f"{draft}/{name}", now + number)
+
     def _deliveries(self) -> dict[str, tuple[str, ...]]:
         """The files of every delivery in order, by a name that tells it from any other way to cut its intake."""
         deliveries = {}
