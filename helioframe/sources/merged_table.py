@@ -45,13 +45,15 @@ def by_site_bucket(n_buckets: int) -> str:
 
 @dataclass(frozen=True)
 class MergeRule:
-    """`resolve` reduces the rows that share `keys`, each with its `version`, to the current ones.
+    """`resolve` reduces the rows that share `keys`, each with its `version` and `part`, to the current ones.
 
-    Resolving the newest versions first must not change the result.
+    Resolving the newest versions first must not change the result. A rule that groups by `part` as well can work
+    `in_ranges`: rows are then shuffled just once, into the order in which they are stored.
     """
 
     keys: tuple[str, ...]
     resolve: Callable[[DataFrame], DataFrame]
+    in_ranges: bool = False
 
 
 def newest_per(*keys: str) -> MergeRule:
@@ -135,7 +137,7 @@ class MergedTable:
 
     def merge(self, changes: DataFrame) -> None:
         """Store `changes` as a new version, and compact the partitions that are then due."""
-        self._store(changes.withColumn("version", F.lit(0)), replacing={})
+        self._store(changes.withColumns({"version": F.lit(0), "part": F.expr(self._partitioning)}), replacing={})
         self._compact(self._upkeep.due)
 
     def compact(self) -> None:
@@ -160,7 +162,12 @@ class MergedTable:
         if delta_bytes <= SMALL_DELTA_BYTES and deltas.count() <= SMALL_DELTA_ROWS:
             touched, keys = F.broadcast(deltas.select(*self._rule.keys)), list(self._rule.keys)
             settled, base = settled.unionByName(base.join(touched, keys, "anti")), base.join(touched, keys, "semi")
-        return settled.select(self._columns).union(self._rule.resolve(base.unionByName(deltas)).select(self._columns))
+        return settled.select(self._columns).union(self._apply_rule(base.unionByName(deltas)).select(self._columns))
+
+    def _apply_rule(self, rows: DataFrame) -> DataFrame:
+        if not self._rule.in_ranges:
+            return self._rule.resolve(rows)
+        return self._rule.resolve(rows.repartitionByRange("part", *self._rule.keys))
 
     def _scan(self, index: Index) -> DataFrame:
         reader = self._spark.read.schema(f"{self._schema}, version int, part int")
@@ -178,8 +185,10 @@ class MergedTable:
 
     def _store(self, rows: DataFrame, replacing: Index) -> None:
         name = self._claim_next("version")
-        resolved = self._rule.resolve(rows).selectExpr(*self._columns, f"{self._partitioning} AS part")
-        clustered = resolved.hint("rebalance", "part").sortWithinPartitions("part", *self._rule.keys)
+        resolved = self._apply_rule(rows)
+        if not self._rule.in_ranges:
+            resolved = resolved.selectExpr(*self._columns, f"{self._partitioning} AS part").hint("rebalance", "part")
+        clustered = resolved.select(*self._columns, "part").sortWithinPartitions("part", *self._rule.keys)
         parquet_writer(clustered).save(f"{self._folder.path}/{name}", partitionBy="part")
         written = self._folder.bytes_by_folder(f"{name}/part=*/*.parquet")
         if not written:

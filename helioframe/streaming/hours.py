@@ -30,18 +30,19 @@ def _delivered_hours(weather: DataFrame, output: DataFrame) -> DataFrame:
 
 def _keep_first_readings(sides: DataFrame) -> DataFrame:
     return (
-        sides.groupBy(*HOUR_KEY)
+        sides.groupBy("part", *HOUR_KEY)
         .agg(
             F.min_by(F.struct("wx_reading_id", *_WEATHER_VALUES), "wx_reading_id").alias("weather"),
             F.min_by(F.struct("pv_reading_id", TARGET), "pv_reading_id").alias("output"),
         )
-        .select(*HOUR_KEY, "weather.*", "output.*")
+        .select("part", *HOUR_KEY, "weather.*", "output.*")
     )
 
 
 def open_table(spark: SparkSession, path: str, period: str = "day", upkeep: Upkeep = DEFAULT_UPKEEP) -> MergedTable:
     """The table of hours at `path`, partitioned by `period`. A side that was never delivered is null."""
-    return MergedTable(spark, path, SCHEMA, by_period("ts", period), MergeRule(HOUR_KEY, _keep_first_readings), upkeep)
+    rule = MergeRule(HOUR_KEY, _keep_first_readings, in_ranges=True)
+    return MergedTable(spark, path, SCHEMA, by_period("ts", period), rule, upkeep)
 
 
 def apply_delivery(table: MergedTable, weather: DataFrame, output: DataFrame) -> None:
