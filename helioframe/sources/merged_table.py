@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from helioframe.settings import require_positive
 from helioframe.sources.folder import TidyFolder
-from helioframe.sources.storage import parquet_writer
+from helioframe.sources.storage import parquet_writer, stored_bytes
 
 # By partition number, the bytes of each version that holds rows of it, oldest first.
 Index = dict[int, dict[int, int]]
@@ -23,6 +23,8 @@ Index = dict[int, dict[int, int]]
 # to check, but says little about rows that compress well.
 SMALL_DELTA_BYTES = 8 << 20
 SMALL_DELTA_ROWS = 1 << 19
+# About a million readings as Parquet, which a task can sort in memory.
+BYTES_PER_RANGE = 16 << 20
 
 _PERIOD_NUMBERS = {
     "day": "year({0}) * 10000 + month({0}) * 100 + day({0})",
@@ -167,7 +169,10 @@ class MergedTable:
     def _apply_rule(self, rows: DataFrame) -> DataFrame:
         if not self._rule.in_ranges:
             return self._rule.resolve(rows)
-        return self._rule.resolve(rows.repartitionByRange("part", *self._rule.keys))
+        n_ranges, order = stored_bytes(rows) // BYTES_PER_RANGE, ("part", *self._rule.keys)
+        if n_ranges > int(self._spark.conf.get("spark.sql.shuffle.partitions")):
+            return self._rule.resolve(rows.repartitionByRange(n_ranges, *order))
+        return self._rule.resolve(rows.repartitionByRange(*order))
 
     def _scan(self, index: Index) -> DataFrame:
         reader = self._spark.read.schema(f"{self._schema}, version int, part int")
