@@ -126,16 +126,20 @@ class MergedTable:
     def read_changed(self, seen: Mapping[int, int], keys: Sequence[str]) -> DataFrame:
         """All current rows, with their `part`, of each partition and `keys` that were written since `seen`.
 
-        Other partitions are not opened. What a compaction has written again counts as changed too.
+        Other partitions are not opened. What a compaction has written again counts as changed too. A partition
+        of which nothing was seen is taken whole, without a join.
         """
         index = self._indexes(1)[-1]
         unseen = {
             part: {version: size for version, size in versions.items() if version > seen.get(part, 0)}
             for part, versions in index.items()
         }
-        rows = self._resolved({part: versions for part, versions in index.items() if unseen[part]})
-        touched = self._scan(unseen).select("part", *keys).distinct()
-        return rows.withColumn("part", F.expr(self._partitioning)).join(touched, touched.columns, "semi")
+        new = {part: versions for part, versions in index.items() if unseen[part] == versions}
+        amended = {part: versions for part, versions in index.items() if unseen[part] and part not in new}
+        whole, rows = (self._resolved(each).withColumn("part", F.expr(self._partitioning)) for each in (new, amended))
+        touched = self._scan({part: unseen[part] for part in amended}).select("part", *keys).distinct()
+        whole = whole.dropna(subset=touched.columns)
+        return whole.unionByName(rows.join(touched, touched.columns, "semi")) if amended else whole
 
     def merge(self, changes: DataFrame) -> None:
         """Store `changes` as a new version, and compact the partitions that are then due."""

@@ -30,7 +30,7 @@ class StoredMoments:
         if latest == seen:
             return
         changed = self._hours.read_changed(seen, SITE_KEY).where(IN_BOTH_FEEDS).withColumnRenamed("part", "period")
-        self._cells.merge(co_moments.by_site_period(changed, MEASURES_AND_TARGET, "period"))
+        self._cells.merge(co_moments.by_stored_run(changed, MEASURES_AND_TARGET, "period"))
         self._receipts.publish(self._receipts.claim(str(done + 1)), json.dumps(list(latest.items())).encode())
         self._receipts.discard(str(done))
 
