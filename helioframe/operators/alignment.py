@@ -27,7 +27,7 @@ def pair_feeds(
     weather: DataFrame, output: DataFrame, offset_hours: int = UTC_OFFSET_HOURS, how: str = "inner"
 ) -> DataFrame:
     """The first readings of both raw feeds side by side, with their values as delivered."""
-    return pair_hours(cleaning.weather_hours(weather, offset_hours), cleaning.output_hours(output, offset_hours), how)
+    return pair_hours(*cleaning.hours_of_feeds(weather, output, offset_hours), how)
 
 
 def finish_hours(paired: DataFrame) -> DataFrame:

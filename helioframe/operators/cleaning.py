@@ -10,9 +10,13 @@ from helioframe.functions import clock
 from helioframe.functions.numeric import finite
 from helioframe.measures import further_measures
 from helioframe.settings import UTC_OFFSET_HOURS
+from helioframe.sources.storage import feed_tasks
 
 # What an absent value means: the weather feed leaves rain out when it is dry.
 MISSING_MEANS = {"rain_1h": 0.0}
+# One reading in so many is a probe. An hour with so many probes is flooded, as by a stuck clock.
+_READINGS_PER_PROBE = 1024
+_FLOOD_PROBES = 16
 
 
 def _clock_micros(readings: DataFrame, time_column: str, offset_hours: int, naive_is_local: bool) -> Column:
@@ -59,8 +63,30 @@ def stamp_output(
     return _stamp(output, time_column, offset_hours, naive_is_local=True, keep_unreadable=keep_unreadable)
 
 
-def first_per_hour(stamped: DataFrame, arrival: Sequence[str] = ("reading_id",)) -> DataFrame:
-    """The whole first row of each site and hour. Spark drops later rows before the shuffle as well as after it."""
+def _thin_floods(stamped: DataFrame, arrival: Sequence[str]) -> DataFrame:
+    """Without a shuffle, drop the rows of a flooded hour that came after one of its probes, and so cannot be first."""
+    order = f"struct({', '.join(arrival)})"
+    floods = (
+        stamped.where(f"xxhash64({order}) % {_READINGS_PER_PROBE} = 0")
+        .groupBy(F.col("site_id").alias("flood_site"), F.col("ts").alias("flood_ts"))
+        .agg(F.expr(f"min({order}) AS first_probe"), F.count("*").alias("n_probes"))
+        .where(f"n_probes >= {_FLOOD_PROBES}")
+    )
+    is_later = F.expr(f"site_id = flood_site AND ts = flood_ts AND {order} > first_probe")
+    return stamped.join(F.broadcast(floods), is_later, "left_anti")
+
+
+def first_per_hour(
+    stamped: DataFrame, arrival: Sequence[str] = ("reading_id",), n_tasks: int | None = None
+) -> DataFrame:
+    """The whole first row of each site and hour, sorted out in at least `n_tasks`, by default the feed's `feed_tasks`.
+
+    If the session's shuffles have that many partitions, Spark drops later rows before the shuffle as well as after it.
+    It cannot do that before a shuffle of another size, so there the floods are thinned first.
+    """
+    n_tasks = feed_tasks(stamped) if n_tasks is None else n_tasks
+    if n_tasks > int(stamped.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        stamped = _thin_floods(stamped, arrival).repartition(n_tasks, *HOUR_KEY)
     rank = F.row_number().over(Window.partitionBy(*HOUR_KEY).orderBy(*arrival))
     return stamped.withColumn("arrival_rank", rank).where("arrival_rank = 1").drop("arrival_rank")
 
@@ -70,11 +96,11 @@ def null_non_finite(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: finite(name) for name, kind in rows.dtypes if kind in ("float", "double")})
 
 
-def weather_hours(weather: DataFrame, offset_hours: int = UTC_OFFSET_HOURS) -> DataFrame:
+def weather_hours(weather: DataFrame, offset_hours: int = UTC_OFFSET_HOURS, n_tasks: int | None = None) -> DataFrame:
     """The first weather reading to arrive for each site and hour. Nothing is filled."""
     stamped, measures = stamp_weather(weather, offset_hours), (*MEASURES, *further_measures(weather))
     kept = stamped.selectExpr(*HOUR_KEY, "reading_id", *COORDINATES, *measures, "weather_description")
-    return null_non_finite(first_per_hour(kept))
+    return null_non_finite(first_per_hour(kept, n_tasks=n_tasks))
 
 
 def class_hours(weather: DataFrame, offset_hours: int = UTC_OFFSET_HOURS) -> DataFrame:
@@ -85,11 +111,19 @@ def class_hours(weather: DataFrame, offset_hours: int = UTC_OFFSET_HOURS) -> Dat
     return null_non_finite(counted)
 
 
-def output_hours(output: DataFrame, offset_hours: int = UTC_OFFSET_HOURS) -> DataFrame:
+def output_hours(output: DataFrame, offset_hours: int = UTC_OFFSET_HOURS, n_tasks: int | None = None) -> DataFrame:
     """The first meter reading to arrive for each site and hour, even if it has no value."""
     require_columns(output, [TARGET], "the output feed")
     kept = stamp_output(output, offset_hours).selectExpr(*HOUR_KEY, "reading_id", TARGET)
-    return null_non_finite(first_per_hour(kept))
+    return null_non_finite(first_per_hour(kept, n_tasks=n_tasks))
+
+
+def hours_of_feeds(
+    weather: DataFrame, output: DataFrame, offset_hours: int = UTC_OFFSET_HOURS
+) -> tuple[DataFrame, DataFrame]:
+    """`weather_hours` and `output_hours` in the same tasks, so that a join on site and hour moves neither."""
+    n_tasks = feed_tasks(weather, output)
+    return weather_hours(weather, offset_hours, n_tasks), output_hours(output, offset_hours, n_tasks)
 
 
 def fill_missing(rows: DataFrame, defaults: Mapping[str, float] = MISSING_MEANS) -> DataFrame:

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from helioframe.columns import HOUR_KEY, TARGET
 from helioframe.functions.metrics import mase
-from helioframe.operators import naive, scoring, splits
+from helioframe.operators import cleaning, naive, scoring, splits
 from helioframe.operators.scoring import RUN_KEY
-from helioframe.plans.feeds import aligned_hours, hourly_output, hourly_weather
+from helioframe.plans.feeds import aligned_hours, hourly_output
 from helioframe.settings import CROSS_VALIDATION, SplitSettings
-from helioframe.sources.tables import FORECASTS
+from helioframe.sources.tables import FORECASTS, read_feeds
 
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -63,7 +63,8 @@ def error_by_step(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def error_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Under which weather each outside model errs most, over the whole fleet."""
-    cells = scoring.match_with_weather(*_inputs(spark, tables_dir), hourly_weather(spark, tables_dir))
+    weather_hours, output_hours = cleaning.hours_of_feeds(*read_feeds(spark, tables_dir))
+    cells = scoring.match_with_weather(FORECASTS.read(spark, tables_dir), output_hours, weather_hours)
     return scoring.pooled_errors(cells, ["model_name", "weather_class"]).drop("mse")
 
 

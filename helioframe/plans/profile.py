@@ -10,7 +10,7 @@ from helioframe.columns import COORDINATES, MEASURES, MEASURES_AND_TARGET, TARGE
 from helioframe.operators import alignment, cleaning, correlation, distributions, estimates, summaries
 from helioframe.settings import UTC_OFFSET_HOURS
 from helioframe.sources.files import write_csv
-from helioframe.sources.storage import job_folder, materialize, run_together, save_report, save_table
+from helioframe.sources.storage import feed_tasks, job_folder, materialize, run_together, save_report, save_table
 from helioframe.sources.tables import OUTPUT, WEATHER, read_feeds
 
 _WEATHER_DATA = ("dt_iso", *COORDINATES, *MEASURES, "weather_description")
@@ -71,7 +71,9 @@ def _save_statistics(weather_summary: DataFrame, folder: str) -> DataFrame:
 
 
 def _correlations(class_hours: DataFrame, output: DataFrame, offset_hours: int) -> DataFrame:
-    paired = alignment.pair_hours(cleaning.first_per_hour(class_hours), cleaning.output_hours(output, offset_hours))
+    n_tasks = feed_tasks(class_hours, output)
+    weather_hours = cleaning.first_per_hour(class_hours, n_tasks=n_tasks)
+    paired = alignment.pair_hours(weather_hours, cleaning.output_hours(output, offset_hours, n_tasks))
     return correlation.correlation_pairs(paired, MEASURES_AND_TARGET)
 
 

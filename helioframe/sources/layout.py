@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from helioframe.columns import COORDINATES, SKY_MEASURES, TARGET, quoted, require_columns
 from helioframe.measures import Measures
+from helioframe.sources.storage import scan_feed
 
 # The columns whose type is the same in every layout.
 _DECLARED = "reading_id bigint, site_id bigint, weather_description string"
@@ -16,7 +17,7 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Every column of a stored feed. The ids and the weather class have declared types, and the rest their own."""
     declared = {field.name: field for field in StructType.fromDDL(_DECLARED)}
     stored = spark.read.parquet(path).schema
-    return spark.read.schema(StructType([declared.get(field.name, field) for field in stored])).parquet(path)
+    return scan_feed(spark, path, StructType([declared.get(field.name, field) for field in stored]))
 
 
 @dataclass(frozen=True)

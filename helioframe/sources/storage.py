@@ -6,19 +6,25 @@ import threading
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from functools import cache
 from typing import Any
 
 from py4j.java_gateway import JavaObject
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from helioframe.columns import quoted
 from helioframe.sources.folder import ScratchFolder
 
 logger = logging.getLogger("helioframe")
 
+# About half a million readings as Parquet. Sorted or shuffled, they take ten to thirty times that in memory.
+FEED_BYTES_PER_TASK = 8 << 20
+
 _ROOT_LOCK = threading.Lock()
 _STORED_TABLE = "LogicalRelation"
 
@@ -65,6 +71,36 @@ def stored_bytes(rows: DataFrame) -> int:
     return sum({table.hashCode(): table.sizeInBytes() for table in tables if _holds_files(table)}.values())
 
 
+def feed_tasks(*feeds: DataFrame) -> int:
+    """How many tasks can hold the readings of `feeds` in memory, judged by the tables behind them."""
+    return sum(map(stored_bytes, feeds)) // FEED_BYTES_PER_TASK
+
+
+def scan_feed(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read a Parquet table of readings in at least its `feed_tasks`. The settings of `spark` stay as they are.
+
+    Spark cuts files by the settings of the session that opened them, so a large table is opened in one of its own.
+    A cached table keeps the tasks that it has.
+    """
+    rows = spark.read.schema(schema).parquet(path)
+    n_tasks = feed_tasks(rows)
+    is_large = n_tasks > spark.sparkContext.defaultParallelism and n_tasks > rows.rdd.getNumPartitions()
+    if not is_large or rows.storageLevel != StorageLevel.NONE:
+        return rows
+    reader = spark.newSession()
+    for name, value in spark.conf.getAll.items() - reader.conf.getAll.items():
+        # Settings of the whole application cannot be set on a session, and need not be.
+        with suppress(AnalysisException):
+            reader.conf.set(name, value)
+    reader.conf.set("spark.sql.files.maxPartitionBytes", FEED_BYTES_PER_TASK)
+    view = f"feed_{uuid.uuid4().hex}"
+    reader.read.schema(schema).parquet(path).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        reader.catalog.dropGlobalTempView(view)
+
+
 def listing_digest(spark: SparkSession, path: str) -> str:
     """Changes when a file at or below `path` is added, removed or written again. No file is opened."""
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)

@@ -5,18 +5,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from helioframe.columns import MEASURES, SKY_MEASURES, require_columns
+from helioframe.sources.storage import scan_feed
 
 
 @dataclass(frozen=True)
 class Table:
     """A Parquet table, kept as `<name>.parquet` (a file or a folder) in a folder of tables.
 
-    Columns in `optional` are read as null where the stored table lacks them.
+    Columns in `optional` are read as null where the stored table lacks them. A table that `is_feed` holds
+    readings, which swell so much in memory that they are read in smaller tasks.
     """
 
     name: str
     schema: str
     optional: tuple[str, ...] = ()
+    is_feed: bool = False
 
     @property
     def file_name(self) -> str:
@@ -35,7 +38,7 @@ class Table:
         A declared schema alone would turn an absent column into nulls, so the stored columns are
         checked first.
         """
-        rows = spark.read.schema(self.schema).parquet(path)
+        rows = scan_feed(spark, path, self.schema) if self.is_feed else spark.read.schema(self.schema).parquet(path)
         required = [name for name in rows.columns if name not in self.optional]
         require_columns(spark.read.parquet(path), required, f"{self.name} at {path}")
         return rows
@@ -47,11 +50,13 @@ WEATHER = Table(
     temp_k double, dew_point double, pressure bigint, humidity bigint, wind_speed double, wind_deg bigint,
     rain_1h double, clouds_all bigint, dhi bigint, dni bigint, ghi bigint, weather_description string""",
     optional=("received_at", "weather_description", *(name for name in MEASURES if name not in SKY_MEASURES)),
+    is_feed=True,
 )
 OUTPUT = Table(
     "pv_readings",
     "reading_id bigint, site_id bigint, received_at timestamp_ntz, date_time timestamp_ntz, kwp double",
     optional=("received_at",),
+    is_feed=True,
 )
 SHEET_FILES = Table("sheet_files", "file_id bigint, site_id bigint, feed string, sheet_name string, csv_text string")
 FORECASTS = Table(
